@@ -1,0 +1,84 @@
+"""Sessions of requests, kept current under rows that may be late by any amount.
+
+Spark's session windows need a watermark, which drops late rows, and hold all rows of a key in one task. Here
+time is cut into slots as long as the gap that ends a session, so no session starts inside a slot. Attempts are
+summed up per slot by ordinary aggregation, and only the slots, whose number the calendar bounds, are put in order.
+"""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from findaid.functions.times import MICROSECOND
+from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, lookup
+from findaid.sources.store import Change, Store, Table
+from findaid.sources.workspace import checkpoint_with
+
+
+class SessionTracker:
+    """Keeps the table `sessions` of a store current. Its times are microseconds since the Unix epoch."""
+
+    def __init__(self, keys: Sequence[str], gap: timedelta):
+        self.keys, self.gap = list(keys), gap // MICROSECOND
+        self.visits = Table("visits", self._sum_visits)
+        self.sessions = Table("sessions", self._drop_absorbed)
+
+    def update(self, attempts: DataFrame, change: Change) -> None:
+        """Take in new attempts `(keys..., seq, request_key, fetched_at, ok)` and redo the sessions they can touch."""
+        timed = attempts.selectExpr("*", "unix_micros(fetched_at) AS at")
+        visits = timed.selectExpr(
+            *self.keys,
+            f"at - pmod(at, {self.gap}) AS slot",
+            "IF(ok, request_key, NULL) AS page",
+            "at AS started",
+            "struct(at, seq, ok) AS final",
+            "1L AS attempts",
+        )
+        visits = change.merge(self.visits, visits)
+        if self.visits in change.store:
+            visits = visits.unionByName(self._reopened_visits(change.store, visits))
+        change.append(self.sessions, self._sessions_of(visits))
+
+    def _sum_visits(self, visits: DataFrame) -> DataFrame:
+        return visits.groupBy(*self.keys, "slot", "page").agg(
+            F.expr("min(started) AS started"), F.expr("max(final) AS final"), F.expr("sum(attempts) AS attempts")
+        )
+
+    def _reopened_visits(self, store: Store, new_visits: DataFrame) -> DataFrame:
+        """The stored visits of each key from the first session that its new visits can extend."""
+        earliest = new_visits.groupBy(*self.keys).agg(F.expr("min(started) AS earliest"))
+        reachable = store.read(self.sessions, lambda rows: rows.join(earliest, self.keys).where(f"ended > earliest - {self.gap}"))
+        reopened, extent = checkpoint_with(
+            reachable.groupBy(*self.keys).agg(F.expr("min(started) AS since")), since="min(since)", bytes=ROW_BYTES
+        )
+        reopened = broadcast_below_limit(reopened, extent["bytes"])
+        return store.read(
+            self.visits,
+            lambda rows: rows.where(F.col("started") >= F.lit(extent["since"])).join(reopened, self.keys).where("started >= since").drop("since"),
+        )
+
+    def _sessions_of(self, visits: DataFrame) -> DataFrame:
+        in_time = f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY slot)"
+        slots = (
+            visits.groupBy(*self.keys, "slot")
+            .agg(F.expr("min(started) AS started"), F.expr("max(final.at) AS ended"))
+            .selectExpr("*", f"coalesce(started - lag(ended) {in_time} >= {self.gap}, true) AS opens")
+            .selectExpr(*self.keys, "slot", f"count_if(opens) {in_time} AS session")
+        )
+        sessions = lookup(visits, slots, [*self.keys, "slot"]).groupBy(*self.keys, "session").agg(
+            F.expr("min(started) AS started"),
+            F.expr("max(final.at) AS ended"),
+            F.expr("sum(attempts) AS attempts"),
+            F.expr("count(DISTINCT page) AS pages"),
+            F.expr("max(final).ok AS ended_well"),
+        )
+        return sessions.drop("session")
+
+    def _drop_absorbed(self, sessions: DataFrame) -> DataFrame:
+        """Sessions only grow and merge, so an outdated row always lies within the row that replaced it."""
+        covered_until = f"""max(ended) OVER (
+            PARTITION BY {", ".join(self.keys)} ORDER BY started, attempts DESC
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+        return sessions.selectExpr("*", f"started <= {covered_until} AS absorbed").where("absorbed IS NOT TRUE").drop("absorbed")

@@ -1,0 +1,44 @@
+"""Loading the JSON Lines files in which a fetcher lands its responses."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from findaid.operators.relational import last_per_key, with_columns_once
+from findaid.sources.responses import verdict
+from findaid.sources.store import Change, Store, Table
+from findaid.sources.tables import SCHEMAS
+from findaid.streaming.runner import follow
+
+
+def _once_per_response(rows: DataFrame) -> DataFrame:
+    return last_per_key(rows, ["seq", "unreadable_line"], ["copies"], copies="sum(copies)")
+
+
+# Accepted and quarantined rows are written in one pass, to folders of their own.
+LANDED = Table("responses", _once_per_response, partition_by=("zone", "provider", "kind"))
+
+
+def load_landed_files(spark: SparkSession, landing_dir: str, path: str) -> Store:
+    """Load the files not loaded before into the store at `path`, each response once with its `verdict` and `copies`.
+
+    A line that is no response record at all is kept whole, with the verdict `unreadable`.
+    """
+    reader = spark.readStream.schema(f"{SCHEMAS['responses']}, unreadable_line STRING")
+    lines = reader.options(columnNameOfCorruptRecord="unreadable_line", timeZone="UTC").json(landing_dir)
+
+    def load(batch: DataFrame, change: Change) -> None:
+        judged = with_columns_once(batch, _verdict=verdict()).selectExpr(
+            "* EXCEPT (_verdict)", "IF(unreadable_line IS NULL, _verdict, 'unreadable') AS verdict", "1L AS copies"
+        )
+        change.merge(LANDED, judged.selectExpr("*", "IF(verdict = 'ok', 'accepted', 'quarantine') AS zone"))
+
+    return follow(lines, path, load)
+
+
+def accepted(store: Store) -> DataFrame:
+    """The usable responses with their raw bodies, in folders by provider and kind."""
+    return store.read(LANDED, lambda rows: rows.where("zone = 'accepted'")).drop("zone")
+
+
+def quarantine(store: Store) -> DataFrame:
+    """Everything else that landed, with the reason."""
+    return store.read(LANDED, lambda rows: rows.where("zone = 'quarantine'")).drop("zone")
