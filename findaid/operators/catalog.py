@@ -109,17 +109,17 @@ def merge_catalogs(stored: DataFrame, crawled: DataFrame) -> DataFrame:
     return both.selectExpr("url", action, "coalesce(new, old) AS merged").selectExpr("url", "action", "merged.*")
 
 
-def combine(sources: Mapping[str, Provider], finalizers: Iterable[Finalizer] = ()) -> DataFrame | None:
+def combine(sources: Mapping[str, Provider], finalizers: Iterable[Finalizer] = ()) -> DataFrame:
     """Stack the tables of user-supplied providers under their names, and hand the result to each finalizer.
 
-    A provider that returns None is skipped; if all do, the result is None. For several finalizers the stack is
-    computed once, so they all see the same rows.
+    A provider that returns None is skipped. For several finalizers the stack is computed once, so they all see the
+    same rows.
     """
     tables = [
         table.withColumn("provider", F.lit(name)) for name, source in sources.items() if (table := source()) is not None
     ]
     if not tables:
-        return None
+        raise ValueError("No provider has returned a table.")
     finalizers = list(finalizers)
     stacked = checkpoint(stack(tables)) if len(finalizers) > 1 else stack(tables)
     for finalize in finalizers:

@@ -22,6 +22,11 @@ CATALOG = Table("catalog")
 _COMBINED = "provider row_id snapshot_date url name description stargazer_count like_count tags".split()
 
 
+def unified_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the current listings of all providers under the same columns, before any de-duplication."""
+    return catalog.stack_listings(read_table(spark, data_dir, "responses")).drop("row_id")
+
+
 def catalog_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Turn the raw responses of all providers into an exported catalog with one row per URL.
 
@@ -66,6 +71,13 @@ def catalog_export(spark: SparkSession, data_dir: str, target: str | None = None
     return read_json_lines(spark, folder, "catalog", verify=True)
 
 
+def export_search_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Export the URL and description of every searchable listing as JSON records, for a search page to load."""
+    folder = output_folder(spark, target)
+    write_json_lines(catalog.search_documents(read_table(spark, data_dir, "listings")), folder, "documents")
+    return read_json_lines(spark, folder, "documents")
+
+
 def catalog_validate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Split the listings into search documents and a quarantine that says why each other row was left out."""
     folder = output_folder(spark, target)
@@ -88,7 +100,7 @@ def combine_providers(
     target: str | None = None,
     providers: Mapping[str, Provider] | None = None,
     finalizers: Sequence[Finalizer] | None = None,
-) -> DataFrame | None:
+) -> DataFrame:
     """Stack the tables of all providers by column name and pass the stack to the finalizers.
 
     By default the providers are `snapshot_providers`, and the finalizers write the host and tag reports.
@@ -100,8 +112,6 @@ def combine_providers(
             lambda stacked: write_table(reports.most_used_tags(stacked), folder, "reports/top_tags"),
         ]
     stacked = catalog.combine(snapshot_providers(spark, data_dir) if providers is None else providers, finalizers)
-    if stacked is None:
-        return None
     usual = [column for column in _COMBINED if column in stacked.columns]
     return stacked.select(*usual, *(column for column in stacked.columns if column not in usual))
 

@@ -5,12 +5,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from findaid.operators import audits, frontier, providers
-from findaid.operators.relational import concat_lists
+from findaid.operators.ordering import ranked
+from findaid.operators.relational import concat_lists, lookup
 from findaid.sources import fetcher
 from findaid.sources.endpoints import PATTERN_SEARCH, REPO_SEARCH, THING_DETAIL, THING_SEARCH
 from findaid.sources.exports import write_table
 from findaid.sources.responses import current_pages, current_responses, pages_of, usable_pages
-from findaid.sources.tables import read_table
+from findaid.sources.tables import read_table, table_path
 from findaid.sources.workspace import checkpoint, output_folder
 
 _REPO_IDS = REPO_SEARCH.only("repo_id")
@@ -50,11 +51,16 @@ def pattern_first_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return frontier.first_pattern_hits(pages).selectExpr("pattern_id", "permalink", "name", "facet", "page", "seq", "pos", "hits")
 
 
-def pattern_detail_batches(spark: SparkSession, data_dir: str, batch_size: int = 20) -> DataFrame:
-    """Cut all found patterns, one per permalink and in order of discovery, into detail requests."""
+def pattern_batch_members(spark: SparkSession, data_dir: str, batch_size: int = 20) -> DataFrame:
+    """Number all found patterns, one per permalink and in order of discovery, and give each its detail batch."""
     pages = current_pages(read_table(spark, data_dir, "responses"), PATTERN_SEARCH.only("pattern_id", "permalink"))
-    hits = frontier.first_pattern_hits(pages, "permalink").select("pattern_id", *frontier.DISCOVERY)
-    return frontier.detail_requests(frontier.with_batch(hits, frontier.DISCOVERY, batch_size))
+    hits = frontier.first_pattern_hits(pages, "permalink").select("permalink", "pattern_id", *frontier.DISCOVERY)
+    return frontier.with_batch(hits, frontier.DISCOVERY, batch_size).drop(*frontier.DISCOVERY)
+
+
+def pattern_detail_batches(spark: SparkSession, data_dir: str, batch_size: int = 20) -> DataFrame:
+    """Turn the batches of `pattern_batch_members` into one detail request each."""
+    return frontier.detail_requests(pattern_batch_members(spark, data_dir, batch_size))
 
 
 def pattern_first_batches(spark: SparkSession, data_dir: str, batch_size: int = 50, budget: int = 3) -> DataFrame:
@@ -78,18 +84,21 @@ def crawl_resume_plan(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def fetch_pending_requests(
-    facets: DataFrame,
-    responses: DataFrame,
-    log_path: str,
+    spark: SparkSession,
+    data_dir: str,
     connect: Callable[[], fetcher.Client],
     policies: Mapping[str, fetcher.Policy] | None = None,
+    log_dir: str | None = None,
 ) -> DataFrame:
-    """Take a crawl one step further: send what `responses` lacks and append the answers to the log at `log_path`.
+    """Take a crawl one step further: send what is still missing, append the answers to the log and return them.
 
-    Returns the new rows. They reveal further pages and details, so a full crawl repeats this until none is usable.
+    The answers reveal further pages and details, so a full crawl repeats this until none of them is usable.
+    With `log_dir`, they are appended to the log in that folder instead of the one in `data_dir`.
     """
-    attempts = fetcher.send_requests(frontier.pending_requests(facets, responses), connect, policies or {})
-    return fetcher.append_to_log(attempts, responses, log_path)
+    responses = read_table(spark, data_dir, "responses")
+    requests = frontier.pending_requests(read_table(spark, data_dir, "crawl_facets"), responses)
+    attempts = fetcher.send_requests(requests, connect, policies or {})
+    return fetcher.append_to_log(attempts, responses, table_path(log_dir or data_dir, "responses"))
 
 
 def failed_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +118,14 @@ def facet_hit_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return facets.join(lists, facets.columns, "left")
 
 
+def facet_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids that each saved search found as rows, numbered from 1 in the order they landed."""
+    facets = read_table(spark, data_dir, "crawl_facets").select("facet", "provider")
+    pages = providers.search_results(read_table(spark, data_dir, "responses"))
+    hits = providers.found_items(lookup(pages, facets, facets.columns, "inner"), "facet")
+    return ranked(hits, providers.ARRIVAL, per=["facet"], name="place").select("facet", "provider", "place", "item_id")
+
+
 def facet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each saved search: how much of its reported total has landed, and what no other search finds."""
     pages = providers.search_results(read_table(spark, data_dir, "responses"))

@@ -11,7 +11,7 @@ from findaid.learning import classifier, themes, vectors
 from findaid.learning.neighbors import nearest_neighbors
 from findaid.learning.tagging import TagModel, with_words
 from findaid.operators.catalog import unique_listings
-from findaid.plans.keyword_search import keyword_analyzer
+from findaid.search.analyzer import Analyzer
 from findaid.search.index import TextIndex, index_for_now
 from findaid.session import together
 from findaid.sources import files
@@ -31,7 +31,7 @@ def related_listings(spark: SparkSession, data_dir: str, limit: int = 5) -> Data
 def related_terms(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """Offer each term others that are used in the same company, for widening a search. Copied texts count once."""
     texts = unique_listings(read_table(spark, data_dir, "listings"), "description").select("description").distinct()
-    tokens = keyword_analyzer(spark, data_dir).with_tokens(texts, "description")
+    tokens = Analyzer.load(spark, data_dir).with_tokens(texts, "description")
     neighbors = nearest_neighbors(vectors.word_vectors(tokens), limit, min_quality=0.8)
     return neighbors.withColumnsRenamed({"id": "term", "neighbor": "related_term"})
 
@@ -96,7 +96,7 @@ def listing_themes(spark: SparkSession, data_dir: str, target: str | None = None
 
 def _description_index(spark: SparkSession, data_dir: str) -> TextIndex:
     listings = unique_listings(read_table(spark, data_dir, "listings"), "description")
-    return index_for_now(listings, ["url"], keyword_analyzer(spark, data_dir))
+    return index_for_now(listings, ["url"], Analyzer.load(spark, data_dir))
 
 
 def _report(spark: SparkSession, folder: str, quality: dict[str, float | None]) -> None:

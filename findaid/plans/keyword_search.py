@@ -15,7 +15,7 @@ from findaid.search.analyzer import Analyzer
 from findaid.search.index import TextIndex, build_index, index_for_now, open_index, vocabulary_of
 from findaid.search.refresh import DailyIndex
 from findaid.sources.snapshots import on_day
-from findaid.sources.tables import read_stop_words, read_table
+from findaid.sources.tables import read_table
 from findaid.sources.workspace import output_folder
 
 INDEX_FOLDER = "keyword_index"
@@ -29,20 +29,20 @@ def search_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the tokens that the keyword index sees in each listing's description."""
     listings = spread(read_table(spark, data_dir, "listings").select("row_id", "description"))
-    return keyword_analyzer(spark, data_dir).with_tokens(listings, "description").drop("description")
+    return Analyzer.load(spark, data_dir).with_tokens(listings, "description").drop("description")
 
 
 def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every word of the descriptions with its count and the stem under which it is indexed."""
     texts = spread(read_table(spark, data_dir, "listings").select("description"))
-    words = keyword_analyzer(spark, data_dir).each_token(texts, "description").groupBy("token").count()
+    words = Analyzer.load(spark, data_dir).each_token(texts, "description").groupBy("token").count()
     return words.select("token", porter_stem("token").alias("stem"), F.expr("count AS occurrences"))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
     """Find the words that dominate the READMEs, as candidates for the stop list, without counting all words."""
     readmes = spread(read_table(spark, data_dir, "repo_snapshots").select("readme"))
-    tokens = keyword_analyzer(spark, data_dir).each_token(readmes, "readme")
+    tokens = Analyzer.load(spark, data_dir).each_token(readmes, "readme")
     return sketches.frequent_items(tokens, "token", min_share).toDF("token", "occurrences", "total_tokens")
 
 
@@ -51,7 +51,7 @@ def snapshot_keyword_search(
 ) -> DataFrame:
     """Search the newest snapshots, or those of one day, and return the ten best texts."""
     corpus = _day_corpus(spark, data_dir, day, include_things)
-    best = keyword.search_corpus_once(corpus, keyword_analyzer(spark, data_dir), query)
+    best = keyword.search_corpus_once(corpus, Analyzer.load(spark, data_dir), query)
     return best.selectExpr("rank", *keyword.CORPUS_KEYS, "description", "score")
 
 
@@ -63,14 +63,14 @@ def keyword_index_build(spark: SparkSession, data_dir: str, target: str | None =
 
 def keyword_index_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the term and corpus statistics behind the keyword scores of the newest snapshots."""
-    index = index_for_now(_day_corpus(spark, data_dir).select("description"), [], keyword_analyzer(spark, data_dir))
+    index = index_for_now(_day_corpus(spark, data_dir).select("description"), [], Analyzer.load(spark, data_dir))
     corpus = {"idf": index.analyzer.idf(index.n_docs), "n_docs": F.lit(index.n_docs).cast("long"), "avgdl": F.lit(index.avgdl)}
     return index.terms.withColumns(corpus)
 
 
 def keyword_index_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bring a stored README index up to the newest snapshot, one day's changes at a time, and return its journal."""
-    index = DailyIndex(spark, f"{output_folder(spark, target)}/readme_index", keyword_analyzer(spark, data_dir), "readme")
+    index = DailyIndex(spark, f"{output_folder(spark, target)}/readme_index", Analyzer.load(spark, data_dir), "readme")
     index.catch_up(read_table(spark, data_dir, "repo_snapshots"))
     return index.journal()
 
@@ -82,6 +82,14 @@ def keyword_search_batch(spark: SparkSession, data_dir: str, target: str | None
     return best.selectExpr("query_id", "rank", *keyword.CORPUS_KEYS, "score")
 
 
+def keyword_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every matching text of the newest snapshots for every keyword query, for studying the ranking."""
+    queries = read_table(spark, data_dir, "keyword_queries")
+    analyzer = Analyzer.load(spark, data_dir)
+    index = keyword.index_for_queries(_day_corpus(spark, data_dir), keyword.CORPUS_KEYS, analyzer, queries)
+    return keyword.scores(index, queries)
+
+
 def search_stored_index(spark: SparkSession, data_dir: str, query: str = "hat", limit: int = 10) -> DataFrame:
     """Answer one query from the index that `keyword_index_build` stored in `data_dir`, reading only its terms."""
     index = open_index(spark, f"{data_dir}/{INDEX_FOLDER}")
@@ -104,28 +112,23 @@ def thing_section_search(spark: SparkSession, data_dir: str) -> DataFrame:
     sections = section_texts(read_table(spark, data_dir, "responses"))
     documents = sections.selectExpr("thing_id", "seq", "regexp_replace(details_text, '</?h2>', ' ') AS description")
     queries = read_table(spark, data_dir, "keyword_queries")
-    index = keyword.index_for_queries(documents, ["thing_id", "seq"], keyword_analyzer(spark, data_dir), queries)
+    index = keyword.index_for_queries(documents, ["thing_id", "seq"], Analyzer.load(spark, data_dir), queries)
     return keyword.best_documents(index, queries).select("query_id", "rank", "thing_id", "seq", "score")
 
 
 def search_tag_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every keyword query the ten most common tags among all its matches, for narrowing the search."""
     listings = unique_listings(read_table(spark, data_dir, "listings"), "description", "tags")
-    return keyword.tag_facets(listings, keyword_analyzer(spark, data_dir), read_table(spark, data_dir, "keyword_queries"))
+    return keyword.tag_facets(listings, Analyzer.load(spark, data_dir), read_table(spark, data_dir, "keyword_queries"))
 
 
 def query_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the terms that people search for but no listing holds, each with the term they probably meant."""
-    analyzer = keyword_analyzer(spark, data_dir)
+    analyzer = Analyzer.load(spark, data_dir)
     vocabulary = vocabulary_of(unique_listings(read_table(spark, data_dir, "listings"), "description"), analyzer)
     return keyword.unknown_terms(vocabulary, analyzer, read_table(spark, data_dir, "keyword_queries"))
 
 
-def keyword_analyzer(spark: SparkSession, data_dir: str) -> Analyzer:
-    """The keyword profile with the data folder's stop list."""
-    return Analyzer("keyword", read_stop_words(spark, data_dir))
-
-
 def _day_corpus(spark: SparkSession, data_dir: str, day: date | None = None, include_things: bool = False) -> DataFrame:
     tables = ["repo_snapshots", "pattern_snapshots", *(["thing_snapshots"] if include_things else [])]
     return keyword.snapshot_corpus(*(on_day(read_table(spark, data_dir, table), day) for table in tables))
@@ -133,4 +136,4 @@ def _day_corpus(spark: SparkSession, data_dir: str, day: date | None = None, inc
 
 def _build_snapshot_index(spark: SparkSession, data_dir: str, target: str | None) -> TextIndex:
     path = f"{output_folder(spark, target)}/{INDEX_FOLDER}"
-    return build_index(_day_corpus(spark, data_dir), keyword.CORPUS_KEYS, keyword_analyzer(spark, data_dir), path)
+    return build_index(_day_corpus(spark, data_dir), keyword.CORPUS_KEYS, Analyzer.load(spark, data_dir), path)

@@ -6,11 +6,29 @@ from findaid.operators import providers
 from findaid.operators.relational import last_per_key
 from findaid.sources.endpoints import PATTERN_DETAIL, PATTERN_SEARCH, REPO_SEARCH, THING_DETAIL, THING_SEARCH
 from findaid.sources.exports import write_table
-from findaid.sources.responses import set_aside_broken
+from findaid.sources.responses import current_pages, records, set_aside_broken
 from findaid.sources.tables import read_table
 from findaid.sources.workspace import output_folder
 
 
+def flatten_pattern_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hits on all current pattern search pages, each with the saved search and page that it is on."""
+    search = PATTERN_SEARCH.only("pattern_id", "permalink", "name")
+    return providers.pattern_hits(current_pages(read_table(spark, data_dir, "responses"), search), "facet", "page")
+
+
+def flatten_pattern_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the patterns in all current detail answers, also those that no search shows any more."""
+    detail = PATTERN_DETAIL.only("pattern_id", "permalink", "name", "notes", "categories", "attributes")
+    return records(current_pages(read_table(spark, data_dir, "responses"), detail)).where("pattern_id IS NOT NULL")
+
+
+def flatten_thing_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hits on all current thing search pages, with tags by name and by slug, detail or not."""
+    search = THING_SEARCH.only("thing_id", "url", "public_url", "name", "like_count", "tags", "tag_slugs")
+    return providers.things(current_pages(read_table(spark, data_dir, "responses"), search), "facet")
+
+
 def repo_compact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Flatten the current repository search pages into a row per sighting, setting broken bodies aside."""
     responses = read_table(spark, data_dir, "responses")

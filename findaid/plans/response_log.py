@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from findaid.functions.times import on_utc_date, utc_date
 from findaid.operators import audits, providers, sketches
-from findaid.operators.relational import last_per_key
+from findaid.operators.relational import last_per_key, stack
 from findaid.sources import landing
+from findaid.sources.endpoints import ENDPOINTS
 from findaid.sources.exports import write_table
-from findaid.sources.responses import REQUEST, answered, usable, usable_pages
+from findaid.sources.responses import REQUEST, answered, landed_pages, usable, usable_pages
 from findaid.sources.store import Store, Table
 from findaid.sources.tables import read_table
 from findaid.sources.workspace import checkpoint, output_folder
@@ -34,6 +35,14 @@ def ingest_responses(spark: SparkSession, data_dir: str, target: str | None = No
     )
 
 
+def scan_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode every usable response and count its records that have an id, which exposes empty and error pages."""
+    responses = read_table(spark, data_dir, "responses")
+    items = "coalesce(array_size(array_compact(records.item_id)), 0) AS items"
+    pages = (landed_pages(responses, endpoint.only("item_id")) for endpoint in ENDPOINTS)
+    return stack(rows.selectExpr("seq", "provider", "kind", "request_key", items) for rows in pages).distinct()
+
+
 def response_store_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the log, day by day, into a stored table of the newest good answer to each request.
 

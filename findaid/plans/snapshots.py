@@ -38,7 +38,8 @@ def pattern_snapshot_job(spark: SparkSession, data_dir: str, target: str | None
     responses = _responses(spark, data_dir, day)
     key = ["snapshot_date", "pattern_id"]
     wanted = pattern_hits(landed_pages(responses, PATTERN_SEARCH.only("pattern_id")), _snapshot_date())
-    details = last_per_key(records(landed_pages(responses, PATTERN_DETAIL), _snapshot_date()), key, ARRIVAL)
+    detail = PATTERN_DETAIL.only("pattern_id", "permalink", "name", "notes", "categories", "attributes")
+    details = last_per_key(records(landed_pages(responses, detail), _snapshot_date()), key, ARRIVAL)
     rows = details.join(wanted.select(*key).distinct(), key).selectExpr(
         "* EXCEPT (categories, attributes)",
         "transform(categories, name -> struct(name)) AS pattern_categories",

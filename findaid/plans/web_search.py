@@ -7,15 +7,15 @@ the listings for this run alone.
 from pyspark.sql import DataFrame, SparkSession
 
 from findaid.operators import catalog
-from findaid.operators.ordering import ranked
-from findaid.operators.relational import lookup, spread
+from findaid.operators.ordering import ranked, top_k
+from findaid.operators.relational import broadcast_if_small, lookup, spread
 from findaid.search import web
 from findaid.search.analyzer import Analyzer
 from findaid.search.index import TextIndex, build_index, index_for_now, open_index, vocabulary_of
-from findaid.search.keyword import one_query
+from findaid.search.keyword import best_first, one_query
 from findaid.session import together
 from findaid.sources.exports import write_json_lines
-from findaid.sources.tables import read_stop_words, read_table
+from findaid.sources.tables import read_table
 from findaid.sources.workspace import output_folder
 
 INDEX_FOLDER = "web_index"
@@ -24,13 +24,13 @@ INDEX_FOLDER = "web_index"
 def web_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the tokens that the web index sees in each listing's description."""
     listings = spread(read_table(spark, data_dir, "listings").select("row_id", "description"))
-    return _analyzer(spark, data_dir).with_tokens(listings, "description").drop("description")
+    return Analyzer.load(spark, data_dir, "web").with_tokens(listings, "description").drop("description")
 
 
 def web_index_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the weighted index of the listings' descriptions, and return its postings."""
     path = f"{output_folder(spark, target)}/{INDEX_FOLDER}"
-    index = build_index(_documents(spark, data_dir, "name"), ["url"], _analyzer(spark, data_dir), path)
+    index = build_index(_documents(spark, data_dir, "name"), ["url"], Analyzer.load(spark, data_dir, "web"), path)
     return index.postings.select("term", "url", "tf", "weight")
 
 
@@ -39,7 +39,7 @@ def web_search_publish(spark: SparkSession, data_dir: str, target: str | None =
     folder = output_folder(spark, target)
     crawled = catalog.crawled_catalog(catalog.stack_listings(read_table(spark, data_dir, "responses")))
     documents = crawled.select("url", "name", "description").where("description IS NOT NULL")
-    index = build_index(documents, ["url"], _analyzer(spark, data_dir), f"{folder}/{INDEX_FOLDER}")
+    index = build_index(documents, ["url"], Analyzer.load(spark, data_dir, "web"), f"{folder}/{INDEX_FOLDER}")
     texts = index.documents.select("url", "description")
     matches, *_ = together(
         spark,
@@ -63,6 +63,15 @@ def web_rank(spark: SparkSession, data_dir: str, index_dir: str | None = None) -
     return web.rank_matches(scores, per="query_id").select("query_id", "url", "rank", "score")
 
 
+def web_result_pages(spark: SparkSession, data_dir: str, index_dir: str | None = None, limit: int = 10) -> DataFrame:
+    """Give every plain query its first page of results, each with the stored name and description to show."""
+    index = _index(spark, data_dir, index_dir)
+    scores = web.plain_scores(index, read_table(spark, data_dir, "keyword_queries"))
+    best = broadcast_if_small(top_k(scores, [best_first(), "url"], limit, per=["query_id"]))
+    documents = index.documents if index_dir else _documents(spark, data_dir, "name")
+    return documents.join(best, "url").select("query_id", "rank", "url", "score", "name", "description")
+
+
 def search_wildcard(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Expand every clause with a `*` to the indexed terms that it stands for."""
     terms = web.wildcard_terms(read_table(spark, data_dir, "search_clauses"), _vocabulary(spark, data_dir, index_dir))
@@ -90,10 +99,6 @@ def search_boost(spark: SparkSession, data_dir: str, index_dir: str | None = Non
     return named.select("search_id", "url", "rank", "score", "name")
 
 
-def _analyzer(spark: SparkSession, data_dir: str) -> Analyzer:
-    return Analyzer("web", read_stop_words(spark, data_dir))
-
-
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return catalog.search_documents(read_table(spark, data_dir, "listings"), *columns)
 
@@ -101,10 +106,10 @@ def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def _index(spark: SparkSession, data_dir: str, index_dir: str | None) -> TextIndex:
     if index_dir:
         return open_index(spark, f"{index_dir}/{INDEX_FOLDER}")
-    return index_for_now(_documents(spark, data_dir, "name"), ["url"], _analyzer(spark, data_dir))
+    return index_for_now(_documents(spark, data_dir, "name"), ["url"], Analyzer.load(spark, data_dir, "web"))
 
 
 def _vocabulary(spark: SparkSession, data_dir: str, index_dir: str | None) -> DataFrame:
     if index_dir:
         return _index(spark, data_dir, index_dir).terms.select("term", "df")
-    return vocabulary_of(_documents(spark, data_dir), _analyzer(spark, data_dir))
+    return vocabulary_of(_documents(spark, data_dir), Analyzer.load(spark, data_dir, "web"))

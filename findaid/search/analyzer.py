@@ -2,18 +2,21 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.functions import text
 from findaid.operators.relational import with_columns_once
+from findaid.sources.tables import read_stop_words
 
 # BM25's term saturation and length normalization (Robertson and Zaragoza, 2009).
 K1 = 1.2
 B = 0.75
 
+Profile = Literal["keyword", "web"]
+
 _TOKENIZERS = {"keyword": text.keyword_tokens, "web": text.web_tokens}
 
 
@@ -21,10 +24,15 @@ _TOKENIZERS = {"keyword": text.keyword_tokens, "web": text.web_tokens}
 class Analyzer:
     """How texts become terms. An index stores its analyzer, so that queries are read the same way."""
 
-    profile: Literal["keyword", "web"] = "keyword"
+    profile: Profile = "keyword"
     stop_words: Sequence[str] = ()
     stemming: bool = True
 
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str, profile: Profile = "keyword") -> Self:
+        """A profile with the stop list of a data folder."""
+        return cls(profile, read_stop_words(spark, data_dir))
+
     def with_tokens(self, rows: DataFrame, column: str) -> DataFrame:
         """Add a text's unstemmed `tokens` in order, and how many stop words were `stopped`."""
         cut = with_columns_once(rows, _all=_TOKENIZERS[self.profile](column))

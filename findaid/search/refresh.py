@@ -6,6 +6,7 @@ the index is read or its loads are folded, so nothing that stayed the same is an
 
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +18,8 @@ from findaid.sources.snapshots import on_day, snapshot_dates
 from findaid.sources.store import Store, Table
 from findaid.sources.workspace import checkpoint_with, observed
 
-_JOURNAL = """
-    snapshot_date DATE, added BIGINT, changed BIGINT, removed BIGINT,
-    n_docs BIGINT, n_terms BIGINT, postings BIGINT, total_length BIGINT"""
+_JOURNAL_COUNTS = ("added", "changed", "removed", "n_docs", "n_terms", "postings", "total_length")
+_JOURNAL = pa.schema([("snapshot_date", pa.date32()), *((name, pa.int64()) for name in _JOURNAL_COUNTS)])
 
 
 def _net_documents(rows: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ class DailyIndex:
         """One row per finished day: how many documents it changed, and the size of the index after it."""
         days = self.store.notes.get("journal", {})
         rows = [{"snapshot_date": date.fromisoformat(day), **counts} for day, counts in days.items()]
-        return self.store.spark.createDataFrame(rows, _JOURNAL)
+        return self.store.spark.createDataFrame(pa.Table.from_pylist(rows, _JOURNAL))
 
     def _apply(self, snapshot: DataFrame, day: date) -> None:
         texts = snapshot.selectExpr("url", "row_id", self.column, f"coalesce(sha2({self.column}, 256), '') AS digest")

@@ -71,6 +71,7 @@ def _each(name: str, inner: str) -> Field:
 _ID_AS_TEXT = Field("id BIGINT", "CAST(r.id AS STRING)")
 _THING_TAGS = "tags ARRAY<STRUCT<name STRING, tag STRING>>"
 _THING = {
+    "item_id": _ID_AS_TEXT,
     "thing_id": _scalar("id", "BIGINT"),
     "url": _scalar("url"),
     "public_url": _scalar("public_url"),
@@ -78,7 +79,12 @@ _THING = {
     "tags": Field(_THING_TAGS, _tidy("r.tags.name")),
     "tag_slugs": Field(_THING_TAGS, _tidy("r.tags.tag")),
 }
-_PATTERN = {"pattern_id": _scalar("id", "BIGINT"), "permalink": _scalar("permalink"), "name": _scalar("name")}
+_PATTERN = {
+    "item_id": _ID_AS_TEXT,
+    "pattern_id": _scalar("id", "BIGINT"),
+    "permalink": _scalar("permalink"),
+    "name": _scalar("name"),
+}
 
 REPO_SEARCH = Endpoint(
     provider="repos",
@@ -125,7 +131,7 @@ PATTERN_SEARCH = Endpoint(
         "page": "{body}.paginator.page",
         "page_count": "{body}.paginator.page_count",
     },
-    fields={"item_id": _ID_AS_TEXT, **_PATTERN},
+    fields=_PATTERN,
 )
 
 PATTERN_DETAIL = Endpoint(
@@ -147,7 +153,7 @@ THING_SEARCH = Endpoint(
     envelope="total BIGINT, hits ARRAY<STRUCT<{record}>>",
     records="{body}.hits",
     page_columns={"reported": "{body}.total"},
-    fields={"item_id": _ID_AS_TEXT, **_THING, "like_count": _scalar("like_count", "BIGINT")},
+    fields={**_THING, "like_count": _scalar("like_count", "BIGINT")},
 )
 
 THING_DETAIL = Endpoint(

@@ -59,3 +59,18 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
     system, location = _locate(spark, path)
     if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(path)
+
+
+class ScratchFolder:
+    """A folder made here and now, under a new name inside `parent`. It goes when the application ends, or sooner."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/steps-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder and what was written into it."""
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)

@@ -1,50 +1,73 @@
 """The shared folder for intermediate results, which outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from findaid.sources import files
+
 SETTING = "spark.checkpoint.dir"
 
+# The thread's folder for checkpoints. As a local property, it is passed on to the threads that a job starts.
+_STEPS_FOLDER = "findaid.steps.folder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset and get a temporary one."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(SETTING, None) or in_use
+    folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="findaid-")
-    if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def output_folder(spark: SparkSession, target: str | None) -> str:
     """Where a job writes: `target`, or else a new folder inside the shared one."""
-    return target.rstrip("/") if target else f"{shared_folder(spark)}/findaid-{uuid4().hex}"
+    return str(target).rstrip("/") if target else f"{shared_folder(spark)}/findaid-{uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder, and return them free of their lineage.
 
     Unlike `DataFrame.checkpoint`, a table lets later steps skip columns and plan on its real size, where
-    estimates would compound from one iteration of a loop to the next.
+    estimates would compound from one iteration of a loop to the next. It lasts until the application ends.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/steps-{spark.sparkContext.applicationId}/{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = spark.sparkContext.getLocalProperty(_STEPS_FOLDER)
+    path = f"{folder}/{uuid4().hex}" if folder else files.ScratchFolder(spark, shared_folder(spark)).path
+    rows.write.parquet(f"{path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{path}/rows")
+
+
+@contextmanager
+def short_lived_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints made inside the block when it ends, as an application that never ends must."""
+    scratch = files.ScratchFolder(spark, shared_folder(spark))
+    outer = spark.sparkContext.getLocalProperty(_STEPS_FOLDER)
+    spark.sparkContext.setLocalProperty(_STEPS_FOLDER, scratch.path)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_STEPS_FOLDER, outer)
+        scratch.remove()
 
 
 def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
-    """Attach SQL aggregates that the next action on the rows computes on its way."""
+    """Attach SQL aggregates that the next action on the rows computes on its way.
+
+    Write the result directly: in the last stage of a job, a task that is run twice still counts once.
+    """
     observation = Observation()
-    return rows.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items())), observation
+    metrics = (F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items())
+    return rows.observe(observation, *metrics), observation
 
 
 def checkpoint_with(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -16,7 +16,7 @@ from findaid.session import together
 from findaid.sources.endpoints import REPO_SEARCH, THING_DETAIL
 from findaid.sources.responses import broken, from_endpoint, landed_pages, records
 from findaid.sources.store import Change, Table
-from findaid.sources.tables import read_stop_words, read_table
+from findaid.sources.tables import read_table
 from findaid.sources.workspace import output_folder
 from findaid.streaming.runner import follow, response_stream, without_copies
 
@@ -92,7 +92,7 @@ def stream_first_sightings(spark: SparkSession, data_dir: str, target: str | Non
 
 def stream_saved_query_alerts(spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None) -> DataFrame:
     """Raise one alert for each saved keyword query and thing whose description holds all of the query's terms."""
-    analyzer = Analyzer("keyword", read_stop_words(spark, data_dir))
+    analyzer = Analyzer.load(spark, data_dir)
 
     def update(batch: DataFrame, change: Change) -> None:
         saved = read_table(batch.sparkSession, data_dir, "keyword_queries")

@@ -1,13 +1,73 @@
-"""Running plain SQL over a data folder, and comparing results regardless of row order."""
+"""Building input tables, running plain SQL over them, and comparing results regardless of row order."""
 
+import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from findaid.plain_sql import statement
+from findaid.sources.tables import SCHEMAS, table_path
+
+NOON = datetime(2026, 3, 1, 12, tzinfo=UTC)
+
+
+def write_tables(data_dir: Path, **tables: list[dict]) -> str:
+    """Add one file of rows to each named input table. Columns left out are null."""
+    for name, table_rows in tables.items():
+        folder = Path(table_path(str(data_dir), name))
+        folder.mkdir(parents=True, exist_ok=True)
+        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+        pq.write_table(pa.Table.from_pylist(table_rows, schema), folder / f"{uuid4().hex}.parquet")
+    return str(data_dir)
+
+
+def response(seq: int, endpoint: str, body: object, hours: float = 0, **columns: object) -> dict:
+    """A good answer from an endpoint such as `things search`, fetched some hours after `NOON`."""
+    provider, kind = endpoint.split()
+    return {
+        "seq": seq,
+        "provider": provider,
+        "kind": kind,
+        "request_key": f"request {seq}",
+        "url": f"https://api.example/{seq}",
+        "status_code": 200,
+        "fetched_at": NOON + timedelta(hours=hours),
+        "body": json.dumps(body) if isinstance(body, dict) else body,
+        **columns,
+    }
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The physical plan; once the result has been collected, the one that adaptive execution ended with."""
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def data_files(folder: Path) -> set[str]:
+    """The data files below a folder. Every write gives its files new names."""
+    return {str(path.relative_to(folder)) for path in folder.rglob("part-*")}
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -38,7 +98,8 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def _exact_values(row: dict) -> list[str]:
-    return [str([value.timestamp() if hasattr(value, "timestamp") else value]) for value in row.values() if not isinstance(value, float)]
+    exact = (value for value in row.values() if not isinstance(value, float))
+    return [repr(value.timestamp() if isinstance(value, datetime) else value) for value in exact]
 
 
 def _same(value: object, other: object) -> bool:
