@@ -1,6 +1,6 @@
 """The catalog: all providers under one set of columns, keyed by public URL."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,19 +109,22 @@ def merge_catalogs(stored: DataFrame, crawled: DataFrame) -> DataFrame:
     return both.selectExpr("url", action, "coalesce(new, old) AS merged").selectExpr("url", "action", "merged.*")
 
 
-def combine(sources: Mapping[str, Provider], finalizers: Iterable[Finalizer] = ()) -> DataFrame:
+def combine(
+    sources: Mapping[str, Provider], finalizers: Sequence[Finalizer] = (), leading_columns: Sequence[str] = ()
+) -> DataFrame:
     """Stack the tables of user-supplied providers under their names, and hand the result to each finalizer.
 
     A provider that returns None is skipped. For several finalizers the stack is computed once, so they all see the
-    same rows.
+    same rows. Those of `leading_columns` that any provider has come first.
     """
-    tables = [
-        table.withColumn("provider", F.lit(name)) for name, source in sources.items() if (table := source()) is not None
-    ]
+    tables = {name: table for name, source in sources.items() if (table := source()) is not None}
     if not tables:
         raise ValueError("No provider has returned a table.")
-    finalizers = list(finalizers)
-    stacked = checkpoint(stack(tables)) if len(finalizers) > 1 else stack(tables)
+    stacked = stack(table.withColumn("provider", F.lit(name)) for name, table in tables.items())
+    in_order = dict.fromkeys([*leading_columns, *stacked.columns])
+    stacked = stacked.select([column for column in in_order if column in stacked.columns])
+    if len(finalizers) > 1:
+        stacked = checkpoint(stacked)
     for finalize in finalizers:
         finalize(stacked)
     return stacked

@@ -48,9 +48,11 @@ def frequent_items(rows: DataFrame, value: str, min_share: float) -> DataFrame:
     Counts come from one pass of Misra-Gries summaries and are off by less than a tenth of `min_share`.
     """
     tracked, reported = ceil(35 / min_share), ceil(2 / min_share)
-    partial = rows.selectExpr(value, f"spark_partition_id() % {MERGE_GROUPS} AS merge_group").groupBy("merge_group")
-    merged = partial.agg(
-        F.expr(f"approx_top_k_accumulate({value}, {tracked}) AS summary"), F.expr("count(*) AS total")
-    ).selectExpr(f"approx_top_k_combine(summary, {tracked}) AS summary", "sum(total) AS total")
+    grouped = rows.groupBy(F.expr(f"spark_partition_id() % {MERGE_GROUPS} AS merge_group"))
+    parts = grouped.agg(F.expr(f"approx_top_k_accumulate({value}, {tracked}) AS summary"), F.expr("count(*) AS total"))
+    # All parts form one group. Without any grouping, Spark would fail on merging no summaries at all.
+    merged = parts.groupBy(F.expr("total > 0")).agg(
+        F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"), F.expr("sum(total) AS total")
+    )
     estimates = merged.selectExpr(f"inline(approx_top_k_estimate(summary, {reported}))", "total")
     return estimates.where(f"count >= {0.75 * min_share}D * total")

@@ -111,9 +111,8 @@ def combine_providers(
             lambda stacked: write_table(reports.count_hosts(stacked), folder, "reports/hosts"),
             lambda stacked: write_table(reports.most_used_tags(stacked), folder, "reports/top_tags"),
         ]
-    stacked = catalog.combine(snapshot_providers(spark, data_dir) if providers is None else providers, finalizers)
-    usual = [column for column in _COMBINED if column in stacked.columns]
-    return stacked.select(*usual, *(column for column in stacked.columns if column not in usual))
+    sources = snapshot_providers(spark, data_dir) if providers is None else providers
+    return catalog.combine(sources, finalizers, leading_columns=_COMBINED)
 
 
 def snapshot_providers(spark: SparkSession, data_dir: str, curated: DataFrame | None = None) -> dict[str, Provider]:

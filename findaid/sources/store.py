@@ -75,11 +75,12 @@ class Store:
 
     def unused_loads(self) -> list[str]:
         """The folders left by replaced loads and stopped changes; removable while nothing reads or writes."""
+        in_use = {(name, load["folder"]) for name, entry in self._tables.items() for load in entry["loads"]}
         return [
             f"{self.root}/{name}/{folder}"
-            for name, entry in self._tables.items()
+            for name in files.list_names(self.spark, self.root)
             for folder in files.list_names(self.spark, f"{self.root}/{name}")
-            if all(folder != load["folder"] for load in entry["loads"])
+            if folder.startswith("load=") and (name, folder) not in in_use
         ]
 
     def _manifest_path(self, version: int) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from findaid.sources import files
 from findaid.sources.store import Change, Store
 from findaid.sources.tables import SCHEMAS, table_path
+from findaid.sources.workspace import short_lived_checkpoints
 
 Update = Callable[[DataFrame, Change], None]
 
@@ -44,7 +45,7 @@ def follow(stream: DataFrame, path: str, update: Update, every: str | None = Non
             # Stateful operators upstream save their state only if the batch is run.
             batch.write.format("noop").mode("append").save()
             return
-        with store.change(batch_id=batch_id) as change:
+        with short_lived_checkpoints(batch.sparkSession), store.change(batch_id=batch_id) as change:
             update(batch, change)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC and off the full hour, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            # A join without a key fails instead of pairing all rows.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # On tiny tables, optimizing the JVM's code takes longer than it saves.

@@ -1,5 +1,7 @@
 """Every job with an exact result gives the rows of its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from findaid.cli import jobs
@@ -9,12 +11,21 @@ from tests.support import assert_matches_sql
 EXACT_JOBS = {job.__name__: job for job in jobs().values() if job.__name__ in STATEMENTS}
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_odd_rows(spark, odd_data, name):
-    assert_matches_sql(EXACT_JOBS[name](spark, odd_data), name, odd_data)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_data, empty_data, sample_root):
+    """The selected comparisons, run several at a time: on tiny tables a job mostly waits for Spark's planning."""
+    folders = {"odd": odd_data, "empty": empty_data, "sample": str(sample_root / "sf0.001")}
+
+    def compare(name, tables):
+        assert_matches_sql(EXACT_JOBS[name](spark, folders[tables]), name, folders[tables])
+
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["odd", "empty", "sample"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_tables(spark, sample_root, name):
-    data_dir = str(sample_root / "sf0.001")
-    assert_matches_sql(EXACT_JOBS[name](spark, data_dir), name, data_dir)
+def test_job_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
