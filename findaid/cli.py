@@ -53,12 +53,13 @@ _OPTION_HELP = {
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules, by command name."""
+    """The public functions of the job modules that return a table, by command name."""
     return {
         name.replace("_", "-"): job
         for module in JOB_MODULES
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.signature(job).return_annotation is DataFrame
     }
 
 

@@ -50,5 +50,5 @@ def from_json_object(text: str, fields: str) -> Column:
 def json_type(value: Column | str) -> Column:
     """The JSON type of a variant: null, boolean, number, string, array or object."""
     name = F.substring_index(F.schema_of_variant(value), "<", 1)
-    types = F.expr("map('VOID', 'null', 'BOOLEAN', 'boolean', 'STRING', 'string', 'ARRAY', 'array', 'OBJECT', 'object')")
-    return F.coalesce(F.try_element_at(types, name), F.lit("number"))
+    names = "map('VOID', 'null', 'BOOLEAN', 'boolean', 'STRING', 'string', 'ARRAY', 'array', 'OBJECT', 'object')"
+    return F.coalesce(F.try_element_at(F.expr(names), name), F.lit("number"))

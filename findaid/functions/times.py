@@ -20,7 +20,7 @@ def utc_date(timestamp: Column | str) -> Column:
 
 
 def on_utc_date(timestamp: str, *days: date) -> Column:
-    """Whether a timestamp falls on one of `days`. Their range is stated too, so that the file scan can skip the rest."""
+    """Whether a timestamp falls on one of `days`. Their range is stated too, so that the scan can skip the rest."""
     if not days:
         return F.lit(False)
     start, end = (f"TIMESTAMP_LTZ'{day} 00:00:00Z'" for day in (min(days), max(days) + timedelta(days=1)))

@@ -42,8 +42,11 @@ def form_encode(text: Column | str) -> Column:
 
 def encode_params(params: Column | str) -> Column:
     """`name=value&...` from a list of (name, value) structs, in order, leaving out pairs with a null."""
-    pairs = F.transform(params, lambda pair: F.concat(form_encode(pair["name"]), F.lit("="), form_encode(pair["value"])))
-    return F.array_join(pairs, "&")
+
+    def encode(pair: Column) -> Column:
+        return F.concat(form_encode(pair["name"]), F.lit("="), form_encode(pair["value"]))
+
+    return F.array_join(F.transform(params, encode), "&")
 
 
 def with_query(base_url: Column | str, params: Column | str) -> Column:

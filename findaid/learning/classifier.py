@@ -25,8 +25,9 @@ def with_verdicts(listings: DataFrame, labels: DataFrame) -> DataFrame:
 
 def with_clues(listings: DataFrame) -> DataFrame:
     """Add `clues`, all that the model sees: the stems of name and description, and the tags."""
-    terms = Analyzer().term_counts(F.concat_ws(" ", "name", "description"))["term"]
-    return listings.withColumn("clues", F.concat(terms, F.transform(tag_set("tags"), lambda tag: F.concat(F.lit("#"), tag))))
+    terms = Analyzer().terms(F.concat_ws(" ", "name", "description"))
+    tags = F.transform(tag_set("tags"), lambda tag: F.concat(F.lit("#"), tag))
+    return listings.withColumn("clues", F.concat(terms, tags))
 
 
 def train(examples: DataFrame) -> PipelineModel:
@@ -37,7 +38,9 @@ def train(examples: DataFrame) -> PipelineModel:
     stages = [
         HashingTF(inputCol="clues", outputCol="present", numFeatures=FEATURE_BUCKETS, binary=True),
         Normalizer(inputCol="present", outputCol="features"),
-        LogisticRegression(labelCol="target", regParam=1 / rows.count(), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4),
+        LogisticRegression(
+            labelCol="target", regParam=1 / rows.count(), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+        ),
     ]
     return Pipeline(stages=stages).fit(rows)
 

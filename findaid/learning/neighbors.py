@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findaid.operators.ordering import top_k
-from findaid.operators.relational import broadcast_if_small, lookup, splittable, spread
+from findaid.operators.relational import broadcast_if_small, lookup, with_columns_once
 from findaid.session import together
 from findaid.sources.workspace import checkpoint
 
@@ -35,7 +35,7 @@ def nearest_neighbors(vectors: DataFrame, k: int, min_quality: float = 0.92) ->
 
     On the audited sample, the similarities add up to at least `min_quality` of what the best neighbors would give.
     """
-    vectors = spread(checkpoint(vectors))
+    vectors = checkpoint(vectors)
     sample = checkpoint(vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED_VECTORS))
     width = 1
     found, attainable = together(
@@ -57,33 +57,31 @@ def exact_neighbors(probes: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
 
 
 def _search(vectors: DataFrame, k: int, width: int) -> DataFrame:
-    filed = _signatures(vectors, SINGLE_LEADS * width)
-    strongest = top_k(filed, [F.desc("strength"), "id"], max(STRONGEST, k + 1) * width, per=["signature"])
-    met = filed.join(splittable(strongest.selectExpr("signature", "id AS neighbor", "strength AS pull")), "signature")
-    promise = met.where("id != neighbor").groupBy("id", "neighbor").agg(F.expr("sum(strength * pull) AS promise"))
-    candidates = top_k(promise, [F.desc("promise"), "neighbor"], CANDIDATES_PER_NEIGHBOR * k * width, per=["id"])
-
-    paired = lookup(candidates.select("id", "neighbor"), vectors.selectExpr("id AS neighbor", "vector AS other"), ["neighbor"])
-    dot = """aggregate(
-        array_intersect(map_keys(vector), map_keys(other)), 0D, (total, feature) -> total + vector[feature] * other[feature])"""
-    compared = lookup(paired, vectors.select("id", "vector"), ["id"]).selectExpr("id", "neighbor", f"{dot} AS similarity")
-    return checkpoint(_best(compared, k))
-
-
-def _signatures(vectors: DataFrame, singles: int) -> DataFrame:
-    """`(id, signature, strength)`. Strengths are whole thousandths, so their sums don't depend on row order."""
-    pairs = f"""flatten(transform(
-        slice(leads, 1, {PAIRED_LEADS}), (lead, place) -> transform(slice(leads, 1, place), other -> array(lead, other))))"""
-    subsets = f"concat(transform(slice(leads, 1, {singles}), lead -> array(lead)), {pairs}, array(leads))"
-    return (
-        vectors.where("size(leads) > 0")
-        .selectExpr("id", "vector", f"explode({subsets}) AS features")
-        .selectExpr(
-            "id",
-            "xxhash64(sort_array(features)) AS signature",
-            "ceil(1000 * sqrt(aggregate(features, 0D, (total, feature) -> total + pow(vector[feature], 2)))) AS strength",
-        )
-    )
+    # Candidates are sought by a hash of the id, which is short; a collision would only add a candidate.
+    keyed = vectors.selectExpr("xxhash64(id) AS key", "*")
+    filed = _signatures(keyed, SINGLE_LEADS * width)
+    strongest = top_k(filed, [F.desc("strength"), "key"], max(STRONGEST, k + 1) * width, per=["signature"])
+    met = lookup(filed, strongest.selectExpr("signature", "key AS other", "strength AS pull"), ["signature"], "inner")
+    # A vector meets a bounded number of others, so one shuffle by its key serves the sum, the cut and the join.
+    pairs = met.where("key != other").repartition("key").groupBy("key", "other")
+    promise = pairs.agg(F.expr("sum(strength * pull) AS promise"))
+    candidates = top_k(promise, [F.desc("promise"), "other"], CANDIDATES_PER_NEIGHBOR * k * width, per=["key"])
+
+    own = candidates.select("key", "other").join(keyed.drop("leads"), "key")
+    both = lookup(own, keyed.selectExpr("key AS other", "id AS neighbor", "vector AS theirs"), ["other"], "inner")
+    shared = with_columns_once(both, shared=F.expr("array_intersect(map_keys(vector), map_keys(theirs))"))
+    dot = "aggregate(shared, 0D, (total, feature) -> total + vector[feature] * theirs[feature]) AS similarity"
+    return checkpoint(_best(shared.selectExpr("id", "neighbor", dot), k))
+
+
+def _signatures(keyed: DataFrame, singles: int) -> DataFrame:
+    """`(key, signature, strength)`. Strengths are whole thousandths, so their sums don't depend on row order."""
+    pairs = f"""flatten(transform(slice(leads, 1, {PAIRED_LEADS}), (a, place) -> transform(
+        slice(leads, 1, place), b -> struct(a.feature ^ b.feature AS feature, hypot(a.weight, b.weight) AS weight))))"""
+    whole = "array(struct(xxhash64(sort_array(leads.feature)) AS feature, 1D AS weight))"
+    signatures = f"concat(slice(leads, 1, {singles}), {pairs}, {whole})"
+    filed = keyed.where("size(leads) > 0").selectExpr("key", f"inline({signatures})")
+    return filed.selectExpr("key", "feature AS signature", "ceil(1000 * weight) AS strength")
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:

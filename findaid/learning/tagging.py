@@ -27,7 +27,7 @@ PRIORS, GAINS = Table("priors"), Table("gains")
 
 def with_words(listings: DataFrame) -> DataFrame:
     """Add `words`, all that the model sees: the different stems of name and description."""
-    return listings.withColumn("words", Analyzer().term_counts(F.concat_ws(" ", "name", "description"))["term"])
+    return listings.withColumn("words", Analyzer().terms(F.concat_ws(" ", "name", "description")))
 
 
 @dataclass(frozen=True)
@@ -42,9 +42,10 @@ class TagModel:
         """Learn from listings with `words` and a set of `tags`, and store the model under `path`."""
         uses = examples.selectExpr("explode(tags) AS tag").groupBy("tag").count()
         leading = top_k(uses, [F.desc("count"), "tag"], CANDIDATES)
+        shares = leading.selectExpr("tag", f"count / {max(examples.count(), 1)} AS prior", "rank")
         terms = examples.selectExpr("explode(words) AS term", "tags")
         with Store(examples.sparkSession, path).change() as change:
-            priors = change.replace(PRIORS, leading.selectExpr("tag", f"count / {max(examples.count(), 1)} AS prior", "rank"))
+            priors = change.replace(PRIORS, shares)
             pairs = terms.selectExpr("term", "explode(tags) AS tag").join(F.broadcast(priors), "tag")
             together = pairs.groupBy("term", "tag", "prior").agg(F.expr("count(*) AS together")).where("together > 1")
             gains = (

@@ -17,7 +17,8 @@ SEEDS = (1, 2, 3)
 
 def _as_bags(documents: DataFrame) -> DataFrame:
     """The model's input. The tiny constant gives a direction even to a listing with none of the model's terms."""
-    return documents.selectExpr("url", "flatten(transform(terms, t -> array_repeat(t.term, int(t.tf)))) AS bag", "1e-6 AS floor")
+    bag = "flatten(transform(terms, entry -> array_repeat(entry.term, int(entry.tf)))) AS bag"
+    return documents.selectExpr("url", bag, "1e-6 AS floor")
 
 
 def train(documents: DataFrame, themes: int) -> PipelineModel:
@@ -29,8 +30,9 @@ def train(documents: DataFrame, themes: int) -> PipelineModel:
     ]
     vectorizer = Pipeline(stages=steps).fit(_as_bags(documents))
     vectors = vectorizer.transform(_as_bags(documents)).select("features")
+    k_means = KMeans(k=themes, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, predictionCol="theme")
     for seed in SEEDS:
-        clusters = KMeans(k=themes, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, seed=seed, predictionCol="theme").fit(vectors)
+        clusters = k_means.setSeed(seed).fit(vectors)
         if all(clusters.summary.clusterSizes):
             break
     return PipelineModel([*vectorizer.stages, clusters])

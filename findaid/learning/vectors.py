@@ -20,23 +20,23 @@ MIN_MEETINGS = 2
 def tfidf_weights(index: TextIndex) -> DataFrame:
     """The postings with a positive `weight` of tf * ln(N / df), where N counts the documents that have terms."""
     with_terms = index.documents.where("dl > 0").count()
-    weighted = index.known(index.postings).where(f"df < {with_terms}")
+    weighted = index.postings_with_df.where(f"df < {with_terms}")
     return weighted.selectExpr(*index.keys, "term", "tf", "df", f"tf * ln({with_terms} / df) AS weight")
 
 
 def unit_vectors(weights: DataFrame) -> DataFrame:
-    """Gather `(id, feature, weight, shared)` rows into a `vector` of length 1 per id.
+    """Gather `(id, feature, weight, shared)` rows into a `vector` of length 1 per id, keyed by feature hash.
 
-    `leads` lists the features that are `shared` with some other id, heaviest first.
+    `leads` lists the entries whose feature is `shared` with some other id, heaviest first.
     """
     entries = weights.groupBy("id").agg(
-        F.expr("sort_array(collect_list(struct(weight, feature, shared)), false) AS entries"),
-        F.expr("sqrt(sum(weight * weight)) AS length"),
+        F.expr("sort_array(collect_list(struct(weight, xxhash64(feature) AS feature, shared)), false) AS entries")
     )
-    return entries.selectExpr(
+    length = F.expr("sqrt(aggregate(entries.weight, 0D, (total, weight) -> total + weight * weight))")
+    return with_columns_once(entries, length=length).selectExpr(
         "id",
         "map_from_arrays(entries.feature, transform(entries.weight, weight -> weight / length)) AS vector",
-        "filter(entries, entry -> entry.shared).feature AS leads",
+        "transform(filter(entries, e -> e.shared), e -> struct(e.feature, e.weight / length AS weight)) AS leads",
     )
 
 
@@ -63,4 +63,5 @@ def word_vectors(texts: DataFrame) -> DataFrame:
     weighted = lookup(steady, totals.toDF("feature", "feature_total"), ["feature"]).selectExpr(
         "id", "feature", f"ln(met / id_total * {corpus['total']} / feature_total) * ln(met) AS weight", "true AS shared"
     )
-    return unit_vectors(top_k(weighted.where("weight > 0"), [F.desc("weight"), "feature"], CONTEXTS_PER_WORD, per=["id"]))
+    telling = top_k(weighted.where("weight > 0"), [F.desc("weight"), "feature"], CONTEXTS_PER_WORD, per=["id"])
+    return unit_vectors(telling)

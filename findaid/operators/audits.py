@@ -32,8 +32,9 @@ def failure_streaks(responses: DataFrame) -> DataFrame:
     )
     outcomes = checkpoint(outcomes)
     last_good = outcomes.where("failure IS NULL").selectExpr(*REQUEST, "seq AS good_seq")
-    streaks = lookup(outcomes.where("failure IS NOT NULL"), last_good, REQUEST).where("good_seq IS NULL OR seq > good_seq")
-    return streaks.groupBy(*REQUEST).agg(
+    failures = lookup(outcomes.where("failure IS NOT NULL"), last_good, REQUEST)
+    streaks = failures.where("good_seq IS NULL OR seq > good_seq")
+    return splittable(streaks).groupBy(*REQUEST).agg(
         F.expr("count(*) AS failures"),
         F.expr("min(fetched_at) AS failing_since"),
         F.expr("max(seq) AS last_seq"),
@@ -58,15 +59,15 @@ def body_versions(responses: DataFrame) -> DataFrame:
     )
 
 
-def with_lateness(responses: DataFrame) -> DataFrame:
-    """Add `late`: whether a response of a later UTC date had landed before this one."""
-    dated = responses.withColumn("_day", utc_date("fetched_at"))
+def with_lateness(rows: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add `late` to some rows of the log: whether any of all `responses` with a later UTC date had landed before."""
+    day = utc_date("fetched_at").alias("_day")
     # One row per date, so both the window and the broadcast are bounded by the calendar.
     later_days = Window.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
-    closings = dated.groupBy("_day").agg(F.min(F.min("seq")).over(later_days).alias("_closed_at"))
-    return dated.join(F.broadcast(checkpoint(closings)), "_day").selectExpr(
-        *responses.columns, "coalesce(seq > _closed_at, false) AS late"
-    )
+    openings = responses.groupBy(day).agg(F.min("seq").alias("seq"))
+    closings = checkpoint(openings.select("_day", F.min("seq").over(later_days).alias("_closed_at")))
+    dated = rows.select("*", day).join(F.broadcast(closings), "_day")
+    return dated.selectExpr(*rows.columns, "coalesce(seq > _closed_at, false) AS late")
 
 
 def payload_fields(responses: DataFrame) -> DataFrame:

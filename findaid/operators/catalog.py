@@ -5,46 +5,56 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findaid.functions.lists import pattern_tags
 from findaid.functions.urls import last_segment
 from findaid.operators import providers
 from findaid.operators.providers import ARRIVAL
 from findaid.operators.relational import first_per_key, lookup, stack
+from findaid.sources.endpoints import PATTERN_DETAIL, PATTERN_SEARCH, REPO_SEARCH, THING_DETAIL
 from findaid.sources.workspace import checkpoint
 
 # What a listing says about its URL.
 VALUES = ["provider", "name", "description", "stargazer_count", "fork_count", "license", "tags"]
 
+# What the current responses must have been decoded with, for `stack_listings` and for `crawled_tags`.
+LISTING_INPUT = (
+    REPO_SEARCH.only("url", "description", "stargazer_count", "fork_count", "license", "topics"),
+    THING_DETAIL.only("thing_id", "public_url", "name", "description", "license", "tags"),
+    *providers.PATTERN_TABLE_INPUT,
+)
+TAG_INPUT = (
+    REPO_SEARCH.only("topics"),
+    THING_DETAIL.only("thing_id", "tags"),
+    PATTERN_SEARCH.only("pattern_id"),
+    PATTERN_DETAIL.only("pattern_id", "categories", "attributes"),
+)
+
 Provider = Callable[[], DataFrame | None]
 Finalizer = Callable[[DataFrame], object]
 
 
-def repo_listings(responses: DataFrame) -> DataFrame:
+def repo_listings(current: DataFrame) -> DataFrame:
     """Repositories as listings: named after the end of their URL, with their topics as tags."""
-    columns = ["url", "description", "stargazer_count", "fork_count", "license"]
-    nodes = providers.repo_nodes(responses, *columns, "topics")
-    return nodes.select(*ARRIVAL, last_segment("url").alias("name"), *columns, F.expr("topics AS tags"))
+    return providers.repo_nodes(current).withColumn("name", last_segment("url")).withColumnRenamed("topics", "tags")
 
 
-def thing_listings(responses: DataFrame) -> DataFrame:
+def thing_listings(current: DataFrame) -> DataFrame:
     """Things as listings, under their public address instead of the API's."""
-    details = providers.thing_details(responses, "public_url", "name", "description", "license", "tags")
-    return details.selectExpr("seq", "0 AS pos", "name", "public_url AS url", "description", "license", "tags")
+    return providers.thing_details(current).withColumnRenamed("public_url", "url").drop("thing_id")
 
 
-def pattern_listings(responses: DataFrame) -> DataFrame:
+def pattern_listings(current: DataFrame) -> DataFrame:
     """Patterns as listings, described by their notes."""
-    return providers.pattern_table(responses).selectExpr(*ARRIVAL, "name", "url", "notes AS description", "tags")
+    return providers.pattern_table(current).selectExpr(*ARRIVAL, "name", "url", "notes AS description", "tags")
 
 
 # In order of precedence: of two providers that list a URL, the earlier one is kept.
 LISTINGS = {"repos": repo_listings, "things": thing_listings, "patterns": pattern_listings}
 
 
-def stack_listings(responses: DataFrame) -> DataFrame:
+def stack_listings(current: DataFrame) -> DataFrame:
     """The listings of all providers before de-duplication, with a `row_id` that gives their place in the stack."""
     stacked = stack(
-        listings(responses).selectExpr("*", f"'{provider}' AS provider", f"{rank} AS provider_rank")
+        listings(current).selectExpr("*", f"'{provider}' AS provider", f"{rank} AS provider_rank")
         for rank, (provider, listings) in enumerate(LISTINGS.items())
     )
     row_id = F.expr("shiftleft(bigint(provider_rank), 60)").bitwiseOR(providers.arrival_id())
@@ -57,16 +67,10 @@ def crawled_catalog(stacked: DataFrame) -> DataFrame:
     return first.selectExpr("url", *VALUES)
 
 
-def crawled_tags(responses: DataFrame) -> DataFrame:
-    """Just `provider` and `tags` of `stack_listings`, without decoding any description."""
-    patterns = providers.patterns_with_details(responses, "categories", "attributes")
-    return stack(
-        [
-            providers.repo_nodes(responses, "topics").selectExpr("'repos' AS provider", "topics AS tags"),
-            providers.thing_details(responses, "tags").selectExpr("'things' AS provider", "tags"),
-            patterns.select(F.expr("'patterns' AS provider"), pattern_tags("categories", "attributes").alias("tags")),
-        ]
-    )
+def crawled_tags(current: DataFrame) -> DataFrame:
+    """Just the `tags` of `stack_listings`, for which no description needs decoding."""
+    topics = providers.repo_nodes(current).selectExpr("topics AS tags")
+    return stack([topics, providers.thing_details(current), providers.tagged_patterns(current)]).select("tags")
 
 
 def unique_listings(listings: DataFrame, *columns: str) -> DataFrame:
@@ -103,10 +107,11 @@ def check_listings(listings: DataFrame) -> DataFrame:
 def merge_catalogs(stored: DataFrame, crawled: DataFrame) -> DataFrame:
     """Both catalogs by URL, where a crawled row replaces the stored one whole, with the `action` that took."""
     values = f"struct({', '.join(VALUES)})"
-    both = stored.selectExpr("url", f"{values} AS old").join(crawled.selectExpr("url", f"{values} AS new"), "url", "full")
+    old, new = stored.selectExpr("url", f"{values} AS old"), crawled.selectExpr("url", f"{values} AS new")
     action = """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
                      WHEN old <=> new THEN 'unchanged' ELSE 'updated' END AS action"""
-    return both.selectExpr("url", action, "coalesce(new, old) AS merged").selectExpr("url", "action", "merged.*")
+    merged = old.join(new, "url", "full").selectExpr("url", action, "coalesce(new, old) AS merged")
+    return merged.selectExpr("url", "action", "merged.*")
 
 
 def combine(

@@ -1,18 +1,14 @@
-"""The crawl frontier: which requests follow from the saved searches and from what has landed."""
-
-from functools import partial
+"""The crawl frontier: which requests follow from the saved searches and from the current responses."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findaid.functions.urls import PATTERN_DETAILS, redact_credentials, strip_query, with_query
 from findaid.operators.ordering import Order, ranked, top_k
-from findaid.operators.providers import ARRIVAL, pattern_hits, things
+from findaid.operators.providers import ARRIVAL, pattern_details, pattern_hits, thing_hits
 from findaid.operators.relational import explode_range, first_per_key, lookup, stack
-from findaid.session import together
 from findaid.sources.endpoints import PATTERN_DETAIL, PATTERN_SEARCH, REPO_SEARCH, THING_DETAIL, THING_SEARCH
-from findaid.sources.responses import REQUEST, current_responses, pages_of, records
-from findaid.sources.workspace import checkpoint
+from findaid.sources.responses import REQUEST, pages_of
 
 THINGS_PER_PAGE = 30
 DEFAULT_REPO_PAGES = 20
@@ -21,6 +17,15 @@ PATTERNS_PER_REQUEST = 50
 # The order in which a crawl meets pattern hits: it asks for all first pages before any later one.
 DISCOVERY = ["later_page", *ARRIVAL]
 
+# What the current responses must have been decoded with.
+THING_INPUT = (THING_SEARCH.only("thing_id", "url"), THING_DETAIL.only("thing_id"))
+PLAN_INPUT = (
+    REPO_SEARCH.only("repo_id"),
+    PATTERN_SEARCH.only("pattern_id"),
+    PATTERN_DETAIL.only("pattern_id"),
+    *THING_INPUT,
+)
+
 
 def first_pages(facets: DataFrame) -> DataFrame:
     """The first request of every saved search. Repository searches share a URL and are keyed by facet and cursor."""
@@ -28,48 +33,52 @@ def first_pages(facets: DataFrame) -> DataFrame:
     return requests.selectExpr("*", "IF(provider = 'repos', concat(facet, '-None'), url) AS request_key")
 
 
-def later_pattern_pages(search_pages: DataFrame) -> DataFrame:
+def later_pattern_pages(current: DataFrame) -> DataFrame:
     """Pages 2 and up of every pattern search, as its first page counts them."""
-    first = search_pages.where("page = 1").selectExpr("seq AS first_seq", "facet", "request_key", "page_count")
+    first = pages_of(current, PATTERN_SEARCH).where("page = 1").select("seq", "facet", "request_key", "page_count")
     return explode_range(first, "2", "page_count", "page").selectExpr(
-        "first_seq", "page", "facet", "concat(request_key, '&page=', page) AS request_key"
+        "seq AS first_seq", "page", "facet", "concat(request_key, '&page=', page) AS request_key"
     )
 
 
-def thing_pages(facets: DataFrame, search_pages: DataFrame, per_page: int = THINGS_PER_PAGE) -> DataFrame:
+def thing_pages(facets: DataFrame, current: DataFrame, per_page: int = THINGS_PER_PAGE) -> DataFrame:
     """All pages of every thing search: as many as it asks for, or else as the total on its first page needs."""
-    key = "concat(base_url, '?per_page={}&page=', {}, '&type=thing') AS request_key".format
-    searches = facets.where("provider = 'things'").selectExpr("facet", "base_url", "max_pages", key(per_page, 1))
-    sized = lookup(searches, search_pages.select("request_key", "reported"), ["request_key"])
+
+    def key_of(page: str) -> str:
+        return f"concat(base_url, '?per_page={per_page}&page=', {page}, '&type=thing') AS request_key"
+
+    searches = facets.where("provider = 'things'").selectExpr("facet", "base_url", "max_pages", key_of("1"))
+    sized = lookup(searches, pages_of(current, THING_SEARCH).select("request_key", "reported"), ["request_key"])
     last_page = f"coalesce(max_pages, greatest(reported, 0) div {per_page} + 1)"
-    return explode_range(sized, "1", last_page, "page").selectExpr("facet", "page", key(per_page, "page"))
+    return explode_range(sized, "1", last_page, "page").selectExpr("facet", "page", key_of("page"))
 
 
 def with_landed(requests: DataFrame, current: DataFrame) -> DataFrame:
     """Add whether one provider's `current` responses answer each request."""
-    return lookup(requests, current.selectExpr("request_key", "true AS landed"), ["request_key"]).fillna({"landed": False})
+    matched = lookup(requests, current.selectExpr("request_key", "seq AS answer"), ["request_key"])
+    return matched.selectExpr(*requests.columns, "answer IS NOT NULL AS landed")
 
 
-def next_cursors(facets: DataFrame, search_pages: DataFrame, default_limit: int = DEFAULT_REPO_PAGES) -> DataFrame:
+def next_cursors(facets: DataFrame, current: DataFrame, default_limit: int = DEFAULT_REPO_PAGES) -> DataFrame:
     """The cursors that a repository page offers and none has followed, for searches below their page limit."""
-    pages = search_pages.where("facet IS NOT NULL")
+    pages = pages_of(current, REPO_SEARCH).where("facet IS NOT NULL")
     open_searches = (
         pages.groupBy("facet")
         .agg(F.expr("count(*) AS pages_landed"))
-        .join(facets.select("facet", "max_pages"), "facet", "left")
+        .join(facets.select("facet", "base_url", "max_pages"), "facet", "left")
         .where(f"pages_landed < coalesce(max_pages, {default_limit})")
     )
     mentions = "stack(2, next_cursor, false, after_cursor, true) AS (cursor, followed)"
     cursors = pages.selectExpr("facet", mentions).where("cursor IS NOT NULL").groupBy("facet", "cursor")
     unfollowed = cursors.agg(F.expr("any(followed) AS followed")).where("NOT followed")
     return lookup(unfollowed, open_searches, ["facet"], "inner").selectExpr(
-        "facet", "cursor AS next_cursor", "concat(facet, '-', cursor) AS request_key", "pages_landed"
+        "facet", "cursor AS next_cursor", "concat(facet, '-', cursor) AS request_key", "pages_landed", "base_url"
     )
 
 
-def first_pattern_hits(search_pages: DataFrame, key: str = "pattern_id") -> DataFrame:
+def first_pattern_hits(current: DataFrame, key: str = "pattern_id") -> DataFrame:
     """The first hit in `DISCOVERY` order for each non-null `key`, with the number of all its `hits`."""
-    hits = pattern_hits(search_pages, "facet", "page", F.expr("NOT page <=> 1 AS later_page"))
+    hits = pattern_hits(current, "facet", "page", F.expr("NOT page <=> 1 AS later_page"))
     return first_per_key(hits.where(f"{key} IS NOT NULL"), [key], DISCOVERY, hits="count(*)")
 
 
@@ -87,55 +96,42 @@ def detail_requests(batched: DataFrame, endpoint: str = PATTERN_DETAILS) -> Data
     )
 
 
-def missing_pattern_details(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
+def missing_pattern_details(current: DataFrame) -> DataFrame:
     """Requests for the patterns that were found but have no detail, batched by ascending id."""
-    known = records(detail_pages).select("pattern_id").distinct()
-    missing = pattern_hits(search_pages).select("pattern_id").distinct().join(known, "pattern_id", "left_anti")
+    known = pattern_details(current).select("pattern_id").distinct()
+    missing = pattern_hits(current).select("pattern_id").distinct().join(known, "pattern_id", "left_anti")
     return detail_requests(with_batch(missing, ["pattern_id"], PATTERNS_PER_REQUEST))
 
 
-def missing_thing_details(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
+def missing_thing_details(current: DataFrame) -> DataFrame:
     """Requests for the things that were found but have no detail. URLs are compared without their query."""
-    hits = things(search_pages).where("url IS NOT NULL").groupBy(strip_query("url").alias("request_key"))
+    hits = thing_hits(current).where("url IS NOT NULL").groupBy(strip_query("url").alias("request_key"))
     found = hits.agg(F.expr("min(thing_id) AS thing_id"), F.expr("count(*) AS hits"), F.expr("min(seq) AS first_seq"))
-    known = detail_pages.select(strip_query("request_url").alias("request_key")).distinct()
+    known = pages_of(current, THING_DETAIL).select(strip_query("request_url").alias("request_key")).distinct()
     return found.join(known, "request_key", "left_anti")
 
 
-def pending_requests(facets: DataFrame, responses: DataFrame) -> DataFrame:
-    """Every request of all providers that has no usable answer yet, with all that a fetcher needs to send it."""
-    repo = REPO_SEARCH.only("item_id")
-    pattern, pattern_detail = PATTERN_SEARCH.only("pattern_id"), PATTERN_DETAIL.only("pattern_id")
-    thing, thing_detail = THING_SEARCH.only("thing_id", "url"), THING_DETAIL.only("thing_id")
-    decoded = [current_responses(responses, *each) for each in ([repo], [pattern, pattern_detail], [thing, thing_detail])]
-    current = repos, patterns, all_things = together(facets.sparkSession, *(partial(checkpoint, rows) for rows in decoded))
-    pattern_pages, thing_search_pages = pages_of(patterns, pattern), pages_of(all_things, thing)
-
-    cursors = lookup(next_cursors(facets, pages_of(repos, repo)), facets.selectExpr("facet", "base_url AS url"), ["facet"])
-    candidates = stack(
+def pending_requests(facets: DataFrame, current: DataFrame) -> DataFrame:
+    """Every request of all providers that has no usable answer yet, with all that a fetcher needs but credentials."""
+    cursors = next_cursors(facets, current)
+    mentions = stack(
         [
+            current.selectExpr(*REQUEST, "'landed' AS stage"),
             first_pages(facets).selectExpr("*", "'first_page' AS stage"),
-            _staged(cursors, "repos", "next_page", "facet", "url", "next_cursor AS after_cursor"),
-            _staged(later_pattern_pages(pattern_pages), "patterns", "next_page", "facet"),
-            _staged(thing_pages(facets, thing_search_pages), "things", "next_page", "facet"),
-            _staged(missing_pattern_details(pattern_pages, pages_of(patterns, pattern_detail)), "patterns", "detail"),
-            _staged(missing_thing_details(thing_search_pages, pages_of(all_things, thing_detail)), "things", "detail"),
+            _staged(cursors, "repos", "next_page", "facet", "base_url AS url", "next_cursor AS after_cursor"),
+            _staged(later_pattern_pages(current), "patterns", "next_page", "facet"),
+            _staged(thing_pages(facets, current), "things", "next_page", "facet"),
+            _staged(missing_pattern_details(current), "patterns", "detail"),
+            _staged(missing_thing_details(current), "things", "detail"),
         ]
     )
-    earliest = ["array_position(array('first_page', 'next_page', 'detail'), stage)", "facet"]
-    landed = stack(rows.select(*REQUEST) for rows in current)
-    return (
-        first_per_key(candidates, REQUEST, earliest)
-        .join(landed, REQUEST, "left_anti")
-        .select(
-            "provider",
-            redact_credentials("request_key").alias("request_key"),
-            "stage",
-            F.expr("IF(stage = 'detail', 'detail', 'search') AS kind"),
-            redact_credentials(F.expr("IF(provider = 'repos', url, request_key)")).alias("url"),
-            "facet",
-            "after_cursor",
-        )
+    earliest = ["array_position(array('landed', 'first_page', 'next_page', 'detail'), stage)", "facet"]
+    requests = first_per_key(mentions.withColumn("request_key", redact_credentials("request_key")), REQUEST, earliest)
+    return requests.where("stage != 'landed'").withColumns(
+        {
+            "kind": F.expr("IF(stage = 'detail', 'detail', 'search')"),
+            "url": redact_credentials(F.expr("IF(provider = 'repos', url, request_key)")),
+        }
     )
 
 

@@ -44,7 +44,8 @@ def distances(links: DataFrame, sources: DataFrame) -> DataFrame:
     reached = sources.selectExpr("node", "0L AS hops", "true AS improved")
     while True:
         starts = reached.where("improved").selectExpr("node AS src", "hops")
-        offers = lookup(routes, starts, ["src"], "inner").selectExpr("dst AS node", "hops + length AS hops", "true AS improved")
+        taken = lookup(routes, starts, ["src"], "inner")
+        offers = taken.selectExpr("dst AS node", "hops + length AS hops", "true AS improved")
         # On a tie the known distance wins, because false sorts first.
         best = reached.selectExpr("node", "hops", "false AS improved").unionByName(offers).groupBy("node")
         relaxed = best.agg(F.expr("min(struct(hops, improved)) AS best")).select("node", "best.*")
@@ -91,8 +92,9 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     weighted sum of where one unit per node is after 0, 1, 2, ... steps. Those steps need no global sum between
     them, and they shrink as walks end, so several run in one job and only the weights are worked out afterwards.
     """
-    ends = links.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, out, into)").groupBy("node")
-    nodes, graph = checkpoint_with(ends.agg(F.expr("sum(out) AS out_degree"), F.expr("sum(`into`) AS in_degree")), size="count(*)")
+    ends = links.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaving, arriving)").groupBy("node")
+    degrees = ends.agg(F.expr("sum(leaving) AS out_degree"), F.expr("sum(arriving) AS in_degree"))
+    nodes, graph = checkpoint_with(degrees, size="count(*)")
     moves = checkpoint(lookup(links.selectExpr("src AS node", "dst"), nodes.drop("in_degree"), ["node"]))
 
     walk = nodes.selectExpr("node", "1D AS mass", "0 AS step")

@@ -32,12 +32,9 @@ def daily_changes(snapshots: DataFrame, key: str, columns: Sequence[str]) -> Dat
     # An item has one state per date, so the calendar bounds its window as well as the broadcast.
     timeline = Window.partitionBy(key).orderBy("snapshot_date")
     states = daily_states(snapshots, key, columns).join(F.broadcast(calendar), "snapshot_date")
-    compared = states.withColumns(
-        {
-            "before": F.when(F.lag("snapshot_date").over(timeline) == F.col("previous_date"), F.lag("state").over(timeline)),
-            "stays": F.lead("snapshot_date").over(timeline).eqNullSafe(F.col("next_date")),
-        }
-    )
+    was_there = F.lag("snapshot_date").over(timeline) == F.col("previous_date")
+    stays = F.lead("snapshot_date").over(timeline).eqNullSafe(F.col("next_date"))
+    compared = states.withColumns({"before": F.when(was_there, F.lag("state").over(timeline)), "stays": stays})
     differing = ", ".join(f"IF(before.{column} <=> state.{column}, NULL, '{column}')" for column in columns)
     events = f"""stack(3,
         before IS NULL AND previous_date IS NOT NULL, snapshot_date, previous_date, 'added', string(NULL),

@@ -1,99 +1,105 @@
-"""The provider tables: current responses flattened, with search hits and details put together."""
+"""The provider tables: decoded responses flattened, with search hits and details put together.
+
+Each `..._INPUT` names the endpoints and columns that the responses must have been decoded with.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from findaid.functions.lists import pattern_tags
 from findaid.functions.urls import pattern_url
-from findaid.operators.relational import fill_defaults, last_per_key, lookup, stack
+from findaid.operators.relational import fill_defaults, last_per_key, lookup
 from findaid.sources.endpoints import PATTERN_DETAIL, PATTERN_SEARCH, REPO_SEARCH, SEARCHES, THING_DETAIL, THING_SEARCH
-from findaid.sources.responses import current_pages, current_responses, pages_of, records
+from findaid.sources.responses import pages_of, records
 
 # The order in which records landed: by response, then by position in it.
 ARRIVAL = ["seq", "pos"]
 
+_REPO_COLUMNS = "repo_id url description readme license stargazer_count fork_count issues pull_requests topics".split()
+_THING_COLUMNS = "thing_id url public_url name description license tags".split()
+
+REPO_TABLE_INPUT = (REPO_SEARCH.only(*_REPO_COLUMNS),)
+PATTERN_TABLE_INPUT = (
+    PATTERN_SEARCH.only("pattern_id", "permalink", "name"),
+    PATTERN_DETAIL.only("pattern_id", "notes", "categories", "attributes"),
+)
+THING_TABLE_INPUT = (THING_SEARCH.only("url", "like_count"), THING_DETAIL.only(*_THING_COLUMNS))
+SECTION_TEXT_INPUT = (THING_DETAIL.only("thing_id", "sections"),)
+SEARCH_RESULT_INPUT = tuple(endpoint.only("item_id") for endpoint in SEARCHES)
+
 
 def arrival_id() -> Column:
     """`ARRIVAL` as one number, for pages of up to 65,536 records and `seq` below 2^44."""
     return F.expr("shiftleft(seq, 16) | pos")
 
 
-def repo_nodes(responses: DataFrame, *columns: str) -> DataFrame:
-    """Every repository on a current search page, with the given columns of `REPO_SEARCH`."""
-    return records(current_pages(responses, REPO_SEARCH.only(*columns)), "facet")
+def repo_nodes(decoded: DataFrame, *page_columns: Column | str) -> DataFrame:
+    """Every repository on a search page."""
+    return records(pages_of(decoded, REPO_SEARCH), *page_columns)
 
 
-def repo_table(responses: DataFrame) -> DataFrame:
-    """One row per sighting of a repository; a missing README is empty text."""
-    columns = "repo_id url description readme license stargazer_count fork_count issues pull_requests topics".split()
-    return fill_defaults(repo_nodes(responses, *columns), "readme").selectExpr(*ARRIVAL, "facet", *columns)
+def pattern_hits(decoded: DataFrame, *page_columns: Column | str) -> DataFrame:
+    """Every pattern with an id on a search page."""
+    return records(pages_of(decoded, PATTERN_SEARCH), *page_columns).where("pattern_id IS NOT NULL")
 
 
-def pattern_hits(search_pages: DataFrame, *page_columns: Column | str) -> DataFrame:
-    """The hits that have an id."""
-    return records(search_pages, *page_columns).where("pattern_id IS NOT NULL")
+def pattern_details(decoded: DataFrame, *page_columns: Column | str) -> DataFrame:
+    """Every pattern with an id in a detail answer."""
+    return records(pages_of(decoded, PATTERN_DETAIL), *page_columns).where("pattern_id IS NOT NULL")
 
 
-def patterns_with_details(responses: DataFrame, *detail_columns: str) -> DataFrame:
-    """Every current pattern hit with columns of its newest detail. A hit without a detail stays."""
-    search = PATTERN_SEARCH.only("pattern_id", "permalink", "name")
-    detail = PATTERN_DETAIL.only("pattern_id", *detail_columns)
-    current = current_responses(responses, search, detail)
-    details = last_per_key(records(pages_of(current, detail)), ["pattern_id"], ARRIVAL, has_detail="true")
-    return lookup(pattern_hits(pages_of(current, search)), details, ["pattern_id"]).fillna({"has_detail": False})
+def thing_hits(decoded: DataFrame, *page_columns: Column | str) -> DataFrame:
+    """Every thing with an id on a search page."""
+    return records(pages_of(decoded, THING_SEARCH), *page_columns).where("thing_id IS NOT NULL")
 
 
-def pattern_table(responses: DataFrame) -> DataFrame:
-    """One row per pattern hit, with its public address and the notes and tags of its detail."""
-    return patterns_with_details(responses, "notes", "categories", "attributes").select(
-        *ARRIVAL,
-        "pattern_id",
-        "permalink",
-        pattern_url("permalink").alias("url"),
-        "name",
-        "has_detail",
-        "notes",
-        pattern_tags("categories", "attributes").alias("tags"),
-    )
+def thing_details(decoded: DataFrame, *page_columns: Column | str) -> DataFrame:
+    """Every thing detail with an id; one without holds only an error message."""
+    return records(pages_of(decoded, THING_DETAIL), *page_columns).where("thing_id IS NOT NULL")
+
 
+def repo_table(current: DataFrame) -> DataFrame:
+    """One row per sighting of a repository; a missing README is empty text."""
+    return fill_defaults(repo_nodes(current, "facet"), "readme").selectExpr(*ARRIVAL, "facet", *_REPO_COLUMNS)
 
-def things(pages: DataFrame, *page_columns: Column | str) -> DataFrame:
-    """The hits or details that have an id; a detail without one holds only an error message."""
-    return records(pages, *page_columns).where("thing_id IS NOT NULL")
 
+def tagged_patterns(current: DataFrame) -> DataFrame:
+    """Every pattern hit with the `tags` and other columns of its newest detail. A hit without a detail stays."""
+    details = pattern_details(current).withColumn("tags", pattern_tags("categories", "attributes"))
+    newest = last_per_key(details.drop("categories", "attributes"), ["pattern_id"], ARRIVAL, has_detail="true")
+    return lookup(pattern_hits(current), newest, ["pattern_id"]).fillna({"has_detail": False})
 
-def thing_details(responses: DataFrame, *columns: str) -> DataFrame:
-    """Every current thing detail, with its id and the given columns of `THING_DETAIL`."""
-    return things(current_pages(responses, THING_DETAIL.only("thing_id", *columns))).drop("pos")
+
+def pattern_table(current: DataFrame) -> DataFrame:
+    """One row per pattern hit, with its public address and the notes and tags of its detail."""
+    addressed = tagged_patterns(current).withColumn("url", pattern_url("permalink"))
+    return addressed.selectExpr(*ARRIVAL, "pattern_id", "permalink", "url", "name", "has_detail", "notes", "tags")
 
 
-def thing_table(responses: DataFrame) -> DataFrame:
+def thing_table(current: DataFrame) -> DataFrame:
     """One row per thing detail, with the like count that only its newest search hit holds."""
-    search = THING_SEARCH.only("url", "like_count")
-    detail = THING_DETAIL.only("thing_id", "url", "public_url", "name", "description", "license", "tags")
-    current = current_responses(responses, search, detail)
-    newest_hits = last_per_key(records(pages_of(current, search)), ["url"], ARRIVAL)
-    enriched = lookup(things(pages_of(current, detail)), newest_hits, ["url"])
-    return enriched.selectExpr("seq", *detail.fields, "like_count")
+    newest_hits = last_per_key(records(pages_of(current, THING_SEARCH)), ["url"], ARRIVAL)
+    return lookup(thing_details(current), newest_hits, ["url"]).selectExpr("seq", *_THING_COLUMNS, "like_count")
 
 
-def section_texts(responses: DataFrame) -> DataFrame:
+def section_texts(current: DataFrame) -> DataFrame:
     """Each thing's sections as one text: per section a heading, then every field but its type, a line each."""
-    section = r"""concat(
+    text = r"""array_join(transform(sections, section -> concat(
         '<h2>', coalesce(try_element_at(section, 'name'), ''), '</h2>\n',
-        array_join(filter(map_entries(section), field -> field.key != 'type').value, '\n', ''))"""
-    return thing_details(responses, "sections").selectExpr(
+        array_join(filter(map_entries(section), field -> field.key != 'type').value, '\n', ''))), '\n')"""
+    return thing_details(current).selectExpr(
         "seq",
         "thing_id",
         "coalesce(array_size(sections), 0) AS sections",
-        rf"IF(array_size(sections) > 0, array_join(transform(sections, section -> {section}), '\n'), NULL) AS details_text",
+        f"IF(array_size(sections) > 0, {text}, NULL) AS details_text",
     )
 
 
-def search_results(responses: DataFrame, select_pages=current_pages) -> DataFrame:
-    """The search pages of all providers in one table, with the reported total and records of just an `item_id`."""
-    columns = ["seq", "provider", "facet", "fetched_at", "reported", "records"]
-    return stack(select_pages(responses, endpoint.only("item_id")).selectExpr(*columns) for endpoint in SEARCHES)
+def search_results(decoded: DataFrame) -> DataFrame:
+    """The search pages of all providers in one shape: the `reported` total, and records of just an `item_id`."""
+    pages = (f"IF({e.name} IS NULL, NULL, struct({e.name}.reported, {e.name}.records))" for e in SEARCHES)
+    rows = decoded.selectExpr("seq", "provider", "facet", "fetched_at", f"coalesce({', '.join(pages)}) AS page")
+    return rows.where("page IS NOT NULL").selectExpr("* EXCEPT (page)", "page.*")
 
 
 def found_items(search_pages: DataFrame, *page_columns: Column | str) -> DataFrame:

@@ -21,7 +21,9 @@ def _quoted(columns: Iterable[str]) -> list[str]:
     return [f"`{column}`" for column in columns]
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: str, order: Sequence[str], totals: dict[str, str]) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: str, order: Sequence[str], totals: dict[str, str]
+) -> DataFrame:
     values = ", ".join(_quoted(column for column in rows.columns if column not in keys))
     grouped = rows.groupBy(*keys).agg(
         F.expr(f"{pick}(struct({values}), struct({', '.join(order)})) AS _row"),
@@ -44,6 +46,12 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **t
     return _one_per_key(rows, keys, "max_by", order, totals)
 
 
+def net_totals(rows: DataFrame, amount: str) -> DataFrame:
+    """Sum the signed column `amount` over rows that are otherwise equal, and drop those that cancel out."""
+    grouped = rows.groupBy(*(column for column in rows.columns if column != amount))
+    return grouped.agg(F.sum(amount).alias(amount)).where(f"`{amount}` != 0")
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns that are computed once per row.
 
@@ -54,10 +62,10 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def splittable(rows: DataFrame) -> DataFrame:
-    """The same rows, to be shuffled afresh by the next join.
+    """The same rows, to be shuffled afresh by the next join or aggregation.
 
     Adaptive execution splits a hot join key over many tasks only if both sides come straight from the join's own
-    shuffles. A side that was just aggregated on the key would keep its partitioning and prevent that.
+    shuffles, and if no later step counts on the join's partitioning. Reusing a partitioning would prevent that.
     """
     return rows.selectExpr("inline(array(struct(*)))")
 
@@ -90,7 +98,7 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly work. Large scans stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:

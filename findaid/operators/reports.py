@@ -19,16 +19,20 @@ def count_hosts(listings: DataFrame) -> DataFrame:
     return hosts.agg(F.expr("count(*) AS listing_rows"))
 
 
+def _tag_uses(listings: DataFrame, *columns: str) -> DataFrame:
+    written = listings.selectExpr(*columns, "explode(tags) AS tag").where("tag IS NOT NULL")
+    return written.groupBy(F.expr("lower(tag) AS tag"), *columns).agg(F.expr("count(*) AS occurrences"))
+
+
 def count_tags(listings: DataFrame) -> DataFrame:
     """How often each lower-cased tag is used, and by how many providers."""
-    tags = listings.selectExpr("provider", "explode(tags) AS tag").where("tag IS NOT NULL")
-    per_provider = tags.groupBy(F.expr("lower(tag) AS tag"), "provider").count()
-    return per_provider.groupBy("tag").agg(F.expr("sum(count) AS occurrences"), F.expr("count(*) AS providers"))
+    per_tag = _tag_uses(listings, "provider").groupBy("tag")
+    return per_tag.agg(F.expr("sum(occurrences) AS occurrences"), F.expr("count(*) AS providers"))
 
 
 def most_used_tags(listings: DataFrame, k: int = 100) -> DataFrame:
     """The `k` most used lower-cased tags, ranked."""
-    return top_k(count_tags(listings), [F.desc("occurrences"), "tag"], k).select("rank", "tag", "occurrences")
+    return top_k(_tag_uses(listings), [F.desc("occurrences"), "tag"], k).select("rank", "tag", "occurrences")
 
 
 def count_topics(repositories: DataFrame) -> DataFrame:
@@ -56,13 +60,14 @@ def tag_affinities(listings: DataFrame, min_together: int = 2) -> DataFrame:
     Only a listing's own tags are paired, never the listings under a tag, and equal tag sets are paired once.
     """
     sets = listings.select(tag_set("tags").alias("tags")).groupBy("tags").agg(F.expr("count(*) AS listings"))
-    sets, corpus = checkpoint_with(sets.where("size(tags) > 0"), tagged="sum(listings)", longest="max(size(tags))")
+    sets, corpus = checkpoint_with(sets, tagged="sum(IF(size(tags) > 0, listings, 0))", longest="max(size(tags))")
     support = sets.selectExpr("explode(tags) AS tag", "listings").groupBy("tag").agg(F.expr("sum(listings) AS support"))
 
     partners = _later_tags(sets.where(f"size(tags) <= {SHORT_TAG_SET}"))
     if (corpus["longest"] or 0) > SHORT_TAG_SET:
         frequent = support.where(f"support >= {min_together}").select("tag")
-        partners = partners.unionByName(_later_tags_of_long_sets(sets.where(f"size(tags) > {SHORT_TAG_SET}"), frequent))
+        long_sets = sets.where(f"size(tags) > {SHORT_TAG_SET}")
+        partners = partners.unionByName(_later_tags_of_long_sets(long_sets, frequent))
     pairs = (
         partners.selectExpr("tag_a", "explode(later) AS tag_b", "listings")
         .groupBy("tag_a", "tag_b")

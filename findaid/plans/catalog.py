@@ -10,21 +10,23 @@ from findaid.functions.urls import last_segment, pattern_url
 from findaid.operators import catalog, reports
 from findaid.operators.catalog import Finalizer, Provider
 from findaid.session import together
-from findaid.sources.endpoints import ENDPOINTS
+from findaid.sources.endpoints import THING_SEARCH
 from findaid.sources.exports import read_json_lines, write_json_lines, write_table
-from findaid.sources.responses import set_aside_broken
+from findaid.sources.responses import current_and_broken, read_current
 from findaid.sources.store import Store, Table
 from findaid.sources.tables import read_table
 from findaid.sources.workspace import checkpoint, output_folder
 
 CATALOG = Table("catalog")
 
+# The catalog takes nothing from thing searches, but their broken bodies are set aside with the rest.
+_THING_PAGES = THING_SEARCH.only("thing_id")
 _COMBINED = "provider row_id snapshot_date url name description stargazer_count like_count tags".split()
 
 
 def unified_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the current listings of all providers under the same columns, before any de-duplication."""
-    return catalog.stack_listings(read_table(spark, data_dir, "responses")).drop("row_id")
+    return catalog.stack_listings(checkpoint(read_current(spark, data_dir, *catalog.LISTING_INPUT))).drop("row_id")
 
 
 def catalog_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -34,17 +36,14 @@ def catalog_build(spark: SparkSession, data_dir: str, target: str | None = None)
     before de-duplication in the shape of the `listings` table.
     """
     folder = output_folder(spark, target)
-    responses = read_table(spark, data_dir, "responses")
-    stacked, _ = together(
-        spark,
-        lambda: write_table(catalog.stack_listings(responses), folder, "stacked_listings"),
-        lambda: set_aside_broken(responses, folder, "catalog", *ENDPOINTS),
-    )
+    current, broken = current_and_broken(read_table(spark, data_dir, "responses"), *catalog.LISTING_INPUT, _THING_PAGES)
+    stacked = write_table(catalog.stack_listings(current), folder, "stacked_listings")
     together(
         spark,
         lambda: write_json_lines(catalog.crawled_catalog(stacked), folder, "catalog"),
         lambda: write_table(reports.count_hosts(stacked), folder, "reports/hosts"),
         lambda: write_table(reports.most_used_tags(stacked), folder, "reports/top_tags"),
+        lambda: write_table(broken, folder, "broken/catalog"),
     )
     return read_json_lines(spark, folder, "catalog")
 
@@ -58,7 +57,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str, target: str | None = None
     if CATALOG not in store:
         with store.change() as change:
             change.replace(CATALOG, catalog.unique_listings(read_table(spark, data_dir, "listings"), *catalog.VALUES))
-    crawled = catalog.crawled_catalog(catalog.stack_listings(read_table(spark, data_dir, "responses")))
+    crawled = catalog.crawled_catalog(unified_catalog(spark, data_dir))
     with store.change() as change:
         return change.replace(CATALOG, catalog.merge_catalogs(store.read(CATALOG), crawled))
 
@@ -120,7 +119,9 @@ def snapshot_providers(spark: SparkSession, data_dir: str, curated: DataFrame |
 
     def repos() -> DataFrame:
         named = read_table(spark, data_dir, "repo_snapshots").withColumn("name", last_segment("url"))
-        return named.selectExpr("row_id", "snapshot_date", "url", "name", "description", "stargazer_count", "topics AS tags")
+        return named.selectExpr(
+            "row_id", "snapshot_date", "url", "name", "description", "stargazer_count", "topics AS tags"
+        )
 
     def things() -> DataFrame:
         table = read_table(spark, data_dir, "thing_snapshots")

@@ -8,16 +8,12 @@ from findaid.operators import audits, frontier, providers
 from findaid.operators.ordering import ranked
 from findaid.operators.relational import concat_lists, lookup
 from findaid.sources import fetcher
-from findaid.sources.endpoints import PATTERN_SEARCH, REPO_SEARCH, THING_DETAIL, THING_SEARCH
+from findaid.sources.endpoints import PATTERN_SEARCH, REPO_SEARCH, THING_SEARCH
 from findaid.sources.exports import write_table
-from findaid.sources.responses import current_pages, current_responses, pages_of, usable_pages
+from findaid.sources.responses import landed_pages, pages_of, read_current, without_copies
 from findaid.sources.tables import read_table, table_path
 from findaid.sources.workspace import checkpoint, output_folder
 
-_REPO_IDS = REPO_SEARCH.only("repo_id")
-_PATTERN_IDS = PATTERN_SEARCH.only("pattern_id")
-_THING_IDS = THING_SEARCH.only("thing_id")
-
 
 def first_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every saved search the URL and key of its first request."""
@@ -26,35 +22,33 @@ def first_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_page_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pages after the first of every pattern search, and whether each has landed."""
-    current = checkpoint(current_responses(read_table(spark, data_dir, "responses"), _PATTERN_IDS))
-    requests = frontier.with_landed(frontier.later_pattern_pages(pages_of(current, _PATTERN_IDS)), current)
-    return requests.select("first_seq", "page", "facet", "request_key", "landed")
+    current = checkpoint(read_current(spark, data_dir, PATTERN_SEARCH.only("pattern_id")))
+    return frontier.with_landed(frontier.later_pattern_pages(current), current)
 
 
 def thing_page_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all pages of every thing search, and whether each has landed."""
-    current = checkpoint(current_responses(read_table(spark, data_dir, "responses"), _THING_IDS))
-    requests = frontier.thing_pages(read_table(spark, data_dir, "crawl_facets"), pages_of(current, _THING_IDS))
-    return frontier.with_landed(requests, current).select("facet", "page", "request_key", "landed")
+    current = checkpoint(read_current(spark, data_dir, THING_SEARCH.only("thing_id")))
+    return frontier.with_landed(frontier.thing_pages(read_table(spark, data_dir, "crawl_facets"), current), current)
 
 
 def repo_cursor_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cursors from which unfinished repository searches go on."""
-    pages = current_pages(read_table(spark, data_dir, "responses"), _REPO_IDS)
-    cursors = checkpoint(pages.select("facet", "after_cursor", "next_cursor"))
-    return frontier.next_cursors(read_table(spark, data_dir, "crawl_facets"), cursors)
+    current = read_current(spark, data_dir, REPO_SEARCH.only("repo_id"))
+    return frontier.next_cursors(read_table(spark, data_dir, "crawl_facets"), current).drop("base_url")
 
 
 def pattern_first_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one hit per pattern: the one by which a crawl discovers it."""
-    pages = current_pages(read_table(spark, data_dir, "responses"), PATTERN_SEARCH.only("pattern_id", "permalink", "name"))
-    return frontier.first_pattern_hits(pages).selectExpr("pattern_id", "permalink", "name", "facet", "page", "seq", "pos", "hits")
+    columns = ["pattern_id", "permalink", "name"]
+    hits = frontier.first_pattern_hits(read_current(spark, data_dir, PATTERN_SEARCH.only(*columns)))
+    return hits.selectExpr(*columns, "facet", "page", "seq", "pos", "hits")
 
 
 def pattern_batch_members(spark: SparkSession, data_dir: str, batch_size: int = 20) -> DataFrame:
     """Number all found patterns, one per permalink and in order of discovery, and give each its detail batch."""
-    pages = current_pages(read_table(spark, data_dir, "responses"), PATTERN_SEARCH.only("pattern_id", "permalink"))
-    hits = frontier.first_pattern_hits(pages, "permalink").select("permalink", "pattern_id", *frontier.DISCOVERY)
+    current = read_current(spark, data_dir, PATTERN_SEARCH.only("pattern_id", "permalink"))
+    hits = frontier.first_pattern_hits(current, "permalink").select("permalink", "pattern_id", *frontier.DISCOVERY)
     return frontier.with_batch(hits, frontier.DISCOVERY, batch_size).drop(*frontier.DISCOVERY)
 
 
@@ -65,22 +59,20 @@ def pattern_detail_batches(spark: SparkSession, data_dir: str, batch_size: int =
 
 def pattern_first_batches(spark: SparkSession, data_dir: str, batch_size: int = 50, budget: int = 3) -> DataFrame:
     """Spend a budget of detail requests on full batches of the patterns discovered first."""
-    hits = frontier.first_pattern_hits(current_pages(read_table(spark, data_dir, "responses"), _PATTERN_IDS))
+    hits = frontier.first_pattern_hits(read_current(spark, data_dir, PATTERN_SEARCH.only("pattern_id")))
     requests = frontier.detail_requests(frontier.with_batch(hits, frontier.DISCOVERY, batch_size, budget))
     return requests.where(requests.id_count == batch_size).drop("id_count")
 
 
 def pending_thing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the things that searches have shown but whose detail hasn't landed."""
-    search, detail = THING_SEARCH.only("thing_id", "url"), THING_DETAIL.only("thing_id")
-    current = current_responses(read_table(spark, data_dir, "responses"), search, detail)
-    return frontier.missing_thing_details(pages_of(current, search), pages_of(current, detail))
+    return frontier.missing_thing_details(read_current(spark, data_dir, *frontier.THING_INPUT))
 
 
 def crawl_resume_plan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write, per provider and without credentials, every request that a stopped crawl still has to send."""
-    plan = frontier.pending_requests(read_table(spark, data_dir, "crawl_facets"), read_table(spark, data_dir, "responses"))
-    return write_table(plan, output_folder(spark, target), "requests", "provider").select("provider", "request_key", "stage")
+    plan = write_table(_pending(spark, data_dir), output_folder(spark, target), "requests", "provider")
+    return plan.select("provider", "request_key", "stage")
 
 
 def fetch_pending_requests(
@@ -95,10 +87,9 @@ def fetch_pending_requests(
     The answers reveal further pages and details, so a full crawl repeats this until none of them is usable.
     With `log_dir`, they are appended to the log in that folder instead of the one in `data_dir`.
     """
-    responses = read_table(spark, data_dir, "responses")
-    requests = frontier.pending_requests(read_table(spark, data_dir, "crawl_facets"), responses)
-    attempts = fetcher.send_requests(requests, connect, policies or {})
-    return fetcher.append_to_log(attempts, responses, table_path(log_dir or data_dir, "responses"))
+    last_seq = read_table(spark, data_dir, "responses").selectExpr("coalesce(max(seq), 0)").first()[0]
+    log_path = table_path(log_dir or data_dir, "responses")
+    return fetcher.fetch_into_log(_pending(spark, data_dir), connect, policies or {}, log_path, last_seq)
 
 
 def failed_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +103,7 @@ def facet_hit_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     A list has to fit in one row; `facet_hits` gives the same ids as numbered rows for searches of any size.
     """
     facets = read_table(spark, data_dir, "crawl_facets").select("facet", "provider")
-    pages = providers.search_results(read_table(spark, data_dir, "responses"))
-    ids = pages.selectExpr("facet", "provider", "seq", "array_compact(records.item_id) AS item_ids")
+    ids = _search_results(spark, data_dir).selectExpr("*", "array_compact(records.item_id) AS item_ids")
     lists = concat_lists(ids.where("size(item_ids) > 0"), facets.columns, "seq", "item_ids")
     return facets.join(lists, facets.columns, "left")
 
@@ -121,22 +111,30 @@ def facet_hit_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def facet_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that each saved search found as rows, numbered from 1 in the order they landed."""
     facets = read_table(spark, data_dir, "crawl_facets").select("facet", "provider")
-    pages = providers.search_results(read_table(spark, data_dir, "responses"))
-    hits = providers.found_items(lookup(pages, facets, facets.columns, "inner"), "facet")
+    hits = providers.found_items(lookup(_search_results(spark, data_dir), facets, facets.columns, "inner"), "facet")
     return ranked(hits, providers.ARRIVAL, per=["facet"], name="place").select("facet", "provider", "place", "item_id")
 
 
 def facet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each saved search: how much of its reported total has landed, and what no other search finds."""
-    pages = providers.search_results(read_table(spark, data_dir, "responses"))
-    return audits.search_coverage(read_table(spark, data_dir, "crawl_facets"), pages)
+    return audits.search_coverage(read_table(spark, data_dir, "crawl_facets"), _search_results(spark, data_dir))
 
 
 def repo_url_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the repositories that have moved, which a catalog keyed by URL would list twice."""
-    return audits.url_moves(usable_pages(read_table(spark, data_dir, "responses"), REPO_SEARCH.only("repo_id", "url")))
+    pages = landed_pages(read_table(spark, data_dir, "responses"), REPO_SEARCH.only("repo_id", "url"))
+    return audits.url_moves(without_copies(pages))
 
 
 def cursor_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the stored pages of each repository search by following its cursors; pages behind a gap get none."""
-    return audits.page_numbers(current_pages(read_table(spark, data_dir, "responses"), _REPO_IDS))
+    return audits.page_numbers(pages_of(read_current(spark, data_dir, REPO_SEARCH.only("repo_id")), REPO_SEARCH))
+
+
+def _search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return providers.search_results(read_current(spark, data_dir, *providers.SEARCH_RESULT_INPUT))
+
+
+def _pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = checkpoint(read_current(spark, data_dir, *frontier.PLAN_INPUT))
+    return frontier.pending_requests(read_table(spark, data_dir, "crawl_facets"), current)

@@ -77,9 +77,8 @@ def listing_themes(spark: SparkSession, data_dir: str, target: str | None = None
     """
     folder = f"{output_folder(spark, target)}/listing_themes"
     weights = checkpoint(vectors.tfidf_weights(_description_index(spark, data_dir)))
-    documents, corpus = checkpoint_with(
-        weights.groupBy("url").agg(F.expr("collect_list(struct(term, tf)) AS terms")).sortWithinPartitions("url"), size="count(*)"
-    )
+    bags = weights.groupBy("url").agg(F.expr("collect_list(struct(term, tf)) AS terms")).sortWithinPartitions("url")
+    documents, corpus = checkpoint_with(bags, size="count(*)")
     if not corpus["size"]:
         return documents.selectExpr("url", "0 AS theme", "0L AS theme_size")
     model = themes.train(documents, count)

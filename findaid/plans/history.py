@@ -17,8 +17,9 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def repo_history_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge new repository snapshots into a stored history of each listing's texts and topics."""
     store = Store(spark, f"{output_folder(spark, target)}/repo_history")
-    versions = history.VersionHistory(store, "url", ["description", "readme", "topics"])
-    return versions.catch_up(read_table(spark, data_dir, "repo_snapshots")).drop("readme")
+    snapshots = read_table(spark, data_dir, "repo_snapshots").selectExpr("*", "sha2(readme, 256) AS readme_sha256")
+    versions = history.VersionHistory(store, "url", ["description", "readme_sha256", "topics"])
+    return versions.catch_up(snapshots).drop("readme_sha256")
 
 
 def trending_listings(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from findaid.functions.text import porter_stem
 from findaid.operators import sketches
 from findaid.operators.catalog import unique_listings
-from findaid.operators.providers import section_texts
 from findaid.operators.relational import spread
+from findaid.plans.providers import thing_details_text
 from findaid.search import keyword
 from findaid.search.analyzer import Analyzer
-from findaid.search.index import TextIndex, build_index, index_for_now, open_index, vocabulary_of
+from findaid.search.index import QueryTerms, TextIndex, build_index, index_for_now, open_index, vocabulary_of
 from findaid.search.refresh import DailyIndex
 from findaid.sources.snapshots import on_day
 from findaid.sources.tables import read_table
@@ -23,7 +23,8 @@ INDEX_FOLDER = "keyword_index"
 
 def search_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the READMEs, repository descriptions and pattern notes of all days into one corpus."""
-    return keyword.snapshot_corpus(read_table(spark, data_dir, "repo_snapshots"), read_table(spark, data_dir, "pattern_snapshots"))
+    repos, patterns = (read_table(spark, data_dir, table) for table in ("repo_snapshots", "pattern_snapshots"))
+    return keyword.snapshot_corpus(repos, patterns)
 
 
 def keyword_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +59,19 @@ def snapshot_keyword_search(
 def keyword_index_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the index of the newest snapshots for later queries, and return its postings."""
     index = _build_snapshot_index(spark, data_dir, target)
-    return index.known(index.postings).selectExpr("term", "field", "row_id", "tf", "dl", "df")
+    return index.postings_with_df.selectExpr("term", "field", "row_id", "tf", "dl", "df")
 
 
 def keyword_index_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the term and corpus statistics behind the keyword scores of the newest snapshots."""
-    index = index_for_now(_day_corpus(spark, data_dir).select("description"), [], Analyzer.load(spark, data_dir))
-    corpus = {"idf": index.analyzer.idf(index.n_docs), "n_docs": F.lit(index.n_docs).cast("long"), "avgdl": F.lit(index.avgdl)}
-    return index.terms.withColumns(corpus)
+    texts = spread(_day_corpus(spark, data_dir).select("description"))
+    index = index_for_now(texts, [], Analyzer.load(spark, data_dir))
+    return index.terms.select(
+        "*",
+        index.analyzer.idf(index.n_docs).alias("idf"),
+        F.lit(index.n_docs).cast("long").alias("n_docs"),
+        F.lit(index.avgdl).alias("avgdl"),
+    )
 
 
 def keyword_index_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -78,23 +84,23 @@ def keyword_index_refresh(spark: SparkSession, data_dir: str, target: str | None
 def keyword_search_batch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the index of the newest snapshots once, and give every keyword query its ten best listings from it."""
     index = _build_snapshot_index(spark, data_dir, target)
-    best = keyword.best_listings(index, read_table(spark, data_dir, "keyword_queries"))
+    best = keyword.best_listings(index, _saved_queries(spark, data_dir, index.analyzer))
     return best.selectExpr("query_id", "rank", *keyword.CORPUS_KEYS, "score")
 
 
 def keyword_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every matching text of the newest snapshots for every keyword query, for studying the ranking."""
-    queries = read_table(spark, data_dir, "keyword_queries")
     analyzer = Analyzer.load(spark, data_dir)
-    index = keyword.index_for_queries(_day_corpus(spark, data_dir), keyword.CORPUS_KEYS, analyzer, queries)
-    return keyword.scores(index, queries)
+    wanted = _saved_queries(spark, data_dir, analyzer)
+    index = index_for_now(spread(_day_corpus(spark, data_dir)), keyword.CORPUS_KEYS, analyzer, wanted.terms)
+    return keyword.scores(index, wanted)
 
 
 def search_stored_index(spark: SparkSession, data_dir: str, query: str = "hat", limit: int = 10) -> DataFrame:
     """Answer one query from the index that `keyword_index_build` stored in `data_dir`, reading only its terms."""
     index = open_index(spark, f"{data_dir}/{INDEX_FOLDER}")
-    best = keyword.best_listings(index, keyword.one_query(spark, query), limit)
-    return best.selectExpr("rank", *index.keys, "score")
+    wanted = keyword.query_terms(keyword.one_query(spark, query), index.analyzer)
+    return keyword.best_listings(index, wanted, limit).selectExpr("rank", *index.keys, "score")
 
 
 def document_keyword_search(
@@ -102,18 +108,20 @@ def document_keyword_search(
 ) -> DataFrame:
     """Search the table `documents`, in any language: unstemmed, and with a space-separated stop list of one's own."""
     documents = spread(read_table(spark, data_dir, "documents").withColumnRenamed("text", "description"))
-    queries = keyword.one_query(spark, query)
-    index = keyword.index_for_queries(documents, ["doc_id"], Analyzer("keyword", stop_words.split(), stemming=False), queries)
-    return keyword.best_documents(index, queries).select("rank", "doc_id", "score")
+    analyzer = Analyzer("keyword", stop_words.split(), stemming=False)
+    wanted = keyword.query_terms(keyword.one_query(spark, query), analyzer)
+    index = index_for_now(documents, ["doc_id"], analyzer, wanted.terms)
+    return keyword.best_documents(index, wanted).select("rank", "doc_id", "score")
 
 
 def thing_section_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every keyword query the ten things whose instructions and other sections match it best."""
-    sections = section_texts(read_table(spark, data_dir, "responses"))
+    sections = thing_details_text(spark, data_dir)
     documents = sections.selectExpr("thing_id", "seq", "regexp_replace(details_text, '</?h2>', ' ') AS description")
-    queries = read_table(spark, data_dir, "keyword_queries")
-    index = keyword.index_for_queries(documents, ["thing_id", "seq"], Analyzer.load(spark, data_dir), queries)
-    return keyword.best_documents(index, queries).select("query_id", "rank", "thing_id", "seq", "score")
+    analyzer = Analyzer.load(spark, data_dir)
+    wanted = _saved_queries(spark, data_dir, analyzer)
+    index = index_for_now(documents, ["thing_id", "seq"], analyzer, wanted.terms)
+    return keyword.best_documents(index, wanted).select("query_id", "rank", "thing_id", "seq", "score")
 
 
 def search_tag_facets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +137,10 @@ def query_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword.unknown_terms(vocabulary, analyzer, read_table(spark, data_dir, "keyword_queries"))
 
 
+def _saved_queries(spark: SparkSession, data_dir: str, analyzer: Analyzer) -> QueryTerms:
+    return keyword.query_terms(read_table(spark, data_dir, "keyword_queries"), analyzer)
+
+
 def _day_corpus(spark: SparkSession, data_dir: str, day: date | None = None, include_things: bool = False) -> DataFrame:
     tables = ["repo_snapshots", "pattern_snapshots", *(["thing_snapshots"] if include_things else [])]
     return keyword.snapshot_corpus(*(on_day(read_table(spark, data_dir, table), day) for table in tables))
@@ -136,4 +148,5 @@ def _day_corpus(spark: SparkSession, data_dir: str, day: date | None = None, inc
 
 def _build_snapshot_index(spark: SparkSession, data_dir: str, target: str | None) -> TextIndex:
     path = f"{output_folder(spark, target)}/{INDEX_FOLDER}"
-    return build_index(_day_corpus(spark, data_dir), keyword.CORPUS_KEYS, Analyzer.load(spark, data_dir), path)
+    corpus = spread(_day_corpus(spark, data_dir))
+    return build_index(corpus, keyword.CORPUS_KEYS, Analyzer.load(spark, data_dir), path, keep_text=False)

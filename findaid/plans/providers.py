@@ -6,7 +6,7 @@ from findaid.operators import providers
 from findaid.operators.relational import last_per_key
 from findaid.sources.endpoints import PATTERN_DETAIL, PATTERN_SEARCH, REPO_SEARCH, THING_DETAIL, THING_SEARCH
 from findaid.sources.exports import write_table
-from findaid.sources.responses import current_pages, records, set_aside_broken
+from findaid.sources.responses import current_and_broken, read_current
 from findaid.sources.tables import read_table
 from findaid.sources.workspace import output_folder
 
@@ -14,55 +14,56 @@ from findaid.sources.workspace import output_folder
 def flatten_pattern_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hits on all current pattern search pages, each with the saved search and page that it is on."""
     search = PATTERN_SEARCH.only("pattern_id", "permalink", "name")
-    return providers.pattern_hits(current_pages(read_table(spark, data_dir, "responses"), search), "facet", "page")
+    return providers.pattern_hits(read_current(spark, data_dir, search), "facet", "page")
 
 
 def flatten_pattern_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the patterns in all current detail answers, also those that no search shows any more."""
     detail = PATTERN_DETAIL.only("pattern_id", "permalink", "name", "notes", "categories", "attributes")
-    return records(current_pages(read_table(spark, data_dir, "responses"), detail)).where("pattern_id IS NOT NULL")
+    return providers.pattern_details(read_current(spark, data_dir, detail))
 
 
 def flatten_thing_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hits on all current thing search pages, with tags by name and by slug, detail or not."""
     search = THING_SEARCH.only("thing_id", "url", "public_url", "name", "like_count", "tags", "tag_slugs")
-    return providers.things(current_pages(read_table(spark, data_dir, "responses"), search), "facet")
+    return providers.thing_hits(read_current(spark, data_dir, search), "facet")
 
 
 def repo_compact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Flatten the current repository search pages into a row per sighting, setting broken bodies aside."""
-    responses = read_table(spark, data_dir, "responses")
-    set_aside_broken(responses, output_folder(spark, target), "repos", REPO_SEARCH)
-    return providers.repo_table(responses)
+    current, broken = current_and_broken(read_table(spark, data_dir, "responses"), *providers.REPO_TABLE_INPUT)
+    write_table(broken, output_folder(spark, target), "broken/repos")
+    return providers.repo_table(current)
 
 
 def pattern_compact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give every current pattern hit its address and the notes and tags of its detail, setting broken bodies aside."""
-    responses = read_table(spark, data_dir, "responses")
-    set_aside_broken(responses, output_folder(spark, target), "patterns", PATTERN_SEARCH, PATTERN_DETAIL)
-    return providers.pattern_table(responses)
+    current, broken = current_and_broken(read_table(spark, data_dir, "responses"), *providers.PATTERN_TABLE_INPUT)
+    write_table(broken, output_folder(spark, target), "broken/patterns")
+    return providers.pattern_table(current)
 
 
 def thing_compact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give every current thing detail the like count of its newest search hit, setting broken bodies aside."""
-    responses = read_table(spark, data_dir, "responses")
-    set_aside_broken(responses, output_folder(spark, target), "things", THING_SEARCH, THING_DETAIL)
-    return providers.thing_table(responses)
+    current, broken = current_and_broken(read_table(spark, data_dir, "responses"), *providers.THING_TABLE_INPUT)
+    write_table(broken, output_folder(spark, target), "broken/things")
+    return providers.thing_table(current)
 
 
 def thing_details_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each thing's instructions, print settings and other sections into one searchable text."""
-    return providers.section_texts(read_table(spark, data_dir, "responses"))
+    return providers.section_texts(read_current(spark, data_dir, *providers.SECTION_TEXT_INPUT))
 
 
 def thing_files_and_ancestors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write each thing's files and the things it was remixed from. Its bulky display fields are never decoded."""
-    details = providers.thing_details(read_table(spark, data_dir, "responses"), "public_url", "files", "ancestors")
+    current = read_current(spark, data_dir, THING_DETAIL.only("thing_id", "public_url", "files", "ancestors"))
+    details = providers.thing_details(current).drop("pos")
     return write_table(details, output_folder(spark, target), "thing_files_and_ancestors")
 
 
 def repo_languages_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the programming languages of each repository's newest sighting, as a list that is never null."""
-    nodes = providers.repo_nodes(read_table(spark, data_dir, "responses"), "repo_id", "url", "languages")
-    newest = last_per_key(nodes.where("repo_id IS NOT NULL").drop("facet"), ["repo_id"], providers.ARRIVAL)
-    return write_table(newest.select("repo_id", "url", "languages"), output_folder(spark, target), "repo_languages")
+    nodes = providers.repo_nodes(read_current(spark, data_dir, REPO_SEARCH.only("repo_id", "url", "languages")))
+    newest = last_per_key(nodes.where("repo_id IS NOT NULL"), ["repo_id"], providers.ARRIVAL)
+    return write_table(newest.drop(*providers.ARRIVAL), output_folder(spark, target), "repo_languages")

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from findaid.operators import graph
 from findaid.operators.relational import lookup
 from findaid.sources.endpoints import THING_DETAIL
-from findaid.sources.responses import current_pages, records
-from findaid.sources.tables import read_table
+from findaid.sources.responses import pages_of, read_current, records
 from findaid.sources.workspace import checkpoint
 
 
@@ -23,7 +22,8 @@ def remix_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
 def remix_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the things that remixing connects, so that search can show a design once."""
     remixes = _remixes(spark, data_dir)
-    members = graph.components(remixes.where("src != dst")).unionByName(remixes.selectExpr("dst AS node", "dst AS root"))
+    each_alone = remixes.selectExpr("dst AS node", "dst AS root")
+    members = graph.components(remixes.where("src != dst")).unionByName(each_alone)
     families = members.groupBy(F.expr("node AS url")).agg(F.expr("min(root) AS family"))
     sizes = families.groupBy("family").agg(F.expr("count(*) AS family_size"))
     return lookup(families, sizes, ["family"]).select("url", "family", "family_size")
@@ -37,6 +37,7 @@ def remix_influence(spark: SparkSession, data_dir: str, iterations: int = 20) ->
 
 def _remixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct links, and one from every thing to itself so that things without links aren't lost."""
-    pages = current_pages(read_table(spark, data_dir, "responses"), THING_DETAIL.only("public_url", "ancestors"))
+    current = read_current(spark, data_dir, THING_DETAIL.only("public_url", "ancestors"))
+    things = records(pages_of(current, THING_DETAIL)).where("public_url IS NOT NULL")
     ends = "explode(array_append(coalesce(ancestors, array()), public_url)) AS dst"
-    return checkpoint(records(pages).where("public_url IS NOT NULL").selectExpr("public_url AS src", ends).distinct())
+    return checkpoint(things.selectExpr("public_url AS src", ends).distinct())

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from findaid.operators import reports
-from findaid.operators.catalog import crawled_tags, unique_listings
+from findaid.operators.catalog import TAG_INPUT, crawled_tags, unique_listings
 from findaid.operators.providers import repo_nodes
+from findaid.sources.endpoints import REPO_SEARCH
+from findaid.sources.responses import read_current
 from findaid.sources.tables import read_table
+from findaid.sources.workspace import checkpoint
 
 
 def host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,12 +23,12 @@ def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tags(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Rank the most used tags of the current crawl, straight from its responses."""
-    return reports.most_used_tags(crawled_tags(read_table(spark, data_dir, "responses")), limit)
+    return reports.most_used_tags(crawled_tags(checkpoint(read_current(spark, data_dir, *TAG_INPUT))), limit)
 
 
 def topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the topics of the repositories found, as leads for further searches."""
-    return reports.count_topics(repo_nodes(read_table(spark, data_dir, "responses"), "repo_id", "topics"))
+    return reports.count_topics(repo_nodes(read_current(spark, data_dir, REPO_SEARCH.only("repo_id", "topics"))))
 
 
 def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

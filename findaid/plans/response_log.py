@@ -3,15 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from findaid.functions.times import on_utc_date, utc_date
 from findaid.operators import audits, providers, sketches
-from findaid.operators.relational import last_per_key, stack
+from findaid.operators.relational import last_per_key
 from findaid.sources import landing
 from findaid.sources.endpoints import ENDPOINTS
 from findaid.sources.exports import write_table
-from findaid.sources.responses import REQUEST, answered, landed_pages, usable, usable_pages
+from findaid.sources.responses import REQUEST, answered, landed_responses, usable, without_copies
 from findaid.sources.store import Store, Table
 from findaid.sources.tables import read_table
 from findaid.sources.workspace import checkpoint, output_folder
@@ -37,10 +36,10 @@ def ingest_responses(spark: SparkSession, data_dir: str, target: str | None = No
 
 def scan_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every usable response and count its records that have an id, which exposes empty and error pages."""
-    responses = read_table(spark, data_dir, "responses")
-    items = "coalesce(array_size(array_compact(records.item_id)), 0) AS items"
-    pages = (landed_pages(responses, endpoint.only("item_id")) for endpoint in ENDPOINTS)
-    return stack(rows.selectExpr("seq", "provider", "kind", "request_key", items) for rows in pages).distinct()
+    landed = landed_responses(read_table(spark, data_dir, "responses"), *(e.only("item_id") for e in ENDPOINTS))
+    ids = ", ".join(f"{endpoint.name}.records.item_id" for endpoint in ENDPOINTS)
+    items = f"size(array_compact(coalesce({ids}, array()))) AS items"
+    return landed.selectExpr("seq", "provider", "kind", "request_key", items).distinct()
 
 
 def response_store_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -61,16 +60,17 @@ def response_log_compact(spark: SparkSession, data_dir: str, target: str | None
     """Write a copy of the log without failures and without the refetches that brought nothing new."""
     responses = read_table(spark, data_dir, "responses")
     versions = checkpoint(audits.body_versions(responses))
-    bodies = answered(responses).selectExpr("seq AS first_seq", "kind", "url", "facet", "after_cursor", "body")
-    compacted = versions.join(last_per_key(bodies, ["first_seq"], ["first_seq"]), "first_seq")
+    bodies = without_copies(answered(responses).select("seq", "kind", "url", "facet", "after_cursor", "body"))
+    compacted = versions.join(bodies.withColumnRenamed("seq", "first_seq"), "first_seq")
     return write_table(compacted, output_folder(spark, target), "compacted_log").select(*versions.columns)
 
 
 def payload_schema_infer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Find every field and type that each endpoint really sends, and write them as a schema file per endpoint."""
     fields = checkpoint(audits.payload_fields(read_table(spark, data_dir, "responses")))
-    in_order = fields.hint("rebalance", "provider", "kind").sortWithinPartitions("provider", "kind", "field", "json_type")
-    in_order.write.partitionBy("provider", "kind").json(f"{output_folder(spark, target)}/payload_schemas", mode="overwrite")
+    endpoint = ["provider", "kind"]
+    in_order = fields.hint("rebalance", *endpoint).sortWithinPartitions(*endpoint, "field", "json_type")
+    in_order.write.partitionBy(*endpoint).json(f"{output_folder(spark, target)}/payload_schemas", mode="overwrite")
     return fields
 
 
@@ -92,7 +92,8 @@ def approx_crawl_reach(spark: SparkSession, data_dir: str, target: str | None =
     store = Store(spark, f"{output_folder(spark, target)}/crawl_reach")
     unseen = _unseen_days(responses, store)
     if unseen or DAILY_REACH not in store:
-        pages = providers.search_results(responses.where(on_utc_date("fetched_at", *unseen)), usable_pages)
+        landed = landed_responses(responses.where(on_utc_date("fetched_at", *unseen)), *providers.SEARCH_RESULT_INPUT)
+        pages = without_copies(providers.search_results(landed))
         hits = providers.found_items(pages, utc_date("fetched_at").alias("fetch_date"))
         seen = {**store.notes.get("days", {}), **{day.isoformat(): rows for day, rows in unseen.items()}}
         with store.change(days=seen) as change:

@@ -11,49 +11,62 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.functions.times import on_utc_date, utc_date
+from findaid.operators import providers
 from findaid.operators.audits import with_lateness
-from findaid.operators.providers import ARRIVAL, arrival_id, pattern_hits, things
+from findaid.operators.providers import ARRIVAL
 from findaid.operators.relational import last_per_key, stack
 from findaid.session import together
 from findaid.sources import snapshots
-from findaid.sources.endpoints import PATTERN_DETAIL, PATTERN_SEARCH, REPO_SEARCH, THING_SEARCH, Endpoint
-from findaid.sources.responses import broken, from_endpoint, landed_pages, records, usable, usable_pages
-from findaid.sources.tables import read_table, table_path
+from findaid.sources.endpoints import PATTERN_DETAIL, PATTERN_SEARCH, REPO_SEARCH, THING_SEARCH
+from findaid.sources.responses import landed_and_broken, without_copies
+from findaid.sources.tables import SCHEMAS, read_table, table_path
 from findaid.sources.workspace import checkpoint, output_folder
 
 _REPO_COLUMNS = "url description readme stargazer_count fork_count issues pull_requests updated_at topics".split()
+_PATTERN_COLUMNS = "pattern_id permalink name notes".split()
 _THING_COLUMNS = "thing_id url public_url name like_count".split()
+_THING_HITS = THING_SEARCH.only(*_THING_COLUMNS, "tag_slugs")
 
 
-def repo_snapshot_job(spark: SparkSession, data_dir: str, target: str | None = None, day: date | None = None) -> DataFrame:
+def repo_snapshot_job(
+    spark: SparkSession, data_dir: str, target: str | None = None, day: date | None = None
+) -> DataFrame:
     """Write a snapshot per day, or for one day, with a row for every repository on a search page fetched that day."""
-    responses = _responses(spark, data_dir, day)
-    nodes = records(usable_pages(responses, REPO_SEARCH.only(*_REPO_COLUMNS, "funding_links")), _snapshot_date())
-    stored = _publish(nodes, "repo_snapshots", output_folder(spark, target), responses, REPO_SEARCH)
+    search = REPO_SEARCH.only(*_REPO_COLUMNS, "funding_links")
+    landed, broken = landed_and_broken(_responses(spark, data_dir, day), search)
+    nodes = providers.repo_nodes(without_copies(landed), _snapshot_date())
+    stored = _publish(nodes, broken, output_folder(spark, target), "repo_snapshots")
     return stored.selectExpr(*ARRIVAL, "snapshot_date", *_REPO_COLUMNS)
 
 
-def pattern_snapshot_job(spark: SparkSession, data_dir: str, target: str | None = None, day: date | None = None) -> DataFrame:
+def pattern_snapshot_job(
+    spark: SparkSession, data_dir: str, target: str | None = None, day: date | None = None
+) -> DataFrame:
     """Write a snapshot per day, or for one day, with that day's newest detail of every pattern its searches found."""
-    responses = _responses(spark, data_dir, day)
+    detail = PATTERN_DETAIL.only(*_PATTERN_COLUMNS, "categories", "attributes")
+    landed, broken = landed_and_broken(_responses(spark, data_dir, day), PATTERN_SEARCH.only("pattern_id"), detail)
     key = ["snapshot_date", "pattern_id"]
-    wanted = pattern_hits(landed_pages(responses, PATTERN_SEARCH.only("pattern_id")), _snapshot_date())
-    detail = PATTERN_DETAIL.only("pattern_id", "permalink", "name", "notes", "categories", "attributes")
-    details = last_per_key(records(landed_pages(responses, detail), _snapshot_date()), key, ARRIVAL)
-    rows = details.join(wanted.select(*key).distinct(), key).selectExpr(
+    wanted = providers.pattern_hits(landed, _snapshot_date()).select(*key).distinct()
+    details = last_per_key(providers.pattern_details(landed, _snapshot_date()), key, ARRIVAL)
+    rows = details.join(wanted, key).selectExpr(
         "* EXCEPT (categories, attributes)",
         "transform(categories, name -> struct(name)) AS pattern_categories",
         "transform(attributes, permalink -> struct(permalink)) AS pattern_attributes",
     )
-    stored = _publish(rows, "pattern_snapshots", output_folder(spark, target), responses, PATTERN_SEARCH, PATTERN_DETAIL)
-    return stored.selectExpr(
-        *key, "permalink", "name", "notes", "pattern_categories.name AS categories", "pattern_attributes.permalink AS attributes"
+    return _publish(rows, broken, output_folder(spark, target), "pattern_snapshots").selectExpr(
+        "snapshot_date",
+        *_PATTERN_COLUMNS,
+        "pattern_categories.name AS categories",
+        "pattern_attributes.permalink AS attributes",
     )
 
 
-def thing_snapshot_job(spark: SparkSession, data_dir: str, target: str | None = None, day: date | None = None) -> DataFrame:
+def thing_snapshot_job(
+    spark: SparkSession, data_dir: str, target: str | None = None, day: date | None = None
+) -> DataFrame:
     """Write a snapshot per day, or for one day, with a row for every thing on a search page fetched that day."""
-    stored = _publish_things(_responses(spark, data_dir, day), output_folder(spark, target))
+    landed, broken = landed_and_broken(_responses(spark, data_dir, day), _THING_HITS)
+    stored = _publish(_thing_rows(landed), broken, output_folder(spark, target), "thing_snapshots")
     return stored.selectExpr(*ARRIVAL, "snapshot_date", *_THING_COLUMNS, "tags")
 
 
@@ -62,47 +75,50 @@ def snapshot_backfill(spark: SparkSession, data_dir: str, target: str | None = N
 
     A day that has no snapshot under `target` yet first gets the one its own evening's run would have written.
     """
-    folder = output_folder(spark, target)
-    path = table_path(folder, "thing_snapshots")
-    responses = from_endpoint(with_lateness(read_table(spark, data_dir, "responses")), THING_SEARCH)
-    late = F.expr("count(DISTINCT IF(late, seq, NULL)) AS late_responses")
-    days = checkpoint(usable(responses).groupBy(_snapshot_date()).agg(late))
+    path = table_path(output_folder(spark, target), "thing_snapshots")
+    responses = read_table(spark, data_dir, "responses")
+    landed = with_lateness(landed_and_broken(responses, _THING_HITS)[0], responses)
+    days = landed.groupBy(_snapshot_date()).agg(F.expr("count(DISTINCT IF(late, seq, NULL)) AS late_responses"))
     late_per_day = dict(days.collect())
 
-    def stored_rows(name: str) -> DataFrame:
-        stored = snapshots.read_days(spark, path, "row_id BIGINT, snapshot_date DATE")
+    def write(pages: DataFrame, dates: list[date]) -> None:
+        if dates:
+            snapshots.write_days(_with_row_id(_thing_rows(pages.where(on_utc_date("fetched_at", *dates)))), path)
+
+    def count_stored(name: str) -> DataFrame:
+        stored = snapshots.read_days(spark, path, SCHEMAS["thing_snapshots"])
         return checkpoint(stored.groupBy("snapshot_date").agg(F.count("*").alias(name)))
 
-    if unwritten := sorted(late_per_day.keys() - snapshots.stored_days(spark, path)):
-        _publish_things(responses.where(on_utc_date("fetched_at", *unwritten) & ~F.col("late")), folder)
-    before = stored_rows("rows_before")
-    if outdated := [day for day, late_responses in late_per_day.items() if late_responses]:
-        _publish_things(responses.where(on_utc_date("fetched_at", *outdated)), folder)
+    write(landed.where("NOT late"), sorted(late_per_day.keys() - snapshots.stored_days(spark, path)))
+    before = count_stored("rows_before")
+    write(landed, [day for day, late_responses in late_per_day.items() if late_responses])
     return (
         days.selectExpr("*", "late_responses > 0 AS rewritten")
         .join(before, "snapshot_date", "left")
-        .join(stored_rows("rows_after"), "snapshot_date", "left")
+        .join(count_stored("rows_after"), "snapshot_date", "left")
         .fillna(0)
     )
 
 
 def snapshot_day_read(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Archive repository snapshots without each day's empty columns, then read every day back in full and profile it."""
+    """Archive repository snapshots without each day's empty columns, then read every day in full and profile it."""
     table = read_table(spark, data_dir, "repo_snapshots")
     path = f"{output_folder(spark, target)}/repo_snapshot_archive"
-    days = snapshots.write_filled_columns(table, path)
-    layouts = together(spark, *(partial(snapshots.stored_columns, spark, path, day) for day in days))
-    read_back = [
-        snapshots.read_day(spark, path, day, table.schema).withColumn("layout", F.lit(",".join(layout)))
-        for day, layout in zip(days, layouts, strict=True)
-    ]
+
+    def read_back(day: date) -> DataFrame:
+        layout = ",".join(snapshots.stored_columns(spark, path, day))
+        return snapshots.read_day(spark, path, day, table.schema).withColumn("layout", F.lit(layout))
+
+    days = together(spark, *(partial(read_back, day) for day in snapshots.write_filled_columns(table, path)))
     columns = [column for column in table.columns if column not in ("row_id", "snapshot_date")]
-    filled = ", ".join(f"'{column}', count({column})" for column in columns)
-    profiles = stack(read_back or [table.selectExpr("*", "'' AS layout")]).groupBy("snapshot_date", "layout")
+    counts = ", ".join(f"'{column}', count({column})" for column in columns)
+    stored = "find_in_set(column_name, layout) > 0 AS stored"
     return (
-        profiles.agg(F.expr("count(*) AS row_count"), F.expr(f"map({filled}) AS counts"))
+        stack(days or [table.selectExpr("*", "'' AS layout")])
+        .groupBy("snapshot_date", "layout")
+        .agg(F.expr("count(*) AS row_count"), F.expr(f"map({counts}) AS counts"))
         .selectExpr("*", "explode(counts) AS (column_name, filled)")
-        .selectExpr("snapshot_date", "column_name", "find_in_set(column_name, layout) > 0 AS stored", "row_count", "filled")
+        .selectExpr("snapshot_date", "column_name", stored, "row_count", "filled")
     )
 
 
@@ -115,18 +131,20 @@ def _responses(spark: SparkSession, data_dir: str, day: date | None) -> DataFram
     return responses.where(on_utc_date("fetched_at", day)) if day else responses
 
 
-def _publish_things(responses: DataFrame, folder: str) -> DataFrame:
-    hits = things(usable_pages(responses, THING_SEARCH.only(*_THING_COLUMNS, "tag_slugs")), _snapshot_date())
-    return _publish(hits.withColumnRenamed("tag_slugs", "tags"), "thing_snapshots", folder, responses, THING_SEARCH)
+def _thing_rows(landed: DataFrame) -> DataFrame:
+    return providers.thing_hits(without_copies(landed), _snapshot_date()).withColumnRenamed("tag_slugs", "tags")
+
+
+def _with_row_id(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("row_id", providers.arrival_id())
 
 
-def _publish(rows: DataFrame, name: str, folder: str, responses: DataFrame, *endpoints: Endpoint) -> DataFrame:
-    """Write a snapshot table's days and set the endpoints' broken bodies aside; return all its stored days."""
-    rows = rows.withColumn("row_id", arrival_id())
-    rejects = broken(from_endpoint(responses, *endpoints)).select("*", _snapshot_date())
+def _publish(rows: DataFrame, broken: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write the days of a snapshot table and of its broken bodies, and return all days now stored."""
+    rows = _with_row_id(rows)
     together(
         rows.sparkSession,
         lambda: snapshots.write_days(rows, table_path(folder, name)),
-        lambda: snapshots.write_days(rejects, f"{folder}/broken/{name}"),
+        lambda: snapshots.write_days(broken.select("*", _snapshot_date()), f"{folder}/broken/{name}"),
     )
     return snapshots.read_days(rows.sparkSession, table_path(folder, name), rows.schema)

@@ -8,7 +8,8 @@ WITH undetailed AS (
     UNION ALL SELECT 'things', request_key, 2 FROM thing_page_fanout
     UNION ALL SELECT 'things', request_key, 3 FROM pending_thing_details
     UNION ALL
-    SELECT 'patterns', 'https://api.patterns.example/patterns.json?ids=' || string_agg(pattern_id::VARCHAR, '+' ORDER BY pattern_id), 3
+    SELECT 'patterns', 'https://api.patterns.example/patterns.json?ids='
+        || string_agg(pattern_id::VARCHAR, '+' ORDER BY pattern_id), 3
     FROM undetailed GROUP BY batch
 )
 SELECT provider, request_key, ['first_page', 'next_page', 'detail'][min(step)] AS stage

@@ -1,6 +1,7 @@
 WITH answers AS (SELECT * FROM usable_responses WHERE is_current AND provider = 'patterns'),
 later AS (
-    SELECT seq, facet, request_key AS first_key, unnest(range(2, (payload ->> '$.paginator.page_count')::INT + 1)) AS page
+    SELECT seq, facet, request_key AS first_key,
+        unnest(range(2, (payload ->> '$.paginator.page_count')::INT + 1)) AS page
     FROM answers
     WHERE kind = 'search' AND (payload ->> '$.paginator.page') = '1'
 )

@@ -9,7 +9,8 @@ WITH dates AS (
     SELECT *, day_number - row_number() OVER (PARTITION BY url, description, readme, topics ORDER BY day_number) AS run
     FROM states
 )
-SELECT url, min(snapshot_date) AS valid_from, last(next_date ORDER BY day_number) AS valid_to, count(*)::INT AS snapshots,
+SELECT url, min(snapshot_date) AS valid_from, last(next_date ORDER BY day_number) AS valid_to,
+    count(*)::INT AS snapshots,
     description, topics
 FROM runs
 GROUP BY url, description, readme, topics, run

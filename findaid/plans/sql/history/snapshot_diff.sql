@@ -17,6 +17,7 @@ WITH states AS (
     FROM (SELECT * FROM states JOIN steps ON snapshot_date = previous_date) AS a
     FULL JOIN (SELECT * FROM states JOIN steps ON snapshot_date = today) AS b USING (today, previous_date, pattern_id)
 )
-SELECT today AS snapshot_date, pattern_id, previous_date, change, if(change = 'edited', differing, NULL) AS changed_fields
+SELECT today AS snapshot_date, pattern_id, previous_date, change,
+    if(change = 'edited', differing, NULL) AS changed_fields
 FROM compared
 WHERE change != 'edited' OR differing != ''

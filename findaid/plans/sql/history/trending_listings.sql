@@ -9,6 +9,7 @@ WITH observed AS (
         arg_max(n, snapshot_date) - arg_min(n, snapshot_date) AS gain, gain / (last_date - first_date) AS daily_gain
     FROM observed GROUP BY provider, url HAVING gain > 0
 )
-SELECT provider, (row_number() OVER (PARTITION BY provider ORDER BY daily_gain DESC, url))::INT AS rank, * EXCLUDE (provider)
+SELECT provider, (row_number() OVER (PARTITION BY provider ORDER BY daily_gain DESC, url))::INT AS rank,
+    * EXCLUDE (provider)
 FROM gains
 QUALIFY rank <= 100

@@ -7,4 +7,5 @@ uses AS (
     WHERE term IN ('anea', 'thble', 'erwh')
     GROUP BY doc
 )
-SELECT (row_number() OVER (ORDER BY round(score, 6) DESC, doc_id))::INT AS rank, doc_id, score FROM scored QUALIFY rank <= 10
+SELECT (row_number() OVER (ORDER BY round(score, 6) DESC, doc_id))::INT AS rank, doc_id, score
+FROM scored QUALIFY rank <= 10

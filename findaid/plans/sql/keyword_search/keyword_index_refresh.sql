@@ -1,5 +1,6 @@
 WITH dates AS (
-    SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS day FROM (SELECT DISTINCT snapshot_date FROM repo_snapshots)
+    SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS day
+    FROM (SELECT DISTINCT snapshot_date FROM repo_snapshots)
 ), texts AS (
     SELECT day, url, row_id AS doc, readme AS description FROM repo_snapshots JOIN dates USING (snapshot_date)
     WHERE url IS NOT NULL

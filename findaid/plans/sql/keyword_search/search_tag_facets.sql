@@ -8,6 +8,7 @@ WITH matching AS (
     WHERE tag IS NOT NULL
     GROUP BY ALL
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY tagged DESC, tag))::INT AS rank, tag, tagged, matches
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY tagged DESC, tag))::INT AS rank, tag, tagged,
+    matches
 FROM counted
 QUALIFY rank <= 10

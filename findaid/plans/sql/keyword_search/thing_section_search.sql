@@ -1,5 +1,6 @@
 WITH texts AS (
-    SELECT seq AS doc, thing_id, replace(replace(details_text, '<h2>', ' '), '</h2>', ' ') AS description FROM thing_details_text
+    SELECT seq AS doc, thing_id, replace(replace(details_text, '<h2>', ' '), '</h2>', ' ') AS description
+    FROM thing_details_text
 ), uses AS (SELECT * FROM keyword_terms(texts)),
 scored AS (
     SELECT query_id, thing_id, doc AS seq, sum(keyword_weight) AS score

@@ -6,4 +6,5 @@ WITH RECURSIVE reach(src, dst, hops) USING KEY (src, dst) AS (
     WHERE reach.src != link.dst
         AND NOT EXISTS (FROM recurring.reach AS known WHERE known.src = reach.src AND known.dst = link.dst)
 )
-SELECT src AS url, dst AS ancestor_url, hops AS generations, dst NOT IN (SELECT src FROM remix_links) AS is_origin FROM reach
+SELECT src AS url, dst AS ancestor_url, hops AS generations, dst NOT IN (SELECT src FROM remix_links) AS is_origin
+FROM reach

@@ -1,5 +1,6 @@
 WITH RECURSIVE nodes AS (
-    SELECT url, count(*) FILTER (incoming) AS direct_remixes, count(*) FILTER (NOT incoming) AS sources, count(*) OVER () AS n
+    SELECT url, count(*) FILTER (incoming) AS direct_remixes, count(*) FILTER (NOT incoming) AS sources,
+        count(*) OVER () AS n
     FROM (SELECT src AS url, false AS incoming FROM remix_links UNION ALL SELECT dst, true FROM remix_links)
     GROUP BY url
 ), scores(iteration, url, sources, score) AS (
@@ -8,7 +9,8 @@ WITH RECURSIVE nodes AS (
     SELECT iteration + 1, url, nodes.sources,
         0.15 / n + 0.85 * (coalesce(received, 0) + sum(if(nodes.sources = 0, score, 0)) OVER () / n)
     FROM scores JOIN nodes USING (url) LEFT JOIN (
-        SELECT dst AS url, sum(score / sources) AS received FROM scores JOIN remix_links ON src = scores.url GROUP BY dst
+        SELECT dst AS url, sum(score / sources) AS received
+        FROM scores JOIN remix_links ON src = scores.url GROUP BY dst
     ) USING (url)
     WHERE iteration < 20
 )

@@ -1,4 +1,6 @@
-WITH tagged AS (SELECT DISTINCT url, lower(written) AS tag FROM first_listings, unnest(tags) AS t(written) WHERE written IS NOT NULL),
+WITH tagged AS (
+    SELECT DISTINCT url, lower(written) AS tag FROM first_listings, unnest(tags) AS t(written) WHERE written IS NOT NULL
+),
 counted AS (SELECT *, count(*) OVER (PARTITION BY tag) AS support FROM tagged)
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS together,
     count(*) * (SELECT count(DISTINCT url) FROM tagged) / (a.support * b.support) AS lift

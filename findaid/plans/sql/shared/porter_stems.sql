@@ -25,23 +25,27 @@ WITH marked AS (
         (3, 'icate', 'ic'), (3, 'ative', ''), (3, 'alize', 'al'), (3, 'iciti', 'ic'), (3, 'ical', 'ic'),
         (3, 'ful', ''), (3, 'ness', '')
 ), step_2 AS MATERIALIZED (
-    SELECT token, if(regexp_matches(w[:-len(suffix) - 1], '[aeiouy][^aeiouy]'), w[:-len(suffix) - 1] || replacement, w) AS w
+    SELECT token,
+        if(regexp_matches(w[:-len(suffix) - 1], '[aeiouy][^aeiouy]'), w[:-len(suffix) - 1] || replacement, w) AS w
     FROM step_1c LEFT JOIN rules ON step = 2 AND ends_with(w, suffix)
     QUALIFY row_number() OVER (PARTITION BY token ORDER BY len(suffix) DESC) = 1
 ), step_3 AS MATERIALIZED (
-    SELECT token, if(regexp_matches(w[:-len(suffix) - 1], '[aeiouy][^aeiouy]'), w[:-len(suffix) - 1] || replacement, w) AS w
+    SELECT token,
+        if(regexp_matches(w[:-len(suffix) - 1], '[aeiouy][^aeiouy]'), w[:-len(suffix) - 1] || replacement, w) AS w
     FROM step_2 LEFT JOIN rules ON step = 3 AND ends_with(w, suffix)
 ), step_4 AS MATERIALIZED (
     SELECT token, if(regexp_matches(base, '[aeiouy][^aeiouy].*[aeiouy][^aeiouy]'), base, w) AS w
     FROM (
         SELECT *, regexp_replace(
-            w, '(?:al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|([st])ion|ou|ism|ate|iti|ous|ive|ize)$', '\1') AS base
+            w, '(?:al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|([st])ion|ou|ism|ate|iti|ous|ive|ize)$',
+                '\1') AS base
         FROM step_3)
 ), step_5a AS MATERIALIZED (
     SELECT token, if(regexp_matches(w, '[aeiouy][^aeiouy].*e$')
         AND NOT regexp_full_match(w, '[^aeiouy]+[aeiouy][^aeiouywxY]e'), w[:-2], w) AS w
     FROM step_4
 ), step_5b AS MATERIALIZED (
-    SELECT token, if(w LIKE '%ll' AND regexp_matches(w, '[aeiouy][^aeiouy].*[aeiouy][^aeiouy]'), w[:-2], w) AS w FROM step_5a
+    SELECT token, if(w LIKE '%ll' AND regexp_matches(w, '[aeiouy][^aeiouy].*[aeiouy][^aeiouy]'), w[:-2], w) AS w
+    FROM step_5a
 )
 SELECT * EXCLUDE (w), if(len(token) <= 2, token, replace(w, 'Y', 'y')) AS term FROM $1 JOIN step_5b USING (token)

@@ -6,4 +6,7 @@ boosts AS (
     GROUP BY query_id, term
 )
 SELECT query_id, url, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, url) AS rank, score
-FROM (SELECT query_id, url, sum(boost * weight) / norm AS score FROM boosts JOIN web_index_build USING (term) GROUP BY query_id, url, norm)
+FROM (
+    SELECT query_id, url, sum(boost * weight) / norm AS score
+    FROM boosts JOIN web_index_build USING (term) GROUP BY query_id, url, norm
+)

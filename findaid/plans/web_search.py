@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from findaid.operators import catalog
 from findaid.operators.ordering import ranked, top_k
 from findaid.operators.relational import broadcast_if_small, lookup, spread
+from findaid.plans.catalog import unified_catalog
 from findaid.search import web
 from findaid.search.analyzer import Analyzer
 from findaid.search.index import TextIndex, build_index, index_for_now, open_index, vocabulary_of
@@ -34,16 +35,19 @@ def web_index_build(spark: SparkSession, data_dir: str, target: str | None = Non
     return index.postings.select("term", "url", "tf", "weight")
 
 
-def web_search_publish(spark: SparkSession, data_dir: str, target: str | None = None, query: str = "bottle") -> DataFrame:
+def web_search_publish(
+    spark: SparkSession, data_dir: str, target: str | None = None, query: str = "bottle"
+) -> DataFrame:
     """Publish search from the raw responses (documents, index and completions), and rank all matches of one query."""
     folder = output_folder(spark, target)
-    crawled = catalog.crawled_catalog(catalog.stack_listings(read_table(spark, data_dir, "responses")))
+    crawled = catalog.crawled_catalog(unified_catalog(spark, data_dir))
     documents = crawled.select("url", "name", "description").where("description IS NOT NULL")
     index = build_index(documents, ["url"], Analyzer.load(spark, data_dir, "web"), f"{folder}/{INDEX_FOLDER}")
     texts = index.documents.select("url", "description")
+    typed = web.typed_terms(one_query(spark, query), index.analyzer)
     matches, *_ = together(
         spark,
-        lambda: web.rank_matches(web.plain_scores(index, one_query(spark, query)), per="query_id"),
+        lambda: web.rank_matches(web.plain_scores(index, typed), per="query_id"),
         lambda: write_json_lines(texts, folder, "documents"),
         lambda: write_json_lines(index.terms.select("term", "df"), folder, "completions"),
     )
@@ -59,14 +63,15 @@ def completion_terms(spark: SparkSession, data_dir: str, index_dir: str | None =
 
 def web_rank(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Rank all matching listings for every plain query."""
-    scores = web.plain_scores(_index(spark, data_dir, index_dir), read_table(spark, data_dir, "keyword_queries"))
+    index = _index(spark, data_dir, index_dir)
+    scores = web.plain_scores(index, web.typed_terms(read_table(spark, data_dir, "keyword_queries"), index.analyzer))
     return web.rank_matches(scores, per="query_id").select("query_id", "url", "rank", "score")
 
 
 def web_result_pages(spark: SparkSession, data_dir: str, index_dir: str | None = None, limit: int = 10) -> DataFrame:
     """Give every plain query its first page of results, each with the stored name and description to show."""
     index = _index(spark, data_dir, index_dir)
-    scores = web.plain_scores(index, read_table(spark, data_dir, "keyword_queries"))
+    scores = web.plain_scores(index, web.typed_terms(read_table(spark, data_dir, "keyword_queries"), index.analyzer))
     best = broadcast_if_small(top_k(scores, [best_first(), "url"], limit, per=["query_id"]))
     documents = index.documents if index_dir else _documents(spark, data_dir, "name")
     return documents.join(best, "url").select("query_id", "rank", "url", "score", "name", "description")

@@ -48,6 +48,10 @@ class Analyzer:
         """A text's different terms, as a list of (term, tf) structs; empty for null."""
         return text.term_counts(_TOKENIZERS[self.profile](column), self.stop_words, self.stemming)
 
+    def terms(self, column: Column | str) -> Column:
+        """A text's different terms, in no particular order; empty for null."""
+        return self.term_counts(column)["term"]
+
     def with_terms(self, rows: DataFrame, column: str = "description") -> DataFrame:
         """Add a text's `terms` as in `term_counts`, and its length in terms, `dl`."""
         return with_columns_once(rows, terms=self.term_counts(column)).withColumn("dl", text.total_count("terms"))

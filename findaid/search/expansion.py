@@ -4,7 +4,7 @@ Neither compares every query with every term. Each query names short pieces of w
 one, an equi-join on the pieces finds the candidates, and only those are checked. No match is missed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from findaid.operators.relational import broadcast_if_small
@@ -19,9 +19,8 @@ def wildcard_matches(patterns: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     # Terms hold no spaces, so a space can mark their start and end and make prefixes and suffixes selective.
     longest_literal = r"array_max(transform(split(' ' || pattern || ' ', '\\*'), run -> struct(length(run), run))).run"
-    anchored = broadcast_if_small(
-        patterns.selectExpr("*", f"left({longest_literal}, {ANCHOR_LENGTH}) AS _piece").withColumn("_regex", _regex("pattern"))
-    )
+    anchor = F.expr(f"left({longest_literal}, {ANCHOR_LENGTH})")
+    anchored = broadcast_if_small(patterns.withColumns({"_piece": anchor, "_regex": _regex("pattern")}))
     pieces = f"""array_distinct(flatten(transform(
         sequence(1, length(term) + 2),
         start -> transform(sequence(1, {ANCHOR_LENGTH}), width -> substring(' ' || term || ' ', start, width)))))"""
@@ -29,7 +28,7 @@ def wildcard_matches(patterns: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return candidates.where("term RLIKE _regex").drop("_piece", "_regex")
 
 
-def _regex(pattern: str) -> F.Column:
+def _regex(pattern: str) -> Column:
     """A wildcard pattern as a regular expression. Inner runs take their first match for good, so it never thrashes."""
     escaped = F.regexp_replace(pattern, r"[\p{Punct}&&[^*]]", r"\\$0")
     inner_runs = F.regexp_replace(escaped, r"\*([^*]*)(?=\*)", "(?>.{0,}?$1)")

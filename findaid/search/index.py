@@ -5,8 +5,8 @@ They carry their document's key and length, so scoring joins nothing but the que
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
-from typing import Any
+from dataclasses import asdict, dataclass, replace
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,28 @@ DOCUMENTS, POSTINGS, TERMS = Table("documents"), Table("postings"), Table("terms
 _CORPUS_SIZE = {"n_docs": "count(*)", "total_length": "coalesce(sum(dl), 0)"}
 
 
+@dataclass(frozen=True)
+class QueryTerms:
+    """The query side of a search: `rows` with a `term`, their size, and the different `terms` if they are few."""
+
+    rows: DataFrame
+    size_bytes: int
+    terms: frozenset[str] | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """Compute and measure the rows."""
+        rows, size = checkpoint_with(rows, rows="count(*)", bytes=ROW_BYTES)
+        few = size["rows"] <= MAX_PUSHED_TERMS
+        return cls(rows, size["bytes"], frozenset(row.term for row in rows.select("term").collect()) if few else None)
+
+    def join(self, table: DataFrame) -> DataFrame:
+        """Pair the rows with those of a table of any size by term, reading and shuffling no more than need be."""
+        if self.terms is not None:
+            table = table.where(one_of("term", self.terms))
+        return lookup(table, broadcast_below_limit(self.rows, self.size_bytes), ["term"], "inner")
+
+
 @dataclass(frozen=True)
 class TextIndex:
     """An index ready for queries. `keys` are the columns that identify a document."""
@@ -43,18 +65,19 @@ class TextIndex:
         """The mean length of all documents, those without terms included."""
         return self.total_length / max(self.n_docs, 1)
 
-    def known(self, wanted: DataFrame) -> DataFrame:
-        """The rows of `wanted` whose `term` is indexed, with its `df`."""
-        return lookup(wanted, self.terms.select("term", "df"), ["term"], "inner")
+    @property
+    def postings_with_df(self) -> DataFrame:
+        """All postings, each with its term's `df`."""
+        return lookup(self.postings, self.terms.select("term", "df"), ["term"], "inner")
+
+    def known(self, wanted: QueryTerms) -> QueryTerms:
+        """The rows of `wanted` whose term is indexed, with its `df`."""
+        return replace(wanted, rows=wanted.join(self.terms.select("term", "df")))
 
-    def hits(self, known: DataFrame) -> DataFrame:
+    def hits(self, known: QueryTerms) -> DataFrame:
         """Each row of `known` with every posting of its term, and the posting's `weight`."""
-        known, size = checkpoint_with(known, rows="count(*)", bytes=ROW_BYTES)
-        postings = self.postings
-        if size["rows"] <= MAX_PUSHED_TERMS:
-            postings = postings.where(one_of("term", {row.term for row in known.select("term").collect()}))
-        hits = postings.join(broadcast_below_limit(known, size["bytes"]), "term")
-        if "weight" in postings.columns:
+        hits = known.join(self.postings)
+        if "weight" in hits.columns:
             return hits
         return hits.withColumn("weight", self.analyzer.weight(self.n_docs, self.avgdl))
 
@@ -95,14 +118,18 @@ def index_for_now(
     return TextIndex(analyzer, keys, analyzed.drop("terms"), postings, term_statistics(postings), **corpus)
 
 
-def build_index(documents: DataFrame, keys: Sequence[str], analyzer: Analyzer, path: str) -> TextIndex:
+def build_index(
+    documents: DataFrame, keys: Sequence[str], analyzer: Analyzer, path: str, keep_text: bool = True
+) -> TextIndex:
     """Index the column `description` under `path`. Readers see the earlier index until all of this one is there.
 
-    The documents are stored with all their columns. The web profile also stores each posting's weight.
+    The documents are stored with their other columns, and with their text if `keep_text`. The web profile also
+    stores each posting's weight.
     """
     store = Store(documents.sparkSession, path)
+    analyzed = analyzer.with_terms(documents)
+    analyzed, corpus = observed(analyzed if keep_text else analyzed.drop("description"), **_CORPUS_SIZE)
     with store.change(**index_notes(analyzer, keys)) as change:
-        analyzed, corpus = observed(analyzer.with_terms(documents), **_CORPUS_SIZE)
         postings = postings_of(change.replace(DOCUMENTS, analyzed), keys)
         change.notes.update(corpus.get)
         terms = term_statistics(postings)
@@ -130,6 +157,6 @@ def index_notes(analyzer: Analyzer, keys: Sequence[str]) -> dict[str, Any]:
 def index_in(store: Store, tables: Sequence[Table] = (DOCUMENTS, POSTINGS, TERMS)) -> TextIndex:
     """The index made of a store's tables of documents, postings and terms."""
     documents, postings, terms = map(store.read, tables)
-    notes = store.notes
-    analyzer = Analyzer(**notes["analyzer"])
-    return TextIndex(analyzer, notes["keys"], documents.drop("terms"), postings, terms, notes["n_docs"], notes["total_length"])
+    analyzer = Analyzer(**store.notes["analyzer"])
+    corpus = {name: store.notes[name] for name in _CORPUS_SIZE}
+    return TextIndex(analyzer, store.notes["keys"], documents.drop("terms"), postings, terms, **corpus)

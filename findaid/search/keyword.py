@@ -3,18 +3,16 @@
 Queries are a table `(query_id, query_text)`. They are data throughout, so no character in them is special.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.functions.lists import tag_set
 from findaid.functions.urls import pattern_url
 from findaid.operators.ordering import top_k
-from findaid.operators.relational import broadcast_if_small, first_per_key, stack
+from findaid.operators.relational import broadcast_if_small, first_per_key, spread, stack, with_columns_once
 from findaid.search.analyzer import Analyzer
 from findaid.search.expansion import fuzzy_matches
-from findaid.search.index import MAX_PUSHED_TERMS, TextIndex, index_for_now
+from findaid.search.index import QueryTerms, TextIndex, index_for_now
 from findaid.sources.workspace import checkpoint
 
 CORPUS_KEYS = ("url", "field", "row_id")
@@ -30,65 +28,83 @@ def best_first() -> Column:
 
 def one_query(spark: SparkSession, text: str) -> DataFrame:
     """A query table that holds just `text`."""
-    return spark.range(1, numPartitions=1).select(F.expr("id AS query_id"), F.lit(text).cast("string").alias("query_text"))
+    return spark.range(1, numPartitions=1).toDF("query_id").withColumn("query_text", F.lit(text).cast("string"))
 
 
 def snapshot_corpus(repos: DataFrame, patterns: DataFrame, things: DataFrame | None = None) -> DataFrame:
     """The searchable texts of snapshot rows: READMEs, descriptions, pattern notes and, if given, names of things."""
     source = ["row_id", "snapshot_date"]
+    notes = patterns.withColumn("url", pattern_url("permalink"))
     texts = [
-        repos.selectExpr(*source, "url", "stack(2, 'readme', readme, 'description', description) AS (field, description)"),
-        patterns.withColumn("url", pattern_url("permalink")).selectExpr(*source, "url", "'notes' AS field", "notes AS description"),
+        repos.unpivot([*source, "url"], ["readme", "description"], "field", "text"),
+        notes.selectExpr(*source, "url", "'notes' AS field", "notes AS text"),
     ]
     if things is not None:
-        texts.append(things.selectExpr(*source, "public_url AS url", "'name' AS field", "name AS description"))
-    return stack(texts).selectExpr("field", *source, "url", "description")
-
-
-def query_terms(queries: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """One row per query and different `term` in it."""
-    return queries.select("query_id", F.explode(analyzer.term_counts("query_text")["term"]).alias("term"))
+        texts.append(things.selectExpr(*source, "public_url AS url", "'name' AS field", "name AS text"))
+    return stack(texts).selectExpr("field", *source, "url", "text AS description")
 
 
-def index_for_queries(documents: DataFrame, keys: Sequence[str], analyzer: Analyzer, queries: DataFrame) -> TextIndex:
-    """An index that serves just these queries. If their terms are few, it keeps no others."""
-    terms = query_terms(queries, analyzer).take(MAX_PUSHED_TERMS + 1)
-    return index_for_now(documents, keys, analyzer, {row.term for row in terms} if len(terms) <= MAX_PUSHED_TERMS else None)
+def query_terms(queries: DataFrame, analyzer: Analyzer) -> QueryTerms:
+    """Each query's different terms."""
+    return QueryTerms.of(queries.select("query_id", F.explode(analyzer.terms("query_text")).alias("term")))
 
 
-def scores(index: TextIndex, queries: DataFrame) -> DataFrame:
+def scores(index: TextIndex, wanted: QueryTerms) -> DataFrame:
     """The BM25 `score` of every document that holds a term of a query."""
-    hits = index.hits(index.known(query_terms(queries, index.analyzer)))
-    return hits.groupBy("query_id", *index.keys).agg(F.expr("sum(weight) AS score"))
+    return index.hits(index.known(wanted)).groupBy("query_id", *index.keys).agg(F.expr("sum(weight) AS score"))
 
 
-def best_documents(index: TextIndex, queries: DataFrame, k: int = 10) -> DataFrame:
+def best_documents(index: TextIndex, wanted: QueryTerms, k: int = 10) -> DataFrame:
     """Each query's `k` best documents with their `rank`; ties go by the index's keys."""
-    return top_k(scores(index, queries), [best_first(), *index.keys], k, per=["query_id"])
+    return top_k(scores(index, wanted), [best_first(), *index.keys], k, per=["query_id"])
 
 
-def best_listings(index: TextIndex, queries: DataFrame, k: int = 10) -> DataFrame:
+def best_listings(index: TextIndex, wanted: QueryTerms, k: int = 10) -> DataFrame:
     """Each query's `k` best URLs, each standing for its best document."""
-    matches = scores(index, queries).where("url IS NOT NULL")
+    matches = scores(index, wanted).where("url IS NOT NULL")
     per_url = first_per_key(matches, ["query_id", "url"], [BEST_FIRST, *index.keys])
     return top_k(per_url, [best_first(), "url"], k, per=["query_id"])
 
 
 def search_corpus_once(corpus: DataFrame, analyzer: Analyzer, text: str, k: int = 10) -> DataFrame:
     """The `k` best texts of a `snapshot_corpus` for one query, where all texts of a URL share its best score."""
-    query = one_query(corpus.sparkSession, text)
-    urls = best_listings(index_for_queries(corpus, CORPUS_KEYS, analyzer, query), query, k).select("url", "score")
+    wanted = query_terms(one_query(corpus.sparkSession, text), analyzer)
+    urls = best_listings(index_for_now(spread(corpus), CORPUS_KEYS, analyzer, wanted.terms), wanted, k)
     # Every URL brings at least one text, so the k best URLs, a bounded broadcast, hold the k best texts.
-    return top_k(corpus.join(F.broadcast(urls), "url"), [best_first(), *CORPUS_KEYS], k)
+    return top_k(corpus.join(F.broadcast(urls.select("url", "score")), "url"), [best_first(), *CORPUS_KEYS], k)
+
+
+def holding_any_term(documents: DataFrame, analyzer: Analyzer, queries: DataFrame) -> DataFrame:
+    """Each document once with every `query_id` that shares a term with its description.
+
+    A pair is kept only under the first term it shares, so the matches need no shuffle to be made distinct.
+    """
+    wanted = with_columns_once(queries, wanted=analyzer.terms("query_text"))
+    each = wanted.selectExpr("*", "posexplode(wanted) AS (place, term)")
+    hooks = each.selectExpr("query_id", "term", "slice(wanted, 1, place) AS earlier")
+    return _meet(documents, analyzer, hooks, "NOT arrays_overlap(held, earlier)")
+
+
+def holding_all_terms(documents: DataFrame, analyzer: Analyzer, queries: DataFrame) -> DataFrame:
+    """Each document with every `query_id` that has terms, all of them in its description.
+
+    It is enough to meet a query under one of its terms: the longest, as the likeliest to be rare.
+    """
+    longest = "array_max(transform(wanted, one -> struct(length(one), one))).one AS term"
+    hooks = with_columns_once(queries, wanted=analyzer.terms("query_text")).selectExpr("query_id", longest, "wanted")
+    return _meet(documents, analyzer, hooks, "size(array_intersect(held, wanted)) = size(wanted)")
+
+
+def _meet(documents: DataFrame, analyzer: Analyzer, hooks: DataFrame, condition: str) -> DataFrame:
+    held = with_columns_once(documents, held=analyzer.terms("description")).selectExpr("*", "explode(held) AS term")
+    return held.join(broadcast_if_small(hooks), "term").where(condition).select("query_id", *documents.columns)
 
 
 def tag_facets(listings: DataFrame, analyzer: Analyzer, queries: DataFrame, k: int = 10) -> DataFrame:
     """Each query's number of `matches`, and the `k` tags that most of them carry."""
-    wanted = broadcast_if_small(query_terms(queries, analyzer))
-    held = listings.select("url", "tags", F.explode(analyzer.term_counts("description")["term"]).alias("term"))
-    matches = held.join(wanted, "term").select("query_id", "url", "tags").distinct()
     # A null tag on every match counts the matches in the same aggregation, and sorts ahead of the real tags.
-    tags = matches.select("query_id", F.explode(F.array_append(tag_set("tags"), None)).alias("tag"))
+    documents = listings.select("description", F.array_append(tag_set("tags"), None).alias("tags"))
+    tags = holding_any_term(documents, analyzer, queries).selectExpr("query_id", "explode_outer(tags) AS tag")
     counts = tags.groupBy("query_id", "tag").agg(F.expr("count(*) AS tagged"))
     leading = top_k(counts, [F.desc("tagged"), "tag"], k + 1, per=["query_id"])
     return leading.selectExpr(
@@ -98,8 +114,9 @@ def tag_facets(listings: DataFrame, analyzer: Analyzer, queries: DataFrame, k: i
 
 def unknown_terms(vocabulary: DataFrame, analyzer: Analyzer, queries: DataFrame, max_edits: int = 2) -> DataFrame:
     """The query terms that `vocabulary (term, df)` lacks, each with the nearest and then most common term it has."""
-    asked = query_terms(queries, analyzer).groupBy("term").agg(F.expr("count(*) AS query_count"))
+    asked = query_terms(queries, analyzer).rows.groupBy("term").agg(F.expr("count(*) AS query_count"))
     gaps = checkpoint(asked.join(vocabulary, "term", "left_anti"))
     near = fuzzy_matches(gaps.selectExpr("term AS word", f"{int(max_edits)} AS edits"), vocabulary)
     nearest = first_per_key(near, ["word"], ["distance", "-df", "term"])
-    return gaps.join(nearest.selectExpr("word AS term", "term AS suggestion", "distance", "df AS suggestion_df"), "term", "left")
+    suggestions = nearest.selectExpr("word AS term", "term AS suggestion", "distance", "df AS suggestion_df")
+    return gaps.join(suggestions, "term", "left")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, last_per_key
+from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, last_per_key, net_totals
 from findaid.search.analyzer import Analyzer
 from findaid.search.index import TextIndex, index_in, index_notes, postings_of
 from findaid.session import together
@@ -26,18 +26,9 @@ def _net_documents(rows: DataFrame) -> DataFrame:
     return last_per_key(rows, ["url", "digest"], ["sign"], sign="sum(sign)").where("sign != 0")
 
 
-def _net_postings(rows: DataFrame) -> DataFrame:
-    net = rows.groupBy("term", "url", "tf", "dl").agg(F.expr("sum(sign) AS sign"))
-    return net.where("sign != 0").sortWithinPartitions("term")
-
-
-def _net_terms(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("term").agg(F.expr("sum(df) AS df")).where("df != 0")
-
-
 DOCUMENTS = Table("documents", _net_documents)
-POSTINGS = Table("postings", _net_postings)
-TERMS = Table("terms", _net_terms)
+POSTINGS = Table("postings", lambda rows: net_totals(rows, "sign").sortWithinPartitions("term"))
+TERMS = Table("terms", lambda rows: net_totals(rows, "df"))
 
 
 class DailyIndex:
@@ -73,7 +64,7 @@ class DailyIndex:
             delta, grown = observed(delta, **growth)
             postings = postings_of(change.append(DOCUMENTS, delta), ["url", "sign"])
             term_changes = postings.selectExpr("term", "sign AS df")
-            vocabulary = _net_terms(self.store.read(TERMS, like=term_changes).unionByName(term_changes))
+            vocabulary = TERMS.fold(self.store.read(TERMS, like=term_changes).unionByName(term_changes))
             *_, n_terms = together(
                 self.store.spark,
                 lambda: change.merge(POSTINGS, postings),
@@ -99,7 +90,8 @@ class DailyIndex:
         )
         differences = broadcast_below_limit(differences, counts.pop("bytes"))
         coming = self._analyzed(texts.join(differences.select("row_id"), "row_id", "left_semi"))
-        going = self.store.read(DOCUMENTS, lambda rows: rows.join(differences.select("url"), "url", "left_semi"), like=blank)
+        urls = differences.select("url")
+        going = self.store.read(DOCUMENTS, lambda rows: rows.join(urls, "url", "left_semi"), like=blank)
         return coming.unionByName(going.withColumn("sign", -F.col("sign"))), counts
 
     def _analyzed(self, texts: DataFrame) -> DataFrame:

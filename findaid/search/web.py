@@ -13,7 +13,7 @@ from findaid.operators.ordering import ranked
 from findaid.operators.relational import broadcast_if_small, lookup, stack, with_columns_once
 from findaid.search.analyzer import Analyzer
 from findaid.search.expansion import fuzzy_matches, wildcard_matches
-from findaid.search.index import TextIndex
+from findaid.search.index import QueryTerms, TextIndex
 from findaid.search.keyword import BEST_FIRST
 from findaid.session import together
 from findaid.sources.workspace import checkpoint
@@ -30,13 +30,19 @@ def rank_matches(matches: DataFrame, per: str) -> DataFrame:
     return ranked(keyed, ["_merit", "url"], per=[per]).drop("_merit")
 
 
-def plain_scores(index: TextIndex, queries: DataFrame) -> DataFrame:
-    """The `score` of every document for each plain query. A word typed twice weighs double."""
-    pieces = term_counts(web_pieces("query_text"), stemming=index.analyzer.stemming)
-    known = index.known(queries.select("query_id", F.inline(pieces)).withColumnRenamed("tf", "boost"))
+def typed_terms(queries: DataFrame, analyzer: Analyzer) -> QueryTerms:
+    """Each plain query's terms, untrimmed and with stop words, and as `boost` how often each was typed."""
+    pieces = term_counts(web_pieces("query_text"), stemming=analyzer.stemming)
+    return QueryTerms.of(queries.select("query_id", F.inline(pieces)).withColumnRenamed("tf", "boost"))
+
+
+def plain_scores(index: TextIndex, typed: QueryTerms) -> DataFrame:
+    """The `score` of every document that holds any of a query's `typed_terms`."""
+    known = index.known(typed)
     # The window holds the different words of one typed text.
-    known = known.selectExpr("*", "sqrt(sum(boost * boost) OVER (PARTITION BY query_id)) AS norm")
-    return index.hits(known).groupBy("query_id", *index.keys).agg(F.expr("sum(boost * weight) / max(norm) AS score"))
+    normed = known.rows.selectExpr("*", "sqrt(sum(boost * boost) OVER (PARTITION BY query_id)) AS norm")
+    hits = index.hits(replace(known, rows=normed))
+    return hits.groupBy("query_id", *index.keys).agg(F.expr("sum(boost * weight) / max(norm) AS score"))
 
 
 def wildcard_terms(clauses: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -53,14 +59,14 @@ def fuzzy_terms(clauses: DataFrame, vocabulary: DataFrame, analyzer: Analyzer) -
 
 def clause_terms(index: TextIndex, clauses: DataFrame) -> DataFrame:
     """One row per clause and indexed term that it stands for."""
-    index = replace(index, terms=checkpoint(index.terms.select("term", "df")))
+    vocabulary = checkpoint(index.terms.select("term", "df"))
     exact = with_columns_once(clauses.where(_EXACT), word=index.analyzer.stem(F.lower("term")))
     expanded = together(
         clauses.sparkSession,
-        lambda: wildcard_terms(clauses, index.terms),
-        lambda: fuzzy_terms(clauses, index.terms, index.analyzer).drop("distance"),
+        lambda: wildcard_terms(clauses, vocabulary),
+        lambda: fuzzy_terms(clauses, vocabulary, index.analyzer).drop("distance"),
     )
-    return stack([index.known(exact.selectExpr(*_CLAUSE, "word AS term")), *expanded])
+    return stack([exact.selectExpr(*_CLAUSE, "word AS term").join(vocabulary, "term"), *expanded])
 
 
 def advanced_matches(index: TextIndex, clauses: DataFrame) -> DataFrame:
@@ -69,9 +75,10 @@ def advanced_matches(index: TextIndex, clauses: DataFrame) -> DataFrame:
     A document passes if it meets all required clauses, no prohibited one and at least one clause. A search that
     only prohibits is passed by all other documents.
     """
-    clauses = clauses.where("term != ''").withColumn("boost", F.expr("IF(presence <=> 'prohibited', 0, coalesce(boost, 1))"))
-    terms = checkpoint(clause_terms(index, clauses))
-    searches = broadcast_if_small(_search_rules(clauses, terms))
+    boost = F.expr("IF(presence <=> 'prohibited', 0, coalesce(boost, 1))")
+    clauses = clauses.where("term != ''").withColumn("boost", boost)
+    terms = QueryTerms.of(clause_terms(index, clauses))
+    searches = broadcast_if_small(_search_rules(clauses, terms.rows))
 
     hits = index.hits(terms).select(*index.keys, *_CLAUSE, "weight")
     candidates = stack([hits, _whole_corpus(index, searches.where("only_prohibits"))])

@@ -36,6 +36,16 @@ class Endpoint:
         """The same endpoint with just these record columns."""
         return replace(self, fields={column: self.fields[column] for column in columns})
 
+    @property
+    def name(self) -> str:
+        """The column of decoded responses that holds this endpoint's pages."""
+        return f"{self.provider}_{self.kind}"
+
+    @property
+    def condition(self) -> str:
+        """SQL for whether a row of the log came from this endpoint."""
+        return f"provider = '{self.provider}' AND kind = '{self.kind}'"
+
     @property
     def schema(self) -> str:
         """The DDL to decode a body with."""

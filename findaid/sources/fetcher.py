@@ -2,7 +2,8 @@
 
 The HTTP client and its credentials are the user's. A provider's requests are dealt to as many tasks (*lanes*) as
 it allows connections, and each lane keeps its own pace, so the total rate is bounded on a cluster of any size.
-A lost lane is sent again, but only one run of it is ever stored. Leave `spark.speculation` off for this job.
+Requests go out in waves, each appended to the log before the next begins. So a lost executor or a stopped job
+repeats at most one wave, and only one run of it is ever stored. Leave `spark.speculation` off for this job.
 """
 
 import time
@@ -16,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from findaid.operators.ordering import ranked
-from findaid.sources.workspace import checkpoint
+from findaid.sources.tables import SCHEMAS
+from findaid.sources.workspace import checkpoint, checkpoint_with
 
 
 class Request(NamedTuple):
@@ -52,15 +55,26 @@ class Policy:
     first_backoff: float = 2.0
 
 
+# At one request a second, a lane gets through a wave in a little over an hour.
+REQUESTS_PER_WAVE = 4_000
+
 _ROWS_PER_BATCH = 100
 _ATTEMPT = pa.schema(
-    [(name, pa.string()) for name in Request._fields]
-    + [("status_code", pa.int32()), ("body", pa.string()), ("fetched_at", pa.timestamp("us", "UTC")), ("attempt", pa.int32())]
+    {
+        **dict.fromkeys(Request._fields, pa.string()),
+        "status_code": pa.int32(),
+        "body": pa.string(),
+        "fetched_at": pa.timestamp("us", "UTC"),
+        "attempt": pa.int32(),
+    }
 )
 
 
 def paced_attempts(
-    requests: Iterable[Request], client: Client, policies: Mapping[str, Policy], sleep: Callable[[float], None] = time.sleep
+    requests: Iterable[Request],
+    client: Client,
+    policies: Mapping[str, Policy],
+    sleep: Callable[[float], None] = time.sleep,
 ) -> Iterator[dict[str, Any]]:
     """One lane's attempts in turn. Timeouts, throttling and server errors are retried after a doubling wait."""
     wait = 0.0
@@ -72,7 +86,8 @@ def paced_attempts(
                 status, body = client(request)
             except OSError:
                 status, body = None, None
-            yield {**request._asdict(), "status_code": status, "body": body, "fetched_at": datetime.now(UTC), "attempt": attempt}
+            outcome = {"status_code": status, "body": body, "fetched_at": datetime.now(UTC), "attempt": attempt}
+            yield request._asdict() | outcome
             passing_trouble = status is None or status == 429 or status >= 500
             wait = max(policy.pause, policy.first_backoff * 2**attempt if passing_trouble else 0)
             if not passing_trouble:
@@ -86,23 +101,32 @@ def send_requests(requests: DataFrame, connect: Callable[[], Client], policies:
     """
     lane, lanes = F.lit(0), 1
     for provider, policy in policies.items():
-        lane = F.when(F.col("provider") == provider, F.pmod(F.hash("request_key"), policy.lanes) + lanes).otherwise(lane)
+        own_lane = F.pmod(F.hash("request_key"), policy.lanes) + lanes
+        lane = F.when(F.col("provider") == provider, own_lane).otherwise(lane)
         lanes += policy.lanes
 
     def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        attempts = paced_attempts((Request(**row) for batch in batches for row in batch.to_pylist()), connect(), policies)
+        queue = (Request(**row) for batch in batches for row in batch.to_pylist())
+        attempts = paced_attempts(queue, connect(), policies)
         while rows := list(islice(attempts, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, _ATTEMPT)
 
-    dealt = requests.withColumn("url", F.coalesce("url", "request_key")).select(*Request._fields).repartitionById(lanes, lane)
+    addressed = requests.withColumn("url", F.coalesce("url", "request_key"))
+    dealt = addressed.select(*Request._fields).repartitionById(lanes, lane)
     # Stored at once, so that no later step can send anything again by recomputing it.
     return checkpoint(dealt.mapInArrow(run_lane, from_arrow_schema(_ATTEMPT)))
 
 
-def append_to_log(attempts: DataFrame, responses: DataFrame, log_path: str) -> DataFrame:
-    """Number attempts by time after the last `seq` of `responses`, append them to the log, and return them."""
-    last_seq = responses.selectExpr("coalesce(max(seq), 0)").first()[0]
-    numbered = ranked(attempts, ["fetched_at", "provider", "request_key", "attempt"])
-    rows = numbered.withColumn("seq", F.col("rank") + last_seq).select(*responses.columns)
-    rows.write.parquet(log_path, mode="append")
-    return rows
+def fetch_into_log(
+    requests: DataFrame, connect: Callable[[], Client], policies: Mapping[str, Policy], log_path: str, last_seq: int
+) -> DataFrame:
+    """Send all requests, append the attempts to the log numbered by time after `last_seq`, and return those rows."""
+    requests, plan = checkpoint_with(requests, size="count(*)")
+    waves = plan["size"] // (REQUESTS_PER_WAVE * max((policy.lanes for policy in policies.values()), default=1)) + 1
+    schema, next_seq = StructType.fromDDL(SCHEMAS["responses"]), last_seq + 1
+    for wave in range(waves):
+        attempts = send_requests(requests.where(F.pmod(F.xxhash64("request_key"), waves) == wave), connect, policies)
+        numbered = ranked(attempts, ["fetched_at", "provider", "request_key", "attempt"])
+        numbered.withColumn("seq", F.col("rank") - 1 + next_seq).select(schema.names).write.parquet(log_path, "append")
+        next_seq += attempts.count()
+    return requests.sparkSession.read.schema(schema).parquet(log_path).where(F.col("seq") > last_seq)

@@ -1,22 +1,25 @@
 """From the response log to typed pages and flat records.
 
-A response is *usable* if its status is 200 and its whole body is a JSON object. It is *current* if it has the
-highest `seq` among the usable responses to its request. Rows with the same `seq` are copies.
+A response is *usable* if its status is 200 and its whole body is a JSON object, and *broken* if only the status
+is right. It is *current* if it has the highest `seq` among the usable responses to its request. Rows with the
+same `seq` are copies.
 
-Bodies are decoded and narrowed where they are read, so only the wanted fields are shuffled, and refetches and
-copies are reduced before the shuffle, so a request that is polled all day is no burden on any one task.
+The log is read once, for any number of endpoints. That gives *decoded* responses: the request's columns and one
+column per endpoint, which holds the page if the response came from there. Only the wanted fields are shuffled,
+and refetches and copies are reduced before the shuffle, so a request that is polled all day burdens no task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.functions.json import from_json_object, is_json_object
 from findaid.operators.relational import last_per_key, with_columns_once
 from findaid.sources.endpoints import Endpoint
-from findaid.sources.exports import write_table
+from findaid.sources.tables import read_table
+from findaid.sources.workspace import checkpoint
 
 REQUEST = ["provider", "request_key"]
-_PAGE_HEADER = ["seq", "provider", "kind", "request_key", "request_url", "facet", "after_cursor", "fetched_at"]
+_HEADER = ["seq", "provider", "kind", "request_key", "request_url", "facet", "after_cursor", "fetched_at"]
 
 
 def is_usable() -> Column:
@@ -40,60 +43,82 @@ def usable(responses: DataFrame) -> DataFrame:
     return answered(responses).where(is_json_object("body"))
 
 
-def broken(responses: DataFrame) -> DataFrame:
-    """The responses that claim success but hold no JSON object, once each."""
-    rows = answered(responses).where(~is_json_object("body"))
-    return rows.select("seq", "provider", "kind", "request_key", "fetched_at", "body").dropDuplicates(["seq"])
+def without_copies(rows: DataFrame) -> DataFrame:
+    """One row for each `seq`."""
+    return last_per_key(rows, ["seq"], ["seq"])
 
 
 def from_endpoint(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:
     """The rows that came from any of the endpoints."""
-    return responses.where(" OR ".join(f"provider = '{e.provider}' AND kind = '{e.kind}'" for e in endpoints))
+    return responses.where(_any_of(endpoints))
 
 
-def set_aside_broken(responses: DataFrame, folder: str, name: str, *endpoints: Endpoint) -> DataFrame:
-    """Write the endpoints' `broken` responses to `<folder>/broken/<name>` for a person to look into."""
-    return write_table(broken(from_endpoint(responses, *endpoints)), folder, f"broken/{name}")
+def landed_responses(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:
+    """The endpoints' usable responses, decoded, with all refetches and copies. Nothing is shuffled."""
+    return _usable_part(_decode(from_endpoint(responses, *endpoints), endpoints))
 
 
-def _decode(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:
-    """The usable rows of the endpoints' provider, each with its page in a column named after its kind."""
-    rows = answered(responses).where(f"provider = '{endpoints[0].provider}'").withColumnRenamed("url", "request_url")
-    kinds = [endpoint.kind for endpoint in endpoints]
-    bodies = {e.kind: F.when(F.expr(f"kind = '{e.kind}'"), from_json_object("body", e.schema)) for e in endpoints}
-    return (
-        with_columns_once(rows, **bodies, other_kind=~F.col("kind").isin(kinds) & is_json_object("body"))
-        .where(" OR ".join(["other_kind", *(f"{kind} IS NOT NULL" for kind in kinds)]))
-        .selectExpr(*_PAGE_HEADER, *(f"{e.page(e.kind)} AS {e.kind}" for e in endpoints))
-    )
+def current_responses(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:
+    """All current responses of the endpoints' providers, decoded."""
+    return last_per_key(_usable_part(_decode(responses, endpoints)), REQUEST, ["seq"])
 
 
-def pages_of(decoded: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """One endpoint's rows of `current_responses`, with its page columns and the list `records`."""
-    return decoded.where(f"kind = '{endpoint.kind}'").selectExpr(*_PAGE_HEADER, f"{endpoint.kind}.*")
+def read_current(spark: SparkSession, data_dir: str, *endpoints: Endpoint) -> DataFrame:
+    """The `current_responses` of a data folder's log."""
+    return current_responses(read_table(spark, data_dir, "responses"), *endpoints)
 
 
-def landed_pages(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """An endpoint's usable pages with their copies, for jobs to which a copy makes no difference. No shuffle."""
-    return pages_of(_decode(from_endpoint(responses, endpoint), endpoint), endpoint)
+def landed_and_broken(responses: DataFrame, *endpoints: Endpoint) -> tuple[DataFrame, DataFrame]:
+    """`landed_responses`, and the endpoints' broken responses with their bodies, computed now in one pass."""
+    decoded = checkpoint(_decode(from_endpoint(responses, *endpoints), endpoints))
+    return _usable_part(decoded), without_copies(_broken_part(decoded))
 
 
-def usable_pages(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """An endpoint's usable pages, refetches included and copies once."""
-    return last_per_key(landed_pages(responses, endpoint), ["seq"], ["seq"])
+def current_and_broken(responses: DataFrame, *endpoints: Endpoint) -> tuple[DataFrame, DataFrame]:
+    """`current_responses`, and the endpoints' broken responses with their bodies, computed now in one pass."""
+    keyed = _decode(responses, endpoints).selectExpr("*", "IF(usable, NULL, seq) AS broken_seq")
+    decoded = checkpoint(last_per_key(keyed, [*REQUEST, "broken_seq"], ["seq"]).drop("broken_seq"))
+    return _usable_part(decoded), from_endpoint(_broken_part(decoded), *endpoints)
 
 
-def current_responses(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:
-    """All current responses of one provider, decoded for its `endpoints`, which so share a scan and a shuffle."""
-    return last_per_key(_decode(responses, *endpoints), REQUEST, ["seq"])
+def pages_of(decoded: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """One endpoint's decoded responses, with its page columns and the list `records`."""
+    return decoded.where(f"{endpoint.name} IS NOT NULL").selectExpr(*_HEADER, f"{endpoint.name}.*")
 
 
-def current_pages(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """An endpoint's current pages."""
-    return pages_of(current_responses(responses, endpoint), endpoint)
+def landed_pages(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """An endpoint's usable pages, with all refetches and copies."""
+    return pages_of(landed_responses(responses, endpoint), endpoint)
 
 
 def records(pages: DataFrame, *page_columns: Column | str) -> DataFrame:
     """One row per non-null record, with its page's `seq`, its position `pos` in the page and any page columns."""
     exploded = pages.select("seq", *page_columns, F.expr("posexplode(records) AS (pos, record)"))
     return exploded.where("record IS NOT NULL").selectExpr("* EXCEPT (record)", "record.*")
+
+
+def _any_of(endpoints: tuple[Endpoint, ...]) -> str:
+    return " OR ".join(endpoint.condition for endpoint in endpoints)
+
+
+def _decode(responses: DataFrame, endpoints: tuple[Endpoint, ...]) -> DataFrame:
+    """The answered rows of the endpoints' providers, decoded, with `usable` and with the `body` if they aren't."""
+    providers = sorted({endpoint.provider for endpoint in endpoints})
+    rows = answered(responses).where(F.col("provider").isin(providers)).withColumnRenamed("url", "request_url")
+    parsed = {e.name: F.when(F.expr(e.condition), from_json_object("body", e.schema)) for e in endpoints}
+    other_is_valid = F.expr(f"NOT ({_any_of(endpoints)})") & is_json_object("body")
+    is_valid = " OR ".join(["other_is_valid", *(f"{name} IS NOT NULL" for name in parsed)])
+    return with_columns_once(rows, **parsed, other_is_valid=other_is_valid).selectExpr(
+        *_HEADER,
+        f"{is_valid} AS usable",
+        f"IF({is_valid}, NULL, body) AS body",
+        *(f"IF({e.name} IS NULL, NULL, {e.page(e.name)}) AS {e.name}" for e in endpoints),
+    )
+
+
+def _usable_part(decoded: DataFrame) -> DataFrame:
+    return decoded.where("usable").drop("usable", "body")
+
+
+def _broken_part(decoded: DataFrame) -> DataFrame:
+    return decoded.where("NOT usable").selectExpr("seq", "provider", "kind", "request_key", "fetched_at", "body")

@@ -5,28 +5,34 @@ landed since; with `every`, it keeps following the log at that interval.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from findaid.functions.urls import last_segment
 from findaid.operators import providers
 from findaid.operators.providers import ARRIVAL
-from findaid.operators.relational import broadcast_if_small, first_per_key, last_per_key, with_columns_once
+from findaid.operators.relational import broadcast_if_small, first_per_key, last_per_key, net_totals
 from findaid.search.analyzer import Analyzer
+from findaid.search.keyword import holding_all_terms
 from findaid.session import together
 from findaid.sources.endpoints import REPO_SEARCH, THING_DETAIL
-from findaid.sources.responses import broken, from_endpoint, landed_pages, records
+from findaid.sources.responses import (
+    answered,
+    from_endpoint,
+    landed_and_broken,
+    landed_pages,
+    landed_responses,
+    pages_of,
+    records,
+    without_copies,
+)
 from findaid.sources.store import Change, Table
 from findaid.sources.tables import read_table
 from findaid.sources.workspace import output_folder
-from findaid.streaming.runner import follow, response_stream, without_copies
+from findaid.streaming.runner import first_arrivals, follow, response_stream
 
 LISTINGS = Table("listings", lambda rows: last_per_key(rows, ["url"], ARRIVAL))
-BROKEN = Table("broken", lambda rows: rows.dropDuplicates(["seq"]))
+BROKEN = Table("broken", without_copies)
 PAGE_TOPICS = Table("page_topics", lambda rows: last_per_key(rows, ["request_key"], ["seq"]))
-TOPIC_COUNTS = Table(
-    "topic_counts",
-    lambda rows: rows.groupBy("topic").agg(F.expr("sum(occurrences) AS occurrences")).where("occurrences != 0"),
-)
+TOPIC_COUNTS = Table("topic_counts", lambda rows: net_totals(rows, "occurrences"))
 DISCOVERIES = Table(
     "discoveries",
     lambda rows: first_per_key(rows, ["provider", "item_id"], ["first_seen_at", "seq"], sightings="sum(sightings)"),
@@ -34,44 +40,39 @@ DISCOVERIES = Table(
 ALERTS = Table("alerts", lambda rows: first_per_key(rows, ["query_id", "thing_id"], ["seq"]))
 
 
-def stream_catalog_refresh(spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def stream_catalog_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep a catalog of repositories and things in which each URL shows its newest sighting."""
+    repo = REPO_SEARCH.only("url", "description", "license", "topics")
+    thing = THING_DETAIL.only("public_url", "name", "description", "license", "tags")
+    shared = ["provider", *ARRIVAL, "name", "description", "license"]
 
     def update(batch: DataFrame, change: Change) -> None:
-        together(
-            batch.sparkSession,
-            lambda: change.merge(LISTINGS, _sightings(batch)),
-            lambda: change.append(BROKEN, broken(batch)),
-        )
+        landed, broken = landed_and_broken(batch, repo, thing)
+        repos = providers.repo_nodes(landed, "provider").withColumn("name", last_segment("url"))
+        things = records(pages_of(landed, thing), "provider").selectExpr("public_url AS url", *shared, "tags")
+        sightings = things.unionByName(repos.selectExpr("url", *shared, "topics AS tags")).where("url IS NOT NULL")
+        together(batch.sparkSession, lambda: change.merge(LISTINGS, sightings), lambda: change.append(BROKEN, broken))
 
-    stream = from_endpoint(response_stream(spark, data_dir), REPO_SEARCH, THING_DETAIL)
+    stream = answered(from_endpoint(response_stream(spark, data_dir), repo, thing))
     return follow(stream, f"{output_folder(spark, target)}/live_catalog", update, every).read(LISTINGS).drop("pos")
 
 
-def _sightings(responses: DataFrame) -> DataFrame:
-    repos = landed_pages(responses, REPO_SEARCH.only("url", "description", "license", "topics"))
-    things = landed_pages(responses, THING_DETAIL.only("public_url", "name", "description", "license", "tags"))
-    shared = ["provider", *ARRIVAL, "name", "description", "license"]
-    return (
-        records(repos, "provider")
-        .withColumn("name", last_segment("url"))
-        .selectExpr("url", *shared, "topics AS tags")
-        .unionByName(records(things, "provider").selectExpr("public_url AS url", *shared, "tags"))
-        .where("url IS NOT NULL")
-    )
-
-
-def stream_topic_counts(spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def stream_topic_counts(
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep repository topic counts live; a refetched page takes back what its older answer had added."""
 
     def update(batch: DataFrame, change: Change) -> None:
         arrived = change.merge(PAGE_TOPICS, batch)
-        keys = broadcast_if_small(arrived.select("request_key"))
-        earlier = change.store.read(PAGE_TOPICS, lambda rows: rows.join(keys, "request_key", "left_semi"), like=arrived)
-        newer = arrived.join(earlier.toDF("request_key", "old_seq", "old_topics"), "request_key", "left")
-        signed = newer.where("old_seq IS NULL OR seq > old_seq").selectExpr(
-            "stack(2, topics, 1L, old_topics, -1L) AS (topics, occurrences)"
-        )
+        earlier = arrived.limit(0)
+        if PAGE_TOPICS in change.store:
+            keys = broadcast_if_small(arrived.select("request_key"))
+            earlier = change.store.read(PAGE_TOPICS, lambda rows: rows.join(keys, "request_key", "left_semi"))
+        both = arrived.join(earlier.toDF("request_key", "old_seq", "old_topics"), "request_key", "left")
+        newer = both.where("old_seq IS NULL OR seq > old_seq")
+        signed = newer.selectExpr("stack(2, topics, 1L, old_topics, -1L) AS (topics, occurrences)")
         change.merge(TOPIC_COUNTS, signed.selectExpr("explode(topics) AS topic", "occurrences"))
 
     pages = landed_pages(response_stream(spark, data_dir), REPO_SEARCH.only("topics"))
@@ -79,31 +80,34 @@ def stream_topic_counts(spark: SparkSession, data_dir: str, target: str | None =
     return follow(stream, f"{output_folder(spark, target)}/live_topics", update, every).read(TOPIC_COUNTS)
 
 
-def stream_first_sightings(spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def stream_first_sightings(
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep a feed of when, and by which search, each item was first found, and how often since."""
 
     def update(batch: DataFrame, change: Change) -> None:
-        hits = providers.found_items(batch, "fetched_at", "facet")
-        change.merge(DISCOVERIES, hits.selectExpr("provider", "item_id", "fetched_at AS first_seen_at", "seq", "facet", "1L AS sightings"))
+        hits = providers.found_items(first_arrivals(batch, change), "fetched_at", "facet").selectExpr(
+            "provider", "item_id", "fetched_at AS first_seen_at", "seq", "facet", "1L AS sightings"
+        )
+        change.merge(DISCOVERIES, hits)
 
-    stream = without_copies(providers.search_results(response_stream(spark, data_dir), landed_pages))
-    return follow(stream, f"{output_folder(spark, target)}/discoveries", update, every).read(DISCOVERIES)
+    landed = landed_responses(response_stream(spark, data_dir), *providers.SEARCH_RESULT_INPUT)
+    store = follow(providers.search_results(landed), f"{output_folder(spark, target)}/discoveries", update, every)
+    return store.read(DISCOVERIES)
 
 
-def stream_saved_query_alerts(spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def stream_saved_query_alerts(
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """Raise one alert for each saved keyword query and thing whose description holds all of the query's terms."""
     analyzer = Analyzer.load(spark, data_dir)
 
     def update(batch: DataFrame, change: Change) -> None:
-        saved = read_table(batch.sparkSession, data_dir, "keyword_queries")
-        queries = with_columns_once(saved, wanted=analyzer.term_counts("query_text")["term"])
-        # A match holds every term, so it is enough to meet each query under one: the longest, as likeliest to be rare.
-        anchored = queries.selectExpr("query_id", "wanted", "array_max(transform(wanted, term -> struct(length(term), term))).term")
-        texts = with_columns_once(batch, held=analyzer.term_counts("description")["term"])
-        candidates = texts.selectExpr("*", "explode(held) AS term").join(broadcast_if_small(anchored.toDF("query_id", "wanted", "term")), "term")
-        matches = candidates.where("forall(wanted, one -> array_contains(held, one))")
+        # A polled thing mostly comes back unchanged, and only the first response with a text can raise its alert.
+        texts = first_per_key(batch, ["thing_id", "description"], ["seq"])
+        matches = holding_all_terms(texts, analyzer, read_table(batch.sparkSession, data_dir, "keyword_queries"))
         change.merge(ALERTS, matches.select("query_id", "thing_id", "seq", "fetched_at", "public_url"))
 
-    details = landed_pages(response_stream(spark, data_dir), THING_DETAIL.only("thing_id", "public_url", "description"))
-    stream = providers.things(details, "fetched_at")
+    detail = THING_DETAIL.only("thing_id", "public_url", "description")
+    stream = providers.thing_details(landed_responses(response_stream(spark, data_dir), detail), "fetched_at")
     return follow(stream, f"{output_folder(spark, target)}/alerts", update, every).read(ALERTS)

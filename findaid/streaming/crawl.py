@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from findaid.functions.times import MICROSECOND, period_start
 from findaid.functions.urls import strip_query
-from findaid.operators import providers, sessions
 from findaid.operators.ordering import OrderedGroups
-from findaid.operators.relational import broadcast_if_small, first_per_key, stack, with_columns_once
+from findaid.operators.relational import broadcast_if_small, first_per_key, stack
 from findaid.session import together
 from findaid.sources.endpoints import THING_DETAIL, THING_SEARCH
-from findaid.sources.responses import from_endpoint, is_usable, landed_pages, usable
+from findaid.sources.responses import is_usable, landed_responses
 from findaid.sources.store import Change, Table
 from findaid.sources.workspace import checkpoint_with, output_folder
-from findaid.streaming.runner import follow, response_stream, without_copies
+from findaid.streaming.runner import first_arrivals, follow, response_stream
+from findaid.streaming.sessions import SessionTracker
 
 SESSION_GAP = timedelta(minutes=30)
 DETAIL_PATIENCE = timedelta(hours=1)
@@ -35,30 +35,38 @@ _OUTCOMES = {
 
 HOURLY_HEALTH = Table(
     "hourly_health",
-    lambda rows: rows.groupBy("provider", "hour_start").agg(*(F.expr(f"sum({name}) AS {name}") for name in _OUTCOMES)),
+    lambda rows: rows.groupBy("provider", "hour_start").agg(*(F.sum(name).alias(name) for name in _OUTCOMES)),
 )
-DETAILS = Table("details", DataFrame.distinct)
+DETAILS = Table("details", lambda rows: rows.distinct())
 HITS = Table("hits", lambda rows: first_per_key(rows, ["seq", "pos"], ["detail IS NULL", "detail"]))
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """Count each provider's good, broken, throttled, lost and failed answers by the hour."""
 
     def update(batch: DataFrame, change: Change) -> None:
         flags = (f"bigint({condition}) AS {name}" for name, condition in _OUTCOMES.items())
-        change.merge(HOURLY_HEALTH, batch.selectExpr("provider", "hour_start", *flags))
+        change.merge(HOURLY_HEALTH, first_arrivals(batch, change).selectExpr("provider", "hour_start", *flags))
 
-    hour_start = period_start("fetched_at", timedelta(hours=1)).alias("hour_start")
-    attempts = response_stream(spark, data_dir).select("seq", "provider", hour_start, "status_code", is_usable().alias("ok"))
-    return follow(without_copies(attempts), f"{output_folder(spark, target)}/fetch_health", update, every).read(HOURLY_HEALTH)
+    hour = period_start("fetched_at", timedelta(hours=1)).alias("hour_start")
+    attempts = response_stream(spark, data_dir).select("seq", "provider", hour, "status_code", is_usable().alias("ok"))
+    return follow(attempts, f"{output_folder(spark, target)}/fetch_health", update, every).read(HOURLY_HEALTH)
 
 
-def stream_crawl_sessions(spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def stream_crawl_sessions(
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """Group each saved search's requests into runs that half an hour of silence ends, and show how each ended."""
+    tracker = SessionTracker(["provider", "facet"], SESSION_GAP)
+
+    def update(batch: DataFrame, change: Change) -> None:
+        tracker.update(first_arrivals(batch, change), change)
+
     searches = response_stream(spark, data_dir).where("kind = 'search' AND facet IS NOT NULL")
     attempts = searches.select("seq", "provider", "facet", "request_key", "fetched_at", is_usable().alias("ok"))
-    tracker = sessions.SessionTracker(["provider", "facet"], SESSION_GAP)
-    store = follow(without_copies(attempts), f"{output_folder(spark, target)}/crawl_sessions", tracker.update, every)
+    store = follow(attempts, f"{output_folder(spark, target)}/crawl_sessions", update, every)
     return store.read(tracker.sessions).selectExpr(
         "provider",
         "facet",
@@ -70,15 +78,21 @@ def stream_crawl_sessions(spark: SparkSession, data_dir: str, target: str | None
     )
 
 
-def stream_hit_detail_match(spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def stream_hit_detail_match(
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """Match every thing search hit with the first detail fetched within the hour after it, if there is one."""
-    responses = response_stream(spark, data_dir)
-    event = [strip_query("url").alias("url"), F.expr("unix_micros(fetched_at) AS at"), "seq"]
-    hits = providers.things(landed_pages(responses, THING_SEARCH.only("thing_id", "url")), "fetched_at")
-    details = usable(from_endpoint(responses, THING_DETAIL))
-    stream = stack([hits.where("url IS NOT NULL").select(*event, "pos", "thing_id"), details.select(*event)])
-    store = follow(stream, f"{output_folder(spark, target)}/hit_details", _match_details, every)
-    return store.read(HITS).selectExpr("seq", "pos", "thing_id", "detail.seq AS detail_seq", "detail.at - at AS wait_micros")
+    search, detail = THING_SEARCH.only("thing_id", "url"), THING_DETAIL.only("thing_id")
+    # One event per hit, and one without a position per detail.
+    events = (
+        landed_responses(response_stream(spark, data_dir), search, detail)
+        .selectExpr("*", f"posexplode_outer({search.name}.records) AS (pos, hit)")
+        .where("kind = 'detail' OR hit.thing_id IS NOT NULL AND hit.url IS NOT NULL")
+        .withColumn("url", strip_query(F.coalesce("hit.url", "request_url")))
+        .selectExpr("url", "unix_micros(fetched_at) AS at", "seq", "pos", "hit.thing_id")
+    )
+    hits = follow(events, f"{output_folder(spark, target)}/hit_details", _match_details, every).read(HITS)
+    return hits.selectExpr("seq", "pos", "thing_id", "detail.seq AS detail_seq", "detail.at - at AS wait_micros")
 
 
 def _match_details(batch: DataFrame, change: Change) -> None:
@@ -87,7 +101,7 @@ def _match_details(batch: DataFrame, change: Change) -> None:
     A join would pair every hit of a popular thing with every one of its details.
     """
     patience = DETAIL_PATIENCE // MICROSECOND
-    events, span = checkpoint_with(batch, first="coalesce(min(at), 0)", last="coalesce(max(at), 0)")
+    events, span = checkpoint_with(batch.distinct(), first="coalesce(min(at), 0)", last="coalesce(max(at), 0)")
     new_details = events.where("pos IS NULL").select("url", "at", "seq")
     if HITS in change.store:
         urls = broadcast_if_small(events.select("url").distinct())
@@ -101,8 +115,5 @@ def _match_details(batch: DataFrame, change: Change) -> None:
     # Backwards in time, the detail last passed is the next one; at equal times details come first, lowest seq last.
     backwards = OrderedGroups.of(events, ["url"], [F.desc("at"), "pos", F.desc("seq")])
     hits = backwards.with_previous("detail", "IF(pos IS NULL, struct(at, seq), NULL)").rows.where("pos IS NOT NULL")
-    together(
-        batch.sparkSession,
-        lambda: change.merge(HITS, hits.withColumn("detail", F.expr(f"IF(detail.at - at <= {patience}, detail, NULL)"))),
-        lambda: change.merge(DETAILS, new_details),
-    )
+    matched = hits.withColumn("detail", F.expr(f"IF(detail.at - at <= {patience}, detail, NULL)"))
+    together(batch.sparkSession, lambda: change.merge(HITS, matched), lambda: change.append(DETAILS, new_details))

@@ -1,33 +1,45 @@
-"""Applying a stream to a store, every micro-batch exactly once."""
+"""Applying a stream to a store, every micro-batch exactly once.
+
+Rows may be late by any amount and still count, which rules out watermarks. So that state doesn't pile up in the
+executors, it is kept in the store's tables, of which a batch reads only the part it can affect.
+"""
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from findaid.sources import files
-from findaid.sources.store import Change, Store
+from findaid.sources.responses import without_copies
+from findaid.sources.store import Change, Store, Table
 from findaid.sources.tables import SCHEMAS, table_path
-from findaid.sources.workspace import short_lived_checkpoints
+from findaid.sources.workspace import checkpoint_with, short_lived_checkpoints
 
 Update = Callable[[DataFrame, Change], None]
 
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_BATCH = 256 * 2**30
 
+SEEN = Table("seen")
+
 
 def response_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response log as a stream of the files that land in it."""
     path = table_path(data_dir, "responses")
     if files.is_file(spark, path):
         # The file source takes folders and patterns but no plain file, so name it by a pattern with one match.
-        path = re.sub(r"(.)$", r"[\1]", path)
+        path = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(SCHEMAS["responses"]).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)
 
 
-def without_copies(stream: DataFrame) -> DataFrame:
-    """Each `seq` once, however far apart its copies land. A watermark would drop late rows, so there is none."""
-    return stream.dropDuplicates(["seq"])
+def first_arrivals(batch: DataFrame, change: Change) -> DataFrame:
+    """The batch's rows whose `seq` no earlier batch had, once each, for updates that would count a copy twice."""
+    rows, span = checkpoint_with(without_copies(batch), first="min(seq)", last="max(seq)")
+    if SEEN in change.store:
+        seen = change.store.read(SEEN).where(F.col("seq").between(span["first"], span["last"]))
+        rows = rows.join(seen, "seq", "left_anti")
+    change.append(SEEN, rows.select("seq"))
+    return rows
 
 
 def follow(stream: DataFrame, path: str, update: Update, every: str | None = None) -> Store:
@@ -41,19 +53,20 @@ def follow(stream: DataFrame, path: str, update: Update, every: str | None = Non
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, path)
-        if batch_id <= store.notes.get("batch_id", -1):
-            # Stateful operators upstream save their state only if the batch is run.
-            batch.write.format("noop").mode("append").save()
-            return
-        with short_lived_checkpoints(batch.sparkSession), store.change(batch_id=batch_id) as change:
-            update(batch, change)
+        if batch_id > store.notes.get("batch_id", -1):
+            with short_lived_checkpoints(batch.sparkSession), store.change(batch_id=batch_id) as change:
+                update(batch, change)
 
+    spark = stream.sparkSession
+    if "batch_id" in Store(spark, path).notes and not files.exists(spark, f"{path}/progress"):
+        raise FileNotFoundError(f"{path}/progress is gone, so new batches can't be told from old ones.")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{path}/progress")
     writer.trigger(**trigger).start().awaitTermination()
 
-    store = Store(stream.sparkSession, path)
+    store = Store(spark, path)
     if not store.version:
+        # Nothing has landed yet. An empty update creates the tables, so that they can be read.
         with store.change() as change:
-            update(stream.sparkSession.createDataFrame([], stream.schema), change)
+            update(spark.createDataFrame([], stream.schema), change)
     return store

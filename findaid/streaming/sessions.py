@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findaid.functions.times import MICROSECOND
-from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, lookup
+from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, broadcast_if_small, lookup
 from findaid.sources.store import Change, Store, Table
 from findaid.sources.workspace import checkpoint_with
 
@@ -48,16 +48,20 @@ class SessionTracker:
 
     def _reopened_visits(self, store: Store, new_visits: DataFrame) -> DataFrame:
         """The stored visits of each key from the first session that its new visits can extend."""
-        earliest = new_visits.groupBy(*self.keys).agg(F.expr("min(started) AS earliest"))
-        reachable = store.read(self.sessions, lambda rows: rows.join(earliest, self.keys).where(f"ended > earliest - {self.gap}"))
-        reopened, extent = checkpoint_with(
-            reachable.groupBy(*self.keys).agg(F.expr("min(started) AS since")), since="min(since)", bytes=ROW_BYTES
-        )
-        reopened = broadcast_below_limit(reopened, extent["bytes"])
-        return store.read(
-            self.visits,
-            lambda rows: rows.where(F.col("started") >= F.lit(extent["since"])).join(reopened, self.keys).where("started >= since").drop("since"),
-        )
+        earliest = broadcast_if_small(new_visits.groupBy(*self.keys).agg(F.expr("min(started) AS earliest")))
+
+        def within_reach(sessions: DataFrame) -> DataFrame:
+            return sessions.join(earliest, self.keys).where(f"ended > earliest - {self.gap}").drop("earliest")
+
+        starts = store.read(self.sessions, within_reach).groupBy(*self.keys).agg(F.expr("min(started) AS since"))
+        starts, extent = checkpoint_with(starts, since="min(since)", bytes=ROW_BYTES)
+
+        def reopened(visits: DataFrame) -> DataFrame:
+            recent = visits.where(F.col("started") >= F.lit(extent["since"]))
+            matched = recent.join(broadcast_below_limit(starts, extent["bytes"]), self.keys)
+            return matched.where("started >= since").drop("since")
+
+        return store.read(self.visits, reopened)
 
     def _sessions_of(self, visits: DataFrame) -> DataFrame:
         in_time = f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY slot)"
@@ -81,4 +85,5 @@ class SessionTracker:
         covered_until = f"""max(ended) OVER (
             PARTITION BY {", ".join(self.keys)} ORDER BY started, attempts DESC
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-        return sessions.selectExpr("*", f"started <= {covered_until} AS absorbed").where("absorbed IS NOT TRUE").drop("absorbed")
+        marked = sessions.selectExpr("*", f"started <= {covered_until} AS absorbed")
+        return marked.where("absorbed IS NOT TRUE").drop("absorbed")

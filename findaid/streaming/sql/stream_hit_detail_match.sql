@@ -1,4 +1,5 @@
-SELECT hit.seq, pos, thing_id, detail.seq AS detail_seq, epoch_us(detail.fetched_at) - epoch_us(hit.fetched_at) AS wait_micros
+SELECT hit.seq, pos, thing_id, detail.seq AS detail_seq,
+    epoch_us(detail.fetched_at) - epoch_us(hit.fetched_at) AS wait_micros
 FROM thing_sightings AS hit
 LEFT JOIN (SELECT * FROM usable_responses WHERE provider = 'things' AND kind = 'detail') AS detail
     ON split_part(detail.url, '?', 1) = split_part(hit.url, '?', 1)

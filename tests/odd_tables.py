@@ -8,6 +8,7 @@ import random
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
+PROVIDERS = ["repos", "patterns", "things"]
 START = datetime(2026, 3, 1, 22, tzinfo=UTC)
 DAYS = [date(2026, 2, day) for day in (20, 21, 25)]
 WORDS = """hat Hats bottle bottles BOTTLE, grip grips easy_grip 3D-printed (v2.1) 50% café café naïve Größe the and
@@ -28,7 +29,7 @@ class OddTables:
     def all(self) -> dict[str, list[dict]]:
         return {
             "responses": self.responses(),
-            "crawl_facets": [self.facet(provider, n) for provider in ("repos", "patterns", "things") for n in range(1, 5)],
+            "crawl_facets": [self.facet(provider, number) for provider in PROVIDERS for number in range(1, 5)],
             "listings": self.numbered("row_id", self.listing, 70),
             "repo_snapshots": self.numbered("row_id", self.repo_snapshot, 70),
             "pattern_snapshots": self.numbered("row_id", self.pattern_snapshot, 40),
@@ -112,9 +113,12 @@ class OddTables:
             "languages": self.maybe({"nodes": self.tags("name")}),
             "fundingLinks": self.tags("platform", "url"),
             "object": self.maybe({"text": self.text()}),
-            "repositoryTopics": {"edges": self.some(lambda: {"node": self.maybe({"topic": {"name": self.pick(*TAGS)}})})},
+            "repositoryTopics": {"edges": self.some(self.topic_edge)},
         }
 
+    def topic_edge(self):
+        return {"node": self.maybe({"topic": {"name": self.pick(*TAGS)}})}
+
     def pattern(self):
         return {"id": self.number(25), "permalink": self.maybe(f"p-{self.number(25)}"), "name": self.text(2)}
 

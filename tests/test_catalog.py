@@ -6,9 +6,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from findaid.operators import catalog as catalog_operators
+from findaid.operators import providers
 from findaid.operators.reports import SHORT_TAG_SET
-from findaid.plans import catalog, providers, reports
+from findaid.plans import catalog, reports
 from findaid.sources.exports import read_json_lines
+from findaid.sources.responses import read_current
 from findaid.sources.store import Store
 from tests.support import assert_matches_sql, physical_plan, response, rows, write_tables
 
@@ -41,7 +43,8 @@ def test_an_export_loses_nothing_and_a_rerun_replaces_it(spark, odd_data, tmp_pa
     assert [row.asDict() for row in catalog.catalog_export(spark, data_dir, data_dir).collect()] == [expected]
     [part] = (tmp_path / "catalog").glob("*.json.gz")
     assert json.loads(gzip.decompress(part.read_bytes())) == expected
-    assert {"name": "tags", "type": "array<string>"} in json.loads((tmp_path / "catalog.schema.json").read_text())["fields"]
+    schema = json.loads((tmp_path / "catalog.schema.json").read_text())
+    assert {"name": "tags", "type": "array<string>"} in schema["fields"]
 
     part.unlink()
     with pytest.raises(ValueError, match="holds 0 rows, but 1 were written"):
@@ -54,12 +57,14 @@ def test_validation_exports_exactly_the_search_documents(spark, odd_data, tmp_pa
 
 
 def test_a_merge_is_repeatable_and_a_failed_one_leaves_the_catalog(spark, tmp_path, monkeypatch):
-    data_dir = write_tables(tmp_path, listings=[listing(1, "a"), listing(2, "b")], responses=[thing(1, "b", name=""), thing(2, "c")])
+    crawl = [thing(1, "b", name=""), thing(2, "c")]
+    data_dir = write_tables(tmp_path, listings=[listing(1, "a"), listing(2, "b")], responses=crawl)
     assert rows(catalog.catalog_upsert(spark, data_dir, data_dir), "action") == [("inserted",), ("kept",), ("updated",)]
     again = rows(catalog.catalog_upsert(spark, data_dir, data_dir))
     assert [row[:2] for row in again] == [("a", "kept"), ("b", "unchanged"), ("c", "unchanged")]
 
-    monkeypatch.setattr(catalog_operators, "merge_catalogs", lambda stored, _: stored.where(F.raise_error("url").isNull()))
+    failing = F.raise_error("url").isNull()
+    monkeypatch.setattr(catalog_operators, "merge_catalogs", lambda stored, _: stored.where(failing))
     with pytest.raises(PySparkException):
         catalog.catalog_upsert(spark, data_dir, data_dir)
     assert rows(Store(spark, f"{data_dir}/stored_catalog").read(catalog.CATALOG)) == again
@@ -72,7 +77,8 @@ def test_user_providers_are_stacked_by_name_for_every_finalizer(spark):
         "forum": lambda: spark.sql("SELECT 3 AS votes, 'v' AS url"),
     }
     seen = []
-    stacked = catalog.combine_providers(spark, "", providers=sources, finalizers=[lambda table: seen.append(rows(table))] * 2)
+    finalizers = [lambda table: seen.append(rows(table))] * 2
+    stacked = catalog.combine_providers(spark, "", providers=sources, finalizers=finalizers)
     assert rows(stacked, "provider", "url", "votes") == [("forum", "v", 3), ("shop", "u", None)]
     assert seen == [rows(stacked)] * 2
 
@@ -85,7 +91,7 @@ def test_pairs_of_very_long_tag_lists_are_complete(spark, tmp_path):
 
 
 def test_hits_and_details_share_one_filtered_scan(spark, odd_data):
-    table = providers.thing_compact(spark, odd_data)
+    table = providers.thing_table(read_current(spark, odd_data, *providers.THING_TABLE_INPUT))
     table.collect()
     assert physical_plan(table).count("FileScan") == 1
     assert "EqualTo(status_code,200)" in physical_plan(table)

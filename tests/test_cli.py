@@ -15,7 +15,7 @@ def shared_session(spark, monkeypatch):
 
 def test_options_follow_a_jobs_parameters():
     parser = cli.build_parser()
-    search = parser.parse_args(["snapshot-keyword-search", "in", "--query", "a'b", "--day", "2026-02-21", "--include-things"])
+    search = parser.parse_args("snapshot-keyword-search in --query a'b --day 2026-02-21 --include-things".split())
     assert search.job is keyword_search.snapshot_keyword_search
     assert (search.data_dir, search.query, search.day, search.include_things) == ("in", "a'b", date(2026, 2, 21), True)
     assert parser.parse_args(["fetch-pending-requests", "in", "--connect", "pathlib:Path"]).connect is Path

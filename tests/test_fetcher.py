@@ -1,6 +1,7 @@
 import json
 
 from findaid.plans import crawl
+from findaid.sources import fetcher
 from findaid.sources.fetcher import Answer, Policy, Request, paced_attempts
 from findaid.sources.tables import read_table
 from tests.support import response, rows, write_tables
@@ -17,12 +18,30 @@ def test_a_lane_keeps_its_pace_and_backs_off():
 
     waits = []
     requests = [Request("things", "detail", key, key, None, None) for key in script]
-    attempts = paced_attempts(requests, client, {"things": Policy(pause=0.5, max_attempts=3, first_backoff=2)}, waits.append)
+    policies = {"things": Policy(pause=0.5, max_attempts=3, first_backoff=2)}
+    attempts = paced_attempts(requests, client, policies, sleep=waits.append)
 
     assert [attempt["status_code"] for attempt in attempts] == [None, 429, 200, 404, 500, 503, 500, 200]
     assert waits == [0, 2, 4, 0.5, 0.5, 2, 4, 8]
 
 
+def test_finished_waves_stay_in_the_log_when_a_later_one_fails(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fetcher, "REQUESTS_PER_WAVE", 20)
+    log_path = tmp_path / "responses.parquet"
+    columns = ["'things'", "'detail'", "string(id)", "string(id)", "string(NULL)", "string(NULL)"]
+    requests = spark.range(30).selectExpr(*columns).toDF(*Request._fields)
+
+    def connect():
+        if log_path.exists():
+            raise RuntimeError("The made-up provider has gone away.")
+        return lambda request: Answer(200, "{}")
+
+    with pytest.raises(Exception, match="has gone away"):
+        fetcher.fetch_into_log(requests, connect, {"things": Policy(pause=0)}, str(log_path), last_seq=100)
+    logged = [seq for (seq,) in rows(read_table(spark, str(tmp_path), "responses"), "seq")]
+    assert 0 < len(logged) < 30 and logged == list(range(101, 101 + len(logged)))
+
+
 def test_repeated_steps_finish_a_crawl(spark, tmp_path):
     def connect():
         # Made-up providers: two pages of repositories, and one page of things with a single hit.
@@ -35,7 +54,8 @@ def test_repeated_steps_finish_a_crawl(spark, tmp_path):
 
         return client
 
-    params = [{"name": name, "value": value} for name, value in {"per_page": "30", "page": "1", "type": "thing"}.items()]
+    first_page = {"per_page": "30", "page": "1", "type": "thing"}
+    params = [{"name": name, "value": value} for name, value in first_page.items()]
     facets = [
         {"facet": "topic:grip", "provider": "repos", "base_url": "https://api.example/graphql"},
         {"facet": "grip", "provider": "things", "base_url": "https://api.example/grip", "params": params},

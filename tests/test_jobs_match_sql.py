@@ -14,7 +14,7 @@ EXACT_JOBS = {job.__name__: job for job in jobs().values() if job.__name__ in ST
 @pytest.fixture(scope="module")
 def comparisons(request, spark, odd_data, empty_data, sample_root):
     """The selected comparisons, run several at a time: on tiny tables a job mostly waits for Spark's planning."""
-    folders = {"odd": odd_data, "empty": empty_data, "sample": str(sample_root / "sf0.001")}
+    folders = {"odd": odd_data, "empty": empty_data, "sample": str(sample_root / "sf0.01")}
 
     def compare(name, tables):
         assert_matches_sql(EXACT_JOBS[name](spark, folders[tables]), name, folders[tables])

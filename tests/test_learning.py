@@ -35,7 +35,8 @@ def made_up_catalog():
     listings += [{**listings[0], "url": f"copy {number}"} for number in range(30)]
     listings += [{"url": "bare"}, {"url": "blank", "description": " "}, {"url": "alone", "description": "unheard"}]
     listings += [{"url": None, "description": "babk"}, {"url": "u1", "description": "a later row"}]
-    labels += [{"url": "u2", "is_assistive": None, "holdout": False}, {"url": "gone", "is_assistive": True, "holdout": True}]
+    labels.append({"url": "u2", "is_assistive": None, "holdout": False})
+    labels.append({"url": "gone", "is_assistive": True, "holdout": True})
     return {
         "listings": [{"row_id": number, "provider": "things", **row} for number, row in enumerate(listings)],
         "listing_labels": [{"label_id": number, **row} for number, row in enumerate(labels)],
@@ -89,7 +90,7 @@ def test_a_search_that_starts_too_narrow_widens_until_it_passes(spark, made_up,
 
 
 def test_related_terms_share_their_subject(spark, made_up):
-    pairs = [pair for pair in rows(discovery.related_terms(spark, made_up), "term", "related_term") if pair[0][0] != "z"]
+    pairs = rows(discovery.related_terms(spark, made_up).where("term NOT LIKE 'z%'"), "term", "related_term")
     assert len({term for term, _ in pairs}) >= 0.9 * 12 * 18
     assert all(term != other for term, other in pairs)
     assert np.mean([term[0] == other[0] for term, other in pairs]) >= 0.9
@@ -116,10 +117,12 @@ def test_the_classifier_ranks_held_out_listings_well(spark, data_dir, tmp_path):
         FROM (SELECT DISTINCT url FROM listings WHERE url IS NOT NULL) LEFT JOIN (
             SELECT DISTINCT ON (url) * FROM listing_labels WHERE is_assistive IS NOT NULL ORDER BY label_id DESC
         ) USING (url)"""
-    assert Counter(row[:3] for row in scored) == Counter(tuple(row.values()) for row in run_sql(expected, data_dir).to_pylist())
+    verdicts = [tuple(row.values()) for row in run_sql(expected, data_dir).to_pylist()]
+    assert Counter(row[:3] for row in scored) == Counter(verdicts)
     assert all(0 <= row.probability <= 1 and row.predicted == (row.probability >= 0.5) for row in scored)
 
-    yes, no = ([row.probability for row in scored if row.subset == "test" and row.label == label] for label in (True, False))
+    yes = [row.probability for row in scored if row.subset == "test" and row.label]
+    no = [row.probability for row in scored if row.subset == "test" and not row.label]
     area = np.mean([(a > b) + (a == b) / 2 for a, b in product(yes, no)])
     assert area >= 0.72
     reported = json.loads((tmp_path / "assistive_classifier" / "quality.json").read_text())
@@ -140,7 +143,8 @@ def test_suggested_tags_beat_the_most_common_ones(spark, data_dir, tmp_path):
     candidates = sorted(uses, key=lambda tag: (-uses[tag], tag))[:100]
 
     asking = {url: "test" if url in test else "untagged" for url in tags if url in test or not tags[url]}
-    assert sorted(rows(suggestions, "url", "subset", "rank")) == [(*row, n) for row in sorted(asking.items()) for n in (1, 2, 3)]
+    three_each = [(url, subset, rank) for url, subset in sorted(asking.items()) for rank in (1, 2, 3)]
+    assert rows(suggestions, "url", "subset", "rank") == three_each
     offered = set(rows(suggestions, "url", "tag"))
     assert len(offered) == 3 * len(asking) and {tag for _, tag in offered} <= set(candidates)
     hits = len({url for url, tag in offered if tag in tags[url]})
@@ -155,7 +159,8 @@ def test_held_out_verdicts_do_not_reach_the_classifier(spark, made_up, tmp_path)
     tables = made_up_catalog()
     for label in tables["listing_labels"]:
         label["is_assistive"] = label["holdout"] or label["is_assistive"]
-    first, second = (discovery.assistive_classifier(spark, data) for data in (made_up, write_tables(tmp_path, **tables)))
+    altered = write_tables(tmp_path, **tables)
+    first, second = (discovery.assistive_classifier(spark, data_dir) for data_dir in (made_up, altered))
     assert dict(rows(first, "url", "probability")) == pytest.approx(dict(rows(second, "url", "probability")))
 
 

@@ -1,5 +1,6 @@
 import json
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import product
 from random import Random
 
@@ -11,7 +12,7 @@ from tests.support import assert_matches_sql, data_files, response, rows, write_
 
 def land(path, *lines):
     path.parent.mkdir(exist_ok=True)
-    texts = (line if isinstance(line, str) else json.dumps(line, default=lambda time: time.isoformat()) for line in lines)
+    texts = (line if isinstance(line, str) else json.dumps(line, default=datetime.isoformat) for line in lines)
     path.write_text("\n".join(texts))
 
 
@@ -74,7 +75,8 @@ def test_size_quantiles_are_within_half_a_percentage_point(spark, tmp_path):
     sizes = {"search": [int(chance.paretovariate(2) * 300) for _ in range(20_000)], "detail": [9]}
     bodies = [(kind, "{}".ljust(size)) for kind in sizes for size in sizes[kind]] + [("detail", "not usable")]
     log = [response(seq, f"things {kind}", body) for seq, (kind, body) in enumerate(bodies)]
-    result = response_log.approx_body_size_quantiles(spark, write_tables(tmp_path, responses=log + log[:1] * 9_000)).collect()
+    data_dir = write_tables(tmp_path, responses=log + log[:1] * 9_000)
+    result = response_log.approx_body_size_quantiles(spark, data_dir).collect()
 
     assert sorted((row.kind, row.percent) for row in result) == list(product(sorted(sizes), (50, 90, 99)))
     for row in result:
@@ -91,7 +93,8 @@ def test_reach_is_estimated_from_stored_days_without_their_responses(spark, tmp_
         found[day] = [item for page in pages for item in page]
         bodies = ({"hits": [None, {}, *({"id": item} for item in page)]} for page in pages)
         log = [response(1000 * day + number, "things search", body, 24 * day) for number, body in enumerate(bodies)]
-        reach = response_log.approx_crawl_reach(spark, write_tables(tmp_path / str(day), responses=log * 2), str(tmp_path))
+        only_this_day = write_tables(tmp_path / str(day), responses=log * 2)
+        reach = response_log.approx_crawl_reach(spark, only_this_day, str(tmp_path))
 
     assert rows(reach, "provider", "hits") == [("things", 20_000)] * 2
     first, second = reach.orderBy("fetch_date").collect()
@@ -104,8 +107,10 @@ def test_frequent_words_are_found_in_a_vocabulary_larger_than_the_summary(spark,
     words = ["".join(letters) for letters in product("abcdefghijklmnopqrst", repeat=4)]
     tokens = chance.choices(words, [1 / rank**0.9 for rank in range(1, len(words) + 1)], k=300_000)
     readmes = [" The ".join(tokens[start::50]) for start in range(50)] + [None, "", "123"]
-    data_dir = write_tables(tmp_path, repo_snapshots=[{"readme": text} for text in readmes], stop_words=[{"word": "the"}])
-    reported, exact, total = keyword_search.approx_frequent_words(spark, data_dir).collect(), Counter(tokens), len(tokens)
+    snapshots = [{"readme": text} for text in readmes]
+    data_dir = write_tables(tmp_path, repo_snapshots=snapshots, stop_words=[{"word": "the"}])
+    reported = keyword_search.approx_frequent_words(spark, data_dir).collect()
+    exact, total = Counter(tokens), len(tokens)
 
     assert {row.token for row in reported} >= {word for word, count in exact.items() if count >= 0.002 * total}
     for token, estimate, total_tokens in reported:
@@ -114,7 +119,8 @@ def test_frequent_words_are_found_in_a_vocabulary_larger_than_the_summary(spark,
 
 
 @pytest.mark.parametrize(
-    "job", [response_log.approx_body_size_quantiles, response_log.approx_crawl_reach, keyword_search.approx_frequent_words]
+    "job",
+    [response_log.approx_body_size_quantiles, response_log.approx_crawl_reach, keyword_search.approx_frequent_words],
 )
 def test_estimates_of_nothing_are_empty(spark, empty_data, job):
     assert job(spark, empty_data).collect() == []

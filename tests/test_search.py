@@ -40,7 +40,8 @@ def test_fuzzy_matching_misses_nothing(spark):
     found = fuzzy_matches(table(spark, word=words, edits=pa.array(edits, pa.int32())), table(spark, term=terms))
 
     pairs = product(zip(words, edits, strict=True), terms)
-    expected = [(word, most, term, distance) for (word, most), term in pairs if (distance := edit_distance(word, term)) <= most]
+    measured = [(word, most, term, edit_distance(word, term)) for (word, most), term in pairs]
+    expected = [(word, most, term, distance) for word, most, term, distance in measured if distance <= most]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
@@ -51,7 +52,8 @@ def test_wildcard_matching_misses_nothing(spark):
     found = wildcard_matches(table(spark, pattern=patterns), table(spark, term=terms))
 
     def fits(pattern, term):
-        return term.endswith(pattern.rpartition("*")[2]) and re.fullmatch(".*".join(map(re.escape, pattern.split("*"))), term)
+        runs = pattern.split("*")
+        return term.endswith(runs[-1]) and re.fullmatch(".*".join(map(re.escape, runs)), term)
 
     assert sorted(rows(found, "pattern", "term")) == sorted(pair for pair in product(patterns, terms) if fits(*pair))
 
@@ -64,17 +66,18 @@ def test_a_new_session_scores_from_the_rebuilt_index_alone(spark, tmp_path):
 
     session = spark.newSession()
     index = open_index(session, str(tmp_path))
-    scores = keyword.scores(index, keyword.one_query(session, "the HATS' hat"))
+    scores = keyword.scores(index, keyword.query_terms(keyword.one_query(session, "the HATS' hat"), index.analyzer))
     assert (index.n_docs, index.avgdl) == (5, 1.6)
     assert rows(index.documents, "id", "dl") == [(1, 3), (2, 0), (3, 1), (4, 3), (5, 1)]
     assert dict(rows(scores, "id", "score")) == pytest.approx({1: 0.419543, 5: 0.449109}, abs=1e-6)
-    assert "EqualTo(term,hat)" in physical_plan(scores)
+    assert physical_plan(scores).count("EqualTo(term,hat)") >= 2
 
 
 def test_a_refreshed_index_equals_a_fresh_one(spark, odd_data, odd_rows, tmp_path):
     daily = DailyIndex(spark, str(tmp_path), Analyzer(), "readme")
     daily.catch_up(read_table(spark, odd_data, "repo_snapshots"))
-    last_day = [row for row in odd_rows["repo_snapshots"] if row["snapshot_date"] == DAYS[-1] and row["url"] is not None]
+    with_url = [row for row in odd_rows["repo_snapshots"] if row["url"] is not None]
+    last_day = [row for row in with_url if row["snapshot_date"] == DAYS[-1]]
     texts = {row["url"]: row["readme"] for row in sorted(last_day, key=lambda row: row["row_id"])}
     fresh = index_for_now(table(spark, url=list(texts), description=list(texts.values())), ["url"], Analyzer())
 
@@ -89,8 +92,10 @@ def test_a_refreshed_index_equals_a_fresh_one(spark, odd_data, odd_rows, tmp_pat
 
 def test_a_published_index_serves_later_searches(spark, tmp_path):
     texts = {"a": "Bottles", "b": "", "c": None}
-    log = [response(seq, "things detail", {"id": 1, "public_url": url, "description": texts[url]}) for seq, url in enumerate(texts)]
-    data_dir = write_tables(tmp_path, responses=log, stop_words=[], keyword_queries=[{"query_id": 1, "query_text": "bottle"}])
+    things = [{"id": 1, "public_url": url, "description": text} for url, text in texts.items()]
+    log = [response(seq, "things detail", thing) for seq, thing in enumerate(things)]
+    queries = [{"query_id": 1, "query_text": "bottle"}]
+    data_dir = write_tables(tmp_path, responses=log, stop_words=[], keyword_queries=queries)
 
     assert rows(web_search.web_search_publish(spark, data_dir, data_dir, query="cup")) == []
     assert rows(read_json_lines(spark, data_dir, "documents")) == [("a", "Bottles"), ("b", "")]
@@ -107,7 +112,7 @@ def test_advanced_search_on_a_stored_index_without_broadcasts_or_pushdown(spark,
 
 
 def test_too_many_query_terms_only_widen_the_index(spark, odd_data, monkeypatch):
-    monkeypatch.setattr(keyword, "MAX_PUSHED_TERMS", 1)
+    monkeypatch.setattr(index_module, "MAX_PUSHED_TERMS", 1)
     assert_matches_sql(keyword_search.keyword_scores(spark, odd_data), "keyword_scores", odd_data)
 
 

@@ -55,7 +55,8 @@ def test_a_backfill_rewrites_only_days_with_late_responses(spark, tmp_path):
     untouched = data_files(second_day)
     write_tables(tmp_path, responses=[thing_page(3, 1)])
 
-    assert rows(snapshots.snapshot_backfill(spark, data_dir, data_dir)) == [(FIRST, 1, True, 1, 2), (SECOND, 0, False, 1, 1)]
+    report = snapshots.snapshot_backfill(spark, data_dir, data_dir)
+    assert rows(report) == [(FIRST, 1, True, 1, 2), (SECOND, 0, False, 1, 1)]
     snapshots.snapshot_backfill(spark, data_dir, data_dir)
     assert rows(read_table(spark, data_dir, "thing_snapshots"), "thing_id") == [(1,), (2,), (3,)]
     assert data_files(second_day) == untouched
@@ -73,7 +74,8 @@ def test_a_restart_goes_on_after_the_last_finished_day(spark, odd_rows, tmp_path
     target = tmp_path / "out"
     write_tables(tmp_path, stop_words=odd_rows["stop_words"])
     for days in (DAYS[:1], DAYS[1:]):
-        write_tables(tmp_path, repo_snapshots=[row for row in odd_rows["repo_snapshots"] if row["snapshot_date"] in days])
+        arrived = [row for row in odd_rows["repo_snapshots"] if row["snapshot_date"] in days]
+        write_tables(tmp_path, repo_snapshots=arrived)
         job(spark, str(tmp_path), str(target))
     written = data_files(target)
 
