@@ -47,8 +47,14 @@ def from_json_object(text: str, fields: str) -> Column:
         )[0]""")
 
 
-def json_type(value: Column | str) -> Column:
-    """The JSON type of a variant: null, boolean, number, string, array or object."""
-    name = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = "map('VOID', 'null', 'BOOLEAN', 'boolean', 'STRING', 'string', 'ARRAY', 'array', 'OBJECT', 'object')"
-    return F.coalesce(F.try_element_at(F.expr(names), name), F.lit("number"))
+def json_outline(text: Column | str) -> Column:
+    """Valid JSON with every string value emptied: a fraction of its size, but with all its keys and types."""
+    characters = r'(?:[^"\\]++|\\.)*+'
+    return F.regexp_replace(text, rf'("{characters}"\s*:)|("){characters}(")', "$1$2$3")
+
+
+def json_type(value: str) -> Column:
+    """The type of a value of a `json_outline` that was decoded as text, which its first character gives away."""
+    return F.expr(f"""CASE coalesce(left({value}, 1), 'n')
+        WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+        WHEN '' THEN 'string' WHEN '[' THEN 'array' WHEN '{{' THEN 'object' ELSE 'number' END""")

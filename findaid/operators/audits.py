@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from findaid.functions.json import json_type
+from findaid.functions.json import json_outline, json_type
 from findaid.functions.times import utc_date
 from findaid.operators.graph import distances
 from findaid.operators.ordering import OrderedGroups
 from findaid.operators.providers import found_items
-from findaid.operators.relational import last_per_key, lookup, splittable, stack, with_columns_once
+from findaid.operators.relational import last_per_key, lookup, splittable, stack
 from findaid.sources.endpoints import ENDPOINTS
-from findaid.sources.responses import REQUEST, from_endpoint, is_usable, records, usable
+from findaid.sources.responses import REQUEST, from_endpoint, is_usable, records, usable, without_copies
 from findaid.sources.workspace import checkpoint
 
-# Each endpoint's records as variants, so that fields which no schema declares show too.
+# Each endpoint's records as JSON texts, so that fields which no schema declares show too.
 _RAW_RECORDS = """CASE provider || ' ' || kind
-    WHEN 'repos search' THEN transform(
-        try_variant_get(payload, '$.data.search.edges', 'array<variant>'), edge -> try_variant_get(edge, '$.node'))
-    WHEN 'patterns search' THEN try_variant_get(payload, '$.patterns', 'array<variant>')
-    WHEN 'patterns detail' THEN map_values(try_variant_get(payload, '$.patterns', 'map<string, variant>'))
-    WHEN 'things search' THEN try_variant_get(payload, '$.hits', 'array<variant>')
-    WHEN 'things detail' THEN array(payload)
+    WHEN 'repos search' THEN
+        from_json(outline, 'data STRUCT<search STRUCT<edges ARRAY<STRUCT<node STRING>>>>').data.search.edges.node
+    WHEN 'patterns search' THEN from_json(outline, 'patterns ARRAY<STRING>').patterns
+    WHEN 'patterns detail' THEN map_values(from_json(outline, 'patterns MAP<STRING, STRING>').patterns)
+    WHEN 'things search' THEN from_json(outline, 'hits ARRAY<STRING>').hits
+    WHEN 'things detail' THEN array(outline)
 END"""
 
 
@@ -72,15 +72,15 @@ def with_lateness(rows: DataFrame, responses: DataFrame) -> DataFrame:
 
 def payload_fields(responses: DataFrame) -> DataFrame:
     """Every key and JSON type in the records of each endpoint, how many records have it, and from when to when."""
-    parsed = with_columns_once(usable(from_endpoint(responses, *ENDPOINTS)), payload=F.try_parse_json("body"))
-    entries = f"transform({_RAW_RECORDS}, record -> map_entries(try_cast(record AS map<string, variant>)))"
-    typed = F.transform(
-        F.flatten(F.array_compact(F.expr(entries))),
-        lambda entry: F.struct(entry["key"].alias("field"), json_type(entry["value"]).alias("json_type")),
+    outlines = usable(from_endpoint(responses, *ENDPOINTS)).select(
+        "seq", "provider", "kind", utc_date("fetched_at").alias("day"), json_outline("body").alias("outline")
     )
-    summaries = parsed.select("seq", "provider", "kind", utc_date("fetched_at").alias("day"), typed.alias("fields"))
-    fields = last_per_key(summaries, ["seq"], ["seq"]).selectExpr("provider", "kind", "day", "inline(fields)")
-    return fields.groupBy("provider", "kind", "field", "json_type").agg(
+    fields = (
+        without_copies(outlines)
+        .selectExpr("provider", "kind", "day", f"explode({_RAW_RECORDS}) AS record")
+        .selectExpr("provider", "kind", "day", "explode(from_json(record, 'MAP<STRING, STRING>')) AS (field, value)")
+    )
+    return fields.groupBy("provider", "kind", "field", json_type("value").alias("json_type")).agg(
         F.expr("count(*) AS records"), F.expr("min(day) AS first_date"), F.expr("max(day) AS last_date")
     )
 

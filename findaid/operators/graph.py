@@ -7,7 +7,7 @@ Hubs are met only by partial aggregations and by joins that adaptive execution c
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findaid.operators.relational import lookup, stack
+from findaid.operators.relational import broadcast_if_small, lookup, stack
 from findaid.session import together
 from findaid.sources.workspace import checkpoint, checkpoint_with
 
@@ -95,7 +95,7 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     ends = links.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaving, arriving)").groupBy("node")
     degrees = ends.agg(F.expr("sum(leaving) AS out_degree"), F.expr("sum(arriving) AS in_degree"))
     nodes, graph = checkpoint_with(degrees, size="count(*)")
-    moves = checkpoint(lookup(links.selectExpr("src AS node", "dst"), nodes.drop("in_degree"), ["node"]))
+    moves = broadcast_if_small(lookup(links.selectExpr("src AS node", "dst"), nodes.drop("in_degree"), ["node"]))
 
     walk = nodes.selectExpr("node", "1D AS mass", "0 AS step")
     walks, masses = [walk], [max(graph["size"], 1)]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from findaid.functions.text import one_of
 from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, lookup
 from findaid.search.analyzer import Analyzer
-from findaid.session import together
 from findaid.sources.store import Store, Table
 from findaid.sources.workspace import checkpoint, checkpoint_with, observed
 
@@ -132,15 +131,11 @@ def build_index(
     with store.change(**index_notes(analyzer, keys)) as change:
         postings = postings_of(change.replace(DOCUMENTS, analyzed), keys)
         change.notes.update(corpus.get)
-        terms = term_statistics(postings)
+        terms = change.replace(TERMS, by_term(term_statistics(postings)))
         if analyzer.profile == "web":
             weight = analyzer.weight(corpus.get["n_docs"], corpus.get["total_length"] / max(corpus.get["n_docs"], 1))
             postings = lookup(postings, terms, ["term"], "inner").select(*postings.columns, weight.alias("weight"))
-        together(
-            store.spark,
-            lambda: change.replace(POSTINGS, by_term(postings, *keys)),
-            lambda: change.replace(TERMS, by_term(terms)),
-        )
+        change.replace(POSTINGS, by_term(postings, *keys))
     return index_in(store)
 
 

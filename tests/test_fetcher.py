@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from findaid.plans import crawl
 from findaid.sources import fetcher
 from findaid.sources.fetcher import Answer, Policy, Request, paced_attempts

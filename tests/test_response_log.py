@@ -70,6 +70,15 @@ def test_each_endpoint_gets_one_schema_file(spark, odd_data, tmp_path):
     assert_matches_sql(written.select(*fields.columns), "payload_schema_infer", odd_data)
 
 
+def test_types_are_told_apart_however_values_are_spelled(spark, tmp_path):
+    hits = r"""[1, "{\"text\": 1}", [{"nested": 1}], null,
+        {"a\":" : "b\": ", "slash": "\\", "quoted": "12", "empty": "", "word": "null", "tiny": -1e-3, "none": null}]"""
+    data_dir = write_tables(tmp_path, responses=[response(1, "things search", f'{{"hits": {hits}}}')])
+    fields = dict(rows(response_log.payload_schema_infer(spark, data_dir), "field", "json_type"))
+    strings = dict.fromkeys(['a":', "slash", "quoted", "empty", "word"], "string")
+    assert fields == {**strings, "tiny": "number", "none": "null"}
+
+
 def test_size_quantiles_are_within_half_a_percentage_point(spark, tmp_path):
     chance = Random(1)
     sizes = {"search": [int(chance.paretovariate(2) * 300) for _ in range(20_000)], "detail": [9]}
