@@ -14,6 +14,8 @@ from findaid.search.analyzer import Analyzer
 
 FEATURE_BUCKETS = 2**16
 MAX_ITERATIONS = 25
+# How far a clue's weight is expected to stray from zero before any verdict is seen.
+PRIOR_VARIANCE = 5.0
 
 
 def with_verdicts(listings: DataFrame, labels: DataFrame) -> DataFrame:
@@ -31,16 +33,15 @@ def with_clues(listings: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to `clues` and `label`, with a unit Gaussian prior on the weights."""
+    """Fit a logistic regression to `clues` and `label`, with a Gaussian prior on the weights."""
     # One clueless example of each class keeps the fit defined when the verdicts are few or all alike.
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("array() AS clues", "double(id) AS target")
     rows = examples.selectExpr("clues", "double(label) AS target").unionByName(prior)
+    penalty = 1 / (PRIOR_VARIANCE * rows.count())
     stages = [
         HashingTF(inputCol="clues", outputCol="present", numFeatures=FEATURE_BUCKETS, binary=True),
         Normalizer(inputCol="present", outputCol="features"),
-        LogisticRegression(
-            labelCol="target", regParam=1 / rows.count(), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
-        ),
+        LogisticRegression(labelCol="target", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS),
     ]
     return Pipeline(stages=stages).fit(rows)
 

@@ -13,8 +13,8 @@ from findaid.sources.workspace import checkpoint, checkpoint_with
 CONTEXT_WINDOW = 4
 # The number of most telling contexts that make up a word's vector.
 CONTEXTS_PER_WORD = 40
-# Words that met less often than this are taken to have met by chance.
-MIN_MEETINGS = 2
+# A word with fewer meetings, which takes about five uses, is too rare to describe or to be described.
+MIN_MEETINGS = 40
 
 
 def tfidf_weights(index: TextIndex) -> DataFrame:
@@ -48,8 +48,8 @@ def listing_vectors(index: TextIndex) -> DataFrame:
 def word_vectors(texts: DataFrame) -> DataFrame:
     """For every stem in the lists `tokens`, the stems that stand near it more often than by chance.
 
-    A context weighs its pointwise mutual information times the logarithm of how often the two met, so that
-    chance meetings of rare words don't outweigh steady company.
+    A context weighs its t-score (Church et al., "Using Statistics in Lexical Analysis", 1991). Unlike mutual
+    information, that doesn't let one chance meeting with a rare word outweigh steady company.
     """
     words = texts.selectExpr("tokens", "posexplode(tokens) AS (place, word)")
     near = words.selectExpr("word", f"explode(slice(tokens, place + 2, {CONTEXT_WINDOW})) AS other")
@@ -59,9 +59,10 @@ def word_vectors(texts: DataFrame) -> DataFrame:
         both_ways.groupBy("id", "feature").agg(F.expr("sum(count) AS met")), total="coalesce(sum(met), 0)"
     )
     totals = checkpoint(meetings.groupBy("id").agg(F.expr("double(sum(met)) AS total")))
-    steady = lookup(meetings.where(f"met >= {MIN_MEETINGS}"), totals.toDF("id", "id_total"), ["id"])
-    weighted = lookup(steady, totals.toDF("feature", "feature_total"), ["feature"]).selectExpr(
-        "id", "feature", f"ln(met / id_total * {corpus['total']} / feature_total) * ln(met) AS weight", "true AS shared"
-    )
+    common = totals.where(f"total >= {MIN_MEETINGS}")
+    for side in ("id", "feature"):
+        meetings = lookup(meetings, common.toDF(side, f"{side}_total"), [side], "inner")
+    t_score = f"(met - id_total * feature_total / {max(corpus['total'], 1)}) / sqrt(met)"
+    weighted = meetings.selectExpr("id", "feature", f"{t_score} AS weight", "true AS shared")
     telling = top_k(weighted.where("weight > 0"), [F.desc("weight"), "feature"], CONTEXTS_PER_WORD, per=["id"])
     return unit_vectors(telling)

@@ -21,10 +21,9 @@ def wildcard_matches(patterns: DataFrame, vocabulary: DataFrame) -> DataFrame:
     longest_literal = r"array_max(transform(split(' ' || pattern || ' ', '\\*'), run -> struct(length(run), run))).run"
     anchor = F.expr(f"left({longest_literal}, {ANCHOR_LENGTH})")
     anchored = broadcast_if_small(patterns.withColumns({"_piece": anchor, "_regex": _regex("pattern")}))
-    pieces = f"""array_distinct(flatten(transform(
-        sequence(1, length(term) + 2),
-        start -> transform(sequence(1, {ANCHOR_LENGTH}), width -> substring(' ' || term || ' ', start, width)))))"""
-    candidates = vocabulary.selectExpr("*", f"explode({pieces}) AS _piece").join(anchored, "_piece")
+    widths = range(1, ANCHOR_LENGTH + 1)
+    pieces = " || ".join(f"regexp_extract_all(' ' || term || ' ', '(?s)(?=(.{{{width}}}))')" for width in widths)
+    candidates = vocabulary.selectExpr("*", f"explode(array_distinct({pieces})) AS _piece").join(anchored, "_piece")
     return candidates.where("term RLIKE _regex").drop("_piece", "_regex")
 
 

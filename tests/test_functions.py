@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from findaid.functions import lists, text, times, urls
-from findaid.functions.json import from_json_object, is_json_object
+from findaid.functions.json import from_json_object, is_json_object, json_outline
 from findaid.functions.porter import stem
 
 
@@ -47,6 +47,15 @@ def test_a_field_of_another_type_leaves_the_body_usable(spark):
     assert (value.id, value.name) == (None, "Grip")
 
 
+def test_huge_texts_are_processed_to_their_end(spark):
+    readme = 'Line "é"\n' * 200_000 + "." * 100_000 + " end"
+    body = json.dumps({"text": readme, "after": 1})
+    assert evaluate(spark, json_outline("x"), [body]) == ['{"text": "", "after": 1}']
+    for tokenize in (text.keyword_tokens, text.web_tokens):
+        [counts] = evaluate(spark, text.term_counts(tokenize(from_json_object("x", "text STRING")["text"])), [body])
+        assert {("line", 200_000), ("end", 1)} <= set(counts)
+
+
 def test_url_parts(spark):
     addresses = ["https://u@A.b:80/x y?q=/1", "//host#top", "a+b://h/x/", "plain", "1a://h", None]
     assert evaluate(spark, urls.url_host("x"), addresses) == ["u@A.b:80", "host", "h", "", "", None]

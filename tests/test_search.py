@@ -58,6 +58,11 @@ def test_wildcard_matching_misses_nothing(spark):
     assert sorted(rows(found, "pattern", "term")) == sorted(pair for pair in product(patterns, terms) if fits(*pair))
 
 
+def test_a_huge_term_takes_no_quadratic_time(spark):
+    found = wildcard_matches(table(spark, pattern=["*z", "*y*"]), table(spark, term=["ab" * 500_000 + "z"]))
+    assert rows(found, "pattern") == [("*z",)]
+
+
 def test_a_new_session_scores_from_the_rebuilt_index_alone(spark, tmp_path):
     analyzer = Analyzer("keyword", ["the"])
     build_index(table(spark, id=[9], description=["an older hat"]), ["id"], analyzer, str(tmp_path))
