@@ -50,7 +50,8 @@ def from_json_object(text: str, fields: str) -> Column:
 def json_outline(text: Column | str) -> Column:
     """Valid JSON with every string value emptied: a fraction of its size, but with all its keys and types."""
     characters = r'(?:[^"\\]++|\\.)*+'
-    return F.regexp_replace(text, rf'("{characters}"\s*:)|("){characters}(")', "$1$2$3")
+    key, string = rf'("{characters}"\s*:\s*)', f'("){characters}(")'
+    return F.regexp_replace(text, f"{key}(?:{string})?|{string}", "$1$2$3$4$5")
 
 
 def json_type(value: str) -> Column:

@@ -1,18 +1,30 @@
 """Taking URLs apart and putting them together. Malformed URLs never raise."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-PATTERN_LIBRARY = "https://www.patterns.example/library/"
-PATTERN_DETAILS = "https://api.patterns.example/patterns.json?ids="
+# The pattern provider's addresses, under the names of the session settings that override them.
+ADDRESSES = {
+    "spark.findaid.patternLibrary": "https://www.patterns.example/library/",
+    "spark.findaid.patternDetails": "https://api.patterns.example/patterns.json?ids=",
+}
 
 # Query parameters whose values are secrets.
 CREDENTIAL_PARAMETERS = ("access_token", "api_key", "apikey", "client_secret", "password", "token")
 
 
-def pattern_url(permalink: Column | str, library: str = PATTERN_LIBRARY) -> Column:
+def _address(setting: str) -> Column:
+    return F.lit(SparkSession.active().conf.get(setting, ADDRESSES[setting]))
+
+
+def pattern_url(permalink: Column | str) -> Column:
     """A pattern's public address; null without a permalink."""
-    return F.concat(F.lit(library), permalink)
+    return F.concat(_address("spark.findaid.patternLibrary"), permalink)
+
+
+def pattern_details_url(ids: Column | str) -> Column:
+    """The request for the details of a list of pattern ids, given as text."""
+    return F.concat(_address("spark.findaid.patternDetails"), F.array_join(ids, "+"))
 
 
 def last_segment(url: Column | str) -> Column:

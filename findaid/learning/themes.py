@@ -16,9 +16,13 @@ SEEDS = (1, 2, 3)
 
 
 def _as_bags(documents: DataFrame) -> DataFrame:
-    """The model's input. The tiny constant gives a direction even to a listing with none of the model's terms."""
-    bag = "flatten(transform(terms, entry -> array_repeat(entry.term, int(entry.tf)))) AS bag"
-    return documents.selectExpr("url", bag, "1e-6 AS floor")
+    """The model's input.
+
+    The empty term keeps the vocabulary from being empty, and the tiny constant gives a direction even to a listing
+    with none of the model's terms.
+    """
+    uses = "flatten(transform(terms, entry -> array_repeat(entry.term, int(entry.tf))))"
+    return documents.selectExpr("url", f"array_append({uses}, '') AS bag", "1e-6 AS floor")
 
 
 def train(documents: DataFrame, themes: int) -> PipelineModel:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findaid.functions.urls import PATTERN_DETAILS, redact_credentials, strip_query, with_query
+from findaid.functions.urls import pattern_details_url, redact_credentials, strip_query, with_query
 from findaid.operators.ordering import Order, ranked, top_k
 from findaid.operators.providers import ARRIVAL, pattern_details, pattern_hits, thing_hits
 from findaid.operators.relational import explode_range, first_per_key, lookup, stack
@@ -88,11 +88,11 @@ def with_batch(rows: DataFrame, order: Order, size: int, max_batches: int | None
     return numbered.selectExpr("*", f"(rank - 1) div {size} AS batch")
 
 
-def detail_requests(batched: DataFrame, endpoint: str = PATTERN_DETAILS) -> DataFrame:
+def detail_requests(batched: DataFrame) -> DataFrame:
     """One request per batch of `with_batch`, naming its pattern ids in order."""
-    ids = F.expr("array_join(sort_array(collect_list(struct(rank, string(pattern_id) AS id))).id, '+')")
+    ids = F.expr("sort_array(collect_list(struct(rank, string(pattern_id) AS id))).id")
     return batched.groupBy("batch").agg(
-        F.expr("int(count(*)) AS id_count"), F.concat(F.lit(endpoint), ids).alias("request_key")
+        F.expr("int(count(*)) AS id_count"), pattern_details_url(ids).alias("request_key")
     )
 
 

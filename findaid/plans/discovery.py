@@ -46,6 +46,7 @@ def assistive_classifier(spark: SparkSession, data_dir: str, target: str | None
     labeled = classifier.with_verdicts(classifier.with_clues(listings), read_table(spark, data_dir, "listing_labels"))
     examples = checkpoint(labeled.select("url", "subset", "label", "clues"))
     classifier.train(examples.where("subset = 'train'")).write().overwrite().save(f"{folder}/model")
+    # Scored by the model as stored, like any later run. That also leaves its training summary out of the tasks.
     scored = classifier.score(PipelineModel.load(f"{folder}/model"), examples).drop("clues")
     _report(spark, folder, classifier.quality(scored.where("subset = 'test'")))
     return scored

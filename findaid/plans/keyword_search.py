@@ -81,9 +81,17 @@ def keyword_index_refresh(spark: SparkSession, data_dir: str, target: str | None
     return index.journal()
 
 
-def keyword_search_batch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the index of the newest snapshots once, and give every keyword query its ten best listings from it."""
-    index = _build_snapshot_index(spark, data_dir, target)
+def keyword_search_batch(
+    spark: SparkSession, data_dir: str, target: str | None = None, index_dir: str | None = None
+) -> DataFrame:
+    """Give every keyword query its ten best listings, all from one stored index.
+
+    That is the one in `index_dir`, or else one of the newest snapshots that is first built under `target`.
+    """
+    if index_dir:
+        index = open_index(spark, f"{index_dir}/{INDEX_FOLDER}")
+    else:
+        index = _build_snapshot_index(spark, data_dir, target)
     best = keyword.best_listings(index, _saved_queries(spark, data_dir, index.analyzer))
     return best.selectExpr("query_id", "rank", *keyword.CORPUS_KEYS, "score")
 

@@ -10,6 +10,7 @@ of one key when they are read. Now and then small loads are folded into a larger
 A store has one writer at a time. Nothing here deletes; `Store.unused_loads` lists what retention may remove.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 
 from findaid.sources import files
 
+logger = logging.getLogger(__name__)
+
 Transform = Callable[[DataFrame], DataFrame]
 
 # This many loads of one size class are folded into one of the next, so a row is rewritten O(log loads) times.
@@ -72,6 +75,7 @@ class Store:
         manifest = {"notes": change.notes, "tables": change.tables}
         files.publish_json(self.spark, self._manifest_path(self.version + 1), manifest)
         self.version, self.notes, self._tables = self.version + 1, change.notes, change.tables
+        logger.info("Published version %d of %s", self.version, self.root)
 
     def unused_loads(self) -> list[str]:
         """The folders left by replaced loads and stopped changes; removable while nothing reads or writes."""

@@ -174,6 +174,13 @@ def test_held_out_tags_do_not_reach_the_suggestions(spark, made_up, tmp_path):
     assert rows(first) == rows(second)
 
 
+def test_listings_that_share_no_word_still_get_a_theme(spark, tmp_path):
+    words = [word for subject in SUBJECTS for word in WORDS[subject]]
+    listings = [{"row_id": number, "url": word, "description": word} for number, word in enumerate(words)]
+    data_dir = write_tables(tmp_path, listings=listings, stop_words=[])
+    assert discovery.listing_themes(spark, data_dir).count() == len(words)
+
+
 @pytest.mark.parametrize(
     "job",
     [

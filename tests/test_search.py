@@ -116,6 +116,13 @@ def test_advanced_search_on_a_stored_index_without_broadcasts_or_pushdown(spark,
         assert_matches_sql(web_search.search_boost(spark, odd_data, str(tmp_path)), "search_boost", odd_data)
 
 
+def test_a_batch_is_answered_from_an_index_whose_snapshots_are_gone(spark, odd_data, odd_rows, tmp_path):
+    only_queries = write_tables(tmp_path, keyword_queries=odd_rows["keyword_queries"])
+    keyword_search.keyword_index_build(spark, odd_data, f"{tmp_path}/built")
+    answers = keyword_search.keyword_search_batch(spark, only_queries, index_dir=f"{tmp_path}/built")
+    assert_matches_sql(answers, "keyword_search_batch", odd_data)
+
+
 def test_too_many_query_terms_only_widen_the_index(spark, odd_data, monkeypatch):
     monkeypatch.setattr(index_module, "MAX_PUSHED_TERMS", 1)
     assert_matches_sql(keyword_search.keyword_scores(spark, odd_data), "keyword_scores", odd_data)
