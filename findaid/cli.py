@@ -67,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser, with a subcommand per job."""
     parser = argparse.ArgumentParser(prog="findaid", description="Gather, organize and search listings with Spark.")
     parser.add_argument("--master", help="Spark master URL; by default the one spark-submit gives")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
@@ -100,11 +101,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print or save its result."""
     options = vars(build_parser().parse_args(arguments))
-    job, master, show, save = (options.pop(name) for name in ("job", "master", "show", "save"))
+    job, master, conf, show, save = (options.pop(name) for name in ("job", "master", "conf", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("findaid").setLevel(logging.INFO)
 
-    result = job(build_session(master), **options)
+    result = job(build_session(master, dict(setting.split("=", 1) for setting in conf)), **options)
     if save:
         result.write.parquet(save)
     else:

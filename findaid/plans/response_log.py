@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from findaid.functions.times import on_utc_date, utc_date
 from findaid.operators import audits, providers, sketches
 from findaid.operators.relational import last_per_key
-from findaid.sources import landing
 from findaid.sources.endpoints import ENDPOINTS
 from findaid.sources.exports import write_table
 from findaid.sources.responses import REQUEST, answered, landed_responses, usable, without_copies
 from findaid.sources.store import Store, Table
 from findaid.sources.tables import read_table
 from findaid.sources.workspace import checkpoint, output_folder
+from findaid.streaming import landing
+
+# When the store is behind, one pass over the log prepares this many days.
+DAYS_PER_PASS = 7
 
 NEWEST_ANSWERS = Table("newest_answers", lambda rows: last_per_key(rows, REQUEST, ["seq"]))
 DAILY_REACH = Table("daily_reach", lambda rows: last_per_key(rows, ["provider", "fetch_date"], ["hits"]))
@@ -49,9 +52,15 @@ def response_store_upsert(spark: SparkSession, data_dir: str, target: str | None
     """
     responses = read_table(spark, data_dir, "responses")
     store = Store(spark, f"{output_folder(spark, target)}/response_store")
-    for day, rows in _unseen_days(responses, store).items():
-        with store.change(days={**store.notes.get("days", {}), day.isoformat(): rows}) as change:
-            change.merge(NEWEST_ANSWERS, usable(responses.where(on_utc_date("fetched_at", day))))
+    unseen = _unseen_days(responses, store)
+    for start in range(0, len(unseen), DAYS_PER_PASS):
+        days = list(unseen)[start : start + DAYS_PER_PASS]
+        answers = usable(responses.where(on_utc_date("fetched_at", *days))).withColumn("day", utc_date("fetched_at"))
+        loads = store.prepare(NEWEST_ANSWERS, last_per_key(answers, ["day", *REQUEST], ["seq"]), by="day")
+        for day in days:
+            with store.change(days={**store.notes.get("days", {}), day.isoformat(): unseen[day]}) as change:
+                if day.isoformat() in loads:
+                    change.adopt(NEWEST_ANSWERS, loads[day.isoformat()])
     stored = store.read(NEWEST_ANSWERS, like=responses)
     return stored.selectExpr(*REQUEST, "kind", "seq", "fetched_at", "sha2(body, 256) AS body_sha256")
 

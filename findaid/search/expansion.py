@@ -35,15 +35,14 @@ def _regex(pattern: str) -> Column:
 
 
 def fuzzy_matches(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each row of `words` with every `vocabulary` row whose `term` is within `edits` of its `word`, and the `distance`.
+    """Each distinct row of `words` with every `vocabulary` row whose `term` is within `edits` of its `word`.
 
     Cut a word into `edits + 1` segments: one of them is untouched in any match, and only slightly shifted (Li et
-    al., "Pass-Join: A Partition-based Method for Similarity Joins", 2011).
+    al., "Pass-Join: A Partition-based Method for Similarity Joins", 2011). Adds the Levenshtein `distance`.
     """
     longest_term = vocabulary.selectExpr("coalesce(max(length(term)), 0)").scalar()
-    sized = words.select("word", "edits").distinct().withColumn("_longest", longest_term).selectExpr(
-        "word",
-        "edits",
+    sized = words.withColumn("_longest", longest_term).selectExpr(
+        *words.columns,
         "length(word) AS size",
         "least(edits, length(word)) + 1 AS segments",
         "least(edits, greatest(length(word), _longest)) AS reach",
@@ -55,17 +54,16 @@ def fuzzy_matches(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .where("abs(term_length - size - shift) <= reach - segment")
         .selectExpr("*", "int(offset + shift) + 1 AS start", "int((segment + 1) * size div segments - offset) AS width")
         .where("start >= 1 AND start + width - 1 <= term_length")
-        .selectExpr("word", "edits", "term_length", "start", "width", "substring(word, offset + 1, width) AS piece")
+        .selectExpr(*words.columns, "term_length", "start", "width", "substring(word, offset + 1, width) AS piece")
     )
     probes = broadcast_if_small(probes)
     windows = probes.select("term_length", "start", "width").distinct()
-    near = (
+    return (
         vocabulary.selectExpr("*", "length(term) AS term_length")
         .join(windows, "term_length")
         .selectExpr("*", "substring(term, start, width) AS piece")
         .join(probes, ["term_length", "start", "width", "piece"])
-        .selectExpr("word", "edits", *vocabulary.columns, "levenshtein(word, term) AS distance")
+        .selectExpr(*words.columns, *vocabulary.columns, "levenshtein(word, term) AS distance")
         .where("distance <= edits")
         .distinct()
     )
-    return words.join(near, ["word", "edits"])

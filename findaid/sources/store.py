@@ -11,13 +11,14 @@ A store has one writer at a time. Nothing here deletes; `Store.unused_loads` lis
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from findaid.sources import files
@@ -43,6 +44,13 @@ class Table:
     partition_by: tuple[str, ...] = ()
 
 
+class Prepared(NamedTuple):
+    """A load that is written but not yet part of its table."""
+
+    folder: str
+    schema: StructType
+
+
 class Store:
     """The tables under `root`, as of the newest finished change."""
 
@@ -52,6 +60,7 @@ class Store:
         self.version = self._newest_version()
         manifest = files.read_json(spark, self._manifest_path(self.version)) if self.version else {}
         self.notes: dict[str, Any] = manifest.get("notes", {})
+        # Per table, its schema and its loads, as folder name and size class.
         self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
 
     def __contains__(self, table: Table) -> bool:
@@ -64,7 +73,7 @@ class Store:
                 raise FileNotFoundError(f"No table {table.name} has been stored under {self.root}.")
             return like.limit(0)
         entry = self._tables[table.name]
-        rows = narrow(self._scan(table, entry["schema"], entry["loads"]))
+        rows = narrow(_scan(self, table, StructType.fromJson(entry["schema"]), entry["loads"]))
         return table.fold(rows).select(*rows.columns) if len(entry["loads"]) > 1 else rows
 
     @contextmanager
@@ -77,9 +86,21 @@ class Store:
         self.version, self.notes, self._tables = self.version + 1, change.notes, change.tables
         logger.info("Published version %d of %s", self.version, self.root)
 
+    def prepare(self, table: Table, rows: DataFrame, by: str) -> dict[str, Prepared]:
+        """Write the loads of several coming changes in one job, one for each value of the column `by`, as text.
+
+        The rows of a load must be one per key. Nothing shows before a change adopts it.
+        """
+        prefix, folder = f"{uuid4().hex}-", f"{self.root}/{table.name}"
+        labeled = rows.withColumn("load", F.concat(F.lit(prefix), F.col(by).cast("string"))).drop(by)
+        labeled.write.partitionBy("load", *table.partition_by).parquet(folder, mode="append")
+        written = [name for name in files.list_names(self.spark, folder) if name.startswith(f"load={prefix}")]
+        schema = labeled.drop("load").schema
+        return {name.removeprefix(f"load={prefix}"): Prepared(name, schema) for name in written}
+
     def unused_loads(self) -> list[str]:
         """The folders left by replaced loads and stopped changes; removable while nothing reads or writes."""
-        in_use = {(name, load["folder"]) for name, entry in self._tables.items() for load in entry["loads"]}
+        in_use = {(name, folder) for name, entry in self._tables.items() for folder in entry["loads"]}
         return [
             f"{self.root}/{name}/{folder}"
             for name in files.list_names(self.spark, self.root)
@@ -100,12 +121,6 @@ class Store:
                 step //= 2
         return version
 
-    def _scan(self, table: Table, schema: dict[str, Any], loads: list[dict[str, Any]]) -> DataFrame:
-        columns = StructType.fromJson(schema)
-        reader = self.spark.read.schema(columns).option("basePath", f"{self.root}/{table.name}")
-        rows = reader.parquet(*(f"{self.root}/{table.name}/{load['folder']}" for load in loads))
-        return rows.selectExpr(*(f"`{name}`" for name in columns.names))
-
 
 @dataclass
 class Change:
@@ -117,7 +132,8 @@ class Change:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        return self._add(table, rows, earlier=[])
+        self.tables.pop(table.name, None)
+        return self.append(table, rows)
 
     def merge(self, table: Table, rows: DataFrame) -> DataFrame:
         """Upsert `rows` by the table's fold, and return the new load as written."""
@@ -125,22 +141,28 @@ class Change:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """`merge` for rows that are one per key already, and so need no shuffle."""
-        written = self._add(table, rows, self.tables.get(table.name, {}).get("loads", []))
-        self._fold_full_levels(table)
-        return written
-
-    def _add(self, table: Table, rows: DataFrame, earlier: list[dict[str, Any]], level: int = 0) -> DataFrame:
-        load = {"folder": f"load=v{self.store.version + 1}-{uuid4().hex}", "level": level}
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self.store.root}/{table.name}/{load['folder']}")
-        schema = rows.schema.jsonValue()
-        self.tables[table.name] = {"schema": schema, "loads": [*earlier, load]}
-        return self.store._scan(table, schema, [load])
-
-    def _fold_full_levels(self, table: Table) -> None:
-        while True:
-            schema, loads = self.tables[table.name]["schema"], self.tables[table.name]["loads"]
-            level = loads[-1]["level"]
-            peers = [load for load in loads if load["level"] == level]
-            if len(peers) < LOADS_PER_LEVEL:
-                return
-            self._add(table, table.fold(self.store._scan(table, schema, peers)), loads[: -len(peers)], level + 1)
+        load = self._write(table, rows)
+        self.adopt(table, load)
+        return _scan(self.store, table, load.schema, [load.folder])
+
+    def adopt(self, table: Table, load: Prepared, level: int = 0) -> None:
+        """`append` for rows that are written already."""
+        levels = {**self.tables.get(table.name, {}).get("loads", {}), load.folder: level}
+        peers = [folder for folder in levels if levels[folder] == level]
+        self.tables[table.name] = {"schema": load.schema.jsonValue(), "loads": levels}
+        if len(peers) >= LOADS_PER_LEVEL:
+            folded = self._write(table, table.fold(_scan(self.store, table, load.schema, peers)))
+            for folder in peers:
+                del levels[folder]
+            self.adopt(table, folded, level + 1)
+
+    def _write(self, table: Table, rows: DataFrame) -> Prepared:
+        folder = f"load={uuid4().hex}-v{self.store.version + 1}"
+        rows.write.partitionBy(*table.partition_by).parquet(f"{self.store.root}/{table.name}/{folder}")
+        return Prepared(folder, rows.schema)
+
+
+def _scan(store: Store, table: Table, schema: StructType, folders: Iterable[str]) -> DataFrame:
+    base = f"{store.root}/{table.name}"
+    rows = store.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{name}" for name in folders))
+    return rows.selectExpr(*(f"`{name}`" for name in schema.names))

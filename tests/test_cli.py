@@ -10,7 +10,7 @@ from tests.support import assert_matches_sql
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
 
 def test_options_follow_a_jobs_parameters():

@@ -7,6 +7,8 @@ from random import Random
 import pytest
 
 from findaid.plans import keyword_search, response_log
+from findaid.sources import files
+from findaid.sources.store import Store
 from tests.support import assert_matches_sql, data_files, response, rows, write_tables
 
 
@@ -55,6 +57,22 @@ def test_the_store_merges_only_days_that_are_new_or_have_grown(spark, tmp_path):
     assert len(list((tmp_path / "response_store" / "manifests").glob("*.json"))) == 4
 
 
+def test_a_merge_that_stops_between_days_is_readable_and_goes_on(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, responses=[response(day, "things detail", {}, 24 * day) for day in range(3)])
+    publish = files.publish_json
+
+    def publish_only_the_first(session, path, manifest):
+        if not path.endswith("/1.json"):
+            raise OSError("The file system has gone away.")
+        publish(session, path, manifest)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "publish_json", publish_only_the_first)
+        response_log.response_store_upsert(spark, data_dir, data_dir)
+    assert rows(Store(spark, f"{data_dir}/response_store").read(response_log.NEWEST_ANSWERS), "seq") == [(0,)]
+    assert rows(response_log.response_store_upsert(spark, data_dir, data_dir), "seq") == [(0,), (1,), (2,)]
+
+
 def test_the_compacted_log_keeps_one_body_per_version(spark, tmp_path):
     log = [response(seq, "things detail", {"v": v}, request_key="polled") for seq, v in enumerate([1, 1, 2, 1])]
     data_dir = write_tables(tmp_path, responses=log * 2)
