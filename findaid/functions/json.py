@@ -25,6 +25,7 @@ def _is_sound(frame: str) -> str:
 
 
 def _is_object(text: str) -> str:
+    # A lambda over a list of one names the parse, so that it runs once however often the condition mentions it.
     return f"exists(array({_framed(text)}), bare -> {_is_sound('bare')})"
 
 

@@ -11,7 +11,7 @@ from findaid.operators.relational import broadcast_if_small, lookup, stack
 from findaid.session import together
 from findaid.sources.workspace import checkpoint, checkpoint_with
 
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 4
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:

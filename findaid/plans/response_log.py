@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from findaid.functions.times import on_utc_date, utc_date
+from findaid.functions.urls import strip_query
 from findaid.operators import audits, providers, sketches
 from findaid.operators.relational import last_per_key
 from findaid.sources.endpoints import ENDPOINTS
@@ -25,16 +27,9 @@ DAILY_REACH = Table("daily_reach", lambda rows: last_per_key(rows, ["provider",
 def ingest_responses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the new JSON Lines files in `data_dir` into an accepted table and a quarantine, and list what both hold."""
     store = landing.load_landed_files(spark, data_dir, f"{output_folder(spark, target)}/landed")
-    return landing.accepted(store).unionByName(landing.quarantine(store)).selectExpr(
-        "seq",
-        "provider",
-        "kind",
-        "fetched_at",
-        "substring_index(url, '?', 1) AS endpoint",
-        "verdict",
-        "copies",
-        "bigint(octet_length(body)) AS body_bytes",
-    )
+    both = landing.accepted(store).unionByName(landing.quarantine(store)).withColumn("endpoint", strip_query("url"))
+    size = "bigint(octet_length(body)) AS body_bytes"
+    return both.selectExpr("seq", "provider", "kind", "fetched_at", "endpoint", "verdict", "copies", size)
 
 
 def scan_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +99,13 @@ def approx_crawl_reach(spark: SparkSession, data_dir: str, target: str | None =
         landed = landed_responses(responses.where(on_utc_date("fetched_at", *unseen)), *providers.SEARCH_RESULT_INPUT)
         pages = without_copies(providers.search_results(landed))
         hits = providers.found_items(pages, utc_date("fetched_at").alias("fetch_date"))
-        seen = {**store.notes.get("days", {}), **{day.isoformat(): rows for day, rows in unseen.items()}}
+        seen = {**store.notes.get("days", {}), **{day.isoformat(): mark for day, mark in unseen.items()}}
         with store.change(days=seen) as change:
             change.append(DAILY_REACH, sketches.distinct_sketches(hits, ["provider", "fetch_date"], "item_id"))
     return sketches.reach_over_time(store.read(DAILY_REACH), "provider", "fetch_date")
 
 
-def _unseen_days(responses: DataFrame, store: Store) -> dict[date, int]:
-    """The log's days, in order, whose row count isn't the one in the store's notes. No body is read for this."""
-    counts = sorted(responses.groupBy(utc_date("fetched_at")).count().collect())
-    return {day: rows for day, rows in counts if store.notes.get("days", {}).get(day.isoformat()) != rows}
+def _unseen_days(responses: DataFrame, store: Store) -> dict[date, list[int]]:
+    """The log's days, in order, whose row count and last `seq` aren't those in the store's notes. Reads no body."""
+    marks = sorted(responses.groupBy(utc_date("fetched_at")).agg(F.expr("array(count(*), max(seq))")).collect())
+    return {day: mark for day, mark in marks if store.notes.get("days", {}).get(day.isoformat()) != mark}

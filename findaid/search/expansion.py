@@ -47,6 +47,8 @@ def fuzzy_matches(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
         "least(edits, length(word)) + 1 AS segments",
         "least(edits, greatest(length(word), _longest)) AS reach",
     )
+    # For each length that a match can have, every segment at every place that the edits around it allow. With as
+    # many edits as letters, the first segment is empty and alone finds all terms of those lengths.
     probes = (
         sized.selectExpr("*", "explode(sequence(greatest(size - reach, 0), size + reach)) AS term_length")
         .selectExpr("*", "explode(sequence(0, IF(segments > size, 0, segments - 1))) AS segment")

@@ -114,7 +114,8 @@ def index_for_now(
         analyzed = analyzed.withColumn("terms", F.expr(f"filter(terms, entry -> {one_of('entry.term', only)})"))
     analyzed, corpus = checkpoint_with(analyzed, **_CORPUS_SIZE)
     postings = postings_of(analyzed, keys)
-    return TextIndex(analyzer, keys, analyzed.drop("terms"), postings, term_statistics(postings), **corpus)
+    terms = checkpoint(term_statistics(postings))
+    return TextIndex(analyzer, keys, analyzed.drop("terms"), postings, terms, **corpus)
 
 
 def build_index(

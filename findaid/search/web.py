@@ -16,7 +16,6 @@ from findaid.search.expansion import fuzzy_matches, wildcard_matches
 from findaid.search.index import QueryTerms, TextIndex
 from findaid.search.keyword import BEST_FIRST
 from findaid.session import together
-from findaid.sources.workspace import checkpoint
 
 _WILDCARD = "contains(term, '*')"
 _FUZZY = f"term != '' AND NOT {_WILDCARD} AND edits >= 1"
@@ -59,7 +58,7 @@ def fuzzy_terms(clauses: DataFrame, vocabulary: DataFrame, analyzer: Analyzer) -
 
 def clause_terms(index: TextIndex, clauses: DataFrame) -> DataFrame:
     """One row per clause and indexed term that it stands for."""
-    vocabulary = checkpoint(index.terms.select("term", "df"))
+    vocabulary = index.terms.select("term", "df")
     exact = with_columns_once(clauses.where(_EXACT), word=index.analyzer.stem(F.lower("term")))
     expanded = together(
         clauses.sparkSession,

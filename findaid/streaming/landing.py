@@ -20,17 +20,18 @@ LANDED = Table("responses", _once_per_response, partition_by=("zone", "provider"
 def load_landed_files(spark: SparkSession, landing_dir: str, path: str) -> Store:
     """Load the files not loaded before into the store at `path`, each response once with its `verdict` and `copies`.
 
-    A line that is no response record at all is kept whole, with the verdict `unreadable`.
+    A line that is no response record, or has no `seq`, is kept with the verdict `unreadable`.
     """
     reader = spark.readStream.schema(f"{SCHEMAS['responses']}, unreadable_line STRING")
     options = {"columnNameOfCorruptRecord": "unreadable_line", "timeZone": "UTC", "maxBytesPerTrigger": BYTES_PER_BATCH}
     lines = reader.options(**options).json(landing_dir)
 
     def load(batch: DataFrame, change: Change) -> None:
-        judged = with_columns_once(batch, _verdict=verdict()).selectExpr(
-            "* EXCEPT (_verdict)", "IF(unreadable_line IS NULL, _verdict, 'unreadable') AS verdict", "1L AS copies"
-        )
-        change.merge(LANDED, judged.selectExpr("*", "IF(verdict = 'ok', 'accepted', 'quarantine') AS zone"))
+        unreadable = "coalesce(unreadable_line, IF(seq IS NULL, to_json(struct(*)), NULL))"
+        rows = batch.withColumn("unreadable_line", F.expr(unreadable))
+        outcome = F.when(F.isnull("unreadable_line"), verdict()).otherwise("unreadable")
+        zone = "IF(verdict = 'ok', 'accepted', 'quarantine') AS zone"
+        change.merge(LANDED, with_columns_once(rows, verdict=outcome).selectExpr("*", "1L AS copies", zone))
 
     return follow(lines, path, load)
 

@@ -21,12 +21,14 @@ def land(path, *lines):
 def test_ingest_loads_each_file_once_and_quarantines_what_is_unusable(spark, tmp_path):
     good = response(1, "things detail", '{"é": 1}', hours=1 / 3_600_000_000, url="https://api.example/1?a=b?c")
     failures = [response(2, "repos search", "{}", status_code=203), response(3, "repos search", None, status_code=None)]
-    # The last two lines are corrupted on purpose.
-    land(tmp_path / "in" / "1.json", good, good, *failures, response(4, "repos search", "{} x"), '{"seq": 5, "bo')
+    # These are corrupted on purpose.
+    corrupted = [response(4, "repos search", "{} x"), '{"seq": 5, "bo', '{"status_code": 200, "body": "{}"}']
+    land(tmp_path / "in" / "1.json", good, good, *failures, *corrupted)
     first = response_log.ingest_responses(spark, f"{tmp_path}/in", f"{tmp_path}/out")
 
     assert rows(first, "seq", "verdict", "copies", "body_bytes") == [
         (None, "unreadable", 1, None),
+        (None, "unreadable", 1, 2),
         (1, "ok", 2, 9),
         (2, "bad_status", 1, 2),
         (3, "no_answer", 1, None),
