@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findaid.operators.ordering import top_k
-from findaid.operators.relational import broadcast_if_small, lookup, with_columns_once
+from findaid.operators.relational import broadcast_if_small, lookup
 from findaid.session import together
 from findaid.sources.workspace import checkpoint
 
@@ -69,9 +69,9 @@ def _search(vectors: DataFrame, k: int, width: int) -> DataFrame:
 
     own = candidates.select("key", "other").join(keyed.drop("leads"), "key")
     both = lookup(own, keyed.selectExpr("key AS other", "id AS neighbor", "vector AS theirs"), ["other"], "inner")
-    shared = with_columns_once(both, shared=F.expr("array_intersect(map_keys(vector), map_keys(theirs))"))
-    dot = "aggregate(shared, 0D, (total, feature) -> total + vector[feature] * theirs[feature]) AS similarity"
-    return checkpoint(_best(shared.selectExpr("id", "neighbor", dot), k))
+    products = "map_values(map_zip_with(vector, theirs, (feature, a, b) -> a * b))"
+    dot = f"aggregate(array_compact({products}), 0D, (total, product) -> total + product) AS similarity"
+    return checkpoint(_best(both.selectExpr("id", "neighbor", dot), k))
 
 
 def _signatures(keyed: DataFrame, singles: int) -> DataFrame:

@@ -43,13 +43,14 @@ class TagModel:
         uses = examples.selectExpr("explode(tags) AS tag").groupBy("tag").count()
         leading = top_k(uses, [F.desc("count"), "tag"], CANDIDATES)
         shares = leading.selectExpr("tag", f"count / {max(examples.count(), 1)} AS prior", "rank")
-        terms = examples.selectExpr("explode(words) AS term", "tags")
+        frequencies = examples.selectExpr("explode(words) AS term").groupBy("term").agg(F.expr("count(*) AS df"))
         with Store(examples.sparkSession, path).change() as change:
             priors = change.replace(PRIORS, shares)
-            pairs = terms.selectExpr("term", "explode(tags) AS tag").join(F.broadcast(priors), "tag")
-            together = pairs.groupBy("term", "tag", "prior").agg(F.expr("count(*) AS together")).where("together > 1")
+            tagged = examples.selectExpr("words", "explode(tags) AS tag").join(F.broadcast(priors), "tag")
+            pairs = tagged.selectExpr("explode(words) AS term", "tag", "prior")
+            together = pairs.groupBy(*pairs.columns).agg(F.expr("count(*) AS together")).where("together > 1")
             gains = (
-                lookup(together, terms.groupBy("term").agg(F.expr("count(*) AS df")), ["term"])
+                lookup(together, frequencies, ["term"])
                 .where(f"together - df * prior > {MIN_SURPRISE} * sqrt(df * prior)")
                 .selectExpr("term", "tag", f"(together - df * prior) / (df + {SMOOTHING}) AS gain")
             )

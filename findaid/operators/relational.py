@@ -56,7 +56,7 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns that are computed once per row.
 
     Catalyst copies an expression into every later filter that mentions it, which would decode a body several
-    times. It doesn't move filters through a generator.
+    times, and it computes one that stands beside an explode for every element. Neither crosses a generator.
     """
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 

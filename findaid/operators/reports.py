@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from findaid.functions.lists import tag_set
 from findaid.functions.urls import url_host
 from findaid.operators.ordering import top_k
-from findaid.operators.relational import lookup
+from findaid.operators.relational import lookup, with_columns_once
 from findaid.sources.workspace import checkpoint_with
 
 # Tag sets up to this size are paired inside their row, which gives at most 2,016 pairs.
@@ -87,7 +87,8 @@ def _later_tags(sets: DataFrame) -> DataFrame:
 
 def _later_tags_of_long_sets(sets: DataFrame, frequent: DataFrame) -> DataFrame:
     """`_later_tags` for tag spam: drop tags too rare to be in any pair, and deal out the rest in blocks."""
-    members = sets.selectExpr("sha2(to_json(tags), 256) AS set_id", "listings", "explode(tags) AS tag")
+    named = with_columns_once(sets, set_id=F.sha2(F.to_json("tags"), 256))
+    members = named.selectExpr("set_id", "listings", "explode(tags) AS tag")
     pruned = lookup(members, frequent, ["tag"], "inner").groupBy("set_id", "listings")
     blocks = pruned.agg(F.expr("sort_array(collect_list(tag)) AS tags")).selectExpr(
         "*", f"explode(sequence(1, size(tags), {SHORT_TAG_SET})) AS start"

@@ -85,7 +85,7 @@ def test_user_providers_are_stacked_by_name_for_every_finalizer(spark):
 
 def test_pairs_of_very_long_tag_lists_are_complete(spark, tmp_path):
     spam = [f"tag {number}" for number in range(3 * SHORT_TAG_SET)]
-    tag_lists = [spam, spam[40:] + ["rare"], spam[:3], spam[:3]]
+    tag_lists = [spam, spam[40:] + [f"rare {number}" for number in range(2_000)], spam[:3], spam[:3]]
     data_dir = write_tables(tmp_path, listings=[listing(n, str(n), tags=tags) for n, tags in enumerate(tag_lists)])
     assert_matches_sql(reports.tag_pairs(spark, data_dir), "tag_pairs", data_dir)
 
