@@ -13,6 +13,7 @@ from findaid.operators.relational import last_per_key
 from findaid.search.analyzer import Analyzer
 
 FEATURE_BUCKETS = 2**16
+# Each iteration is a pass over the examples. The ranking settles well before the weights of rare clues do.
 MAX_ITERATIONS = 25
 # How far a clue's weight is expected to stray from zero before any verdict is seen.
 PRIOR_VARIANCE = 5.0

@@ -98,17 +98,22 @@ def detail_requests(batched: DataFrame) -> DataFrame:
 
 def missing_pattern_details(current: DataFrame) -> DataFrame:
     """Requests for the patterns that were found but have no detail, batched by ascending id."""
-    known = pattern_details(current).select("pattern_id").distinct()
-    missing = pattern_hits(current).select("pattern_id").distinct().join(known, "pattern_id", "left_anti")
-    return detail_requests(with_batch(missing, ["pattern_id"], PATTERNS_PER_REQUEST))
+    known = pattern_details(current).selectExpr("pattern_id", "true AS known")
+    ids = stack([pattern_hits(current), known]).groupBy("pattern_id").agg(F.expr("count(known) AS details"))
+    return detail_requests(with_batch(ids.where("details = 0"), ["pattern_id"], PATTERNS_PER_REQUEST))
 
 
 def missing_thing_details(current: DataFrame) -> DataFrame:
     """Requests for the things that were found but have no detail. URLs are compared without their query."""
-    hits = thing_hits(current).where("url IS NOT NULL").groupBy(strip_query("url").alias("request_key"))
-    found = hits.agg(F.expr("min(thing_id) AS thing_id"), F.expr("count(*) AS hits"), F.expr("min(seq) AS first_seq"))
-    known = pages_of(current, THING_DETAIL).select(strip_query("request_url").alias("request_key")).distinct()
-    return found.join(known, "request_key", "left_anti")
+    known = pages_of(current, THING_DETAIL).selectExpr("request_url AS url", "true AS known")
+    mentions = stack([thing_hits(current).where("url IS NOT NULL"), known])
+    requests = mentions.groupBy(strip_query("url").alias("request_key")).agg(
+        F.expr("min(thing_id) AS thing_id"),
+        F.expr("count(*) AS hits"),
+        F.expr("min(seq) AS first_seq"),
+        F.expr("count(known) AS details"),
+    )
+    return requests.where("details = 0").drop("details")
 
 
 def pending_requests(facets: DataFrame, current: DataFrame) -> DataFrame:
