@@ -29,7 +29,7 @@ def search_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the tokens that the keyword index sees in each listing's description."""
-    listings = spread(read_table(spark, data_dir, "listings").select("row_id", "description"))
+    listings = read_table(spark, data_dir, "listings").select("row_id", "description")
     return Analyzer.load(spark, data_dir).with_tokens(listings, "description").drop("description")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from findaid.operators import catalog
 from findaid.operators.ordering import ranked, top_k
-from findaid.operators.relational import broadcast_if_small, lookup, spread
+from findaid.operators.relational import broadcast_if_small, lookup
 from findaid.plans.catalog import unified_catalog
 from findaid.search import web
 from findaid.search.analyzer import Analyzer
@@ -24,7 +24,7 @@ INDEX_FOLDER = "web_index"
 
 def web_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the tokens that the web index sees in each listing's description."""
-    listings = spread(read_table(spark, data_dir, "listings").select("row_id", "description"))
+    listings = read_table(spark, data_dir, "listings").select("row_id", "description")
     return Analyzer.load(spark, data_dir, "web").with_tokens(listings, "description").drop("description")
 
 
