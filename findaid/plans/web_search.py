@@ -5,6 +5,7 @@ the listings for this run alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from findaid.operators import catalog
 from findaid.operators.ordering import ranked, top_k
@@ -54,11 +55,18 @@ def web_search_publish(
     return matches.join(texts, "url").select("url", "rank", "score", "description")
 
 
-def completion_terms(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
-    """Rank all indexed terms under their first one, two and three characters, the most common first."""
-    prefixes = "explode(transform(sequence(1, least(length(term), 3)), width -> left(term, width))) AS prefix"
-    offers = _vocabulary(spark, data_dir, index_dir).selectExpr(prefixes, "term", "df")
-    return ranked(offers, [offers.df.desc(), "term"], per=["prefix"])
+def completion_terms(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None, typed: str | None = None
+) -> DataFrame:
+    """Rank all indexed terms under their first one, two and three characters, the most common first.
+
+    With `typed`, rank just the terms that start with that text.
+    """
+    terms = _vocabulary(spark, data_dir, index_dir)
+    prefix = F.expr("explode(transform(sequence(1, least(length(term), 3)), width -> left(term, width)))")
+    if typed is not None:
+        terms, prefix = terms.where(terms.term.startswith(typed.lower())), F.lit(typed.lower())
+    return ranked(terms.select(prefix.alias("prefix"), "term", "df"), [F.desc("df"), "term"], per=["prefix"])
 
 
 def web_rank(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,14 @@
 """The input tables. Each is `<data_dir>/<name>.parquet`: a single file or a folder, partitioned or not."""
 
+import logging
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
+from findaid.sources import files
+
+logger = logging.getLogger(__name__)
+
 SCHEMAS = {
     "responses": """
         seq BIGINT, provider STRING, kind STRING, request_key STRING, url STRING, facet STRING, after_cursor STRING,
@@ -43,7 +50,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
-    """The stop list. It is a setting that travels with every task and index, so its size is checked."""
+    """The data folder's stop list, or Spark's English one if it has none.
+
+    The list is a setting that travels with every task and index, so its size is checked.
+    """
+    if not files.exists(spark, table_path(data_dir, "stop_words")):
+        logger.info("%s has no stop words; using Spark's English list", data_dir)
+        return tuple(sorted(StopWordsRemover.loadDefaultStopWords("english")))
     words = read_table(spark, data_dir, "stop_words").take(MAX_STOP_WORDS + 1)
     if len(words) > MAX_STOP_WORDS:
         raise ValueError(f"A stop list can hold at most {MAX_STOP_WORDS} words.")

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from findaid.cli import jobs
 from findaid.plain_sql import STATEMENTS
@@ -20,6 +21,8 @@ def comparisons(request, spark, odd_data, empty_data, sample_root):
         assert_matches_sql(EXACT_JOBS[name](spark, folders[tables]), name, folders[tables])
 
     selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    # The first stream would set up this link from the JVM back to Python, which two threads must not do at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

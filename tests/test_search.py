@@ -128,6 +128,13 @@ def test_too_many_query_terms_only_widen_the_index(spark, odd_data, monkeypatch)
     assert_matches_sql(keyword_search.keyword_scores(spark, odd_data), "keyword_scores", odd_data)
 
 
+def test_typed_text_is_completed_under_the_default_stop_list(spark, tmp_path):
+    texts = ["Therapy thread", "thread themselves", "therapist therapy", "cup"]
+    listings = [{"row_id": number, "url": text, "description": text} for number, text in enumerate(texts)]
+    offers = web_search.completion_terms(spark, write_tables(tmp_path, listings=listings), typed="THE")
+    assert rows(offers, "rank", "prefix", "term", "df") == [(1, "the", "therapi", 2), (2, "the", "therapist", 1)]
+
+
 def test_things_are_searched_on_request(spark, tmp_path):
     things = [{"row_id": 1, "snapshot_date": DAYS[0], "public_url": "t", "name": "Hat hook"}]
     data_dir = write_tables(tmp_path, thing_snapshots=things, repo_snapshots=[], pattern_snapshots=[], stop_words=[])
