@@ -7,7 +7,7 @@ from findaid.operators.relational import last_per_key, with_columns_once
 from findaid.sources.responses import verdict
 from findaid.sources.store import Change, Store, Table
 from findaid.sources.tables import SCHEMAS
-from findaid.streaming.runner import BYTES_PER_BATCH, follow
+from findaid.streaming.runner import file_stream, follow
 
 
 def _once_per_response(rows: DataFrame) -> DataFrame:
@@ -23,9 +23,8 @@ def load_landed_files(spark: SparkSession, landing_dir: str, path: str) -> Store
 
     A line that is no response record, or has no `seq`, is kept with the verdict `unreadable`.
     """
-    reader = spark.readStream.schema(f"{SCHEMAS['responses']}, unreadable_line STRING")
-    options = {"columnNameOfCorruptRecord": "unreadable_line", "timeZone": "UTC", "maxBytesPerTrigger": BYTES_PER_BATCH}
-    lines = reader.options(**options).json(landing_dir)
+    reader = file_stream(spark, f"{SCHEMAS['responses']}, unreadable_line STRING")
+    lines = reader.options(columnNameOfCorruptRecord="unreadable_line", timeZone="UTC").json(landing_dir)
 
     def load(batch: DataFrame, change: Change) -> None:
         unreadable = "coalesce(unreadable_line, IF(seq IS NULL, to_json(struct(*)), NULL))"

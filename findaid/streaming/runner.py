@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from findaid.sources import files
 from findaid.sources.responses import without_copies
@@ -23,13 +24,18 @@ BYTES_PER_BATCH = 256 * 2**30
 SEEN = Table("seen")
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of landing files. By default, Spark would skip those dated a week before the newest."""
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
+
+
 def response_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response log as a stream of the files that land in it."""
     path = table_path(data_dir, "responses")
     if files.is_file(spark, path):
         # The file source takes folders and patterns but no plain file, so name it by a pattern with one match.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(SCHEMAS["responses"]).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)
+    return file_stream(spark, SCHEMAS["responses"]).parquet(path)
 
 
 def first_arrivals(batch: DataFrame, change: Change) -> DataFrame:
