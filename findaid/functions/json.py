@@ -8,8 +8,11 @@ in second place only if exactly one well-formed value came before it. One pass b
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPTIONS = """map(
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+# Left to its default, the parser gives up on a string of over 20 million characters.
+MAX_STRING_LENGTH = 2**31 - 1
+
+_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '{MAX_STRING_LENGTH}',
     'columnNameOfCorruptRecord', 'rejected', 'timeZone', 'UTC')"""
 
 

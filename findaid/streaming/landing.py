@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from findaid.functions.json import MAX_STRING_LENGTH
 from findaid.operators.relational import last_per_key, with_columns_once
 from findaid.sources.responses import verdict
 from findaid.sources.store import Change, Store, Table
@@ -23,8 +24,11 @@ def load_landed_files(spark: SparkSession, landing_dir: str, path: str) -> Store
 
     A line that is no response record, or has no `seq`, is kept with the verdict `unreadable`.
     """
-    reader = file_stream(spark, f"{SCHEMAS['responses']}, unreadable_line STRING")
-    lines = reader.options(columnNameOfCorruptRecord="unreadable_line", timeZone="UTC").json(landing_dir)
+    lines = (
+        file_stream(spark, f"{SCHEMAS['responses']}, unreadable_line STRING")
+        .options(columnNameOfCorruptRecord="unreadable_line", maxStringLen=MAX_STRING_LENGTH, timeZone="UTC")
+        .json(landing_dir)
+    )
 
     def load(batch: DataFrame, change: Change) -> None:
         unreadable = "coalesce(unreadable_line, IF(seq IS NULL, to_json(struct(*)), NULL))"

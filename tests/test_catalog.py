@@ -5,10 +5,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from findaid.functions.json import from_json_object
 from findaid.operators import catalog as catalog_operators
 from findaid.operators.reports import SHORT_TAG_SET
 from findaid.plans import catalog, reports
-from findaid.sources.exports import read_json_lines
+from findaid.sources.exports import read_json_lines, write_json_lines
 from findaid.sources.store import Store
 from tests.support import assert_matches_sql, response, rows, write_tables
 
@@ -49,6 +50,13 @@ def test_an_export_loses_nothing_and_a_rerun_replaces_it(spark, odd_data, tmp_pa
         read_json_lines(spark, data_dir, "catalog", verify=True)
 
 
+def test_a_text_beyond_the_parsers_default_limit_is_decoded_and_exported_whole(spark, tmp_path):
+    body = """concat('{"text": "', repeat('a', int(id)), '"}') AS body"""
+    decoded = spark.range(21_000_000, 21_000_001).selectExpr(body).select(from_json_object("body", "text STRING").text)
+    write_json_lines(decoded.toDF("text"), str(tmp_path), "huge")
+    assert rows(read_json_lines(spark, str(tmp_path), "huge").selectExpr("length(text) AS n")) == [(21_000_000,)]
+
+
 def test_validation_exports_exactly_the_search_documents(spark, odd_data, tmp_path):
     catalog.catalog_validate(spark, odd_data, str(tmp_path))
     assert_matches_sql(read_json_lines(spark, str(tmp_path), "documents"), "export_search_documents", odd_data)
