@@ -1,6 +1,7 @@
 """The shared folder for intermediate results, which outlive any executor."""
 
-import tempfile
+import gc
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -12,20 +13,21 @@ from pyspark.sql import functions as F
 from findaid.sources import files
 
 SETTING = "spark.checkpoint.dir"
+# The environment variable that may stand in for the setting when everything runs on one machine.
+LOCAL_FOLDER = "FINDAID_LOCAL_DIR"
 
 # The thread's folder for checkpoints. As a local property, it is passed on to the threads that a job starts.
 _STEPS_FOLDER = "findaid.steps.folder"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset and get a temporary one."""
+    """The folder named in `spark.checkpoint.dir`. A local session may name it in `FINDAID_LOCAL_DIR` instead."""
     context = spark.sparkContext
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER)
     if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="findaid-")
-        context.setCheckpointDir(folder)
+        raise RuntimeError(f"Set {SETTING} to a folder that all executors can reach.")
     return folder.rstrip("/")
 
 
@@ -42,9 +44,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = spark.sparkContext.getLocalProperty(_STEPS_FOLDER)
-    path = f"{folder}/{uuid4().hex}" if folder else files.ScratchFolder(spark, shared_folder(spark)).path
-    rows.write.parquet(f"{path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{path}/rows")
+    return _stored(rows, f"{folder}/{uuid4().hex}" if folder else files.ScratchFolder(spark, shared_folder(spark)).path)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
@@ -74,3 +79,27 @@ def checkpoint_with(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, d
     """`checkpoint`, with the values of some SQL aggregates from the same pass."""
     rows, observation = observed(rows, **aggregates)
     return checkpoint(rows), observation.get
+
+
+class Iterations:
+    """The checkpoints of a loop in which each state follows from the one before. Only the newest stays on disk."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._current: files.ScratchFolder | None = None
+
+    def advance(self, rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+        """`checkpoint_with`. The state that it returned before can't be read any longer."""
+        parent = self._spark.sparkContext.getLocalProperty(_STEPS_FOLDER) or shared_folder(self._spark)
+        superseded, self._current = self._current, files.ScratchFolder(self._spark, parent)
+        rows, observation = observed(rows, **aggregates or {"rows": "count(*)"})
+        state = _stored(rows, self._current.path), observation.get
+        if superseded:
+            superseded.remove()
+        return state
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now. It does so only when their plans are garbage-collected."""
+    gc.collect()
+    spark._jvm.System.gc()
