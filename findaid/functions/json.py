@@ -2,29 +2,35 @@
 
 Spark's JSON functions stop after the first value, so they accept `{"a": 1} <html>`. To hold a whole text to the
 grammar, it is parsed as the first element of a list whose second element is an end marker: the marker turns up
-in second place only if exactly one well-formed value came before it. One pass both validates and decodes.
+in second place only if exactly one well-formed value came before it. The list and the marker have random names,
+so no text can bring its own. One pass both validates and decodes.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Left to its default, the parser gives up on a string of over 20 million characters.
-MAX_STRING_LENGTH = 2**31 - 1
+# Left to its defaults, the parser gives up on strings of over 20 million characters, on numbers of over 1,000
+# digits and on values nested over 1,000 deep.
+NO_LIMIT = 2**31 - 1
 
+_ITEMS, _END, _REJECTED, _NUMBER = (f"_{uuid4().hex}" for _ in range(4))
 _OPTIONS = f"""map(
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '{MAX_STRING_LENGTH}',
-    'columnNameOfCorruptRecord', 'rejected', 'timeZone', 'UTC')"""
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{_REJECTED}',
+    'maxStringLen', '{NO_LIMIT}', 'maxNumLen', '{NO_LIMIT}', 'maxNestingDepth', '{NO_LIMIT}', 'timeZone', 'UTC')"""
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 
 
 def _framed(text: str, fields: str = "") -> str:
-    schema = f"items ARRAY<STRUCT<_end_of_text_ BOOLEAN{fields and ', '}{fields}>>, rejected STRING"
-    return f"""from_json(concat('{{"items":[', {text}, ',{{"_end_of_text_":true}}]}}'), '{schema}', {_OPTIONS})"""
+    schema = f"{_ITEMS} ARRAY<STRUCT<{_END} BOOLEAN{fields and ', '}{fields}>>, {_REJECTED} STRING"
+    return from_valid_json(f"""concat('{{"{_ITEMS}":[', {text}, ',{{"{_END}":true}}]}}')""", schema)
 
 
 def _is_sound(frame: str) -> str:
     return f"""coalesce(
-        {frame}.rejected IS NULL AND size({frame}.items) = 2
-        AND get({frame}.items, 0) IS NOT NULL AND get({frame}.items, 1)._end_of_text_, false)"""
+        {frame}.{_REJECTED} IS NULL AND size({frame}.{_ITEMS}) = 2
+        AND get({frame}.{_ITEMS}, 0) IS NOT NULL AND get({frame}.{_ITEMS}, 1).{_END}, false)"""
 
 
 def _is_object(text: str) -> str:
@@ -47,14 +53,33 @@ def from_json_object(text: str, fields: str) -> Column:
         transform(
             array({_framed(text, fields)}),
             typed -> IF({_is_sound("typed")} OR {_is_object(text)},
-                        coalesce(get(typed.items, 0), from_json('{{}}', '_end_of_text_ BOOLEAN, {fields}')), NULL)
+                        coalesce(get(typed.{_ITEMS}, 0), from_json('{{}}', '{_END} BOOLEAN, {fields}')), NULL)
         )[0]""")
 
 
+def from_valid_json(text: str, schema: str) -> str:
+    """SQL that decodes the SQL expression `text`, known to be valid JSON, whatever its size."""
+    return f"from_json({text}, '{schema}', {_OPTIONS})"
+
+
+def with_numbers_held(text: str) -> str:
+    """SQL for the JSON `text` with its fractions and exponents as marked strings. Broken text stays broken.
+
+    A value that is decoded as text would otherwise come out respelt, such as `2.0E-4` for `0.0002`.
+    """
+    passed_over = rf'(?:"{_CHARACTERS}"|-?\d++(?![.eE])|[^"\d-]++)*+'
+    number = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,\]\x7d])"
+    return rf"""regexp_replace({text}, r'\G({passed_over})({number})', '$1"{_NUMBER}<$2>{_NUMBER}"')"""
+
+
+def with_numbers_released(text: str) -> str:
+    """SQL for text decoded from `with_numbers_held`, with those numbers as they were first spelt."""
+    return f"""regexp_replace({text}, '"?{_NUMBER}<|>{_NUMBER}"?', '')"""
+
+
 def json_outline(text: Column | str) -> Column:
     """Valid JSON with every string value emptied: a fraction of its size, but with all its keys and types."""
-    characters = r'(?:[^"\\]++|\\.)*+'
-    key, string = rf'("{characters}"\s*:\s*)', f'("){characters}(")'
+    key, string = rf'("{_CHARACTERS}"\s*:\s*)', f'("){_CHARACTERS}(")'
     return F.regexp_replace(text, f"{key}(?:{string})?|{string}", "$1$2$3$4$5")
 
 

@@ -22,7 +22,7 @@ class Endpoint:
     """One kind of response of one provider.
 
     `envelope` is the body's DDL with `{record}` in place of a record's fields. `records` (the list of records)
-    and the values of `page_columns` are SQL over the decoded body, `{body}`.
+    and the values of `page_columns` are SQL over the decoded body, `{body}`. `text` is SQL for what is decoded.
     """
 
     provider: str
@@ -31,6 +31,7 @@ class Endpoint:
     records: str
     fields: Mapping[str, Field]
     page_columns: Mapping[str, str] = field(default_factory=dict)
+    text: str = "body"
 
     def only(self, *columns: str) -> Self:
         """The same endpoint with just these record columns."""

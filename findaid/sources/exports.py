@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from findaid.functions.json import MAX_STRING_LENGTH
+from findaid.functions.json import NO_LIMIT
 from findaid.sources import files
 from findaid.sources.workspace import observed
 
@@ -32,7 +32,7 @@ def read_json_lines(spark: SparkSession, folder: str, name: str, verify: bool =
     """Read an export under its own schema file. With `verify`, count it first and raise if rows are missing."""
     description = files.read_json(spark, f"{folder}/{name}.schema.json")
     schema = ", ".join(f"`{field['name']}` {field['type']}" for field in description["fields"])
-    reader = spark.read.schema(schema).options(mode="FAILFAST", maxStringLen=MAX_STRING_LENGTH, **JSON_TIMESTAMPS)
+    reader = spark.read.schema(schema).options(mode="FAILFAST", maxStringLen=NO_LIMIT, **JSON_TIMESTAMPS)
     rows = reader.json(f"{folder}/{name}")
     if verify and (found := rows.count()) != description["rows"]:
         raise ValueError(f"{folder}/{name} holds {found} rows, but {description['rows']} were written.")
