@@ -12,9 +12,10 @@ from findaid.functions.lists import tag_set
 from findaid.operators.relational import last_per_key
 from findaid.search.analyzer import Analyzer
 
-FEATURE_BUCKETS = 2**16
-# Each iteration is a pass over the examples. The ranking settles well before the weights of rare clues do.
-MAX_ITERATIONS = 25
+# Clues are hashed into this many buckets for each clue of the examples, so that few share a weight.
+BUCKETS_PER_CLUE = 8
+# The optimizer runs until its steps gain less than this.
+TOLERANCE = 1e-6
 # How far a clue's weight is expected to stray from zero before any verdict is seen.
 PRIOR_VARIANCE = 5.0
 
@@ -39,10 +40,11 @@ def train(examples: DataFrame) -> PipelineModel:
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("array() AS clues", "double(id) AS target")
     rows = examples.selectExpr("clues", "double(label) AS target").unionByName(prior)
     penalty = 1 / (PRIOR_VARIANCE * rows.count())
+    vocabulary = rows.selectExpr("explode_outer(clues)").distinct().count()
     stages = [
-        HashingTF(inputCol="clues", outputCol="present", numFeatures=FEATURE_BUCKETS, binary=True),
+        HashingTF(inputCol="clues", outputCol="present", numFeatures=BUCKETS_PER_CLUE * vocabulary, binary=True),
         Normalizer(inputCol="present", outputCol="features"),
-        LogisticRegression(labelCol="target", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS),
+        LogisticRegression(labelCol="target", regParam=penalty, standardization=False, tol=TOLERANCE, maxIter=2**30),
     ]
     return Pipeline(stages=stages).fit(rows)
 

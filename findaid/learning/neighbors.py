@@ -1,11 +1,12 @@
-"""Approximate nearest neighbors among sparse unit vectors, with work that grows linearly with their number.
+"""Approximate nearest neighbors among sparse unit vectors, in rounds whose work grows linearly with their number.
 
-Every vector is filed under a few signatures: its heaviest features, pairs of the very heaviest, and all its
-features together. It meets only the strongest vectors under each signature, and the most promising of those get
-their true similarity computed.
+Every vector is filed under a few signatures: its heaviest features, pairs and triples of the very heaviest, and all its
+leads together. It meets only the strongest vectors under each signature, and the most promising of those get their true
+similarity computed. The larger the corpus, the more is found under the longer signatures, whose buckets stay small.
 
-How much that misses is measured, not assumed: an exact search for a sample of vectors audits the result, and the
-search widens until it passes. At full width it is the exact search.
+How much that misses is measured, not assumed: an exact search for a sample of vectors audits the result. While it falls
+short, further rounds of the same size draw other signatures and try the neighbors of neighbors. They keep all that was
+found before.
 """
 
 import logging
@@ -13,81 +14,112 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from findaid.learning.vectors import Vectors
 from findaid.operators.ordering import top_k
-from findaid.operators.relational import broadcast_if_small, lookup
+from findaid.operators.relational import broadcast_if_small, lookup, splittable, with_columns_once
 from findaid.session import together
-from findaid.sources.workspace import checkpoint
+from findaid.sources.workspace import Iterations, checkpoint
 
 logger = logging.getLogger(__name__)
 
-# At width 1: the features that are signatures alone, those that are in pairs, the vectors met under each
-# signature, and the candidates compared in full for each neighbor wanted.
+# In one round: the features that are signatures alone, those that are in pairs and triples, the vectors met under
+# each signature, and the candidates compared in full for each neighbor wanted.
 SINGLE_LEADS = 8
 PAIRED_LEADS = 4
 STRONGEST = 12
 CANDIDATES_PER_NEIGHBOR = 3
 
 AUDITED_VECTORS = 100
+# A round that adds less than this share to the summed similarity has nothing left to find.
+EXHAUSTED = 1e-3
 
 
-def nearest_neighbors(vectors: DataFrame, k: int, min_quality: float = 0.92) -> DataFrame:
-    """`(id, neighbor, rank, similarity)` for up to `k` neighbors of each of the `unit_vectors`.
+def nearest_neighbors(vectors: Vectors, k: int, min_quality: float = 0.92) -> DataFrame:
+    """`(id, neighbor, rank, similarity)` for up to `k` neighbors of each vector, with the cosine of the whole vectors.
 
-    On the audited sample, the similarities add up to at least `min_quality` of what the best neighbors would give.
+    On the audited sample, the similarities add up to at least `min_quality` of what the best neighbors would give. If
+    rounds stop finding anything before that, a warning states the share that was reached.
     """
-    vectors = checkpoint(vectors)
-    sample = checkpoint(vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED_VECTORS))
-    width = 1
-    found, attainable = together(
-        vectors.sparkSession, lambda: _search(vectors, k, width), lambda: _total(exact_neighbors(sample, vectors, k))
+    spark, rounds = vectors.parts.sparkSession, Iterations(vectors.parts.sparkSession)
+    sample = F.broadcast(checkpoint(vectors.leads.select("id").orderBy(F.xxhash64("id"), "id").limit(AUDITED_VECTORS)))
+    total = "coalesce(sum(similarity), 0)"
+    (found, overall), attainable = together(
+        spark,
+        lambda: rounds.advance(_best(_compared(_promising(vectors, k, 0), vectors), k), total=total),
+        lambda: exact_neighbors(vectors.parts.join(sample, "id"), vectors.parts, k).selectExpr(total).first()[0],
     )
-    while (reached := _total(found.join(F.broadcast(sample.select("id")), "id"))) < (min_quality - 1e-9) * attainable:
-        width *= 2
-        logger.info("The audit found %.0f%% of the best similarity; widening to %d", 100 * reached / attainable, width)
-        found = _search(vectors, k, width)
+    number, before = 0, -1.0
+    while (reached := found.join(sample, "id").selectExpr(total).first()[0]) < (min_quality - 1e-9) * attainable:
+        if overall["total"] - before <= EXHAUSTED * before:
+            logger.warning("The search ends at %.0f%% of the best similarity", 100 * reached / attainable)
+            break
+        number, before = number + 1, overall["total"]
+        logger.info("The audit found %.0f%% of the best similarity; widening the search", 100 * reached / attainable)
+        offered = _promising(vectors, k, number).union(_suggested_by(found, k)).distinct()
+        compared = _compared(offered.join(found, ["id", "neighbor"], "left_anti"), vectors)
+        found, overall = rounds.advance(_best(compared.unionByName(found.drop("rank")), k), total=total)
     return found
 
 
-def exact_neighbors(probes: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """The true `k` nearest neighbors of a few `probes`, in one pass over all vectors."""
+def exact_neighbors(probes: DataFrame, parts: DataFrame, k: int) -> DataFrame:
+    """The true `k` nearest neighbors of a few `probes`, in one pass over all vectors. Both are `Vectors.parts`."""
     wanted = broadcast_if_small(probes.selectExpr("id", "explode(vector) AS (feature, probe_weight)"))
-    shared = vectors.selectExpr("id AS neighbor", "explode(vector) AS (feature, weight)").join(wanted, "feature")
+    shared = parts.selectExpr("id AS neighbor", "explode(vector) AS (feature, weight)").join(wanted, "feature")
     pairs = shared.where("id != neighbor").groupBy("id", "neighbor")
     return _best(pairs.agg(F.expr("sum(weight * probe_weight) AS similarity")), k)
 
 
-def _search(vectors: DataFrame, k: int, width: int) -> DataFrame:
+def _promising(vectors: Vectors, k: int, number: int) -> DataFrame:
+    """`(id, neighbor)`: the candidates that the signatures of round `number` give."""
     # Candidates are sought by a hash of the id, which is short; a collision would only add a candidate.
-    keyed = vectors.selectExpr("xxhash64(id) AS key", "*")
-    filed = _signatures(keyed, SINGLE_LEADS * width)
-    strongest = top_k(filed, [F.desc("strength"), "key"], max(STRONGEST, k + 1) * width, per=["signature"])
+    keyed = vectors.leads.selectExpr("xxhash64(id) AS key", "*")
+    filed = _signatures(keyed, number)
+    strongest = top_k(filed, [F.desc("strength"), "key"], max(STRONGEST, k + 1), per=["signature"])
     met = lookup(filed, strongest.selectExpr("signature", "key AS other", "strength AS pull"), ["signature"], "inner")
     # A vector meets a bounded number of others, so one shuffle by its key serves the sum, the cut and the join.
     pairs = met.where("key != other").repartition("key").groupBy("key", "other")
     promise = pairs.agg(F.expr("sum(strength * pull) AS promise"))
-    candidates = top_k(promise, [F.desc("promise"), "other"], CANDIDATES_PER_NEIGHBOR * k * width, per=["key"])
-
+    candidates = top_k(promise, [F.desc("promise"), "other"], CANDIDATES_PER_NEIGHBOR * k, per=["key"])
     own = candidates.select("key", "other").join(keyed.drop("leads"), "key")
-    both = lookup(own, keyed.selectExpr("key AS other", "id AS neighbor", "vector AS theirs"), ["other"], "inner")
-    products = "map_values(map_zip_with(vector, theirs, (feature, a, b) -> a * b))"
-    dot = f"aggregate(array_compact({products}), 0D, (total, product) -> total + product) AS similarity"
-    return checkpoint(_best(both.selectExpr("id", "neighbor", dot), k))
+    return lookup(own, keyed.selectExpr("key AS other", "id AS neighbor"), ["other"], "inner").select("id", "neighbor")
 
 
-def _signatures(keyed: DataFrame, singles: int) -> DataFrame:
+def _signatures(keyed: DataFrame, number: int) -> DataFrame:
     """`(key, signature, strength)`. Strengths are whole thousandths, so their sums don't depend on row order."""
-    pairs = f"""flatten(transform(slice(leads, 1, {PAIRED_LEADS}), (a, place) -> transform(
-        slice(leads, 1, place), b -> struct(a.feature ^ b.feature AS feature, hypot(a.weight, b.weight) AS weight))))"""
-    whole = "array(struct(xxhash64(sort_array(leads.feature)) AS feature, 1D AS weight))"
-    signatures = f"concat(slice(leads, 1, {singles}), {pairs}, {whole})"
-    filed = keyed.where("size(leads) > 0").selectExpr("key", f"inline({signatures})")
+    # After the first round, leads are drawn by their squared weight, with lots that all vectors share.
+    lot = f"-ln((pmod(xxhash64(lead.feature, {number}), {2**30}) + 0.5D) / {2**30}) / (lead.weight * lead.weight)"
+    drawn = f"sort_array(transform(leads, lead -> struct({lot} AS lot, lead))).lead" if number else "leads"
+
+    def joined(*leads: str) -> str:
+        squares = " + ".join(f"{lead}.weight * {lead}.weight" for lead in leads)
+        return f"struct({' ^ '.join(f'{lead}.feature' for lead in leads)} AS feature, sqrt({squares}) AS weight)"
+
+    earlier = f"transform(slice(drawn, 1, at), b -> {joined('a', 'b')})"
+    pairs = f"transform(slice(drawn, 1, {PAIRED_LEADS}), (a, at) -> {earlier})"
+    triples = f"transform(slice(drawn, 3, {max(PAIRED_LEADS - 2, 0)}), c -> {joined('drawn[0]', 'drawn[1]', 'c')})"
+    whole = f"array_repeat(struct(xxhash64(sort_array(leads.feature)) AS feature, 1D AS weight), {int(not number)})"
+    signatures = f"concat(slice(drawn, 1, {SINGLE_LEADS}), flatten({pairs}), {triples}, {whole})"
+    filed = with_columns_once(keyed, drawn=F.expr(drawn)).selectExpr("key", f"inline({signatures})")
     return filed.selectExpr("key", "feature AS signature", "ceil(1000 * weight) AS strength")
 
 
+def _suggested_by(found: DataFrame, k: int) -> DataFrame:
+    """`(id, neighbor)` for the `k` nearest vectors that have chosen each one, and for its neighbors' neighbors."""
+    choosers = _best(found.selectExpr("neighbor AS id", "id AS neighbor", "similarity"), k).select("id", "neighbor")
+    near = found.select("id", "neighbor").union(choosers).toDF("id", "via")
+    beyond = lookup(near, found.selectExpr("id AS via", "neighbor"), ["via"], "inner").where("id != neighbor")
+    return choosers.union(beyond.select("id", "neighbor"))
+
+
+def _compared(pairs: DataFrame, vectors: Vectors) -> DataFrame:
+    """Add the true `similarity` to pairs `(id, neighbor)`."""
+    theirs = vectors.parts.selectExpr("id AS neighbor", "part", "vector AS theirs")
+    both = lookup(pairs.join(vectors.parts, "id"), theirs, ["neighbor", "part"], "inner")
+    products = "map_values(map_zip_with(vector, theirs, (feature, a, b) -> a * b))"
+    dots = both.selectExpr("id", "neighbor", f"aggregate({products}, 0D, (total, x) -> total + coalesce(x, 0)) AS dot")
+    return splittable(dots).groupBy("id", "neighbor").agg(F.expr("sum(dot) AS similarity"))
+
+
 def _best(pairs: DataFrame, k: int) -> DataFrame:
     best = top_k(pairs, [F.desc("similarity"), "neighbor"], k, per=["id"])
     return best.where("similarity > 0").select("id", "neighbor", "rank", "similarity")
-
-
-def _total(neighbors: DataFrame) -> float:
-    return neighbors.selectExpr("coalesce(sum(similarity), 0)").first()[0]

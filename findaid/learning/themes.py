@@ -1,55 +1,99 @@
-"""Broad themes of the catalog, by spherical k-means on tf-idf vectors."""
+"""Broad themes of the catalog, by spherical k-means on whole tf-idf vectors.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+The centroids are a table with a row per term, so the vocabulary may be of any size. A listing is compared with its own
+theme as that would be without it; otherwise its rare words would tie it to whichever theme it starts in.
+"""
+
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findaid.operators.ordering import top_k
+from findaid.operators.relational import broadcast_below_limit, first_per_key, lookup, with_columns_once
+from findaid.sources.workspace import Iterations, checkpoint
 
-# A theme is made of words that many listings share. Rarer ones only tie a listing to whichever theme it starts in.
-MIN_TERM_SHARE = 0.01
-MAX_TERMS = 2**14
-MAX_ITERATIONS = 15
-SEEDS = (1, 2, 3)
+# Training ends when an iteration adds less than this share to the cohesion: the summed lengths of the themes' sums.
+TOLERANCE = 2e-3
 
 
-def _as_bags(documents: DataFrame) -> DataFrame:
-    """The model's input.
+def train(weights: DataFrame, themes: int) -> tuple[DataFrame, DataFrame]:
+    """From `weights (url, term, tf, weight)`: the rows `(url, theme)`, and unit centroids `(theme, term, weight)`.
 
-    The empty term keeps the vocabulary from being empty, and the tiny constant gives a direction even to a listing
-    with none of the model's terms.
+    Equal vectors share a theme, and no theme is empty unless there are fewer different vectors than themes.
     """
-    uses = "flatten(transform(terms, entry -> array_repeat(entry.term, int(entry.tf))))"
-    return documents.selectExpr("url", f"array_append({uses}, '') AS bag", "1e-6 AS floor")
-
-
-def train(documents: DataFrame, themes: int) -> PipelineModel:
-    """Learn themes from documents with `terms`. In the rare case that a theme ends up empty, start anew."""
-    steps = [
-        CountVectorizer(inputCol="bag", outputCol="counts", minDF=MIN_TERM_SHARE, vocabSize=MAX_TERMS),
-        IDF(inputCol="counts", outputCol="weights"),
-        VectorAssembler(inputCols=["weights", "floor"], outputCol="features"),
-    ]
-    vectorizer = Pipeline(stages=steps).fit(_as_bags(documents))
-    vectors = vectorizer.transform(_as_bags(documents)).select("features")
-    k_means = KMeans(k=themes, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, predictionCol="theme")
-    for seed in SEEDS:
-        clusters = k_means.setSeed(seed).fit(vectors)
-        if all(clusters.summary.clusterSizes):
+    listings = checkpoint(_unit_vectors(weights))
+    state = first_per_key(listings, ["id"], ["url"], copies="count(*)")
+    state = state.selectExpr("id", "entries", "copies", f"int(pmod(id, {themes})) AS theme", "0D AS fit")
+    states, centers, cohesion = Iterations(weights.sparkSession), Iterations(weights.sparkSession), 0.0
+    while True:
+        state = _without_empty_themes(state, themes, states)
+        sums, lengths = _theme_sums(state, themes, centers)
+        if sum(lengths) <= (1 + TOLERANCE) * cohesion:
             break
-    return PipelineModel([*vectorizer.stages, clusters])
+        state, cohesion = _reassigned(state, sums, lengths), sum(lengths)
+    centroids = sums.selectExpr("posexplode(sums) AS (theme, total)", "term").where("total > 0")
+    centroids = centroids.select("theme", "term", (F.col("total") / F.lit(lengths)[F.col("theme")]).alias("weight"))
+    return lookup(listings.select("id", "url"), state.select("id", "theme"), ["id"]).drop("id"), centroids
+
+
+def assign(centroids: DataFrame, weights: DataFrame) -> DataFrame:
+    """`(url, theme)` by the nearest stored centroid, for new listings that share a term with any."""
+    products = lookup(weights, centroids.withColumnRenamed("weight", "pull"), ["term"], "inner").groupBy("url", "theme")
+    return first_per_key(products.agg(F.expr("sum(weight * pull) AS fit")), ["url"], ["-fit", "theme"]).drop("fit")
+
+
+def heaviest_terms(centroids: DataFrame, k: int = 10) -> DataFrame:
+    """Each theme's `k` terms with the most weight."""
+    return top_k(centroids, [F.desc("weight"), "term"], k, per=["theme"])
+
+
+def _unit_vectors(weights: DataFrame) -> DataFrame:
+    """`(url, id, entries)`, where listings with the same terms in the same proportions have the same `id`."""
+    gathered = weights.groupBy("url").agg(
+        F.expr("sort_array(collect_list(struct(term, tf, weight))) AS terms"),
+        F.expr("sqrt(sum(weight * weight)) AS length"),
+        F.expr("max(tf) AS most"),
+    )
+    return gathered.selectExpr(
+        "url",
+        "xxhash64(transform(terms, entry -> struct(entry.term, entry.tf / most))) AS id",
+        "transform(terms, entry -> struct(entry.term, entry.weight / length AS weight)) AS entries",
+    )
+
+
+def _without_empty_themes(state: DataFrame, themes: int, states: Iterations) -> DataFrame:
+    """Store the state, with each empty theme started anew from one of the vectors that fit their own theme worst."""
+    while True:
+        state, found = states.advance(state, used="collect_set(theme)", vectors="count(*)")
+        empty = sorted(set(range(themes)) - set(found["used"]))[: found["vectors"] - len(found["used"])]
+        if not empty:
+            return state
+        misfits = [row.id for row in state.select("id", "fit").orderBy("fit", "id").take(len(empty))]
+        moved = F.try_element_at(F.map_from_arrays(F.lit(misfits).cast("ARRAY<BIGINT>"), F.lit(empty)), "id")
+        state = state.withColumns({"theme": F.coalesce(moved, "theme"), "fit": F.nvl2(moved, F.lit(math.inf), "fit")})
 
 
-def assign(model: PipelineModel, documents: DataFrame) -> DataFrame:
-    """`(url, theme)` for documents with `terms`."""
-    return model.transform(_as_bags(documents)).select("url", "theme")
+def _theme_sums(state: DataFrame, themes: int, centers: Iterations) -> tuple[DataFrame, list[float]]:
+    """`(term, sums)` with the term's summed weight in each theme, and the length of each theme's sum."""
+    each = ", ".join(f"sum(IF(theme = {theme}, copies * weight, 0))" for theme in range(themes))
+    sums = state.selectExpr("theme", "copies", "inline(entries)").groupBy("term").agg(F.expr(f"array({each}) AS sums"))
+    lengths = ", ".join(f"sqrt(coalesce(sum(sums[{theme}] * sums[{theme}]), 0))" for theme in range(themes))
+    size = f"coalesce(sum(octet_length(term) + {8 * themes + 48}), 0)"
+    sums, found = centers.advance(sums, lengths=f"array({lengths})", bytes=size)
+    return broadcast_below_limit(sums, found["bytes"]), list(found["lengths"])
 
 
-def heaviest_terms(assigned: DataFrame, weights: DataFrame, k: int = 10) -> DataFrame:
-    """Each theme's `k` terms with the most weight in its listings' unit vectors."""
-    length = F.sqrt(F.sum(F.expr("weight * weight")).over(Window.partitionBy("url")))
-    scaled = weights.withColumn("weight", F.col("weight") / length).join(assigned, "url")
-    totals = scaled.groupBy("theme", "term").agg(F.expr("sum(weight) AS weight"))
-    return top_k(totals, [F.desc("weight"), "term"], k, per=["theme"])
+def _reassigned(state: DataFrame, sums: DataFrame, lengths: list[float]) -> DataFrame:
+    each = ", ".join(f"sum(weight * sums[{theme}])" for theme in range(len(lengths)))
+    postings = lookup(state.selectExpr("id", "inline(entries)"), sums, ["term"], "inner")
+    products = postings.groupBy("id").agg(F.expr(f"array({each}) AS products")).withColumn("lengths", F.lit(lengths))
+    # A vector that is alone in its theme stays there.
+    rest = "lengths[other] * lengths[other] - 2 * copies * product + double(copies) * copies"
+    cosines = f"""transform(products, (product, other) -> CASE
+        WHEN other != theme THEN coalesce(try_divide(product, lengths[other]), 0)
+        WHEN {rest} < 0.5 THEN 2
+        ELSE greatest(product - copies, 0) / sqrt({rest}) + 1e-9 END)"""
+    compared = with_columns_once(state.join(products, "id"), cosines=F.expr(cosines))
+    nearest = "int(array_position(cosines, array_max(cosines))) - 1 AS theme"
+    return compared.selectExpr("id", "entries", "copies", nearest, "array_max(cosines) AS fit")

@@ -1,20 +1,36 @@
-"""Sparse unit vectors for listings and words, as rows of `(id, vector)` with a map from feature to weight."""
+"""Sparse unit vectors for listings and words. No feature is left out, however rare."""
+
+import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findaid.functions.text import porter_stem
-from findaid.operators.ordering import top_k
 from findaid.operators.relational import lookup, with_columns_once
 from findaid.search.index import TextIndex
 from findaid.sources.workspace import checkpoint, checkpoint_with
 
 # A word is described by the words up to this far before and after it.
 CONTEXT_WINDOW = 4
-# The number of most telling contexts that make up a word's vector.
-CONTEXTS_PER_WORD = 40
-# A word with fewer meetings, which takes about five uses, is too rare to describe or to be described.
-MIN_MEETINGS = 40
+# Added to the variance of every count of meetings, so that thin evidence weighs less without being dropped.
+DOUBT = 4
+# About the most features of one vector that a row holds; longer vectors are split over several rows.
+FEATURES_PER_ROW = 20_000
+# The heaviest features of a vector, under which candidates for its neighbors are sought.
+LEADS = 32
+
+
+@dataclass(frozen=True)
+class Vectors:
+    """Vectors of length 1.
+
+    `parts` is `(id, part, vector)`, with a map from feature hash to weight; a feature is in the same part of every
+    vector. `leads` is `(id, leads)`: the heaviest features that some other vector has too, heaviest first.
+    """
+
+    parts: DataFrame
+    leads: DataFrame
 
 
 def tfidf_weights(index: TextIndex) -> DataFrame:
@@ -24,28 +40,29 @@ def tfidf_weights(index: TextIndex) -> DataFrame:
     return weighted.selectExpr(*index.keys, "term", "tf", "df", f"tf * ln({with_terms} / df) AS weight")
 
 
-def unit_vectors(weights: DataFrame) -> DataFrame:
-    """Gather `(id, feature, weight, shared)` rows into a `vector` of length 1 per id, keyed by feature hash.
-
-    `leads` lists the entries whose feature is `shared` with some other id, heaviest first.
-    """
-    entries = weights.groupBy("id").agg(
-        F.expr("sort_array(collect_list(struct(weight, xxhash64(feature) AS feature, shared)), false) AS entries")
-    )
-    length = F.expr("sqrt(aggregate(entries.weight, 0D, (total, weight) -> total + weight * weight))")
-    return with_columns_once(entries, length=length).selectExpr(
-        "id",
-        "map_from_arrays(entries.feature, transform(entries.weight, weight -> weight / length)) AS vector",
-        "transform(filter(entries, e -> e.shared), e -> struct(e.feature, e.weight / length AS weight)) AS leads",
-    )
+def unit_vectors(weights: DataFrame) -> Vectors:
+    """Gather `(id, feature, weight, shared)` rows, where `shared` says that some other id has the feature too."""
+    weights = checkpoint(weights.withColumn("feature", F.xxhash64("feature")))
+    norms = weights.groupBy("id").agg(F.expr("sqrt(sum(weight * weight)) AS norm"), F.expr("count(*) AS features"))
+    norms, longest = checkpoint_with(norms, features="coalesce(max(features), 1)")
+    part = F.expr(f"pmod(feature, {math.ceil(longest['features'] / FEATURES_PER_ROW)}) AS part")
+    entries = lookup(weights, norms, ["id"]).groupBy("id", part)
+    gathered = "sort_array(collect_list(struct(weight / norm AS weight, feature, shared)), false) AS entries"
+    leads = f"transform(slice(filter(entries, e -> e.shared), 1, {LEADS}), e -> struct(e.weight, e.feature)) AS leads"
+    vector = "map_from_arrays(entries.feature, entries.weight) AS vector"
+    parts = checkpoint(entries.agg(F.expr(gathered)).selectExpr("id", "part", vector, leads))
+    heaviest = f"slice(sort_array(flatten(collect_list(leads)), false), 1, {LEADS})"
+    leads = parts.where("size(leads) > 0").groupBy("id")
+    leads = leads.agg(F.expr(f"transform({heaviest}, e -> struct(e.feature, e.weight)) AS leads"))
+    return Vectors(parts.drop("leads"), checkpoint(leads))
 
 
-def listing_vectors(index: TextIndex) -> DataFrame:
+def listing_vectors(index: TextIndex) -> Vectors:
     """The tf-idf vector of every listing that has one."""
     return unit_vectors(tfidf_weights(index).selectExpr("url AS id", "term AS feature", "weight", "df > 1 AS shared"))
 
 
-def word_vectors(texts: DataFrame) -> DataFrame:
+def word_vectors(texts: DataFrame) -> Vectors:
     """For every stem in the lists `tokens`, the stems that stand near it more often than by chance.
 
     A context weighs its t-score (Church et al., "Using Statistics in Lexical Analysis", 1991). Unlike mutual
@@ -59,10 +76,8 @@ def word_vectors(texts: DataFrame) -> DataFrame:
         both_ways.groupBy("id", "feature").agg(F.expr("sum(count) AS met")), total="coalesce(sum(met), 0)"
     )
     totals = checkpoint(meetings.groupBy("id").agg(F.expr("double(sum(met)) AS total")))
-    common = totals.where(f"total >= {MIN_MEETINGS}")
     for side in ("id", "feature"):
-        meetings = lookup(meetings, common.toDF(side, f"{side}_total"), [side], "inner")
-    t_score = f"(met - id_total * feature_total / {max(corpus['total'], 1)}) / sqrt(met)"
+        meetings = lookup(meetings, totals.toDF(side, f"{side}_total"), [side], "inner")
+    t_score = f"(met - id_total * feature_total / {max(corpus['total'], 1)}) / sqrt(met + {DOUBT})"
     weighted = meetings.selectExpr("id", "feature", f"{t_score} AS weight", "true AS shared")
-    telling = top_k(weighted.where("weight > 0"), [F.desc("weight"), "feature"], CONTEXTS_PER_WORD, per=["id"])
-    return unit_vectors(telling)
+    return unit_vectors(weighted.where("weight > 0"))

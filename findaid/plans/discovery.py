@@ -17,7 +17,7 @@ from findaid.session import together
 from findaid.sources import files
 from findaid.sources.exports import write_table
 from findaid.sources.tables import read_table
-from findaid.sources.workspace import checkpoint, checkpoint_with, output_folder
+from findaid.sources.workspace import checkpoint, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def related_terms(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFra
     """Offer each term others that are used in the same company, for widening a search. Copied texts count once."""
     texts = unique_listings(read_table(spark, data_dir, "listings"), "description").select("description").distinct()
     tokens = Analyzer.load(spark, data_dir).with_tokens(texts, "description")
-    neighbors = nearest_neighbors(vectors.word_vectors(tokens), limit, min_quality=0.8)
+    neighbors = nearest_neighbors(vectors.word_vectors(tokens), limit)
     return neighbors.withColumnsRenamed({"id": "term", "neighbor": "related_term"})
 
 
@@ -77,17 +77,12 @@ def listing_themes(spark: SparkSession, data_dir: str, target: str | None = None
     The model and each theme's ten heaviest terms are stored under `target`.
     """
     folder = f"{output_folder(spark, target)}/listing_themes"
-    weights = checkpoint(vectors.tfidf_weights(_description_index(spark, data_dir)))
-    bags = weights.groupBy("url").agg(F.expr("collect_list(struct(term, tf)) AS terms")).sortWithinPartitions("url")
-    documents, corpus = checkpoint_with(bags, size="count(*)")
-    if not corpus["size"]:
-        return documents.selectExpr("url", "0 AS theme", "0L AS theme_size")
-    model = themes.train(documents, count)
-    assigned = checkpoint(themes.assign(model, documents))
-    together(
+    assigned, centroids = themes.train(vectors.tfidf_weights(_description_index(spark, data_dir)), count)
+    assigned, *_ = together(
         spark,
-        lambda: model.write().overwrite().save(f"{folder}/model"),
-        lambda: write_table(themes.heaviest_terms(assigned, weights), folder, "terms"),
+        lambda: checkpoint(assigned),
+        lambda: write_table(centroids, folder, "model"),
+        lambda: write_table(themes.heaviest_terms(centroids), folder, "terms"),
     )
     # The broadcast has one row per theme.
     sizes = F.broadcast(assigned.groupBy("theme").agg(F.expr("count(*) AS theme_size")))

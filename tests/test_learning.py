@@ -10,9 +10,13 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from findaid.learning import classifier, neighbors
+from findaid.learning import vectors as sparse
 from findaid.learning.tagging import TagModel, with_words
+from findaid.learning.themes import assign
 from findaid.plain_sql import statement
 from findaid.plans import discovery
+from findaid.sources.tables import read_table
+from findaid.sources.workspace import checkpoint
 from tests.support import rows, run_sql, write_tables
 
 # Made-up words that stemming leaves alone. A word's first letter names its subject; z is for common words.
@@ -50,8 +54,16 @@ def made_up(spark, tmp_path_factory):
 
 
 @pytest.fixture(params=["made up", "sample"])
-def data_dir(request, made_up, sample_root):
-    return made_up if request.param == "made up" else str(sample_root / "sf0.01")
+def data_dir(request, made_up):
+    return made_up if request.param == "made up" else str(request.getfixturevalue("sample_root") / "sf0.01")
+
+
+def thinly_spread_subjects(data_dir, size):
+    """Listings on twelve subjects, each with 8 of its subject's 290 words, so that every word is rare."""
+    chance, stems = Random(5), ["".join(letters) for letters in product("aou", "bdgmnp", "aou", "bdgmnp")][:290]
+    texts = (" ".join(f"{SUBJECTS[n % 12]}{stem}k" for stem in chance.sample(stems, 8)) for n in range(size))
+    listings = [{"row_id": n, "url": f"u{n}", "description": text} for n, text in enumerate(texts)]
+    return write_tables(data_dir, listings=listings, stop_words=[])
 
 
 def unit_vectors(data_dir):
@@ -96,7 +108,32 @@ def test_related_terms_share_their_subject(spark, made_up):
     assert np.mean([term[0] == other[0] for term, other in pairs]) >= 0.9
 
 
+def test_vectors_that_span_several_rows_give_the_same_similarities(spark, made_up, monkeypatch):
+    monkeypatch.setattr(sparse, "FEATURES_PER_ROW", 4)
+    assert_good_neighbors(discovery.related_listings(spark, made_up), made_up)
+
+
+def test_words_used_only_once_get_related_terms(spark, tmp_path):
+    tables = made_up_catalog()
+    for number, word in enumerate(["quok", "wombat"], 10_000):
+        tables["listings"].append({"row_id": number, "url": word, "description": f"babk cabk {word} dabk fabk"})
+    related = discovery.related_terms(spark, write_tables(tmp_path, **tables)).where("term = 'quok' AND rank = 1")
+    assert rows(related, "related_term", "similarity") == [("wombat", pytest.approx(1))]
+
+
 def test_themes_are_far_more_cohesive_than_chance(spark, data_dir, tmp_path):
+    assert_cohesive_themes(spark, data_dir, tmp_path)
+
+
+def test_themes_are_found_among_rare_words_alone(spark, tmp_path):
+    assert_cohesive_themes(spark, thinly_spread_subjects(tmp_path, 2_400), tmp_path)
+    centroids = spark.read.parquet(f"{tmp_path}/listing_themes/model")
+    theme, term, _ = centroids.orderBy(centroids.weight.desc()).first()
+    unseen = spark.createDataFrame([("new", term, 1.0)], "url STRING, term STRING, weight DOUBLE")
+    assert rows(assign(centroids, unseen)) == [("new", theme)]
+
+
+def assert_cohesive_themes(spark, data_dir, tmp_path):
     themes = discovery.listing_themes(spark, data_dir, str(tmp_path)).toPandas().set_index("url")
     vectors = unit_vectors(data_dir)
 
@@ -178,7 +215,22 @@ def test_listings_that_share_no_word_still_get_a_theme(spark, tmp_path):
     words = [word for subject in SUBJECTS for word in WORDS[subject]]
     listings = [{"row_id": number, "url": word, "description": word} for number, word in enumerate(words)]
     data_dir = write_tables(tmp_path, listings=listings, stop_words=[])
-    assert discovery.listing_themes(spark, data_dir).count() == len(words)
+    sizes = rows(discovery.listing_themes(spark, data_dir).groupBy("theme").count())
+    assert [theme for theme, _ in sizes] == list(range(12)) and sum(size for _, size in sizes) == len(words)
+
+
+def test_no_theme_stays_empty_while_another_holds_different_listings(spark, tmp_path):
+    texts = [*WORDS["b"][:12], "babk babk", "babk"]
+    listings = [{"row_id": number, "url": f"u{number}", "description": text} for number, text in enumerate(texts)]
+    themes = discovery.listing_themes(spark, write_tables(tmp_path, listings=listings, stop_words=[]))
+    assert rows(themes.select("theme", "theme_size").distinct(), "theme_size") == [(1,)] * 11 + [(3,)]
+
+
+def test_the_classifier_is_trained_until_it_converges(spark, made_up):
+    labeled = classifier.with_verdicts(*(read_table(spark, made_up, name) for name in ("listings", "listing_labels")))
+    model = classifier.train(checkpoint(classifier.with_clues(labeled.where("subset = 'train'"))))
+    *_, before, last = model.stages[-1].summary.objectiveHistory
+    assert before - last < 1e-6 * last
 
 
 @pytest.mark.parametrize(
