@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from findaid.operators.relational import broadcast_if_small, lookup, stack
 from findaid.session import together
-from findaid.sources.workspace import checkpoint, checkpoint_with
+from findaid.sources.workspace import Iterations, checkpoint, checkpoint_with
 
 STEPS_PER_CHECKPOINT = 4
 
@@ -21,12 +21,13 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     one. Cutting it only there keeps a chain from being found once for each of its inner nodes.
     """
     paths, reach = links.selectExpr("src", "dst", "1 AS hops"), 1
+    doublings = Iterations(links.sparkSession)
     while True:
         heads = paths.where(f"hops = {reach}").selectExpr("src", "dst AS via")
         tails = paths.selectExpr("src AS via", "dst", f"hops + {reach} AS hops")
         longer = heads.join(tails, "via").where("src != dst").drop("via")
         shortest = paths.unionByName(longer).groupBy("src", "dst").agg(F.expr("min(hops) AS hops"))
-        paths, found = checkpoint_with(shortest, longest="coalesce(max(hops), 0)")
+        paths, found = doublings.advance(shortest, longest="coalesce(max(hops), 0)")
         reach *= 2
         if found["longest"] < reach:
             return paths
@@ -42,6 +43,7 @@ def distances(links: DataFrame, sources: DataFrame) -> DataFrame:
     shortcuts = exits.where("exits = 1").selectExpr("src", "dst", "1L AS length")
     routes = links.selectExpr("src", "dst", "1L AS length")
     reached = sources.selectExpr("node", "0L AS hops", "true AS improved")
+    relaxations = Iterations(links.sparkSession)
     while True:
         starts = reached.where("improved").selectExpr("node AS src", "hops")
         taken = lookup(routes, starts, ["src"], "inner")
@@ -52,7 +54,7 @@ def distances(links: DataFrame, sources: DataFrame) -> DataFrame:
         doubled = _doubled(shortcuts)
         (reached, progress), shortcuts = together(
             links.sparkSession,
-            lambda rows=relaxed: checkpoint_with(rows, improved="count_if(improved)"),
+            lambda rows=relaxed: relaxations.advance(rows, improved="count_if(improved)"),
             lambda rows=doubled: checkpoint(rows),
         )
         if not progress["improved"]:
@@ -72,17 +74,18 @@ def components(links: DataFrame) -> DataFrame:
     Beyond" (2014), which never add to the number of edges.
     """
     edges = links.selectExpr("greatest(src, dst) AS node", "least(src, dst) AS other").distinct()
+    summaries, contractions = Iterations(links.sparkSession), Iterations(links.sparkSession)
     while True:
         neighbors = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         # In a star, a node has either no lesser neighbor or just that one neighbor.
         summary = neighbors.groupBy("node").agg(F.expr("least(node, min(other)) AS root"), F.expr("count(*) AS degree"))
-        summary, unsettled = checkpoint_with(summary, nodes="count_if(root < node AND degree > 1)")
+        summary, unsettled = summaries.advance(summary, nodes="count_if(root < node AND degree > 1)")
         if not unsettled["nodes"]:
             return summary.where("root < node").drop("degree")
         large = lookup(neighbors.where("other > node"), summary, ["node"]).selectExpr("other AS node", "root AS other")
         least = large.groupBy("node").agg(F.expr("min(other) AS root"))
         small = lookup(large, least, ["node"]).selectExpr("IF(other = root, node, other) AS node", "root AS other")
-        edges = checkpoint(small.distinct())
+        edges, _ = contractions.advance(small.distinct())
 
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

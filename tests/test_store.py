@@ -4,8 +4,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from findaid.sources import files, workspace
 from findaid.sources import store as store_module
-from findaid.sources import workspace
 from findaid.sources.store import Store, Table
 from tests.support import data_files, rows
 
@@ -74,3 +74,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.SETTING):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_loop_keeps_only_its_newest_checkpoint(spark):
+    steps = workspace.Iterations(spark)
+    first, _ = steps.advance(spark.range(3))
+    files_of_first = first.inputFiles()
+    second, found = steps.advance(first.selectExpr("id + 1 AS id"), total="sum(id)")
+    assert (rows(second), found) == ([(1,), (2,), (3,)], {"total": 6})
+    assert not any(files.exists(spark, path) for path in files_of_first)
