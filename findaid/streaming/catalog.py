@@ -5,11 +5,12 @@ landed since; with `every`, it keeps following the log at that interval.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from findaid.functions.urls import last_segment
 from findaid.operators import providers
 from findaid.operators.providers import ARRIVAL
-from findaid.operators.relational import broadcast_if_small, first_per_key, last_per_key, net_totals
+from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, first_per_key, last_per_key, net_totals
 from findaid.search.analyzer import Analyzer
 from findaid.search.keyword import holding_all_terms
 from findaid.session import together
@@ -24,14 +25,18 @@ from findaid.sources.responses import (
     records,
     without_copies,
 )
-from findaid.sources.store import Change, Table
+from findaid.sources.store import Change, Store, Table
 from findaid.sources.tables import read_table
-from findaid.sources.workspace import output_folder
+from findaid.sources.workspace import checkpoint_with, output_folder
 from findaid.streaming.runner import first_arrivals, follow, response_stream
 
 LISTINGS = Table("listings", lambda rows: last_per_key(rows, ["url"], ARRIVAL))
 BROKEN = Table("broken", without_copies)
-PAGE_TOPICS = Table("page_topics", lambda rows: last_per_key(rows, ["request_key"], ["seq"]))
+# Pages are filed by a hash of their key, so a batch reads only the buckets that its own pages fall in.
+PAGE_BUCKETS = 64
+PAGE_TOPICS = Table(
+    "page_topics", lambda rows: last_per_key(rows, ["request_key"], ["seq"]).hint("rebalance", "bucket"), ("bucket",)
+)
 TOPIC_COUNTS = Table("topic_counts", lambda rows: net_totals(rows, "occurrences"))
 DISCOVERIES = Table(
     "discoveries",
@@ -65,12 +70,10 @@ def stream_topic_counts(
     """Keep repository topic counts live; a refetched page takes back what its older answer had added."""
 
     def update(batch: DataFrame, change: Change) -> None:
-        arrived = change.merge(PAGE_TOPICS, batch)
-        earlier = arrived.limit(0)
-        if PAGE_TOPICS in change.store:
-            keys = broadcast_if_small(arrived.select("request_key"))
-            earlier = change.store.read(PAGE_TOPICS, lambda rows: rows.join(keys, "request_key", "left_semi"))
-        both = arrived.join(earlier.toDF("request_key", "old_seq", "old_topics"), "request_key", "left")
+        arrived = change.merge(PAGE_TOPICS, batch.selectExpr("*", f"pmod(hash(request_key), {PAGE_BUCKETS}) AS bucket"))
+        earlier = _earlier_pages(change.store, arrived)
+        earlier = earlier.selectExpr("request_key", "seq AS old_seq", "topics AS old_topics")
+        both = arrived.join(earlier, "request_key", "left")
         newer = both.where("old_seq IS NULL OR seq > old_seq")
         signed = newer.selectExpr("stack(2, topics, 1L, old_topics, -1L) AS (topics, occurrences)")
         change.merge(TOPIC_COUNTS, signed.selectExpr("explode(topics) AS topic", "occurrences"))
@@ -111,3 +114,13 @@ def stream_saved_query_alerts(
     detail = THING_DETAIL.only("thing_id", "public_url", "description")
     stream = providers.thing_details(landed_responses(response_stream(spark, data_dir), detail), "fetched_at")
     return follow(stream, f"{output_folder(spark, target)}/alerts", update, every).read(ALERTS)
+
+
+def _earlier_pages(store: Store, arrived: DataFrame) -> DataFrame:
+    """The stored `PAGE_TOPICS` with the keys of the pages that have `arrived`."""
+    if PAGE_TOPICS not in store:
+        return arrived.limit(0)
+    keys = arrived.select("request_key", "bucket")
+    keys, found = checkpoint_with(keys, buckets="collect_set(bucket)", bytes=ROW_BYTES)
+    keys, touched = broadcast_below_limit(keys, found["bytes"]), F.col("bucket").isin(list(found["buckets"]))
+    return store.read(PAGE_TOPICS, lambda rows: rows.where(touched).join(keys, "request_key", "left_semi"))

@@ -68,6 +68,26 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def plan_metric(result: DataFrame, name: str) -> int:
+    """The sum of one metric over all steps of a result that has been collected."""
+    total, pending = 0, [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        step = pending.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        else:
+            total += step.metrics().apply(name).value() if step.metrics().contains(name) else 0
+            pending += [step.children().apply(child) for child in range(step.children().size())]
+    return total
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows all shuffles wrote for a result that has been collected."""
+    return plan_metric(result, "shuffleRecordsWritten")
+
+
 def data_files(folder: Path) -> set[str]:
     """The data files below a folder. Every write gives its files new names."""
     return {str(path.relative_to(folder)) for path in folder.rglob("part-*")}
