@@ -8,9 +8,9 @@ from findaid.functions.times import utc_date
 from findaid.operators.graph import distances
 from findaid.operators.ordering import OrderedGroups
 from findaid.operators.providers import found_items
-from findaid.operators.relational import last_per_key, lookup, splittable, stack
+from findaid.operators.relational import last_per_key, likely_among, lookup, splittable, stack
 from findaid.sources.endpoints import ENDPOINTS
-from findaid.sources.responses import REQUEST, from_endpoint, is_usable, records, usable, without_copies
+from findaid.sources.responses import REQUEST, answered, from_endpoint, is_usable, records, usable, without_copies
 from findaid.sources.workspace import checkpoint
 
 # Each endpoint's records as JSON texts, so that fields which no schema declares show too.
@@ -59,6 +59,13 @@ def body_versions(responses: DataFrame) -> DataFrame:
     )
 
 
+def with_first_bodies(versions: DataFrame, count: int, responses: DataFrame) -> DataFrame:
+    """Add to `count` `body_versions` the response that began each. Refetches are dropped before bodies are shuffled."""
+    firsts = likely_among(answered(responses), versions.selectExpr("first_seq AS seq"), count)
+    bodies = without_copies(firsts.select("seq", "kind", "url", "facet", "after_cursor", "body"))
+    return versions.join(bodies.withColumnRenamed("seq", "first_seq"), "first_seq")
+
+
 def with_lateness(rows: DataFrame, responses: DataFrame) -> DataFrame:
     """Add `late` to some rows of the log: whether any of all `responses` with a later UTC date had landed before."""
     day = utc_date("fetched_at").alias("_day")

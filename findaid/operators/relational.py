@@ -15,6 +15,7 @@ BROADCAST_BYTES = 32 * 2**20
 ROW_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
 
 _RANGE_CHUNK = 10_000
+_FILTER_WORDS = BROADCAST_BYTES // 16
 
 
 def _quoted(columns: Iterable[str]) -> list[str]:
@@ -90,6 +91,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return broadcast_below_limit(rows, size["bytes"])
 
 
+def likely_among(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """Drop, without a shuffle, most of the `rows` that match none of the `count` rows of `keys`; a join must follow.
+
+    The keys are broadcast as a Bloom filter of at most `_FILTER_WORDS` words, each key as three bits of one word.
+    """
+    digest = f"xxhash64({', '.join(_quoted(keys.columns))})"
+    word = F.expr(f"pmod(shiftright({digest}, 18), {min(count // 4 + 1, _FILTER_WORDS)})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), all_set, "left_semi")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name. A column that a table lacks is null, and no row is dropped."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -11,10 +11,10 @@ from findaid.operators import audits, providers, sketches
 from findaid.operators.relational import last_per_key
 from findaid.sources.endpoints import ENDPOINTS
 from findaid.sources.exports import write_table
-from findaid.sources.responses import REQUEST, answered, landed_responses, usable, without_copies
+from findaid.sources.responses import REQUEST, landed_responses, usable, without_copies
 from findaid.sources.store import Store, Table
 from findaid.sources.tables import read_table
-from findaid.sources.workspace import checkpoint, output_folder
+from findaid.sources.workspace import checkpoint, checkpoint_with, output_folder
 from findaid.streaming import landing
 
 # When the store is behind, one pass over the log prepares this many days.
@@ -63,9 +63,8 @@ def response_store_upsert(spark: SparkSession, data_dir: str, target: str | None
 def response_log_compact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write a copy of the log without failures and without the refetches that brought nothing new."""
     responses = read_table(spark, data_dir, "responses")
-    versions = checkpoint(audits.body_versions(responses))
-    bodies = without_copies(answered(responses).select("seq", "kind", "url", "facet", "after_cursor", "body"))
-    compacted = versions.join(bodies.withColumnRenamed("seq", "first_seq"), "first_seq")
+    versions, found = checkpoint_with(audits.body_versions(responses), versions="count(*)")
+    compacted = audits.with_first_bodies(versions, found["versions"], responses)
     return write_table(compacted, output_folder(spark, target), "compacted_log").select(*versions.columns)
 
 

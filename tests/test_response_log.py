@@ -6,10 +6,13 @@ from random import Random
 
 import pytest
 
+from findaid.operators import audits
 from findaid.plans import keyword_search, response_log
 from findaid.sources import files
 from findaid.sources.store import Store
-from tests.support import assert_matches_sql, data_files, response, rows, write_tables
+from findaid.sources.tables import read_table
+from findaid.sources.workspace import checkpoint
+from tests.support import assert_matches_sql, configured, data_files, response, rows, shuffled_rows, write_tables
 
 
 def land(path, *lines):
@@ -46,6 +49,15 @@ def test_ingest_loads_each_file_once_and_quarantines_what_is_unusable(spark, tmp
     assert rows(later.where("verdict = 'ok'"), "seq", "copies") == [(1, 3)]
 
 
+def test_no_body_can_fool_the_verdict(spark, tmp_path):
+    # These bodies are crafted on purpose.
+    valid = ['{"_end_of_text_":"x"}', '{"a":' + "[" * 1_100 + "]" * 1_100 + "}", '{"a":' + "1" * 1_200 + "}"]
+    forged = ['{},{"_end_of_text_":true}]} <html>', '{}],"items":[{}']
+    land(tmp_path / "in" / "1.json", *(response(seq, "things detail", body) for seq, body in enumerate(valid + forged)))
+    verdicts = rows(response_log.ingest_responses(spark, f"{tmp_path}/in"), "seq", "verdict")
+    assert verdicts == list(enumerate(["ok"] * 3 + ["corrupt"] * 2))
+
+
 def test_the_store_merges_only_days_that_are_new_or_have_grown(spark, tmp_path):
     def poll(seq, hours, **columns):
         return response(seq, "things detail", {"id": seq}, hours, request_key="polled", **columns)
@@ -83,6 +95,16 @@ def test_the_compacted_log_keeps_one_body_per_version(spark, tmp_path):
     assert stored == [(1, 2, '{"v": 1}'), (2, 1, '{"v": 2}'), (3, 1, '{"v": 1}')]
 
 
+def test_refetches_are_dropped_before_any_body_is_shuffled(spark, tmp_path):
+    log = [response(seq, "things detail", {"v": seq // 1_000}, request_key="polled") for seq in range(3_000)]
+    responses = read_table(spark, write_tables(tmp_path, responses=log), "responses")
+    versions = checkpoint(audits.body_versions(responses))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        compacted = audits.with_first_bodies(versions, 3, responses)
+        assert sorted(row.first_seq for row in compacted.collect()) == [0, 1_000, 2_000]
+    assert 3 <= shuffled_rows(compacted) < 100
+
+
 def test_each_endpoint_gets_one_schema_file(spark, odd_data, tmp_path):
     fields = response_log.payload_schema_infer(spark, odd_data, str(tmp_path))
     assert len(data_files(tmp_path / "payload_schemas")) == 5
