@@ -105,10 +105,20 @@ def keyword_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_stored_index(spark: SparkSession, data_dir: str, query: str = "hat", limit: int = 10) -> DataFrame:
-    """Answer one query from the index that `keyword_index_build` stored in `data_dir`, reading only its terms."""
-    index = open_index(spark, f"{data_dir}/{INDEX_FOLDER}")
-    wanted = keyword.query_terms(keyword.one_query(spark, query), index.analyzer)
-    return keyword.best_listings(index, wanted, limit).selectExpr("rank", *index.keys, "score")
+    """Answer one query, with URLs and texts, from the index that `keyword_index_build` stored in `data_dir`."""
+    return _from_stored_index(keyword.one_query(spark, query), data_dir, limit).drop("query_id")
+
+
+def stored_index_search(
+    spark: SparkSession, data_dir: str, target: str | None = None, index_dir: str | None = None
+) -> DataFrame:
+    """Give every keyword query its ten best texts, from a stored index alone.
+
+    That is the one in `index_dir`, and then `data_dir` needs no snapshots; or else one that is first built in `target`.
+    """
+    if not index_dir:
+        _build_snapshot_index(spark, data_dir, index_dir := output_folder(spark, target))
+    return _from_stored_index(read_table(spark, data_dir, "keyword_queries"), index_dir)
 
 
 def document_keyword_search(
@@ -145,6 +155,12 @@ def query_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword.unknown_terms(vocabulary, analyzer, read_table(spark, data_dir, "keyword_queries"))
 
 
+def _from_stored_index(queries: DataFrame, index_dir: str, limit: int = 10) -> DataFrame:
+    index = open_index(queries.sparkSession, f"{index_dir}/{INDEX_FOLDER}")
+    best = keyword.best_texts(index, index.documents, keyword.query_terms(queries, index.analyzer), limit)
+    return best.select("query_id", "rank", *index.keys, "description", "score")
+
+
 def _saved_queries(spark: SparkSession, data_dir: str, analyzer: Analyzer) -> QueryTerms:
     return keyword.query_terms(read_table(spark, data_dir, "keyword_queries"), analyzer)
 
@@ -157,4 +173,4 @@ def _day_corpus(spark: SparkSession, data_dir: str, day: date | None = None, inc
 def _build_snapshot_index(spark: SparkSession, data_dir: str, target: str | None) -> TextIndex:
     path = f"{output_folder(spark, target)}/{INDEX_FOLDER}"
     corpus = spread(_day_corpus(spark, data_dir))
-    return build_index(corpus, keyword.CORPUS_KEYS, Analyzer.load(spark, data_dir), path, keep_text=False)
+    return build_index(corpus, keyword.CORPUS_KEYS, Analyzer.load(spark, data_dir), path)

@@ -71,15 +71,13 @@ def completion_terms(
 
 def web_rank(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Rank all matching listings for every plain query."""
-    index = _index(spark, data_dir, index_dir)
-    scores = web.plain_scores(index, web.typed_terms(read_table(spark, data_dir, "keyword_queries"), index.analyzer))
+    _, scores = _plain_scores(spark, data_dir, index_dir)
     return web.rank_matches(scores, per="query_id").select("query_id", "url", "rank", "score")
 
 
 def web_result_pages(spark: SparkSession, data_dir: str, index_dir: str | None = None, limit: int = 10) -> DataFrame:
     """Give every plain query its first page of results, each with the stored name and description to show."""
-    index = _index(spark, data_dir, index_dir)
-    scores = web.plain_scores(index, web.typed_terms(read_table(spark, data_dir, "keyword_queries"), index.analyzer))
+    index, scores = _plain_scores(spark, data_dir, index_dir)
     best = broadcast_if_small(top_k(scores, [best_first(), "url"], limit, per=["query_id"]))
     documents = index.documents if index_dir else _documents(spark, data_dir, "name")
     return documents.join(best, "url").select("query_id", "rank", "url", "score", "name", "description")
@@ -122,6 +120,15 @@ def _index(spark: SparkSession, data_dir: str, index_dir: str | None) -> TextInd
     return index_for_now(_documents(spark, data_dir, "name"), ["url"], Analyzer.load(spark, data_dir, "web"))
 
 
+def _plain_scores(spark: SparkSession, data_dir: str, index_dir: str | None) -> tuple[TextIndex, DataFrame]:
+    """The scores of the plain queries, and their index. One that is made for this run holds only their terms."""
+    stored = _index(spark, data_dir, index_dir) if index_dir else None
+    analyzer = stored.analyzer if stored else Analyzer.load(spark, data_dir, "web")
+    typed = web.typed_terms(read_table(spark, data_dir, "keyword_queries"), analyzer)
+    index = stored or index_for_now(_documents(spark, data_dir), ["url"], analyzer, typed.terms)
+    return index, web.plain_scores(index, typed)
+
+
 def _vocabulary(spark: SparkSession, data_dir: str, index_dir: str | None) -> DataFrame:
     if index_dir:
         return _index(spark, data_dir, index_dir).terms.select("term", "df")

@@ -118,17 +118,13 @@ def index_for_now(
     return TextIndex(analyzer, keys, analyzed.drop("terms"), postings, terms, **corpus)
 
 
-def build_index(
-    documents: DataFrame, keys: Sequence[str], analyzer: Analyzer, path: str, keep_text: bool = True
-) -> TextIndex:
+def build_index(documents: DataFrame, keys: Sequence[str], analyzer: Analyzer, path: str) -> TextIndex:
     """Index the column `description` under `path`. Readers see the earlier index until all of this one is there.
 
-    The documents are stored with their other columns, and with their text if `keep_text`. The web profile also
-    stores each posting's weight.
+    The documents are stored with their text and other columns. The web profile also stores each posting's weight.
     """
     store = Store(documents.sparkSession, path)
-    analyzed = analyzer.with_terms(documents)
-    analyzed, corpus = observed(analyzed if keep_text else analyzed.drop("description"), **_CORPUS_SIZE)
+    analyzed, corpus = observed(analyzer.with_terms(documents), **_CORPUS_SIZE)
     with store.change(**index_notes(analyzer, keys)) as change:
         postings = postings_of(change.replace(DOCUMENTS, analyzed), keys)
         change.notes.update(corpus.get)

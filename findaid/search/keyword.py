@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from findaid.functions.lists import tag_set
 from findaid.functions.urls import pattern_url
 from findaid.operators.ordering import top_k
-from findaid.operators.relational import broadcast_if_small, first_per_key, spread, stack, with_columns_once
+from findaid.operators.relational import broadcast_if_small, first_per_key, lookup, spread, stack, with_columns_once
 from findaid.search.analyzer import Analyzer
 from findaid.search.expansion import fuzzy_matches
 from findaid.search.index import QueryTerms, TextIndex, index_for_now
@@ -66,12 +66,19 @@ def best_listings(index: TextIndex, wanted: QueryTerms, k: int = 10) -> DataFram
     return top_k(per_url, [best_first(), "url"], k, per=["query_id"])
 
 
+def best_texts(index: TextIndex, texts: DataFrame, wanted: QueryTerms, k: int = 10) -> DataFrame:
+    """Each query's `k` best of the indexed `texts`, with all their columns. All texts of a URL share its best score."""
+    # Every URL brings at least one text, so a query's k best URLs hold its k best texts.
+    urls = best_listings(index, wanted, k).select("query_id", "url", "score")
+    # Few terms mean few queries, with at most k rows each.
+    urls = broadcast_if_small(urls) if wanted.terms is None else F.broadcast(urls)
+    return top_k(lookup(texts, urls, ["url"], "inner"), [best_first(), *index.keys], k, per=["query_id"])
+
+
 def search_corpus_once(corpus: DataFrame, analyzer: Analyzer, text: str, k: int = 10) -> DataFrame:
-    """The `k` best texts of a `snapshot_corpus` for one query, where all texts of a URL share its best score."""
+    """The `best_texts` of a `snapshot_corpus` for one query, without storing an index."""
     wanted = query_terms(one_query(corpus.sparkSession, text), analyzer)
-    urls = best_listings(index_for_now(spread(corpus), CORPUS_KEYS, analyzer, wanted.terms), wanted, k)
-    # Every URL brings at least one text, so the k best URLs, a bounded broadcast, hold the k best texts.
-    return top_k(corpus.join(F.broadcast(urls.select("url", "score")), "url"), [best_first(), *CORPUS_KEYS], k)
+    return best_texts(index_for_now(spread(corpus), CORPUS_KEYS, analyzer, wanted.terms), corpus, wanted, k)
 
 
 def holding_any_term(documents: DataFrame, analyzer: Analyzer, queries: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 Advanced searches come as a table of clauses `(clause_id, search_id, term, presence, boost, edits)`.
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from findaid.functions.lists import or_empty
 from findaid.functions.text import term_counts, web_pieces
 from findaid.operators.ordering import ranked
 from findaid.operators.relational import broadcast_if_small, lookup, stack, with_columns_once
@@ -17,6 +19,9 @@ from findaid.search.index import QueryTerms, TextIndex
 from findaid.search.keyword import BEST_FIRST
 from findaid.session import together
 
+# The most searches that only prohibit which one pass over the documents answers.
+SEARCHES_PER_PASS = 5_000
+
 _WILDCARD = "contains(term, '*')"
 _FUZZY = f"term != '' AND NOT {_WILDCARD} AND edits >= 1"
 _EXACT = f"term != '' AND NOT {_WILDCARD} AND coalesce(edits, 0) < 1"
@@ -79,16 +84,17 @@ def advanced_matches(index: TextIndex, clauses: DataFrame) -> DataFrame:
     terms = QueryTerms.of(clause_terms(index, clauses))
     searches = broadcast_if_small(_search_rules(clauses, terms.rows))
 
-    hits = index.hits(terms).select(*index.keys, *_CLAUSE, "weight")
-    candidates = stack([hits, _whole_corpus(index, searches.where("only_prohibits"))])
-    tallies = candidates.groupBy("search_id", *index.keys).agg(
+    prohibiting = searches.where("only_prohibits").select("search_id")
+    hits = index.hits(replace(terms, rows=terms.rows.join(prohibiting, "search_id", "left_anti")))
+    tallies = hits.groupBy("search_id", *index.keys).agg(
         F.expr("size(collect_set(clause_id)) AS clauses_met"),
         F.expr("size(collect_set(IF(presence = 'required', clause_id, NULL))) AS required_met"),
         F.expr("any(presence <=> 'prohibited') AS barred"),
         F.expr("sum(boost * weight) AS total"),
     )
     passed = lookup(tallies, searches, ["search_id"], "inner").where("required_met = required AND NOT barred")
-    return passed.selectExpr("search_id", *index.keys, "clauses_met", "coalesce(try_divide(total, norm), 0) AS score")
+    scored = passed.selectExpr("search_id", *index.keys, "clauses_met", "coalesce(try_divide(total, norm), 0) AS score")
+    return stack([scored, *_unbarred(index, terms, prohibiting)])
 
 
 def _search_rules(clauses: DataFrame, terms: DataFrame) -> DataFrame:
@@ -101,12 +107,17 @@ def _search_rules(clauses: DataFrame, terms: DataFrame) -> DataFrame:
     return rules.join(norms, "search_id", "left")
 
 
-def _whole_corpus(index: TextIndex, searches: DataFrame) -> DataFrame:
-    """Every document as a candidate of each search whose answer is, by definition, the rest of the corpus.
+def _unbarred(index: TextIndex, terms: QueryTerms, searches: DataFrame) -> Iterator[DataFrame]:
+    """The answers to the searches that only prohibit, a block of searches at a time.
 
-    Documents are dealt into one share per core and each search visits every share, so the join stays even.
+    Each document is joined once with the searches that bar it, and emits the others only after that shuffle.
     """
-    shares = searches.sparkSession.sparkContext.defaultParallelism
-    visits = searches.selectExpr("search_id", f"explode(sequence(0, {shares - 1})) AS _share")
-    documents = index.documents.select(*index.keys, F.pmod(F.hash(*index.keys), shares).alias("_share"))
-    return documents.join(broadcast_if_small(visits), "_share").drop("_share")
+    while block := [row.search_id for row in searches.orderBy("search_id").take(SEARCHES_PER_PASS)]:
+        searches = searches.where(F.col("search_id") > block[-1])
+        hits = index.hits(replace(terms, rows=terms.rows.where(F.col("search_id").isin(block))))
+        barring = hits.groupBy(*index.keys).agg(F.expr("collect_set(search_id) AS barring"))
+        passed = F.array_except(F.lit(block).cast("ARRAY<BIGINT>"), or_empty("barring"))
+        documents = index.documents.select(*index.keys).join(barring, list(index.keys), "left")
+        yield documents.select(F.explode(passed).alias("search_id"), *index.keys).selectExpr(
+            "*", "0 AS clauses_met", "0D AS score"
+        )
