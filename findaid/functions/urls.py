@@ -9,8 +9,8 @@ ADDRESSES = {
     "spark.findaid.patternDetails": "https://api.patterns.example/patterns.json?ids=",
 }
 
-# Query parameters whose values are secrets.
-CREDENTIAL_PARAMETERS = ("access_token", "api_key", "apikey", "client_secret", "password", "token")
+# The query parameter whose value is a secret. Any other, even one named `token`, tells requests apart.
+CREDENTIAL = "access_token"
 
 
 def _address(setting: str) -> Column:
@@ -42,9 +42,9 @@ def url_host(url: Column | str) -> Column:
     return F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)
 
 
-def redact_credentials(url: Column | str) -> Column:
-    """The URL with the value of every credential parameter blanked out."""
-    return F.regexp_replace(url, rf"(?i)([?&](?:{'|'.join(CREDENTIAL_PARAMETERS)})=)[^&#]*", "$1REDACTED")
+def without_credentials(params: Column | str) -> Column:
+    """A list of (name, value) structs without the access token, which a client adds only when it sends."""
+    return F.filter(params, lambda pair: pair["name"] != CREDENTIAL)
 
 
 def form_encode(text: Column | str) -> Column:

@@ -14,6 +14,7 @@ from findaid.sources.workspace import checkpoint
 
 # What a listing says about its URL.
 VALUES = ["provider", "name", "description", "stargazer_count", "fork_count", "license", "tags"]
+STACK_ORDER = ["provider_rank", *ARRIVAL]
 
 # What the current responses must have been decoded with, for `stack_listings` and for `crawled_tags`.
 LISTING_INPUT = (
@@ -52,18 +53,23 @@ LISTINGS = {"repos": repo_listings, "things": thing_listings, "patterns": patter
 
 
 def stack_listings(current: DataFrame) -> DataFrame:
-    """The listings of all providers before de-duplication, with a `row_id` that gives their place in the stack."""
+    """The listings of all providers before de-duplication; `STACK_ORDER` gives their place in the stack."""
     stacked = stack(
         listings(current).selectExpr("*", f"'{provider}' AS provider", f"{rank} AS provider_rank")
         for rank, (provider, listings) in enumerate(LISTINGS.items())
     )
-    row_id = F.expr("shiftleft(bigint(provider_rank), 60)").bitwiseOR(providers.arrival_id())
-    return stacked.select(row_id.alias("row_id"), "provider_rank", *ARRIVAL, "url", *VALUES)
+    return stacked.select(*STACK_ORDER, "url", *VALUES)
+
+
+def as_listings(stacked: DataFrame) -> DataFrame:
+    """`stack_listings` in the shape of the table `listings`, with a `row_id` that rises, with gaps, in stack order."""
+    ordered = stacked.repartitionByRange(*STACK_ORDER).sortWithinPartitions(*STACK_ORDER)
+    return ordered.selectExpr("monotonically_increasing_id() AS row_id", "provider", "url", *VALUES[1:])
 
 
 def crawled_catalog(stacked: DataFrame) -> DataFrame:
     """The first row of `stack_listings` for each URL, whole."""
-    first = first_per_key(stacked.where("url IS NOT NULL"), ["url"], ["provider_rank", *ARRIVAL])
+    first = first_per_key(stacked.where("url IS NOT NULL"), ["url"], STACK_ORDER)
     return first.selectExpr("url", *VALUES)
 
 

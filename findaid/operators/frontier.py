@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findaid.functions.urls import pattern_details_url, redact_credentials, strip_query, with_query
+from findaid.functions.urls import pattern_details_url, strip_query, with_query, without_credentials
 from findaid.operators.ordering import Order, ranked, top_k
 from findaid.operators.providers import ARRIVAL, pattern_details, pattern_hits, thing_hits
 from findaid.operators.relational import explode_range, first_per_key, lookup, stack
@@ -53,9 +53,9 @@ def thing_pages(facets: DataFrame, current: DataFrame, per_page: int = THINGS_PE
     return explode_range(sized, "1", last_page, "page").selectExpr("facet", "page", key_of("page"))
 
 
-def with_landed(requests: DataFrame, current: DataFrame) -> DataFrame:
-    """Add whether one provider's `current` responses answer each request."""
-    matched = lookup(requests, current.selectExpr("request_key", "seq AS answer"), ["request_key"])
+def with_landed(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add whether each request is among one provider's usable `answers`."""
+    matched = lookup(requests, answers.groupBy("request_key").agg(F.expr("max(seq) AS answer")), ["request_key"])
     return matched.selectExpr(*requests.columns, "answer IS NOT NULL AS landed")
 
 
@@ -116,8 +116,12 @@ def missing_thing_details(current: DataFrame) -> DataFrame:
     return requests.where("details = 0").drop("details")
 
 
-def pending_requests(facets: DataFrame, current: DataFrame) -> DataFrame:
-    """Every request of all providers that has no usable answer yet, with all that a fetcher needs but credentials."""
+def pending_requests(facets: DataFrame, current: DataFrame, per_page: int = THINGS_PER_PAGE) -> DataFrame:
+    """Every request of all providers that has no usable answer yet, with all that a fetcher needs but credentials.
+
+    A request that is named several times has the earliest of its stages and the least of its saved searches.
+    """
+    facets = facets.withColumn("params", without_credentials("params"))
     cursors = next_cursors(facets, current)
     mentions = stack(
         [
@@ -125,17 +129,17 @@ def pending_requests(facets: DataFrame, current: DataFrame) -> DataFrame:
             first_pages(facets).selectExpr("*", "'first_page' AS stage"),
             _staged(cursors, "repos", "next_page", "facet", "base_url AS url", "next_cursor AS after_cursor"),
             _staged(later_pattern_pages(current), "patterns", "next_page", "facet"),
-            _staged(thing_pages(facets, current), "things", "next_page", "facet"),
+            _staged(thing_pages(facets, current, per_page), "things", "next_page", "facet"),
             _staged(missing_pattern_details(current), "patterns", "detail"),
             _staged(missing_thing_details(current), "things", "detail"),
         ]
     )
-    earliest = ["array_position(array('landed', 'first_page', 'next_page', 'detail'), stage)", "facet"]
-    requests = first_per_key(mentions.withColumn("request_key", redact_credentials("request_key")), REQUEST, earliest)
+    earliest = "min_by(stage, array_position(array('landed', 'first_page', 'next_page', 'detail'), stage))"
+    requests = first_per_key(mentions, REQUEST, ["facet IS NULL", "facet", "after_cursor"], stage=earliest)
     return requests.where("stage != 'landed'").withColumns(
         {
             "kind": F.expr("IF(stage = 'detail', 'detail', 'search')"),
-            "url": redact_credentials(F.expr("IF(provider = 'repos', url, request_key)")),
+            "url": F.expr("IF(provider = 'repos', url, request_key)"),
         }
     )
 

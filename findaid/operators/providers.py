@@ -3,9 +3,11 @@
 Each `..._INPUT` names the endpoints and columns that the responses must have been decoded with.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from findaid.functions.json import with_numbers_held, with_numbers_released
 from findaid.functions.lists import pattern_tags
 from findaid.functions.urls import pattern_url
 from findaid.operators.relational import fill_defaults, last_per_key, lookup
@@ -24,15 +26,10 @@ PATTERN_TABLE_INPUT = (
     PATTERN_DETAIL.only("pattern_id", "notes", "categories", "attributes"),
 )
 THING_TABLE_INPUT = (THING_SEARCH.only("url", "like_count"), THING_DETAIL.only(*_THING_COLUMNS))
-SECTION_TEXT_INPUT = (THING_DETAIL.only("thing_id", "sections"),)
+SECTION_TEXT_INPUT = (replace(THING_DETAIL.only("thing_id", "sections"), text=with_numbers_held("body")),)
 SEARCH_RESULT_INPUT = tuple(endpoint.only("item_id") for endpoint in SEARCHES)
 
 
-def arrival_id() -> Column:
-    """`ARRIVAL` as one number, for pages of up to 65,536 records and `seq` below 2^44."""
-    return F.expr("shiftleft(seq, 16) | pos")
-
-
 def repo_nodes(decoded: DataFrame, *page_columns: Column | str) -> DataFrame:
     """Every repository on a search page."""
     return records(pages_of(decoded, REPO_SEARCH), *page_columns)
@@ -91,7 +88,7 @@ def section_texts(current: DataFrame) -> DataFrame:
         "seq",
         "thing_id",
         "coalesce(array_size(sections), 0) AS sections",
-        f"IF(array_size(sections) > 0, {text}, NULL) AS details_text",
+        f"IF(array_size(sections) > 0, {with_numbers_released(text)}, NULL) AS details_text",
     )
 
 

@@ -9,43 +9,57 @@ from findaid.functions.lists import pattern_tags
 from findaid.functions.urls import last_segment, pattern_url
 from findaid.operators import catalog, reports
 from findaid.operators.catalog import Finalizer, Provider
+from findaid.operators.relational import first_per_key, stack
+from findaid.plans.publishing import publish_catalog, publish_listings
+from findaid.search import web
+from findaid.search.analyzer import Analyzer
+from findaid.search.index import index_for_now
+from findaid.search.keyword import BEST_FIRST
 from findaid.session import together
-from findaid.sources.endpoints import THING_SEARCH
 from findaid.sources.exports import read_json_lines, write_json_lines, write_table
-from findaid.sources.responses import current_and_broken, read_current
+from findaid.sources.responses import read_current
 from findaid.sources.store import Store, Table
 from findaid.sources.tables import read_table
 from findaid.sources.workspace import checkpoint, output_folder
 
 CATALOG = Table("catalog")
 
-# The catalog takes nothing from thing searches, but their broken bodies are set aside with the rest.
-_THING_PAGES = THING_SEARCH.only("thing_id")
 _COMBINED = "provider row_id snapshot_date url name description stargazer_count like_count tags".split()
 
 
 def unified_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the current listings of all providers under the same columns, before any de-duplication."""
-    return catalog.stack_listings(checkpoint(read_current(spark, data_dir, *catalog.LISTING_INPUT))).drop("row_id")
+    return catalog.stack_listings(checkpoint(read_current(spark, data_dir, *catalog.LISTING_INPUT)))
 
 
 def catalog_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Turn the raw responses of all providers into an exported catalog with one row per URL.
 
-    Beside the export and its schema, `target` gets the host and tag reports, the broken bodies, and the listings
-    before de-duplication in the shape of the `listings` table.
+    Beside the export and its schema, `target` gets the host and tag reports, the broken bodies, and the table
+    `listings`, so that it can be the data folder of the reports, searches and models.
     """
-    folder = output_folder(spark, target)
-    current, broken = current_and_broken(read_table(spark, data_dir, "responses"), *catalog.LISTING_INPUT, _THING_PAGES)
-    stacked = write_table(catalog.stack_listings(current), folder, "stacked_listings")
-    together(
-        spark,
-        lambda: write_json_lines(catalog.crawled_catalog(stacked), folder, "catalog"),
-        lambda: write_table(reports.count_hosts(stacked), folder, "reports/hosts"),
-        lambda: write_table(reports.most_used_tags(stacked), folder, "reports/top_tags"),
-        lambda: write_table(broken, folder, "broken/catalog"),
-    )
-    return read_json_lines(spark, folder, "catalog")
+    return publish_catalog(read_table(spark, data_dir, "responses"), output_folder(spark, target))
+
+
+def catalog_handoff(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store a fresh crawl as the table `listings`, and run the host and tag reports and the web search on that table.
+
+    A row's `job` is `hosts`, `tags` or `search`. A search has a row for every query, with its number of results and
+    the best of them.
+    """
+    listings = publish_listings(read_table(spark, data_dir, "responses"), output_folder(spark, target))
+    queries, analyzer = read_table(spark, data_dir, "keyword_queries"), Analyzer.load(spark, data_dir, "web")
+    typed = web.typed_terms(queries, analyzer)
+    scores = web.plain_scores(index_for_now(catalog.search_documents(listings), ["url"], analyzer, typed.terms), typed)
+    best = queries.join(first_per_key(scores, ["query_id"], [BEST_FIRST, "url"], total="count(*)"), "query_id", "left")
+    parts = [
+        reports.count_hosts(listings).selectExpr("'hosts' AS job", "host AS subject", "listing_rows AS total"),
+        reports.count_tags(listings).selectExpr("'tags' AS job", "tag AS subject", "occurrences AS total"),
+        best.selectExpr(
+            "'search' AS job", "string(query_id) AS subject", "total", "url AS best_url", "score AS best_score"
+        ),
+    ]
+    return stack(parts).fillna(0, ["total"])
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,18 +1,35 @@
 """Planning a crawl, sending its requests and auditing what it has reached."""
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from findaid.operators import audits, frontier, providers
+from findaid.operators import audits, catalog, frontier, providers
+from findaid.operators.frontier import THINGS_PER_PAGE
 from findaid.operators.ordering import ranked
-from findaid.operators.relational import concat_lists, lookup
-from findaid.sources import fetcher
-from findaid.sources.endpoints import PATTERN_SEARCH, REPO_SEARCH, THING_SEARCH
+from findaid.operators.relational import concat_lists, last_per_key, lookup, stack
+from findaid.plans.catalog import unified_catalog
+from findaid.plans.publishing import publish_catalog
+from findaid.sources import fetcher, files, recordings
+from findaid.sources.endpoints import PATTERN_SEARCH, REPO_SEARCH, THING_SEARCH, Endpoint
 from findaid.sources.exports import write_table
-from findaid.sources.responses import landed_pages, pages_of, read_current, without_copies
+from findaid.sources.responses import (
+    REQUEST,
+    answered_elsewhere,
+    current_responses,
+    landed_pages,
+    landed_responses,
+    pages_of,
+    read_current,
+    usable,
+    without_copies,
+)
 from findaid.sources.tables import read_table, table_path
-from findaid.sources.workspace import checkpoint, output_folder
+from findaid.sources.workspace import Iterations, checkpoint, output_folder, short_lived_checkpoints
+
+logger = logging.getLogger(__name__)
 
 
 def first_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,13 +40,14 @@ def first_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def pattern_page_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pages after the first of every pattern search, and whether each has landed."""
     current = checkpoint(read_current(spark, data_dir, PATTERN_SEARCH.only("pattern_id")))
-    return frontier.with_landed(frontier.later_pattern_pages(current), current)
+    return _with_landed(frontier.later_pattern_pages(current), current, data_dir, PATTERN_SEARCH)
 
 
-def thing_page_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def thing_page_fanout(spark: SparkSession, data_dir: str, per_page: int = THINGS_PER_PAGE) -> DataFrame:
     """List all pages of every thing search, and whether each has landed."""
     current = checkpoint(read_current(spark, data_dir, THING_SEARCH.only("thing_id")))
-    return frontier.with_landed(frontier.thing_pages(read_table(spark, data_dir, "crawl_facets"), current), current)
+    pages = frontier.thing_pages(read_table(spark, data_dir, "crawl_facets"), current, per_page)
+    return _with_landed(pages, current, data_dir, THING_SEARCH)
 
 
 def repo_cursor_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,27 +87,70 @@ def pending_thing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return frontier.missing_thing_details(read_current(spark, data_dir, *frontier.THING_INPUT))
 
 
-def crawl_resume_plan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def crawl_resume_plan(
+    spark: SparkSession, data_dir: str, target: str | None = None, per_page: int = THINGS_PER_PAGE
+) -> DataFrame:
     """Write, per provider and without credentials, every request that a stopped crawl still has to send."""
-    plan = write_table(_pending(spark, data_dir), output_folder(spark, target), "requests", "provider")
-    return plan.select("provider", "request_key", "stage")
+    pending = _pending(read_table(spark, data_dir, "responses"), data_dir, per_page)
+    return write_table(pending, output_folder(spark, target), "requests", "provider").select(*REQUEST, "stage")
 
 
 def fetch_pending_requests(
     spark: SparkSession,
     data_dir: str,
-    connect: Callable[[], fetcher.Client],
+    connect: Callable[[], fetcher.Client] | None = None,
     policies: Mapping[str, fetcher.Policy] | None = None,
     log_dir: str | None = None,
+    per_page: int = THINGS_PER_PAGE,
 ) -> DataFrame:
     """Take a crawl one step further: send what is still missing, append the answers to the log and return them.
 
-    The answers reveal further pages and details, so a full crawl repeats this until none of them is usable.
-    With `log_dir`, they are appended to the log in that folder instead of the one in `data_dir`.
+    With `log_dir`, they go to a continuation of the log in that folder. Without `connect`, the data folder's
+    recordings answer, and never go into its own log.
+    """
+    log_dir = log_dir or (data_dir if connect else output_folder(spark, None))
+    log = _whole_log(spark, data_dir, log_dir)
+    connection, last_seq = _connection(spark, data_dir, connect, policies), _last_seq(log)
+    fetcher.fetch_into_log(_pending(log, data_dir, per_page), connection, table_path(log_dir, "responses"), last_seq)
+    return _whole_log(spark, data_dir, log_dir).where(F.col("seq") > last_seq)
+
+
+def crawl_to_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    connect: Callable[[], fetcher.Client] | None = None,
+    policies: Mapping[str, fetcher.Policy] | None = None,
+    per_page: int = THINGS_PER_PAGE,
+) -> DataFrame:
+    """Crawl until nothing is left to send, build the catalog, and show what the crawl added to it or updated.
+
+    Attempts are appended to a continuation of the log in `target`, from which a stopped run goes on. One run sends a
+    request in one round only; those that never land are listed in `unanswered`. Without `connect`, the data folder's
+    recordings answer.
     """
-    last_seq = read_table(spark, data_dir, "responses").selectExpr("coalesce(max(seq), 0)").first()[0]
-    log_path = table_path(log_dir or data_dir, "responses")
-    return fetcher.fetch_into_log(_pending(spark, data_dir), connect, policies or {}, log_path, last_seq)
+    folder = output_folder(spark, target)
+    facets, log = read_table(spark, data_dir, "crawl_facets"), _whole_log(spark, data_dir, folder)
+    before = catalog.crawled_catalog(unified_catalog(spark, data_dir))
+    connection, rounds = _connection(spark, data_dir, connect, policies), Iterations(spark)
+    current, _ = rounds.advance(current_responses(log, *frontier.PLAN_INPUT))
+    start = last_seq = _last_seq(log)
+    while True:
+        with short_lived_checkpoints(spark):
+            pending = write_table(frontier.pending_requests(facets, current, per_page), folder, "unanswered")
+            unsent = pending.join(log.where(F.col("seq") > start), REQUEST, "left_anti")
+            known = last_seq
+            last_seq = fetcher.fetch_into_log(unsent, connection, table_path(folder, "responses"), known)
+        if last_seq == known:
+            break
+        logger.info("A round of the crawl made %d attempts", last_seq - known)
+        # Only the new answers are decoded.
+        log = _whole_log(spark, data_dir, folder)
+        landed = landed_responses(log.where(F.col("seq") > known), *frontier.PLAN_INPUT)
+        current, _ = rounds.advance(last_per_key(current.unionByName(landed), REQUEST, ["seq"]))
+
+    compared = catalog.merge_catalogs(before, publish_catalog(log, folder)).where("action != 'kept'")
+    return compared.selectExpr("url", "IF(action = 'inserted', 'added', action) AS change", *catalog.VALUES)
 
 
 def failed_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +196,33 @@ def _search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.search_results(read_current(spark, data_dir, *providers.SEARCH_RESULT_INPUT))
 
 
-def _pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = checkpoint(read_current(spark, data_dir, *frontier.PLAN_INPUT))
-    return frontier.pending_requests(read_table(spark, data_dir, "crawl_facets"), current)
+def _with_landed(requests: DataFrame, current: DataFrame, data_dir: str, endpoint: Endpoint) -> DataFrame:
+    keys = requests.select(F.lit(endpoint.provider).alias("provider"), "request_key")
+    others = answered_elsewhere(read_table(requests.sparkSession, data_dir, "responses"), keys, endpoint)
+    answers = stack(rows.select("request_key", "seq") for rows in (current, usable(others)))
+    return frontier.with_landed(requests, answers)
+
+
+def _pending(log: DataFrame, data_dir: str, per_page: int) -> DataFrame:
+    current = checkpoint(current_responses(log, *frontier.PLAN_INPUT))
+    return frontier.pending_requests(read_table(log.sparkSession, data_dir, "crawl_facets"), current, per_page)
+
+
+def _whole_log(spark: SparkSession, data_dir: str, log_dir: str) -> DataFrame:
+    """The data folder's log, and its continuation in `log_dir` if there is one."""
+    log, path = read_table(spark, data_dir, "responses"), table_path(log_dir, "responses")
+    continued = path != table_path(data_dir, "responses") and files.exists(spark, path)
+    return log.unionByName(read_table(spark, log_dir, "responses")) if continued else log
+
+
+def _last_seq(log: DataFrame) -> int:
+    return log.selectExpr("coalesce(max(seq), 0)").first()[0]
+
+
+def _connection(
+    spark: SparkSession,
+    data_dir: str,
+    connect: Callable[[], fetcher.Client] | None,
+    policies: Mapping[str, fetcher.Policy] | None,
+) -> fetcher.Connection:
+    return fetcher.Connection(connect, policies or {}) if connect else recordings.replay(spark, data_dir)

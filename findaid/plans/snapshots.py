@@ -4,24 +4,31 @@ The jobs write `<target>/<provider>_snapshots.parquet`, so a target can be the d
 history jobs.
 """
 
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from findaid.functions.times import on_utc_date, utc_date
 from findaid.operators import providers
+from findaid.operators import whole_records as whole
 from findaid.operators.audits import with_lateness
 from findaid.operators.providers import ARRIVAL
 from findaid.operators.relational import last_per_key, stack
 from findaid.session import together
-from findaid.sources import snapshots
+from findaid.sources import files, snapshots
 from findaid.sources.endpoints import PATTERN_DETAIL, PATTERN_SEARCH, REPO_SEARCH, THING_SEARCH
-from findaid.sources.responses import landed_and_broken, without_copies
+from findaid.sources.responses import answered, from_endpoint, landed_and_broken, without_copies
+from findaid.sources.store import Store, Table
 from findaid.sources.tables import SCHEMAS, read_table, table_path
 from findaid.sources.workspace import checkpoint, output_folder
 
+BACKFILLS = Table("backfills", lambda rows: last_per_key(rows, ["snapshot_date"], ["run"]))
+
 _REPO_COLUMNS = "url description readme stargazer_count fork_count issues pull_requests updated_at topics".split()
 _PATTERN_COLUMNS = "pattern_id permalink name notes".split()
 _THING_COLUMNS = "thing_id url public_url name like_count".split()
@@ -33,9 +40,9 @@ def repo_snapshot_job(
 ) -> DataFrame:
     """Write a snapshot per day, or for one day, with a row for every repository on a search page fetched that day."""
     search = REPO_SEARCH.only(*_REPO_COLUMNS, "funding_links")
-    landed, broken = landed_and_broken(_responses(spark, data_dir, day), search)
-    nodes = providers.repo_nodes(without_copies(landed), _snapshot_date())
-    stored = _publish(nodes, broken, output_folder(spark, target), "repo_snapshots")
+    run = _Run.start(spark, data_dir, target, day)
+    landed, broken = landed_and_broken(run.responses, search)
+    stored = run.publish(providers.repo_nodes(without_copies(landed), _snapshot_date()), broken, "repo_snapshots")
     return stored.selectExpr(*ARRIVAL, "snapshot_date", *_REPO_COLUMNS)
 
 
@@ -44,7 +51,8 @@ def pattern_snapshot_job(
 ) -> DataFrame:
     """Write a snapshot per day, or for one day, with that day's newest detail of every pattern its searches found."""
     detail = PATTERN_DETAIL.only(*_PATTERN_COLUMNS, "categories", "attributes")
-    landed, broken = landed_and_broken(_responses(spark, data_dir, day), PATTERN_SEARCH.only("pattern_id"), detail)
+    run = _Run.start(spark, data_dir, target, day)
+    landed, broken = landed_and_broken(run.responses, PATTERN_SEARCH.only("pattern_id"), detail)
     key = ["snapshot_date", "pattern_id"]
     wanted = providers.pattern_hits(landed, _snapshot_date()).select(*key).distinct()
     details = last_per_key(providers.pattern_details(landed, _snapshot_date()), key, ARRIVAL)
@@ -53,7 +61,7 @@ def pattern_snapshot_job(
         "transform(categories, name -> struct(name)) AS pattern_categories",
         "transform(attributes, permalink -> struct(permalink)) AS pattern_attributes",
     )
-    return _publish(rows, broken, output_folder(spark, target), "pattern_snapshots").selectExpr(
+    return run.publish(rows, broken, "pattern_snapshots").selectExpr(
         "snapshot_date",
         *_PATTERN_COLUMNS,
         "pattern_categories.name AS categories",
@@ -65,39 +73,58 @@ def thing_snapshot_job(
     spark: SparkSession, data_dir: str, target: str | None = None, day: date | None = None
 ) -> DataFrame:
     """Write a snapshot per day, or for one day, with a row for every thing on a search page fetched that day."""
-    landed, broken = landed_and_broken(_responses(spark, data_dir, day), _THING_HITS)
-    stored = _publish(_thing_rows(landed), broken, output_folder(spark, target), "thing_snapshots")
+    run = _Run.start(spark, data_dir, target, day)
+    landed, broken = landed_and_broken(run.responses, _THING_HITS)
+    stored = run.publish(_thing_rows(landed), broken, "thing_snapshots")
     return stored.selectExpr(*ARRIVAL, "snapshot_date", *_THING_COLUMNS, "tags")
 
 
-def snapshot_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Rewrite the thing snapshots of just those days for which responses landed late, and report on every day.
+def snapshot_all_fields(
+    spark: SparkSession, data_dir: str, target: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Write the records of the pattern and thing snapshots whole, and list every field that any stored record has.
 
-    A day that has no snapshot under `target` yet first gets the one its own evening's run would have written.
+    A record is kept as JSON text, so a field that is new or changes its type needs no change of schema.
     """
-    path = table_path(output_folder(spark, target), "thing_snapshots")
-    responses = read_table(spark, data_dir, "responses")
-    landed = with_lateness(landed_and_broken(responses, _THING_HITS)[0], responses)
-    days = landed.groupBy(_snapshot_date()).agg(F.expr("count(DISTINCT IF(late, seq, NULL)) AS late_responses"))
-    late_per_day = dict(days.collect())
+    run = _Run.start(spark, data_dir, target, day)
 
-    def write(pages: DataFrame, dates: list[date]) -> None:
-        if dates:
-            snapshots.write_days(_with_row_id(_thing_rows(pages.where(on_utc_date("fetched_at", *dates)))), path)
+    def patterns() -> DataFrame:
+        landed, broken = landed_and_broken(run.responses, PATTERN_SEARCH.only("pattern_id"), whole.PATTERNS)
+        key = ["snapshot_date", "item_id"]
+        wanted = providers.pattern_hits(landed, _snapshot_date()).select("snapshot_date", "pattern_id").distinct()
+        details = last_per_key(whole.whole_records(landed, whole.PATTERNS, _snapshot_date(), "provider"), key, ARRIVAL)
+        return run.publish(details.join(wanted.toDF(*key), key), broken, "pattern_records")
 
-    def count_stored(name: str) -> DataFrame:
-        stored = snapshots.read_days(spark, path, SCHEMAS["thing_snapshots"])
-        return checkpoint(stored.groupBy("snapshot_date").agg(F.count("*").alias(name)))
+    def things() -> DataFrame:
+        landed, broken = landed_and_broken(run.responses, whole.THINGS)
+        hits = whole.whole_records(without_copies(landed), whole.THINGS, _snapshot_date(), "provider")
+        return run.publish(hits, broken, "thing_records")
 
-    write(landed.where("NOT late"), sorted(late_per_day.keys() - snapshots.stored_days(spark, path)))
-    before = count_stored("rows_before")
-    write(landed, [day for day, late_responses in late_per_day.items() if late_responses])
-    return (
-        days.selectExpr("*", "late_responses > 0 AS rewritten")
-        .join(before, "snapshot_date", "left")
-        .join(count_stored("rows_after"), "snapshot_date", "left")
-        .fillna(0)
-    )
+    fields = whole.record_fields(stack(together(spark, patterns, things)))
+    values = ["json_type", "text_value", "number_value", "nested_json"]
+    return fields.select("provider", *ARRIVAL, "field", "snapshot_date", "item_id", *values)
+
+
+def snapshot_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rewrite the thing snapshots of just those days for which responses landed late, and report on every day.
+
+    A day that has no snapshot under `target` yet first gets the one its own evening's run would have written. A day
+    that hasn't changed since its last backfill is neither decoded nor written, and is reported as it was then.
+    """
+    folder = output_folder(spark, target)
+    path, journal = table_path(folder, "thing_snapshots"), Store(spark, f"{folder}/backfills")
+    responses = read_table(spark, data_dir, "responses")
+    pages = with_lateness(answered(from_endpoint(responses, THING_SEARCH)), responses)
+    # One row per date, from the header columns alone.
+    marks = pages.groupBy(_snapshot_date().cast("string")).agg(F.expr("array(count(*), count_if(late), max(seq))"))
+    marks, known = dict(marks.collect()), journal.notes.get("days", {})
+    changed = [date.fromisoformat(day) for day, mark in sorted(marks.items()) if known.get(day) != mark]
+    if changed or BACKFILLS not in journal:
+        landed = landed_and_broken(responses.where(on_utc_date("fetched_at", *changed)), _THING_HITS)[0]
+        report = _backfill(with_lateness(landed, responses), path).withColumn("run", F.lit(journal.version))
+        with journal.change(days=known | marks) as change:
+            change.append(BACKFILLS, report)
+    return journal.read(BACKFILLS).drop("run")
 
 
 def snapshot_day_read(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -126,25 +153,62 @@ def _snapshot_date() -> Column:
     return utc_date("fetched_at").alias("snapshot_date")
 
 
-def _responses(spark: SparkSession, data_dir: str, day: date | None) -> DataFrame:
-    responses = read_table(spark, data_dir, "responses")
-    return responses.where(on_utc_date("fetched_at", day)) if day else responses
-
-
 def _thing_rows(landed: DataFrame) -> DataFrame:
     return providers.thing_hits(without_copies(landed), _snapshot_date()).withColumnRenamed("tag_slugs", "tags")
 
 
-def _with_row_id(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("row_id", providers.arrival_id())
+def _backfill(landed: DataFrame, path: str) -> DataFrame:
+    """Take in the `late` ones among the decoded pages of some days, and count those days' rows before and after."""
+    spark = landed.sparkSession
+    days = landed.groupBy(_snapshot_date()).agg(F.expr("count(DISTINCT IF(late, seq, NULL)) AS late_responses"))
+    late_per_day = dict(days.collect())
+
+    def write(pages: DataFrame, dates: list[date]) -> None:
+        if dates:
+            rows = _thing_rows(pages.where(on_utc_date("fetched_at", *dates)))
+            snapshots.write_days(snapshots.numbered(rows, ARRIVAL), path, dates)
 
+    def count_stored(name: str) -> DataFrame:
+        stored = snapshots.read_days(spark, path, SCHEMAS["thing_snapshots"])
+        stored = stored.where(F.col("snapshot_date").isin(list(late_per_day)))
+        return checkpoint(stored.groupBy("snapshot_date").agg(F.count("*").alias(name)))
 
-def _publish(rows: DataFrame, broken: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the days of a snapshot table and of its broken bodies, and return all days now stored."""
-    rows = _with_row_id(rows)
-    together(
-        rows.sparkSession,
-        lambda: snapshots.write_days(rows, table_path(folder, name)),
-        lambda: snapshots.write_days(broken.select("*", _snapshot_date()), f"{folder}/broken/{name}"),
+    write(landed.where("NOT late"), sorted(late_per_day.keys() - snapshots.stored_days(spark, path)))
+    before = count_stored("rows_before")
+    write(landed, [day for day, late_responses in late_per_day.items() if late_responses])
+    return (
+        days.selectExpr("*", "late_responses > 0 AS rewritten")
+        .join(before, "snapshot_date", "left")
+        .join(count_stored("rows_after"), "snapshot_date", "left")
+        .fillna(0)
     )
-    return snapshots.read_days(rows.sparkSession, table_path(folder, name), rows.schema)
+
+
+@dataclass(frozen=True)
+class _Run:
+    """One run of a snapshot job: its part of the log, its target folder, and its day if it has just one."""
+
+    responses: DataFrame
+    folder: str
+    day: date | None
+
+    @classmethod
+    def start(cls, spark: SparkSession, data_dir: str, target: str | None, day: date | None) -> Self:
+        log = read_table(spark, data_dir, "responses")
+        return cls(log.where(on_utc_date("fetched_at", day)) if day else log, output_folder(spark, target), day)
+
+    def publish(self, rows: DataFrame, broken: DataFrame, name: str) -> DataFrame:
+        """Replace the run's days of a snapshot table and of its broken bodies, and return all days now stored."""
+        spark, path, aside = rows.sparkSession, table_path(self.folder, name), f"{self.folder}/broken/{name}"
+        days = self._days() if files.exists(spark, path) or files.exists(spark, aside) else []
+
+        def write_rows() -> StructType:
+            snapshots.write_days(numbered := snapshots.numbered(rows, ARRIVAL), path, days)
+            return numbered.schema
+
+        broken = snapshots.by_day(broken.select("*", _snapshot_date()))
+        schema, _ = together(spark, write_rows, lambda: snapshots.write_days(broken, aside, days))
+        return snapshots.read_days(spark, path, schema)
+
+    def _days(self) -> list[date]:
+        return [self.day] if self.day else snapshots.snapshot_dates(self.responses.select(_snapshot_date()))

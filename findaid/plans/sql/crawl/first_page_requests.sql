@@ -1,8 +1 @@
-WITH encoded AS (
-    SELECT *, [replace(url_encode(p.name) || '=' || url_encode(p.value), '%20', '+')
-        FOR p IN params IF p.name IS NOT NULL AND p.value IS NOT NULL] AS pairs
-    FROM crawl_facets
-)
-SELECT facet, provider, if(len(pairs) > 0, base_url || '?' || array_to_string(pairs, '&'), base_url) AS url,
-    if(provider = 'repos', facet || '-None', url) AS request_key
-FROM encoded
+SELECT * FROM first_pages_of(crawl_facets)

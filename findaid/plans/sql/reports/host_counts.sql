@@ -1,4 +1 @@
-SELECT regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)', 2) AS host, count(*) AS listing_rows
-FROM listings
-WHERE url IS NOT NULL
-GROUP BY host
+SELECT * FROM host_counts_of(listings)

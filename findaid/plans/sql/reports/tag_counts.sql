@@ -1,4 +1 @@
-SELECT lower(written) AS tag, count(*) AS occurrences, count(DISTINCT provider) AS providers
-FROM listings, unnest(tags) AS t(written)
-WHERE written IS NOT NULL
-GROUP BY tag
+SELECT * FROM tag_counts_of(listings)

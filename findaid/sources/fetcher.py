@@ -6,22 +6,23 @@ Requests go out in waves, each appended to the log before the next begins. So a
 repeats at most one wave, and only one run of it is ever stored. Leave `spark.speculation` off for this job.
 """
 
+import json
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from itertools import islice
+from itertools import accumulate, islice
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from findaid.operators.ordering import ranked
 from findaid.sources.tables import SCHEMAS
-from findaid.sources.workspace import checkpoint, checkpoint_with
+from findaid.sources.workspace import checkpoint, checkpoint_with, observed
 
 
 class Request(NamedTuple):
@@ -33,6 +34,10 @@ class Request(NamedTuple):
     url: str
     facet: str | None
     after_cursor: str | None
+    context: Any = None
+
+
+LOGGED = Request._fields[:-1]
 
 
 class Answer(NamedTuple):
@@ -51,17 +56,39 @@ class Policy:
 
     lanes: int = 1
     pause: float = 1.0
-    max_attempts: int = 3
+    max_attempts: int = 5
     first_backoff: float = 2.0
 
 
+@dataclass(frozen=True)
+class Connection:
+    """The way to the providers.
+
+    `connect` opens one client per lane. A provider without a policy gets a lane of its own under the default one.
+    `prepare` may add a column `context` to the requests, which reaches the client but not the log.
+    """
+
+    connect: Callable[[], Client]
+    policies: Mapping[str, Policy] = field(default_factory=dict)
+    prepare: Callable[[DataFrame], DataFrame] | None = None
+
+    def policy(self, provider: str) -> Policy:
+        """The policy that holds for a provider."""
+        try:
+            return self.policies[provider]
+        except KeyError:
+            return Policy()
+
+
+# Every provider has tasks of its own, so their number is checked.
+MAX_PROVIDERS = 1_000
 # At one request a second, a lane gets through a wave in a little over an hour.
 REQUESTS_PER_WAVE = 4_000
 
 _ROWS_PER_BATCH = 100
 _ATTEMPT = pa.schema(
     {
-        **dict.fromkeys(Request._fields, pa.string()),
+        **dict.fromkeys(LOGGED, pa.string()),
         "status_code": pa.int32(),
         "body": pa.string(),
         "fetched_at": pa.timestamp("us", "UTC"),
@@ -70,13 +97,25 @@ _ATTEMPT = pa.schema(
 )
 
 
+def is_settled(status: int | None, body: str | None) -> bool:
+    """Whether an answer is usable or a refusal: a 4xx status other than those for a timeout and for throttling."""
+    if status != 200:
+        return status in range(400, 500) and status not in (408, 429)
+    try:
+        return isinstance(json.loads(body or "", parse_int=str, parse_constant=int), dict)
+    except ValueError:
+        return False
+    except RecursionError:
+        return True
+
+
 def paced_attempts(
     requests: Iterable[Request],
     client: Client,
     policies: Mapping[str, Policy],
     sleep: Callable[[float], None] = time.sleep,
 ) -> Iterator[dict[str, Any]]:
-    """One lane's attempts in turn. Timeouts, throttling and server errors are retried after a doubling wait."""
+    """One lane's attempts in turn. A request is tried again, after a doubling wait, until it `is_settled`."""
     wait = 0.0
     for request in requests:
         policy = policies.get(request.provider, Policy())
@@ -88,22 +127,17 @@ def paced_attempts(
                 status, body = None, None
             outcome = {"status_code": status, "body": body, "fetched_at": datetime.now(UTC), "attempt": attempt}
             yield request._asdict() | outcome
-            passing_trouble = status is None or status == 429 or status >= 500
+            passing_trouble = not is_settled(status, body)
             wait = max(policy.pause, policy.first_backoff * 2**attempt if passing_trouble else 0)
             if not passing_trouble:
                 break
 
 
 def send_requests(requests: DataFrame, connect: Callable[[], Client], policies: Mapping[str, Policy]) -> DataFrame:
-    """Send a table of `Request` rows now and return every attempt. `connect` opens one client per lane.
-
-    Providers without a policy share one lane under the default policy.
-    """
-    lane, lanes = F.lit(0), 1
-    for provider, policy in policies.items():
-        own_lane = F.pmod(F.hash("request_key"), policy.lanes) + lanes
-        lane = F.when(F.col("provider") == provider, own_lane).otherwise(lane)
-        lanes += policy.lanes
+    """Send a table of `Request` rows now and return every attempt. `policies` must name all its providers."""
+    *first_lanes, lanes = accumulate((policy.lanes for policy in policies.values()), initial=0)
+    own_lane = F.pmod(F.hash("request_key"), _by_provider({name: policy.lanes for name, policy in policies.items()}))
+    lane = _by_provider(dict(zip(policies, first_lanes, strict=True))) + own_lane
 
     def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queue = (Request(**row) for batch in batches for row in batch.to_pylist())
@@ -112,21 +146,43 @@ def send_requests(requests: DataFrame, connect: Callable[[], Client], policies:
             yield pa.RecordBatch.from_pylist(rows, _ATTEMPT)
 
     addressed = requests.withColumn("url", F.coalesce("url", "request_key"))
-    dealt = addressed.select(*Request._fields).repartitionById(lanes, lane)
+    fields = [name for name in Request._fields if name in requests.columns]
+    dealt = addressed.select(fields).repartitionById(lanes, lane)
     # Stored at once, so that no later step can send anything again by recomputing it.
     return checkpoint(dealt.mapInArrow(run_lane, from_arrow_schema(_ATTEMPT)))
 
 
-def fetch_into_log(
-    requests: DataFrame, connect: Callable[[], Client], policies: Mapping[str, Policy], log_path: str, last_seq: int
-) -> DataFrame:
-    """Send all requests, append the attempts to the log numbered by time after `last_seq`, and return those rows."""
-    requests, plan = checkpoint_with(requests, size="count(*)")
-    waves = plan["size"] // (REQUESTS_PER_WAVE * max((policy.lanes for policy in policies.values()), default=1)) + 1
-    schema, next_seq = StructType.fromDDL(SCHEMAS["responses"]), last_seq + 1
-    for wave in range(waves):
-        attempts = send_requests(requests.where(F.pmod(F.xxhash64("request_key"), waves) == wave), connect, policies)
-        numbered = ranked(attempts, ["fetched_at", "provider", "request_key", "attempt"])
-        numbered.withColumn("seq", F.col("rank") - 1 + next_seq).select(schema.names).write.parquet(log_path, "append")
-        next_seq += attempts.count()
-    return requests.sparkSession.read.schema(schema).parquet(log_path).where(F.col("seq") > last_seq)
+def fetch_into_log(requests: DataFrame, connection: Connection, log_path: str, last_seq: int) -> int:
+    """Send all requests, append the attempts to the log, and return its last `seq`.
+
+    A wave's attempts are numbered on from `last_seq` by provider, request key and attempt.
+    """
+    providers = f"slice(collect_set(provider), 1, {MAX_PROVIDERS + 1})"
+    requests, plan = checkpoint_with(requests, providers=providers, size="count(*)")
+    if len(plan["providers"]) > MAX_PROVIDERS:
+        raise ValueError(f"A crawl can have at most {MAX_PROVIDERS} providers.")
+    policies = {provider: connection.policy(provider) for provider in sorted(plan["providers"])}
+    columns = StructType.fromDDL(SCHEMAS["responses"]).names
+    for wave in _waves(requests, plan["size"], policies):
+        attempts = send_requests(connection.prepare(wave) if connection.prepare else wave, connection.connect, policies)
+        numbered = ranked(attempts, ["provider", "request_key", "attempt"]).withColumn("seq", F.col("rank") + last_seq)
+        numbered, written = observed(numbered.select(columns), last_seq="max(seq)")
+        numbered.write.parquet(log_path, "append")
+        last_seq = written.get["last_seq"]
+    return last_seq
+
+
+def _waves(requests: DataFrame, size: int, policies: Mapping[str, Policy]) -> list[DataFrame]:
+    """Each provider's requests by key, cut to what its own lanes can take. Each wave is a folder of its own."""
+    if size <= REQUESTS_PER_WAVE:
+        return [requests] if size else []
+    per_wave = _by_provider({name: policy.lanes * REQUESTS_PER_WAVE for name, policy in policies.items()})
+    numbered = ranked(requests, ["request_key"], per=["provider"])
+    numbered = numbered.withColumn("wave", F.floor((F.col("rank") - 1) / per_wave))
+    numbered, last = observed(numbered.drop("rank"), wave="max(wave)")
+    stored = checkpoint(numbered, "wave")
+    return [stored.where(F.col("wave") == wave).drop("wave") for wave in range(last.get["wave"] + 1)]
+
+
+def _by_provider(values: Mapping[str, int]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("provider")]

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.functions.json import from_json_object, is_json_object
-from findaid.operators.relational import last_per_key, with_columns_once
-from findaid.sources.endpoints import Endpoint
+from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, last_per_key, with_columns_once
+from findaid.sources.endpoints import ENDPOINTS, Endpoint
 from findaid.sources.tables import read_table
-from findaid.sources.workspace import checkpoint
+from findaid.sources.workspace import checkpoint, checkpoint_with
 
 REQUEST = ["provider", "request_key"]
 _HEADER = ["seq", "provider", "kind", "request_key", "request_url", "facet", "after_cursor", "fetched_at"]
@@ -59,8 +59,21 @@ def landed_responses(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:
 
 
 def current_responses(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:
-    """All current responses of the endpoints' providers, decoded."""
-    return last_per_key(_usable_part(_decode(responses, endpoints)), REQUEST, ["seq"])
+    """The current response to every request that the endpoints have answered, decoded."""
+    return last_per_key(_usable_part(_decode(_contenders(responses, endpoints), endpoints)), REQUEST, ["seq"])
+
+
+def answered_elsewhere(responses: DataFrame, requests: DataFrame, *endpoints: Endpoint) -> DataFrame:
+    """The status-200 rows for `requests` that the endpoints' providers logged under another kind.
+
+    They are sought now in the header columns. Bodies are read only if there are any, which is rare.
+    """
+    others = _of_providers(responses, endpoints).where(f"NOT ({_any_of(endpoints)})")
+    contested = others.select(*REQUEST).distinct().join(requests, REQUEST, "left_semi")
+    keys, found = checkpoint_with(contested, bytes=ROW_BYTES)
+    if not found["bytes"]:
+        return others.limit(0)
+    return others.join(broadcast_below_limit(keys, found["bytes"]), REQUEST, "left_semi")
 
 
 def read_current(spark: SparkSession, data_dir: str, *endpoints: Endpoint) -> DataFrame:
@@ -76,7 +89,7 @@ def landed_and_broken(responses: DataFrame, *endpoints: Endpoint) -> tuple[DataF
 
 def current_and_broken(responses: DataFrame, *endpoints: Endpoint) -> tuple[DataFrame, DataFrame]:
     """`current_responses`, and the endpoints' broken responses with their bodies, computed now in one pass."""
-    keyed = _decode(responses, endpoints).selectExpr("*", "IF(usable, NULL, seq) AS broken_seq")
+    keyed = _decode(_contenders(responses, endpoints), endpoints).selectExpr("*", "IF(usable, NULL, seq) AS broken_seq")
     decoded = checkpoint(last_per_key(keyed, [*REQUEST, "broken_seq"], ["seq"]).drop("broken_seq"))
     return _usable_part(decoded), from_endpoint(_broken_part(decoded), *endpoints)
 
@@ -101,11 +114,23 @@ def _any_of(endpoints: tuple[Endpoint, ...]) -> str:
     return " OR ".join(endpoint.condition for endpoint in endpoints)
 
 
+def _of_providers(responses: DataFrame, endpoints: tuple[Endpoint, ...]) -> DataFrame:
+    return answered(responses).where(F.col("provider").isin(sorted({endpoint.provider for endpoint in endpoints})))
+
+
+def _contenders(responses: DataFrame, endpoints: tuple[Endpoint, ...]) -> DataFrame:
+    """The rows that may be current for the endpoints' requests, without the bodies of other endpoints."""
+    providers, names = {endpoint.provider for endpoint in endpoints}, {endpoint.name for endpoint in endpoints}
+    if all(known.name in names for known in ENDPOINTS if known.provider in providers):
+        return responses
+    own = answered(from_endpoint(responses, *endpoints))
+    return own.unionByName(answered_elsewhere(responses, own.select(*REQUEST).distinct(), *endpoints))
+
+
 def _decode(responses: DataFrame, endpoints: tuple[Endpoint, ...]) -> DataFrame:
     """The answered rows of the endpoints' providers, decoded, with `usable` and with the `body` if they aren't."""
-    providers = sorted({endpoint.provider for endpoint in endpoints})
-    rows = answered(responses).where(F.col("provider").isin(providers)).withColumnRenamed("url", "request_url")
-    parsed = {e.name: F.when(F.expr(e.condition), from_json_object("body", e.schema)) for e in endpoints}
+    rows = _of_providers(responses, endpoints).withColumnRenamed("url", "request_url")
+    parsed = {e.name: F.when(F.expr(e.condition), from_json_object(e.text, e.schema)) for e in endpoints}
     other_is_valid = F.expr(f"NOT ({_any_of(endpoints)})") & is_json_object("body")
     is_valid = " OR ".join(["other_is_valid", *(f"{name} IS NOT NULL" for name in parsed)])
     return with_columns_once(rows, **parsed, other_is_valid=other_is_valid).selectExpr(

@@ -2,25 +2,49 @@
 
 import logging
 from collections import defaultdict
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from findaid.operators.ordering import Order, ranked
 from findaid.sources import files
 from findaid.sources.workspace import observed
 
 logger = logging.getLogger(__name__)
 
+ROWS_PER_DAY = 2**40
 
-def write_days(rows: DataFrame, path: str) -> int:
-    """Replace the days that occur in `rows`, leave all others alone, and return the number of rows written."""
-    # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-    rows, written = observed(rows.hint("rebalance", "snapshot_date"), rows="count(*)")
-    rows.write.partitionBy("snapshot_date").option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+
+def write_days(rows: DataFrame, path: str, own_days: Collection[date] = ()) -> None:
+    """Replace the days that occur in `rows`, and leave all others alone but `own_days`, which are emptied.
+
+    The rows should be grouped by day already, as those of `by_day` and `numbered` are.
+    """
+    stale = stored_days(rows.sparkSession, path).intersection(own_days)
+    counted, written = observed(rows, rows="count(*)", days="collect_set(string(snapshot_date))")
+    writer = counted.write.partitionBy("snapshot_date").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite")
+    for day in stale.difference(map(date.fromisoformat, written.get["days"])):
+        rows.drop("snapshot_date").limit(0).write.parquet(_day_folder(path, day), mode="overwrite")
     logger.info("Wrote %d rows to %s", written.get["rows"], path)
-    return written.get["rows"]
+
+
+def by_day(rows: DataFrame) -> DataFrame:
+    """Rows laid out so that a quiet day gets one file, and a busy one is split over many tasks."""
+    return rows.hint("rebalance", "snapshot_date")
+
+
+def numbered(rows: DataFrame, order: Order) -> DataFrame:
+    """Rows laid out by day, with a `row_id` that rises by day and then by `order`.
+
+    Every day has a range of ids to itself, so they stay unique whichever days a rerun replaces.
+    """
+    within = f"IF(rank < {ROWS_PER_DAY}, rank, raise_error('A snapshot has more rows than its day has ids.'))"
+    row_id = f"unix_date(snapshot_date) * {ROWS_PER_DAY} + {within} AS row_id"
+    return ranked(rows, order, per=["snapshot_date"]).selectExpr("* EXCEPT (rank)", row_id)
 
 
 def write_filled_columns(rows: DataFrame, path: str) -> list[date]:
@@ -31,7 +55,7 @@ def write_filled_columns(rows: DataFrame, path: str) -> list[date]:
     for day in counts:
         layouts[tuple(column for column in columns if day[column])].append(day.snapshot_date)
     for filled, days in layouts.items():
-        write_days(rows.where(F.col("snapshot_date").isin(days)).select("snapshot_date", *filled), path)
+        write_days(by_day(rows.where(F.col("snapshot_date").isin(days)).select("snapshot_date", *filled)), path)
     return sorted(day.snapshot_date for day in counts)
 
 

@@ -33,6 +33,8 @@ SCHEMAS = {
     "keyword_queries": "query_id BIGINT, query_text STRING",
     "search_clauses": "clause_id BIGINT, search_id BIGINT, term STRING, presence STRING, boost DOUBLE, edits INT",
     "stop_words": "word STRING",
+    "recorded_answers": "answer_id BIGINT, provider STRING, request_key STRING, status_code INT, body STRING",
+    "recorded_patterns": "pattern_id BIGINT, record STRING",
     "documents": "doc_id BIGINT, text STRING",
 }
 

@@ -36,7 +36,7 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
     return str(target).rstrip("/") if target else f"{shared_folder(spark)}/findaid-{uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder, and return them free of their lineage.
 
     Unlike `DataFrame.checkpoint`, a table lets later steps skip columns and plan on its real size, where
@@ -44,11 +44,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = spark.sparkContext.getLocalProperty(_STEPS_FOLDER)
-    return _stored(rows, f"{folder}/{uuid4().hex}" if folder else files.ScratchFolder(spark, shared_folder(spark)).path)
+    path = f"{folder}/{uuid4().hex}" if folder else files.ScratchFolder(spark, shared_folder(spark)).path
+    return _stored(rows, path, *partition_by)
 
 
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _stored(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -100,6 +101,6 @@ class Iterations:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of finished steps now. It does so only when their plans are garbage-collected."""
+    """Let Spark drop the shuffle files of finished steps now, which it does when their plans are garbage-collected."""
     gc.collect()
     spark._jvm.System.gc()

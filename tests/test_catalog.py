@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from findaid.functions.json import from_json_object
 from findaid.operators import catalog as catalog_operators
 from findaid.operators.reports import SHORT_TAG_SET
-from findaid.plans import catalog, reports
+from findaid.plans import catalog, reports, web_search
 from findaid.sources.exports import read_json_lines, write_json_lines
 from findaid.sources.store import Store
 from tests.support import assert_matches_sql, response, rows, write_tables
@@ -33,6 +33,16 @@ def test_reports_count_repeats_that_the_export_drops(spark, tmp_path):
     assert rows(spark.read.parquet(f"{data_dir}/broken/catalog"), "seq") == [(3,)]
 
 
+def test_a_fresh_catalog_feeds_the_reports_and_the_search(spark, tmp_path):
+    later = thing(2**48 + 1, "a", description="lid", tags=[{"name": "Grip"}])
+    log = [later, thing(2, "a", description="cups"), thing(3, None)]
+    catalog.catalog_build(spark, write_tables(tmp_path / "crawl", responses=log), f"{tmp_path}/site")
+    site = write_tables(tmp_path / "site", keyword_queries=[{"query_id": 1, "query_text": "cup"}], stop_words=[])
+
+    assert rows(reports.tag_counts(spark, site)) == [("grip", 1, 1)]
+    assert rows(web_search.web_rank(spark, site)) == [(1, "a", 1, 0.288)]
+
+
 def test_an_export_loses_nothing_and_a_rerun_replaces_it(spark, odd_data, tmp_path):
     awkward = {"name": "", "description": 'a\r\n"b"\\\u2028\0😀', "stargazer_count": 2**62 + 1, "tags": [None, ""]}
     data_dir = write_tables(tmp_path, listings=[listing(1, "", **awkward)])

@@ -1,12 +1,14 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 
+from findaid.plain_sql import statement
 from findaid.plans import crawl
 from findaid.sources import fetcher
-from findaid.sources.fetcher import Answer, Policy, Request, paced_attempts
+from findaid.sources.fetcher import Answer, Connection, Policy, Request, paced_attempts
 from findaid.sources.tables import read_table
-from tests.support import response, rows, write_tables
+from tests.support import response, rows, run_sql, write_tables
 
 
 def test_a_lane_keeps_its_pace_and_backs_off():
@@ -31,7 +33,7 @@ def test_finished_waves_stay_in_the_log_when_a_later_one_fails(spark, tmp_path,
     monkeypatch.setattr(fetcher, "REQUESTS_PER_WAVE", 20)
     log_path = tmp_path / "responses.parquet"
     columns = ["'things'", "'detail'", "string(id)", "string(id)", "string(NULL)", "string(NULL)"]
-    requests = spark.range(30).selectExpr(*columns).toDF(*Request._fields)
+    requests = spark.range(30).selectExpr(*columns).toDF(*fetcher.LOGGED)
 
     def connect():
         if log_path.exists():
@@ -39,7 +41,7 @@ def test_finished_waves_stay_in_the_log_when_a_later_one_fails(spark, tmp_path,
         return lambda request: Answer(200, "{}")
 
     with pytest.raises(Exception, match="has gone away"):
-        fetcher.fetch_into_log(requests, connect, {"things": Policy(pause=0)}, str(log_path), last_seq=100)
+        fetcher.fetch_into_log(requests, Connection(connect, {"things": Policy(pause=0)}), str(log_path), last_seq=100)
     logged = [seq for (seq,) in rows(read_table(spark, str(tmp_path), "responses"), "seq")]
     assert 0 < len(logged) < 30 and logged == list(range(101, 101 + len(logged)))
 
@@ -86,3 +88,88 @@ def test_a_plan_replaces_the_last_and_holds_no_credentials(spark, odd_data, tmp_
     assert [folder.name for folder in (tmp_path / "requests").glob("provider=*")] == ["provider=patterns"]
     [request] = spark.read.parquet(f"{data_dir}/requests").collect()
     assert "made-up-secret" not in str(request)
+
+
+def test_only_usable_answers_and_refusals_settle_a_request():
+    # The bodies are broken on purpose.
+    unsettled = [(200, "{"), (200, "[]"), (200, None), (200, '{"a": NaN}')]
+    unsettled += [(203, "{}"), (429, "{}"), (504, ""), (None, None)]
+    assert not any(fetcher.is_settled(*answer) for answer in unsettled)
+    assert all(fetcher.is_settled(*answer) for answer in [(200, '{"error": 1}'), (403, ""), (410, None)])
+
+
+def test_searches_that_differ_in_a_parameter_named_token_are_both_sent(spark, tmp_path):
+    # The access token is made up for the test.
+    secret = {"name": "access_token", "value": "made-up-secret"}
+    facets = [
+        {"facet": color, "provider": "patterns", "base_url": "u", "params": [secret, {"name": "token", "value": color}]}
+        for color in ("red", "blue")
+    ]
+    data_dir = write_tables(tmp_path, crawl_facets=facets, responses=[])
+    assert rows(crawl.crawl_resume_plan(spark, data_dir), "request_key") == [("u?token=blue",), ("u?token=red",)]
+
+    write_tables(tmp_path, responses=[response(1, "patterns search", {}, request_key="u?token=red")])
+
+    def connect():
+        return lambda request: Answer(200, json.dumps({"saw": request.url}))
+
+    sent = crawl.fetch_pending_requests(spark, data_dir, connect)
+    assert rows(sent, "request_key", "url", "body") == [("u?token=blue", "u?token=blue", '{"saw": "u?token=blue"}')]
+
+
+def test_each_provider_has_its_own_lanes_and_waves_that_fit_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fetcher, "REQUESTS_PER_WAVE", 2)
+    provider = "CASE WHEN id < 3 THEN 'a' WHEN id < 4 THEN 'b' ELSE 'wide' END"
+    requests = spark.range(12).selectExpr(provider, *["string(id)"] * 5).toDF(*fetcher.LOGGED)
+
+    def connect():
+        return lambda request: Answer(200, json.dumps({"task": TaskContext.get().taskAttemptId()}))
+
+    fetcher.fetch_into_log(requests, Connection(connect, {"wide": Policy(4, 0)}), f"{tmp_path}/responses.parquet", 0)
+    tasks = rows(read_table(spark, str(tmp_path), "responses").groupBy("provider", "body").count())
+    assert len({task for _, task, _ in tasks}) == len(tasks)
+    assert sorted((name, sent) for name, _, sent in tasks if name != "wide") == [("a", 1), ("a", 2), ("b", 1)]
+
+
+def test_a_replayed_crawl_runs_to_its_end_and_a_second_sends_only_what_never_landed(spark, tmp_path):
+    page = "t?per_page=2&page={}&type=thing".format
+    tries = {
+        page(1): [(None, None), (200, "cut off on purpose"), (200, {"total": 2, "hits": [{"id": 1, "url": "t/1"}]})],
+        page(2): [(200, {"hits": [{"id": 2, "url": "t/2"}, {"id": 3, "url": "t/3"}]}), (500, None)],
+        "t/1": [(429, {}), (200, {"id": 1, "public_url": "new"})],
+        "t/2": [(403, {}), (200, {"id": 2, "public_url": "refused"})],
+    }
+    flat = [(key, status, json.dumps(body)) for key in tries for status, body in tries[key]]
+    names = ["answer_id", "provider", "request_key", "status_code", "body"]
+    params = [{"name": name, "value": value} for name, value in {"per_page": "2", "page": "1", "type": "thing"}.items()]
+    data_dir = write_tables(
+        tmp_path / "in",
+        crawl_facets=[{"facet": name, "provider": "things", "base_url": "t", "params": params} for name in "ba"],
+        responses=[
+            response(1, "things detail", {"id": 9, "public_url": "old"}),
+            response(2, "patterns search", {"patterns": [{"id": 7, "permalink": "hat"}, {"id": 8}]}),
+        ],
+        recorded_answers=[dict(zip(names, (n, "things", *row), strict=True)) for n, row in enumerate(flat)][::-1],
+        recorded_patterns=[{"pattern_id": 7, "record": '{"id": 7, "notes": "Warm"}'}, {"pattern_id": 8}],
+    )
+    hat = "https://www.patterns.example/library/hat"
+    catalog = [(hat, "updated", "Warm"), ("new", "added", None), ("old", "unchanged", None)]
+    landed = []
+    for _ in range(2):
+        crawled = crawl.crawl_to_catalog(spark, data_dir, str(tmp_path), per_page=2)
+        assert rows(crawled, "url", "change", "description") == catalog
+        log = read_table(spark, str(tmp_path), "responses")
+        landed.append(rows(log.where("request_key NOT IN ('t/2', 't/3')")))
+
+    assert landed[0] == landed[1]
+    first_page = rows(log.where(log.request_key == page(1)), "seq", "status_code", "facet")
+    assert first_page == [(4, None, "a"), (5, 200, "a"), (6, 200, "a")]
+    assert rows(spark.read.parquet(f"{tmp_path}/unanswered"), "request_key") == [("t/2",), ("t/3",)]
+    assert rows(log.where("request_key IN ('t/2', 't/3')"), "status_code") == [(403,), (403,), (404,), (404,)]
+
+
+def test_recordings_answer_every_planned_request_of_the_sample(spark, sample_root):
+    data_dir = str(sample_root / "sf0.01")
+    planned = run_sql(statement("crawl_resume_plan"), data_dir).to_pylist()
+    sent = set(rows(crawl.fetch_pending_requests(spark, data_dir), "provider", "request_key"))
+    assert sent == {(row["provider"], row["request_key"]) for row in planned}

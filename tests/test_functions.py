@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from findaid.functions import lists, text, times, urls
-from findaid.functions.json import from_json_object, is_json_object, json_outline
+from findaid.functions.json import from_json_object, is_json_object, json_outline, with_numbers_held
 from findaid.functions.porter import stem
 
 
@@ -34,9 +34,13 @@ def test_only_whole_json_objects_are_valid(spark):
     bodies = [good[:end] for end in range(len(good) + 1)] + [good[:at] + good[at + 1 :] for at in range(len(good))]
     bodies += [good + tail for tail in (" x", "{}", ",{}", "]}", "]", ",", "\n", '],"more":[{}')]
     bodies += [None, "null", "[]", "[{}]", '"{}"', "{'id': 1}", '{"id": NaN}', '{"a": "\n"}', '{"id": 1, "id": 2}']
+    bodies += ['{},{"_end_of_text_":true}]} <html>', '{"_end_of_text_":"x"}', '{}],"items":[{}', '{"rejected": 1}']
+    bodies += ['{"deep": ' + "[" * 1_100 + "]" * 1_100 + "}", '{"long": ' + "9" * 1_200 + "}"]
+    bodies += ['{"a": 01.5}', "{1.5: 2}"]
     expected = [parses_as_object(body) for body in bodies]
 
     assert evaluate(spark, is_json_object("x"), bodies) == expected
+    assert evaluate(spark, is_json_object(with_numbers_held("x")), bodies) == expected
     decoded = from_json_object("x", "id INT, hits ARRAY<STRUCT<id INT>>")
     assert evaluate(spark, decoded.isNotNull(), bodies) == expected
 
@@ -63,10 +67,12 @@ def test_url_parts(spark):
     assert evaluate(spark, urls.strip_query("x"), addresses[:2]) == ["https://u@A.b:80/x y", "//host#top"]
 
 
-def test_credentials_are_blanked_out(spark):
-    # Both secrets are made up for the test.
-    address = "https://api.example/x?access_token=made-up&page_token=2&API_KEY=made-up#end"
-    assert evaluate(spark, urls.redact_credentials("x"), [address]) == [address.replace("made-up", "REDACTED")]
+def test_only_the_access_token_is_left_out_of_a_request(spark):
+    # The secret is made up for the test.
+    pairs = [{"name": name, "value": "made-up"} for name in ("access_token", "token", "Access_Token")]
+    params = pa.list_(pa.struct({"name": pa.string(), "value": pa.string()}))
+    kept = evaluate(spark, urls.encode_params(urls.without_credentials("x")), [pairs], params)
+    assert kept == ["token=made-up&Access_Token=made-up"]
 
 
 @settings(max_examples=10)

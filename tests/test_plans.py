@@ -4,8 +4,9 @@ import pytest
 
 from findaid.operators import providers
 from findaid.plans import crawl, keyword_search, reports, web_search
+from findaid.plans.providers import flatten_pattern_hits, flatten_thing_hits
 from findaid.sources.responses import read_current
-from tests.support import physical_plan
+from tests.support import configured, physical_plan, response, rows, shuffled_rows, write_tables
 
 
 def test_hits_and_details_share_one_filtered_scan(spark, odd_data):
@@ -32,3 +33,36 @@ def test_only_the_fields_in_use_are_decoded(spark, odd_data):
     plan = physical_plan(reports.topic_counts(spark, odd_data))
     assert plan.count("StructField(repositoryTopics") <= 2
     assert "stargazerCount" not in plan
+
+
+@pytest.mark.parametrize(
+    "job", [flatten_thing_hits, flatten_pattern_hits, crawl.pattern_first_hits, crawl.facet_hit_lists]
+)
+def test_jobs_on_searches_read_no_detail_body(spark, tmp_path, job):
+    endpoints = ["things search", "things detail", "patterns search", "patterns detail"]
+    data_dir = write_tables(tmp_path, responses=[response(*sent, {}) for sent in enumerate(endpoints)], crawl_facets=[])
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        [scan] = [line for line in physical_plan(job(spark, data_dir)).splitlines() if "body:string" in line]
+    assert "EqualTo(kind,search)" in scan.partition("PushedFilters")[2]
+
+
+def test_a_key_under_two_kinds_still_has_one_current_answer(spark, tmp_path):
+    first_page = {"paginator": {"page": 1, "page_count": 2}, "patterns": [{"id": 7}]}
+    log = [response(seq, "patterns search", first_page, request_key=key) for seq, key in [(2, "a"), (3, "b"), (4, "c")]]
+    # The answer to "c" is cut off on purpose.
+    others = [(5, "a", {}), (1, "b", {}), (6, "c", "{"), (7, "b&page=2", {})]
+    log += [response(seq, "patterns detail", body, request_key=key) for seq, key, body in others]
+    data_dir = write_tables(tmp_path, responses=log)
+
+    assert rows(flatten_pattern_hits(spark, data_dir), "seq") == [(3,), (4,)]
+    requests = rows(crawl.pattern_page_fanout(spark, data_dir), "request_key", "landed")
+    assert requests == [("b&page=2", True), ("c&page=2", False)]
+
+
+def test_the_answers_to_searches_that_only_prohibit_are_not_shuffled(spark, tmp_path):
+    listings = [{"row_id": n, "url": f"u{n}", "description": "cup" if n else "lid"} for n in range(200)]
+    clauses = [{"clause_id": n, "search_id": n, "term": "lid", "presence": "prohibited"} for n in range(50)]
+    data_dir = write_tables(tmp_path, listings=listings, search_clauses=clauses, stop_words=[])
+    found = web_search.search_presence(spark, data_dir)
+    assert len(found.collect()) == 199 * 50
+    assert shuffled_rows(found) <= 200 + 50

@@ -57,11 +57,61 @@ def test_a_backfill_rewrites_only_days_with_late_responses(spark, tmp_path):
 
     report = snapshots.snapshot_backfill(spark, data_dir, data_dir)
     assert rows(report) == [(FIRST, 1, True, 1, 2), (SECOND, 0, False, 1, 1)]
-    snapshots.snapshot_backfill(spark, data_dir, data_dir)
+    written = set(tmp_path.rglob("*"))
+    assert rows(snapshots.snapshot_backfill(spark, data_dir, data_dir)) == rows(report)
+    assert set(tmp_path.rglob("*")) == written
     assert rows(read_table(spark, data_dir, "thing_snapshots"), "thing_id") == [(1,), (2,), (3,)]
+
+    write_tables(tmp_path, responses=[thing_page(4, 2)])
+    report = snapshots.snapshot_backfill(spark, data_dir, data_dir)
+    assert rows(report) == [(FIRST, 2, True, 2, 3), (SECOND, 0, False, 1, 1)]
     assert data_files(second_day) == untouched
 
 
+@pytest.mark.parametrize("day", [None, SECOND])
+def test_a_day_that_a_rerun_leaves_without_rows_reads_back_empty(spark, tmp_path, day):
+    # The third body is cut off on purpose.
+    log = [thing_page(1, 0), thing_page(2, 24), response(3, "things search", "{", 24)]
+    faulty = write_tables(tmp_path / "a", responses=log)
+    corrected = write_tables(tmp_path / "b", responses=[response(2, "things search", {"hits": []}, 24)])
+    snapshots.thing_snapshot_job(spark, faulty, str(tmp_path))
+
+    assert rows(snapshots.thing_snapshot_job(spark, corrected, str(tmp_path), day), "thing_id") == [(1,)]
+    assert spark.read.parquet(f"{tmp_path}/broken/thing_snapshots").count() == 0
+
+
+def test_row_ids_follow_the_arrivals_whatever_their_numbers(spark, tmp_path):
+    arrivals = [-(2**62), 5, 2**47 + 9, 2**48 + 5, 2**63 - 1]
+    data_dir = write_tables(tmp_path, responses=[*(thing_page(seq, 0) for seq in arrivals), thing_page(6, 24)])
+    for day in (SECOND, FIRST):
+        snapshots.thing_snapshot_job(spark, data_dir, data_dir, day)
+    row_ids, things = zip(*rows(read_table(spark, data_dir, "thing_snapshots"), "row_id", "thing_id"), strict=True)
+    assert things == (*arrivals, 6) and len(set(row_ids)) == 6
+
+
+def test_undeclared_and_retyped_fields_are_kept(spark, tmp_path):
+    first = '{"hits": [{"name": "no id"}, {"id": 1, "Size": 0.0002, "a": 1, "a": "2", "parts": [1.50, {"b": null}]}]}'
+    log = [
+        response(1, "things search", first),
+        response(2, "things search", {"hits": [{"id": 1, "Size": "[1]", "new": True, "none": None}]}, 24),
+        response(3, "patterns search", {"patterns": [{"id": 7}]}, 24),
+        response(4, "patterns detail", {"patterns": {"8": {"id": 8}, "x": {"id": 7, "yarn": {}}}}, 24),
+    ]
+    data_dir = write_tables(tmp_path, responses=log)
+    snapshots.snapshot_all_fields(spark, data_dir, data_dir, FIRST)
+    fields = snapshots.snapshot_all_fields(spark, data_dir, data_dir, SECOND)
+
+    assert rows(fields.where("field != 'id'")) == [
+        ("patterns", 4, 1, "yarn", SECOND, 7, "object", None, None, "{}"),
+        ("things", 1, 1, "Size", FIRST, 1, "number", None, 0.0002, None),
+        ("things", 1, 1, "a", FIRST, 1, "string", "2", None, None),
+        ("things", 1, 1, "parts", FIRST, 1, "array", None, None, '[1.50,{"b":null}]'),
+        ("things", 2, 0, "Size", SECOND, 1, "string", "[1]", None, None),
+        ("things", 2, 0, "new", SECOND, 1, "boolean", "true", None, None),
+        ("things", 2, 0, "none", SECOND, 1, "null", None, None, None),
+    ]
+
+
 def test_reading_a_day_touches_no_other(spark, odd_data, tmp_path):
     snapshots.snapshot_day_read(spark, odd_data, str(tmp_path))
     day = read_day(spark, f"{tmp_path}/repo_snapshot_archive", DAYS[1], SCHEMAS["repo_snapshots"])
