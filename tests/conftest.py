@@ -28,7 +28,9 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # On tiny tables, optimizing the JVM's code takes longer than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
@@ -41,6 +43,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample tables.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,5 +1,6 @@
 """Every job with an exact result gives the rows of its plain SQL statement."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -13,14 +14,16 @@ EXACT_JOBS = {job.__name__: job for job in jobs().values() if job.__name__ in ST
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_data, empty_data, sample_root):
+def comparisons(request, spark, odd_data, empty_data):
     """The selected comparisons, run several at a time: on tiny tables a job mostly waits for Spark's planning."""
-    folders = {"odd": odd_data, "empty": empty_data, "sample": str(sample_root / "sf0.01")}
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    folders = {"odd": odd_data, "empty": empty_data}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = str(request.getfixturevalue("sample_root") / "sf0.01")
 
     def compare(name, tables):
         assert_matches_sql(EXACT_JOBS[name](spark, folders[tables]), name, folders[tables])
 
-    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
     # The first stream would set up this link from the JVM back to Python, which two threads must not do at once.
     ensure_callback_server_started(spark.sparkContext._gateway)
     pool = ThreadPoolExecutor(6)
@@ -30,5 +33,7 @@ def comparisons(request, spark, odd_data, empty_data, sample_root):
 
 @pytest.mark.parametrize("tables", ["odd", "empty", "sample"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_statement(comparisons, name, tables):
+def test_job_matches_its_statement(request, comparisons, name, tables):
+    if tables == "sample":
+        request.getfixturevalue("sample_root")
     comparisons[name, tables].result()
