@@ -30,6 +30,7 @@ _ENDED_BY = {
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_PLACES = 5
 _NUMBERS = re.compile(r"\d{2,}")
 
 
@@ -37,7 +38,8 @@ _NUMBERS = re.compile(r"\d{2,}")
 class TagPath:
     """A path from the root, shared by all elements that are reached through the same tags and names.
 
-    `names` are the words in the last element's class, id, role and item property.
+    `names` are the words in the last element's class, id, role and item property. Table rows and cells, and the
+    layout elements right below the root, also differ by their place: old pages name none of them.
     """
 
     parent: "TagPath | None"
@@ -45,6 +47,7 @@ class TagPath:
     names: frozenset[str] = frozenset()
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
     elements: int = 0
+    children_so_far: int = 0
 
 
 @dataclass(frozen=True)
@@ -100,7 +103,8 @@ class _BlockReader(HTMLParser):
         elif tag in LINE_BREAKS:
             self.end_block()
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            address = dict(attrs).get("href")
+            self._in_link = address is not None and not (address.startswith("#") and self._open.tag in HEADINGS)
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen_depth:
@@ -127,12 +131,15 @@ class _BlockReader(HTMLParser):
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
         label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
         label = _NUMBERS.sub("", label) + " hidden" * _is_hidden(attributes)
-        if (tag, label) not in self._open.children:
+        placed = tag in ("tr", "td") or (tag in LAYOUT and not self._open.parent and not label.strip())
+        step = tag, label, placed and min(self._open.children_so_far, _PLACES)
+        if step not in self._open.children:
             names = frozenset(word.lower() for word in _NAME_WORDS.findall(label))
             self.paths.append(TagPath(self._open, tag, names))
-            self._open.children[tag, label] = self.paths[-1]
-        self._open = self._open.children[tag, label]
-        self._open.elements += 1
+            self._open.children[step] = self.paths[-1]
+        self._open.children_so_far += 1
+        self._open = self._open.children[step]
+        self._open.elements, self._open.children_so_far = self._open.elements + 1, 0
         self._open_tags[tag] += 1
 
     def _leave(self, tag: str) -> None:

@@ -17,8 +17,9 @@ from findaid.llm.workers import per_text
 
 # A path is content if its score reaches this share of the best one.
 THRESHOLD = 0.5
-# Smoothing: the share of a ratio that is left after each step into or out of a layout element.
-LAYOUT_DECAY = 0.3
+# Smoothing: the share of a ratio that is left after a step into or out of a layout element, and after one that only
+# wraps other blocks within an `article`.
+LAYOUT_DECAY, WRAPPER_DECAY = 0.3, 0.85
 # The weight of paths outside the article, on a page that shows where its article is.
 OUTSIDE_WEIGHT = 0.02
 # A path with more of its text in links is a menu.
@@ -31,6 +32,8 @@ SURROUNDING_NAMES = frozenset(
     contentinfo cookie cookies footer hidden masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Words by which a name describes the whole page instead, as in `has-sidebar`.
+PAGE_NAMES = frozenset("has with no layout".split())
 ARTICLE_TAGS = frozenset({"article", "main"})
 
 _PUNCTUATION = re.compile("[.,;:!?…、。！，？،؟।]")
@@ -62,7 +65,8 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     fused = {path: smoothed[path].prod() ** (1 / len(smoothed[path])) for path in ratios}
     least = threshold * max(fused.values(), default=0.0)
     chosen = {path for path, score in fused.items() if score >= least and not _is_menu(*totals[path])}
-    return "\n".join(block.text for block in page.blocks if block.path in chosen or block is headline)
+    title = headline if headline and _names_the_article(headline, page) else None
+    return "\n".join(block.text for block in page.blocks if block.path in chosen or block is title)
 
 
 def _path_totals(page: Page) -> dict[TagPath, list[float]]:
@@ -92,36 +96,42 @@ def _smoothed(paths: list[TagPath], ratios: dict[TagPath, np.ndarray]) -> dict[T
     Headings, lists and quotes thus take the ratios of the paragraphs beside them, and a box next to them doesn't.
     """
     values = {path: ratios.get(path, 0.0) for path in paths}
-    decay = {path: 1.0 if _continues_text(path) else LAYOUT_DECAY for path in paths[1:]}
+    decay, in_article = {}, {paths[0]: False}
+    for path in paths[1:]:
+        in_article[path] = in_article[path.parent] or path.parent.tag == "article"
+        wraps = in_article[path] and path.tag in ("section", "div") and (path not in ratios or not path.names)
+        decay[path] = 1.0 if path.tag in PROSE else WRAPPER_DECAY if wraps else LAYOUT_DECAY
     for path in reversed(paths[1:]):
-        values[path.parent] = np.maximum(values[path.parent], decay[path] * values[path])
+        # A table within an article belongs to it, but an article within a cell doesn't extend to the next.
+        outward = LAYOUT_DECAY if path.tag == "td" else decay[path]
+        values[path.parent] = np.maximum(values[path.parent], outward * values[path])
     for path in paths[1:]:
         values[path] = np.maximum(values[path], decay[path] * values[path.parent])
     return values
 
 
-def _continues_text(path: TagPath) -> bool:
-    return path.tag in PROSE or (path.tag in ("section", "div") and not path.names and path.parent.tag == "article")
-
-
 def _headline(page: Page) -> Block | None:
-    """The top-level heading that names the article and not the site: the first in an article, or else in the title."""
-    fallback = None
+    """The first top-level heading outside the surroundings, preferring one that is known to name the article."""
+    first = None
     for block in page.blocks:
-        if block.path.tag == "h1":
-            tags = {path.tag for path in _ancestry(block.path)}
-            if tags & (SURROUNDING_TAGS - {"form"}) or "hidden" in block.path.names:
+        if block.path.tag == "h1" and "hidden" not in block.path.names:
+            line = _ancestry(block.path)
+            tags = {path.tag for path in line}
+            names_the_site = block.linked_share or any(map(_is_header, line))
+            if tags & (SURROUNDING_TAGS - {"form"}) or (names_the_site and not tags & ARTICLE_TAGS):
                 continue
-            if tags & ARTICLE_TAGS:
+            if _names_the_article(block, page):
                 return block
-            in_header = "header" in tags or any(_names_a_header(path) for path in _ancestry(block.path))
-            if not fallback and not in_header and not block.linked_share and page.title.startswith(block.text):
-                fallback = block
-    return fallback
+            first = first or block
+    return first
+
+
+def _names_the_article(heading: Block, page: Page) -> bool:
+    return page.title.startswith(heading.text) or any(path.tag in ARTICLE_TAGS for path in _ancestry(heading.path))
 
 
-def _names_a_header(path: TagPath) -> bool:
-    return bool(path.names & {"masthead", "banner"}) or ("header" in path.names and path.names <= {"header", "site"})
+def _is_header(path: TagPath) -> bool:
+    return path.tag == "header" or "masthead" in path.names or {"header"} <= path.names <= {"header", "site", "banner"}
 
 
 def _ancestry(path: TagPath | None) -> list[TagPath]:
@@ -139,8 +149,8 @@ def _path_weights(page: Page, headline: Block | None) -> dict[TagPath, float]:
     surrounding, in_article = {None: False}, {None: False}
     for path in page.paths:
         in_article[path] = in_article[path.parent] or path.tag in ARTICLE_TAGS or "main" in path.names
-        marked = path.tag in SURROUNDING_TAGS or (path.tag != "main" and bool(path.names & SURROUNDING_NAMES))
-        marked |= (path.tag == "header" or _names_a_header(path)) and not in_article[path]
+        named = path.tag != "main" and path.names & SURROUNDING_NAMES and not path.names & PAGE_NAMES
+        marked = path.tag in SURROUNDING_TAGS or bool(named) or (_is_header(path) and not in_article[path])
         surrounding[path] = surrounding[path.parent] or (marked and path not in wrappers)
 
     with_prose = {block.path for block in page.blocks if not surrounding[block.path] and block.path.tag not in HEADINGS}
