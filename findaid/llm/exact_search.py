@@ -50,14 +50,16 @@ def quantized(vectors: DataFrame, scale: int) -> DataFrame:
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """`(query_id, rank, vec_id, score)`: each query's `k` highest inner products, or all if there are fewer.
 
-    Both sides are `(vec_id, vector)` in integers, as from `quantized`; other columns are ignored, and an id counts once.
+    Both sides are `(vec_id, vector)` in integers, as from `quantized`. Other columns are ignored; an id counts once.
     A query never finds its own id. Ties go to the smaller id. Vectors of different lengths are filled up with zeros,
     and a score beyond 64 bits is clamped.
     """
     spark = vectors.sparkSession
-    asked, sizes = checkpoint_with(one_per_id(queries).selectExpr("vec_id AS query_id", "vector", _NORM), rows="count(*)")
+    asked = one_per_id(queries).selectExpr("vec_id AS query_id", "vector", _NORM)
+    asked, sizes = checkpoint_with(asked, rows="count(*)")
     items = one_per_id(vectors).selectExpr("vec_id", "vector", _NORM)
-    items = ranked(items, [F.desc("norm"), "vec_id"]).selectExpr("* EXCEPT (rank)", f"(rank - 1) DIV {tile_rows} AS shard")
+    items = ranked(items, [F.desc("norm"), "vec_id"])
+    items = items.selectExpr("* EXCEPT (rank)", f"(rank - 1) DIV {tile_rows} AS shard")
     shards = items.groupBy("shard").agg(F.expr("max(norm) AS longest"), F.expr("max(size(vector)) AS dimensions"))
     shards = broadcast_if_small(shards)
     count, dimensions = shards.selectExpr("count(*)", "greatest(max(dimensions), 1)").first()
@@ -97,7 +99,8 @@ def _leading_directions(items: DataFrame, dimensions: int) -> np.ndarray:
         cells = np.flatnonzero(np.tril(gram))
         yield pa.record_batch({"cell": cells, "value": gram.ravel()[cells]})
 
-    cells = items.select("vector").mapInArrow(partial_grams, "cell BIGINT, value DOUBLE").groupBy("cell").sum("value").toArrow()
+    partial = items.select("vector").mapInArrow(partial_grams, "cell BIGINT, value DOUBLE")
+    cells = partial.groupBy("cell").sum("value").toArrow()
     gram = np.zeros(dimensions * dimensions)
     gram[cells[0].to_numpy()] = cells[1].to_numpy()
     energies, directions = np.linalg.eigh(gram.reshape(dimensions, dimensions))
@@ -130,7 +133,7 @@ class _Searcher:
         return ids[order], items[order]
 
     def _outlines(self, vectors: np.ndarray) -> np.ndarray:
-        """Leading coordinates, length of the rest, and slack: the product of two outlines bounds that of the vectors."""
+        """Leading coordinates, length of the rest, and slack. The product of two outlines bounds the vectors' own."""
         leading = vectors @ self.directions
         rest = np.linalg.norm(vectors - leading @ self.directions.T, axis=1)
         return np.column_stack([leading, rest, math.sqrt(_SLACK) * np.linalg.norm(vectors, axis=1)])

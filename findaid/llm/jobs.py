@@ -74,7 +74,9 @@ def highest_inner_products(spark: SparkSession, data_dir: str, k: int = 5, query
     return exact_search.top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
-def nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50, beam: int = BEAM) -> DataFrame:
+def nearest_neighbors(
+    spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50, beam: int = BEAM
+) -> DataFrame:
     """Find approximate nearest neighbors, by cosine, of the vectors whose id `query_every` divides."""
     vectors = finite_vectors(read_corpus_table(spark, data_dir, "embeddings"))
     return NeighborGraph.build(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k, beam)
@@ -88,7 +90,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelt, ",")
 
     return with_secret_spans(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",

@@ -25,7 +25,9 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def fit_logistic(features: SparseRows, targets: np.ndarray, penalties: np.ndarray, tolerance: float = 1e-9) -> np.ndarray:
+def fit_logistic(
+    features: SparseRows, targets: np.ndarray, penalties: np.ndarray, tolerance: float = 1e-9
+) -> np.ndarray:
     """Logistic regression on target probabilities with an L2 penalty per column, by L-BFGS until it converges."""
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:

@@ -52,7 +52,7 @@ class Mix:
         return self.documents.join(totals, "row", "left").fillna(0, ["taken"]).drop("row", "content")
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The rows of the planned `docs` in the order of the mix, whole, and once for each pass that takes from them."""
+        """The planned `docs` in the order of the mix: whole rows, once for each pass that takes from them."""
         passes = self.pieces.groupBy("doc_id", "content", "epoch").agg(F.expr("min(struct(slot, position)) AS place"))
         plan = unused_name(docs, "plan")
         per_document = passes.groupBy("doc_id", "content").agg(F.expr("collect_list(place) AS places"))
@@ -67,9 +67,14 @@ def repeating(*weights: float) -> Weights:
 
 
 def plan_mix(
-    docs: DataFrame, weights: Weights, share: float = 1.0, max_passes: int = 1, block_words: int = BLOCK_WORDS, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    share: float = 1.0,
+    max_passes: int = 1,
+    block_words: int = BLOCK_WORDS,
+    seed: int = 0,
 ) -> Mix:
-    """Plan a mix of `share` times the words of `docs (doc_id, source, text)`, with no word more than `max_passes` times.
+    """Plan a mix of `share` times the words of `docs (doc_id, source, text)`, with none over `max_passes` times.
 
     Each source gives its target, rounded to whole words. A null source is a source, and one that a mapping of weights
     lacks gets nothing. A null or empty text has size 0 and is never taken. Every row counts, also with a null or
@@ -107,7 +112,7 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], share: float,
 
 
 def schedule(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
-    """`(slot, source_number, block)`: each slot's source and its rank from 0 there. Source `i` gets `quotas[i]` slots."""
+    """`(slot, source_number, block)`: each slot's source, and its rank from 0 among that source's `quotas` slots."""
     cumulative, slots = np.cumsum(quotas), int(sum(quotas))
 
     @F.arrow_udf("INT")

@@ -60,14 +60,16 @@ def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> D
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text")
     sketches = checkpoint(_sketches(texts, settings))
     sets = sketches.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
-    sets = checkpoint(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")))
+    sets = sets.agg(F.expr("min(doc_id) AS doc_id"), F.expr("count(*) AS copies"), F.expr("first(bands) AS bands"))
+    sets = checkpoint(sets)
 
     (documents, shared_ids), verified = together(
         docs.sparkSession, lambda: _representatives(sketches, sets), lambda: _verified_links(texts, sets, settings)
     )
     links = verified if shared_ids is None else verified.unionByName(shared_ids)
     roots = broadcast_if_small(components(links.where("src != dst")).withColumnRenamed("node", "representative"))
-    grouped = lookup(documents, roots, ["representative"]).withColumn("component_id", F.coalesce("root", "representative"))
+    grouped = lookup(documents, roots, ["representative"])
+    grouped = grouped.withColumn("component_id", F.coalesce("root", "representative"))
     return grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept", "n_rows")
 
 
@@ -95,7 +97,8 @@ def _sketches(texts: DataFrame, settings: Settings) -> DataFrame:
             sizes, shingles = shingle_sets(chunk["text"], settings.shingle_words)
             keys = band_keys(signatures(sizes, shingles, settings.bands * settings.rows), settings.rows)
             fingerprints = [xxhash.xxh3_128_digest(own) for own in np.split(shingles, np.cumsum(sizes)[:-1])]
-            columns = [chunk["doc_id"], sizes, fingerprints, as_lists(np.full(len(chunk), settings.bands), keys.ravel())]
+            bands = as_lists(np.full(len(chunk), settings.bands), keys.ravel())
+            columns = [chunk["doc_id"], sizes, fingerprints, bands]
             yield pa.record_batch(columns, ["doc_id", "n_shingles", "fingerprint", "bands"])
 
     return texts.mapInArrow(sketched, "doc_id BIGINT, n_shingles BIGINT, fingerprint BINARY, bands ARRAY<BIGINT>")
@@ -104,7 +107,8 @@ def _sketches(texts: DataFrame, settings: Settings) -> DataFrame:
 def _representatives(sketches: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Each document with the least id of those with its set; and, if an id has several sets, links among theirs."""
     copied = broadcast_if_small(sets.where("copies > 1").selectExpr("fingerprint", "doc_id AS original"))
-    rows = lookup(sketches.drop("bands"), copied, ["fingerprint"]).withColumn("original", F.coalesce("original", "doc_id"))
+    rows = lookup(sketches.drop("bands"), copied, ["fingerprint"])
+    rows = rows.withColumn("original", F.coalesce("original", "doc_id"))
     documents = rows.groupBy("doc_id").agg(
         F.expr("max(n_shingles) AS n_shingles"),
         F.expr("min(original) AS representative"),
@@ -122,7 +126,8 @@ def _verified_links(texts: DataFrame, sets: DataFrame, settings: Settings) -> Da
     """Links `(src, dst)` that connect all representatives that share a bucket and are similar."""
     members = _neighborhoods(sets)
     layout = members.groupBy("hood").agg(
-        _tile_count(F.lit(True), settings).alias("tiles"), F.expr("max_by(doc_id, struct(centrality, doc_id)) AS anchor")
+        _tile_count(F.lit(True), settings).alias("tiles"),
+        F.expr("max_by(doc_id, struct(centrality, doc_id)) AS anchor"),
     )
     members, found = checkpoint_with(lookup(members, layout, ["hood"]), crowded="count_if(tiles > 1)")
     seats = members.selectExpr(
@@ -145,11 +150,14 @@ def _neighborhoods(sets: DataFrame) -> DataFrame:
     """
     entries = sets.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.expr("min(doc_id) AS least"), F.expr("count(*) AS size"))
-    met = lookup(entries, broadcast_if_small(buckets.where("size > 1")), ["bucket"], "inner").groupBy("doc_id", "n_shingles")
-    met = met.agg(F.expr("min(least) AS home"), F.expr("sum(size) AS centrality"), F.expr("collect_set(bucket) AS buckets"))
+    met = lookup(entries, broadcast_if_small(buckets.where("size > 1")), ["bucket"], "inner")
+    met = met.groupBy("doc_id", "n_shingles").agg(
+        F.expr("min(least) AS home"), F.expr("sum(size) AS centrality"), F.expr("collect_set(bucket) AS buckets")
+    )
     met = checkpoint(met).selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket")
     hoods = met.groupBy("bucket").agg(F.expr("min(home) AS hood"), F.expr("max(home) AS last")).where("hood < last")
-    placed = lookup(met, broadcast_if_small(hoods.drop("last")), ["bucket"]).withColumn("hood", F.coalesce("hood", "home"))
+    placed = lookup(met, broadcast_if_small(hoods.drop("last")), ["bucket"])
+    placed = placed.withColumn("hood", F.coalesce("hood", "home"))
     return placed.groupBy("hood", "doc_id").agg(*(F.max(name).alias(name) for name in ("n_shingles", "centrality")))
 
 
@@ -174,7 +182,8 @@ def _able_to_link(texts: DataFrame, crowd: DataFrame, settings: Settings) -> Dat
     shingles = texts.join(crowd, "doc_id").withColumn("shingle", F.explode(per_text(shingle_lists, "ARRAY<BIGINT>")))
     holders = shingles.groupBy("hood", "shingle").agg(F.expr("min(doc_id) AS doc_id"), F.expr("max(doc_id) AS last"))
     own = holders.where("doc_id = last").groupBy("hood", "doc_id").agg(F.expr("count(*) AS own"))
-    versions = texts.select("doc_id").join(crowd, "doc_id", "left_semi").groupBy("doc_id").agg(F.expr("count(*) AS n_rows"))
+    versions = texts.select("doc_id").join(crowd, "doc_id", "left_semi")
+    versions = versions.groupBy("doc_id").agg(F.expr("count(*) AS n_rows"))
     judged = crowd.join(own, ["hood", "doc_id"], "left").join(versions, "doc_id", "left")
     able = f"n_rows > 1 OR 100 * (n_shingles - coalesce(own, 0)) >= {settings.percent} * n_shingles"
     return checkpoint(judged.where(able).drop("own", "n_rows"))

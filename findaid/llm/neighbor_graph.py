@@ -57,7 +57,8 @@ class NeighborGraph:
         nodes = rows.groupBy("node").agg(F.first("vector").alias("vector")).select("node", _unit().alias("vector"))
         nodes, found = checkpoint_with(nodes, size="count(*)", dimensions="coalesce(max(size(vector)), 1)")
         links = surroundings(neighbor_lists(nodes, found["size"], found["dimensions"], degree, tolerance), degree)
-        linked = nodes.join(links, "node", "left").selectExpr("node", "vector AS unit", "coalesce(links, array()) AS links")
+        linked = nodes.join(links, "node", "left")
+        linked = linked.selectExpr("node", "vector AS unit", "coalesce(links, array()) AS links")
         return cls(rows, checkpoint(linked), found["size"], found["dimensions"], degree)
 
     def search(self, queries: DataFrame, k: int, beam: int = BEAM, sent_bytes: int = SENT_GRAPH_BYTES) -> DataFrame:
@@ -79,7 +80,8 @@ class NeighborGraph:
         found = found.where("vec_id != query_id").join(asked.selectExpr("query_id", "vector AS wanted"), "query_id")
         cosine = _dot("wanted", "vector") / (F.sqrt(_dot("wanted", "wanted")) * F.sqrt(_dot("vector", "vector")))
         scored = found.select("query_id", "vec_id", cosine.alias("score"))
-        return top_k(scored, [F.desc("score"), "vec_id"], k, per=["query_id"]).select("query_id", "rank", "vec_id", "score")
+        nearest = top_k(scored, [F.desc("score"), "vec_id"], k, per=["query_id"])
+        return nearest.select("query_id", "rank", "vec_id", "score")
 
     def _walk_in_tasks(self, asked: DataFrame, beam: int, wanted: int) -> DataFrame:
         graph = kept_by_workers(asked.sparkSession, _Arrays.of(self.nodes.toArrow().sort_by("node"), self.dimensions))
@@ -105,15 +107,18 @@ class NeighborGraph:
         steps, beams = Iterations(asked.sparkSession), None
         seen = asked.selectExpr("query_id", "explode(starts) AS node")
         while True:
-            seen = lookup(seen, self.nodes.select("node", "unit"), ["node"], "inner").join(asked.drop("starts"), "query_id")
+            seen = lookup(seen, self.nodes.select("node", "unit"), ["node"], "inner")
+            seen = seen.join(asked.drop("starts"), "query_id")
             seen = seen.select("query_id", "node", nearness("unit", "aim").alias("nearness"), F.lit(True).alias("new"))
             if beams is not None:
                 seen = seen.union(beams.selectExpr("query_id", "node", "nearness", "false"))
-            beams, found = steps.advance(top_k(seen, [F.desc("nearness"), "node"], beam, ["query_id"]), new="count_if(new)")
+            nearest = top_k(seen, [F.desc("nearness"), "node"], beam, per=["query_id"])
+            beams, found = steps.advance(nearest, new="count_if(new)")
             if not found["new"]:
                 return beams.where(f"rank <= {wanted}").select("query_id", "node")
             seen = lookup(beams.where("new"), self.nodes.select("node", "links"), ["node"], "inner")
-            seen = seen.selectExpr("query_id", "explode(links) AS node").distinct().join(beams, ["query_id", "node"], "left_anti")
+            seen = seen.selectExpr("query_id", "explode(links) AS node").distinct()
+            seen = seen.join(beams, ["query_id", "node"], "left_anti")
 
 
 @dataclass(frozen=True)
@@ -128,7 +133,8 @@ class _Arrays:
     @classmethod
     def of(cls, nodes: pa.Table, dimensions: int) -> Self:
         ids, (lengths, links) = nodes["node"].to_numpy(), flat_lists(nodes["links"])
-        return cls(ids, as_matrix(nodes["unit"], dimensions), offsets_of(lengths), ids.searchsorted(links).astype(np.int32))
+        units = as_matrix(nodes["unit"], dimensions)
+        return cls(ids, units, offsets_of(lengths), ids.searchsorted(links).astype(np.int32))
 
     def walk(self, aim: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
         """The ids in the final beam, nearest first."""

@@ -49,26 +49,30 @@ def neighbor_lists(nodes: DataFrame, size: int, dimensions: int, degree: int, to
     draws, groups = max(1, degree // 2), max(1, size // (2 * degree))
     meetings = codes.selectExpr("node", f"explode(sequence(0, {draws - 1})) AS draw")
     meetings = meetings.selectExpr(f"pmod(xxhash64(node, draw), {groups}) * {draws} + draw AS hub", "node")
-    lists = codes.selectExpr("node", "CAST(array() AS ARRAY<BIGINT>) AS neighbors", "CAST(array() AS ARRAY<FLOAT>) AS cosines")
+    lists = codes.selectExpr("node", "array_repeat(0L, 0) AS neighbors", "array_repeat(0F, 0) AS cosines")
     rounds, distance = Iterations(nodes.sparkSession), np.inf
     for number in count(1):
         members = lists.join(measured(codes), "node").selectExpr("node", "code", f"get(cosines, {degree - 1}) AS worst")
         improved = _improved(lists, lookup(meetings, measured(members), ["node"], "inner"), degree)
-        lists, found = rounds.advance(improved, sum="sum(aggregate(cosines, 0D, (a, b) -> a + 1 - b))", n="sum(size(cosines))")
+        total = "sum(aggregate(cosines, 0D, (total, cosine) -> total + 1 - cosine))"
+        lists, found = rounds.advance(improved, sum=total, n="sum(size(cosines))")
         before, distance = distance, found["sum"] / found["n"] if found["n"] else 0.0
         logger.info("Round %d of NN-descent: mean distance %.4f", number, distance)
         release_shuffles(nodes.sparkSession)
         if distance <= 0 or before - distance < tolerance * distance:
             return lists
-        meetings = surroundings(lists, degree, number).selectExpr("node AS hub", "explode(array_append(links, node)) AS node")
+        around = surroundings(lists, degree, number)
+        meetings = around.selectExpr("node AS hub", "explode(array_append(links, node)) AS node")
 
 
 def surroundings(lists: DataFrame, degree: int, seed: int = 0) -> DataFrame:
     """`(node, links)`: each node's neighbors, and up to `degree` random ones of the nodes whose neighbor it is."""
     edges = lists.selectExpr("node AS source", "explode(neighbors) AS node")
-    sampled = top_k(edges.withColumn("lot", F.hash("source", "node", F.lit(seed))), ["lot", "source"], degree, per=["node"])
+    edges = edges.withColumn("lot", F.hash("source", "node", F.lit(seed)))
+    sampled = top_k(edges, ["lot", "source"], degree, per=["node"])
     reverse = sampled.groupBy("node").agg(F.collect_list("source").alias("sources"))
-    return lists.join(reverse, "node", "left").selectExpr("node", "array_union(neighbors, coalesce(sources, array())) AS links")
+    both = lists.join(reverse, "node", "left")
+    return both.selectExpr("node", "array_union(neighbors, coalesce(sources, array())) AS links")
 
 
 def _improved(lists: DataFrame, meetings: DataFrame, degree: int) -> DataFrame:
@@ -87,7 +91,8 @@ def _improved(lists: DataFrame, meetings: DataFrame, degree: int) -> DataFrame:
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "node"):
             lengths, neighbors = flat_lists(batch["neighbors"])
-            yield _best_lists(np.repeat(batch["node"].to_numpy(), lengths), neighbors, flat_lists(batch["cosines"])[1], degree)
+            nodes = np.repeat(batch["node"].to_numpy(), lengths)
+            yield _best_lists(nodes, neighbors, flat_lists(batch["cosines"])[1], degree)
 
     return _by_key(_by_key(meetings, "hub", proposed).union(lists), "node", merged)
 

@@ -20,7 +20,7 @@ from findaid.operators.relational import broadcast_if_small, with_columns_once
 class Rule:
     """A Java pattern that never matches empty text.
 
-    Its matches are taken leftmost and without overlap. Those whose `group` is shorter than `min_length` are then dropped.
+    Matches are taken leftmost and without overlap. Those whose `group` is shorter than `min_length` are then dropped.
     """
 
     kind: str
@@ -31,7 +31,12 @@ class Rule:
 
 # Values assigned to a secret's name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -78,7 +83,7 @@ def with_secret_spans(
     kinds = F.lit([rule.kind for rule in rules]).cast("ARRAY<STRING>")
     named = F.transform(
         F.sort_array(F.concat(F.expr(_NO_SPANS), *spans)),
-        lambda span: F.struct(kinds[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
+        lambda span: F.struct(kinds[span.rule].alias("kind"), span.start.alias("start"), span.end.alias("end")),
     )
     return with_columns_once(rows, **{found: named}).withColumn(into, F.col(found)).drop(hits, found)
 

@@ -76,12 +76,14 @@ class TokenFiles:
                 offset += len(ids)
 
         order = ["doc_id", F.xxhash64("text")]
-        rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+        rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         blocks = rows.withColumn("shard", F.spark_partition_id()).mapInArrow(packed_blocks, _BLOCKS)
         blocks.write.options(**_FILE_LAYOUT).parquet(f"{folder}/blocks", mode="overwrite")
 
         # One row per file, so the running sum needs no key.
-        sizes = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks").groupBy("shard").agg(F.expr("sum(n_tokens) AS n"))
+        stored = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
+        sizes = stored.groupBy("shard").agg(F.expr("sum(n_tokens) AS n"))
         starts = sizes.selectExpr("shard", "sum(n) OVER (ORDER BY shard) - n AS shard_start", "n AS shard_tokens")
         starts, written = observed(starts, shards="count(*)")
         starts.write.parquet(f"{folder}/shards", mode="overwrite")
@@ -112,7 +114,8 @@ class TokenFiles:
                 sums = [zlib.crc32(document) for document in np.split(ids.astype("<u4"), np.cumsum(lengths)[:-1])]
                 yield pa.record_batch({**places, "n_tokens": lengths, "ids_crc32": sums})
 
-        return self._placed_blocks().mapInArrow(summed, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT")
+        columns = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT"
+        return self._placed_blocks().mapInArrow(summed, columns)
 
     def read_range(self, start: int, stop: int) -> DataFrame:
         """The ids from `start` up to `stop`, as a row `(start, ids)` per block. Other shards are skipped unread."""

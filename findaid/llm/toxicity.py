@@ -66,14 +66,16 @@ class ToxicityModel:
         found = texts.select(sample_key(), "label", per_text(cues.find, EVIDENCE).alias("evidence"))
         found, sizes = checkpoint_with(found, texts="count(*)", labelled="count(label)")
 
-        known = collect_sample(likely_sampled(found.where("label IS NOT NULL"), sizes["labelled"], max_sample), max_sample)
+        known = likely_sampled(found.where("label IS NOT NULL"), sizes["labelled"], max_sample)
+        known = collect_sample(known, max_sample)
         mined = _covering_stems(cues, Evidence.from_arrow(known["evidence"]), known["label"].to_numpy())
         voters = _all_voters(voters, mined)
         label_model = _fit_label_model(found, cues, voters)
         for voter, accuracy in zip(voters, label_model.accuracies, strict=True):
             logger.info("Voter '%s' has an estimated accuracy of %.3f", voter.name, accuracy)
 
-        sample = Evidence.from_arrow(collect_sample(likely_sampled(found, sizes["texts"], max_sample), max_sample)["evidence"])
+        sample = collect_sample(likely_sampled(found, sizes["texts"], max_sample), max_sample)
+        sample = Evidence.from_arrow(sample["evidence"])
         penalties = np.repeat([_STEM_PENALTY, _VOTER_PENALTY], [len(cues.stems), len(voters) + 1])
         posterior = label_model.posterior(cues.votes(sample, voters))
         weights = fit_logistic(_features(cues, voters, sample), posterior, penalties)
@@ -127,7 +129,8 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners = owners_of(words.counts)
         in_toxic = chunk["label"].to_numpy()[owners] == 1
         toxic_codes, toxic_owners = words.codes[in_toxic], owners[in_toxic]
-        toxic, clean = (np.bincount(words.codes[part], minlength=len(words.vocabulary)) for part in (in_toxic, ~in_toxic))
+        toxic = np.bincount(toxic_codes, minlength=len(words.vocabulary))
+        clean = np.bincount(words.codes, minlength=len(words.vocabulary)) - toxic
         yield pa.record_batch({"stem": [_ALL_WORDS], "texts": [0], "toxic": [toxic.sum()], "clean": [clean.sum()]})
         for stems in word_stems(words.vocabulary, STEM_LENGTHS):
             coded = stems.dictionary_encode(null_encoding="encode")
@@ -195,6 +198,7 @@ def _fit_label_model(found: DataFrame, cues: Cues, voters: Sequence[Voter]) -> L
         return pa.array(cues.votes(Evidence.from_arrow(evidence), voters) @ bits)
 
     ballots = found.select(ballot("evidence").alias("votes"), F.coalesce("label", F.lit(UNKNOWN)).alias("label"))
-    tally = ballots.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    tally = ballots.groupBy("votes", "label").count().toArrow()
+    tally = tally.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes, labels, counts = (column.to_numpy() for column in tally.columns)
     return LabelModel.fit(votes[:, None] & bits > 0, counts, labels, np.array([voter.claim for voter in voters]))

@@ -26,7 +26,7 @@ def postings(docs: DataFrame, trigrams: Collection[str] | None = None) -> DataFr
 
 
 def candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
-    """`block`, and a column per query with the bits of the documents that satisfy it. Blocks without any are left out."""
+    """`block`, and per query the bits of the documents that satisfy it. Blocks without any are left out."""
     trigrams = sorted(set().union(*(query.trigrams for query in queries.values())))
     entries = F.map_from_entries(F.collect_list(F.struct("trigram", "docs")))
     blocks = index.where(F.col("trigram").isin(trigrams)).groupBy("block").agg(entries.alias("postings"))
@@ -42,6 +42,7 @@ def _one_of(strings: list[str]) -> str:
     """A pattern for any of some sorted strings of one length. Most positions fail at its first character class."""
     if not strings or not strings[0]:
         return "" if strings else "(?!)"
-    tails = {rf"\x{ord(head):02x}": [string[1:] for string in group] for head, group in groupby(strings, lambda s: s[0])}
+    by_head = groupby(strings, lambda string: rf"\x{ord(string[0]):02x}")
+    tails = {head: [string[1:] for string in group] for head, group in by_head}
     branches = "|".join(head + _one_of(rest) for head, rest in tails.items())
     return f"(?=[{''.join(tails)}])(?:{branches})" if len(tails) > 1 else branches

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from findaid.llm.batches import Words, as_lists, byte_strings, flat_lists, offsets_of, ranges, runs_within, text_runs
+from findaid.llm.batches import Words, as_lists, byte_strings, offsets_of, ranges, runs_within, text_runs
 from findaid.llm.double_array import SEPARATOR, DoubleArray
 from findaid.llm.workers import kept_by_workers, per_text
 

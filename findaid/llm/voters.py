@@ -39,7 +39,7 @@ _STEADYING_WORDS = 100
 
 @dataclass(frozen=True)
 class Voter:
-    """Fires on texts whose hits on its stems and patterns reach `min_hits` and `min_load`, claiming that they are toxic.
+    """Fires on texts whose hits on its stems and patterns reach `min_hits` and `min_load`, and calls them toxic.
 
     With `claim` 0 it fires on the other texts, claiming that they are clean.
     """
