@@ -1,6 +1,6 @@
 """From raw documents to token ids: drop toxic texts and near copies, blank secrets, mix the sources, and encode.
 
-A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that the stage before it kept.
+A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that the last one kept.
 All but the last return the columns that they were given. An empty table passes through every stage.
 """
 
