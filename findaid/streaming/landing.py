@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from findaid.functions.json import MAX_STRING_LENGTH
+from findaid.functions.json import NO_LIMIT
 from findaid.operators.relational import last_per_key, with_columns_once
 from findaid.sources.responses import verdict
 from findaid.sources.store import Change, Store, Table
@@ -26,7 +26,7 @@ def load_landed_files(spark: SparkSession, landing_dir: str, path: str) -> Store
     """
     lines = (
         file_stream(spark, f"{SCHEMAS['responses']}, unreadable_line STRING")
-        .options(columnNameOfCorruptRecord="unreadable_line", maxStringLen=MAX_STRING_LENGTH, timeZone="UTC")
+        .options(columnNameOfCorruptRecord="unreadable_line", maxStringLen=NO_LIMIT, timeZone="UTC")
         .json(landing_dir)
     )
 
