@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from findaid.functions.lists import or_empty
+from findaid.sources import files
 from findaid.sources.workspace import checkpoint_with
 
 # The most that `broadcast_if_small` sends to every executor, measured as JSON text.
@@ -15,6 +16,7 @@ BROADCAST_BYTES = 32 * 2**20
 ROW_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
 
 _RANGE_CHUNK = 10_000
+_SPLIT_BYTES = 128 * 2**20
 _FILTER_WORDS = BROADCAST_BYTES // 16
 
 
@@ -110,9 +112,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly work. Large scans stay as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    """Give every core a share of a few small files, ahead of costly work. Large scans stay as they are."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    small = 0 < len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * _SPLIT_BYTES
+    return rows.repartition(cores) if small else rows
 
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:

@@ -104,7 +104,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
-    got, wanted = (sorted(table.to_pylist(), key=_exact_values) for table in (actual, expected))
+    got, wanted = (sorted(map(_parsed, table.to_pylist()), key=_exact_values) for table in (actual, expected))
     for row, other in zip(got, wanted, strict=False):
         assert all(_same(row[name], other[name]) for name in row), f"{row} != {other}"
     assert len(got) == len(wanted)
@@ -120,6 +120,11 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
+def _parsed(row: dict) -> dict:
+    """The row with the values of its JSON texts, whose spelling is free."""
+    return {name: json.loads(value) if value and name.endswith("_json") else value for name, value in row.items()}
+
+
 def _exact_values(row: dict) -> list[str]:
     exact = (value for value in row.values() if not isinstance(value, float))
     return [repr(value.timestamp() if isinstance(value, datetime) else value) for value in exact]
