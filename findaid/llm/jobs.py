@@ -1,5 +1,6 @@
 """The corpus operators as jobs on a data folder."""
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +20,12 @@ from findaid.llm.toxicity import ToxicityModel
 from findaid.llm.unigram import UnigramModel, encode_and_verify
 from findaid.llm.vectors import finite_vectors
 from findaid.operators.relational import spread
+from findaid.sources import files
+from findaid.sources.tables import table_path
 from findaid.sources.workspace import output_folder
 
+logger = logging.getLogger(__name__)
+
 # Vocabulary files in the folder that the environment variable TOKENIZER_DIR names.
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -64,7 +69,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str, percent: int = Settings
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their target weights, and show how many words the mix takes from each document."""
-    taken = standard_mix(read_corpus_table(spark, data_dir, "documents")).taken()
+    taken = standard_mix(spread(read_corpus_table(spark, data_dir, "documents"))).taken()
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -93,7 +98,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         spelt = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(spelt, ",")
 
-    return with_secret_spans(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return with_secret_spans(_texts(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
@@ -132,6 +137,9 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_labels(spark: SparkSession, data_dir: str, column: str, folds: tuple[int, int]) -> DataFrame:
+    if not files.exists(spark, table_path(data_dir, "labels")):
+        logger.warning("%s has no labels to learn from", data_dir)
+        return spark.range(0).selectExpr("id AS doc_id", "0 AS label")
     labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
     return labels.where(~held_out(*folds))
 

@@ -11,7 +11,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.llm.batches import distinct, flat_lists, offsets_of, ranges
@@ -20,6 +20,8 @@ from findaid.llm.vectors import as_matrix, one_per_id
 from findaid.llm.workers import kept_by_workers
 from findaid.operators.ordering import top_k
 from findaid.operators.relational import lookup
+from findaid.sources import files
+from findaid.sources.exports import write_table
 from findaid.sources.workspace import Iterations, checkpoint, checkpoint_with
 
 DEGREE = 24
@@ -61,6 +63,19 @@ class NeighborGraph:
         linked = linked.selectExpr("node", "vector AS unit", "coalesce(links, array()) AS links")
         return cls(rows, checkpoint(linked), found["size"], found["dimensions"], degree)
 
+    def save(self, folder: str) -> None:
+        """Store the index, for queries in other sessions."""
+        write_table(self.rows, folder, "rows")
+        write_table(self.nodes, folder, "nodes")
+        shape = {"size": self.size, "dimensions": self.dimensions, "degree": self.degree}
+        files.write_json(self.rows.sparkSession, f"{folder}/graph.json", shape)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The index that `save` stored."""
+        tables = (spark.read.parquet(f"{folder}/{name}") for name in ("rows", "nodes"))
+        return cls(*tables, **files.read_json(spark, f"{folder}/graph.json"))
+
     def search(self, queries: DataFrame, k: int, beam: int = BEAM, sent_bytes: int = SENT_GRAPH_BYTES) -> DataFrame:
         """`(query_id, rank, vec_id, score)`: the `k` nearest rows found for each of finite `queries (vec_id, vector)`.
 

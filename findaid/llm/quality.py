@@ -13,13 +13,14 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.llm.batches import Words, as_lists, distinct, ngram_hashes, owners_of, string_hashes, text_chunks
 from findaid.llm.linear import fit_hinge, sigmoid
 from findaid.llm.supervision import collect_sample, labelled_texts, likely_sampled, sample_key
 from findaid.llm.workers import kept_by_workers, per_text
+from findaid.sources import files
 
 # The most labelled rows that the support vector machine is fitted on.
 MAX_SAMPLE = 8_000
@@ -64,6 +65,15 @@ class QualityModel:
             rows.append((features, (ratios[features] * _scales(np.zeros_like(features), features)).astype(np.float32)))
         return cls(ratios * fit_hinge(rows, 2.0 * sample["label"].to_numpy() - 1, _FEATURES, cost))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a JSON file."""
+        files.write_json(spark, path, {"weights": self.weights.tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that `save` stored."""
+        return cls(np.array(files.read_json(spark, path)["weights"]))
+
     def with_scores(self, docs: DataFrame, into: str = "score") -> DataFrame:
         """Add a score from 0 to 1 for the whole `text` as the column `into`, which replaces one of that name.
 

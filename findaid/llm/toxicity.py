@@ -12,7 +12,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.llm.batches import Words, distinct, owners_of, text_chunks
@@ -21,6 +21,7 @@ from findaid.llm.linear import SparseRows, fit_logistic, sigmoid
 from findaid.llm.supervision import collect_sample, labelled_texts, likely_sampled, sample_key
 from findaid.llm.voters import EVIDENCE, VOTERS, Cues, Evidence, Voter, word_stems
 from findaid.llm.workers import per_text
+from findaid.sources import files
 from findaid.sources.workspace import checkpoint_with
 
 logger = logging.getLogger(__name__)
@@ -83,6 +84,20 @@ class ToxicityModel:
             weights[-1] = _DEFAULT_MARGIN
         return cls(cues, voters, label_model, weights)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a JSON file, in which the voters and their estimated accuracies can be read."""
+        label_model = {name: np.asarray(value).tolist() for name, value in vars(self.label_model).items()}
+        parts = {"cues": vars(self.cues), "voters": list(map(vars, self.voters)), "label_model": label_model}
+        files.write_json(spark, path, {**parts, "weights": self.weights.tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that `save` stored."""
+        stored = files.read_json(spark, path)
+        label_model = LabelModel(**{name: np.array(value) for name, value in stored["label_model"].items()})
+        voters = tuple(Voter(**voter) for voter in stored["voters"])
+        return cls(Cues(**stored["cues"]), voters, label_model, np.array(stored["weights"]))
+
     def with_scores(self, docs: DataFrame, into: str = "score") -> DataFrame:
         """Add the probability that the whole `text` is toxic as the column `into`, which replaces one of that name.
 

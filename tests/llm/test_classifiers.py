@@ -75,7 +75,7 @@ def test_held_out_accuracy_on_the_sample(spark, sample_root, job, column):
 
 @pytest.mark.parametrize("job", [case[0] for case in JOBS])
 def test_an_empty_table_has_no_scores(spark, tmp_path, job):
-    assert rows(job(spark, write_corpus(tmp_path, documents=[], labels=[]))) == []
+    assert rows(job(spark, write_corpus(tmp_path, documents=[]))) == []
 
 
 def test_built_in_voters_suffice_without_any_label(spark):
@@ -95,6 +95,14 @@ def test_quality_with_no_class_or_one(spark, labels, side):
     assert [(np.sign(score - 0.5), label) for score, label in rows(scored, "score", "label")] == [(side, "mine")] * 2
 
 
+@pytest.mark.parametrize("kind", [ToxicityModel, QualityModel])
+def test_a_stored_model_gives_the_same_scores(spark, tmp_path, kind):
+    docs = frame(spark, [(1, "you idiot, you grobnak grobnak"), (2, "a quiet line of text"), (3, None)])
+    model = kind.fit(docs, frame(spark, [(1, 1), (2, 0)], LABELS))
+    model.save(spark, f"{tmp_path}/model.json")
+    assert rows(kind.load(spark, f"{tmp_path}/model.json").with_scores(docs)) == rows(model.with_scores(docs))
+
+
 def test_the_label_model_finds_accuracies_and_counts_an_echo_once():
     chance = np.random.default_rng(1)
     truth = chance.random(200_000) < 0.3

@@ -79,8 +79,10 @@ def test_neighbors_reach_the_recall_with_their_true_cosines(cloud):
     assert graph.nodes.selectExpr("max(size(links))").first()[0] <= 2 * graph.degree
 
 
-def test_a_graph_too_large_to_send_gives_the_same_answers_to_new_queries(spark, cloud):
-    units, _, graph = cloud
+def test_a_graph_too_large_to_send_gives_the_same_answers_to_new_queries(spark, cloud, tmp_path):
+    units, _, built = cloud
+    built.save(str(tmp_path))
+    graph = NeighborGraph.load(spark, str(tmp_path))
     aims = np.random.default_rng(5).normal(size=(20, 24))
     queries = finite_vectors(frame(spark, list(enumerate(aims.tolist(), 10_000)), EMBEDDINGS))
     sent = rows(graph.search(queries, 5, beam=32))
