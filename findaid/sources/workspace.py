@@ -21,11 +21,14 @@ _STEPS_FOLDER = "findaid.steps.folder"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in `spark.checkpoint.dir`. A local session may name it in `FINDAID_LOCAL_DIR` instead."""
+    """The folder named in `spark.checkpoint.dir`.
+
+    Only a local session may leave that unset. It then uses `FINDAID_LOCAL_DIR`, or else a folder in its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if not folder and context.master.partition("[")[0] == "local":
-        folder = os.environ.get(LOCAL_FOLDER)
+        folder = os.environ.get(LOCAL_FOLDER) or f"{spark.conf.get('spark.sql.warehouse.dir')}/findaid"
     if not folder:
         raise RuntimeError(f"Set {SETTING} to a folder that all executors can reach.")
     return folder.rstrip("/")

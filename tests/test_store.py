@@ -76,6 +76,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_falls_back_to_the_environment_and_then_to_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/warehouse"})
+    monkeypatch.setenv(workspace.LOCAL_FOLDER, "/scratch/")
+    assert workspace.shared_folder(session) == "/scratch"
+    monkeypatch.delenv(workspace.LOCAL_FOLDER)
+    assert workspace.shared_folder(session) == "file:/warehouse/findaid"
+
+
 def test_a_loop_keeps_only_its_newest_checkpoint(spark):
     steps = workspace.Iterations(spark)
     first, _ = steps.advance(spark.range(3))
