@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.functions.text import one_of
-from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, lookup
+from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, lookup, with_columns_once
 from findaid.search.analyzer import Analyzer
 from findaid.sources.store import Store, Table
 from findaid.sources.workspace import checkpoint, checkpoint_with, observed
@@ -107,15 +107,18 @@ def index_for_now(
 ) -> TextIndex:
     """Index the column `description` for this session, in one pass and without sorting.
 
-    When the queries are known, `only` names their terms; all others count in the lengths but aren't kept.
+    When the queries are known, `only` names their terms; other terms, and documents without any of them, count in
+    the statistics but aren't kept.
     """
-    analyzed = analyzer.with_terms(documents).drop("description")
+    analyzed, corpus = observed(analyzer.with_terms(documents).drop("description"), **_CORPUS_SIZE)
     if only is not None:
-        analyzed = analyzed.withColumn("terms", F.expr(f"filter(terms, entry -> {one_of('entry.term', only)})"))
-    analyzed, corpus = checkpoint_with(analyzed, **_CORPUS_SIZE)
+        wanted = F.expr(f"filter(terms, entry -> {one_of('entry.term', only)})")
+        analyzed = with_columns_once(analyzed, wanted=wanted).where("size(wanted) > 0")
+        analyzed = analyzed.drop("terms").withColumnRenamed("wanted", "terms")
+    analyzed = checkpoint(analyzed)
     postings = postings_of(analyzed, keys)
     terms = checkpoint(term_statistics(postings))
-    return TextIndex(analyzer, keys, analyzed.drop("terms"), postings, terms, **corpus)
+    return TextIndex(analyzer, keys, analyzed.drop("terms"), postings, terms, **corpus.get)
 
 
 def build_index(documents: DataFrame, keys: Sequence[str], analyzer: Analyzer, path: str) -> TextIndex:

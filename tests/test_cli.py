@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from pathlib import Path
 
@@ -24,7 +25,9 @@ def test_options_follow_a_jobs_parameters():
 def test_an_index_is_built_and_then_searched(odd_data, tmp_path, capsys):
     cli.main(["keyword-index-build", odd_data, "--target", str(tmp_path), "--show", "0"])
     cli.main(["search-stored-index", str(tmp_path), "--query", "grips", "--limit", "2"])
-    assert capsys.readouterr().out.count("|description|") == 2
+    results = re.findall(r"^\| +(\d+)\|(.*)", capsys.readouterr().out, re.MULTILINE)
+    assert [rank for rank, _ in results] == ["1", "2"]
+    assert "|description|" in results[0][1] and "grip" in results[0][1].lower()
 
 
 def test_a_result_can_be_saved(spark, odd_data, tmp_path):

@@ -101,6 +101,21 @@ def test_a_search_that_starts_too_narrow_widens_until_it_passes(spark, made_up,
     assert "widening" in caplog.text
 
 
+def test_a_tenfold_corpus_keeps_the_quality_for_about_tenfold_work(spark, tmp_path, monkeypatch):
+    compare, pairs = neighbors._compared, Counter()
+    for size in (400, 4_000):
+
+        def counting(candidates, vectors, size=size):
+            candidates = checkpoint(candidates)
+            pairs[size] += candidates.count()
+            return compare(candidates, vectors)
+
+        monkeypatch.setattr(neighbors, "_compared", counting)
+        data_dir = thinly_spread_subjects(tmp_path / str(size), size)
+        assert_good_neighbors(discovery.related_listings(spark, data_dir), data_dir)
+    assert pairs[4_000] / 4_000 <= 3 * pairs[400] / 400
+
+
 def test_related_terms_share_their_subject(spark, made_up):
     pairs = rows(discovery.related_terms(spark, made_up).where("term NOT LIKE 'z%'"), "term", "related_term")
     assert len({term for term, _ in pairs}) >= 0.9 * 12 * 18
