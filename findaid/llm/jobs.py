@@ -87,6 +87,14 @@ def nearest_neighbors(
     return NeighborGraph.build(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k, beam)
 
 
+def neighbor_recall(
+    spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50, beam: int = BEAM
+) -> DataFrame:
+    """Measure, for each query of `nearest_neighbors`, the share of its true neighbors that the graph search finds."""
+    vectors = finite_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    return NeighborGraph.build(vectors).recall(vectors.where(F.col("vec_id") % query_every == 0), k, beam)
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets in every document, with counts and a digest of those that the base rules find."""
     kinds = [rule.kind for rule in BASE_RULES]

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.llm.batches import distinct, flat_lists, offsets_of, ranges
+from findaid.llm.exact_search import quantized, top_inner_products
 from findaid.llm.nn_descent import neighbor_lists, surroundings
 from findaid.llm.vectors import as_matrix, one_per_id
 from findaid.llm.workers import kept_by_workers
@@ -33,6 +34,8 @@ SENT_GRAPH_BYTES = 48 * 2**20
 
 # The beam is ordered in single precision, so this many times `k` nodes are scored again exactly.
 _RESCORED = 4
+# For the exact search, which takes integers, the components of a unit vector are counted in this many steps.
+_UNIT_STEPS = 2**27
 
 
 @dataclass(frozen=True)
@@ -98,6 +101,19 @@ class NeighborGraph:
         nearest = top_k(scored, [F.desc("score"), "vec_id"], k, per=["query_id"])
         return nearest.select("query_id", "rank", "vec_id", "score")
 
+    def recall(self, queries: DataFrame, k: int, beam: int = BEAM) -> DataFrame:
+        """`(query_id, recall)`: the share of each query's true `k` nearest rows that `search` finds; ties count.
+
+        The truth is an exact search over all rows. With a fixed beam, recall falls slowly as an index grows, so
+        measure it on some queries before relying on one.
+        """
+        sides = (_with_nodes(queries), self.rows)
+        asked, offered = (quantized(side.select("vec_id", _unit().alias("vector")), _UNIT_STEPS) for side in sides)
+        truth = top_inner_products(asked, offered, k).groupBy("query_id")
+        truth = truth.agg(F.expr("count(*) AS wanted"), F.expr(f"min(score) / {_UNIT_STEPS**2} - 1e-6 AS least"))
+        found = truth.join(self.search(queries, k, beam), "query_id", "left").groupBy("query_id")
+        return found.agg(F.expr("count_if(score >= least) / max(wanted) AS recall"))
+
     def _walk_in_tasks(self, asked: DataFrame, beam: int, wanted: int) -> DataFrame:
         graph = kept_by_workers(asked.sparkSession, _Arrays.of(self.nodes.toArrow().sort_by("node"), self.dimensions))
 

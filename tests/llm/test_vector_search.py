@@ -1,4 +1,6 @@
 import math
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -90,6 +92,16 @@ def test_a_graph_too_large_to_send_gives_the_same_answers_to_new_queries(spark,
     assert np.mean([other in np.argsort(units @ aims[query - 10_000])[-5:] for query, _, other, _ in sent]) >= 0.9
 
 
+def test_measured_recall_equals_that_by_brute_force(spark, cloud):
+    units, vectors, graph = cloud
+    thinned = replace(graph, nodes=graph.nodes.selectExpr("node", "unit", "slice(links, 3, 1) AS links"))
+    queries = vectors.where("vec_id >= 3980")
+    found = rows(thinned.search(queries, 5))
+    hits = Counter(query for query, _, other, _ in found if other in np.argsort(units @ units[query])[-6:])
+    assert 0 < hits.total() < 100
+    assert rows(thinned.recall(queries, 5)) == [(query, hits[query] / 5) for query in range(3_980, 4_000)]
+
+
 def test_few_candidates_are_all_returned(spark, tmp_path):
     embeddings = [*[(0, [2.0, 0.0])] * 2, (3, [0.0, 1.0]), (1, [0.0, -4.0]), (2, [-1.0]), (50, [0.0, 0.0]), (4, [])]
     found = jobs.nearest_neighbors(spark, write_corpus(tmp_path, embeddings=embeddings + UNUSABLE))
