@@ -16,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from findaid.llm.batches import places_in_runs
 from findaid.llm.vectors import as_matrix, one_per_id
 from findaid.operators.ordering import ranked, top_k
-from findaid.operators.relational import broadcast_if_small
+from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, broadcast_if_small
 from findaid.sources.workspace import checkpoint, checkpoint_with
 
 # The rows of a shard, and of a block of queries. One of each is in a task at a time.
@@ -73,8 +73,12 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, tile_rows
             "*", f"pmod(xxhash64(query_id), {blocks}) AS block", f"explode(sequence({first}L, {stop - 1}L)) AS shard"
         )
         visits = visits.join(shards, "shard").where(f"floor IS NULL OR norm * longest * {1 + _SLACK}D >= floor")
+        wanted, size = checkpoint_with(visits.select("shard", "block").distinct(), bytes=ROW_BYTES)
+        if not size["bytes"]:
+            break
+        # A shard travels only to the blocks in which some query still needs it.
         offered = items.where(F.col("shard").between(first, stop - 1))
-        offered = offered.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS block")
+        offered = offered.join(broadcast_below_limit(wanted, size["bytes"]), "shard")
         tiles = _by_tile(visits, "query_id", "vector", "floor").cogroup(_by_tile(offered, "vec_id", "vector"))
         found = tiles.applyInArrow(lambda block, shard: searcher.search(block, shard), _FOUND)
         best = checkpoint(top_k(found.union(best.drop("rank")), [F.desc("score"), "vec_id"], k, per=["query_id"]))
@@ -82,7 +86,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, tile_rows
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _by_tile(rows: DataFrame, *columns: str):
+def _by_tile(rows: DataFrame, *columns: str) -> GroupedData:
     return rows.select(F.struct("shard", "block").alias("tile"), *columns).groupBy("tile")
 
 
