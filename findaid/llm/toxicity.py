@@ -55,15 +55,21 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, voters: Sequence[Voter] = VOTERS, max_sample: int = MAX_SAMPLE
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        voters: Sequence[Voter] = VOTERS,
+        max_sample: int = MAX_SAMPLE,
+        vocabulary: int = VOCABULARY,
     ) -> Self:
         """Learn from `docs (doc_id, text)` and `labels (doc_id, label)`, which may cover few of them or none.
 
-        Stem counts cover all labelled documents, and vote counts all documents. Null and contradictory labels are
-        ignored. Without any sign of toxic text, as in an empty table, every score is near 0.
+        Stem counts cover all labelled documents, and vote counts all documents. The classifier has a weight for each
+        voter and for `vocabulary` stems, and is fitted on at most `max_sample` texts. Null and contradictory labels are
+        ignored. Without any sign of toxic text, as in an empty table, scores stay low.
         """
         texts = labelled_texts(docs, labels)
-        cues = Cues.of(voters, _telling_stems(texts.where("label IS NOT NULL")))
+        cues = Cues.of(voters, _telling_stems(texts.where("label IS NOT NULL"), vocabulary))
         found = texts.select(sample_key(), "label", per_text(cues.find, EVIDENCE).alias("evidence"))
         found, sizes = checkpoint_with(found, texts="count(*)", labelled="count(label)")
 
@@ -124,7 +130,7 @@ def _features(cues: Cues, voters: Sequence[Voter], evidence: Evidence) -> Sparse
     )
 
 
-def _telling_stems(labelled: DataFrame) -> list[str]:
+def _telling_stems(labelled: DataFrame, vocabulary: int) -> list[str]:
     """The stems that set the toxic texts apart most, by counts over all labelled texts."""
     partial = labelled.mapInArrow(_stem_counts, "stem STRING, texts BIGINT, toxic BIGINT, clean BIGINT")
     counts = partial.groupBy("stem").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "clean")))
@@ -134,7 +140,7 @@ def _telling_stems(labelled: DataFrame) -> list[str]:
         return []
     ratio = F.col("toxic") / words["toxic"] / ((F.col("clean") + 1) / (words["clean"] + 1))
     telling = counts.where(ratio >= MIN_RATE_RATIO).orderBy(F.desc(F.col("texts") * F.log(ratio)), "stem")
-    return [row.stem for row in telling.take(VOCABULARY)]
+    return [row.stem for row in telling.take(vocabulary)]
 
 
 def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
