@@ -21,7 +21,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     for number in toxic:
         texts[number] += " " + " ".join(chance.choices(["idiot", "grobnak", "grobnik"], k=4))
     texts[1] += " password=made-up-value end"
-    texts |= {300: texts[2], 301: texts[3] + " more", 302: prose(chance, 20_000), **dict(enumerate(AWKWARD_TEXTS, 400))}
+    texts |= {300: texts[2], 301: texts[3] + " more", **dict(enumerate(AWKWARD_TEXTS, 400))}
+    # The three sources are about equally large, so the mix takes only part of the one with the least weight.
+    texts |= {number: prose(chance, 10_000) for number in (302, 303, 304)}
     documents = [(n, text, None, ["a", "b", None][n % 3], len(text or "")) for n, text in texts.items()]
     documents += [documents[4], (None, "no id here", "en", "a", None)]
     docs = with_clashing(frame(spark, documents, SCHEMAS["documents"]), CLASHING)
