@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from findaid.llm.batches import Words, as_lists, distinct, ngram_hashes, owners_of, string_hashes, text_chunks
 from findaid.llm.linear import fit_hinge, sigmoid
-from findaid.llm.supervision import collect_sample, labelled_texts, likely_sampled, sample_key
+from findaid.llm.supervision import Labels, collect_sample, likely_sampled, sample_key
 from findaid.llm.workers import kept_by_workers, per_text
 from findaid.sources import files
 
@@ -48,7 +48,7 @@ class QualityModel:
         The ratios count all labelled documents. Null and contradictory labels are ignored. With labels of one class
         every text leans to that class, and without any every score is 0.5.
         """
-        texts = labelled_texts(docs, labels).where("label IS NOT NULL")
+        texts = Labels.of(labels).texts(docs)
         partial = texts.mapInArrow(_class_counts, "feature BIGINT, bad BIGINT, good BIGINT")
         summed = partial.groupBy("feature").agg(F.sum("bad"), F.sum("good")).toArrow()
         counts = np.zeros((2, _FEATURES))

@@ -1,10 +1,14 @@
 """Labels and bounded samples for the classifiers."""
 
+from dataclasses import dataclass
+from typing import Self
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from findaid.operators.relational import broadcast_if_small
+from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, likely_among
+from findaid.sources.workspace import checkpoint_with
 
 _KEYS = 2**63
 
@@ -14,28 +18,38 @@ def held_out(folds: int, fold: int) -> Column:
     return F.expr(f"crc32(string(doc_id)) % {int(folds)} <=> {int(fold)}")
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`(text, label)` for every row of `docs`, from `labels (doc_id, label)`.
+@dataclass(frozen=True)
+class Labels:
+    """`count` rows `(doc_id, label)`: the documents that are labelled 0 or 1, but not both."""
+
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, labels: DataFrame) -> Self:
+        """From any rows `(doc_id, label)`."""
+        verdicts = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.expr("avg(label) AS label"))
+        agreed = verdicts.where("label IN (0, 1)").selectExpr("bigint(doc_id) AS doc_id", "int(label) AS label")
+        agreed, size = checkpoint_with(agreed, rows="count(*)", bytes=ROW_BYTES)
+        return cls(broadcast_below_limit(agreed, size["bytes"]), size["rows"])
 
-    The label is 0 or 1, and null where a document has no such label or has both.
-    """
-    verdicts = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.expr("avg(label) AS label"))
-    agreed = broadcast_if_small(verdicts.where("label IN (0, 1)").selectExpr("doc_id", "int(label) AS label"))
-    return docs.select("doc_id", "text").join(agreed, "doc_id", "left").drop("doc_id")
+    def texts(self, docs: DataFrame) -> DataFrame:
+        """`(text, label)` for the labelled rows of `docs`. Most others are dropped before any text is shuffled."""
+        texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+        return likely_among(texts, self.rows.select("doc_id"), self.count).join(self.rows, "doc_id").drop("doc_id")
 
 
 def sample_key() -> Column:
-    """A row's place in the order of sampling. It follows from `text` and `label`, so copies have the same."""
-    return F.shiftrightunsigned(F.xxhash64("text", "label"), 1).alias("key")
+    """A row's place in the order of sampling. It follows from `text`, so copies have the same."""
+    return F.shiftrightunsigned(F.xxhash64("text"), 1).alias("key")
 
 
 def likely_sampled(rows: DataFrame, total: int, limit: int) -> DataFrame:
-    """About `limit` of `total` rows by their column `key`, or all if fewer, each key once."""
+    """About `limit` of `total` rows by their column `key`, or all if fewer; each key once per `label`."""
     chosen = rows if total <= limit else rows.where(F.col("key") < _KEYS * limit // total)
-    return chosen.dropDuplicates(["key"])
+    return chosen.dropDuplicates(["key", "label"])
 
 
 def collect_sample(rows: DataFrame, limit: int) -> pa.Table:
     """At most `limit` of the rows from `likely_sampled`, in an order that no partitioning changes."""
-    table = rows.toArrow()
-    return table.take(table["key"].to_numpy().argsort()[:limit])
+    return rows.toArrow().sort_by([("key", "ascending"), ("label", "ascending")])[:limit]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from findaid.llm.batches import Words, distinct, owners_of, text_chunks
 from findaid.llm.label_model import UNKNOWN, LabelModel
 from findaid.llm.linear import SparseRows, fit_logistic, sigmoid
-from findaid.llm.supervision import collect_sample, labelled_texts, likely_sampled, sample_key
+from findaid.llm.supervision import Labels, collect_sample, likely_sampled, sample_key
 from findaid.llm.voters import EVIDENCE, VOTERS, Cues, Evidence, Voter, word_stems
 from findaid.llm.workers import per_text
 from findaid.sources import files
@@ -68,9 +68,10 @@ class ToxicityModel:
         voter and for `vocabulary` stems, and is fitted on at most `max_sample` texts. Null and contradictory labels are
         ignored. Without any sign of toxic text, as in an empty table, scores stay low.
         """
-        texts = labelled_texts(docs, labels)
-        cues = Cues.of(voters, _telling_stems(texts.where("label IS NOT NULL"), vocabulary))
-        found = texts.select(sample_key(), "label", per_text(cues.find, EVIDENCE).alias("evidence"))
+        given = Labels.of(labels)
+        cues = Cues.of(voters, _telling_stems(given.texts(docs), vocabulary))
+        found = docs.select("doc_id", sample_key(), per_text(cues.find, EVIDENCE).alias("evidence"))
+        found = found.join(given.rows, "doc_id", "left").drop("doc_id")
         found, sizes = checkpoint_with(found, texts="count(*)", labelled="count(label)")
 
         known = likely_sampled(found.where("label IS NOT NULL"), sizes["labelled"], max_sample)
