@@ -130,6 +130,8 @@ def _verified_links(texts: DataFrame, sets: DataFrame, settings: Settings) -> Da
         F.expr("max_by(doc_id, struct(centrality, doc_id)) AS anchor"),
     )
     members, found = checkpoint_with(lookup(members, layout, ["hood"]), crowded="count_if(tiles > 1)")
+    # The corpus is joined once, and only its members' texts are read from here on.
+    texts = checkpoint(texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi"))
     seats = members.selectExpr(
         *("hood", "doc_id", "doc_id = anchor AS is_anchor"),
         "explode(IF(doc_id = anchor, sequence(0L, tiles - 1), array(pmod(xxhash64(doc_id), tiles)))) AS tile",
