@@ -5,8 +5,8 @@ So a trigram that every document holds is still spread over all tasks, and posti
 Rows with the same id share a bit, and a null id shares that of 0, which can only add candidates.
 """
 
+import math
 from collections.abc import Collection, Mapping
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from findaid.llm.trigram_query import Query
 BLOCK = "shiftright(coalesce(bigint(doc_id), 0), 6)"
 BIT = "shiftleft(1L, int(coalesce(bigint(doc_id), 0) & 63))"
 
+_BRANCHES = 4
+
 
 def postings(docs: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:
     """Index `docs (doc_id, text)` by the given lower-case ASCII trigrams, or by all of them to serve any later rule."""
@@ -38,11 +40,14 @@ def candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     return answers.where(" OR ".join(f"`{name}` != 0" for name in queries))
 
 
-def _one_of(strings: list[str]) -> str:
-    """A pattern for any of some sorted strings of one length. Most positions fail at its first character class."""
-    if not strings or not strings[0]:
-        return "" if strings else "(?!)"
-    by_head = groupby(strings, lambda string: rf"\x{ord(string[0]):02x}")
-    tails = {head: [string[1:] for string in group] for head, group in by_head}
-    branches = "|".join(head + _one_of(rest) for head, rest in tails.items())
-    return f"(?=[{''.join(tails)}])(?:{branches})" if len(tails) > 1 else branches
+def _one_of(trigrams: list[str]) -> str:
+    """A pattern for any of some sorted trigrams: a tree in which three character classes rule out a whole branch."""
+    if not trigrams:
+        return "(?!)"
+    places = ({rf"\x{ord(letter):02x}" for letter in place} for place in zip(*trigrams, strict=True))
+    classes = "".join(f"[{''.join(sorted(letters))}]" for letters in places)
+    if len(trigrams) == 1:
+        return classes
+    size = math.ceil(len(trigrams) / _BRANCHES)
+    branches = (_one_of(trigrams[start : start + size]) for start in range(0, len(trigrams), size))
+    return f"(?={classes})(?:{'|'.join(branches)})"
