@@ -21,16 +21,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from findaid.llm.batches import as_lists, text_chunks, text_runs
+from findaid.llm.batches import as_lists, owners_of, text_chunks, text_runs
 from findaid.llm.columns import unused_name
 from findaid.llm.set_links import linked_pairs, union_find
 from findaid.llm.superminhash import band_keys, shingle_sets, signatures
-from findaid.llm.workers import per_text
 from findaid.operators.graph import components
 from findaid.operators.relational import broadcast_if_small, lookup
 from findaid.session import together
 from findaid.sources.workspace import checkpoint, checkpoint_with
 
+# Shuffling the hashed shingles of a text costs about as much as sending the text to this many tiles.
+_CHEAP_MEETINGS = 4
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -173,18 +175,27 @@ def _tile_count(counted: Column, settings: Settings) -> Column:
 def _able_to_link(texts: DataFrame, crowd: DataFrame, settings: Settings) -> DataFrame:
     """Leave out members with too many shingles that no other member has, such as those that only share a passage.
 
-    Such shingles are in no intersection, so the rest must make up `percent` of the set.
+    Such shingles are in no intersection, so the rest must make up `percent` of the set. They are counted only where
+    that costs less than the meetings that it can save; the groups are the same either way.
     """
 
-    def shingle_lists(chunk: pa.Array) -> pa.Array:
-        sizes, shingles = shingle_sets(chunk, settings.shingle_words)
-        return as_lists(sizes, shingles.view(np.int64))
-
-    crowd = broadcast_if_small(crowd)
-    shingles = texts.join(crowd, "doc_id").withColumn("shingle", F.explode(per_text(shingle_lists, "ARRAY<BIGINT>")))
-    holders = shingles.groupBy("hood", "shingle").agg(F.expr("min(doc_id) AS doc_id"), F.expr("max(doc_id) AS last"))
+    def holders_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            sizes, shingles = shingle_sets(chunk["text"], settings.shingle_words)
+            owners = {name: chunk[name].take(owners_of(sizes)) for name in ("hood", "doc_id")}
+            held = pa.table({**owners, "shingle": shingles.view(np.int64)}).group_by(["hood", "shingle"], False)
+            yield from held.aggregate([("doc_id", "min"), ("doc_id", "max")]).to_batches()
+
+    crowd = checkpoint(crowd)
+    loose = crowd.groupBy("hood").agg(_tile_count(~F.col("anchored"), settings).alias("loose"))
+    counted = broadcast_if_small(lookup(crowd, loose.where(f"loose > {_CHEAP_MEETINGS}"), ["hood"], "inner"))
+    if counted.isEmpty():
+        return crowd
+    columns = "hood BIGINT, shingle BIGINT, doc_id_min BIGINT, doc_id_max BIGINT"
+    holders = texts.join(counted, "doc_id").mapInArrow(holders_in_chunks, columns).groupBy("hood", "shingle")
+    holders = holders.agg(F.expr("min(doc_id_min) AS doc_id"), F.expr("max(doc_id_max) AS last"))
     own = holders.where("doc_id = last").groupBy("hood", "doc_id").agg(F.expr("count(*) AS own"))
-    versions = texts.select("doc_id").join(crowd, "doc_id", "left_semi")
+    versions = texts.select("doc_id").join(counted, "doc_id", "left_semi")
     versions = versions.groupBy("doc_id").agg(F.expr("count(*) AS n_rows"))
     judged = crowd.join(own, ["hood", "doc_id"], "left").join(versions, "doc_id", "left")
     able = f"n_rows > 1 OR 100 * (n_shingles - coalesce(own, 0)) >= {settings.percent} * n_shingles"
