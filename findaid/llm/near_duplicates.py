@@ -7,7 +7,9 @@ No step lists the pairs of a bucket or of a group:
 3. A neighborhood is cut into tiles of bounded size. A task verifies one tile and returns a spanning forest of it.
 4. The tiles of a large neighborhood all hold its most central document, which links most members at once. Only those
    that it doesn't reach meet the other tiles as well, unless they have too many shingles of their own to link at all.
-5. The forests are merged by star contraction.
+5. If many are left, the neighborhood mixes several families of texts. It is split by its members' rarest shingles,
+   which loses no link, and steps 2 to 4 run once more on the parts.
+6. The forests are merged by star contraction.
 
 Every two documents that share a bucket are thus verified, already connected, or shown to be too different.
 """
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from findaid.llm.batches import as_lists, owners_of, text_chunks, text_runs
 from findaid.llm.columns import unused_name
+from findaid.llm.rare_shingles import rare_shingle_buckets
 from findaid.llm.set_links import linked_pairs, union_find
 from findaid.llm.superminhash import band_keys, shingle_sets, signatures
 from findaid.operators.graph import components
@@ -30,8 +33,8 @@ from findaid.operators.relational import broadcast_if_small, lookup
 from findaid.session import together
 from findaid.sources.workspace import checkpoint, checkpoint_with
 
-# Shuffling the hashed shingles of a text costs about as much as sending the text to this many tiles.
-_CHEAP_MEETINGS = 4
+# Counting the shingles of a text, and ranking them by rarity, cost about as much as sending it to this many tiles.
+_COUNTING_COST, _RANKING_COST = 4, 16
 
 
 @dataclass(frozen=True)
@@ -126,33 +129,50 @@ def _representatives(sketches: DataFrame, sets: DataFrame) -> tuple[DataFrame, D
 
 def _verified_links(texts: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
     """Links `(src, dst)` that connect all representatives that share a bucket and are similar."""
-    members = _neighborhoods(sets)
+    members, crowded = _tiled(sets.select("doc_id", "n_shingles", F.explode("bands").alias("bucket")), settings)
+    # The corpus is joined once, and only its members' texts are read from here on.
+    texts = checkpoint(texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi"))
+    return _forests(texts, members, crowded, settings, may_split=True).select("src", "dst")
+
+
+def _tiled(entries: DataFrame, settings: Settings) -> tuple[DataFrame, bool]:
+    """`_neighborhoods` with the `anchor` and the number of `tiles` of each, and whether any has several tiles."""
+    members = _neighborhoods(entries)
     layout = members.groupBy("hood").agg(
         _tile_count(F.lit(True), settings).alias("tiles"),
         F.expr("max_by(doc_id, struct(centrality, doc_id)) AS anchor"),
     )
     members, found = checkpoint_with(lookup(members, layout, ["hood"]), crowded="count_if(tiles > 1)")
-    # The corpus is joined once, and only its members' texts are read from here on.
-    texts = checkpoint(texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi"))
+    return members, found["crowded"] > 0
+
+
+def _forests(texts: DataFrame, members: DataFrame, crowded: bool, settings: Settings, may_split: bool) -> DataFrame:
+    """Verified links that connect every two similar `members` of a neighborhood."""
     seats = members.selectExpr(
         *("hood", "doc_id", "doc_id = anchor AS is_anchor"),
         "explode(IF(doc_id = anchor, sequence(0L, tiles - 1), array(pmod(xxhash64(doc_id), tiles)))) AS tile",
     )
     forests = _verify_tiles(texts, seats, settings)
-    if found["crowded"]:
-        reached = forests.where("anchored").selectExpr("hood", "src AS doc_id", "anchored").distinct()
-        crowd = lookup(members.where("tiles > 1"), reached, ["hood", "doc_id"]).fillna(False, ["anchored"])
-        crowd = _able_to_link(texts, crowd.select("hood", "doc_id", "n_shingles", "anchored"), settings)
-        forests = forests.union(_verify_tiles(texts, _crossing_seats(crowd, settings), settings))
-    return forests.select("src", "dst")
+    if not crowded:
+        return forests
+
+    reached = forests.where("anchored").selectExpr("hood", "src AS doc_id", "anchored").distinct()
+    crowd = lookup(members.where("tiles > 1"), reached, ["hood", "doc_id"]).fillna(False, ["anchored"])
+    crowd = checkpoint(crowd.select("hood", "doc_id", "n_shingles", "anchored"))
+    if not (counted := _costlier_than(_COUNTING_COST, crowd, settings)).isEmpty():
+        crowd = _able_to_link(texts, crowd, counted, settings)
+        if may_split and not (mixed := _costlier_than(_RANKING_COST, crowd, settings)).isEmpty():
+            entries = rare_shingle_buckets(texts.join(mixed, "doc_id"), settings.shingle_words, settings.percent)
+            forests = forests.union(_forests(texts, *_tiled(checkpoint(entries), settings), settings, may_split=False))
+            crowd = crowd.join(mixed, ["hood", "doc_id"], "left_anti")
+    return forests.union(_verify_tiles(texts, _crossing_seats(crowd, settings), settings))
 
 
-def _neighborhoods(sets: DataFrame) -> DataFrame:
-    """`(hood, doc_id, n_shingles, centrality)`, such that all members of any bucket share a neighborhood.
+def _neighborhoods(entries: DataFrame) -> DataFrame:
+    """`(hood, doc_id, n_shingles, centrality)`, such that all `entries` of any `bucket` share a neighborhood.
 
     A bucket belongs to the least id within two steps. Stopping there keeps chains of chance meetings from merging.
     """
-    entries = sets.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.expr("min(doc_id) AS least"), F.expr("count(*) AS size"))
     met = lookup(entries, broadcast_if_small(buckets.where("size > 1")), ["bucket"], "inner")
     met = met.groupBy("doc_id", "n_shingles").agg(
@@ -172,11 +192,17 @@ def _tile_count(counted: Column, settings: Settings) -> Column:
     return F.ceil(F.greatest(by_documents, by_shingles))
 
 
-def _able_to_link(texts: DataFrame, crowd: DataFrame, settings: Settings) -> DataFrame:
+def _costlier_than(tiles: int, crowd: DataFrame, settings: Settings) -> DataFrame:
+    """All members of the neighborhoods in which those that the anchor didn't reach fill more than so many `tiles`."""
+    loose = crowd.groupBy("hood").agg(_tile_count(~F.col("anchored"), settings).alias("loose"))
+    return broadcast_if_small(lookup(crowd, loose.where(f"loose > {tiles}"), ["hood"], "inner"))
+
+
+def _able_to_link(texts: DataFrame, crowd: DataFrame, counted: DataFrame, settings: Settings) -> DataFrame:
     """Leave out members with too many shingles that no other member has, such as those that only share a passage.
 
-    Such shingles are in no intersection, so the rest must make up `percent` of the set. They are counted only where
-    that costs less than the meetings that it can save; the groups are the same either way.
+    Such shingles are in no intersection, so the rest must make up `percent` of the set. They are sought only in the
+    `counted` members, where that costs less than the meetings it can save; the groups are the same either way.
     """
 
     def holders_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,11 +212,6 @@ def _able_to_link(texts: DataFrame, crowd: DataFrame, settings: Settings) -> Dat
             held = pa.table({**owners, "shingle": shingles.view(np.int64)}).group_by(["hood", "shingle"], False)
             yield from held.aggregate([("doc_id", "min"), ("doc_id", "max")]).to_batches()
 
-    crowd = checkpoint(crowd)
-    loose = crowd.groupBy("hood").agg(_tile_count(~F.col("anchored"), settings).alias("loose"))
-    counted = broadcast_if_small(lookup(crowd, loose.where(f"loose > {_CHEAP_MEETINGS}"), ["hood"], "inner"))
-    if counted.isEmpty():
-        return crowd
     columns = "hood BIGINT, shingle BIGINT, doc_id_min BIGINT, doc_id_max BIGINT"
     holders = texts.join(counted, "doc_id").mapInArrow(holders_in_chunks, columns).groupBy("hood", "shingle")
     holders = holders.agg(F.expr("min(doc_id_min) AS doc_id"), F.expr("max(doc_id_max) AS last"))
