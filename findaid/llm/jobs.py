@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from findaid.llm import exact_search, mixing
 from findaid.llm.main_text import with_main_text
 from findaid.llm.near_duplicates import Settings, near_duplicate_groups
-from findaid.llm.neighbor_graph import BEAM, NeighborGraph
+from findaid.llm.neighbor_graph import TARGET_RECALL, NeighborGraph
 from findaid.llm.quality import QualityModel
 from findaid.llm.secret_scan import BASE_RULES, with_secret_spans
 from findaid.llm.supervision import held_out
@@ -80,19 +80,22 @@ def highest_inner_products(spark: SparkSession, data_dir: str, k: int = 5, query
 
 
 def nearest_neighbors(
-    spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50, beam: int = BEAM
+    spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50, recall: float = TARGET_RECALL
 ) -> DataFrame:
-    """Find approximate nearest neighbors, by cosine, of the vectors whose id `query_every` divides."""
-    vectors = finite_vectors(read_corpus_table(spark, data_dir, "embeddings"))
-    return NeighborGraph.build(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k, beam)
+    """Find approximate nearest neighbors, by cosine, of the vectors whose id `query_every` divides.
+
+    The search is widened until it reaches `recall` against brute force on a sample of those queries.
+    """
+    graph, queries = _graph_and_queries(spark, data_dir, query_every)
+    return graph.search(queries, k, graph.sufficient_beam(queries, k, recall))
 
 
 def neighbor_recall(
-    spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50, beam: int = BEAM
+    spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50, recall: float = TARGET_RECALL
 ) -> DataFrame:
     """Measure, for each query of `nearest_neighbors`, the share of its true neighbors that the graph search finds."""
-    vectors = finite_vectors(read_corpus_table(spark, data_dir, "embeddings"))
-    return NeighborGraph.build(vectors).recall(vectors.where(F.col("vec_id") % query_every == 0), k, beam)
+    graph, queries = _graph_and_queries(spark, data_dir, query_every)
+    return graph.recall(queries, k, graph.sufficient_beam(queries, k, recall))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +147,11 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def _graph_and_queries(spark: SparkSession, data_dir: str, query_every: int) -> tuple[NeighborGraph, DataFrame]:
+    vectors = finite_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    return NeighborGraph.build(vectors), vectors.where(F.col("vec_id") % query_every == 0)
+
+
 def _training_labels(spark: SparkSession, data_dir: str, column: str, folds: tuple[int, int]) -> DataFrame:
     if not files.exists(spark, table_path(data_dir, "labels")):
         logger.warning("%s has no labels to learn from", data_dir)

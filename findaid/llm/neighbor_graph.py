@@ -3,14 +3,19 @@
 A query keeps a beam of the nearest nodes that it has seen. Each step follows the links of all nodes that are new in
 the beam, and the search ends when none is. A graph of a measured, small size is sent to the queries. A larger one stays
 a table, and each step is a join. Both take the same steps.
+
+With a fixed beam, recall falls as an index grows. So the beam can be sized on a few queries against brute force.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +30,14 @@ from findaid.sources import files
 from findaid.sources.exports import write_table
 from findaid.sources.workspace import Iterations, checkpoint, checkpoint_with
 
+logger = logging.getLogger(__name__)
+
 DEGREE = 24
 TOLERANCE = 0.02
 BEAM = 384
 ENTRY_POINTS = 64
+# The beam is sized to reach this recall on at most this many queries.
+TARGET_RECALL, AUDITED_QUERIES = 0.95, 200
 # The largest graph, with its vectors, that is sent to the queries.
 SENT_GRAPH_BYTES = 48 * 2**20
 
@@ -36,6 +45,9 @@ SENT_GRAPH_BYTES = 48 * 2**20
 _RESCORED = 4
 # For the exact search, which takes integers, the components of a unit vector are counted in this many steps.
 _UNIT_STEPS = 2**27
+# Cosines that are this close tie.
+_TIE = 1e-6
+_REACHED = "query_id BIGINT, node BIGINT, nearness FLOAT"
 
 
 @dataclass(frozen=True)
@@ -85,14 +97,8 @@ class NeighborGraph:
         `score` is the cosine of the original vectors in double precision, and ties go to the smaller id. A query never
         finds its own id, and a zero query finds nothing. A wider `beam` finds more of the true neighbors.
         """
-        asked = _with_nodes(queries).select(F.col("vec_id").alias("query_id"), "vector", _unit().alias("aim"), "node")
-        entries = [row.node for row in self.nodes.select("node").orderBy("node").take(ENTRY_POINTS)]
-        # A query whose vector is in the graph starts there too.
-        starts = F.array_union(F.lit(entries).cast("ARRAY<BIGINT>"), F.array("node"))
-        asked = checkpoint(asked.withColumn("starts", starts).drop("node"))
-        fits = self.size * (4 * self.dimensions + 16 * self.degree + 16) <= sent_bytes
-        walk = self._walk_in_tasks if fits else self._walk_by_joins
-        reached = walk(asked.drop("vector"), max(beam, _RESCORED * k + 1), _RESCORED * k + 1)
+        asked = checkpoint(self._asked(queries))
+        reached = self._walk(asked, beam, _RESCORED * k + 1, sent_bytes)
 
         found = lookup(reached, top_k(self.rows, ["vec_id"], k + 1, per=["node"]).drop("rank"), ["node"], "inner")
         found = found.where("vec_id != query_id").join(asked.selectExpr("query_id", "vector AS wanted"), "query_id")
@@ -101,32 +107,97 @@ class NeighborGraph:
         nearest = top_k(scored, [F.desc("score"), "vec_id"], k, per=["query_id"])
         return nearest.select("query_id", "rank", "vec_id", "score")
 
+    def sufficient_beam(self, queries: DataFrame, k: int, target: float = TARGET_RECALL, beam: int = BEAM) -> int:
+        """`beam`, doubled until the search finds the share `target` of the `k` nearest other nodes; ties count.
+
+        That is measured against brute force for `AUDITED_QUERIES` of the queries, chosen by hash, in one pass over the
+        index. If doubling gains nothing, the graph lacks links, and a warning gives the recall that was reached.
+        """
+        audited = checkpoint(self._asked(queries).orderBy(F.xxhash64("query_id")).limit(AUDITED_QUERIES))
+
+        def nearest_others(reached: DataFrame) -> DataFrame:
+            others = reached.join(audited, ["query_id", "node"], "left_anti")
+            return top_k(others, [F.desc("nearness"), "node"], k, per=["query_id"])
+
+        truth = nearest_others(self._scan(audited, k + 1)).groupBy("query_id")
+        truth = truth.agg(F.expr("count(*) AS wanted"), F.expr(f"min(nearness) - {_TIE} AS least"))
+        truth, total = checkpoint_with(truth, wanted="sum(wanted)")
+        before = -1.0
+        while total["wanted"]:
+            found = nearest_others(self._walk(audited, beam, k + 1)).join(truth, "query_id")
+            recall = found.where("nearness >= least").count() / total["wanted"]
+            logger.info("A beam of %d has a recall of %.3f", beam, recall)
+            if recall >= target:
+                break
+            if recall <= before:
+                logger.warning("Recall stays at %.3f, below %.3f; the graph needs a higher degree", before, target)
+                return beam // 2
+            before, beam = recall, 2 * max(beam, k + 1)
+        return beam
+
     def recall(self, queries: DataFrame, k: int, beam: int = BEAM) -> DataFrame:
         """`(query_id, recall)`: the share of each query's true `k` nearest rows that `search` finds; ties count.
 
-        The truth is an exact search over all rows. With a fixed beam, recall falls slowly as an index grows, so
-        measure it on some queries before relying on one.
+        The truth is an exact search over all rows, for any number of queries.
         """
         sides = (_with_nodes(queries), self.rows)
         asked, offered = (quantized(side.select("vec_id", _unit().alias("vector")), _UNIT_STEPS) for side in sides)
         truth = top_inner_products(asked, offered, k).groupBy("query_id")
-        truth = truth.agg(F.expr("count(*) AS wanted"), F.expr(f"min(score) / {_UNIT_STEPS**2} - 1e-6 AS least"))
+        truth = truth.agg(F.expr("count(*) AS wanted"), F.expr(f"min(score) / {_UNIT_STEPS**2} - {_TIE} AS least"))
         found = truth.join(self.search(queries, k, beam), "query_id", "left").groupBy("query_id")
         return found.agg(F.expr("count_if(score >= least) / max(wanted) AS recall"))
 
+    def _asked(self, queries: DataFrame) -> DataFrame:
+        """`(query_id, vector, aim, node, starts)`. A query whose vector is in the graph starts at its own node too."""
+        asked = _with_nodes(queries).select(F.col("vec_id").alias("query_id"), "vector", _unit().alias("aim"), "node")
+        return asked.withColumn("starts", F.array_union(F.lit(self._entries).cast("ARRAY<BIGINT>"), F.array("node")))
+
+    @cached_property
+    def _entries(self) -> list[int]:
+        return [row.node for row in self.nodes.select("node").orderBy("node").take(ENTRY_POINTS)]
+
+    @cached_property
+    def _sent(self) -> Broadcast:
+        arrays = _Arrays.of(self.nodes.toArrow().sort_by("node"), self.dimensions)
+        return kept_by_workers(self.nodes.sparkSession, arrays)
+
+    def _scan(self, audited: DataFrame, wanted: int) -> DataFrame:
+        """For a bounded number of queries, the `wanted` nearest of each batch of nodes, by brute force."""
+        asked = audited.select("query_id", "aim").toArrow()
+        query_ids, aims = asked["query_id"].to_numpy(), as_matrix(asked["aim"], self.dimensions)
+
+        def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                nearness, kept = aims @ as_matrix(batch["unit"], aims.shape[1]).T, min(wanted, len(batch))
+                nearest = np.argpartition(nearness, -kept, axis=1)[:, -kept:]
+                columns = {
+                    "query_id": np.repeat(query_ids, kept),
+                    "node": batch["node"].take(nearest.ravel()),
+                    "nearness": np.take_along_axis(nearness, nearest, axis=1).ravel(),
+                }
+                yield pa.record_batch(columns)
+
+        return self.nodes.select("node", "unit").mapInArrow(scanned, _REACHED)
+
+    def _walk(self, asked: DataFrame, beam: int, wanted: int, sent_bytes: int = SENT_GRAPH_BYTES) -> DataFrame:
+        """`(query_id, node, nearness)`: the `wanted` nearest nodes that each query reaches."""
+        fits = self.size * (4 * self.dimensions + 16 * self.degree + 16) <= sent_bytes
+        walk = self._walk_in_tasks if fits else self._walk_by_joins
+        return walk(asked.select("query_id", "aim", "starts"), max(beam, wanted), wanted)
+
     def _walk_in_tasks(self, asked: DataFrame, beam: int, wanted: int) -> DataFrame:
-        graph = kept_by_workers(asked.sparkSession, _Arrays.of(self.nodes.toArrow().sort_by("node"), self.dimensions))
+        graph = self._sent
 
         def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in filter(len, batches):
                 aims = as_matrix(batch["aim"], graph.value.units.shape[1])
                 starts = batch["starts"].to_numpy(zero_copy_only=False)
-                found = [graph.value.walk(aim, own, beam)[:wanted] for aim, own in zip(aims, starts, strict=True)]
-                query_ids = np.repeat(batch["query_id"].to_numpy(), [len(nodes) for nodes in found])
-                yield pa.record_batch({"query_id": query_ids, "node": np.concatenate(found)})
+                found = [graph.value.walk(aim, own, beam, wanted) for aim, own in zip(aims, starts, strict=True)]
+                query_ids = np.repeat(batch["query_id"].to_numpy(), [len(nodes) for nodes, _ in found])
+                nodes, nearness = map(np.concatenate, zip(*found, strict=True))
+                yield pa.record_batch({"query_id": query_ids, "node": nodes, "nearness": nearness})
 
-        tasks = asked.sparkSession.sparkContext.defaultParallelism
-        return asked.repartition(tasks).mapInArrow(walked, "query_id BIGINT, node BIGINT")
+        return asked.repartition(asked.sparkSession.sparkContext.defaultParallelism).mapInArrow(walked, _REACHED)
 
     def _walk_by_joins(self, asked: DataFrame, beam: int, wanted: int) -> DataFrame:
         dimensions = self.dimensions
@@ -146,7 +217,7 @@ class NeighborGraph:
             nearest = top_k(seen, [F.desc("nearness"), "node"], beam, per=["query_id"])
             beams, found = steps.advance(nearest, new="count_if(new)")
             if not found["new"]:
-                return beams.where(f"rank <= {wanted}").select("query_id", "node")
+                return beams.where(f"rank <= {wanted}").select("query_id", "node", "nearness")
             seen = lookup(beams.where("new"), self.nodes.select("node", "links"), ["node"], "inner")
             seen = seen.selectExpr("query_id", "explode(links) AS node").distinct()
             seen = seen.join(beams, ["query_id", "node"], "left_anti")
@@ -167,8 +238,8 @@ class _Arrays:
         units = as_matrix(nodes["unit"], dimensions)
         return cls(ids, units, offsets_of(lengths), ids.searchsorted(links).astype(np.int32))
 
-    def walk(self, aim: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-        """The ids in the final beam, nearest first."""
+    def walk(self, aim: np.ndarray, starts: np.ndarray, width: int, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and the cosines of the `wanted` nearest nodes in the final beam."""
         places = self.ids.searchsorted(starts)
         seen = places[places < self.ids.searchsorted(starts, "right")]
         visited = np.zeros(len(self.ids), bool)
@@ -182,7 +253,7 @@ class _Arrays:
             new = beam[order >= known]
             seen = self.links[ranges(self.offsets[new], self.offsets[new + 1] - self.offsets[new])]
             seen = distinct(seen[~visited[seen]])
-        return self.ids[beam]
+        return self.ids[beam[:wanted]], nearness[:wanted]
 
 
 def _with_nodes(vectors: DataFrame) -> DataFrame:

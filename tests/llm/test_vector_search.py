@@ -102,6 +102,27 @@ def test_measured_recall_equals_that_by_brute_force(spark, cloud):
     assert rows(thinned.recall(queries, 5)) == [(query, hits[query] / 5) for query in range(3_980, 4_000)]
 
 
+def test_a_narrow_beam_is_widened_until_it_reaches_the_recall(spark, cloud):
+    units, _, graph = cloud
+    aims = np.random.default_rng(6).normal(size=(400, 24))
+    queries = finite_vectors(frame(spark, list(enumerate(aims.tolist(), 10_000)), EMBEDDINGS))
+    sparse = replace(graph, nodes=graph.nodes.selectExpr("node", "unit", "slice(links, 1, 12) AS links"))
+    fifth = np.sort(aims @ units.T)[:, -5] / np.linalg.norm(aims, axis=1)
+
+    def recall(beam):
+        found = rows(sparse.search(queries, 5, beam))
+        return np.mean([score >= fifth[query - 10_000] - 1e-6 for query, _, _, score in found])
+
+    assert recall(8) < 0.9 <= recall(sparse.sufficient_beam(queries, 5, beam=8))
+
+
+def test_a_graph_without_links_stops_the_widening_with_a_warning(cloud, caplog):
+    _, vectors, graph = cloud
+    unlinked = replace(graph, nodes=graph.nodes.selectExpr("node", "unit", "slice(links, 1, 0) AS links"))
+    assert unlinked.sufficient_beam(vectors, 5, beam=32) == 32
+    assert "Recall stays at" in caplog.text
+
+
 def test_few_candidates_are_all_returned(spark, tmp_path):
     embeddings = [*[(0, [2.0, 0.0])] * 2, (3, [0.0, 1.0]), (1, [0.0, -4.0]), (2, [-1.0]), (50, [0.0, 0.0]), (4, [])]
     found = jobs.nearest_neighbors(spark, write_corpus(tmp_path, embeddings=embeddings + UNUSABLE))
