@@ -18,6 +18,9 @@ UNSEEN = frozenset(
     "script style title noscript template svg iframe object canvas audio video select textarea button".split()
 )
 LINE_BREAKS = frozenset({"br", "hr"})
+# Elements within a block, which are left out if they are hidden or have one of these words in their names.
+INLINE = frozenset("span a ins small label b i em strong sup sub".split())
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement".split())
 
 # For elements whose end tag may be left out: the open ones that a start tag ends, and where the search stops.
 _ENDED_BY = {
@@ -89,13 +92,15 @@ class _BlockReader(HTMLParser):
         self._parts: list[str] = []
         self._linked = 0
         self._in_link = False
-        self._unseen_tag, self._unseen_depth = "", 0
+        # The unseen element that is being skipped, if any, and the tags that are open from there on.
+        self._unseen_tag = ""
+        self._unseen_tags: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unseen_depth:
-            self._unseen_depth += tag == self._unseen_tag
-        elif tag in UNSEEN or (tag == "span" and _is_hidden(dict(attrs))):
-            self._unseen_tag, self._unseen_depth = tag, 1
+        if self._unseen_tag:
+            self._unseen_tags[tag] += 1
+        elif tag in UNSEEN or (tag in INLINE and attrs and _is_inset(dict(attrs))):
+            self._unseen_tag, self._unseen_tags = tag, Counter([tag])
         elif tag in PROSE or tag in LAYOUT:
             self.end_block()
             self._end_implied_by(tag)
@@ -107,8 +112,8 @@ class _BlockReader(HTMLParser):
             self._in_link = address is not None and not (address.startswith("#") and self._open.tag in HEADINGS)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen_depth:
-            self._unseen_depth -= tag == self._unseen_tag
+        if self._unseen_tag:
+            self._end_unseen(tag)
         elif tag in HEADINGS and self._open.tag in HEADINGS:
             self._leave(self._open.tag)
         elif self._open_tags[tag]:
@@ -117,7 +122,7 @@ class _BlockReader(HTMLParser):
             self._in_link = False
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen_depth:
+        if not self._unseen_tag:
             self._parts.append(data)
             self._linked += len(data.strip()) * self._in_link
         elif self._unseen_tag == "title":
@@ -128,14 +133,23 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(self._open, text, min(1.0, self._linked / len(text))))
         self._parts, self._linked = [], 0
 
+    def _end_unseen(self, tag: str) -> None:
+        """An unseen element ends with its own end tag or, if that is missing, with a block around it."""
+        if self._unseen_tags[tag]:
+            self._unseen_tags[tag] -= 1
+            if not self._unseen_tags[self._unseen_tag]:
+                self._unseen_tag = ""
+        elif self._open_tags[tag]:
+            self._unseen_tag = ""
+            self._leave(tag)
+
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
         label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
         label = _NUMBERS.sub("", label) + " hidden" * _is_hidden(attributes)
         placed = tag in ("tr", "td") or (tag in LAYOUT and not self._open.parent and not label.strip())
         step = tag, label, placed and min(self._open.children_so_far, _PLACES)
         if step not in self._open.children:
-            names = frozenset(word.lower() for word in _NAME_WORDS.findall(label))
-            self.paths.append(TagPath(self._open, tag, names))
+            self.paths.append(TagPath(self._open, tag, _names_in(label)))
             self._open.children[step] = self.paths[-1]
         self._open.children_so_far += 1
         self._open = self._open.children[step]
@@ -163,6 +177,14 @@ class _BlockReader(HTMLParser):
                 self._leave(path.tag)
 
 
+def _names_in(label: str) -> frozenset[str]:
+    return frozenset(word.lower() for word in _NAME_WORDS.findall(label))
+
+
+def _is_inset(attributes: dict[str, str | None]) -> bool:
+    return _is_hidden(attributes) or bool(ADVERT_NAMES & _names_in(attributes.get("class") or ""))
+
+
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     return hidden or bool(_HIDING_STYLE.search(attributes.get("style") or ""))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from findaid.llm.html_blocks import HEADINGS, PROSE, Block, Page, TagPath, read_page
+from findaid.llm.html_blocks import ADVERT_NAMES, HEADINGS, PROSE, Block, Page, TagPath, read_page
 from findaid.llm.workers import per_text
 
 # A path is content if its score reaches this share of the best one.
@@ -27,11 +27,10 @@ MAX_LINKED_SHARE = 0.6
 
 # Tags, and words in class names, ids and roles, by which pages mark what surrounds an article.
 SURROUNDING_TAGS = frozenset("nav aside footer form dialog menu".split())
-SURROUNDING_NAMES = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment commentlist comments complementary
-    consent contentinfo cookie cookies copyright foot footer hidden login masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share side sidebar signup social sponsor sponsored
-    subscribe topbar widget""".split()
+SURROUNDING_NAMES = ADVERT_NAMES | frozenset(
+    """banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
+    copyright foot footer hidden login masthead menu modal nav navbar navigation newsletter notice pagination popup
+    promo related replies reply share side sidebar signup social sponsor sponsored subscribe topbar widget""".split()
 )
 # Words by which a name describes the whole page instead, as in `has-sidebar`.
 PAGE_NAMES = frozenset("has with no layout".split())

@@ -62,6 +62,17 @@ def test_references_white_space_and_broken_markup():
     assert main_text(page) == "A &amp; B <i>é😀, unbroken link.\nNext."
 
 
+def test_adverts_and_hidden_parts_within_a_block_are_left_out():
+    page = """<article><p>Up <span class="inline-ad">Buy <span>now</span>!</span>the<i aria-hidden="true">*</i> hill.
+        <pre><span class="comment"># to do</span></pre></article>"""
+    assert main_text(page) == "Up the hill.\n# to do"
+
+
+@pytest.mark.parametrize("unclosed", ["<span hidden>no", "<button><div>no</div>no", "<svg><g>no"])
+def test_an_unseen_element_without_an_end_tag_ends_with_its_block(unclosed):
+    assert main_text(f"<article><div><p>{FIRST}{unclosed}</p><p>{SECOND}</div></article>") == f"{FIRST}\n{SECOND}"
+
+
 def test_long_and_deep_pages_are_read_whole():
     assert main_text(f"<p>{FIRST}" * 20_000) == "\n".join([FIRST] * 20_000)
     assert main_text("<div>" * 5_000 + FIRST) == FIRST
