@@ -1,8 +1,8 @@
 """Buckets by rare shingles, which split a large group of candidates without losing a link.
 
-This is prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Two similar
-sets overlap so much that the rarest shingle they share is among the rarest of each. A passage that a whole group
-shares comes last in that order, so it no longer holds together texts that are otherwise different.
+This is prefix and positional filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+Two similar sets overlap so much that the rarest shingle they share is among the rarest of each. A passage that a whole
+group shares comes last in that order, so it no longer holds together texts that are otherwise different.
 """
 
 from collections.abc import Iterator
@@ -41,16 +41,16 @@ def rare_shingle_buckets(members: DataFrame, shingle_words: int, percent: int) -
         F.expr("sort_array(collect_set(struct(holders, bucket))).bucket AS rarest_first")
     )
 
-    # A set overlaps a similar one in at least this many shingles, and one that isn't smaller in still more.
-    overlap = f"({percent}L * size(rarest_first) + 99) DIV 100"
-    overlap_if_smaller = f"({2 * percent}L * size(rarest_first) + {99 + percent}) DIV {100 + percent}"
-    entries = sets.selectExpr(
-        *_MEMBER,
-        f"size(rarest_first) - {overlap_if_smaller} AS last_if_smaller",
-        f"posexplode(slice(rarest_first, 1, int(size(rarest_first) - {overlap} + 1))) AS (place, bucket)",
-    )
-    entries = checkpoint(entries)
+    def may_link_with(other_size: str) -> str:
+        """If a shingle is the rarest that two sets share, their overlap is at most the `rest` from there on."""
+        return f"{100 + percent}L * rest >= {percent}L * (size + {other_size})"
+
+    entries = sets.selectExpr(*_MEMBER, "size(rarest_first) AS size", "posexplode(rarest_first) AS (place, bucket)")
+    entries = checkpoint(entries.withColumn("rest", F.expr("size - place")).where(f"100L * rest >= {percent}L * size"))
+    # Only a set that may link with one of its own size can be the smaller one of a pair.
     buckets = entries.groupBy("bucket").agg(
-        F.expr("bool_or(place <= last_if_smaller) AND NOT bool_and(anchored) AND min(doc_id) < max(doc_id) AS open")
+        F.expr(f"min(size) FILTER (WHERE {may_link_with('size')}) AS smallest"),
+        F.expr("NOT bool_and(anchored) AND min(doc_id) < max(doc_id) AS unsettled"),
     )
-    return lookup(entries, buckets.where("open"), ["bucket"], "inner").select("doc_id", "n_shingles", "bucket")
+    entries = lookup(entries, buckets.where("unsettled AND smallest IS NOT NULL"), ["bucket"], "inner")
+    return entries.where(may_link_with("smallest")).select("doc_id", "n_shingles", "bucket")
