@@ -35,6 +35,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PLACES = 5
 _NUMBERS = re.compile(r"\d{2,}")
+# Eight significant digits are already beyond the last code point, so more of them change nothing.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -74,8 +76,8 @@ class Page:
 def read_page(html: str) -> Page:
     """Parse a page as forgivingly as a browser: end tags may be missing or stray."""
     reader = _BlockReader()
-    # Browsers read `<![...` as a comment, where the standard parser would raise on an unknown keyword.
-    reader.feed(html.replace("<![", "<!-["))
+    # The standard parser raises on a reference of thousands of digits, and on `<![...`, a comment to browsers.
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!-["))
     reader.close()
     reader.end_block()
     return Page(" ".join("".join(reader.title).split()), reader.blocks, reader.paths)

@@ -62,6 +62,12 @@ def test_references_white_space_and_broken_markup():
     assert main_text(page) == "A &amp; B <i>é😀, unbroken link.\nNext."
 
 
+def test_references_of_any_length_are_decoded():
+    zeros, nines = "0" * 5_000, "9" * 5_000
+    page = f'<p title="&#{nines};">&#{zeros}65; &#{nines}; &#{zeros}; &#{zeros}128512.'
+    assert main_text(page) == "A \ufffd \ufffd 😀."
+
+
 def test_adverts_and_hidden_parts_within_a_block_are_left_out():
     page = """<article><p>Up <span class="inline-ad">Buy <span>now</span>!</span>the<i aria-hidden="true">*</i> hill.
         <pre><span class="comment"># to do</span></pre></article>"""
