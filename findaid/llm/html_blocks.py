@@ -1,7 +1,7 @@
 """A web page as its blocks of visible text, each with the path of tags that leads to it."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -50,6 +50,7 @@ class TagPath:
     parent: "TagPath | None"
     tag: str
     names: frozenset[str] = frozenset()
+    depth: int = 0
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
     elements: int = 0
     children_so_far: int = 0
@@ -90,7 +91,7 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self.paths = [TagPath(None, "body", elements=1)]
         self._open = self.paths[0]
-        self._open_tags: Counter[str] = Counter()
+        self._open_depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._linked = 0
         self._in_link = False
@@ -118,7 +119,7 @@ class _BlockReader(HTMLParser):
             self._end_unseen(tag)
         elif tag in HEADINGS and self._open.tag in HEADINGS:
             self._leave(self._open.tag)
-        elif self._open_tags[tag]:
+        elif self._open_depths.get(tag):
             self._leave(tag)
         elif tag == "a":
             self._in_link = False
@@ -141,7 +142,7 @@ class _BlockReader(HTMLParser):
             self._unseen_tags[tag] -= 1
             if not self._unseen_tags[self._unseen_tag]:
                 self._unseen_tag = ""
-        elif self._open_tags[tag]:
+        elif self._open_depths.get(tag):
             self._unseen_tag = ""
             self._leave(tag)
 
@@ -151,19 +152,19 @@ class _BlockReader(HTMLParser):
         placed = tag in ("tr", "td") or (tag in LAYOUT and not self._open.parent and not label.strip())
         step = tag, label, placed and min(self._open.children_so_far, _PLACES)
         if step not in self._open.children:
-            self.paths.append(TagPath(self._open, tag, _names_in(label)))
+            self.paths.append(TagPath(self._open, tag, _names_in(label), self._open.depth + 1))
             self._open.children[step] = self.paths[-1]
         self._open.children_so_far += 1
         self._open = self._open.children[step]
         self._open.elements, self._open.children_so_far = self._open.elements + 1, 0
-        self._open_tags[tag] += 1
+        self._open_depths[tag].append(self._open.depth)
 
     def _leave(self, tag: str) -> None:
         self.end_block()
         self._in_link = False
         while True:
             left, self._open = self._open.tag, self._open.parent
-            self._open_tags[left] -= 1
+            self._open_depths[left].pop()
             if left == tag:
                 return
 
@@ -171,12 +172,9 @@ class _BlockReader(HTMLParser):
         if self._open.tag == "p":
             self._leave("p")
         ended, scope = _ENDED_BY.get(tag, ((), ()))
-        if any(self._open_tags[name] for name in ended):
-            path = self._open
-            while path.tag not in ended and path.tag not in scope:
-                path = path.parent
-            if path.tag in ended:
-                self._leave(path.tag)
+        around = [(depths[-1], name) for name in (*ended, *scope) if (depths := self._open_depths[name])]
+        if around and (innermost := max(around)[1]) in ended:
+            self._leave(innermost)
 
 
 def _names_in(label: str) -> frozenset[str]:

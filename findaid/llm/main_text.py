@@ -7,6 +7,7 @@ paths are chosen, so a one-word paragraph stays with the long ones around it.
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
     page = read_page(html)
     totals = _path_totals(page)
-    headline = _headline(page)
+    headline, names_the_article = _headline(page)
     weights = _path_weights(page, headline)
     ratios = {path: weights[path] * _ratios(path, *totals[path][:2]) for path in totals if weights[path]}
     smoothed = _smoothed(page.paths, ratios)
@@ -65,7 +66,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     fused = {path: smoothed[path].prod() ** (1 / len(smoothed[path])) for path in ratios}
     least = threshold * max(fused.values(), default=0.0)
     chosen = {path for path, score in fused.items() if score >= least and not _is_menu(*totals[path])}
-    title = headline if headline and _names_the_article(headline, page) else None
+    title = headline if names_the_article else None
     return "\n".join(block.text for block in page.blocks if block.path in chosen or block is title)
 
 
@@ -110,24 +111,33 @@ def _smoothed(paths: list[TagPath], ratios: dict[TagPath, np.ndarray]) -> dict[T
     return values
 
 
-def _headline(page: Page) -> Block | None:
-    """The first top-level heading outside the surroundings, preferring one that is known to name the article."""
-    first = None
+def _headline(page: Page) -> tuple[Block | None, bool]:
+    """The first top-level heading outside the surroundings, and whether it is known to name the article.
+
+    One that is known to is preferred.
+    """
+    in_article = _within(page, lambda path: path.tag in ARTICLE_TAGS)
+    surrounding = _within(page, lambda path: path.tag in SURROUNDING_TAGS and path.tag != "form")
+    in_header, first = _within(page, _is_header), None
     for block in page.blocks:
-        if block.path.tag == "h1" and "hidden" not in block.path.names:
-            line = _ancestry(block.path)
-            tags = {path.tag for path in line}
-            names_the_site = block.linked_share or any(map(_is_header, line))
-            if tags & (SURROUNDING_TAGS - {"form"}) or (names_the_site and not tags & ARTICLE_TAGS):
-                continue
-            if _names_the_article(block, page):
-                return block
-            first = first or block
-    return first
-
-
-def _names_the_article(heading: Block, page: Page) -> bool:
-    return page.title.startswith(heading.text) or any(path.tag in ARTICLE_TAGS for path in _ancestry(heading.path))
+        if block.path.tag != "h1" or "hidden" in block.path.names or block.path in surrounding:
+            continue
+        names_the_site = block.path not in in_article and (block.linked_share or block.path in in_header)
+        if names_the_site:
+            continue
+        if block.path in in_article or page.title.startswith(block.text):
+            return block, True
+        first = first or block
+    return first, False
+
+
+def _within(page: Page, is_marked: Callable[[TagPath], bool]) -> set[TagPath]:
+    """The marked paths and all below them."""
+    found = set()
+    for path in page.paths:
+        if path.parent in found or is_marked(path):
+            found.add(path)
+    return found
 
 
 def _is_header(path: TagPath) -> bool:

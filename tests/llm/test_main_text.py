@@ -1,5 +1,7 @@
 """All pages here are made up for the tests."""
 
+import sys
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -84,6 +86,31 @@ def test_long_and_deep_pages_are_read_whole():
     assert main_text("<div>" * 5_000 + FIRST) == FIRST
 
 
+def lines_run_for(page):
+    lines, before = 0, sys.gettrace()
+
+    def count(*_):
+        nonlocal lines
+        lines += 1
+        return count
+
+    sys.settrace(count)
+    try:
+        main_text(page)
+    finally:
+        sys.settrace(before)
+    return lines
+
+
+@pytest.mark.parametrize(
+    ("start", "opened", "inside"),
+    [("", "<h1>x", ""), ("<nav>", "<div>", "<h1>x</h1>"), ("<li><ul>", "<div>", "<li></li>")],
+)
+def test_work_grows_linearly_with_unclosed_elements(start, opened, inside):
+    small, large = (lines_run_for(start + opened * depth + inside * depth) for depth in (200, 800))
+    assert large < 5 * small
+
+
 TAGS = [f"<{slash}{tag}>" for slash in ("", "/") for tag in "p li td h1 a svg body".split()]
 
 
