@@ -35,6 +35,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PLACES = 5
 _NUMBERS = re.compile(r"\d{2,}")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 # Eight significant digits are already beyond the last code point, so more of them change nothing.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -75,7 +76,9 @@ class Page:
 
 
 def read_page(html: str) -> Page:
-    """Parse a page as forgivingly as a browser: end tags may be missing or stray."""
+    """Parse a page as forgivingly as a browser: end tags may be missing or stray, and the last tag may be cut off."""
+    if cut_off := _MARKUP_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
     reader = _BlockReader()
     # The standard parser raises on a reference of thousands of digits, and on `<![...`, a comment to browsers.
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!-["))

@@ -70,6 +70,11 @@ def test_references_of_any_length_are_decoded():
     assert main_text(page) == "A \ufffd \ufffd 😀."
 
 
+@pytest.mark.parametrize("rest", ['<a href="/nex', "</art", "<!-- no", "<a " * 50_000], ids=lambda rest: rest[:5])
+def test_a_page_that_is_cut_off_inside_a_tag_keeps_its_text_only(rest):
+    assert main_text(f"<p>{FIRST} 1 < 2 {rest}") == f"{FIRST} 1 < 2"
+
+
 def test_adverts_and_hidden_parts_within_a_block_are_left_out():
     page = """<article><p>Up <span class="inline-ad">Buy <span>now</span>!</span>the<i aria-hidden="true">*</i> hill.
         <pre><span class="comment"># to do</span></pre></article>"""
