@@ -4,9 +4,13 @@ A neighbor of a neighbor is likely a neighbor. In each round, every node is the
 of a sample of the nodes that have it as a neighbor. The meeting is joined with its members' vectors, members are
 proposed to each other, and each node keeps the best of its old neighbors and its proposals. Meetings are of bounded
 size however popular a node is, so a round is linear in the number of nodes.
+
+The first meetings gather nodes that point the same way, which saves the rounds that a random graph spends on finding
+any near nodes at all.
 """
 
 import logging
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count
@@ -28,14 +32,18 @@ logger = logging.getLogger(__name__)
 PROPOSALS = 6
 
 _PENDING_PROPOSALS = 2**19
+# The most random directions that a vector chooses among at once.
+_DIRECTIONS = 128
+# The most that a cell's number and count take in a broadcast.
+_CELL_BYTES = 64
 _LISTS = "node BIGINT, neighbors ARRAY<BIGINT>, cosines ARRAY<FLOAT>"
 
 
 def neighbor_lists(nodes: DataFrame, size: int, dimensions: int, degree: int, tolerance: float) -> DataFrame:
     """`(node, neighbors, cosines)`, nearest first, for `size` non-zero `nodes (node, vector)` with hashes for ids.
 
-    The first meetings are random. Rounds go on until one shortens the mean cosine distance by less than the share
-    `tolerance`. Vectors travel with one byte per component, so the cosines are approximate.
+    Rounds go on until one shortens the mean cosine distance by less than the share `tolerance`. Vectors travel with one
+    byte per component, so the cosines are approximate.
     """
 
     @F.arrow_udf("BINARY")
@@ -46,9 +54,7 @@ def neighbor_lists(nodes: DataFrame, size: int, dimensions: int, degree: int, to
 
     measured = partial(broadcast_below_limit, measured_bytes=size * (dimensions + 64))
     codes = checkpoint(nodes.select("node", coded("vector").alias("code")))
-    draws, groups = max(1, degree // 2), max(1, size // (2 * degree))
-    meetings = codes.selectExpr("node", f"explode(sequence(0, {draws - 1})) AS draw")
-    meetings = meetings.selectExpr(f"pmod(xxhash64(node, draw), {groups}) * {draws} + draw AS hub", "node")
+    meetings = first_meetings(codes, size, degree)
     lists = codes.selectExpr("node", "array_repeat(0L, 0) AS neighbors", "array_repeat(0F, 0) AS cosines")
     rounds, distance = Iterations(nodes.sparkSession), np.inf
     for number in count(1):
@@ -65,6 +71,35 @@ def neighbor_lists(nodes: DataFrame, size: int, dimensions: int, degree: int, to
         meetings = around.selectExpr("node AS hub", "explode(array_append(links, node)) AS node")
 
 
+def first_meetings(codes: DataFrame, size: int, degree: int) -> DataFrame:
+    """`(hub, node)`: several meetings of about `2 * degree` members at most, for each of `size` `codes (node, code)`.
+
+    Each draw cuts the sphere into cells, by the nearest of some random directions, and a crowded cell is split by hash.
+    One more meeting is random, so that a node that is alone in all its cells gets neighbors too.
+    """
+    seats, draws = 2 * degree, max(1, degree // 2)
+    groups = max(1, size // seats)
+    levels = max(1, math.ceil(math.log(groups, _DIRECTIONS)))
+    width = round(groups ** (1 / levels))
+
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def cells(coded: pa.Array) -> pa.Array:
+        matrix, chance = _decoded(coded), np.random.default_rng(0)
+        numbers = np.tile(np.arange(draws), (len(matrix), 1))
+        for draw in np.repeat(np.arange(draws), levels):
+            # Products of codes and signs are exact, so a task that is run again finds the same cells.
+            directions = chance.choice(np.float32([-1, 1]), (matrix.shape[1], width))
+            numbers[:, draw] = numbers[:, draw] * width + (matrix @ directions).argmax(axis=1)
+        return as_lists(np.full(len(matrix), draws), numbers.ravel())
+
+    placed = checkpoint(codes.select("node", cells("code").alias("cells"))).selectExpr("node", "explode(cells) AS cell")
+    parts = placed.groupBy("cell").agg(F.expr(f"ceil(count(*) / {seats}) AS parts")).where("parts > 1")
+    placed = lookup(placed, broadcast_below_limit(parts, _CELL_BYTES * draws * width**levels), ["cell"])
+    near = placed.selectExpr("xxhash64(cell, pmod(xxhash64(node, cell), coalesce(parts, 1))) AS hub", "node")
+    # Where the codes are broadcast, they join the meetings after this shuffle and never go through one.
+    return near.union(codes.selectExpr(f"pmod(xxhash64(node), {groups}) AS hub", "node")).repartition("hub")
+
+
 def surroundings(lists: DataFrame, degree: int, seed: int = 0) -> DataFrame:
     """`(node, links)`: each node's neighbors, and up to `degree` random ones of the nodes whose neighbor it is."""
     edges = lists.selectExpr("node AS source", "explode(neighbors) AS node")
@@ -101,10 +136,14 @@ def _by_key(rows: DataFrame, key: str, function: Callable) -> DataFrame:
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(function, _LISTS)
 
 
+def _decoded(codes: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(byte_strings(codes)), np.int8).reshape(len(codes), -1).astype(np.float32)
+
+
 def _local_join(meetings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each member of some whole meetings, the nearest others there that beat its worst neighbor."""
     hubs, nodes = meetings["hub"].to_numpy(), meetings["node"].to_numpy()
-    codes = np.frombuffer(b"".join(byte_strings(meetings["code"])), np.int8).reshape(len(nodes), -1).astype(np.float32)
+    codes = _decoded(meetings["code"])
     tables, seats = np.cumsum(run_starts(hubs)) - 1, places_in_runs(hubs)
     shape = (tables[-1] + 1, max(seats.max() + 1, PROPOSALS))
 

@@ -1,12 +1,14 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from findaid.llm import exact_search, jobs
 from findaid.llm.neighbor_graph import NeighborGraph
+from findaid.llm.nn_descent import first_meetings
 from findaid.llm.vectors import finite_vectors
 from tests.llm.corpus import arrow_table, frame, with_clashing, write_corpus
 from tests.support import assert_matches_sql, rows
@@ -56,6 +58,28 @@ def test_the_exact_job_matches_its_statement(spark, sample_root):
     assert_matches_sql(jobs.highest_inner_products(spark, data_dir), "highest_inner_products", data_dir)
 
 
+def first_meetings_of(spark, matrix, degree):
+    codes = [(node, code.tobytes()) for node, code in enumerate(matrix.clip(-127, 127).astype(np.int8))]
+    meetings = first_meetings(frame(spark, codes, "node BIGINT, code BINARY"), len(codes), degree)
+    return [members for _, members in rows(meetings.groupBy("hub").agg({"node": "collect_list"}))]
+
+
+def test_first_meetings_gather_near_nodes_far_more_often_than_chance(spark):
+    chance, clusters = np.random.default_rng(7), 200
+    matrix = 30 * np.tile(chance.normal(size=(clusters, 32)), (15, 1)) + 15 * chance.normal(size=(15 * clusters, 32))
+    meetings = first_meetings_of(spark, matrix, degree=8)
+    same_cluster = [a % clusters == b % clusters for members in meetings for a, b in combinations(members, 2)]
+    assert np.mean(same_cluster) > 10 / clusters
+
+
+def test_first_meetings_stay_small_in_a_crowd_and_leave_no_outlier_alone(spark):
+    matrix = 100 + np.random.default_rng(8).normal(size=(3_000, 16))
+    matrix[0] *= -1
+    meetings = first_meetings_of(spark, matrix, degree=8)
+    assert max(map(len, meetings)) <= 3 * 16
+    assert {node for members in meetings if len(members) > 1 for node in members} == set(range(3_000))
+
+
 @pytest.fixture(scope="module")
 def cloud(spark):
     """Random directions, with a crowd of copies and a tight cluster, and their graph."""
