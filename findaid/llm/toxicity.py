@@ -28,9 +28,8 @@ logger = logging.getLogger(__name__)
 
 # The most rows that the mined lexicon is chosen on, and the most that the classifier is fitted on.
 MAX_SAMPLE = 50_000
-# The classifier's vocabulary: this many stems, of those that toxic texts use at least `MIN_RATE_RATIO` times as often.
+# The classifier's vocabulary: this many stems, those that lean to toxic texts most surely.
 VOCABULARY = 4_000
-MIN_RATE_RATIO = 4.0
 STEM_LENGTHS = range(3, 9)
 MINED_LEXICONS = 4
 # The counts of all combinations of votes are collected, so the number of voters is bounded.
@@ -132,15 +131,19 @@ def _features(cues: Cues, voters: Sequence[Voter], evidence: Evidence) -> Sparse
 
 
 def _telling_stems(labelled: DataFrame, vocabulary: int) -> list[str]:
-    """The stems that set the toxic texts apart most, by counts over all labelled texts."""
-    partial = labelled.mapInArrow(_stem_counts, "stem STRING, texts BIGINT, toxic BIGINT, clean BIGINT")
+    """The stems that set the toxic texts apart most, by counts over all different labelled texts.
+
+    Copies count once, or the words of one much-copied text would make all others look rare. Stems are ranked by the
+    log of their rate ratio times the root of their toxic texts, so that frequency alone wins no place.
+    """
+    partial = labelled.distinct().mapInArrow(_stem_counts, "stem STRING, texts BIGINT, toxic BIGINT, clean BIGINT")
     counts = partial.groupBy("stem").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "clean")))
     # No stem is used more often than words are.
     counts, words = checkpoint_with(counts.where("toxic >= 2"), toxic="max(toxic)", clean="max(clean)")
     if not words["toxic"]:
         return []
     ratio = F.col("toxic") / words["toxic"] / ((F.col("clean") + 1) / (words["clean"] + 1))
-    telling = counts.where(ratio >= MIN_RATE_RATIO).orderBy(F.desc(F.col("texts") * F.log(ratio)), "stem")
+    telling = counts.where(F.col("stem") != _ALL_WORDS).orderBy(F.desc(F.sqrt("texts") * F.log(ratio)), "stem")
     return [row.stem for row in telling.take(vocabulary)]
 
 

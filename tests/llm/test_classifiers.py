@@ -88,6 +88,30 @@ def test_built_in_voters_suffice_without_any_label(spark):
     assert rows(scored.where("score >= 0.3"), "doc_id", "label") == [(number, "mine") for number in range(40)]
 
 
+@pytest.mark.parametrize(("copies", "words"), [(300, 6_000), (1, 900_000)])
+def test_a_toxic_text_that_holds_most_toxic_words_hides_no_other_abuse(spark, copies, words):
+    chance = Random(7)
+    texts = [prose(chance, 80) for _ in range(600)]
+    texts[:120] = [abusive(chance, text) for text in texts[:120]]
+    rant = abusive(chance, prose(chance, 300), ("idiot", "scum"))
+    texts += [" ".join([rant] * (words // 300))] * copies
+    docs = frame(spark, list(enumerate(texts)))
+    labels = [(number, int(not 120 <= number < 600)) for number in range(len(texts)) if number % 4 != 1]
+    scored = ToxicityModel.fit(docs, frame(spark, labels, LABELS)).with_scores(docs)
+    assert rows(scored.where("score >= 0.3"), "doc_id") == [(n,) for n in (*range(120), *range(600, len(texts)))]
+
+
+def test_copies_take_no_place_in_the_vocabulary_from_other_stems(spark):
+    texts = [(1, "grobnak one"), (2, "grobnak two"), (3, "grobnak three"), (4, "a quiet line"), (5, "some other rant")]
+
+    def stems(copies):
+        listed = texts + [(number, "some other rant") for number in range(6, 6 + copies)]
+        labels = frame(spark, [(number, int(number != 4)) for number, _ in listed], LABELS)
+        return ToxicityModel.fit(frame(spark, listed), labels, vocabulary=6).cues.stems
+
+    assert "grobnak " in (crowded := stems(30)) and crowded == stems(0)
+
+
 @pytest.mark.parametrize(("labels", "side"), [([], 0), ([(1, 0), (1, 1)], 0), ([(1, 1), (1, 1)], 1), ([(1, 0)], -1)])
 def test_quality_with_no_class_or_one(spark, labels, side):
     docs = with_clashing(frame(spark, [(1, "a b c"), (2, None)]), "score label key features")
