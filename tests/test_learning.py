@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from findaid.learning import classifier, neighbors
+from findaid.learning import all_pairs, classifier, neighbors
 from findaid.learning import vectors as sparse
 from findaid.learning.tagging import TagModel, with_words
 from findaid.learning.themes import assign
@@ -123,6 +123,31 @@ def test_related_terms_share_their_subject(spark, made_up):
     assert np.mean([term[0] == other[0] for term, other in pairs]) >= 0.9
 
 
+def assert_true_related_terms(spark, data_dir, monkeypatch):
+    build, built = sparse.word_vectors, []
+    monkeypatch.setattr(sparse, "word_vectors", lambda texts: built.append(build(texts)) or built[0])
+    related = rows(discovery.related_terms(spark, data_dir), "term", "rank", "related_term", "similarity")
+    entries = built[0].parts.selectExpr("id", "explode(vector)").toArrow().to_pandas()
+    vectors = entries.pivot(index="id", columns="key", values="value").fillna(0)
+    similarity = (vectors @ vectors.T).round(12) * (1 - np.eye(len(vectors)))
+    assert related == [
+        (term, rank, other, pytest.approx(-value))
+        for term, others in similarity.iterrows()
+        for rank, (other, value) in enumerate((-others[others > 0]).sort_values(kind="stable")[:5].items(), 1)
+    ]
+
+
+def test_related_terms_equal_brute_force(spark, data_dir, monkeypatch):
+    assert_true_related_terms(spark, data_dir, monkeypatch)
+
+
+def test_related_terms_stay_exact_over_many_blocks_and_split_vectors(spark, made_up, monkeypatch):
+    monkeypatch.setattr(sparse, "FEATURES_PER_ROW", 16)
+    for setting, value in {"BLOCK_VECTORS": 50, "_DENSE_SHARE": 0.01, "_DENSE_COLUMNS": 8}.items():
+        monkeypatch.setattr(all_pairs, setting, value)
+    assert_true_related_terms(spark, made_up, monkeypatch)
+
+
 def test_vectors_that_span_several_rows_give_the_same_similarities(spark, made_up, monkeypatch):
     monkeypatch.setattr(sparse, "FEATURES_PER_ROW", 4)
     assert_good_neighbors(discovery.related_listings(spark, made_up), made_up)
