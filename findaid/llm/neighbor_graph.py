@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from findaid.llm.batches import distinct, flat_lists, offsets_of, ranges
 from findaid.llm.exact_search import quantized, top_inner_products
 from findaid.llm.nn_descent import neighbor_lists, surroundings
-from findaid.llm.vectors import as_matrix, one_per_id
+from findaid.llm.vectors import as_matrix, cosine_distances, one_per_id
 from findaid.llm.workers import kept_by_workers
 from findaid.operators.ordering import top_k
 from findaid.operators.relational import lookup
@@ -47,7 +47,9 @@ _RESCORED = 4
 _UNIT_STEPS = 2**27
 # Cosines that are this close tie.
 _TIE = 1e-6
-_REACHED = "query_id BIGINT, node BIGINT, nearness FLOAT"
+# Distances that differ by this share tie.
+_DISTANCE_TIE = 1e-6
+_REACHED = "query_id BIGINT, node BIGINT, distance FLOAT"
 
 
 @dataclass(frozen=True)
@@ -117,15 +119,15 @@ class NeighborGraph:
 
         def nearest_others(reached: DataFrame) -> DataFrame:
             others = reached.join(audited, ["query_id", "node"], "left_anti")
-            return top_k(others, [F.desc("nearness"), "node"], k, per=["query_id"])
+            return top_k(others, ["distance", "node"], k, per=["query_id"])
 
         truth = nearest_others(self._scan(audited, k + 1)).groupBy("query_id")
-        truth = truth.agg(F.expr("count(*) AS wanted"), F.expr(f"min(nearness) - {_TIE} AS least"))
+        truth = truth.agg(F.expr("count(*) AS wanted"), F.expr(f"max(distance) * {1 + _DISTANCE_TIE}D AS most"))
         truth, total = checkpoint_with(truth, wanted="sum(wanted)")
         before = -1.0
         while total["wanted"]:
             found = nearest_others(self._walk(audited, beam, k + 1)).join(truth, "query_id")
-            recall = found.where("nearness >= least").count() / total["wanted"]
+            recall = found.where("distance <= most").count() / total["wanted"]
             logger.info("A beam of %d has a recall of %.3f", beam, recall)
             if recall >= target:
                 break
@@ -168,19 +170,20 @@ class NeighborGraph:
 
         def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                nearness, kept = aims @ as_matrix(batch["unit"], aims.shape[1]).T, min(wanted, len(batch))
-                nearest = np.argpartition(nearness, -kept, axis=1)[:, -kept:]
+                units, kept = as_matrix(batch["unit"], aims.shape[1]), min(wanted, len(batch))
+                apart = np.einsum("ij,ij->i", units, units, dtype=float) / 2 - aims.astype(float) @ units.T
+                nearest = np.argpartition(apart, kept - 1, axis=1)[:, :kept]
                 columns = {
                     "query_id": np.repeat(query_ids, kept),
                     "node": batch["node"].take(nearest.ravel()),
-                    "nearness": np.take_along_axis(nearness, nearest, axis=1).ravel(),
+                    "distance": cosine_distances(units[nearest], aims[:, None]).ravel(),
                 }
                 yield pa.record_batch(columns)
 
         return self.nodes.select("node", "unit").mapInArrow(scanned, _REACHED)
 
     def _walk(self, asked: DataFrame, beam: int, wanted: int, sent_bytes: int = SENT_GRAPH_BYTES) -> DataFrame:
-        """`(query_id, node, nearness)`: the `wanted` nearest nodes that each query reaches."""
+        """`(query_id, node, distance)`: the `wanted` nearest nodes that each query reaches."""
         fits = self.size * (4 * self.dimensions + 16 * self.degree + 16) <= sent_bytes
         walk = self._walk_in_tasks if fits else self._walk_by_joins
         return walk(asked.select("query_id", "aim", "starts"), max(beam, wanted), wanted)
@@ -194,8 +197,8 @@ class NeighborGraph:
                 starts = batch["starts"].to_numpy(zero_copy_only=False)
                 found = [graph.value.walk(aim, own, beam, wanted) for aim, own in zip(aims, starts, strict=True)]
                 query_ids = np.repeat(batch["query_id"].to_numpy(), [len(nodes) for nodes, _ in found])
-                nodes, nearness = map(np.concatenate, zip(*found, strict=True))
-                yield pa.record_batch({"query_id": query_ids, "node": nodes, "nearness": nearness})
+                nodes, distance = map(np.concatenate, zip(*found, strict=True))
+                yield pa.record_batch({"query_id": query_ids, "node": nodes, "distance": distance})
 
         return asked.repartition(asked.sparkSession.sparkContext.defaultParallelism).mapInArrow(walked, _REACHED)
 
@@ -203,21 +206,21 @@ class NeighborGraph:
         dimensions = self.dimensions
 
         @F.arrow_udf("FLOAT")
-        def nearness(units: pa.Array, aims: pa.Array) -> pa.Array:
-            return pa.array(np.einsum("ij,ij->i", as_matrix(units, dimensions), as_matrix(aims, dimensions)))
+        def distance(units: pa.Array, aims: pa.Array) -> pa.Array:
+            return pa.array(cosine_distances(as_matrix(units, dimensions), as_matrix(aims, dimensions)))
 
         steps, beams = Iterations(asked.sparkSession), None
         seen = asked.selectExpr("query_id", "explode(starts) AS node")
         while True:
             seen = lookup(seen, self.nodes.select("node", "unit"), ["node"], "inner")
             seen = seen.join(asked.drop("starts"), "query_id")
-            seen = seen.select("query_id", "node", nearness("unit", "aim").alias("nearness"), F.lit(True).alias("new"))
+            seen = seen.select("query_id", "node", distance("unit", "aim").alias("distance"), F.lit(True).alias("new"))
             if beams is not None:
-                seen = seen.union(beams.selectExpr("query_id", "node", "nearness", "false"))
-            nearest = top_k(seen, [F.desc("nearness"), "node"], beam, per=["query_id"])
+                seen = seen.union(beams.selectExpr("query_id", "node", "distance", "false"))
+            nearest = top_k(seen, ["distance", "node"], beam, per=["query_id"])
             beams, found = steps.advance(nearest, new="count_if(new)")
             if not found["new"]:
-                return beams.where(f"rank <= {wanted}").select("query_id", "node", "nearness")
+                return beams.where(f"rank <= {wanted}").select("query_id", "node", "distance")
             seen = lookup(beams.where("new"), self.nodes.select("node", "links"), ["node"], "inner")
             seen = seen.selectExpr("query_id", "explode(links) AS node").distinct()
             seen = seen.join(beams, ["query_id", "node"], "left_anti")
@@ -239,21 +242,21 @@ class _Arrays:
         return cls(ids, units, offsets_of(lengths), ids.searchsorted(links).astype(np.int32))
 
     def walk(self, aim: np.ndarray, starts: np.ndarray, width: int, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and the cosines of the `wanted` nearest nodes in the final beam."""
+        """The ids and the distances of the `wanted` nearest nodes in the final beam."""
         places = self.ids.searchsorted(starts)
         seen = places[places < self.ids.searchsorted(starts, "right")]
         visited = np.zeros(len(self.ids), bool)
-        beam, nearness = np.empty(0, np.int64), np.empty(0, np.float32)
+        beam, distance = np.empty(0, np.int64), np.empty(0, np.float32)
         while len(seen):
             visited[seen] = True
             known = len(beam)
-            beam, nearness = np.append(beam, seen), np.append(nearness, np.einsum("ij,j->i", self.units[seen], aim))
-            order = np.lexsort((beam, -nearness))[:width]
-            beam, nearness = beam[order], nearness[order]
+            beam, distance = np.append(beam, seen), np.append(distance, cosine_distances(self.units[seen], aim))
+            order = np.lexsort((beam, distance))[:width]
+            beam, distance = beam[order], distance[order]
             new = beam[order >= known]
             seen = self.links[ranges(self.offsets[new], self.offsets[new + 1] - self.offsets[new])]
             seen = distinct(seen[~visited[seen]])
-        return self.ids[beam[:wanted]], nearness[:wanted]
+        return self.ids[beam[:wanted]], distance[:wanted]
 
 
 def _with_nodes(vectors: DataFrame) -> DataFrame:

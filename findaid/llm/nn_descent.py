@@ -6,7 +6,8 @@ proposed to each other, and each node keeps the best of its old neighbors and it
 size however popular a node is, so a round is linear in the number of nodes.
 
 The first meetings gather nodes that point the same way, which saves the rounds that a random graph spends on finding
-any near nodes at all.
+any near nodes at all. Only those meetings are drawn from vectors rounded to a byte per component: distances are
+those of the vectors themselves, so the members of a crowd of almost equal vectors can be told apart.
 """
 
 import logging
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findaid.llm.batches import as_lists, byte_strings, flat_lists, places_in_runs, run_starts, whole_groups
-from findaid.llm.vectors import as_matrix
+from findaid.llm.vectors import as_matrix, cosine_distances
 from findaid.operators.ordering import top_k
 from findaid.operators.relational import broadcast_below_limit, lookup
 from findaid.sources.workspace import Iterations, checkpoint, release_shuffles
@@ -36,14 +37,16 @@ _PENDING_PROPOSALS = 2**19
 _DIRECTIONS = 128
 # The most that a cell's number and count take in a broadcast.
 _CELL_BYTES = 64
-_LISTS = "node BIGINT, neighbors ARRAY<BIGINT>, cosines ARRAY<FLOAT>"
+# About the least distance that unit vectors in single precision can show.
+_RESOLUTION = 1e-15
+_LISTS = "node BIGINT, neighbors ARRAY<BIGINT>, distances ARRAY<FLOAT>"
 
 
 def neighbor_lists(nodes: DataFrame, size: int, dimensions: int, degree: int, tolerance: float) -> DataFrame:
-    """`(node, neighbors, cosines)`, nearest first, for `size` non-zero `nodes (node, vector)` with hashes for ids.
+    """`(node, neighbors, distances)`, nearest first, for `size` unit `nodes (node, vector)` with hashes for ids.
 
-    Rounds go on until one shortens the mean cosine distance by less than the share `tolerance`. Vectors travel with one
-    byte per component, so the cosines are approximate.
+    Rounds go on until one shortens the geometric mean of the cosine distances by less than the share `tolerance`. In
+    that mean, progress inside a tight crowd counts as much as progress elsewhere.
     """
 
     @F.arrow_udf("BINARY")
@@ -52,18 +55,22 @@ def neighbor_lists(nodes: DataFrame, size: int, dimensions: int, degree: int, to
         codes = np.rint(127 * (matrix / np.abs(matrix).max(axis=1, keepdims=True))).astype(np.int8)
         return pa.array([code.tobytes() for code in codes], pa.binary())
 
-    measured = partial(broadcast_below_limit, measured_bytes=size * (dimensions + 64))
-    codes = checkpoint(nodes.select("node", coded("vector").alias("code")))
-    meetings = first_meetings(codes, size, degree)
-    lists = codes.selectExpr("node", "array_repeat(0L, 0) AS neighbors", "array_repeat(0F, 0) AS cosines")
+    @F.arrow_udf("BINARY")
+    def packed(vectors: pa.Array) -> pa.Array:
+        return pa.array([unit.tobytes() for unit in as_matrix(vectors, dimensions).astype(np.float32)], pa.binary())
+
+    measured = partial(broadcast_below_limit, measured_bytes=size * (4 * dimensions + 64))
+    stored = checkpoint(nodes.select("node", coded("vector").alias("code"), packed("vector").alias("unit")))
+    units, meetings = stored.drop("code"), first_meetings(stored.drop("unit"), size, degree)
+    lists = units.selectExpr("node", "array_repeat(0L, 0) AS neighbors", "array_repeat(0F, 0) AS distances")
     rounds, distance = Iterations(nodes.sparkSession), np.inf
     for number in count(1):
-        members = lists.join(measured(codes), "node").selectExpr("node", "code", f"get(cosines, {degree - 1}) AS worst")
+        members = units.join(measured(lists.selectExpr("node", f"get(distances, {degree - 1}) AS worst")), "node")
         improved = _improved(lists, lookup(meetings, measured(members), ["node"], "inner"), degree)
-        total = "sum(aggregate(cosines, 0D, (total, cosine) -> total + 1 - cosine))"
-        lists, found = rounds.advance(improved, sum=total, n="sum(size(cosines))")
-        before, distance = distance, found["sum"] / found["n"] if found["n"] else 0.0
-        logger.info("Round %d of NN-descent: mean distance %.4f", number, distance)
+        total = f"sum(aggregate(distances, 0D, (total, distance) -> total + ln(distance + {_RESOLUTION})))"
+        lists, found = rounds.advance(improved, sum=total, n="sum(size(distances))")
+        before, distance = distance, math.exp(found["sum"] / found["n"]) if found["n"] else 0.0
+        logger.info("Round %d of NN-descent: mean distance %.4g", number, distance)
         release_shuffles(nodes.sparkSession)
         if distance <= 0 or before - distance < tolerance * distance:
             return lists
@@ -84,7 +91,7 @@ def first_meetings(codes: DataFrame, size: int, degree: int) -> DataFrame:
 
     @F.arrow_udf("ARRAY<BIGINT>")
     def cells(coded: pa.Array) -> pa.Array:
-        matrix, chance = _decoded(coded), np.random.default_rng(0)
+        matrix, chance = _decoded(coded, np.int8), np.random.default_rng(0)
         numbers = np.tile(np.arange(draws), (len(matrix), 1))
         for draw in np.repeat(np.arange(draws), levels):
             # Products of codes and signs are exact, so a task that is run again finds the same cells.
@@ -111,7 +118,7 @@ def surroundings(lists: DataFrame, degree: int, seed: int = 0) -> DataFrame:
 
 
 def _improved(lists: DataFrame, meetings: DataFrame, degree: int) -> DataFrame:
-    """One round, from `meetings (hub, node, code, worst)`."""
+    """One round, from `meetings (hub, node, unit, worst)`."""
 
     def proposed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
@@ -127,7 +134,7 @@ def _improved(lists: DataFrame, meetings: DataFrame, degree: int) -> DataFrame:
         for batch in whole_groups(batches, "node"):
             lengths, neighbors = flat_lists(batch["neighbors"])
             nodes = np.repeat(batch["node"].to_numpy(), lengths)
-            yield _best_lists(nodes, neighbors, flat_lists(batch["cosines"])[1], degree)
+            yield _best_lists(nodes, neighbors, flat_lists(batch["distances"])[1], degree)
 
     return _by_key(_by_key(meetings, "hub", proposed).union(lists), "node", merged)
 
@@ -136,38 +143,40 @@ def _by_key(rows: DataFrame, key: str, function: Callable) -> DataFrame:
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(function, _LISTS)
 
 
-def _decoded(codes: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(byte_strings(codes)), np.int8).reshape(len(codes), -1).astype(np.float32)
+def _decoded(codes: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(byte_strings(codes)), kind).reshape(len(codes), -1).astype(np.float32, copy=False)
 
 
 def _local_join(meetings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each member of some whole meetings, the nearest others there that beat its worst neighbor."""
     hubs, nodes = meetings["hub"].to_numpy(), meetings["node"].to_numpy()
-    codes = _decoded(meetings["code"])
+    units = _decoded(meetings["unit"], np.float32)
     tables, seats = np.cumsum(run_starts(hubs)) - 1, places_in_runs(hubs)
     shape = (tables[-1] + 1, max(seats.max() + 1, PROPOSALS))
 
-    # Products of the integer codes are exact, so a pair has the same cosine in every meeting.
-    seated, scales = np.zeros((*shape, codes.shape[1]), np.float32), np.zeros(shape, np.float32)
-    seated[tables, seats], scales[tables, seats] = codes, 1 / np.sqrt(np.einsum("ij,ij->i", codes, codes))
-    cosines = (seated @ seated.swapaxes(1, 2) * scales[:, None])[tables, seats] * scales[tables, seats, None]
-    cosines[(scales == 0)[tables]] = cosines[np.arange(len(nodes)), seats] = -np.inf
+    # Products choose the proposals, in double precision because those of almost equal vectors tie in single.
+    seated, halves = np.zeros((*shape, units.shape[1])), np.full(shape, np.inf)
+    seated[tables, seats], halves[tables, seats] = units, np.einsum("ij,ij->i", units, units, dtype=float) / 2
+    apart = (halves[:, None] - seated @ seated.swapaxes(1, 2))[tables, seats]
+    apart[np.arange(len(nodes)), seats] = np.inf
 
-    nearest = np.argpartition(cosines, -PROPOSALS, axis=1)[:, -PROPOSALS:]
-    cosines = np.take_along_axis(cosines, nearest, axis=1)
-    rows, columns = (cosines > meetings["worst"].fill_null(-2).to_numpy()[:, None]).nonzero()
-    return nodes[rows], nodes[rows - seats[rows] + nearest[rows, columns]], cosines[rows, columns]
+    nearest = np.argpartition(apart, PROPOSALS - 1, axis=1)[:, :PROPOSALS]
+    apart = np.take_along_axis(apart, nearest, axis=1) + halves[tables, seats, None]
+    rows, columns = (apart < meetings["worst"].fill_null(np.inf).to_numpy()[:, None]).nonzero()
+    others = rows - seats[rows] + nearest[rows, columns]
+    # Measured on its own, a pair has the same distance in every meeting.
+    return nodes[rows], nodes[others], cosine_distances(units[rows], units[others])
 
 
-def _best_lists(nodes: np.ndarray, neighbors: np.ndarray, cosines: np.ndarray, degree: int) -> pa.RecordBatch:
+def _best_lists(nodes: np.ndarray, neighbors: np.ndarray, distances: np.ndarray, degree: int) -> pa.RecordBatch:
     """Each node's `degree` nearest different neighbors among some edges."""
-    # One sort key holds the node, the distance in steps of about a millionth, and bits of the neighbor to break ties.
+    # One sort key holds the node, the distance's exponent and leading digits, and bits of the neighbor to break ties.
     numbers = pa.array(nodes).dictionary_encode().indices.to_numpy().astype(np.int64)
-    distances = np.rint((1 - cosines.clip(-1, 1)) * (2**20 - 1)).astype(np.int64)
-    order = np.argsort(numbers << 42 | distances << 21 | neighbors & (2**21 - 1))
+    leading = distances.view(np.int32).astype(np.int64) >> 10
+    order = np.argsort(numbers << 42 | leading << 21 | neighbors & (2**21 - 1))
     order = order[run_starts(nodes[order]) | run_starts(neighbors[order])]
     order = order[places_in_runs(nodes[order]) < degree]
     firsts = np.flatnonzero(run_starts(nodes[order]))
     lengths = np.diff(firsts, append=len(order))
-    columns = [nodes[order[firsts]], as_lists(lengths, neighbors[order]), as_lists(lengths, cosines[order])]
+    columns = [nodes[order[firsts]], as_lists(lengths, neighbors[order]), as_lists(lengths, distances[order])]
     return pa.record_batch(columns, ["node", "neighbors", "cosines"])

@@ -27,3 +27,9 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     matrix = np.zeros((len(lengths), max(dimensions, lengths.max())), values.dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix[:, :dimensions]
+
+
+def cosine_distances(units: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """One minus the cosine of unit vectors. Taken from their differences, it keeps its digits however near they are."""
+    differences = units - others
+    return np.einsum("...j,...j->...", differences, differences) / 2

@@ -147,6 +147,31 @@ def test_a_graph_without_links_stops_the_widening_with_a_warning(cloud, caplog):
     assert "Recall stays at" in caplog.text
 
 
+@pytest.fixture(scope="module")
+def crowd(spark):
+    """3,000 almost equal vectors among 1,000 others, and their graph."""
+    chance = np.random.default_rng(9)
+    matrix = chance.normal(size=(4_000, 24))
+    matrix[:3_000] = matrix[0] + 0.0005 * chance.normal(size=(3_000, 24))
+    matrix = matrix.astype(np.float32).astype(float)
+    vectors = finite_vectors(frame(spark, list(enumerate(matrix.tolist())), EMBEDDINGS))
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True), vectors, NeighborGraph.build(vectors)
+
+
+def test_almost_equal_vectors_find_their_true_neighbors(crowd):
+    units, vectors, graph = crowd
+    found = rows(graph.search(vectors.where("vec_id < 200"), 5))
+    recall = sum(other in np.argsort(units @ units[query])[-6:] for query, _, other, _ in found) / 1_000
+    assert recall >= 0.99
+
+
+def test_the_audit_sees_misses_among_almost_equal_vectors(crowd, caplog):
+    _, vectors, graph = crowd
+    unlinked = replace(graph, nodes=graph.nodes.selectExpr("node", "unit", "slice(links, 1, 0) AS links"))
+    unlinked.sufficient_beam(vectors.where("vec_id < 200"), 5)
+    assert "Recall stays at" in caplog.text
+
+
 def test_few_candidates_are_all_returned(spark, tmp_path):
     embeddings = [*[(0, [2.0, 0.0])] * 2, (3, [0.0, 1.0]), (1, [0.0, -4.0]), (2, [-1.0]), (50, [0.0, 0.0]), (4, [])]
     found = jobs.nearest_neighbors(spark, write_corpus(tmp_path, embeddings=embeddings + UNUSABLE))
