@@ -60,21 +60,34 @@ class OrderedGroups:
 
     def with_running_sum(self, name: str, value: str) -> Self:
         """Add the sum of the SQL expression `value` over the group's rows up to and including this one."""
-        carried = self._with_carry(f"sum({value})", "sum(_summary)")
+        carried = self._with_carries("sum({})", _carry=f"sum({value})")
         total = f"{value} + coalesce(sum({value}) {_EARLIER_IN_SLICE}, 0) + coalesce(_carry, 0)"
         return replace(self, sliced=carried.selectExpr("* EXCEPT (_carry)", f"{total} AS `{name}`"))
 
+    def with_running_xor(self, **values: str) -> Self:
+        """Like `with_running_sum`, for the bitwise exclusive or of several values, which can't overflow."""
+        carries = {f"_carry_{name}": f"bit_xor({value})" for name, value in values.items()}
+        totals = (
+            f"({value}) ^ coalesce(bit_xor({value}) {_EARLIER_IN_SLICE}, 0) ^ coalesce(_carry_{name}, 0) AS `{name}`"
+            for name, value in values.items()
+        )
+        carried = self._with_carries("bit_xor({})", **carries)
+        return replace(self, sliced=carried.selectExpr("*", *totals).drop(*carries))
+
     def with_previous(self, name: str, value: str) -> Self:
         """Add the last non-null value of the SQL expression `value` in the group's earlier rows."""
-        carried = self._with_carry(f"max_by({value}, IF({value} IS NULL, NULL, _place))", "last(_summary, true)")
+        carried = self._with_carries("last({}, true)", _carry=f"max_by({value}, IF({value} IS NULL, NULL, _place))")
         previous = f"coalesce(last({value}, true) {_EARLIER_IN_SLICE}, _carry)"
         return replace(self, sliced=carried.selectExpr("* EXCEPT (_carry)", f"{previous} AS `{name}`"))
 
-    def _with_carry(self, summarize: str, combine: str) -> DataFrame:
-        summaries = self.sliced.groupBy("_group", "_slice").agg(F.expr(f"{summarize} AS _summary"))
-        carries = summaries.selectExpr("_group", "_slice", f"{combine} {_EARLIER_SLICES} AS _carry")
+    def _with_carries(self, combine: str, **summaries: str) -> DataFrame:
+        """Add columns that `combine` an SQL aggregate over each of the group's earlier slices."""
+        aggregates = (F.expr(sql).alias(name) for name, sql in summaries.items())
+        slices = self.sliced.groupBy("_group", "_slice").agg(*aggregates)
+        combined = (f"{combine.format(name)} {_EARLIER_SLICES} AS {name}" for name in summaries)
+        carries = slices.selectExpr("_group", "_slice", *combined).dropna(how="all", subset=list(summaries))
         # Only a slice's first group can have begun earlier, so the broadcast has at most one row per slice.
-        return self.sliced.join(F.broadcast(carries.where("_carry IS NOT NULL")), ["_group", "_slice"], "left")
+        return self.sliced.join(F.broadcast(carries), ["_group", "_slice"], "left")
 
 
 def ranked(rows: DataFrame, order: Order, per: Sequence[str] = (), name: str = "rank") -> DataFrame:
