@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Self
 
 import numpy as np
@@ -123,6 +124,18 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
     yield from rest
 
 
+def as_tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows one by one, for work that has no form on arrays."""
+    for batch in batches:
+        yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns), strict=True)
+
+
+def as_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """The reverse of `as_tuples`."""
+    while some := list(islice(rows, size)):
+        yield pa.record_batch(list(map(list, zip(*some, strict=True))), schema=schema)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, as codes into the vocabulary of just these texts.

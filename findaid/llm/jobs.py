@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.llm import exact_search, mixing
+from findaid.llm.language_id import LanguageProfiles
 from findaid.llm.main_text import with_main_text
 from findaid.llm.near_duplicates import Settings, near_duplicate_groups
 from findaid.llm.neighbor_graph import TARGET_RECALL, NeighborGraph
+from findaid.llm.periodic_runs import RunRule, with_runs
+from findaid.llm.prefix_trie import PrefixTrie
 from findaid.llm.quality import QualityModel
 from findaid.llm.secret_scan import BASE_RULES, with_secret_spans
 from findaid.llm.supervision import held_out
@@ -33,7 +36,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 # A text is toxic, or good, from these scores on.
 TOXIC_FROM, GOOD_FROM = 0.3, 0.5
 # The number of folds, and the one whose labels are never learned from.
-TOXICITY_FOLDS, QUALITY_FOLDS = (4, 2), (3, 1)
+TOXICITY_FOLDS, QUALITY_FOLDS, LANGUAGE_FOLDS = (4, 2), (3, 1), (5, 0)
 
 
 def packed_token_ids(
@@ -124,6 +127,26 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = GOOD_F
     return _verdicts(model.with_scores(docs), QUALITY_FOLDS, threshold)
 
 
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every different opening of the conversations, with how many share it and the bytes that sharing saves."""
+    return PrefixTrie.build(read_corpus_table(spark, data_dir, "conversations")).nodes
+
+
+def repeated_runs(
+    spark: SparkSession, data_dir: str, min_words: int = RunRule.min_words, min_repeats: int = RunRule.min_repeats
+) -> DataFrame:
+    """Find the stretches in which a document repeats itself, and give its text without the repeats."""
+    return with_runs(_texts(spark, data_dir), RunRule(min_words, min_repeats)).drop("text")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, holding out a fifth of those whose language is known."""
+    docs = spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
+    profiles = LanguageProfiles.fit(docs.where(~held_out(*LANGUAGE_FOLDS)))
+    predicted = profiles.with_languages(docs.drop("lang"))
+    return predicted.select("doc_id", held_out(*LANGUAGE_FOLDS).alias("held_out"), "lang_pred", "score")
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """The toxicity model for `docs`, from the labels in a data folder that aren't held out."""
     return ToxicityModel.fit(docs, _training_labels(docs.sparkSession, data_dir, "toxic", TOXICITY_FOLDS))

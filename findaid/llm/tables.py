@@ -9,6 +9,7 @@ SCHEMAS = {
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "pages": "page_id BIGINT, url STRING, html STRING",
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
+    "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 
 
