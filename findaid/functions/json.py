@@ -4,18 +4,23 @@ Spark's JSON functions stop after the first value, so they accept `{"a": 1} <htm
 grammar, it is parsed as the first element of a list whose second element is an end marker: the marker turns up
 in second place only if exactly one well-formed value came before it. The list and the marker have random names,
 so no text can bring its own. One pass both validates and decodes.
+
+They also give up a whole list or map if one of its elements has another type. A text in which anything has is decoded
+again, each element on its own, so that only the misfits are lost.
 """
 
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 # Left to its defaults, the parser gives up on strings of over 20 million characters, on numbers of over 1,000
 # digits and on values nested over 1,000 deep.
 NO_LIMIT = 2**31 - 1
 
-_ITEMS, _END, _REJECTED, _NUMBER = (f"_{uuid4().hex}" for _ in range(4))
+_ITEMS, _END, _REJECTED, _NUMBER, STRING_MARK = (f"_{uuid4().hex}" for _ in range(5))
 _OPTIONS = f"""map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{_REJECTED}',
     'maxStringLen', '{NO_LIMIT}', 'maxNumLen', '{NO_LIMIT}', 'maxNestingDepth', '{NO_LIMIT}', 'timeZone', 'UTC')"""
@@ -46,17 +51,88 @@ def is_json_object(text: str) -> Column:
 def from_json_object(text: str, fields: str) -> Column:
     """Decode the column `text` as a struct of the DDL `fields`; null unless `is_json_object` holds.
 
-    A declared field of another type is null and doesn't make the text invalid. Only such texts and broken ones
-    are read a second time.
+    A declared field or element of another type is null, keeps its place and doesn't make the text invalid. Only such
+    texts and broken ones are read more than once.
     """
     return F.expr(f"""
         transform(
             array({_framed(text, fields)}),
-            typed -> IF({_is_sound("typed")} OR {_is_object(text)},
-                        coalesce(get(typed.{_ITEMS}, 0), from_json('{{}}', '{_END} BOOLEAN, {fields}')), NULL)
+            typed -> CASE WHEN {_is_sound("typed")} THEN get(typed.{_ITEMS}, 0)
+                          WHEN {_is_object(text)} THEN {_salvaged(text, fields)} END
         )[0]""")
 
 
+def had_misfits(decoded: str) -> str:
+    """SQL for whether a result of `from_json_object` lacks values because they had another type; never null."""
+    return f"{decoded}.{_END} IS NOT NULL"
+
+
+@cache
+def _salvaged(text: str, fields: str) -> str:
+    # The end marker's field is free in the body itself, and tells that it came this way.
+    return _by_element(with_strings_marked(text), StructType.fromDDL(fields), f"'{_END}', false, ")
+
+
+def _by_element(marked: str, data_type: DataType, first_fields: str = "") -> str:
+    """SQL that decodes an object or list `with_strings_marked`. Its lists and maps are split into texts first."""
+    split = _split_type(data_type)
+    plain, texts = (from_valid_json(text, split.simpleString()) for text in (without_marks(marked), marked))
+    if split == data_type and not first_fields:
+        return plain
+    if not isinstance(data_type, StructType):
+        return _rejoined(plain, texts, data_type)
+    fields = _rejoined_fields("read.plain", "read.texts", data_type)
+    both = f"named_struct('plain', {plain}, 'texts', {texts})"
+    return f"transform(array({both}), read -> named_struct({first_fields}{fields}))[0]"
+
+
+def _split_type(data_type: DataType) -> DataType:
+    """The type with text in place of the elements of its outermost lists and maps, which any element then fits."""
+    match data_type:
+        case StructType(fields=fields):
+            return StructType([StructField(field.name, _split_type(field.dataType)) for field in fields])
+        case ArrayType():
+            return ArrayType(StringType())
+        case MapType():
+            return MapType(StringType(), StringType())
+    return data_type
+
+
+def _rejoined(plain: str, texts: str, data_type: DataType) -> str:
+    """SQL for a value of `data_type` from two of its `_split_type`: one as it was sent, and one with marked strings."""
+    if _split_type(data_type) == data_type:
+        return plain
+    match data_type:
+        case ArrayType(elementType=inner):
+            return f"transform({texts}, element -> {_element(inner)})"
+        case MapType(valueType=inner):
+            return f"transform_values({texts}, (key, element) -> {_element(inner)})"
+    return f"IF({plain} IS NULL, NULL, named_struct({_rejoined_fields(plain, texts, data_type)}))"
+
+
+def _rejoined_fields(plain: str, texts: str, struct: StructType) -> str:
+    return ", ".join(f"'{f.name}', {_rejoined(f'{plain}.{f.name}', f'{texts}.{f.name}', f.dataType)}" for f in struct)
+
+
+def _element(data_type: DataType) -> str:
+    opening = "[" if isinstance(data_type, ArrayType) else "{"
+    return f"IF(startswith(element, '{opening}'), {_by_element('element', data_type)}, NULL)"
+
+
+def with_strings_marked(text: str) -> str:
+    """SQL for valid JSON with `STRING_MARK` at the start of every string that is no key.
+
+    A string loses its quotes when it is decoded as text, and could otherwise pass for the value that it spells.
+    """
+    passed_over = rf'(?:[^"]++|"{_CHARACTERS}"(?=\s*:))*+'
+    return rf"""regexp_replace({text}, r'\G({passed_over}")({_CHARACTERS}")', '$1{STRING_MARK}$2')"""
+
+
+def without_marks(text: str) -> str:
+    """SQL that undoes `with_strings_marked`, also on a part that was decoded as text."""
+    return f"replace({text}, '{STRING_MARK}', '')"
+
+
 def from_valid_json(text: str, schema: str) -> str:
     """SQL that decodes the SQL expression `text`, known to be valid JSON, whatever its size."""
     return f"from_json({text}, '{schema}', {_OPTIONS})"

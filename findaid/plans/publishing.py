@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from findaid.operators import catalog, reports
 from findaid.session import together
-from findaid.sources.endpoints import THING_SEARCH
+from findaid.sources.endpoints import ENDPOINTS, THING_SEARCH
 from findaid.sources.exports import read_json_lines, write_json_lines, write_table
-from findaid.sources.responses import current_and_broken
+from findaid.sources.responses import current_and_broken, flaws
 from findaid.sources.workspace import checkpoint
 
 # The catalog takes nothing from thing searches, but their broken bodies are set aside with the rest.
@@ -31,6 +31,11 @@ def publish_catalog(responses: DataFrame, folder: str) -> DataFrame:
     return read_json_lines(responses.sparkSession, folder, "catalog")
 
 
+def write_misfits(responses: DataFrame, folder: str) -> DataFrame:
+    """Write the misfits in all usable responses, under all declared fields, as the table `broken/records`."""
+    return write_table(flaws(responses, *ENDPOINTS).where("path IS NOT NULL").drop("body"), folder, "broken/records")
+
+
 def _stacked(responses: DataFrame, folder: str) -> DataFrame:
     current, broken = current_and_broken(responses, *_INPUT)
     return together(

@@ -9,6 +9,7 @@ from findaid.functions.times import on_utc_date, utc_date
 from findaid.functions.urls import strip_query
 from findaid.operators import audits, providers, sketches
 from findaid.operators.relational import last_per_key
+from findaid.plans.publishing import write_misfits
 from findaid.sources.endpoints import ENDPOINTS
 from findaid.sources.exports import write_table
 from findaid.sources.responses import REQUEST, landed_responses, usable, without_copies
@@ -40,6 +41,14 @@ def scan_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.selectExpr("seq", "provider", "kind", "request_key", items).distinct()
 
 
+def quarantine_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Set aside every record, and every value in or around one, that a provider sent with another type than declared.
+
+    The other jobs read such a value as null. `path` says where it stood in the body, and `pos` in which record.
+    """
+    return write_misfits(read_table(spark, data_dir, "responses"), output_folder(spark, target))
+
+
 def response_store_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the log, day by day, into a stored table of the newest good answer to each request.
 

@@ -47,6 +47,11 @@ class Endpoint:
         """SQL for whether a row of the log came from this endpoint."""
         return f"provider = '{self.provider}' AND kind = '{self.kind}'"
 
+    @property
+    def is_one_record(self) -> bool:
+        """Whether a body is itself the record, instead of holding a list of them."""
+        return self.envelope == "{record}"
+
     @property
     def schema(self) -> str:
         """The DDL to decode a body with."""

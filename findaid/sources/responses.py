@@ -7,19 +7,27 @@ same `seq` are copies.
 The log is read once, for any number of endpoints. That gives *decoded* responses: the request's columns and one
 column per endpoint, which holds the page if the response came from there. Only the wanted fields are shuffled,
 and refetches and copies are reduced before the shuffle, so a request that is polled all day burdens no task.
+
+A *misfit* is a record, or a value in or around one, that has another type than declared. It is decoded as null, and all
+other records keep their values and positions. Jobs set misfits aside together with the broken bodies, in one table:
+a broken response has its `body` there, and a misfit the columns of `findaid.functions.misfits`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from findaid.functions.json import from_json_object, is_json_object
+from findaid.functions.json import from_json_object, had_misfits, is_json_object
+from findaid.functions.misfits import misfits
 from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, last_per_key, with_columns_once
 from findaid.sources.endpoints import ENDPOINTS, Endpoint
 from findaid.sources.tables import read_table
-from findaid.sources.workspace import checkpoint, checkpoint_with
+from findaid.sources.workspace import checkpoint_with
 
 REQUEST = ["provider", "request_key"]
 _HEADER = ["seq", "provider", "kind", "request_key", "request_url", "facet", "after_cursor", "fetched_at"]
+_ORIGIN = ["seq", "provider", "kind", "request_key", "fetched_at"]
+_MISFIT = {"pos": "INT", "path": "STRING", "expected": "STRING", "found": "STRING", "value": "STRING"}
+_WITH_MISFITS = "count_if(usable AND body IS NOT NULL)"
 
 
 def is_usable() -> Column:
@@ -82,16 +90,22 @@ def read_current(spark: SparkSession, data_dir: str, *endpoints: Endpoint) -> Da
 
 
 def landed_and_broken(responses: DataFrame, *endpoints: Endpoint) -> tuple[DataFrame, DataFrame]:
-    """`landed_responses`, and the endpoints' broken responses with their bodies, computed now in one pass."""
-    decoded = checkpoint(_decode(from_endpoint(responses, *endpoints), endpoints))
-    return _usable_part(decoded), without_copies(_broken_part(decoded))
+    """`landed_responses` and their `flaws`, computed now in one pass."""
+    decoded, found = checkpoint_with(_decode(from_endpoint(responses, *endpoints), endpoints), misfits=_WITH_MISFITS)
+    return _usable_part(decoded), _flaws_in(without_copies(_flawed_part(decoded)), endpoints, found["misfits"] > 0)
 
 
 def current_and_broken(responses: DataFrame, *endpoints: Endpoint) -> tuple[DataFrame, DataFrame]:
-    """`current_responses`, and the endpoints' broken responses with their bodies, computed now in one pass."""
+    """`current_responses`, and their misfits together with all the endpoints' broken responses, computed now."""
     keyed = _decode(_contenders(responses, endpoints), endpoints).selectExpr("*", "IF(usable, NULL, seq) AS broken_seq")
-    decoded = checkpoint(last_per_key(keyed, [*REQUEST, "broken_seq"], ["seq"]).drop("broken_seq"))
-    return _usable_part(decoded), from_endpoint(_broken_part(decoded), *endpoints)
+    decoded = last_per_key(keyed, [*REQUEST, "broken_seq"], ["seq"]).drop("broken_seq")
+    decoded, found = checkpoint_with(decoded, misfits=_WITH_MISFITS)
+    return _usable_part(decoded), _flaws_in(_flawed_part(decoded), endpoints, found["misfits"] > 0)
+
+
+def flaws(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:
+    """A row for each of the endpoints' broken responses, and for each misfit in the others. Copies count once."""
+    return _flaws_in(without_copies(_flawed_part(_decode(from_endpoint(responses, *endpoints), endpoints))), endpoints)
 
 
 def pages_of(decoded: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -128,15 +142,16 @@ def _contenders(responses: DataFrame, endpoints: tuple[Endpoint, ...]) -> DataFr
 
 
 def _decode(responses: DataFrame, endpoints: tuple[Endpoint, ...]) -> DataFrame:
-    """The answered rows of the endpoints' providers, decoded, with `usable` and with the `body` if they aren't."""
+    """The answered rows of the endpoints' providers, decoded, with `usable`, and with the `body` if it is flawed."""
     rows = _of_providers(responses, endpoints).withColumnRenamed("url", "request_url")
     parsed = {e.name: F.when(F.expr(e.condition), from_json_object(e.text, e.schema)) for e in endpoints}
     other_is_valid = F.expr(f"NOT ({_any_of(endpoints)})") & is_json_object("body")
     is_valid = " OR ".join(["other_is_valid", *(f"{name} IS NOT NULL" for name in parsed)])
+    is_flawed = " OR ".join([f"NOT ({is_valid})", *map(had_misfits, parsed)])
     return with_columns_once(rows, **parsed, other_is_valid=other_is_valid).selectExpr(
         *_HEADER,
         f"{is_valid} AS usable",
-        f"IF({is_valid}, NULL, body) AS body",
+        f"IF({is_flawed}, body, NULL) AS body",
         *(f"IF({e.name} IS NULL, NULL, {e.page(e.name)}) AS {e.name}" for e in endpoints),
     )
 
@@ -145,5 +160,16 @@ def _usable_part(decoded: DataFrame) -> DataFrame:
     return decoded.where("usable").drop("usable", "body")
 
 
-def _broken_part(decoded: DataFrame) -> DataFrame:
-    return decoded.where("NOT usable").selectExpr("seq", "provider", "kind", "request_key", "fetched_at", "body")
+def _flawed_part(decoded: DataFrame) -> DataFrame:
+    return decoded.where("NOT usable OR body IS NOT NULL").select(*_ORIGIN, "usable", "body")
+
+
+def _flaws_in(flawed: DataFrame, endpoints: tuple[Endpoint, ...], any_misfits: bool = True) -> DataFrame:
+    rows = from_endpoint(flawed, *endpoints)
+    if not any_misfits:
+        return rows.selectExpr(*_ORIGIN, "body", *(f"NULL::{kind} AS {name}" for name, kind in _MISFIT.items()))
+    lists = (
+        F.when(F.expr(f"usable AND {e.condition}"), misfits("body", e.schema, 0 if e.is_one_record else None))
+        for e in endpoints
+    )
+    return rows.select(*_ORIGIN, F.expr("IF(usable, NULL, body) AS body"), F.inline_outer(F.coalesce(*lists)))
