@@ -17,11 +17,25 @@ from findaid.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
+_SLICE_BITS = 18
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _EARLIER_SLICES = f"OVER (PARTITION BY _group ORDER BY _slice {_EARLIER})"
 _EARLIER_IN_SLICE = f"OVER (PARTITION BY _group, _slice ORDER BY _place {_EARLIER})"
 
 
+def with_offsets(rows: DataFrame, per: Sequence[str], number: str, size: str, name: str = "offset") -> DataFrame:
+    """Add the sum of the SQL expression `size` over the group's rows that have a smaller `number`.
+
+    `number` is a serial number, unique in its group. So fixed ranges of it are slices of bounded size, and unlike
+    `OrderedGroups` this needs no sample and no checkpoint. `rows` is read twice.
+    """
+    sliced = rows.withColumns({"_group": F.struct(*per), "_slice": F.shiftright(number, _SLICE_BITS)})
+    totals = sliced.groupBy("_group", "_slice").agg(F.expr(f"sum({size}) AS _total"))
+    carries = totals.selectExpr("_group", "_slice", f"coalesce(sum(_total) {_EARLIER_SLICES}, 0) AS _carry")
+    carried = sliced.withColumn("_place", F.col(number)).join(carries, ["_group", "_slice"])
+    return carried.select(*rows.columns, F.expr(f"_carry + coalesce(sum({size}) {_EARLIER_IN_SLICE}, 0)").alias(name))
+
+
 def top_k(rows: DataFrame, order: Order, k: int, per: Sequence[str] = ()) -> DataFrame:
     """The first `k` rows, of all or of each group, with a `rank` from 1. Each task sends on only its own best."""
     rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order))

@@ -24,11 +24,16 @@ THINGS = replace(THING_SEARCH.only("item_id"), page_columns={"texts": f"{_body_a
 
 
 def whole_records(decoded: DataFrame, endpoint: Endpoint, *page_columns: Column | str) -> DataFrame:
-    """`(seq, pos, item_id, json)` for every record of `PATTERNS` or `THINGS` that has an id."""
+    """`(seq, pos, item_id, json)` for every record of `PATTERNS` or `THINGS` that has an id.
+
+    Responses that were decoded in `outline` give no `json`.
+    """
     record = f"struct(bigint(r.item_id) AS item_id, {with_numbers_released('text')} AS json)"
     zipped = F.expr(f"zip_with(records, texts, (r, text) -> {record})")
-    pages = pages_of(decoded, endpoint).withColumn("records", zipped)
-    return records(pages, *page_columns).where("item_id IS NOT NULL")
+    pages = pages_of(decoded, endpoint)
+    if "texts" not in pages.columns:
+        pages = pages.withColumn("texts", F.array().cast("ARRAY<STRING>"))
+    return records(pages.withColumn("records", zipped), *page_columns).where("item_id IS NOT NULL")
 
 
 def record_fields(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ The jobs write `<target>/<provider>_snapshots.parquet`, so a target can be the d
 history jobs.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -21,8 +22,8 @@ from findaid.operators.providers import ARRIVAL
 from findaid.operators.relational import last_per_key, stack
 from findaid.session import together
 from findaid.sources import files, snapshots
-from findaid.sources.endpoints import PATTERN_DETAIL, PATTERN_SEARCH, REPO_SEARCH, THING_SEARCH
-from findaid.sources.responses import answered, from_endpoint, landed_and_broken, without_copies
+from findaid.sources.endpoints import PATTERN_DETAIL, PATTERN_SEARCH, REPO_SEARCH, THING_SEARCH, Endpoint
+from findaid.sources.responses import answered, from_endpoint, landed_and_broken, landed_responses, without_copies
 from findaid.sources.store import Store, Table
 from findaid.sources.tables import SCHEMAS, read_table, table_path
 from findaid.sources.workspace import checkpoint, output_folder
@@ -33,6 +34,10 @@ _REPO_COLUMNS = "url description readme stargazer_count fork_count issues pull_r
 _PATTERN_COLUMNS = "pattern_id permalink name notes".split()
 _THING_COLUMNS = "thing_id url public_url name like_count".split()
 _THING_HITS = THING_SEARCH.only(*_THING_COLUMNS, "tag_slugs")
+_PATTERN_HITS = PATTERN_SEARCH.only("pattern_id")
+_PATTERN_DETAILS = PATTERN_DETAIL.only(*_PATTERN_COLUMNS, "pattern_categories", "pattern_attributes")
+# The columns that decide which records a snapshot takes.
+_IDENTIFYING = {"url", "pattern_id", "thing_id", "item_id"}
 
 
 def repo_snapshot_job(
@@ -40,9 +45,7 @@ def repo_snapshot_job(
 ) -> DataFrame:
     """Write a snapshot per day, or for one day, with a row for every repository on a search page fetched that day."""
     search = REPO_SEARCH.only(*_REPO_COLUMNS, "funding_links")
-    run = _Run.start(spark, data_dir, target, day)
-    landed, broken = landed_and_broken(run.responses, search)
-    stored = run.publish(providers.repo_nodes(without_copies(landed), _snapshot_date()), broken, "repo_snapshots")
+    stored = _Run.start(spark, data_dir, target, day).publish("repo_snapshots", _repo_rows, search)
     return stored.selectExpr(*ARRIVAL, "snapshot_date", *_REPO_COLUMNS)
 
 
@@ -50,18 +53,12 @@ def pattern_snapshot_job(
     spark: SparkSession, data_dir: str, target: str | None = None, day: date | None = None
 ) -> DataFrame:
     """Write a snapshot per day, or for one day, with that day's newest detail of every pattern its searches found."""
-    detail = PATTERN_DETAIL.only(*_PATTERN_COLUMNS, "categories", "attributes")
     run = _Run.start(spark, data_dir, target, day)
-    landed, broken = landed_and_broken(run.responses, PATTERN_SEARCH.only("pattern_id"), detail)
-    key = ["snapshot_date", "pattern_id"]
-    wanted = providers.pattern_hits(landed, _snapshot_date()).select(*key).distinct()
-    details = last_per_key(providers.pattern_details(landed, _snapshot_date()), key, ARRIVAL)
-    rows = details.join(wanted, key).selectExpr(
-        "* EXCEPT (categories, attributes)",
-        "transform(categories, name -> struct(name)) AS pattern_categories",
-        "transform(attributes, permalink -> struct(permalink)) AS pattern_attributes",
-    )
-    return run.publish(rows, broken, "pattern_snapshots").selectExpr(
+
+    def rows_of(landed: DataFrame) -> DataFrame:
+        return _found_that_day(providers.pattern_details(landed, _snapshot_date()), landed, "pattern_id")
+
+    return run.publish("pattern_snapshots", rows_of, _PATTERN_HITS, _PATTERN_DETAILS).selectExpr(
         "snapshot_date",
         *_PATTERN_COLUMNS,
         "pattern_categories.name AS categories",
@@ -73,9 +70,7 @@ def thing_snapshot_job(
     spark: SparkSession, data_dir: str, target: str | None = None, day: date | None = None
 ) -> DataFrame:
     """Write a snapshot per day, or for one day, with a row for every thing on a search page fetched that day."""
-    run = _Run.start(spark, data_dir, target, day)
-    landed, broken = landed_and_broken(run.responses, _THING_HITS)
-    stored = run.publish(_thing_rows(landed), broken, "thing_snapshots")
+    stored = _Run.start(spark, data_dir, target, day).publish("thing_snapshots", _thing_rows, _THING_HITS)
     return stored.selectExpr(*ARRIVAL, "snapshot_date", *_THING_COLUMNS, "tags")
 
 
@@ -88,19 +83,19 @@ def snapshot_all_fields(
     """
     run = _Run.start(spark, data_dir, target, day)
 
-    def patterns() -> DataFrame:
-        landed, broken = landed_and_broken(run.responses, PATTERN_SEARCH.only("pattern_id"), whole.PATTERNS)
-        key = ["snapshot_date", "item_id"]
-        wanted = providers.pattern_hits(landed, _snapshot_date()).select("snapshot_date", "pattern_id").distinct()
-        details = last_per_key(whole.whole_records(landed, whole.PATTERNS, _snapshot_date(), "provider"), key, ARRIVAL)
-        return run.publish(details.join(wanted.toDF(*key), key), broken, "pattern_records")
+    def patterns(landed: DataFrame) -> DataFrame:
+        details = whole.whole_records(landed, whole.PATTERNS, _snapshot_date(), "provider")
+        return _found_that_day(details, landed, "item_id")
 
-    def things() -> DataFrame:
-        landed, broken = landed_and_broken(run.responses, whole.THINGS)
-        hits = whole.whole_records(without_copies(landed), whole.THINGS, _snapshot_date(), "provider")
-        return run.publish(hits, broken, "thing_records")
+    def things(landed: DataFrame) -> DataFrame:
+        return whole.whole_records(without_copies(landed), whole.THINGS, _snapshot_date(), "provider")
 
-    fields = whole.record_fields(stack(together(spark, patterns, things)))
+    stored = together(
+        spark,
+        lambda: run.publish("pattern_records", patterns, _PATTERN_HITS, whole.PATTERNS),
+        lambda: run.publish("thing_records", things, whole.THINGS),
+    )
+    fields = whole.record_fields(stack(stored))
     values = ["json_type", "text_value", "number_value", "nested_json"]
     return fields.select("provider", *ARRIVAL, "field", "snapshot_date", "item_id", *values)
 
@@ -153,6 +148,17 @@ def _snapshot_date() -> Column:
     return utc_date("fetched_at").alias("snapshot_date")
 
 
+def _repo_rows(landed: DataFrame) -> DataFrame:
+    return providers.repo_nodes(without_copies(landed), _snapshot_date())
+
+
+def _found_that_day(details: DataFrame, landed: DataFrame, id_column: str) -> DataFrame:
+    """Each day's newest detail of the patterns that a search showed on that day."""
+    key = ["snapshot_date", id_column]
+    shown = providers.pattern_hits(landed, _snapshot_date()).select("snapshot_date", "pattern_id").distinct()
+    return last_per_key(details, key, ARRIVAL).join(shown.toDF(*key), key)
+
+
 def _thing_rows(landed: DataFrame) -> DataFrame:
     return providers.thing_hits(without_copies(landed), _snapshot_date()).withColumnRenamed("tag_slugs", "tags")
 
@@ -166,7 +172,7 @@ def _backfill(landed: DataFrame, path: str) -> DataFrame:
     def write(pages: DataFrame, dates: list[date]) -> None:
         if dates:
             rows = _thing_rows(pages.where(on_utc_date("fetched_at", *dates)))
-            snapshots.write_days(snapshots.numbered(rows, ARRIVAL), path, dates)
+            snapshots.write_days(snapshots.numbered(rows, rows), path, dates)
 
     def count_stored(name: str) -> DataFrame:
         stored = snapshots.read_days(spark, path, SCHEMAS["thing_snapshots"])
@@ -197,13 +203,20 @@ class _Run:
         log = read_table(spark, data_dir, "responses")
         return cls(log.where(on_utc_date("fetched_at", day)) if day else log, output_folder(spark, target), day)
 
-    def publish(self, rows: DataFrame, broken: DataFrame, name: str) -> DataFrame:
-        """Replace the run's days of a snapshot table and of its broken bodies, and return all days now stored."""
-        spark, path, aside = rows.sparkSession, table_path(self.folder, name), f"{self.folder}/broken/{name}"
+    def publish(self, name: str, rows_of: Callable[[DataFrame], DataFrame], *endpoints: Endpoint) -> DataFrame:
+        """Replace the run's days of a snapshot table and of its flaws, and return all days now stored.
+
+        `rows_of` picks the records from the endpoints' decoded responses. A first reading of the log keeps just their
+        ids and the flaws. With the ids counted, a second one takes the texts straight to the snapshot.
+        """
+        spark, path, aside = self.responses.sparkSession, table_path(self.folder, name), f"{self.folder}/broken/{name}"
         days = self._days() if files.exists(spark, path) or files.exists(spark, aside) else []
+        outlines = (endpoint.outline(*sorted(_IDENTIFYING & endpoint.fields.keys())) for endpoint in endpoints)
+        ids, broken = landed_and_broken(self.responses, *outlines)
 
         def write_rows() -> StructType:
-            snapshots.write_days(numbered := snapshots.numbered(rows, ARRIVAL), path, days)
+            numbered = snapshots.numbered(rows_of(landed_responses(self.responses, *endpoints)), rows_of(ids))
+            snapshots.write_days(numbered, path, days)
             return numbered.schema
 
         broken = snapshots.by_day(broken.select("*", _snapshot_date()))

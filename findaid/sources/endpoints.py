@@ -37,6 +37,10 @@ class Endpoint:
         """The same endpoint with just these record columns."""
         return replace(self, fields={column: self.fields[column] for column in columns})
 
+    def outline(self, *columns: str) -> Self:
+        """Like `only`, and without page columns, but bodies are still held to the types of all columns."""
+        return replace(self.only(*columns), envelope=self.schema, page_columns={})
+
     @property
     def name(self) -> str:
         """The column of decoded responses that holds this endpoint's pages."""
@@ -50,7 +54,7 @@ class Endpoint:
     @property
     def is_one_record(self) -> bool:
         """Whether a body is itself the record, instead of holding a list of them."""
-        return self.envelope == "{record}"
+        return self.records == "array({body})"
 
     @property
     def schema(self) -> str:
@@ -84,6 +88,11 @@ def _each(name: str, inner: str) -> Field:
     return Field(f"{name} ARRAY<STRUCT<{inner} STRING>>", _tidy(f"r.{name}.{inner}"))
 
 
+def _each_as_struct(name: str, inner: str) -> Field:
+    declaration, values = _each(name, inner)
+    return Field(declaration, f"transform({values}, value -> named_struct('{inner}', value))")
+
+
 _ID_AS_TEXT = Field("id BIGINT", "CAST(r.id AS STRING)")
 _THING_TAGS = "tags ARRAY<STRUCT<name STRING, tag STRING>>"
 _THING = {
@@ -160,6 +169,8 @@ PATTERN_DETAIL = Endpoint(
         "notes": _scalar("notes"),
         "categories": _each("pattern_categories", "name"),
         "attributes": _each("pattern_attributes", "permalink"),
+        "pattern_categories": _each_as_struct("pattern_categories", "name"),
+        "pattern_attributes": _each_as_struct("pattern_attributes", "permalink"),
     },
 )
 
@@ -193,3 +204,9 @@ THING_DETAIL = Endpoint(
 
 SEARCHES = (REPO_SEARCH, PATTERN_SEARCH, THING_SEARCH)
 ENDPOINTS = (*SEARCHES, PATTERN_DETAIL, THING_DETAIL)
+
+
+def with_columns_of(*wanted: Endpoint) -> tuple[Endpoint, ...]:
+    """Each of the endpoints once, with all the columns that are wanted of it, so that one decoding serves all."""
+    columns = ([name for one in wanted if one.name == known.name for name in one.fields] for known in ENDPOINTS)
+    return tuple(known.only(*names) for known, names in zip(ENDPOINTS, columns, strict=True) if names)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from findaid.operators.ordering import Order, ranked
+from findaid.operators.ordering import with_offsets
+from findaid.operators.relational import ROW_BYTES, broadcast_below_limit
 from findaid.sources import files
-from findaid.sources.workspace import observed
+from findaid.sources.workspace import checkpoint_with, observed
 
 logger = logging.getLogger(__name__)
 
@@ -37,14 +38,22 @@ def by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "snapshot_date")
 
 
-def numbered(rows: DataFrame, order: Order) -> DataFrame:
-    """Rows laid out by day, with a `row_id` that rises by day and then by `order`.
+def numbered(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Records laid out by day, with a `row_id` that rises by day, then by response and then by position in it.
+
+    `places` are the same records, with at least `snapshot_date`, `seq` and `pos`. A record's rank is the number of
+    records in the day's earlier responses, which is a prefix sum over one small row per response, plus its rank in its
+    own. So `rows` are read once, and are neither sorted nor stored on the way.
 
     Every day has a range of ids to itself, so they stay unique whichever days a rerun replaces.
     """
-    within = f"IF(rank < {ROWS_PER_DAY}, rank, raise_error('A snapshot has more rows than its day has ids.'))"
-    row_id = f"unix_date(snapshot_date) * {ROWS_PER_DAY} + {within} AS row_id"
-    return ranked(rows, order, per=["snapshot_date"]).selectExpr("* EXCEPT (rank)", row_id)
+    responses = places.groupBy("snapshot_date", "seq").agg(F.expr("sort_array(collect_set(pos)) AS _positions"))
+    responses, size = checkpoint_with(responses, bytes=ROW_BYTES)
+    offsets = with_offsets(responses, ["snapshot_date"], "seq", "size(_positions)", "_offset").drop("snapshot_date")
+    rank = "_offset + array_position(_positions, pos)"
+    within = f"IF({rank} < {ROWS_PER_DAY}, {rank}, raise_error('A snapshot has more rows than its day has ids.'))"
+    row_id = F.expr(f"unix_date(snapshot_date) * {ROWS_PER_DAY} + {within} AS row_id")
+    return by_day(rows.join(broadcast_below_limit(offsets, size["bytes"]), "seq").select(*rows.columns, row_id))
 
 
 def write_filled_columns(rows: DataFrame, path: str) -> list[date]:

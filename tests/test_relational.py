@@ -3,7 +3,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from findaid.operators import relational
-from findaid.operators.ordering import OrderedGroups, ranked, top_k
+from findaid.operators.ordering import OrderedGroups, ranked, top_k, with_offsets
 from tests.support import configured, physical_plan, rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -88,3 +88,15 @@ def test_all_rows_are_numbered_without_a_single_partition(spark, skewed):
 def test_top_k_is_cut_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in physical_plan(top_k(skewed, ["id"], 3, per=["key"]))
     assert "TakeOrderedAndProject" in physical_plan(top_k(skewed, ["value", "id"], 3))
+
+
+def test_offsets_and_running_xors_equal_those_of_one_window(spark):
+    numbered = spark.range(-300, 300).selectExpr("nullif(id % 3, 0) part", "id * id * id serial", "id % 7 size")
+    in_order = Window.partitionBy("part").orderBy("serial")
+    offsets = numbered.withColumn("offset", F.sum("size").over(in_order) - F.col("size"))
+    assert rows(with_offsets(numbered, ["part"], "serial", "size")) == rows(offsets)
+
+    with configured(spark, MANY_SLICES):
+        running = OrderedGroups.of(numbered, ["part"], ["serial"]).with_running_xor(a="serial", b="size + 1").rows
+    xors = {"a": F.bit_xor("serial").over(in_order), "b": F.bit_xor(F.col("size") + 1).over(in_order)}
+    assert rows(running) == rows(numbered.withColumns(xors))

@@ -1,10 +1,12 @@
 import logging
 from datetime import date
+from random import Random
 
 import pytest
 
+from findaid.operators import relational
 from findaid.plans import history, keyword_search, snapshots
-from findaid.sources.snapshots import read_day
+from findaid.sources.snapshots import ROWS_PER_DAY, read_day
 from findaid.sources.tables import SCHEMAS, read_table
 from tests.odd_tables import DAYS
 from tests.support import assert_matches_sql, data_files, response, rows, write_tables
@@ -131,3 +133,35 @@ def test_a_restart_goes_on_after_the_last_finished_day(spark, odd_rows, tmp_path
 
     assert_matches_sql(job(spark, str(tmp_path), str(target)), job.__name__, str(tmp_path))
     assert data_files(target) == written
+
+
+@pytest.mark.parametrize("broadcast_bytes", [relational.BROADCAST_BYTES, -1])
+def test_row_ids_are_the_ranks_of_the_records_in_their_day(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", broadcast_bytes)
+    chance, log = Random(3), []
+    for seq in chance.sample(range(-(2**19), 2**20), 60):
+        hits = chance.choices([{"id": seq}, {"id": seq}, {"name": "no id"}, None], k=chance.randrange(6))
+        log += [response(seq, "things search", {"hits": hits}, chance.choice([0, 24]))] * chance.randint(1, 2)
+    data_dir = write_tables(tmp_path, responses=log)
+    snapshots.thing_snapshot_job(spark, data_dir, data_dir)
+
+    stored = rows(spark.read.parquet(f"{data_dir}/thing_snapshots.parquet"), "snapshot_date", "seq", "pos", "row_id")
+    assert len(stored) == sum({page["seq"]: page["body"].count('"id"') for page in log}.values())
+    for day in (FIRST, SECOND):
+        ids = [row[-1] - (day - date(1970, 1, 1)).days * ROWS_PER_DAY for row in stored if row[0] == day]
+        assert ids == list(range(1, len(ids) + 1))
+
+
+def test_texts_are_stored_nowhere_but_in_the_snapshot(spark, tmp_path, monkeypatch):
+    def page(seq):
+        readmes = (Random(seq + pos / 8).randbytes(20_000).hex() for pos in range(5))
+        edges = [{"node": {"url": "u", "object": {"text": readme}}} for readme in readmes]
+        return response(seq, "repos search", {"data": {"search": {"edges": edges}}})
+
+    def stored_bytes(folder):
+        return sum(path.stat().st_size for path in (tmp_path / folder).rglob("part-*"))
+
+    data_dir = write_tables(tmp_path / "log", responses=[page(seq) for seq in range(10)])
+    monkeypatch.setattr("findaid.sources.workspace.shared_folder", lambda spark: str(tmp_path / "shared"))
+    snapshots.repo_snapshot_job(spark, data_dir, str(tmp_path / "out"))
+    assert 0 < stored_bytes("shared") < stored_bytes("out") / 50
