@@ -8,6 +8,10 @@ The log is read once, for any number of endpoints. That gives *decoded* response
 column per endpoint, which holds the page if the response came from there. Only the wanted fields are shuffled,
 and refetches and copies are reduced before the shuffle, so a request that is polled all day burdens no task.
 
+Which responses are current is first asked of the header columns. If most answers have been replaced by refetches, only
+each request's newest is decoded, and older ones only where that is broken. That takes a second reading of the bodies,
+so a log with few refetches is simply decoded whole. Both ways give the same rows.
+
 A *misfit* is a record, or a value in or around one, that has another type than declared. It is decoded as null, and all
 other records keep their values and positions. Jobs set misfits aside together with the broken bodies, in one table:
 a broken response has its `body` there, and a misfit the columns of `findaid.functions.misfits`.
@@ -18,12 +22,26 @@ from pyspark.sql import functions as F
 
 from findaid.functions.json import from_json_object, had_misfits, is_json_object
 from findaid.functions.misfits import misfits
-from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, last_per_key, with_columns_once
-from findaid.sources.endpoints import ENDPOINTS, Endpoint
+from findaid.operators.bitmaps import flagged_in_passes
+from findaid.operators.ordering import top_k
+from findaid.operators.relational import (
+    ROW_BYTES,
+    broadcast_below_limit,
+    last_per_key,
+    lookup,
+    stack,
+    with_columns_once,
+)
+from findaid.sources.endpoints import Endpoint
 from findaid.sources.tables import read_table
-from findaid.sources.workspace import checkpoint_with
+from findaid.sources.workspace import checkpoint, checkpoint_with
 
 REQUEST = ["provider", "request_key"]
+# From this many answers per request on, picking the newest before decoding is cheaper than decoding all.
+ANSWERS_WORTH_PICKING = 2
+
+# A request whose newest answer is broken tries this many older ones, and so many times more in each further round.
+_FALLBACKS = 4
 _HEADER = ["seq", "provider", "kind", "request_key", "request_url", "facet", "after_cursor", "fetched_at"]
 _ORIGIN = ["seq", "provider", "kind", "request_key", "fetched_at"]
 _MISFIT = {"pos": "INT", "path": "STRING", "expected": "STRING", "found": "STRING", "value": "STRING"}
@@ -68,7 +86,10 @@ def landed_responses(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:
 
 def current_responses(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:
     """The current response to every request that the endpoints have answered, decoded."""
-    return last_per_key(_usable_part(_decode(_contenders(responses, endpoints), endpoints)), REQUEST, ["seq"])
+    rows, mostly_replaced = _contenders(responses, endpoints)
+    if mostly_replaced:
+        return _usable_part(_newest_first(rows, endpoints, all_broken=False))
+    return last_per_key(_usable_part(_decode(rows, endpoints)), REQUEST, ["seq"])
 
 
 def answered_elsewhere(responses: DataFrame, requests: DataFrame, *endpoints: Endpoint) -> DataFrame:
@@ -97,7 +118,11 @@ def landed_and_broken(responses: DataFrame, *endpoints: Endpoint) -> tuple[DataF
 
 def current_and_broken(responses: DataFrame, *endpoints: Endpoint) -> tuple[DataFrame, DataFrame]:
     """`current_responses`, and their misfits together with all the endpoints' broken responses, computed now."""
-    keyed = _decode(_contenders(responses, endpoints), endpoints).selectExpr("*", "IF(usable, NULL, seq) AS broken_seq")
+    rows, mostly_replaced = _contenders(responses, endpoints)
+    if mostly_replaced:
+        decoded = _newest_first(rows, endpoints, all_broken=True)
+        return _usable_part(decoded), _flaws_in(_flawed_part(decoded), endpoints)
+    keyed = _decode(rows, endpoints).selectExpr("*", "IF(usable, NULL, seq) AS broken_seq")
     decoded = last_per_key(keyed, [*REQUEST, "broken_seq"], ["seq"]).drop("broken_seq")
     decoded, found = checkpoint_with(decoded, misfits=_WITH_MISFITS)
     return _usable_part(decoded), _flaws_in(_flawed_part(decoded), endpoints, found["misfits"] > 0)
@@ -132,24 +157,64 @@ def _of_providers(responses: DataFrame, endpoints: tuple[Endpoint, ...]) -> Data
     return answered(responses).where(F.col("provider").isin(sorted({endpoint.provider for endpoint in endpoints})))
 
 
-def _contenders(responses: DataFrame, endpoints: tuple[Endpoint, ...]) -> DataFrame:
-    """The rows that may be current for the endpoints' requests, without the bodies of other endpoints."""
-    providers, names = {endpoint.provider for endpoint in endpoints}, {endpoint.name for endpoint in endpoints}
-    if all(known.name in names for known in ENDPOINTS if known.provider in providers):
-        return responses
-    own = answered(from_endpoint(responses, *endpoints))
-    return own.unionByName(answered_elsewhere(responses, own.select(*REQUEST).distinct(), *endpoints))
+def _contenders(responses: DataFrame, endpoints: tuple[Endpoint, ...]) -> tuple[DataFrame, bool]:
+    """The rows that may be current for the endpoints' requests, and whether most of them have been replaced.
+
+    One aggregation of the header columns tells both. The bodies of other endpoints are left out unless they answer one
+    of these requests too.
+    """
+    requests = _of_providers(responses, endpoints).groupBy(*REQUEST)
+    requests = requests.agg(F.expr(f"count_if({_any_of(endpoints)}) AS own"), F.expr("count(*) AS answers"))
+    totals = ["count(*)", "coalesce(sum(answers), 0)", "count_if(answers > own)"]
+    asked, answers, contested = requests.where("own > 0").selectExpr(*totals).first()
+    rows = from_endpoint(answered(responses), *endpoints)
+    if contested:
+        rows = rows.unionByName(answered_elsewhere(responses, rows.select(*REQUEST).distinct(), *endpoints))
+    return rows, answers > asked * ANSWERS_WORTH_PICKING
+
+
+def _newest_first(rows: DataFrame, endpoints: tuple[Endpoint, ...], all_broken: bool) -> DataFrame:
+    """The current responses as `_decode` gives them, found by going back from each request's newest answer.
 
+    With `all_broken`, every broken response is listed too, for which the replaced bodies are checked but not decoded.
+    """
 
-def _decode(responses: DataFrame, endpoints: tuple[Endpoint, ...]) -> DataFrame:
-    """The answered rows of the endpoints' providers, decoded, with `usable`, and with the `body` if it is flawed."""
+    def decode(picked: DataFrame, check_others: bool) -> DataFrame:
+        parts = flagged_in_passes(rows, picked.select("seq"), "picked")
+        decoded = (_decode(part if check_others else part.where("picked"), endpoints, "picked") for part in parts)
+        return stack(checkpoint(without_copies(part.where("is_decoded OR NOT usable"))) for part in decoded)
+
+    headers = rows.select(*REQUEST, "seq")
+    newest = decode(headers.groupBy(*REQUEST).agg(F.expr("max(seq) AS seq")), check_others=all_broken)
+    found, tries = [newest if all_broken else newest.where("usable")], _FALLBACKS
+    failing = newest.where("is_decoded AND NOT usable").selectExpr(*REQUEST, "seq AS oldest_tried")
+    while True:
+        older = lookup(headers, failing, REQUEST, "inner").where("seq < oldest_tried").distinct()
+        older, left = checkpoint_with(top_k(older, [F.desc("seq")], tries, per=REQUEST), deepest="max(rank)")
+        if left["deepest"]:
+            tried = decode(older, check_others=False)
+            found.append(last_per_key(tried.where("usable"), REQUEST, ["seq"]))
+        if left["deepest"] != tries:
+            return stack(found)
+        outcomes = tried.groupBy(*REQUEST).agg(F.expr("min(seq) AS oldest_tried"), F.expr("any(usable) AS settled"))
+        failing, tries = outcomes.where("NOT settled"), tries * _FALLBACKS
+
+
+def _decode(responses: DataFrame, endpoints: tuple[Endpoint, ...], wanted: str = "true") -> DataFrame:
+    """The answered rows of the endpoints' providers, with `usable`, their page, and the `body` if it is flawed.
+
+    Rows that fail the SQL condition `wanted` are only checked, and `is_decoded` is false for them.
+    """
     rows = _of_providers(responses, endpoints).withColumnRenamed("url", "request_url")
-    parsed = {e.name: F.when(F.expr(e.condition), from_json_object(e.text, e.schema)) for e in endpoints}
-    other_is_valid = F.expr(f"NOT ({_any_of(endpoints)})") & is_json_object("body")
+    parsed = {
+        e.name: F.when(F.expr(f"{wanted} AND {e.condition}"), from_json_object(e.text, e.schema)) for e in endpoints
+    }
+    other_is_valid = F.expr(f"NOT ({wanted} AND ({_any_of(endpoints)}))") & is_json_object("body")
     is_valid = " OR ".join(["other_is_valid", *(f"{name} IS NOT NULL" for name in parsed)])
     is_flawed = " OR ".join([f"NOT ({is_valid})", *map(had_misfits, parsed)])
     return with_columns_once(rows, **parsed, other_is_valid=other_is_valid).selectExpr(
         *_HEADER,
+        f"{wanted} AS is_decoded",
         f"{is_valid} AS usable",
         f"IF({is_flawed}, body, NULL) AS body",
         *(f"IF({e.name} IS NULL, NULL, {e.page(e.name)}) AS {e.name}" for e in endpoints),
@@ -157,7 +222,7 @@ def _decode(responses: DataFrame, endpoints: tuple[Endpoint, ...]) -> DataFrame:
 
 
 def _usable_part(decoded: DataFrame) -> DataFrame:
-    return decoded.where("usable").drop("usable", "body")
+    return decoded.where("usable").drop("is_decoded", "usable", "body")
 
 
 def _flawed_part(decoded: DataFrame) -> DataFrame:

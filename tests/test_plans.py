@@ -9,8 +9,10 @@ from findaid.sources.responses import read_current
 from tests.support import configured, physical_plan, response, rows, shuffled_rows, write_tables
 
 
-def test_hits_and_details_share_one_filtered_scan(spark, odd_data):
-    table = providers.thing_table(read_current(spark, odd_data, *providers.THING_TABLE_INPUT))
+def test_hits_and_details_share_one_filtered_scan(spark, tmp_path, odd_rows):
+    one_answer_each = {row["request_key"]: row for row in odd_rows["responses"]}
+    data_dir = write_tables(tmp_path, responses=list(one_answer_each.values()))
+    table = providers.thing_table(read_current(spark, data_dir, *providers.THING_TABLE_INPUT))
     table.collect()
     assert physical_plan(table).count("FileScan") == 1
     assert "EqualTo(status_code,200)" in physical_plan(table)
