@@ -41,14 +41,20 @@ def later_pattern_pages(current: DataFrame) -> DataFrame:
     )
 
 
-def thing_pages(facets: DataFrame, current: DataFrame, per_page: int = THINGS_PER_PAGE) -> DataFrame:
-    """All pages of every thing search: as many as it asks for, or else as the total on its first page needs."""
+def thing_pages(
+    facets: DataFrame, current: DataFrame, per_page: int = THINGS_PER_PAGE, answered_only: bool = False
+) -> DataFrame:
+    """All pages of every thing search: as many as it asks for, or else as the total on its first page needs.
+
+    With `answered_only`, just of the searches whose first page is in `current`.
+    """
 
     def key_of(page: str) -> str:
         return f"concat(base_url, '?per_page={per_page}&page=', {page}, '&type=thing') AS request_key"
 
     searches = facets.where("provider = 'things'").selectExpr("facet", "base_url", "max_pages", key_of("1"))
-    sized = lookup(searches, pages_of(current, THING_SEARCH).select("request_key", "reported"), ["request_key"])
+    totals = pages_of(current, THING_SEARCH).select("request_key", "reported")
+    sized = lookup(searches, totals, ["request_key"], "inner" if answered_only else "left")
     last_page = f"coalesce(max_pages, greatest(reported, 0) div {per_page} + 1)"
     return explode_range(sized, "1", last_page, "page").selectExpr("facet", "page", key_of("page"))
 
@@ -61,7 +67,12 @@ def with_landed(requests: DataFrame, answers: DataFrame) -> DataFrame:
 
 def next_cursors(facets: DataFrame, current: DataFrame, default_limit: int = DEFAULT_REPO_PAGES) -> DataFrame:
     """The cursors that a repository page offers and none has followed, for searches below their page limit."""
-    pages = pages_of(current, REPO_SEARCH).where("facet IS NOT NULL")
+    return unfollowed_cursors(facets, pages_of(current, REPO_SEARCH), default_limit)
+
+
+def unfollowed_cursors(facets: DataFrame, pages: DataFrame, default_limit: int = DEFAULT_REPO_PAGES) -> DataFrame:
+    """`next_cursors` from all pages `(facet, after_cursor, next_cursor)` of some repository searches."""
+    pages = pages.where("facet IS NOT NULL")
     open_searches = (
         pages.groupBy("facet")
         .agg(F.expr("count(*) AS pages_landed"))
@@ -96,11 +107,11 @@ def detail_requests(batched: DataFrame) -> DataFrame:
     )
 
 
-def missing_pattern_details(current: DataFrame) -> DataFrame:
-    """Requests for the patterns that were found but have no detail, batched by ascending id."""
+def undetailed_patterns(current: DataFrame) -> DataFrame:
+    """The `pattern_id` of each pattern that was found but has no detail."""
     known = pattern_details(current).selectExpr("pattern_id", "true AS known")
     ids = stack([pattern_hits(current), known]).groupBy("pattern_id").agg(F.expr("count(known) AS details"))
-    return detail_requests(with_batch(ids.where("details = 0"), ["pattern_id"], PATTERNS_PER_REQUEST))
+    return ids.where("details = 0").select("pattern_id")
 
 
 def missing_thing_details(current: DataFrame) -> DataFrame:
@@ -121,19 +132,32 @@ def pending_requests(facets: DataFrame, current: DataFrame, per_page: int = THIN
 
     A request that is named several times has the earliest of its stages and the least of its saved searches.
     """
-    facets = facets.withColumn("params", without_credentials("params"))
-    cursors = next_cursors(facets, current)
-    mentions = stack(
-        [
-            current.selectExpr(*REQUEST, "'landed' AS stage"),
-            first_pages(facets).selectExpr("*", "'first_page' AS stage"),
-            _staged(cursors, "repos", "next_page", "facet", "base_url AS url", "next_cursor AS after_cursor"),
-            _staged(later_pattern_pages(current), "patterns", "next_page", "facet"),
-            _staged(thing_pages(facets, current, per_page), "things", "next_page", "facet"),
-            _staged(missing_pattern_details(current), "patterns", "detail"),
-            _staged(missing_thing_details(current), "things", "detail"),
-        ]
+    first = first_pages(facets.withColumn("params", without_credentials("params")))
+    following = following_requests(
+        current, next_cursors(facets, current), thing_pages(facets, current, per_page), undetailed_patterns(current)
     )
+    landed = current.selectExpr(*REQUEST, "'landed' AS stage")
+    return each_request_once(stack([landed, first.selectExpr("*", "'first_page' AS stage"), following]))
+
+
+def following_requests(
+    current: DataFrame, cursors: DataFrame, pages_of_things: DataFrame, undetailed: DataFrame | None
+) -> DataFrame:
+    """Every mention of a later page or a detail. The `undetailed` patterns, if given, are batched by ascending id."""
+    mentions = [
+        _staged(cursors, "repos", "next_page", "facet", "base_url AS url", "next_cursor AS after_cursor"),
+        _staged(later_pattern_pages(current), "patterns", "next_page", "facet"),
+        _staged(pages_of_things, "things", "next_page", "facet"),
+        _staged(missing_thing_details(current), "things", "detail"),
+    ]
+    if undetailed is not None:
+        batches = detail_requests(with_batch(undetailed, ["pattern_id"], PATTERNS_PER_REQUEST))
+        mentions.append(_staged(batches, "patterns", "detail"))
+    return stack(mentions)
+
+
+def each_request_once(mentions: DataFrame) -> DataFrame:
+    """One row, ready for the fetcher, for each request that no mention calls `landed`."""
     earliest = "min_by(stage, array_position(array('landed', 'first_page', 'next_page', 'detail'), stage))"
     requests = first_per_key(mentions, REQUEST, ["facet IS NULL", "facet", "after_cursor"], stage=earliest)
     return requests.where("stage != 'landed'").withColumns(

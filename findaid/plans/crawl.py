@@ -2,32 +2,35 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.operators import audits, catalog, frontier, providers
 from findaid.operators.frontier import THINGS_PER_PAGE
+from findaid.operators.moving_frontier import MovingFrontier
 from findaid.operators.ordering import ranked
-from findaid.operators.relational import concat_lists, last_per_key, lookup, stack
-from findaid.plans.catalog import unified_catalog
-from findaid.plans.publishing import publish_catalog
+from findaid.operators.relational import concat_lists, lookup, stack
+from findaid.plans.publishing import PUBLISH_INPUT, publish_decoded
+from findaid.session import together
 from findaid.sources import fetcher, files, recordings
-from findaid.sources.endpoints import PATTERN_SEARCH, REPO_SEARCH, THING_SEARCH, Endpoint
+from findaid.sources.endpoints import PATTERN_SEARCH, REPO_SEARCH, THING_SEARCH, Endpoint, with_columns_of
 from findaid.sources.exports import write_table
 from findaid.sources.responses import (
     REQUEST,
     answered_elsewhere,
+    current_and_broken,
     current_responses,
+    landed_and_broken,
     landed_pages,
-    landed_responses,
     pages_of,
     read_current,
     usable,
     without_copies,
 )
 from findaid.sources.tables import read_table, table_path
-from findaid.sources.workspace import Iterations, checkpoint, output_folder, short_lived_checkpoints
+from findaid.sources.workspace import GrowingTable, checkpoint, output_folder, short_lived_checkpoints
 
 logger = logging.getLogger(__name__)
 
@@ -128,28 +131,38 @@ def crawl_to_catalog(
     Attempts are appended to a continuation of the log in `target`, from which a stopped run goes on. One run sends a
     request in one round only; those that never land are listed in `unanswered`. Without `connect`, the data folder's
     recordings answer.
+
+    Every body is decoded once, for planning and publishing alike, and a round plans from the last one's answers.
     """
     folder = output_folder(spark, target)
-    facets, log = read_table(spark, data_dir, "crawl_facets"), _whole_log(spark, data_dir, folder)
-    before = catalog.crawled_catalog(unified_catalog(spark, data_dir))
-    connection, rounds = _connection(spark, data_dir, connect, policies), Iterations(spark)
-    current, _ = rounds.advance(current_responses(log, *frontier.PLAN_INPUT))
-    start = last_seq = _last_seq(log)
+    log, endpoints = _whole_log(spark, data_dir, folder), with_columns_of(*frontier.PLAN_INPUT, *PUBLISH_INPUT)
+    connection, last_seq = _connection(spark, data_dir, connect, policies), _last_seq(log)
+    current, broken = current_and_broken(log, *endpoints)
+    given = current.where(F.col("seq") <= _last_seq(read_table(spark, data_dir, "responses")))
+    plan = MovingFrontier(read_table(spark, data_dir, "crawl_facets"), current, per_page)
+    gathered, set_aside = GrowingTable(current.limit(0)), GrowingTable(broken)
     while True:
         with short_lived_checkpoints(spark):
-            pending = write_table(frontier.pending_requests(facets, current, per_page), folder, "unanswered")
-            unsent = pending.join(log.where(F.col("seq") > start), REQUEST, "left_anti")
             known = last_seq
-            last_seq = fetcher.fetch_into_log(unsent, connection, table_path(folder, "responses"), known)
-        if last_seq == known:
-            break
-        logger.info("A round of the crawl made %d attempts", last_seq - known)
-        # Only the new answers are decoded.
-        log = _whole_log(spark, data_dir, folder)
-        landed = landed_responses(log.where(F.col("seq") > known), *frontier.PLAN_INPUT)
-        current, _ = rounds.advance(last_per_key(current.unionByName(landed), REQUEST, ["seq"]))
-
-    compared = catalog.merge_catalogs(before, publish_catalog(log, folder)).where("action != 'kept'")
+            last_seq = fetcher.fetch_into_log(plan.requests, connection, table_path(folder, "responses"), known)
+            if last_seq == known:
+                break
+            logger.info("A round of the crawl made %d attempts", last_seq - known)
+            attempts = read_table(spark, folder, "responses").where(F.col("seq") > known)
+            # A request is tried no more once an answer is usable, so every answer that landed is current.
+            answers, flawed = landed_and_broken(attempts, *endpoints)
+            steps = partial(plan.advance, answers), partial(gathered.append, answers), partial(set_aside.append, flawed)
+            together(spark, *steps)
+
+    current = current.unionByName(gathered.rows)
+    unanswered = partial(frontier.pending_requests, read_table(spark, data_dir, "crawl_facets"), current, per_page)
+    after, _ = together(
+        spark,
+        lambda: publish_decoded(current, set_aside.rows, folder),
+        lambda: write_table(unanswered(), folder, "unanswered"),
+    )
+    before = catalog.crawled_catalog(catalog.stack_listings(given))
+    compared = catalog.merge_catalogs(before, after).where("action != 'kept'")
     return compared.selectExpr("url", "IF(action = 'inserted', 'added', action) AS change", *catalog.VALUES)
 
 

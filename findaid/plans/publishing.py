@@ -10,25 +10,30 @@ from findaid.sources.responses import current_and_broken, flaws
 from findaid.sources.workspace import checkpoint
 
 # The catalog takes nothing from thing searches, but their broken bodies are set aside with the rest.
-_INPUT = (*catalog.LISTING_INPUT, THING_SEARCH.only("thing_id"))
+PUBLISH_INPUT = (*catalog.LISTING_INPUT, THING_SEARCH.only("thing_id"))
 
 
 def publish_listings(responses: DataFrame, folder: str) -> DataFrame:
     """Write the table `listings`, which makes `folder` a data folder for all jobs on listings, and return it."""
-    return _write_listings(_stacked(responses, folder), folder)
+    return _write_listings(_stacked(*current_and_broken(responses, *PUBLISH_INPUT), folder), folder)
 
 
 def publish_catalog(responses: DataFrame, folder: str) -> DataFrame:
     """`publish_listings`, with the reports and the export of one row per URL, which is returned as read back."""
-    stacked = _stacked(responses, folder)
+    return publish_decoded(*current_and_broken(responses, *PUBLISH_INPUT), folder)
+
+
+def publish_decoded(current: DataFrame, broken: DataFrame, folder: str) -> DataFrame:
+    """`publish_catalog` from `current_and_broken` responses that were decoded with at least `PUBLISH_INPUT`."""
+    stacked = _stacked(current, broken, folder)
     together(
-        responses.sparkSession,
+        current.sparkSession,
         lambda: write_json_lines(catalog.crawled_catalog(stacked), folder, "catalog"),
         lambda: _write_listings(stacked, folder),
         lambda: write_table(reports.count_hosts(stacked), folder, "reports/hosts"),
         lambda: write_table(reports.most_used_tags(stacked), folder, "reports/top_tags"),
     )
-    return read_json_lines(responses.sparkSession, folder, "catalog")
+    return read_json_lines(current.sparkSession, folder, "catalog")
 
 
 def write_misfits(responses: DataFrame, folder: str) -> DataFrame:
@@ -36,10 +41,9 @@ def write_misfits(responses: DataFrame, folder: str) -> DataFrame:
     return write_table(flaws(responses, *ENDPOINTS).where("path IS NOT NULL").drop("body"), folder, "broken/records")
 
 
-def _stacked(responses: DataFrame, folder: str) -> DataFrame:
-    current, broken = current_and_broken(responses, *_INPUT)
+def _stacked(current: DataFrame, broken: DataFrame, folder: str) -> DataFrame:
     return together(
-        responses.sparkSession,
+        current.sparkSession,
         lambda: checkpoint(catalog.stack_listings(current)),
         lambda: write_table(broken, folder, "broken/catalog"),
     )[0]

@@ -89,13 +89,12 @@ class Iterations:
     """The checkpoints of a loop in which each state follows from the one before. Only the newest stays on disk."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        self._spark, self._parent = spark, _steps_parent(spark)
         self._current: files.ScratchFolder | None = None
 
     def advance(self, rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
         """`checkpoint_with`. The state that it returned before can't be read any longer."""
-        parent = self._spark.sparkContext.getLocalProperty(_STEPS_FOLDER) or shared_folder(self._spark)
-        superseded, self._current = self._current, files.ScratchFolder(self._spark, parent)
+        superseded, self._current = self._current, files.ScratchFolder(self._spark, self._parent)
         rows, observation = observed(rows, **aggregates or {"rows": "count(*)"})
         state = _stored(rows, self._current.path), observation.get
         if superseded:
@@ -103,6 +102,28 @@ class Iterations:
         return state
 
 
+class GrowingTable:
+    """A checkpoint that a loop appends to, so that no round rewrites what the earlier ones found."""
+
+    def __init__(self, first_rows: DataFrame, *partition_by: str):
+        self._spark, self._schema, self._partition_by = first_rows.sparkSession, first_rows.schema, partition_by
+        self._path = f"{files.ScratchFolder(self._spark, _steps_parent(self._spark)).path}/rows"
+        self.append(first_rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Compute and add rows with the same columns."""
+        rows.write.partitionBy(*self._partition_by).parquet(self._path, mode="append")
+
+    @property
+    def rows(self) -> DataFrame:
+        """All that has been appended so far."""
+        return self._spark.read.schema(self._schema).parquet(self._path)
+
+
+def _steps_parent(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_STEPS_FOLDER) or shared_folder(spark)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark drop the shuffle files of finished steps now, which it does when their plans are garbage-collected."""
     gc.collect()
