@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from findaid.operators.lookups import layout_for_lookups
 from findaid.sources import files
 
 logger = logging.getLogger(__name__)
@@ -42,6 +43,7 @@ class Table:
     name: str
     fold: Transform = _unchanged
     partition_by: tuple[str, ...] = ()
+    lookup_keys: tuple[str, ...] = ()
 
 
 class Prepared(NamedTuple):
@@ -158,7 +160,8 @@ class Change:
 
     def _write(self, table: Table, rows: DataFrame) -> Prepared:
         folder = f"load={uuid4().hex}-v{self.store.version + 1}"
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self.store.root}/{table.name}/{folder}")
+        writer = rows.write.options(**layout_for_lookups(*table.lookup_keys) if table.lookup_keys else {})
+        writer.partitionBy(*table.partition_by).parquet(f"{self.store.root}/{table.name}/{folder}")
         return Prepared(folder, rows.schema)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from findaid.functions.urls import last_segment
 from findaid.operators import providers
+from findaid.operators.lookups import fetch
 from findaid.operators.providers import ARRIVAL
-from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, first_per_key, last_per_key, net_totals
+from findaid.operators.relational import first_per_key, last_per_key, net_totals
 from findaid.search.analyzer import Analyzer
 from findaid.search.keyword import holding_all_terms
 from findaid.session import together
@@ -27,15 +28,22 @@ from findaid.sources.responses import (
 )
 from findaid.sources.store import Change, Store, Table
 from findaid.sources.tables import read_table
-from findaid.sources.workspace import checkpoint_with, output_folder
+from findaid.sources.workspace import output_folder
 from findaid.streaming.runner import first_arrivals, follow, response_stream
 
 LISTINGS = Table("listings", lambda rows: last_per_key(rows, ["url"], ARRIVAL))
 BROKEN = Table("broken", without_copies)
-# Pages are filed by a hash of their key, so a batch reads only the buckets that its own pages fall in.
+# Pages are filed by a hash of their key and sorted by key, so a batch reads only the row groups with its own pages.
 PAGE_BUCKETS = 64
 PAGE_TOPICS = Table(
-    "page_topics", lambda rows: last_per_key(rows, ["request_key"], ["seq"]).hint("rebalance", "bucket"), ("bucket",)
+    "page_topics",
+    lambda rows: (
+        last_per_key(rows, ["request_key"], ["seq"])
+        .hint("rebalance", "bucket")
+        .sortWithinPartitions("bucket", "request_key")
+    ),
+    partition_by=("bucket",),
+    lookup_keys=("request_key",),
 )
 TOPIC_COUNTS = Table("topic_counts", lambda rows: net_totals(rows, "occurrences"))
 DISCOVERIES = Table(
@@ -120,7 +128,6 @@ def _earlier_pages(store: Store, arrived: DataFrame) -> DataFrame:
     """The stored `PAGE_TOPICS` with the keys of the pages that have `arrived`."""
     if PAGE_TOPICS not in store:
         return arrived.limit(0)
-    keys = arrived.select("request_key", "bucket")
-    keys, found = checkpoint_with(keys, buckets="collect_set(bucket)", bytes=ROW_BYTES)
-    keys, touched = broadcast_below_limit(keys, found["bytes"]), F.col("bucket").isin(list(found["buckets"]))
-    return store.read(PAGE_TOPICS, lambda rows: rows.where(touched).join(keys, "request_key", "left_semi"))
+    touched = F.col("bucket").isin(arrived.selectExpr("collect_set(bucket)").first()[0])
+    keys = arrived.select("request_key")
+    return store.read(PAGE_TOPICS, lambda rows: fetch(rows.where(touched), keys, "request_key"))

@@ -68,8 +68,8 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def plan_metric(result: DataFrame, name: str) -> int:
-    """The sum of one metric over all steps of a result that has been collected."""
+def plan_metric(result: DataFrame, name: str, steps: str = "") -> int:
+    """The sum of one metric over the steps, or those whose name starts so, of a result that has been collected."""
     total, pending = 0, [result._jdf.queryExecution().executedPlan()]
     while pending:
         step = pending.pop()
@@ -78,7 +78,8 @@ def plan_metric(result: DataFrame, name: str) -> int:
         elif step.nodeName().endswith("QueryStage"):
             pending.append(step.plan())
         else:
-            total += step.metrics().apply(name).value() if step.metrics().contains(name) else 0
+            if step.metrics().contains(name) and step.nodeName().startswith(steps):
+                total += step.metrics().apply(name).value()
             pending += [step.children().apply(child) for child in range(step.children().size())]
     return total
 
@@ -88,6 +89,11 @@ def shuffled_rows(result: DataFrame) -> int:
     return plan_metric(result, "shuffleRecordsWritten")
 
 
+def scanned_rows(result: DataFrame) -> int:
+    """How many rows all file scans read for a result that has been collected. Skipped row groups don't count."""
+    return plan_metric(result, "numOutputRows", "Scan parquet")
+
+
 def data_files(folder: Path) -> set[str]:
     """The data files below a folder. Every write gives its files new names."""
     return {str(path.relative_to(folder)) for path in folder.rglob("part-*")}
