@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.operators import catalog
+from findaid.operators.lookups import fetch_at_most
 from findaid.operators.ordering import ranked, top_k
-from findaid.operators.relational import broadcast_if_small, lookup
 from findaid.plans.catalog import unified_catalog
 from findaid.search import web
 from findaid.search.analyzer import Analyzer
-from findaid.search.index import TextIndex, build_index, index_for_now, open_index, vocabulary_of
+from findaid.search.index import QueryTerms, TextIndex, build_index, index_for_now, open_index, vocabulary_of
 from findaid.search.keyword import best_first, one_query
 from findaid.session import together
 from findaid.sources.exports import write_json_lines
@@ -71,16 +71,21 @@ def completion_terms(
 
 def web_rank(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Rank all matching listings for every plain query."""
-    _, scores = _plain_scores(spark, data_dir, index_dir)
+    scores = web.plain_scores(*_plain_queries(spark, data_dir, index_dir))
     return web.rank_matches(scores, per="query_id").select("query_id", "url", "rank", "score")
 
 
 def web_result_pages(spark: SparkSession, data_dir: str, index_dir: str | None = None, limit: int = 10) -> DataFrame:
-    """Give every plain query its first page of results, each with the stored name and description to show."""
-    index, scores = _plain_scores(spark, data_dir, index_dir)
-    best = broadcast_if_small(top_k(scores, [best_first(), "url"], limit, per=["query_id"]))
-    documents = index.documents if index_dir else _documents(spark, data_dir, "name")
-    return documents.join(best, "url").select("query_id", "rank", "url", "score", "name", "description")
+    """Give every plain query its first page of results, each with the stored name and description to show.
+
+    Only the row groups that hold these results are read from the index, which is first built if there is none.
+    """
+    if not index_dir:
+        web_index_build(spark, data_dir, index_dir := output_folder(spark, None))
+    index, typed = _plain_queries(spark, data_dir, index_dir)
+    best = top_k(web.plain_scores(index, typed), [best_first(), "url"], limit, per=["query_id"])
+    shown = fetch_at_most(index.documents, best, "url", typed.count * limit)
+    return shown.select("query_id", "rank", "url", "score", "name", "description")
 
 
 def search_wildcard(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
@@ -104,10 +109,9 @@ def search_presence(spark: SparkSession, data_dir: str, index_dir: str | None =
 
 def search_boost(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Run the advanced searches in full, ranking the listings that pass by their boosted weights."""
-    index = _index(spark, data_dir, index_dir)
-    matches = web.advanced_matches(index, read_table(spark, data_dir, "search_clauses")).drop("clauses_met")
-    named = lookup(web.rank_matches(matches, per="search_id"), index.documents.select("url", "name"), ["url"])
-    return named.select("search_id", "url", "rank", "score", "name")
+    clauses = read_table(spark, data_dir, "search_clauses")
+    matches = web.ranked_advanced_matches(_index(spark, data_dir, index_dir), clauses, "name")
+    return matches.select("search_id", "url", "rank", "score", "name")
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -120,13 +124,12 @@ def _index(spark: SparkSession, data_dir: str, index_dir: str | None) -> TextInd
     return index_for_now(_documents(spark, data_dir, "name"), ["url"], Analyzer.load(spark, data_dir, "web"))
 
 
-def _plain_scores(spark: SparkSession, data_dir: str, index_dir: str | None) -> tuple[TextIndex, DataFrame]:
-    """The scores of the plain queries, and their index. One that is made for this run holds only their terms."""
+def _plain_queries(spark: SparkSession, data_dir: str, index_dir: str | None) -> tuple[TextIndex, QueryTerms]:
+    """An index and the terms of the plain queries. An index that is made for this run holds only those terms."""
     stored = _index(spark, data_dir, index_dir) if index_dir else None
     analyzer = stored.analyzer if stored else Analyzer.load(spark, data_dir, "web")
     typed = web.typed_terms(read_table(spark, data_dir, "keyword_queries"), analyzer)
-    index = stored or index_for_now(_documents(spark, data_dir), ["url"], analyzer, typed.terms)
-    return index, web.plain_scores(index, typed)
+    return stored or index_for_now(_documents(spark, data_dir), ["url"], analyzer, typed.terms), typed
 
 
 def _vocabulary(spark: SparkSession, data_dir: str, index_dir: str | None) -> DataFrame:

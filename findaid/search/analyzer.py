@@ -64,8 +64,12 @@ class Analyzer:
         """The rarity of a term that `df` of the documents hold; always positive."""
         return F.expr(f"{'ln' if self.profile == 'web' else 'log10'}(1 + ({n_docs} - df + 0.5D) / (df + 0.5D))")
 
-    def weight(self, n_docs: int, avgdl: float) -> Column:
-        """The BM25 weight of a posting with `tf`, `dl` and `df`. Web weights keep three decimals."""
-        saturation = F.expr(f"tf + {K1}D * ({1 - B}D + {B}D * dl / {avgdl!r}D)")
-        weight = self.idf(n_docs) * F.col("tf") * (K1 + 1) / saturation
+    def weight(self, n_docs: int, impact: Column) -> Column:
+        """The BM25 weight of an `impact` under a term's `df`. Web weights keep three decimals."""
+        weight = self.idf(n_docs) * impact
         return F.round(weight, 3) if self.profile == "web" else weight
+
+
+def impact(avgdl: float) -> Column:
+    """The part of the BM25 weight of a posting with `tf` and `dl` that doesn't depend on its term."""
+    return F.expr(f"tf * {K1 + 1}D / (tf + {K1}D * ({1 - B}D + {B}D * dl / {avgdl!r}D))")

@@ -1,35 +1,40 @@
 """Inverted indexes as three tables: `documents`, `postings (term, keys..., tf, dl)` and `terms (term, df)`.
 
 Terms are counted inside each document's row, so postings need no shuffle until they are sorted for storage.
-They carry their document's key and length, so scoring joins nothing but the query's own terms to them.
+They carry their document's length, so scoring joins nothing but the query's own terms to them. In a stored index they
+name their document by a number and lie in blocks (`findaid.search.blocks`), and only the results get their keys back.
 """
 
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.functions.text import one_of
 from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, lookup, with_columns_once
-from findaid.search.analyzer import Analyzer
+from findaid.search.analyzer import Analyzer, impact
+from findaid.search.blocks import each_posting, in_blocks, listing_mark, numbered_documents
+from findaid.session import together
 from findaid.sources.store import Store, Table
 from findaid.sources.workspace import checkpoint, checkpoint_with, observed
 
 # Up to this many query terms are handed to the scan as constants, so that it skips the rest of the postings.
 MAX_PUSHED_TERMS = 5_000
 
-DOCUMENTS, POSTINGS, TERMS = Table("documents"), Table("postings"), Table("terms")
+DOCUMENTS = Table("documents")
+BLOCKS, TERMS = (Table(name, lookup_keys=("term",)) for name in ("posting_blocks", "terms"))
 
 _CORPUS_SIZE = {"n_docs": "count(*)", "total_length": "coalesce(sum(dl), 0)"}
 
 
 @dataclass(frozen=True)
 class QueryTerms:
-    """The query side of a search: `rows` with a `term`, their size, and the different `terms` if they are few."""
+    """The query side of a search: `rows` with a `term`, how many and large, and the `terms` if they are few."""
 
     rows: DataFrame
+    count: int
     size_bytes: int
     terms: frozenset[str] | None
 
@@ -38,7 +43,14 @@ class QueryTerms:
         """Compute and measure the rows."""
         rows, size = checkpoint_with(rows, rows="count(*)", bytes=ROW_BYTES)
         few = size["rows"] <= MAX_PUSHED_TERMS
-        return cls(rows, size["bytes"], frozenset(row.term for row in rows.select("term").collect()) if few else None)
+        terms = frozenset(row.term for row in rows.select("term").collect()) if few else None
+        return cls(rows, size["rows"], size["bytes"], terms)
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """The rows of a table that have one of the terms."""
+        if self.terms is not None:
+            return table.where(one_of("term", self.terms))
+        return table.join(broadcast_below_limit(self.rows, self.size_bytes), "term", "left_semi")
 
     def join(self, table: DataFrame) -> DataFrame:
         """Pair the rows with those of a table of any size by term, reading and shuffling no more than need be."""
@@ -74,11 +86,54 @@ class TextIndex:
         return replace(wanted, rows=wanted.join(self.terms.select("term", "df")))
 
     def hits(self, known: QueryTerms) -> DataFrame:
-        """Each row of `known` with every posting of its term, and the posting's `weight`."""
-        hits = known.join(self.postings)
-        if "weight" in hits.columns:
-            return hits
-        return hits.withColumn("weight", self.analyzer.weight(self.n_docs, self.avgdl))
+        """Each row of `known` with every posting of its term, which has the document's `ids` and a `weight`."""
+        return self.weighted(known.join(self.postings))
+
+    def weighted(self, postings: DataFrame) -> DataFrame:
+        """Add the `weight` to postings that have their term's `df`, unless they were stored with it."""
+        if "weight" in postings.columns:
+            return postings
+        return postings.withColumn("weight", self.analyzer.weight(self.n_docs, impact(self.avgdl)))
+
+    @property
+    def ids(self) -> Sequence[str]:
+        """The columns by which `hits` name a document."""
+        return self.keys
+
+    def with_keys(self, rows: DataFrame) -> DataFrame:
+        """Put the documents' keys in place of their `ids`."""
+        return rows
+
+
+@dataclass(frozen=True)
+class StoredIndex(TextIndex):
+    """An index from `build_index`. Its `documents` are in key order, and can be fetched by `doc` or first key."""
+
+    blocks: DataFrame
+
+    def hits(self, known: QueryTerms) -> DataFrame:
+        return self.weighted(each_posting(known.join(self.blocks)))
+
+    @property
+    def ids(self) -> Sequence[str]:
+        return ["doc"]
+
+    def with_keys(self, rows: DataFrame) -> DataFrame:
+        return _with_keys(rows, self.documents, self.keys)
+
+    def weight_of(self, impact_column: str) -> Column:
+        """The weight that a column of impacts stands for, given the term's `df`."""
+        return self.analyzer.weight(self.n_docs, F.col(impact_column))
+
+    @property
+    def best_weight(self) -> Column:
+        """The highest weight in a block, given its term's `df`."""
+        return self.weight_of("best_impact")
+
+
+def _with_keys(rows: DataFrame, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    columns = [name for column in rows.columns for name in (keys if column == "doc" else [column])]
+    return lookup(rows, documents.select("doc", *keys), ["doc"], "inner").select(columns)
 
 
 def postings_of(analyzed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,11 +152,6 @@ def vocabulary_of(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     return checkpoint(term_statistics(postings).select("term", "df"))
 
 
-def by_term(rows: DataFrame, *keys: str) -> DataFrame:
-    """Rows laid out for lookup by term. The keys let a common term's postings span several files."""
-    return rows.repartitionByRange("term", *keys).sortWithinPartitions("term", *keys)
-
-
 def index_for_now(
     documents: DataFrame, keys: Sequence[str], analyzer: Analyzer, only: Collection[str] | None = None
 ) -> TextIndex:
@@ -121,27 +171,33 @@ def index_for_now(
     return TextIndex(analyzer, keys, analyzed.drop("terms"), postings, terms, **corpus.get)
 
 
-def build_index(documents: DataFrame, keys: Sequence[str], analyzer: Analyzer, path: str) -> TextIndex:
+def build_index(documents: DataFrame, keys: Sequence[str], analyzer: Analyzer, path: str) -> StoredIndex:
     """Index the column `description` under `path`. Readers see the earlier index until all of this one is there.
 
     The documents are stored with their text and other columns. The web profile also stores each posting's weight.
     """
     store = Store(documents.sparkSession, path)
-    analyzed, corpus = observed(analyzer.with_terms(documents), **_CORPUS_SIZE)
+    analyzed, corpus = observed(analyzer.with_terms(numbered_documents(documents, keys)), **_CORPUS_SIZE)
     with store.change(**index_notes(analyzer, keys)) as change:
-        postings = postings_of(change.replace(DOCUMENTS, analyzed), keys)
+        stored = change.replace(replace(DOCUMENTS, lookup_keys=("doc", keys[0])), analyzed)
         change.notes.update(corpus.get)
-        terms = change.replace(TERMS, by_term(term_statistics(postings)))
+        n_docs, total_length = (corpus.get[name] for name in _CORPUS_SIZE)
+        impacts = impact(total_length / max(n_docs, 1))
+        postings = postings_of(stored.select("terms", "dl", "doc", listing_mark(keys[0])), ["doc", "mark"])
+        terms = term_statistics(postings).repartitionByRange("term").sortWithinPartitions("term")
         if analyzer.profile == "web":
-            weight = analyzer.weight(corpus.get["n_docs"], corpus.get["total_length"] / max(corpus.get["n_docs"], 1))
-            postings = lookup(postings, terms, ["term"], "inner").select(*postings.columns, weight.alias("weight"))
-        change.replace(POSTINGS, by_term(postings, *keys))
-    return index_in(store)
+            with_df = lookup(postings, change.replace(TERMS, terms), ["term"], "inner")
+            weighted = with_df.select(*postings.columns, analyzer.weight(n_docs, impacts).alias("weight"))
+            change.replace(BLOCKS, in_blocks(weighted, impacts))
+        else:
+            blocks = in_blocks(postings, impacts)
+            together(store.spark, lambda: change.replace(TERMS, terms), lambda: change.replace(BLOCKS, blocks))
+    return _stored_index(store)
 
 
-def open_index(spark: SparkSession, path: str) -> TextIndex:
+def open_index(spark: SparkSession, path: str) -> StoredIndex:
     """The index that `build_index` stored under `path`, in this or any other session."""
-    return index_in(Store(spark, path))
+    return _stored_index(Store(spark, path))
 
 
 def index_notes(analyzer: Analyzer, keys: Sequence[str]) -> dict[str, Any]:
@@ -149,9 +205,19 @@ def index_notes(analyzer: Analyzer, keys: Sequence[str]) -> dict[str, Any]:
     return {"analyzer": {**asdict(analyzer), "stop_words": sorted(analyzer.stop_words)}, "keys": list(keys)}
 
 
-def index_in(store: Store, tables: Sequence[Table] = (DOCUMENTS, POSTINGS, TERMS)) -> TextIndex:
-    """The index made of a store's tables of documents, postings and terms."""
+def index_in(store: Store, tables: Sequence[Table]) -> TextIndex:
+    """The index made of a store's tables of documents, single postings and terms."""
     documents, postings, terms = map(store.read, tables)
-    analyzer = Analyzer(**store.notes["analyzer"])
-    corpus = {name: store.notes[name] for name in _CORPUS_SIZE}
-    return TextIndex(analyzer, store.notes["keys"], documents.drop("terms"), postings, terms, **corpus)
+    return TextIndex(documents=documents.drop("terms"), postings=postings, terms=terms, **_described_by(store))
+
+
+def _stored_index(store: Store) -> StoredIndex:
+    documents, blocks, terms = store.read(DOCUMENTS).drop("terms"), store.read(BLOCKS), store.read(TERMS)
+    numbered = each_posting(blocks).selectExpr("term", "tf", "doc", "* EXCEPT (term, tf, doc, block)")
+    postings = _with_keys(numbered, documents, store.notes["keys"])
+    return StoredIndex(documents=documents, postings=postings, terms=terms, blocks=blocks, **_described_by(store))
+
+
+def _described_by(store: Store) -> dict[str, Any]:
+    described = {name: store.notes[name] for name in ("keys", *_CORPUS_SIZE)}
+    return {"analyzer": Analyzer(**store.notes["analyzer"]), **described}

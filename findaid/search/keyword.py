@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from findaid.functions.lists import tag_set
 from findaid.functions.urls import pattern_url
+from findaid.operators.lookups import fetch, fetch_at_most
 from findaid.operators.ordering import top_k
-from findaid.operators.relational import broadcast_if_small, first_per_key, lookup, spread, stack, with_columns_once
+from findaid.operators.relational import broadcast_if_small, first_per_key, spread, stack, with_columns_once
 from findaid.search.analyzer import Analyzer
 from findaid.search.expansion import fuzzy_matches
-from findaid.search.index import QueryTerms, TextIndex, index_for_now
+from findaid.search.index import QueryTerms, StoredIndex, TextIndex, index_for_now
+from findaid.search.pruning import contenders
 from findaid.sources.workspace import checkpoint
 
 CORPUS_KEYS = ("url", "field", "row_id")
+# Where there can't be this many hits, scoring them all is done before any bounds would be.
+HITS_WORTH_PRUNING = 100_000
 
 # Scores are compared at six decimals, so that the order in which weights were added can't decide a tie.
 BEST_FIRST = "-round(score, 6)"
@@ -51,17 +55,18 @@ def query_terms(queries: DataFrame, analyzer: Analyzer) -> QueryTerms:
 
 def scores(index: TextIndex, wanted: QueryTerms) -> DataFrame:
     """The BM25 `score` of every document that holds a term of a query."""
-    return index.hits(index.known(wanted)).groupBy("query_id", *index.keys).agg(F.expr("sum(weight) AS score"))
+    hits = index.hits(index.known(wanted))
+    return index.with_keys(hits.groupBy("query_id", *index.ids).agg(F.expr("sum(weight) AS score")))
 
 
 def best_documents(index: TextIndex, wanted: QueryTerms, k: int = 10) -> DataFrame:
     """Each query's `k` best documents with their `rank`; ties go by the index's keys."""
-    return top_k(scores(index, wanted), [best_first(), *index.keys], k, per=["query_id"])
+    return top_k(_leading_scores(index, wanted, k), [best_first(), *index.keys], k, per=["query_id"])
 
 
 def best_listings(index: TextIndex, wanted: QueryTerms, k: int = 10) -> DataFrame:
-    """Each query's `k` best URLs, each standing for its best document."""
-    matches = scores(index, wanted).where("url IS NOT NULL")
+    """Each query's `k` best URLs, each standing for its best document. `url` must be the index's first key."""
+    matches = _leading_scores(index, wanted, k).where("url IS NOT NULL")
     per_url = first_per_key(matches, ["query_id", "url"], [BEST_FIRST, *index.keys])
     return top_k(per_url, [best_first(), "url"], k, per=["query_id"])
 
@@ -70,9 +75,16 @@ def best_texts(index: TextIndex, texts: DataFrame, wanted: QueryTerms, k: int =
     """Each query's `k` best of the indexed `texts`, with all their columns. All texts of a URL share its best score."""
     # Every URL brings at least one text, so a query's k best URLs hold its k best texts.
     urls = best_listings(index, wanted, k).select("query_id", "url", "score")
-    # Few terms mean few queries, with at most k rows each.
-    urls = broadcast_if_small(urls) if wanted.terms is None else F.broadcast(urls)
-    return top_k(lookup(texts, urls, ["url"], "inner"), [best_first(), *index.keys], k, per=["query_id"])
+    found = fetch_at_most(texts, urls, "url", wanted.count * k)
+    return top_k(found, [best_first(), *index.keys], k, per=["query_id"])
+
+
+def _leading_scores(index: TextIndex, wanted: QueryTerms, k: int) -> DataFrame:
+    """`scores`, but a stored index leaves out most of those that can't be among the `k` best."""
+    if not isinstance(index, StoredIndex) or index.n_docs * wanted.count < HITS_WORTH_PRUNING:
+        return scores(index, wanted)
+    named = fetch(index.documents.select("doc", *index.keys), contenders(index, wanted, k), "doc")
+    return named.select("query_id", *index.keys, "score")
 
 
 def search_corpus_once(corpus: DataFrame, analyzer: Analyzer, text: str, k: int = 10) -> DataFrame:

@@ -14,6 +14,7 @@ from findaid.functions.text import term_counts, web_pieces
 from findaid.operators.ordering import ranked
 from findaid.operators.relational import broadcast_if_small, lookup, stack, with_columns_once
 from findaid.search.analyzer import Analyzer
+from findaid.search.complements import ranked_complements
 from findaid.search.expansion import fuzzy_matches, wildcard_matches
 from findaid.search.index import QueryTerms, TextIndex
 from findaid.search.keyword import BEST_FIRST
@@ -46,7 +47,7 @@ def plain_scores(index: TextIndex, typed: QueryTerms) -> DataFrame:
     # The window holds the different words of one typed text.
     normed = known.rows.selectExpr("*", "sqrt(sum(boost * boost) OVER (PARTITION BY query_id)) AS norm")
     hits = index.hits(replace(known, rows=normed))
-    return hits.groupBy("query_id", *index.keys).agg(F.expr("sum(boost * weight) / max(norm) AS score"))
+    return index.with_keys(hits.groupBy("query_id", *index.ids).agg(F.expr("sum(boost * weight) / max(norm) AS score")))
 
 
 def wildcard_terms(clauses: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -79,22 +80,49 @@ def advanced_matches(index: TextIndex, clauses: DataFrame) -> DataFrame:
     A document passes if it meets all required clauses, no prohibited one and at least one clause. A search that
     only prohibits is passed by all other documents.
     """
+    terms, searches = _parsed_searches(index, clauses)
+    prohibiting = searches.where("only_prohibits").select("search_id")
+    return stack([_scored_matches(index, terms, searches), *_unbarred(index, terms, prohibiting)])
+
+
+def ranked_advanced_matches(index: TextIndex, clauses: DataFrame, *columns: str) -> DataFrame:
+    """The `advanced_matches` in an index by `url`, with their `rank` by score and some `columns` of their document."""
+    terms, searches = _parsed_searches(index, clauses)
+    documents, prohibiting = index.documents.select("url", *columns), searches.where("only_prohibits")
+
+    def by_score() -> DataFrame:
+        matches = _scored_matches(index, terms, searches).drop("clauses_met")
+        return lookup(rank_matches(matches, per="search_id"), documents, ["url"])
+
+    def by_url() -> DataFrame:
+        hits = index.hits(replace(terms, rows=terms.rows.join(prohibiting, "search_id", "left_semi")))
+        barred = index.with_keys(hits.select("search_id", *index.ids))
+        return ranked_complements(documents, index.n_docs, prohibiting, barred).withColumn("score", F.lit(0.0))
+
+    return by_score() if prohibiting.isEmpty() else stack(together(clauses.sparkSession, by_score, by_url))
+
+
+def _parsed_searches(index: TextIndex, clauses: DataFrame) -> tuple[QueryTerms, DataFrame]:
+    """The terms of all clauses, and the rules of each search."""
     boost = F.expr("IF(presence <=> 'prohibited', 0, coalesce(boost, 1))")
     clauses = clauses.where("term != ''").withColumn("boost", boost)
     terms = QueryTerms.of(clause_terms(index, clauses))
-    searches = broadcast_if_small(_search_rules(clauses, terms.rows))
+    return terms, broadcast_if_small(_search_rules(clauses, terms.rows))
+
 
+def _scored_matches(index: TextIndex, terms: QueryTerms, searches: DataFrame) -> DataFrame:
+    """The answers to the searches that ask for something."""
     prohibiting = searches.where("only_prohibits").select("search_id")
     hits = index.hits(replace(terms, rows=terms.rows.join(prohibiting, "search_id", "left_anti")))
-    tallies = hits.groupBy("search_id", *index.keys).agg(
+    tallies = hits.groupBy("search_id", *index.ids).agg(
         F.expr("size(collect_set(clause_id)) AS clauses_met"),
         F.expr("size(collect_set(IF(presence = 'required', clause_id, NULL))) AS required_met"),
         F.expr("any(presence <=> 'prohibited') AS barred"),
         F.expr("sum(boost * weight) AS total"),
     )
     passed = lookup(tallies, searches, ["search_id"], "inner").where("required_met = required AND NOT barred")
-    scored = passed.selectExpr("search_id", *index.keys, "clauses_met", "coalesce(try_divide(total, norm), 0) AS score")
-    return stack([scored, *_unbarred(index, terms, prohibiting)])
+    score = "coalesce(try_divide(total, norm), 0) AS score"
+    return index.with_keys(passed.selectExpr("search_id", *index.ids, "clauses_met", score))
 
 
 def _search_rules(clauses: DataFrame, terms: DataFrame) -> DataFrame:
@@ -115,9 +143,9 @@ def _unbarred(index: TextIndex, terms: QueryTerms, searches: DataFrame) -> Itera
     while block := [row.search_id for row in searches.orderBy("search_id").take(SEARCHES_PER_PASS)]:
         searches = searches.where(F.col("search_id") > block[-1])
         hits = index.hits(replace(terms, rows=terms.rows.where(F.col("search_id").isin(block))))
-        barring = hits.groupBy(*index.keys).agg(F.expr("collect_set(search_id) AS barring"))
+        barring = hits.groupBy(*index.ids).agg(F.expr("collect_set(search_id) AS barring"))
         passed = F.array_except(F.lit(block).cast("ARRAY<BIGINT>"), or_empty("barring"))
-        documents = index.documents.select(*index.keys).join(barring, list(index.keys), "left")
+        documents = index.documents.join(barring, list(index.ids), "left")
         yield documents.select(F.explode(passed).alias("search_id"), *index.keys).selectExpr(
             "*", "0 AS clauses_met", "0D AS score"
         )
