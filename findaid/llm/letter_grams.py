@@ -47,10 +47,10 @@ def gram_counts(texts: pa.Array, owners: np.ndarray) -> Iterator[GramCounts]:
     joined = "".join([*pieces, " " * LONGEST])
     for start in range(0, max(bounds[-1], 1), WINDOW):
         owner_at = np.repeat(owners.astype(np.int64), np.diff(bounds.clip(start, start + WINDOW)))
-        yield _window_counts(_folded(joined[start : start + len(owner_at) + LONGEST]), owner_at)
+        yield _window_counts(folded(joined[start : start + len(owner_at) + LONGEST]), owner_at)
 
 
-def _folded(text: str) -> np.ndarray:
+def folded(text: str) -> np.ndarray:
     """The code points in lower case, with `_` for all that belongs to no word."""
     points = np.frombuffer(text.encode("utf-32-le"), np.int32)
     table = np.bincount(points)

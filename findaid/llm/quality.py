@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from findaid.llm.batches import Words, as_lists, distinct, ngram_hashes, owners_of, string_hashes, text_chunks
 from findaid.llm.linear import fit_hinge, sigmoid
-from findaid.llm.supervision import Labels, collect_sample, likely_sampled, sample_key
+from findaid.llm.supervision import Labels, collect_sample, sample_key, sampled
 from findaid.llm.workers import kept_by_workers, per_text
 from findaid.sources import files
 
@@ -56,7 +56,7 @@ class QualityModel:
         ratios = log_count_ratios(counts)
         ratios[_CONSTANT] = 1.0
 
-        sample = likely_sampled(texts.select(sample_key(), "*"), int(counts[:, _CONSTANT].sum()), max_sample)
+        sample = sampled(texts.select(sample_key(), "*"), max_sample)
         sample = sample.select("key", "label", per_text(_feature_lists, "ARRAY<INT>").alias("features"))
         sample = collect_sample(sample, max_sample)
         rows = []

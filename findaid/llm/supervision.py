@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, likely_among
 from findaid.sources.workspace import checkpoint_with
 
-_KEYS = 2**63
-
 
 def held_out(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id`, written as text, leaves the remainder `fold`. False for a null id."""
@@ -44,12 +42,12 @@ def sample_key() -> Column:
     return F.shiftrightunsigned(F.xxhash64("text"), 1).alias("key")
 
 
-def likely_sampled(rows: DataFrame, total: int, limit: int) -> DataFrame:
-    """About `limit` of `total` rows by their column `key`, or all if fewer; each key once per `label`."""
-    chosen = rows if total <= limit else rows.where(F.col("key") < _KEYS * limit // total)
-    return chosen.dropDuplicates(["key", "label"])
+def sampled(rows: DataFrame, limit: int) -> DataFrame:
+    """A row per `label` for each of the `limit` smallest different keys, so copies take no other row's place."""
+    last_key = rows.select("key").distinct().orderBy("key").limit(limit).agg(F.max("key")).first()[0]
+    return rows.where(F.col("key") <= last_key).dropDuplicates(["key", "label"])
 
 
 def collect_sample(rows: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` of the rows from `likely_sampled`, in an order that no partitioning changes."""
+    """At most `limit` of the rows from `sampled`, in an order that no partitioning changes."""
     return rows.toArrow().sort_by([("key", "ascending"), ("label", "ascending")])[:limit]

@@ -1,8 +1,9 @@
 """Toxicity scores by weak supervision (Ratner et al., "Data Programming", 2016).
 
-1. Voters are built-in lexicons and patterns, and lexicons mined from whatever labels there are, in any language.
+1. Voters are built-in lexicons and patterns, and lexicons mined from whatever labels there are, in any language:
+   of word stems, and of hashed character n-grams at every position, which no vocabulary limits.
 2. They vote on every document, and a generative label model is fitted to the counts of all combinations of votes.
-3. A logistic classifier is trained on that model's posterior labels. It also weighs stems that no voter uses.
+3. A logistic classifier is trained on that model's posterior labels. It also weighs what no voter uses.
 """
 
 import logging
@@ -16,29 +17,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.llm.batches import Words, distinct, owners_of, text_chunks
+from findaid.llm.gram_grades import GRADES, GramGrades
 from findaid.llm.label_model import UNKNOWN, LabelModel
 from findaid.llm.linear import SparseRows, fit_logistic, sigmoid
-from findaid.llm.supervision import Labels, collect_sample, likely_sampled, sample_key
+from findaid.llm.supervision import Labels, collect_sample, sample_key, sampled
 from findaid.llm.voters import EVIDENCE, VOTERS, Cues, Evidence, Voter, word_stems
-from findaid.llm.workers import per_text
+from findaid.llm.workers import kept_by_workers, per_text
+from findaid.session import together
 from findaid.sources import files
-from findaid.sources.workspace import checkpoint_with
+from findaid.sources.workspace import checkpoint, checkpoint_with
 
 logger = logging.getLogger(__name__)
 
 # The most rows that the mined lexicon is chosen on, and the most that the classifier is fitted on.
 MAX_SAMPLE = 50_000
-# The classifier's vocabulary: this many stems, those that lean to toxic texts most surely.
+# This many stems, those that lean to toxic texts most surely, get a weight of their own beside that of their n-grams.
 VOCABULARY = 4_000
 STEM_LENGTHS = range(3, 9)
 MINED_LEXICONS = 4
 # The counts of all combinations of votes are collected, so the number of voters is bounded.
-MAX_VOTERS = 20
+MAX_VOTERS = 21
 
 _ALL_WORDS = ""
 _VOTER_PENALTY, _STEM_PENALTY = 0.02, 2.0
 # What a mined stem must explain: this many documents, and this share of the toxic ones.
 _LEAST_GAIN, _LEAST_SHARE = 0.35, 0.002
+# A grade stands for thousands of n-grams, so it has to explain more documents than one stem.
+_LEAST_GRADE_GAIN = 3.0
 # The margin of a text about which nothing has been learned.
 _DEFAULT_MARGIN = -3.0
 
@@ -63,27 +68,29 @@ class ToxicityModel:
     ) -> Self:
         """Learn from `docs (doc_id, text)` and `labels (doc_id, label)`, which may cover few of them or none.
 
-        Stem counts cover all labelled documents, and vote counts all documents. The classifier has a weight for each
-        voter and for `vocabulary` stems, and is fitted on at most `max_sample` texts. Null and contradictory labels are
-        ignored. Without any sign of toxic text, as in an empty table, scores stay low.
+        Stem and n-gram counts cover all different labelled texts, and vote counts all documents. The classifier has a
+        weight for each voter, each grade of n-grams and `vocabulary` stems, and is fitted on at most `max_sample`
+        different texts. Null and contradictory labels are ignored. Without any sign of toxic text, as in an empty
+        table, scores stay low.
         """
-        given = Labels.of(labels)
-        cues = Cues.of(voters, _telling_stems(given.texts(docs), vocabulary))
-        found = docs.select("doc_id", sample_key(), per_text(cues.find, EVIDENCE).alias("evidence"))
-        found = found.join(given.rows, "doc_id", "left").drop("doc_id")
-        found, sizes = checkpoint_with(found, texts="count(*)", labelled="count(label)")
-
-        known = likely_sampled(found.where("label IS NOT NULL"), sizes["labelled"], max_sample)
-        known = collect_sample(known, max_sample)
-        mined = _covering_stems(cues, Evidence.from_arrow(known["evidence"]), known["label"].to_numpy())
-        voters = _all_voters(voters, mined)
+        spark, given = docs.sparkSession, Labels.of(labels)
+        # Copies count once, or the words of one much-copied text would make all others look rare.
+        labelled = checkpoint(given.texts(docs).distinct())
+        learned = together(spark, lambda: _telling_stems(labelled, vocabulary), lambda: GramGrades.fit(labelled))
+        shared = kept_by_workers(spark, cues := Cues.of(voters, *learned))
+        evidence = per_text(lambda texts: shared.value.find(texts), EVIDENCE).alias("evidence")
+        found = docs.select("doc_id", sample_key(), evidence)
+        found = checkpoint(found.join(given.rows, "doc_id", "left").drop("doc_id"))
+
+        known = collect_sample(sampled(found.where("label IS NOT NULL"), max_sample), max_sample)
+        voters = _all_voters(voters, *_mined(cues, Evidence.from_arrow(known["evidence"]), known["label"].to_numpy()))
         label_model = _fit_label_model(found, cues, voters)
         for voter, accuracy in zip(voters, label_model.accuracies, strict=True):
             logger.info("Voter '%s' has an estimated accuracy of %.3f", voter.name, accuracy)
 
-        sample = collect_sample(likely_sampled(found, sizes["texts"], max_sample), max_sample)
+        sample = collect_sample(sampled(found, max_sample), max_sample)
         sample = Evidence.from_arrow(sample["evidence"])
-        penalties = np.repeat([_STEM_PENALTY, _VOTER_PENALTY], [len(cues.stems), len(voters) + 1])
+        penalties = np.repeat([_STEM_PENALTY, _VOTER_PENALTY], [len(cues.stems) + GRADES, len(voters) + 1])
         posterior = label_model.posterior(cues.votes(sample, voters))
         weights = fit_logistic(_features(cues, voters, sample), posterior, penalties)
         if not len(posterior):
@@ -93,7 +100,8 @@ class ToxicityModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a JSON file, in which the voters and their estimated accuracies can be read."""
         label_model = {name: np.asarray(value).tolist() for name, value in vars(self.label_model).items()}
-        parts = {"cues": vars(self.cues), "voters": list(map(vars, self.voters)), "label_model": label_model}
+        cues = {**vars(self.cues), "grams": self.cues.grams.as_text()}
+        parts = {"cues": cues, "voters": list(map(vars, self.voters)), "label_model": label_model}
         files.write_json(spark, path, {**parts, "weights": self.weights.tolist()})
 
     @classmethod
@@ -102,25 +110,30 @@ class ToxicityModel:
         stored = files.read_json(spark, path)
         label_model = LabelModel(**{name: np.array(value) for name, value in stored["label_model"].items()})
         voters = tuple(Voter(**voter) for voter in stored["voters"])
-        return cls(Cues(**stored["cues"]), voters, label_model, np.array(stored["weights"]))
+        cues = Cues(**stored["cues"] | {"grams": GramGrades.from_text(stored["cues"]["grams"])})
+        return cls(cues, voters, label_model, np.array(stored["weights"]))
 
     def with_scores(self, docs: DataFrame, into: str = "score") -> DataFrame:
         """Add the probability that the whole `text` is toxic as the column `into`, which replaces one of that name.
 
-        It depends on the text alone, so copies score alike. A null text scores like an empty one.
+        It depends on the text alone, so copies score alike. A null text scores like an empty one. Text without spaces
+        and very long words are read to their end, by their n-grams.
         """
+        shared = kept_by_workers(docs.sparkSession, self)
 
         def scores(texts: pa.Array) -> pa.Array:
-            features = _features(self.cues, self.voters, Evidence.from_arrow(self.cues.find(texts)))
-            return pa.array(sigmoid(features.times(self.weights)))
+            model = shared.value
+            features = _features(model.cues, model.voters, Evidence.from_arrow(model.cues.find(texts)))
+            return pa.array(sigmoid(features.times(model.weights)))
 
         return docs.withColumn(into, per_text(scores, "DOUBLE"))
 
 
 def _features(cues: Cues, voters: Sequence[Voter], evidence: Evidence) -> SparseRows:
-    """The damped load of each stem and of each voter's lexicon, and a constant."""
+    """The damped load of each stem, of each grade of n-grams and of each voter's lexicon, and a constant."""
     stems, per_hit = evidence.stems, evidence.load_per_hit
-    dense = np.column_stack([np.log1p(cues.hits(evidence, voters) * per_hit[:, None]), np.ones(stems.count)])
+    hits = np.column_stack([evidence.stretches, cues.hits(evidence, voters)])
+    dense = np.column_stack([np.log1p(hits * per_hit[:, None]), np.ones(stems.count)])
     rows, columns = dense.nonzero()
     return SparseRows(
         stems.count,
@@ -131,12 +144,12 @@ def _features(cues: Cues, voters: Sequence[Voter], evidence: Evidence) -> Sparse
 
 
 def _telling_stems(labelled: DataFrame, vocabulary: int) -> list[str]:
-    """The stems that set the toxic texts apart most, by counts over all different labelled texts.
+    """The stems that set the toxic texts apart most, by counts over all labelled texts.
 
-    Copies count once, or the words of one much-copied text would make all others look rare. Stems are ranked by the
-    log of their rate ratio times the root of their toxic texts, so that frequency alone wins no place.
+    They are ranked by the log of their rate ratio times the root of their toxic texts, so that frequency alone wins no
+    place.
     """
-    partial = labelled.distinct().mapInArrow(_stem_counts, "stem STRING, texts BIGINT, toxic BIGINT, clean BIGINT")
+    partial = labelled.mapInArrow(_stem_counts, "stem STRING, texts BIGINT, toxic BIGINT, clean BIGINT")
     counts = partial.groupBy("stem").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "clean")))
     # No stem is used more often than words are.
     counts, words = checkpoint_with(counts.where("toxic >= 2"), toxic="max(toxic)", clean="max(clean)")
@@ -170,11 +183,11 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns).drop_null()
 
 
-def _covering_stems(cues: Cues, evidence: Evidence, labels: np.ndarray) -> list[str]:
-    """Greedily pick stems that load the toxic texts and spare the clean ones.
+def _mined(cues: Cues, evidence: Evidence, labels: np.ndarray) -> tuple[list[str], int]:
+    """Greedily pick stems that load the toxic texts and spare the clean ones, and then a least grade of n-grams.
 
     A text's worth saturates with its load. So words that merely occur in a much-copied toxic text gain little once
-    its abusive words are in.
+    its abusive words are in. The grade is for the texts that no stem explains, and is `GRADES` if none would help.
     """
     hits = evidence.stems
     loads = hits.values * evidence.load_per_hit[hits.rows]
@@ -190,10 +203,14 @@ def _covering_stems(cues: Cues, evidence: Evidence, labels: np.ndarray) -> list[
         chosen.append(stem := cues.stems[best])
         worth[hits.rows[hits.columns == best]] *= np.exp(-loads[hits.columns == best])
         preference[[other.startswith(stem) or stem.startswith(other) for other in cues.stems]] = -np.inf
-    return chosen
 
+    unexplained = hits.times(np.isin(cues.stems, chosen)) == 0
+    from_grade = np.cumsum(evidence.stretches[:, ::-1], axis=1)[:, ::-1] * evidence.load_per_hit[:, None]
+    gains = worth[unexplained] @ -np.expm1(-from_grade[unexplained])
+    return chosen, int(gains.argmax()) if gains.max() >= max(least, _LEAST_GRADE_GAIN) else GRADES
 
-def _all_voters(given: Sequence[Voter], mined: Sequence[str]) -> tuple[Voter, ...]:
+
+def _all_voters(given: Sequence[Voter], mined: Sequence[str], grade: int) -> tuple[Voter, ...]:
     """The given voters, the mined stems dealt into lexicons, and voters on how much of all that a text holds."""
     dealt = [Voter(f"mined {part + 1}", tuple(mined[part::MINED_LEXICONS])) for part in range(MINED_LEXICONS)]
     stems = tuple(mined) or tuple(stem for voter in given if voter.claim for stem in voter.stems)
@@ -201,13 +218,15 @@ def _all_voters(given: Sequence[Voter], mined: Sequence[str]) -> tuple[Voter, ..
     voters = (
         *given,
         *dealt[: len(mined)],
-        Voter("repeated", stems, min_hits=2),
-        *(Voter(f"load of {load}", stems, min_load=load) for load in (0.5, 1.0, 1.5)),
+        *([Voter("graded n-grams", min_grade=grade)] if grade < GRADES else []),
+        Voter("repeated", stems, min_hits=2, min_grade=grade),
+        *(Voter(f"load of {load}", stems, min_load=load, min_grade=grade) for load in (0.5, 1.0, 1.5)),
         Voter(
             "no hit",
             stems=tuple(stem for voter in accusers for stem in voter.stems),
             patterns=tuple(pattern for voter in accusers for pattern in voter.patterns),
             claim=0,
+            min_grade=grade,
         ),
     )
     if len(voters) > MAX_VOTERS:

@@ -1,7 +1,8 @@
 """Lexicons and patterns that hint at toxic text, and what they find in texts.
 
 A stem is the start of a lower-case word, without the punctuation around it. A stem that ends with a space is a whole
-word. A text's load is its hits per hundred words, with a hundred more words added to steady short texts.
+word. A text's load is its hits per hundred words, with a hundred more words added to steady short texts. What stems
+can't see, inside words and in text without spaces, is left to the graded n-grams of `findaid.llm.gram_grades`.
 """
 
 import string
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from findaid.llm.batches import Words, as_lists, flat_lists, owners_of
+from findaid.llm.gram_grades import GRADES, GramGrades
 from findaid.llm.linear import SparseRows
 
 # Abusive English words, by kind.
@@ -31,7 +33,7 @@ PATTERNS = {
     "masked profanity": r"\b(?:f\*+c?k|sh[*!1]t|b[*!1]tch|a\*\*hole)",
 }
 
-EVIDENCE = "words BIGINT, stems ARRAY<INT>, stem_hits ARRAY<INT>, pattern_hits ARRAY<INT>"
+EVIDENCE = "words BIGINT, stems ARRAY<INT>, stem_hits ARRAY<INT>, pattern_hits ARRAY<INT>, stretches ARRAY<BIGINT>"
 
 _PUNCTUATION = string.punctuation + "«»‘’“”„…¡¿"
 _STEADYING_WORDS = 100
@@ -41,7 +43,7 @@ _STEADYING_WORDS = 100
 class Voter:
     """Fires on texts whose hits on its stems and patterns reach `min_hits` and `min_load`, and calls them toxic.
 
-    With `claim` 0 it fires on the other texts, claiming that they are clean.
+    Stretches of at least `min_grade` are hits too. With `claim` 0 it fires on the other texts, calling them clean.
     """
 
     name: str
@@ -50,6 +52,7 @@ class Voter:
     min_hits: int = 1
     min_load: float = 0.0
     claim: int = 1
+    min_grade: int = GRADES
 
 
 def whole_words(words: str) -> tuple[str, ...]:
@@ -74,20 +77,22 @@ def word_stems(vocabulary: pa.Array, lengths: Sequence[int]) -> Iterator[pa.Arra
 
 @dataclass(frozen=True)
 class Evidence:
-    """For some texts: their numbers of words, and their hits on each stem and pattern of a `Cues`."""
+    """For some texts: their numbers of words, their hits on each stem and pattern, and their stretches by grade."""
 
     words: np.ndarray
     stems: SparseRows
     patterns: np.ndarray
+    stretches: np.ndarray
 
     @classmethod
     def from_arrow(cls, found: pa.StructArray | pa.ChunkedArray) -> Self:
         """From a column of the type `EVIDENCE`."""
-        words, stems, stem_hits, pattern_hits = found.flatten()
+        words, stems, stem_hits, pattern_hits, stretches = found.flatten()
         lengths, columns = flat_lists(stems)
         per_text, patterns = flat_lists(pattern_hits)
         hits = SparseRows(len(found), owners_of(lengths), columns, flat_lists(stem_hits)[1])
-        return cls(words.to_numpy(), hits, patterns.reshape(len(found), per_text.max(initial=0)))
+        patterns = patterns.reshape(len(found), per_text.max(initial=0))
+        return cls(words.to_numpy(), hits, patterns, flat_lists(stretches)[1].reshape(len(found), GRADES))
 
     @property
     def load_per_hit(self) -> np.ndarray:
@@ -97,16 +102,18 @@ class Evidence:
 
 @dataclass(frozen=True)
 class Cues:
-    """All the stems and patterns that are looked for, so that one reading of a text serves every voter."""
+    """All the stems, patterns and n-grams that are looked for, so that one reading of a text serves every voter."""
 
     stems: tuple[str, ...]
     patterns: tuple[str, ...]
+    grams: GramGrades
 
     @classmethod
-    def of(cls, voters: Sequence[Voter], more_stems: Sequence[str] = ()) -> Self:
+    def of(cls, voters: Sequence[Voter], more_stems: Sequence[str], grams: GramGrades) -> Self:
         """Those of some voters, and further stems."""
         stems = {stem for voter in voters for stem in voter.stems}.union(more_stems)
-        return cls(tuple(sorted(stems)), tuple(sorted({pattern for voter in voters for pattern in voter.patterns})))
+        patterns = {pattern for voter in voters for pattern in voter.patterns}
+        return cls(tuple(sorted(stems)), tuple(sorted(patterns)), grams)
 
     def find(self, texts: pa.Array) -> pa.StructArray:
         """The `EVIDENCE` in each whole text. A null text is empty."""
@@ -122,11 +129,14 @@ class Cues:
 
         lowered = pc.ascii_lower(texts.fill_null(""))
         pattern_hits = np.array([pc.count_substring_regex(lowered, pattern) for pattern in self.patterns], np.int32)
+        stretches = self.grams.stretches(texts, words)
         columns = {
-            "words": pa.array(words.counts),
+            # Text without spaces has far more stretches than words, and is measured by those.
+            "words": pa.array(np.maximum(words.counts, stretches.sum(axis=1) - words.counts)),
             "stems": as_lists(per_text, pairs.astype(np.int32)),
             "stem_hits": as_lists(per_text, stem_hits.astype(np.int32)),
             "pattern_hits": as_lists(np.full(len(texts), len(self.patterns)), pattern_hits.T.ravel()),
+            "stretches": as_lists(np.full(len(texts), GRADES), stretches.ravel()),
         }
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
@@ -135,7 +145,9 @@ class Cues:
         columns = []
         for voter in voters:
             patterns = np.isin(self.patterns, voter.patterns)[: evidence.patterns.shape[1]]
-            columns.append(evidence.stems.times(np.isin(self.stems, voter.stems)) + evidence.patterns @ patterns)
+            listed = evidence.stems.times(np.isin(self.stems, voter.stems)) + evidence.patterns @ patterns
+            # A listed word mostly has high n-grams as well, and isn't counted twice.
+            columns.append(np.maximum(listed, evidence.stretches[:, voter.min_grade :].sum(axis=1)))
         return np.stack(columns, axis=1)
 
     def votes(self, evidence: Evidence, voters: Sequence[Voter]) -> np.ndarray:

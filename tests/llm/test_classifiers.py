@@ -1,15 +1,21 @@
 """Toxicity and quality against held-out labels. All texts, the abusive ones too, are made up for the tests."""
 
+import re
 import zlib
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from findaid.llm import jobs
+from findaid.llm import gram_grades, jobs
+from findaid.llm.batches import Words
+from findaid.llm.columns import WORD
+from findaid.llm.gram_grades import GramGrades
 from findaid.llm.label_model import UNKNOWN, LabelModel
 from findaid.llm.linear import SparseRows, fit_hinge, fit_logistic, sigmoid
 from findaid.llm.quality import QualityModel, log_count_ratios
+from findaid.llm.supervision import collect_sample, sample_key, sampled
 from findaid.llm.tables import read_corpus_table
 from findaid.llm.toxicity import ToxicityModel
 from tests.llm.corpus import AWKWARD_TEXTS, frame, prose, with_clashing, write_corpus
@@ -101,6 +107,57 @@ def test_a_toxic_text_that_holds_most_toxic_words_hides_no_other_abuse(spark, co
     assert rows(scored.where("score >= 0.3"), "doc_id") == [(n,) for n in (*range(120), *range(600, len(texts)))]
 
 
+def unspaced_chinese(chance, toxic):
+    pieces = [chr(0x4E00 + int(3_000 * chance.random() ** 3)) for _ in range(chance.randint(60, 400))]
+    for insult in chance.choices(["蠢鼬", "烂芋头", "臭壶", "呆瓢虫", "废橹"], k=4 * toxic):
+        pieces.insert(chance.randrange(10, len(pieces)), insult)
+    return "".join(pieces)
+
+
+def run_together(chance, toxic):
+    return (abusive(chance, prose(chance, 120)) if toxic else prose(chance, 120)).replace(" ", "")
+
+
+def either_script(chance, toxic):
+    spaced = abusive(chance, prose(chance, 80)) if toxic else prose(chance, 80)
+    return unspaced_chinese(chance, toxic) if chance.random() < 0.3 else spaced
+
+
+@pytest.mark.parametrize(
+    ("written", "options"),
+    [(unspaced_chinese, {}), (run_together, {}), (either_script, {}), (either_script, {"vocabulary": 0})],
+)
+def test_abuse_is_found_without_spaces_and_beyond_the_vocabulary(spark, written, options):
+    chance = Random(8)
+    truth = [chance.random() < 0.2 for _ in range(2_000)]
+    docs = frame(spark, [(number, written(chance, toxic)) for number, toxic in enumerate(truth)])
+    labels = frame(spark, [(number, int(toxic)) for number, toxic in enumerate(truth) if number % 4], LABELS)
+    model = ToxicityModel.fit(docs, labels, **options)
+    scored = rows(model.with_scores(docs.where("doc_id % 4 = 0")), "doc_id", "score")
+    for toxic in (True, False):
+        assert np.mean([(score >= 0.3) == toxic for number, score in scored if truth[number] == toxic]) >= 0.97
+
+
+def test_stretches_are_graded_alike_in_windows_of_any_size(monkeypatch):
+    grades = np.random.default_rng(0).geometric(0.8, (gram_grades._SLOTS, 2)).clip(max=gram_grades.GRADES) - 1
+    grams, texts = GramGrades(grades.astype(np.int8)), pa.array([*AWKWARD_TEXTS, run_together(Random(1), True)])
+    whole = grams.stretches(texts, Words.of(texts))
+    assert whole.sum(axis=1).tolist() == [
+        sum(len(word) // gram_grades.STRETCH + 1 for word in re.findall(WORD, text or "")) for text in texts.to_pylist()
+    ]
+    monkeypatch.setattr(gram_grades, "WINDOW", 17)
+    singly = [grams.stretches(texts[at : at + 1], Words.of(texts[at : at + 1])) for at in range(len(texts))]
+    assert np.array_equal(np.concatenate(singly), whole)
+
+
+def test_copies_do_not_shrink_a_sample(spark):
+    texts = spark.range(50_000).selectExpr("IF(id < 300, string(id), '') AS text", "0 AS label")
+    keyed = texts.select(sample_key(), "*")
+    keys = sorted({row.key for row in keyed.collect()})
+    for limit in (100, 8_000):
+        assert collect_sample(sampled(keyed, limit), limit)["key"].to_pylist() == keys[:limit]
+
+
 def test_copies_take_no_place_in_the_vocabulary_from_other_stems(spark):
     texts = [(1, "grobnak one"), (2, "grobnak two"), (3, "grobnak three"), (4, "a quiet line"), (5, "some other rant")]
 

@@ -85,7 +85,7 @@ def test_nulls_ties_repeated_rows_long_texts_and_clashing_columns(spark):
     turns = [(1, None, None, None), (1, 0, "user", long), (1, 0, "user", long), (2, 7, "", ""), (2, 8, "user", long)]
     turns += [(3, 1, "a", "x"), (3, 1, "b", "y"), (4, None, "b", "y"), (4, None, "a", "x"), (None, 0, "lost", "")]
     turns += [(5, number, "user", text) for number, text in enumerate(AWKWARD_TEXTS)]
-    table = with_clashing(frame(spark, turns, SCHEMAS["conversations"]), "depth size length node_id turn_id place first")
+    table = with_clashing(frame(spark, turns, SCHEMAS["conversations"]), "depth size length node_id turn_id place")
     expected = {
         1: [("", ""), ("user", long), ("user", long)],
         2: [("", ""), ("user", long)],
