@@ -11,6 +11,7 @@ What survives is scored exactly, in integers.
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,34 +30,41 @@ from findaid.sources.workspace import checkpoint, checkpoint_with
 TILE_ROWS = 2**14
 # The leading coordinates are those that hold this share of the squared lengths.
 LEADING_ENERGY = 0.85
-# The Gram matrix is collected, so its side is bounded.
-MAX_DIMENSIONS = 4096
+# Wide vectors make shorter tiles, of at most this many components.
+TILE_CELLS = 2**22
+# The Gram matrix is collected if it has at most this many cells, and otherwise a random sketch of it that has.
+SKETCH_CELLS = 2**20
 
 _WAVE_GROWTH = 8
 # Bounds are raised by this share of the product of the lengths, far more than rounding can take from them.
 _SLACK = 1e-9
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _SIDE = 1024
-_FOUND = "query_id BIGINT, vec_id BIGINT, score BIGINT"
+# `excess` orders the scores that don't fit in `score`. Its bytes are enough for any sum of products of doubles.
+_FOUND = "query_id BIGINT, vec_id BIGINT, score BIGINT, excess BINARY"
+_EXCESS_BYTES = 264
 _NORM = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS norm"
 
 
 def quantized(vectors: DataFrame, scale: int) -> DataFrame:
-    """Finite `(vec_id, vector)` with each component `x` as `floor(scale * x)`. Vectors beyond 64 bits are left out."""
-    fitting = vectors.where(f"forall(vector, x -> abs(x * {scale}) < {2.0**63})")
-    return fitting.selectExpr("vec_id", f"transform(vector, x -> floor(x * {scale})) AS vector")
+    """Finite `(vec_id, vector)` with each component `x` as `floor(scale * x)`, in doubles, at most the greatest one."""
+    # From 2^52 on, every double is a whole number.
+    scaled = f"greatest(least(double(x) * {scale}, {sys.float_info.max}D), {-sys.float_info.max}D)"
+    whole = f"IF(abs({scaled}) < {2**52}, double(floor({scaled})), {scaled})"
+    return vectors.selectExpr("vec_id", f"transform(vector, x -> {whole}) AS vector")
 
 
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """`(query_id, rank, vec_id, score)`: each query's `k` highest inner products, or all if there are fewer.
 
-    Both sides are `(vec_id, vector)` in integers, as from `quantized`. Other columns are ignored; an id counts once.
-    A query never finds its own id. Ties go to the smaller id. Vectors of different lengths are filled up with zeros,
-    and a score beyond 64 bits is clamped.
+    Both sides are `(vec_id, vector)` in whole numbers, as from `quantized`. Other columns are ignored; ids count once.
+    A query never finds its own id. Ties go to the smaller id. Vectors of different lengths are filled up with zeros.
+    They may be of any width and magnitude: ranks follow the exact scores, and only the `score` shown stops at 64 bits.
     """
     spark = vectors.sparkSession
     asked = one_per_id(queries).selectExpr("vec_id AS query_id", "vector", _NORM)
-    asked, sizes = checkpoint_with(asked, rows="count(*)")
+    asked, sizes = checkpoint_with(asked, rows="count(*)", widest="greatest(max(size(vector)), 1)")
+    tile_rows = min(tile_rows, math.ceil(TILE_CELLS / sizes["widest"]))
     items = one_per_id(vectors).selectExpr("vec_id", "vector", _NORM)
     items = ranked(items, [F.desc("norm"), "vec_id"])
     items = items.selectExpr("* EXCEPT (rank)", f"(rank - 1) DIV {tile_rows} AS shard")
@@ -68,7 +76,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, tile_rows
     blocks = max(1, math.ceil(sizes["rows"] / tile_rows))
     best, first, stop = spark.createDataFrame([], f"{_FOUND}, rank INT").limit(0), 0, 1
     while first < count:
-        floors = best.where(f"rank = {int(k)}").selectExpr("query_id", "score AS floor")
+        floors = best.where(f"rank = {int(k)}").selectExpr("query_id", f"nullif(score, {_LOWEST}L) AS floor")
         visits = asked.join(floors, "query_id", "left").selectExpr(
             "*", f"pmod(xxhash64(query_id), {blocks}) AS block", f"explode(sequence({first}L, {stop - 1}L)) AS shard"
         )
@@ -81,7 +89,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, tile_rows
         offered = offered.join(broadcast_below_limit(wanted, size["bytes"]), "shard")
         tiles = _by_tile(visits, "query_id", "vector", "floor").cogroup(_by_tile(offered, "vec_id", "vector"))
         found = tiles.applyInArrow(lambda block, shard: searcher.search(block, shard), _FOUND)
-        best = checkpoint(top_k(found.union(best.drop("rank")), [F.desc("score"), "vec_id"], k, per=["query_id"]))
+        order = [F.desc("score"), F.desc("excess"), "vec_id"]
+        best = checkpoint(top_k(found.union(best.drop("rank")), order, k, per=["query_id"]))
         first, stop = stop, min(count, stop * _WAVE_GROWTH)
     return best.select("query_id", "rank", "vec_id", "score")
 
@@ -91,25 +100,26 @@ def _by_tile(rows: DataFrame, *columns: str) -> GroupedData:
 
 
 def _leading_directions(items: DataFrame, dimensions: int) -> np.ndarray:
-    """The leading right singular vectors of the matrix of all vectors, as columns, from its Gram matrix."""
-    if dimensions > MAX_DIMENSIONS:
-        raise ValueError(f"Vectors can have at most {MAX_DIMENSIONS} components.")
+    """The leading right singular vectors of the matrix of all vectors, as columns, from its Gram matrix.
+
+    For wide vectors they are approximated (Halko et al., 2011). The bounds hold for any orthonormal directions.
+    """
+    width = min(dimensions, math.ceil(SKETCH_CELLS / dimensions))
 
     def partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((dimensions, dimensions))
+        gram, probes = np.zeros((dimensions, width)), np.random.default_rng(0).normal(size=(dimensions, width))
         for batch in batches:
-            matrix = as_matrix(batch["vector"], dimensions).astype(float)
-            gram += matrix.T @ matrix
-        cells = np.flatnonzero(np.tril(gram))
+            matrix = as_matrix(batch["vector"], dimensions).astype(float).clip(_LOWEST, _HIGHEST)
+            gram += matrix.T @ (matrix if width == dimensions else matrix @ probes)
+        cells = np.flatnonzero(gram)
         yield pa.record_batch({"cell": cells, "value": gram.ravel()[cells]})
 
     partial = items.select("vector").mapInArrow(partial_grams, "cell BIGINT, value DOUBLE")
     cells = partial.groupBy("cell").sum("value").toArrow()
-    gram = np.zeros(dimensions * dimensions)
+    gram = np.zeros(dimensions * width)
     gram[cells[0].to_numpy()] = cells[1].to_numpy()
-    energies, directions = np.linalg.eigh(gram.reshape(dimensions, dimensions))
-    leading = 1 + np.searchsorted(np.cumsum(energies[::-1]), LEADING_ENERGY * energies.sum())
-    return directions[:, ::-1][:, :leading].copy()
+    directions, energies, _ = np.linalg.svd(gram.reshape(dimensions, width), full_matrices=False)
+    return directions[:, : 1 + np.searchsorted(np.cumsum(energies), LEADING_ENERGY * energies.sum())].copy()
 
 
 @dataclass(frozen=True)
@@ -121,16 +131,22 @@ class _Searcher:
 
     def search(self, block: pa.Table, shard: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64)]
-        if len(block) and len(shard):
-            ids, items = self._longest_first(shard)
-            outlines = self._outlines(items)
-            for start in range(0, len(block), _SIDE):
-                found.append(self._scan(block[start : start + _SIDE], ids, items, outlines))
-        return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
+        # A bound that overflows is infinite or no number, and then prunes nothing.
+        with np.errstate(over="ignore", invalid="ignore"):
+            if len(block) and len(shard):
+                ids, items = self._longest_first(shard)
+                outlines = self._outlines(items)
+                for start in range(0, len(block), _SIDE):
+                    found.append(self._scan(block[start : start + _SIDE], ids, items, outlines))
+        exact = np.concatenate(found, axis=1)
+        shown, excess = exact.clip(_LOWEST, _HIGHEST).astype(np.int64), [b""] * exact.shape[1]
+        for row in np.flatnonzero((shown[2] == _LOWEST) | (shown[2] == _HIGHEST)):
+            excess[row] = (int(exact[2, row]) + 2 ** (8 * _EXCESS_BYTES - 1)).to_bytes(_EXCESS_BYTES)
+        return pa.table([*shown, pa.array(excess, pa.binary())], ["query_id", "vec_id", "score", "excess"])
 
     def _longest_first(self, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The shard's ids and vectors. Of equal vectors, only the `k + 1` least ids can be among anyone's best."""
-        ids, items = shard["vec_id"].to_numpy(), as_matrix(shard["vector"], len(self.directions)).astype(np.int64)
+        ids, items = shard["vec_id"].to_numpy(), as_matrix(shard["vector"], len(self.directions))
         kinds = pa.array([row.tobytes() for row in items]).dictionary_encode().indices.to_numpy()
         order = np.lexsort((ids, kinds, -np.linalg.norm(items, axis=1)))
         order = order[places_in_runs(kinds[order]) <= self.k]
@@ -143,32 +159,39 @@ class _Searcher:
         return np.column_stack([leading, rest, math.sqrt(_SLACK) * np.linalg.norm(vectors, axis=1)])
 
     def _scan(self, block: pa.Table, ids: np.ndarray, items: np.ndarray, outlines: np.ndarray) -> np.ndarray:
-        own_ids, floors = block["query_id"].to_numpy(), block["floor"].fill_null(_LOWEST).to_numpy().copy()
-        queries = as_matrix(block["vector"], len(self.directions)).astype(np.int64)
+        own_ids, queries = block["query_id"].to_numpy(), as_matrix(block["vector"], len(self.directions))
+        floors = block["floor"].cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy().copy()
         reach, asked = np.linalg.norm(queries, axis=1) * (1 + _SLACK), self._outlines(queries)
         best, start = np.empty((3, 0), np.int64), 0
-        while start < len(ids) and len(active := np.flatnonzero(reach * np.linalg.norm(items[start]) >= floors)):
+        while start < len(ids) and len(active := np.flatnonzero(~(reach * np.linalg.norm(items[start]) < floors))):
             # Short steps come first, while there is no floor to prune with.
             stop = start + min(_SIDE, start + 4 * self.k)
-            rows, columns = (asked[active] @ outlines[start:stop].T >= floors[active, None]).nonzero()
+            bounds = asked[active] @ outlines[start:stop].T
+            rows, columns = ((bounds >= floors[active, None]) | ~np.isfinite(bounds)).nonzero()
             rows, columns = active[rows], start + columns
             scores = _exact_products(queries, rows, items, columns)
-            entering = (scores >= floors[rows]) & (ids[columns] != own_ids[rows])
+            entering = (_rounded(scores) >= floors[rows]) & (ids[columns] != own_ids[rows])
             best = np.concatenate([best, np.stack([rows, ids[columns], scores])[:, entering]], axis=1)
             best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
             places = places_in_runs(best[0])
-            floors[best[0, places == self.k - 1]] = best[2, places == self.k - 1]
+            floors[best[0, places == self.k - 1].astype(np.int64)] = _rounded(best[2, places == self.k - 1])
             best, start = best[:, places < self.k], stop
-        return np.stack([own_ids[best[0]], best[1], best[2]])
+        return np.stack([own_ids[best[0].astype(np.int64)], best[1], best[2]])
+
+
+def _rounded(scores: np.ndarray) -> np.ndarray:
+    """Scores as doubles, in the same order but for ties."""
+    return (scores.clip(-sys.float_info.max, sys.float_info.max) if scores.dtype == object else scores).astype(float)
 
 
 def _exact_products(queries: np.ndarray, rows: np.ndarray, items: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    scores = np.empty(len(rows), np.int64)
-    for start in range(0, len(rows), 8 * _SIDE):
-        part = slice(start, start + 8 * _SIDE)
-        left, right = queries[rows[part]], items[columns[part]]
-        if int(np.abs(left).max()) * int(np.abs(right).max()) * left.shape[1] <= _HIGHEST:
-            scores[part] = np.einsum("ij,ij->i", left, right)
+    """In 64 bits where they surely fit, and otherwise in Python's integers."""
+    scores, unbounded = [np.empty(0, np.int64)], np.frompyfunc(int, 1, 1)
+    step = math.ceil(TILE_CELLS / 8 / items.shape[1])
+    for start in range(0, len(rows), step):
+        left, right = queries[rows[start : start + step]], items[columns[start : start + step]]
+        if math.prod(int(np.abs(side, dtype=float).max()) + 1 for side in (left, right)) * left.shape[1] < 2**62:
+            scores.append(np.einsum("ij,ij->i", left.astype(np.int64), right.astype(np.int64)))
         else:
-            scores[part] = (left.astype(object) * right).sum(axis=1).clip(_LOWEST, _HIGHEST)
-    return scores
+            scores.append((unbounded(left) * unbounded(right)).sum(axis=1))
+    return np.concatenate(scores)

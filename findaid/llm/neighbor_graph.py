@@ -4,7 +4,8 @@ A query keeps a beam of the nearest nodes that it has seen. Each step follows th
 the beam, and the search ends when none is. A graph of a measured, small size is sent to the queries. A larger one stays
 a table, and each step is a join. Both take the same steps.
 
-With a fixed beam, recall falls as an index grows. So the beam can be sized on a few queries against brute force.
+With a fixed beam, recall falls as an index grows. So the beam can be sized on a few queries against brute force. If
+no beam is enough, the search is exact.
 """
 
 import logging
@@ -36,8 +37,8 @@ DEGREE = 24
 TOLERANCE = 0.02
 BEAM = 384
 ENTRY_POINTS = 64
-# The beam is sized to reach this recall on at most this many queries.
-TARGET_RECALL, AUDITED_QUERIES = 0.95, 200
+# From this width on, a beam is sized to reach this recall on at most this many queries.
+NARROWEST_BEAM, TARGET_RECALL, AUDITED_QUERIES = 24, 0.95, 200
 # The largest graph, with its vectors, that is sent to the queries.
 SENT_GRAPH_BYTES = 48 * 2**20
 
@@ -93,14 +94,17 @@ class NeighborGraph:
         tables = (spark.read.parquet(f"{folder}/{name}") for name in ("rows", "nodes"))
         return cls(*tables, **files.read_json(spark, f"{folder}/graph.json"))
 
-    def search(self, queries: DataFrame, k: int, beam: int = BEAM, sent_bytes: int = SENT_GRAPH_BYTES) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, beam: int | None = BEAM, sent_bytes: int = SENT_GRAPH_BYTES
+    ) -> DataFrame:
         """`(query_id, rank, vec_id, score)`: the `k` nearest rows found for each of finite `queries (vec_id, vector)`.
 
         `score` is the cosine of the original vectors in double precision, and ties go to the smaller id. A query never
-        finds its own id, and a zero query finds nothing. A wider `beam` finds more of the true neighbors.
+        finds its own id, and a zero query finds nothing. A wider `beam` finds more of the true neighbors, and without
+        any the exact search takes the place of the graph.
         """
-        asked = checkpoint(self._asked(queries))
-        reached = self._walk(asked, beam, _RESCORED * k + 1, sent_bytes)
+        asked, wanted = checkpoint(self._asked(queries)), _RESCORED * k + 1
+        reached = self._nearest_of_all(asked, wanted) if beam is None else self._walk(asked, beam, wanted, sent_bytes)
 
         found = lookup(reached, top_k(self.rows, ["vec_id"], k + 1, per=["node"]).drop("rank"), ["node"], "inner")
         found = found.where("vec_id != query_id").join(asked.selectExpr("query_id", "vector AS wanted"), "query_id")
@@ -109,11 +113,13 @@ class NeighborGraph:
         nearest = top_k(scored, [F.desc("score"), "vec_id"], k, per=["query_id"])
         return nearest.select("query_id", "rank", "vec_id", "score")
 
-    def sufficient_beam(self, queries: DataFrame, k: int, target: float = TARGET_RECALL, beam: int = BEAM) -> int:
+    def sufficient_beam(
+        self, queries: DataFrame, k: int, target: float = TARGET_RECALL, beam: int = NARROWEST_BEAM
+    ) -> int | None:
         """`beam`, doubled until the search finds the share `target` of the `k` nearest other nodes; ties count.
 
         That is measured against brute force for `AUDITED_QUERIES` of the queries, chosen by hash, in one pass over the
-        index. If doubling gains nothing, the graph lacks links, and a warning gives the recall that was reached.
+        index. If doubling gains nothing, the graph lacks links: it warns and gives None, for an exact `search`.
         """
         audited = checkpoint(self._asked(queries).orderBy(F.xxhash64("query_id")).limit(AUDITED_QUERIES))
 
@@ -132,12 +138,12 @@ class NeighborGraph:
             if recall >= target:
                 break
             if recall <= before:
-                logger.warning("Recall stays at %.3f, below %.3f; the graph needs a higher degree", before, target)
-                return beam // 2
+                logger.warning("Recall stays at %.3f, below %.3f; searching exactly instead", before, target)
+                return None
             before, beam = recall, 2 * max(beam, k + 1)
         return beam
 
-    def recall(self, queries: DataFrame, k: int, beam: int = BEAM) -> DataFrame:
+    def recall(self, queries: DataFrame, k: int, beam: int | None = BEAM) -> DataFrame:
         """`(query_id, recall)`: the share of each query's true `k` nearest rows that `search` finds; ties count.
 
         The truth is an exact search over all rows, for any number of queries.
@@ -182,6 +188,14 @@ class NeighborGraph:
 
         return self.nodes.select("node", "unit").mapInArrow(scanned, _REACHED)
 
+    def _nearest_of_all(self, asked: DataFrame, wanted: int) -> DataFrame:
+        """`(query_id, node)`: each query's own node and the `wanted` nearest others, for any number of queries."""
+        sides = asked.select("node", "aim"), self.nodes.select("node", "unit")
+        nearest = top_inner_products(*(quantized(side.toDF("vec_id", "vector"), _UNIT_STEPS) for side in sides), wanted)
+        own = asked.select("query_id", "node")
+        others = lookup(own, nearest.selectExpr("query_id AS node", "vec_id"), ["node"], "inner")
+        return own.union(others.select("query_id", "vec_id"))
+
     def _walk(self, asked: DataFrame, beam: int, wanted: int, sent_bytes: int = SENT_GRAPH_BYTES) -> DataFrame:
         """`(query_id, node, distance)`: the `wanted` nearest nodes that each query reaches."""
         fits = self.size * (4 * self.dimensions + 16 * self.degree + 16) <= sent_bytes

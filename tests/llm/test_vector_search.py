@@ -50,7 +50,22 @@ def test_bounds_spare_most_exact_products(spark, monkeypatch):
 def test_components_are_floored_and_unusable_vectors_take_no_part(spark, tmp_path):
     embeddings = [(0, [1.0, -0.001]), (1, [0.5, 1.0]), (2, [0.0, 0.0]), (3, [1e15, 0.0]), (4, [1e30, 0.0]), *UNUSABLE]
     found = jobs.highest_inner_products(spark, write_corpus(tmp_path, embeddings=embeddings))
-    assert rows(found) == [(0, 1, 3, 2**63 - 1), (0, 2, 1, 256 * 128 - 256), (0, 3, 2, 0)]
+    assert rows(found) == [(0, 1, 4, 2**63 - 1), (0, 2, 3, 2**63 - 1), (0, 3, 1, 256 * 128 - 256), (0, 4, 2, 0)]
+
+
+@pytest.mark.parametrize("shape", ["huge", "wide"])
+def test_vectors_of_any_magnitude_or_width_rank_as_by_brute_force(spark, shape):
+    chance = np.random.default_rng(11)
+    if shape == "huge":
+        matrix = chance.normal(size=(60, 2)) * 10.0 ** chance.choice([0, 0, 9, 20, 38, 200], (60, 2))
+        matrix[:6] = [[1, 0], [9, 1e20], [0, 0], [1e30, 1], [1e30, 2], [-1e300, -1e300]]
+    else:
+        matrix = chance.normal(size=(60, 5_120))
+    given = finite_vectors(frame(spark, list(enumerate(matrix.tolist())), "vec_id BIGINT, embedding ARRAY<DOUBLE>"))
+    vectors = exact_search.quantized(given, 256)
+    whole = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in enumerate(matrix.tolist())}
+    expected = [(*row[:3], max(-(2**63), min(row[3], 2**63 - 1))) for row in best_products(whole, range(12), 40)]
+    assert rows(exact_search.top_inner_products(vectors.where("vec_id < 12"), vectors, 40, tile_rows=45)) == expected
 
 
 def test_the_exact_job_matches_its_statement(spark, sample_root):
@@ -140,10 +155,12 @@ def test_a_narrow_beam_is_widened_until_it_reaches_the_recall(spark, cloud):
     assert recall(8) < 0.9 <= recall(sparse.sufficient_beam(queries, 5, beam=8))
 
 
-def test_a_graph_without_links_stops_the_widening_with_a_warning(cloud, caplog):
-    _, vectors, graph = cloud
+def test_a_graph_without_links_warns_and_is_searched_exactly(cloud, caplog):
+    units, vectors, graph = cloud
     unlinked = replace(graph, nodes=graph.nodes.selectExpr("node", "unit", "slice(links, 1, 0) AS links"))
-    assert unlinked.sufficient_beam(vectors, 5, beam=32) == 32
+    found = unlinked.search(vectors.where("vec_id >= 3980"), 5, unlinked.sufficient_beam(vectors, 5))
+    truth = [other for query in range(3_980, 4_000) for other in np.argsort(-units @ units[query])[1:6]]
+    assert [row[2] for row in rows(found)] == truth
     assert "Recall stays at" in caplog.text
 
 
