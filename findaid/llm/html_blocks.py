@@ -44,13 +44,14 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class TagPath:
     """A path from the root, shared by all elements that are reached through the same tags and names.
 
-    `names` are the words in the last element's class, id, role and item property. Table rows and cells, and the
+    `names` are the last element's classes, id, role and item property, each as its words. Table rows and cells, and the
     layout elements right below the root, also differ by their place: old pages name none of them.
     """
 
     parent: "TagPath | None"
     tag: str
-    names: frozenset[str] = frozenset()
+    names: tuple[tuple[str, ...], ...] = ()
+    hidden: bool = False
     depth: int = 0
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
     elements: int = 0
@@ -151,11 +152,12 @@ class _BlockReader(HTMLParser):
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
         label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        label = _NUMBERS.sub("", label) + " hidden" * _is_hidden(attributes)
+        label, hidden = _NUMBERS.sub("", label), _is_hidden(attributes)
         placed = tag in ("tr", "td") or (tag in LAYOUT and not self._open.parent and not label.strip())
-        step = tag, label, placed and min(self._open.children_so_far, _PLACES)
+        step = tag, label, hidden, placed and min(self._open.children_so_far, _PLACES)
         if step not in self._open.children:
-            self.paths.append(TagPath(self._open, tag, _names_in(label), self._open.depth + 1))
+            names = tuple(filter(None, map(_words_in, label.split())))
+            self.paths.append(TagPath(self._open, tag, names, hidden, self._open.depth + 1))
             self._open.children[step] = self.paths[-1]
         self._open.children_so_far += 1
         self._open = self._open.children[step]
@@ -180,12 +182,12 @@ class _BlockReader(HTMLParser):
             self._leave(innermost)
 
 
-def _names_in(label: str) -> frozenset[str]:
-    return frozenset(word.lower() for word in _NAME_WORDS.findall(label))
+def _words_in(label: str) -> tuple[str, ...]:
+    return tuple(word.lower() for word in _NAME_WORDS.findall(label))
 
 
 def _is_inset(attributes: dict[str, str | None]) -> bool:
-    return _is_hidden(attributes) or bool(ADVERT_NAMES & _names_in(attributes.get("class") or ""))
+    return _is_hidden(attributes) or not ADVERT_NAMES.isdisjoint(_words_in(attributes.get("class") or ""))
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -3,40 +3,53 @@
 The blocks of an article share a few tag paths, which hold long and punctuated text. So text length and punctuation
 are added up per path, turned into ratios, smoothed over nearby paths, fused into one score and thresholded. Whole
 paths are chosen, so a one-word paragraph stays with the long ones around it.
+
+What the markup says about a path is a prior that scales its ratios. Only scores relative to the best count, so no name
+removes text by itself, and a misleading name on an element around the whole article changes nothing.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Set
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from findaid.llm.html_blocks import ADVERT_NAMES, HEADINGS, PROSE, Block, Page, TagPath, read_page
+from findaid.llm.html_blocks import ADVERT_NAMES, HEADINGS, LAYOUT, PROSE, Block, Page, TagPath, read_page
 from findaid.llm.workers import per_text
 
 # A path is content if its score reaches this share of the best one.
 THRESHOLD = 0.5
 # Smoothing: the share of a ratio that is left after a step into or out of a layout element, and after one that only
-# wraps other blocks within an `article`.
-LAYOUT_DECAY, WRAPPER_DECAY = 0.3, 0.85
-# The weight of paths outside the article, on a page that shows where its article is.
-OUTSIDE_WEIGHT = 0.02
+# wraps part of an `article`.
+LAYOUT_DECAY, WRAPPER_DECAY = 0.3, 0.9
 # A path with more of its text in links is a menu.
 MAX_LINKED_SHARE = 0.6
 
-# Tags, and words in class names, ids and roles, by which pages mark what surrounds an article.
-SURROUNDING_TAGS = frozenset("nav aside footer form dialog menu".split())
+# Priors for a name that says what an element is (`page-footer`), and for one that only mentions it (`side-effects`), on
+# a box and on a section of text.
+NAMED_PRIOR, MENTION_PRIOR, SECTION_MENTION_PRIOR = 0.01, 0.3, 0.9
+# The prior for a box of remarks that follows an article's last paragraph.
+APPENDIX_PRIOR = 0.2
+# Priors outside the article: if one element holds its headline and text, and if the page only marks some.
+OUTSIDE_HEADED_PRIOR, OUTSIDE_PRIOR = 1e-4, 0.02
+
+# Tags that by their definition hold no main text.
+SURROUNDING_TAGS = frozenset("nav aside footer dialog menu".split())
+# Words in class names, ids and roles by which pages mark what surrounds an article.
 SURROUNDING_NAMES = ADVERT_NAMES | frozenset(
     """banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
     copyright foot footer hidden login masthead menu modal nav navbar navigation newsletter notice pagination popup
     promo related replies reply share side sidebar signup social sponsor sponsored subscribe topbar widget""".split()
 )
-# Words by which a name describes the whole page instead, as in `has-sidebar`.
-PAGE_NAMES = frozenset("has with no layout".split())
+# First words by which a name describes a state instead, as in `has-sidebar`.
+STATE_WORDS = frozenset("has with no".split())
 ARTICLE_TAGS = frozenset({"article", "main"})
 
+# A list of remarks can be this many times as long as the paragraphs that it follows.
+_LONGEST_LIST = 4
 _PUNCTUATION = re.compile("[.,;:!?…、。！，？،؟।]")
 
 
@@ -45,7 +58,7 @@ def with_main_text(pages: DataFrame, html: str = "html", into: str = "text", thr
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined in page order
     by line feeds. Each page is read whole and by itself, without a shuffle. Null or empty markup, and a page with
-    nothing but surroundings, give an empty text. Paths that tie are all kept.
+    nothing but `SURROUNDING_TAGS`, give an empty text. Paths that tie are all kept.
     """
 
     def extract(markup: pa.Array) -> pa.Array:
@@ -59,14 +72,15 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     page = read_page(html)
     totals = _path_totals(page)
     headline, names_the_article = _headline(page)
-    weights = _path_weights(page, headline)
-    ratios = {path: weights[path] * _ratios(path, *totals[path][:2]) for path in totals if weights[path]}
-    smoothed = _smoothed(page.paths, ratios)
+    priors = _path_priors(page, totals, headline)
+    ratios = {path: priors[path] * _ratios(path, *totals[path][:2]) for path in totals if priors[path]}
+    smoothed = _smoothed(page.paths, ratios, priors)
     # The geometric mean, so that no ratio's unit matters.
     fused = {path: smoothed[path].prod() ** (1 / len(smoothed[path])) for path in ratios}
     least = threshold * max(fused.values(), default=0.0)
     chosen = {path for path, score in fused.items() if score >= least and not _is_menu(*totals[path])}
-    title = headline if names_the_article else None
+    leads_in = any(block is headline and following.path in chosen for block, following in pairwise(page.blocks))
+    title = headline if names_the_article or leads_in else None
     return "\n".join(block.text for block in page.blocks if block.path in chosen or block is title)
 
 
@@ -91,23 +105,28 @@ def _ratios(path: TagPath, length: float, punctuation: float) -> np.ndarray:
     return np.array([length, length / enclosing, punctuation + 1, (punctuation + 1) / enclosing])
 
 
-def _smoothed(paths: list[TagPath], ratios: dict[TagPath, np.ndarray]) -> dict[TagPath, np.ndarray]:
+def _smoothed(
+    paths: list[TagPath], ratios: dict[TagPath, np.ndarray], priors: dict[TagPath, float]
+) -> dict[TagPath, np.ndarray]:
     """Raise each path's ratios to the best that reach it through the tree, fading at every layout element.
 
-    Headings, lists and quotes thus take the ratios of the paragraphs beside them, and a box next to them doesn't.
+    Headings, lists and quotes thus take the ratios of the paragraphs beside them, and a box next to them doesn't. A
+    step to a lower prior scales them down with it.
     """
     values = {path: ratios.get(path, 0.0) for path in paths}
     decay, in_article = {}, {paths[0]: False}
+    paths = [path for path in paths if priors[path]]
     for path in paths[1:]:
         in_article[path] = in_article[path.parent] or path.parent.tag == "article"
-        wraps = in_article[path] and path.tag in ("section", "div") and (path not in ratios or not path.names)
+        wraps = in_article[path] and path.tag in ("section", "div")
         decay[path] = 1.0 if path.tag in PROSE else WRAPPER_DECAY if wraps else LAYOUT_DECAY
     for path in reversed(paths[1:]):
         # A table within an article belongs to it, but an article within a cell doesn't extend to the next.
-        outward = LAYOUT_DECAY if path.tag == "td" else decay[path]
+        outward = (LAYOUT_DECAY if path.tag == "td" else decay[path]) * min(1.0, priors[path.parent] / priors[path])
         values[path.parent] = np.maximum(values[path.parent], outward * values[path])
     for path in paths[1:]:
-        values[path] = np.maximum(values[path], decay[path] * values[path.parent])
+        inward = decay[path] * min(1.0, priors[path] / priors[path.parent])
+        values[path] = np.maximum(values[path], inward * values[path.parent])
     return values
 
 
@@ -117,10 +136,10 @@ def _headline(page: Page) -> tuple[Block | None, bool]:
     One that is known to is preferred.
     """
     in_article = _within(page, lambda path: path.tag in ARTICLE_TAGS)
-    surrounding = _within(page, lambda path: path.tag in SURROUNDING_TAGS and path.tag != "form")
+    surrounding = _within(page, lambda path: path.tag in SURROUNDING_TAGS or path.hidden)
     in_header, first = _within(page, _is_header), None
     for block in page.blocks:
-        if block.path.tag != "h1" or "hidden" in block.path.names or block.path in surrounding:
+        if block.path.tag != "h1" or _mentions(block.path, {"hidden"}) or block.path in surrounding:
             continue
         names_the_site = block.path not in in_article and (block.linked_share or block.path in in_header)
         if names_the_site:
@@ -141,39 +160,102 @@ def _within(page: Page, is_marked: Callable[[TagPath], bool]) -> set[TagPath]:
 
 
 def _is_header(path: TagPath) -> bool:
-    return path.tag == "header" or "masthead" in path.names or {"header"} <= path.names <= {"header", "site", "banner"}
+    words = {word for name in path.names for word in name}
+    return path.tag == "header" or "masthead" in words or {"header"} <= words <= {"header", "site", "banner"}
 
 
-def _ancestry(path: TagPath | None) -> list[TagPath]:
-    line = []
-    while path:
-        line.append(path)
-        path = path.parent
-    return line
+def _mentions(path: TagPath, words: Set[str]) -> list[tuple[str, ...]]:
+    """The path's names that hold one of the words and describe no state."""
+    return [name for name in path.names if name[0] not in STATE_WORDS and not words.isdisjoint(name)]
 
 
-def _path_weights(page: Page, headline: Block | None) -> dict[TagPath, float]:
-    """What the markup itself says of each path: 0 for marked surroundings, and little outside a marked article."""
-    around_headline = _ancestry(headline.path if headline else None)
-    wrappers = set(around_headline)
-    surrounding, in_article = {None: False}, {None: False}
-    for path in page.paths:
-        in_article[path] = in_article[path.parent] or path.tag in ARTICLE_TAGS or "main" in path.names
-        named = path.tag != "main" and path.names & SURROUNDING_NAMES and not path.names & PAGE_NAMES
-        marked = path.tag in SURROUNDING_TAGS or bool(named) or (_is_header(path) and not in_article[path])
-        surrounding[path] = surrounding[path.parent] or (marked and path not in wrappers)
-
-    with_prose = {block.path for block in page.blocks if not surrounding[block.path] and block.path.tag not in HEADINGS}
-    for path in reversed(page.paths):
-        if path in with_prose:
-            with_prose.add(path.parent)
-    marked_homes = [path for path in around_headline if path.tag in ARTICLE_TAGS]
-    homes = set(marked_homes[:1]) or {path for path in with_prose if path and path.tag in ARTICLE_TAGS}
-    outside = 0.0 if marked_homes and marked_homes[0] in with_prose else OUTSIDE_WEIGHT
+def _around(paths: Iterable[TagPath | None]) -> dict[TagPath, None]:
+    """The paths and all above them, each from the inside out."""
+    found = {}
+    for path in paths:
+        while path and path not in found:
+            found[path], path = None, path.parent
+    return found
+
+
+def _path_priors(page: Page, totals: dict[TagPath, list[float]], headline: Block | None) -> dict[TagPath, float]:
+    """What the markup itself says of each path, from 1 down to 0 for hidden elements and `SURROUNDING_TAGS`."""
+    around_headline = _around([headline.path] if headline else [])
+    ruled_out = _within(page, lambda path: path.hidden or path.tag in SURROUNDING_TAGS)
+    held = _text_below(page, {path: totals[path][0] for path in totals if path not in ruled_out})
+    articles = [path for path in page.paths if path.tag in ARTICLE_TAGS and path.elements == 1 and held[path]]
+    headed = [path for path in around_headline if path.tag in ARTICLE_TAGS][:1]
+    in_article = _within(page, lambda path: path.tag in ARTICLE_TAGS or ("main",) in path.names)
+    appendices = _appendices(page, held)
+
+    def by_names(wrappers: Iterable[TagPath]) -> dict[TagPath | None, float]:
+        priors = {None: 1.0}
+        for path in page.paths:
+            own = min(_own_prior(path, path in in_article), APPENDIX_PRIOR if path in appendices else 1.0)
+            priors[path] = 0.0 if path in ruled_out else min(priors[path.parent], 1.0 if path in wrappers else own)
+        return priors
+
+    # The names of an article, and of all that is around it, are about its subject or about the page.
+    priors = by_names(around_headline)
+    likeliest = max(articles, key=lambda path: priors[path.parent] * held[path], default=None)
+    is_sure = likeliest and not (headed and held[headed[0]] > 2 * held[likeliest])
+    is_sure = is_sure and (priors[likeliest.parent] > NAMED_PRIOR or 2 * held[likeliest] > held[page.paths[0]])
+    wrappers = {path for path in page.paths if held[path] > 0.9 * held[page.paths[0]] and not (headline or articles)}
+    priors = by_names({*around_headline, *_around([likeliest] if is_sure else []), *wrappers})
+
+    with_prose = _around(path for path in totals if priors[path] > NAMED_PRIOR and path.tag not in HEADINGS)
+    homes = set(headed) or {path for path in with_prose if path.tag in ARTICLE_TAGS}
+    outside = OUTSIDE_HEADED_PRIOR if headed and headed[0] in with_prose else OUTSIDE_PRIOR
     if not homes:
         homes, outside = {next((path for path in around_headline if path in with_prose), page.paths[0])}, LAYOUT_DECAY
+    at_home = _within(page, homes.__contains__)
+    return {path: priors[path] * (1.0 if path in at_home else outside) for path in page.paths}
 
-    at_home = {None: False}
-    for path in page.paths:
-        at_home[path] = at_home[path.parent] or path in homes
-    return {path: 0.0 if surrounding[path] else 1.0 if at_home[path] else outside for path in page.paths}
+
+def _own_prior(path: TagPath, in_article: bool) -> float:
+    """In a compound name, the last word says what the element is, and the others only what it is about."""
+    mentions = _mentions(path, SURROUNDING_NAMES)
+    if path.tag == "form" or any(name[-1] in SURROUNDING_NAMES for name in mentions):
+        return NAMED_PRIOR
+    if not in_article and _is_header(path):
+        return NAMED_PRIOR
+    if not mentions:
+        return 1.0
+    return SECTION_MENTION_PRIOR if in_article and _is_section(path) else MENTION_PRIOR
+
+
+def _is_section(path: TagPath) -> bool:
+    return path.tag == "section" or any(inner.tag in HEADINGS for inner in (path, *path.children.values()))
+
+
+def _text_below(page: Page, lengths: dict[TagPath, float]) -> dict[TagPath, float]:
+    """For each path, the length of the text in and below it, without headings."""
+    held = {path: 0.0 if path.tag in HEADINGS else lengths.get(path, 0.0) for path in page.paths}
+    for path in reversed(page.paths[1:]):
+        held[path.parent] += held[path]
+    return held
+
+
+def _appendices(page: Page, held: dict[TagPath, float]) -> set[TagPath]:
+    """The named boxes of plain remarks that begin after the last of the paragraphs beside them, in any language.
+
+    Neither a last section nor the body after a lead is such a box. Unless it lists other boxes, it has no heading and
+    is shorter than the paragraphs.
+    """
+    first, last = {}, {block.path: place for place, block in enumerate(page.blocks)}
+    for place, block in enumerate(page.blocks):
+        path = block.path
+        while path and path not in first:
+            first[path], path = place, path.parent
+    paragraphs = defaultdict(lambda: [0.0, 0])
+    for path in filter(lambda path: path.tag == "p", last):
+        length, end = paragraphs[path.parent]
+        paragraphs[path.parent] = [length + held[path], max(end, last[path])]
+    exhibits = _around(path for path in page.paths if path.tag in ("pre", "table", "figure", "blockquote"))
+    lists = _around(path for path in first if path.tag in LAYOUT and path.elements > path.parent.elements)
+    return {
+        path
+        for path in first
+        if path.tag == "div" and path.names and path not in exhibits and first[path] > paragraphs[path.parent][1]
+        if held[path] < paragraphs[path.parent][0] * (_LONGEST_LIST if path in lists else not _is_section(path))
+    }

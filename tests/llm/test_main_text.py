@@ -1,7 +1,10 @@
 """All pages here are made up for the tests."""
 
+import html
+import re
 import sys
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -45,6 +48,53 @@ def test_ratios_find_the_article_where_no_name_gives_it_away():
     assert main_text(f"<title>Flood</title>{page}") == ARTICLE
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2, 3, 4), (4, 1, 2, 0, 3), (2, 3, 0, 1, 4)])
+def test_with_scrambled_names_the_threshold_decides(order):
+    remarks = f'<div class="qz"><div class="vk">Reader</div><p>{REMARK[:40]}</p></div>' * 3
+    parts = [MENU, "Buy one, get two.", BODY.replace("h1", "h3"), remarks, "<p>All rights reserved.</p>"]
+    page = "".join(f'<div class="{"wjxfm"[part] * 3}">{parts[part]}</div>' for part in order)
+    assert main_text(page) == ARTICLE
+    assert {"Buy one, get two.", "Reader", "All rights reserved."} < set(main_text(page, threshold=0).split("\n"))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article class="post tag-cookies">{}</article>',
+        '<div class="content-sidebar-wrap"><article>{}</article><div class="sidebar"><p>Also, read on.</div></div>',
+        '<div class="content-sidebar-wrap"><div class="entry">{}</div></div>',
+        '<div class="layout-sidebar"><main>{}</main></div>',
+        "<form><article>{}</article></form>",
+        "<form><div>{}</div></form>",
+    ],
+)
+def test_no_name_on_or_around_an_article_removes_it(page):
+    assert main_text(f"<div>Welcome.</div>{page.format(BODY.replace('h1', 'h2'))}") == ARTICLE
+    title, body = BODY.split("</h1>")
+    if "<article" in page:
+        assert main_text(f"{title}</h1>{page.format(body)}") == ARTICLE
+
+
+@pytest.mark.parametrize("start", ['section id="side-effects"', 'section id="related-work"', 'div id="social-costs"'])
+def test_a_section_about_a_listed_word_and_a_bare_lead_stay(start):
+    section = f"<{start}><h2>More</h2><p>Few.</p></{start.split()[0]}>"
+    page = f'<article><div class="intro">In short.</div>{BODY}{section}</article>'
+    assert main_text(page) == f"In short.\n{ARTICLE}\nMore\nFew."
+
+
+@pytest.mark.parametrize("name", ["advert no-print", "comments has-replies", "layout-sidebar", "kommentare"])
+@pytest.mark.parametrize("inside", [REMARK, f"<p>{REMARK}", f"<h3>Meinungen</h3>{f'<div><p>{REMARK}</div>' * 5}"])
+def test_boxes_at_the_end_of_an_article_are_left_out(name, inside):
+    assert main_text(f'<article>{BODY}<div class="{name}">{inside}</div></article>') == ARTICLE
+
+
+def test_the_sample_pages_give_the_blocks_of_their_article_element(sample_root):
+    for page in pq.read_table(sample_root / "sf0.01" / "pages.parquet")["html"].to_pylist():
+        blocks = re.split("<(?:br|/?p|/?h1)>", page.partition("<article>")[2].partition("</article>")[0])
+        texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+        assert main_text(page) == "\n".join(filter(None, texts)) != main_text(page, threshold=0)
+
+
 def test_all_parts_of_an_article_stay():
     table = "<table><tr><th>Year<th>Level<tr><td>1901<td>4 m</table>"
     page = f"""<article><header><h1><a href="/flood">Flood</a></h1><div class="by">Staff</div></header>
