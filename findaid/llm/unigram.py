@@ -26,6 +26,7 @@ FALLBACK_PENALTY = 10.0
 
 _NO_PIECE = -1
 _LATTICE_BYTES = 2**18
+_LONGEST_CHARACTER = 4
 _DECODED_AT_ONCE = 2**19
 
 
@@ -74,7 +75,8 @@ class UnigramModel:
         scores = np.array([source.get_score(number) for number in numbers])
         if np.array_equal(scores, scores.round()):
             shares = 1 / np.arange(1, len(scores) + 1)
-            scores = np.log(shares / shares.sum())
+            # In single precision, like the scores of a file, so that their sums are exact and equal paths tie.
+            scores = np.log(shares / shares.sum()).astype(np.float32).astype(float)
         return cls.of(pieces, scores, byte_ids)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -110,44 +112,58 @@ class UnigramModel:
     def _segment(self, joined: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each word, and all ids, for words that each end with `SEPARATOR`."""
         text = np.frombuffer(joined, np.uint8)
-        ends = np.flatnonzero(text == SEPARATOR)
-        starts = np.concatenate([[0], ends[:-1] + 1])
-        came_from, piece_ending = self._viterbi(text, np.arange(len(text)) - np.repeat(starts, ends - starts + 1))
-
-        id_at = np.full(len(text), _NO_PIECE, np.int32)
-        places = ends[ends > starts]
-        while len(places):
-            before, pieces = came_from[places], piece_ending[places]
-            id_at[before] = pieces
-            if (missing := pieces == _NO_PIECE).any():
-                spelt_out = ranges(before[missing], (places - before)[missing])
+        id_at, done, width = np.empty(len(text), np.int32), 0, _LATTICE_BYTES
+        while done < len(text):
+            settled = self._settled_pieces(text[done : done + width])
+            id_at[done : done + len(settled)] = settled
+            done, width = done + len(settled), _LATTICE_BYTES if len(settled) else 2 * width
+        chosen = np.flatnonzero(id_at != _NO_PIECE)
+        return np.diff(np.searchsorted(chosen, np.flatnonzero(text == SEPARATOR)), prepend=0), id_at[chosen]
+
+    def _settled_pieces(self, window: np.ndarray) -> np.ndarray:
+        """The id that starts at each byte of a window, as far as what follows the window can't change it.
+
+        Every path passes the *cuts* that no edge of the lattice crosses, so what lies between them is solved apart.
+        """
+        text = np.append(window, np.uint8(SEPARATOR))
+        starts, ends, pieces = self._lattice(text)
+        is_cut = np.cumsum(np.bincount(starts + 1, minlength=len(text)) - np.bincount(ends, minlength=len(text))) == 0
+        last_cut = np.maximum.accumulate(np.arange(len(text)) * is_cut)
+        unsure = 0 if window[-1] == SEPARATOR else max(self.spelling_lengths.max(), _LONGEST_CHARACTER)
+        stop = last_cut[max(len(window) - unsure, 0)]
+        starts, ends, pieces = (values[starts < stop] for values in (starts, ends, pieces))
+        last_edge = self._viterbi(starts, ends, self.scores[pieces], starts - last_cut[starts], len(text))
+
+        id_at = np.full(stop, _NO_PIECE, np.int32)
+        edges = last_edge[is_cut & (last_edge >= 0)]
+        while len(edges):
+            before = starts[edges]
+            id_at[before] = pieces[edges]
+            if len(missing := edges[pieces[edges] == _NO_PIECE]):
+                spelt_out = ranges(starts[missing], ends[missing] - starts[missing])
                 id_at[spelt_out] = self.byte_ids[text[spelt_out]]
-            places = before[text[before - 1] != SEPARATOR]
-        chosen = id_at != _NO_PIECE
-        return np.add.reduceat(chosen, starts, dtype=np.int64), id_at[chosen]
+            edges = last_edge[before[~is_cut[before]]]
+        return id_at
 
-    def _viterbi(self, text: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each position, where the last piece of its best path starts and which it is.
+    @staticmethod
+    def _viterbi(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, depths: np.ndarray, size: int) -> np.ndarray:
+        """For each position, the last edge of its best path, or -1.
 
-        All words advance together: a step takes the edges that start equally deep in their words, and no two of
-        those end at the same place. On a tie the longer last piece stays.
+        All stretches advance together: a step takes the edges that start equally deep in theirs, and no two of those
+        end at the same place. On a tie the longer last piece stays.
         """
-        starts, ends, pieces = self._lattice(text)
-        edge_depths = depths[starts]
-        order = np.argsort(edge_depths.astype(np.min_scalar_type(depths.max())), kind="stable")
-        starts, ends, pieces = starts[order], ends[order], pieces[order]
-        scores = self.scores[pieces]
-
-        best = np.where(depths == 0, 0.0, -np.inf)
-        last_edge = np.zeros(len(text), np.int64)
-        per_depth = np.bincount(edge_depths)
+        order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
+        # Paths begin at one spare position, since a cut is also where those of the stretch before it end.
+        starts, ends, scores = np.where(depths, starts, size)[order], ends[order], scores[order]
+        best, last_edge = np.append(np.full(size, -np.inf), 0.0), np.full(size, -1)
+        per_depth = np.bincount(depths)
         bounds = offsets_of(per_depth[per_depth > 0]).tolist()
         for first, stop in zip(bounds, bounds[1:], strict=False):
             offered, reached = best[starts[first:stop]] + scores[first:stop], ends[first:stop]
             better = (offered > best[reached]).nonzero()[0]
             improved = reached[better]
-            best[improved], last_edge[improved] = offered[better], first + better
-        return np.append(starts, 0)[last_edge], np.append(pieces, _NO_PIECE)[last_edge]
+            best[improved], last_edge[improved] = offered[better], order[first + better]
+        return last_edge
 
     def _lattice(self, text: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, end and id of every piece in the text, and of every character that is no piece."""
@@ -167,6 +183,8 @@ def encode_pieces(rows: DataFrame, model: UnigramModel, text: str = "text", into
     """Add the piece ids of the column `text` as the column `into`, which replaces one of that name.
 
     Each row is encoded whole and by itself, so repeated rows get equal ids. A null or empty text gives an empty list.
+    Text without spaces is read in windows of bounded size. Only where pieces overlap without a break, as in one letter
+    repeated, do memory and one Python step per character grow with that stretch.
     """
     shared = kept_by_workers(rows.sparkSession, model)
     return rows.withColumn(into, per_text(lambda texts: shared.value.encode(texts), "ARRAY<INT>", text))

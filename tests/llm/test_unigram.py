@@ -1,4 +1,5 @@
 import struct
+from base64 import b64encode
 from random import Random
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from findaid.llm import jobs
+from findaid.llm import jobs, unigram
 from findaid.llm.double_array import SEPARATOR, DoubleArray
 from findaid.llm.unigram import MARKER, UnigramModel, decode_pieces, encode_pieces
 from tests.llm.corpus import AWKWARD_TEXTS, frame, prose, vocabulary_file, with_clashing, write_corpus
@@ -46,7 +47,7 @@ def test_the_trie_finds_every_key_at_every_place(keys, text):
 
 
 @pytest.mark.parametrize("more", [{}, {f"a{MARKER}k": -0.5, f".{MARKER}": -0.25}])
-def test_ids_equal_those_of_the_sentencepiece_library(tmp_path, more):
+def test_ids_equal_those_of_the_sentencepiece_library(tmp_path, monkeypatch, more):
     source, chance = SentencePieceProcessor(model_file=vocabulary_file(jobs.PIECE_MODEL)), Random(5)
     # Made-up scores in steps of 1/64, which add up exactly in the library's single precision and often tie.
     numbers = range(259, source.get_piece_size())
@@ -56,11 +57,21 @@ def test_ids_equal_those_of_the_sentencepiece_library(tmp_path, more):
     model = UnigramModel.from_file(str(tmp_path / "unigram.model"))
 
     texts = [(text or "").replace(MARKER, "") for text in AWKWARD_TEXTS] + [prose(chance, n) for n in range(99)]
-    texts += [" " * 40 + "deep", "a" * 500]
+    texts += [" " * 40 + "deep", "a" * 500, b64encode(chance.randbytes(6_000)).decode(), "語😀x" * 300]
     ids = model.encode(pa.array(texts))
     assert model.pieces_span_words == bool(more)
     assert ids.to_pylist() == library.encode(texts)
     assert model.decode(ids).to_pylist() == library.decode(ids.to_pylist()) == texts
+    monkeypatch.setattr(unigram, "_LATTICE_BYTES", 101)
+    assert model.encode(pa.array(texts)) == ids
+
+
+def test_text_without_spaces_takes_small_lattices_and_few_steps(model, monkeypatch):
+    seen, viterbi = [], UnigramModel._viterbi
+    monkeypatch.setattr(UnigramModel, "_viterbi", staticmethod(lambda *given: seen.append(given) or viterbi(*given)))
+    texts = pa.array([b64encode(Random(2).randbytes(1_500_000)).decode()])
+    assert model.decode(model.encode(texts)) == texts
+    assert all(size <= unigram._LATTICE_BYTES + 1 and depths.max(initial=0) < 100 for *_, depths, size in seen)
 
 
 def test_the_best_path_is_not_the_greedy_one_and_unknown_characters_become_bytes():
