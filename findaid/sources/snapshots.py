@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from findaid.operators.ordering import with_offsets
-from findaid.operators.relational import ROW_BYTES, broadcast_below_limit
 from findaid.sources import files
-from findaid.sources.workspace import checkpoint_with, observed
+from findaid.sources.workspace import observed
 
 logger = logging.getLogger(__name__)
 
@@ -48,12 +47,11 @@ def numbered(rows: DataFrame, places: DataFrame) -> DataFrame:
     Every day has a range of ids to itself, so they stay unique whichever days a rerun replaces.
     """
     responses = places.groupBy("snapshot_date", "seq").agg(F.expr("sort_array(collect_set(pos)) AS _positions"))
-    responses, size = checkpoint_with(responses, bytes=ROW_BYTES)
     offsets = with_offsets(responses, ["snapshot_date"], "seq", "size(_positions)", "_offset").drop("snapshot_date")
     rank = "_offset + array_position(_positions, pos)"
     within = f"IF({rank} < {ROWS_PER_DAY}, {rank}, raise_error('A snapshot has more rows than its day has ids.'))"
     row_id = F.expr(f"unix_date(snapshot_date) * {ROWS_PER_DAY} + {within} AS row_id")
-    return by_day(rows.join(broadcast_below_limit(offsets, size["bytes"]), "seq").select(*rows.columns, row_id))
+    return by_day(rows.join(offsets.hint("shuffle_hash"), "seq").select(*rows.columns, row_id))
 
 
 def write_filled_columns(rows: DataFrame, path: str) -> list[date]:
