@@ -14,20 +14,24 @@ from findaid.sources.workspace import checkpoint_with
 WORDS_PER_PASS = BROADCAST_BYTES // 16
 
 
-def flagged_in_passes(rows: DataFrame, numbers: DataFrame, flag: str) -> Iterator[DataFrame]:
-    """All `rows` in parts, with a `flag` for whether their number is in `numbers`, a table of one integer column.
+def flagged_in_passes(rows: DataFrame, numbers: DataFrame, flag: str, with_others: bool = True) -> Iterator[DataFrame]:
+    """The `rows` in parts, with a `flag` for whether their number is in `numbers`, a table of one integer column.
 
     The numbers are broadcast as a bitmap. One that is too large is cut into ranges, with a part for each; compute the
-    parts one after the other. The range reaches the file scan, so a log that grew in order is still read once.
+    parts one after the other. The range reaches the file scan, so a log that grew in order is still read once. Unless
+    the other rows are wanted too, what lies before the least number and after the greatest isn't read at all.
     """
     [number] = numbers.columns
     word, bit = F.shiftright(number, 6).alias("_word"), F.expr(f"shiftleft(1L, int({number} & 63))")
-    bitmap, size = checkpoint_with(numbers.groupBy(word).agg(F.bit_or(bit).alias("_bits")), words="count(*)")
+    bitmap = numbers.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    bitmap, size = checkpoint_with(bitmap, words="count(*)", first="min(_word)", last="max(_word)")
+    least, greatest = (-(2**57), 2**57 - 1) if with_others else (size["first"] or 0, size["last"] or 0)
     cuts = []
     if size["words"] > WORDS_PER_PASS:
         last_words = ranked(bitmap, ["_word"]).where(f"rank % {WORDS_PER_PASS} = 0 AND rank < {size['words']}")
         cuts = sorted(row["_word"] for row in last_words.collect())
-    for before, last in pairwise([-(2**57) - 1, *cuts, 2**57 - 1]):
+    for before, last in pairwise([least - 1, *cuts, greatest]):
         part = rows.where(F.col(number).between(64 * (before + 1), 64 * last + 63)).select("*", word)
         marked = part.join(F.broadcast(bitmap.where(F.col("_word").between(before + 1, last))), "_word", "left")
-        yield marked.withColumn(flag, F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0).select(*rows.columns, flag)
+        flagged = marked.select(*rows.columns, (F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0).alias(flag))
+        yield flagged if with_others else flagged.where(flag)

@@ -18,8 +18,8 @@ from findaid.search.pruning import contenders
 from findaid.sources.workspace import checkpoint
 
 CORPUS_KEYS = ("url", "field", "row_id")
-# Where there can't be this many hits, scoring them all is done before any bounds would be.
-HITS_WORTH_PRUNING = 100_000
+# With fewer pairs of a document and a query term than this, scoring all hits is done before the bounds would be.
+PAIRS_WORTH_PRUNING = 10_000_000
 
 # Scores are compared at six decimals, so that the order in which weights were added can't decide a tie.
 BEST_FIRST = "-round(score, 6)"
@@ -81,7 +81,7 @@ def best_texts(index: TextIndex, texts: DataFrame, wanted: QueryTerms, k: int =
 
 def _leading_scores(index: TextIndex, wanted: QueryTerms, k: int) -> DataFrame:
     """`scores`, but a stored index leaves out most of those that can't be among the `k` best."""
-    if not isinstance(index, StoredIndex) or index.n_docs * wanted.count < HITS_WORTH_PRUNING:
+    if not isinstance(index, StoredIndex) or index.n_docs * wanted.count < PAIRS_WORTH_PRUNING:
         return scores(index, wanted)
     named = fetch(index.documents.select("doc", *index.keys), contenders(index, wanted, k), "doc")
     return named.select("query_id", *index.keys, "score")

@@ -38,10 +38,12 @@ from findaid.sources.workspace import checkpoint, checkpoint_with
 
 REQUEST = ["provider", "request_key"]
 # From this many answers per request on, picking the newest before decoding is cheaper than decoding all.
-ANSWERS_WORTH_PICKING = 2
+ANSWERS_WORTH_PICKING = 4
 
 # A request whose newest answer is broken tries this many older ones, and so many times more in each further round.
 _FALLBACKS = 4
+# Reading the bodies once more costs about as much as decoding this share of them.
+_SCAN_COST = 0.125
 _HEADER = ["seq", "provider", "kind", "request_key", "request_url", "facet", "after_cursor", "fetched_at"]
 _ORIGIN = ["seq", "provider", "kind", "request_key", "fetched_at"]
 _MISFIT = {"pos": "INT", "path": "STRING", "expected": "STRING", "found": "STRING", "value": "STRING"}
@@ -86,9 +88,9 @@ def landed_responses(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:
 
 def current_responses(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:
     """The current response to every request that the endpoints have answered, decoded."""
-    rows, mostly_replaced = _contenders(responses, endpoints)
-    if mostly_replaced:
-        return _usable_part(_newest_first(rows, endpoints, all_broken=False))
+    rows, answers, requests = _contenders(responses, endpoints)
+    if answers > requests * ANSWERS_WORTH_PICKING:
+        return _usable_part(_newest_first(rows, answers, endpoints, all_broken=False))
     return last_per_key(_usable_part(_decode(rows, endpoints)), REQUEST, ["seq"])
 
 
@@ -118,9 +120,9 @@ def landed_and_broken(responses: DataFrame, *endpoints: Endpoint) -> tuple[DataF
 
 def current_and_broken(responses: DataFrame, *endpoints: Endpoint) -> tuple[DataFrame, DataFrame]:
     """`current_responses`, and their misfits together with all the endpoints' broken responses, computed now."""
-    rows, mostly_replaced = _contenders(responses, endpoints)
-    if mostly_replaced:
-        decoded = _newest_first(rows, endpoints, all_broken=True)
+    rows, answers, requests = _contenders(responses, endpoints)
+    if answers > requests * ANSWERS_WORTH_PICKING:
+        decoded = _newest_first(rows, answers, endpoints, all_broken=True)
         return _usable_part(decoded), _flaws_in(_flawed_part(decoded), endpoints)
     keyed = _decode(rows, endpoints).selectExpr("*", "IF(usable, NULL, seq) AS broken_seq")
     decoded = last_per_key(keyed, [*REQUEST, "broken_seq"], ["seq"]).drop("broken_seq")
@@ -157,11 +159,11 @@ def _of_providers(responses: DataFrame, endpoints: tuple[Endpoint, ...]) -> Data
     return answered(responses).where(F.col("provider").isin(sorted({endpoint.provider for endpoint in endpoints})))
 
 
-def _contenders(responses: DataFrame, endpoints: tuple[Endpoint, ...]) -> tuple[DataFrame, bool]:
-    """The rows that may be current for the endpoints' requests, and whether most of them have been replaced.
+def _contenders(responses: DataFrame, endpoints: tuple[Endpoint, ...]) -> tuple[DataFrame, int, int]:
+    """The rows that may be current for the endpoints' requests, their number, and that of the requests.
 
-    One aggregation of the header columns tells both. The bodies of other endpoints are left out unless they answer one
-    of these requests too.
+    One aggregation of the header columns tells all that. The bodies of other endpoints are left out unless they
+    answer one of these requests too.
     """
     requests = _of_providers(responses, endpoints).groupBy(*REQUEST)
     requests = requests.agg(F.expr(f"count_if({_any_of(endpoints)}) AS own"), F.expr("count(*) AS answers"))
@@ -170,18 +172,18 @@ def _contenders(responses: DataFrame, endpoints: tuple[Endpoint, ...]) -> tuple[
     rows = from_endpoint(answered(responses), *endpoints)
     if contested:
         rows = rows.unionByName(answered_elsewhere(responses, rows.select(*REQUEST).distinct(), *endpoints))
-    return rows, answers > asked * ANSWERS_WORTH_PICKING
+    return rows, answers, asked
 
 
-def _newest_first(rows: DataFrame, endpoints: tuple[Endpoint, ...], all_broken: bool) -> DataFrame:
+def _newest_first(rows: DataFrame, answers: int, endpoints: tuple[Endpoint, ...], all_broken: bool) -> DataFrame:
     """The current responses as `_decode` gives them, found by going back from each request's newest answer.
 
     With `all_broken`, every broken response is listed too, for which the replaced bodies are checked but not decoded.
     """
 
     def decode(picked: DataFrame, check_others: bool) -> DataFrame:
-        parts = flagged_in_passes(rows, picked.select("seq"), "picked")
-        decoded = (_decode(part if check_others else part.where("picked"), endpoints, "picked") for part in parts)
+        parts = flagged_in_passes(rows, picked.select("seq"), "picked", with_others=check_others)
+        decoded = (_decode(part, endpoints, "picked") for part in parts)
         return stack(checkpoint(without_copies(part.where("is_decoded OR NOT usable"))) for part in decoded)
 
     headers = rows.select(*REQUEST, "seq")
@@ -190,11 +192,12 @@ def _newest_first(rows: DataFrame, endpoints: tuple[Endpoint, ...], all_broken:
     failing = newest.where("is_decoded AND NOT usable").selectExpr(*REQUEST, "seq AS oldest_tried")
     while True:
         older = lookup(headers, failing, REQUEST, "inner").where("seq < oldest_tried").distinct()
-        older, left = checkpoint_with(top_k(older, [F.desc("seq")], tries, per=REQUEST), deepest="max(rank)")
-        if left["deepest"]:
-            tried = decode(older, check_others=False)
+        older, left = checkpoint_with(older, answers="count(*)")
+        is_last = left["answers"] <= answers * _SCAN_COST
+        if left["answers"]:
+            tried = decode(older if is_last else top_k(older, [F.desc("seq")], tries, per=REQUEST), check_others=False)
             found.append(last_per_key(tried.where("usable"), REQUEST, ["seq"]))
-        if left["deepest"] != tries:
+        if is_last:
             return stack(found)
         outcomes = tried.groupBy(*REQUEST).agg(F.expr("min(seq) AS oldest_tried"), F.expr("any(usable) AS settled"))
         failing, tries = outcomes.where("NOT settled"), tries * _FALLBACKS

@@ -25,14 +25,14 @@ def test_of_a_hundred_refetches_one_is_decoded_and_a_few_more_behind_a_broken_on
     bodies = {f"polled {n}": [*[stale] * 99, fresh] for n in range(5)}
     bodies["once broken"] = [stale, "{", *[stale] * 97, fresh]
     bodies["now broken"] = [*[stale] * 95, *[{"id": 2}] * 3, fresh, "{"]
-    bodies["long broken"] = [*[stale] * 79, *[{"id": 2}] * 14, fresh, *["{"] * 6]
+    bodies["long broken"] = [*[stale] * 279, *[{"id": 2}] * 14, fresh, *["{"] * 6]
     bodies["never good"] = ["{", None]
     log = [
-        response(100 * number + turn, "things detail", body, request_key=key)
+        response(1_000 * number + turn, "things detail", body, request_key=key)
         for number, key in enumerate(bodies)
         for turn, body in enumerate(bodies[key])
     ]
-    refused = response(1_000, "things detail", stale, request_key="polled 0", status_code=429)
+    refused = response(10_000, "things detail", stale, request_key="polled 0", status_code=429)
     table = read_table(spark, write_tables(tmp_path, responses=[*log, *log[90:110], refused]), "responses")
     expected = [(row["seq"], 1) for row in log if row["body"] == '{"id": 1}']
 

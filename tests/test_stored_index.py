@@ -82,6 +82,7 @@ def test_numbered_postings_shuffle_far_fewer_bytes_than_those_with_their_keys(sp
 
 @pytest.mark.parametrize(("k", "few"), [(10, True), (1, False), (300, True)])
 def test_pruning_changes_no_result(spark, corpus, index, monkeypatch, k, few):
+    monkeypatch.setattr(keyword, "PAIRS_WORTH_PRUNING", 0)
     if not few:
         monkeypatch.setattr(relational, "BROADCAST_BYTES", -1)
         monkeypatch.setattr(index_module, "MAX_PUSHED_TERMS", -1)
@@ -96,7 +97,6 @@ def test_pruning_changes_no_result(spark, corpus, index, monkeypatch, k, few):
             found += [(query_id, rank, *match[:2], pytest.approx(match[2])) for rank, match in enumerate(among[:k], 1)]
 
     wanted, columns = asked(spark, *queries), ["query_id", "rank", "url", "row_id", "score"]
-    assert index.n_docs * wanted.count >= keyword.HITS_WORTH_PRUNING
     assert rows(keyword.best_documents(index, wanted, k), *columns) == documents
     assert rows(keyword.best_listings(index, wanted, k), *columns) == listings
 
@@ -134,7 +134,7 @@ def test_a_result_page_reads_few_of_the_stored_texts(spark, corpus, tmp_path, mo
 
 @pytest.mark.parametrize("job", [keyword_search.keyword_search_batch, keyword_search.stored_index_search])
 def test_pruned_jobs_match_their_statements(spark, odd_data, monkeypatch, job):
-    monkeypatch.setattr(keyword, "HITS_WORTH_PRUNING", 0)
+    monkeypatch.setattr(keyword, "PAIRS_WORTH_PRUNING", 0)
     assert_matches_sql(job(spark, odd_data), job.__name__, odd_data)
 
 
