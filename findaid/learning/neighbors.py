@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from findaid.learning.all_pairs import true_neighbors
 from findaid.learning.vectors import Vectors
 from findaid.operators.ordering import top_k
 from findaid.operators.relational import broadcast_if_small, lookup, splittable, with_columns_once
@@ -38,7 +39,7 @@ def nearest_neighbors(vectors: Vectors, k: int, min_quality: float = 0.92) -> Da
     """`(id, neighbor, rank, similarity)` for up to `k` neighbors of each vector, with the cosine of the whole vectors.
 
     On the audited sample, the similarities add up to at least `min_quality` of what the best neighbors would give. If
-    rounds stop finding anything before that, a warning states the share that was reached.
+    rounds stop finding anything before that, it warns and searches exactly instead.
     """
     spark, rounds = vectors.parts.sparkSession, Iterations(vectors.parts.sparkSession)
     sample = F.broadcast(checkpoint(vectors.leads.select("id").orderBy(F.xxhash64("id"), "id").limit(AUDITED_VECTORS)))
@@ -51,8 +52,8 @@ def nearest_neighbors(vectors: Vectors, k: int, min_quality: float = 0.92) -> Da
     number, before = 0, -1.0
     while (reached := found.join(sample, "id").selectExpr(total).first()[0]) < (min_quality - 1e-9) * attainable:
         if overall["total"] - before <= EXHAUSTED * before:
-            logger.warning("The search ends at %.0f%% of the best similarity", 100 * reached / attainable)
-            break
+            logger.warning("Stalled at %.0f%% of the best similarity; searching exactly", 100 * reached / attainable)
+            return true_neighbors(vectors.parts, k)
         number, before = number + 1, overall["total"]
         logger.info("The audit found %.0f%% of the best similarity; widening the search", 100 * reached / attainable)
         offered = _promising(vectors, k, number).union(_suggested_by(found, k)).distinct()

@@ -101,6 +101,13 @@ def test_a_search_that_starts_too_narrow_widens_until_it_passes(spark, made_up,
     assert "widening" in caplog.text
 
 
+def test_a_search_that_stalls_ends_in_the_exact_way(spark, made_up, monkeypatch, caplog):
+    promising = neighbors._promising
+    monkeypatch.setattr(neighbors, "_promising", lambda *given: promising(*given).where("length(id) < 0"))
+    assert_good_neighbors(discovery.related_listings(spark, made_up), made_up)
+    assert "searching exactly" in caplog.text
+
+
 def test_a_tenfold_corpus_keeps_the_quality_for_about_tenfold_work(spark, tmp_path, monkeypatch):
     compare, pairs = neighbors._compared, Counter()
     for size in (400, 4_000):
