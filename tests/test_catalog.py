@@ -104,3 +104,30 @@ def test_pairs_of_very_long_tag_lists_are_complete(spark, tmp_path):
     tag_lists = [spam, spam[40:] + [f"rare {number}" for number in range(2_000)], spam[:3], spam[:3]]
     data_dir = write_tables(tmp_path, listings=[listing(n, str(n), tags=tags) for n, tags in enumerate(tag_lists)])
     assert_matches_sql(reports.tag_pairs(spark, data_dir), "tag_pairs", data_dir)
+
+
+def test_the_handoff_reports_on_the_stored_crawl_and_a_rerun_replaces_it(spark, tmp_path):
+    def thing(seq, url, text, *tags, key=None):
+        body = {"id": seq, "public_url": url, "description": text, "tags": [{"name": tag} for tag in tags]}
+        return response(seq, "things detail", body, request_key=key or url)
+
+    log = [thing(1, "https://a.example/1", "Jar", "Grip", "grip"), thing(2, "https://b.example/2", "Cups", "Aid")]
+    queries = [{"query_id": 1, "query_text": "cup"}, {"query_id": 2, "query_text": "spoon"}]
+    data_dir = write_tables(tmp_path / "in", responses=log, keyword_queries=queries, stop_words=[])
+    for _ in range(2):
+        assert rows(catalog.catalog_handoff(spark, data_dir, str(tmp_path))) == [
+            ("hosts", "a.example", 1, None, None),
+            ("hosts", "b.example", 1, None, None),
+            ("search", "1", 1, "https://b.example/2", 0.693),
+            ("search", "2", 0, None, None),
+            ("tags", "aid", 1, None, None),
+            ("tags", "grip", 2, None, None),
+        ]
+
+    write_tables(tmp_path / "in", responses=[thing(3, "https://a.example/3", "Spoon", key="https://b.example/2")])
+    assert rows(catalog.catalog_handoff(spark, data_dir, str(tmp_path))) == [
+        ("hosts", "a.example", 2, None, None),
+        ("search", "1", 0, None, None),
+        ("search", "2", 1, "https://a.example/3", 0.693),
+        ("tags", "grip", 2, None, None),
+    ]

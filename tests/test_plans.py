@@ -33,7 +33,7 @@ def test_reports_read_only_their_columns(spark, odd_data):
 
 def test_only_the_fields_in_use_are_decoded(spark, odd_data):
     plan = physical_plan(reports.topic_counts(spark, odd_data))
-    assert plan.count("StructField(repositoryTopics") <= 2
+    assert plan.count("StructField(repositoryTopics,StructType(StructField(edges,ArrayType(StructType") == 1
     assert "stargazerCount" not in plan
 
 
