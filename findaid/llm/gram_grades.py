@@ -12,21 +12,29 @@ import base64
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from findaid.llm.batches import GOLDEN_GAMMA, Words, byte_strings, offsets_of, owners_of, string_hashes, text_chunks
-from findaid.llm.letter_grams import LONGEST, WINDOW, folded
+from findaid.llm.batches import CHUNK_BYTES, Words, byte_strings, offsets_of, owners_of, string_hashes, text_chunks
+from findaid.llm.letter_grams import LONGEST, folded
 
 # Grade 0 leans to clean texts, and the others to toxic ones by at least 1, 4, 16 and 64 to one.
 GRADES = 5
 STRETCH = 12
+# So many characters are hashed at a time, which keeps their arrays in the processor's cache.
+WINDOW = 2**14
 
 _SLOT_BITS = 21
 _SLOTS = 2**_SLOT_BITS
+# 2^32 over the golden ratio.
+_MULTIPLIER = np.uint32(0x9E3779B9)
+_BITS = GRADES - 1
+_GRADE_OF_BITS = np.array([bits.bit_count() for bits in range(2**_BITS)])
 
 
 @dataclass(frozen=True)
@@ -57,15 +65,20 @@ class GramGrades:
 
     def stretches(self, texts: pa.Array, words: Words) -> np.ndarray:
         """`[text, grade]`: how many stretches of each grade the `words` of each whole text have."""
-        per_word = np.zeros((2, GRADES, len(words.vocabulary)), np.int32)
-        for owners, places, slots in _hashed_grams(words.vocabulary):
+        owners, reached = [np.empty(0, np.int64)], [np.empty(0, np.uint8)]
+        for word_at, places, slots in _hashed_grams(words.vocabulary):
             starts = np.flatnonzero(places % STRETCH == 0)
-            highest = np.maximum.reduceat(self.grades.take(slots, axis=0).max(axis=0), starts)
-            for half in (0, 1):
-                np.add.at(per_word[half], (highest[:, half], owners[starts]), 1)
-        rows = np.repeat(_halves(texts), words.counts) * len(words.vocabulary) + words.codes
-        in_own_half = Words(words.counts, rows, words.vocabulary)
-        return np.column_stack([in_own_half.totals(per_word[:, grade].ravel()) for grade in range(GRADES)])
+            owners.append(word_at[starts])
+            reached.append(np.bitwise_or.reduceat(np.bitwise_or.reduce(self._bits.take(slots)), starts))
+        counts, bits = words.replaced(np.bincount(np.concatenate(owners)), np.concatenate(reached))
+        own_bits = bits >> np.repeat(_halves(texts) * _BITS, counts) & 2**_BITS - 1
+        cells = owners_of(counts) * GRADES + _GRADE_OF_BITS[own_bits]
+        return np.bincount(cells, minlength=len(texts) * GRADES).reshape(len(texts), GRADES)
+
+    @cached_property
+    def _bits(self) -> np.ndarray:
+        """Both grades of each slot in one byte, each as that many set bits, so that a bitwise or finds the highest."""
+        return ((1 << self.grades.astype(np.uint8)) - 1) @ np.uint8([1, 2**_BITS])
 
 
 def _halves(texts: pa.Array) -> np.ndarray:
@@ -77,35 +90,34 @@ def _hashed_grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray
 
     An n-gram that would pass the end of its word gets the slot 0.
     """
-    spelt = [f" {word.decode(errors='replace')}" for word in byte_strings(vocabulary)]
-    bounds = offsets_of(np.fromiter(map(len, spelt), np.int64, len(spelt)))
-    joined, start = "".join([*spelt, " " * LONGEST]), 0
+    bounds = offsets_of(pc.utf8_length(vocabulary).to_numpy() + 1)
+    joined, start = b" ".join([b"", *byte_strings(vocabulary), b" " * LONGEST]).decode(), 0
     while start < bounds[-1]:
         stop = min(start + WINDOW, bounds[-1])
-        stop -= (stop - bounds[np.searchsorted(bounds, stop, "right") - 1]) % STRETCH
-        owners, at = owners_of(np.diff(bounds.clip(start, stop))), np.arange(start, stop)
-        points, room = folded(joined[start : stop + LONGEST]).astype(np.uint64), bounds[owners + 1] - at
-        rolled, slots = np.zeros(len(at), np.uint64), np.empty((LONGEST, len(at)), np.int32)
+        first, last = np.searchsorted(bounds, [start, stop], "right") - 1
+        stop -= (stop - bounds[last]) % STRETCH
+        owners = first + owners_of(np.diff(bounds[first : last + 2].clip(start, stop)))
+        at, points = np.arange(start, stop), folded(joined[start : stop + LONGEST]).astype(np.uint32)
+        room = np.minimum(bounds[owners + 1] - at, LONGEST).astype(np.int8)
+        rolled, slots = np.zeros(len(at), np.uint32), np.empty((LONGEST, len(at)), np.int64)
         for extra in range(LONGEST):
-            rolled = (rolled + points[extra : extra + len(at)]) * GOLDEN_GAMMA
-            slots[extra] = (rolled >> np.uint64(64 - _SLOT_BITS)) * (room >= extra)
-        yield owners, at - bounds[owners], slots
+            rolled += points[extra : extra + len(at)]
+            rolled *= _MULTIPLIER
+            slots[extra] = (rolled >> 32 - _SLOT_BITS) * (room >= extra)
+        yield owners, (at - bounds[owners]).astype(np.int32), slots
         start = stop
 
 
 def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For all rows of a task, the uses in each cell of the table `[slot, half, label]`."""
-    uses = np.zeros((4, _SLOTS))
-    for chunk in text_chunks(batches):
-        words = Words.of(chunk["text"])
-        classes = np.repeat(2 * _halves(chunk["text"]) + chunk["label"].to_numpy(), words.counts)
-        size = len(words.vocabulary)
-        per_word = np.bincount(classes * size + words.codes, minlength=4 * size).reshape(4, size).astype(float)
-        for owners, _, slots in _hashed_grams(words.vocabulary):
-            for total, counts in zip(uses, per_word[:, owners], strict=True):
-                used = np.flatnonzero(counts)
-                np.add.at(total, slots[:, used].ravel(), np.tile(counts[used], LONGEST))
+    uses = np.zeros((4, _SLOTS), np.int64)
+    for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
+        classes = 2 * _halves(chunk["text"]) + chunk["label"].to_numpy()
+        for number, total in enumerate(uses):
+            words = Words.of(chunk["text"].filter(classes == number))
+            counts = np.bincount(words.codes, minlength=len(words.vocabulary))
+            for owners, _, slots in _hashed_grams(words.vocabulary):
+                np.add.at(total, slots.ravel(), np.tile(counts[owners], LONGEST))
     uses[:, 0] = 0
     classes, slots = uses.nonzero()
-    cells = (4 * slots + classes).astype(np.int32)
-    yield pa.record_batch({"cell": cells, "uses": uses[classes, slots].astype(np.int64)})
+    yield pa.record_batch({"cell": (4 * slots + classes).astype(np.int32), "uses": uses[classes, slots]})
