@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.operators import catalog
-from findaid.operators.lookups import fetch_at_most
-from findaid.operators.ordering import ranked, top_k
+from findaid.operators.ordering import ranked
 from findaid.plans.catalog import unified_catalog
 from findaid.search import web
 from findaid.search.analyzer import Analyzer
 from findaid.search.index import QueryTerms, TextIndex, build_index, index_for_now, open_index, vocabulary_of
-from findaid.search.keyword import best_first, one_query
+from findaid.search.keyword import one_query
 from findaid.session import together
 from findaid.sources.exports import write_json_lines
 from findaid.sources.tables import read_table
@@ -82,9 +81,7 @@ def web_result_pages(spark: SparkSession, data_dir: str, index_dir: str | None =
     """
     if not index_dir:
         web_index_build(spark, data_dir, index_dir := output_folder(spark, None))
-    index, typed = _plain_queries(spark, data_dir, index_dir)
-    best = top_k(web.plain_scores(index, typed), [best_first(), "url"], limit, per=["query_id"])
-    shown = fetch_at_most(index.documents, best, "url", typed.count * limit)
+    shown = web.first_page(*_plain_queries(spark, data_dir, index_dir), limit)
     return shown.select("query_id", "rank", "url", "score", "name", "description")
 
 

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from findaid.functions.lists import or_empty
 from findaid.functions.text import term_counts, web_pieces
-from findaid.operators.ordering import ranked
+from findaid.operators.lookups import fetch_at_most
+from findaid.operators.ordering import ranked, top_k
 from findaid.operators.relational import broadcast_if_small, lookup, stack, with_columns_once
 from findaid.search.analyzer import Analyzer
 from findaid.search.complements import ranked_complements
 from findaid.search.expansion import fuzzy_matches, wildcard_matches
-from findaid.search.index import QueryTerms, TextIndex
-from findaid.search.keyword import BEST_FIRST
+from findaid.search.index import QueryTerms, StoredIndex, TextIndex
+from findaid.search.keyword import BEST_FIRST, best_first
 from findaid.session import together
 
 # The most searches that only prohibit which one pass over the documents answers.
@@ -43,11 +44,21 @@ def typed_terms(queries: DataFrame, analyzer: Analyzer) -> QueryTerms:
 
 def plain_scores(index: TextIndex, typed: QueryTerms) -> DataFrame:
     """The `score` of every document that holds any of a query's `typed_terms`."""
+    return index.with_keys(_scores_by_id(index, typed))
+
+
+def first_page(index: StoredIndex, typed: QueryTerms, k: int = 10) -> DataFrame:
+    """Each query's `k` best documents with `rank`, `score` and all their stored columns. No other is fetched."""
+    best = top_k(_scores_by_id(index, typed), [best_first(), "doc"], k, per=["query_id"])
+    return fetch_at_most(index.documents, best, "doc", typed.count * k)
+
+
+def _scores_by_id(index: TextIndex, typed: QueryTerms) -> DataFrame:
     known = index.known(typed)
     # The window holds the different words of one typed text.
     normed = known.rows.selectExpr("*", "sqrt(sum(boost * boost) OVER (PARTITION BY query_id)) AS norm")
     hits = index.hits(replace(known, rows=normed))
-    return index.with_keys(hits.groupBy("query_id", *index.ids).agg(F.expr("sum(boost * weight) / max(norm) AS score")))
+    return hits.groupBy("query_id", *index.ids).agg(F.expr("sum(boost * weight) / max(norm) AS score"))
 
 
 def wildcard_terms(clauses: DataFrame, vocabulary: DataFrame) -> DataFrame:
