@@ -87,3 +87,19 @@ def test_null_and_repeated_ids_all_count_whatever_the_other_columns(spark):
 
 def test_an_empty_table_gives_an_empty_mix(spark, tmp_path):
     assert rows(jobs.source_mix(spark, write_corpus(tmp_path, documents=[]))) == []
+
+
+def test_taken_words_equal_going_through_each_shuffled_source_by_hand(spark):
+    chance = Random(9)
+    docs = [(number, chance.choice("aaab"), prose(chance, chance.randrange(90))) for number in range(120)]
+    mix = mixing.plan_mix(frame(spark, docs, SCHEMA), {"a": 5, "b": 1}, share=1.3, max_passes=2, block_words=64)
+    content = "xxhash64(source, source IS NULL, text)"
+    lots = frame(spark, docs, SCHEMA).selectExpr("*", "explode(array(0, 1)) AS epoch")
+    lots = rows(lots.selectExpr("epoch", f"xxhash64(0, epoch, doc_id, {content}) AS lot", "doc_id", "source", "text"))
+
+    words = sum(len(text.split()) for *_, text in docs)
+    left, taken = {"a": round(1.3 * words * 5 / 6), "b": round(1.3 * words / 6)}, Counter()
+    for *_, doc_id, source, text in lots:
+        taken[doc_id] += (share := min(left[source], len(text.split())))
+        left[source] -= share
+    assert rows(mix.taken(), "doc_id", "taken") == sorted(taken.items())

@@ -4,17 +4,21 @@ from collections import Counter
 from random import Random
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from findaid.llm import jobs
 from findaid.llm.tables import SCHEMAS
+from findaid.operators import relational
 from tests.llm.corpus import AWKWARD_TEXTS, frame, prose, with_clashing, write_corpus
 from tests.support import rows
 
 CLASHING = "score _score label kept _group spans _spans block size row epoch _plan ids coded"
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [relational.BROADCAST_BYTES, 0])
+def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", broadcast_bytes)
     chance = Random(11)
     texts = dict(enumerate(prose(chance, 120) for _ in range(200)))
     toxic = set(range(0, 200, 8))
