@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from fractions import Fraction
 from random import Random
 
 import numpy as np
@@ -97,8 +98,8 @@ def test_taken_words_equal_going_through_each_shuffled_source_by_hand(spark):
     lots = frame(spark, docs, SCHEMA).selectExpr("*", "explode(array(0, 1)) AS epoch")
     lots = rows(lots.selectExpr("epoch", f"xxhash64(0, epoch, doc_id, {content}) AS lot", "doc_id", "source", "text"))
 
-    words = sum(len(text.split()) for *_, text in docs)
-    left, taken = {"a": round(1.3 * words * 5 / 6), "b": round(1.3 * words / 6)}, Counter()
+    words = Fraction(1.3) * sum(len(text.split()) for *_, text in docs)
+    left, taken = {"a": round(words * 5 / 6), "b": round(words / 6)}, Counter()
     for *_, doc_id, source, text in lots:
         taken[doc_id] += (share := min(left[source], len(text.split())))
         left[source] -= share
