@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findaid.operators.ordering import top_k
+from findaid.operators.relational import lookup
 
 # About the most vectors, and the most weights, in one block.
 BLOCK_VECTORS = 2_500
@@ -24,29 +25,41 @@ BLOCK_WEIGHTS = 500_000
 _DENSE_SHARE = 0.002
 _DENSE_COLUMNS = 256
 # Similarities are rounded, so that the order of a sum doesn't decide between equal vectors.
-_DIGITS = 12
+DIGITS = 12
 
 
-def true_neighbors(parts: DataFrame, k: int) -> DataFrame:
+def true_neighbors(parts: DataFrame, k: int, asking: DataFrame | None = None) -> DataFrame:
     """`(id, neighbor, rank, similarity)`: the `k` highest positive cosines of each vector in `Vectors.parts`.
 
-    Ties go to the smaller neighbor.
+    Ties go to the smaller neighbor. With `asking (id)`, just those vectors get neighbors, from among all: they have
+    blocks of their own, and the other blocks never meet each other.
     """
-    vectors, weights = parts.selectExpr("count(DISTINCT id)", "coalesce(sum(size(vector)), 0)").first()
-    blocks = max(1, math.ceil(vectors / BLOCK_VECTORS), math.ceil(weights / BLOCK_WEIGHTS))
-    block = f"pmod(xxhash64(id), {blocks}) AS block"
-    dealt = parts.selectExpr("id", "map_keys(vector) AS features", "map_values(vector) AS weights", block)
-    tiles = f"transform(sequence(0, {blocks - 1}), other -> least(block, other) * {blocks} + greatest(block, other))"
+    asks = F.lit(True).alias("asks")
+    marked = parts.select("*", asks) if asking is None else lookup(parts, asking.select("id", asks), ["id"])
+    sizes = marked.groupBy("asks").agg(F.count_distinct("id"), F.sum(F.size("vector"))).collect()
+    needed = {asked: math.ceil(max(ids / BLOCK_VECTORS, weights / BLOCK_WEIGHTS)) for asked, ids, weights in sizes}
+    askers, silent = needed.get(True, 1), needed.get(None, 0)
+    blocks = askers + silent
+
+    block = f"IF(asks, pmod(xxhash64(id), {askers}), {askers} + pmod(xxhash64(id), {max(silent, 1)})) AS block"
+    dealt = marked.selectExpr("id", "map_keys(vector) AS features", "map_values(vector) AS weights", block)
+    others = f"sequence(0, IF(block < {askers}, {blocks}, {askers}) - 1)"
+    tiles = f"transform({others}, other -> least(block, other) * {blocks} + greatest(block, other))"
     # A tile costs far more than its bytes suggest, so the partitions are counted here and not merged by size.
-    tiled = dealt.withColumn("tile", F.explode(F.expr(tiles))).repartition(blocks * (blocks + 1) // 2, "tile")
+    partitions = askers * (askers + 1) // 2 + askers * silent
+    tiled = dealt.withColumn("tile", F.explode(F.expr(tiles))).repartition(partitions, "tile")
 
     def searched(tile: pa.Table) -> pa.Table:
-        sides = [_Block.of(tile.filter(pc.equal(tile["block"], number))) for number in tile["block"].unique().sort()]
-        left, right = sides[0], sides[-1]
+        first, second = divmod(tile["tile"][0].as_py(), blocks)
+        sides = {number: _Block.of(tile.filter(pc.equal(tile["block"], number))) for number in {first, second}}
+        left, right = sides[first], sides[second]
+        if not len(left.ids) or not len(right.ids):
+            return pa.table({"id": left.ids[:0], "neighbor": left.ids[:0], "similarity": np.empty(0)})
         similarities = _products(left, right)
         if left is right:
             np.fill_diagonal(similarities, 0)
-            return _nearest(left, left, similarities, k)
+        if left is right or second >= askers:
+            return _nearest(left, right, similarities, k)
         return pa.concat_tables([_nearest(left, right, similarities, k), _nearest(right, left, similarities.T, k)])
 
     kind = parts.schema["id"].dataType.simpleString()
@@ -99,7 +112,7 @@ def _products(left: _Block, right: _Block) -> np.ndarray:
         counts = holders[ours[entries]]
         met = (starts[ours[entries]] - counts.cumsum() + counts).repeat(counts) + np.arange(counts.sum())
         products[row] += np.bincount(partners[met], pulls[met] * left.weights[entries].repeat(counts), len(right.ids))
-    return products.round(_DIGITS, out=products)
+    return products.round(DIGITS, out=products)
 
 
 def _nearest(own: _Block, others: _Block, similarities: np.ndarray, k: int) -> pa.Table:

@@ -7,6 +7,8 @@ similarity computed. The larger the corpus, the more is found under the longer s
 How much that misses is measured, not assumed: an exact search for a sample of vectors audits the result. While it falls
 short, further rounds of the same size draw other signatures and try the neighbors of neighbors. They keep all that was
 found before.
+
+The exact search starts from the same rounds: what they find for a vector is a floor that rules out most other pairs.
 """
 
 import logging
@@ -14,7 +16,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findaid.learning.all_pairs import true_neighbors
+from findaid.learning.all_pairs import DIGITS, true_neighbors
+from findaid.learning.prefix_filter import candidates
 from findaid.learning.vectors import Vectors
 from findaid.operators.ordering import top_k
 from findaid.operators.relational import broadcast_if_small, lookup, splittable, with_columns_once
@@ -34,6 +37,11 @@ AUDITED_VECTORS = 100
 # A round that adds less than this share to the summed similarity has nothing left to find.
 EXHAUSTED = 1e-3
 
+# Up to this many vectors, comparing all pairs in tiles is cheaper than finding out which ones to skip.
+PRUNED_ABOVE = 50_000
+# A meeting in a join costs about as much as this many pairs in a tile.
+MEETING_COST = 40
+
 
 def nearest_neighbors(vectors: Vectors, k: int, min_quality: float = 0.92) -> DataFrame:
     """`(id, neighbor, rank, similarity)` for up to `k` neighbors of each vector, with the cosine of the whole vectors.
@@ -53,7 +61,7 @@ def nearest_neighbors(vectors: Vectors, k: int, min_quality: float = 0.92) -> Da
     while (reached := found.join(sample, "id").selectExpr(total).first()[0]) < (min_quality - 1e-9) * attainable:
         if overall["total"] - before <= EXHAUSTED * before:
             logger.warning("Stalled at %.0f%% of the best similarity; searching exactly", 100 * reached / attainable)
-            return true_neighbors(vectors.parts, k)
+            return best_neighbors(vectors, k, found)
         number, before = number + 1, overall["total"]
         logger.info("The audit found %.0f%% of the best similarity; widening the search", 100 * reached / attainable)
         offered = _promising(vectors, k, number).union(_suggested_by(found, k)).distinct()
@@ -62,6 +70,24 @@ def nearest_neighbors(vectors: Vectors, k: int, min_quality: float = 0.92) -> Da
     return found
 
 
+def best_neighbors(vectors: Vectors, k: int, found: DataFrame | None = None) -> DataFrame:
+    """`(id, neighbor, rank, similarity)`: the `k` highest positive cosines of each vector; ties go to the smaller id.
+
+    The `k`-th of the neighbors `found` so far, or in one round, is the floor for a prefix filter. Vectors that the filter
+    doesn't help, because even their rare features are common, are compared with all others in tiles.
+    """
+    size = vectors.leads.count()
+    if size <= PRUNED_ABOVE:
+        return true_neighbors(vectors.parts, k)
+    if found is None:
+        found = _best(_compared(_promising(vectors, k, 0), vectors), k)
+    floors = checkpoint(found.where(f"rank = {k}").selectExpr("id", "similarity AS floor"))
+    offered = candidates(vectors.parts, floors, size / MEETING_COST)
+    logger.info("The prefix filter takes %d meetings for %d vectors", offered.meetings, size)
+    filtered = _best(_compared(offered.pairs, vectors).withColumn("similarity", F.round("similarity", DIGITS)), k)
+    return filtered if offered.crowded.isEmpty() else filtered.union(true_neighbors(vectors.parts, k, offered.crowded))
+
+
 def exact_neighbors(probes: DataFrame, parts: DataFrame, k: int) -> DataFrame:
     """The true `k` nearest neighbors of a few `probes`, in one pass over all vectors. Both are `Vectors.parts`."""
     wanted = broadcast_if_small(probes.selectExpr("id", "explode(vector) AS (feature, probe_weight)"))

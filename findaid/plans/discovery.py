@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from findaid.functions.lists import tag_set
 from findaid.learning import classifier, themes, vectors
-from findaid.learning.all_pairs import true_neighbors
-from findaid.learning.neighbors import nearest_neighbors
+from findaid.learning.neighbors import best_neighbors, nearest_neighbors
 from findaid.learning.tagging import TagModel, with_words
 from findaid.operators.catalog import unique_listings
 from findaid.search.analyzer import Analyzer
@@ -33,7 +32,7 @@ def related_terms(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFra
     """Offer each term others that are used in the same company, for widening a search. Copied texts count once."""
     texts = unique_listings(read_table(spark, data_dir, "listings"), "description").select("description").distinct()
     tokens = Analyzer.load(spark, data_dir).with_tokens(texts, "description")
-    neighbors = true_neighbors(vectors.word_vectors(tokens).parts, limit)
+    neighbors = best_neighbors(vectors.word_vectors(tokens), limit)
     return neighbors.withColumnsRenamed({"id": "term", "neighbor": "related_term"})
 
 

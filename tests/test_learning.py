@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from findaid.learning import all_pairs, classifier, neighbors
+from findaid.learning import all_pairs, classifier, neighbors, prefix_filter
 from findaid.learning import vectors as sparse
 from findaid.learning.tagging import TagModel, with_words
 from findaid.learning.themes import assign
@@ -155,6 +155,44 @@ def test_related_terms_stay_exact_over_many_blocks_and_split_vectors(spark, made
     assert_true_related_terms(spark, made_up, monkeypatch)
 
 
+@pytest.fixture
+def filtered(monkeypatch):
+    """What the prefix filter gave in each search, which takes it however few the vectors are."""
+    results = []
+
+    def recording(*given):
+        results.append(prefix_filter.candidates(*given))
+        return results[-1]
+
+    monkeypatch.setattr(neighbors, "PRUNED_ABOVE", 0)
+    monkeypatch.setattr(neighbors, "candidates", recording)
+    return results
+
+
+def test_pruned_related_terms_equal_brute_force(spark, data_dir, monkeypatch, filtered):
+    monkeypatch.setattr(neighbors, "MEETING_COST", 0.4)
+    monkeypatch.setattr(prefix_filter, "ORDERED_FEATURES", 100)
+    monkeypatch.setattr(all_pairs, "BLOCK_VECTORS", 400)
+    assert_true_related_terms(spark, data_dir, monkeypatch)
+    assert filtered[0].meetings and filtered[0].crowded.count()
+
+
+def test_a_tenfold_vocabulary_takes_about_tenfold_meetings(spark, monkeypatch, filtered):
+    monkeypatch.setattr(neighbors, "MEETING_COST", 2)
+    for size in (1_000, 10_000):
+        # Every vector has the same two light features, and some of the twenty of its subject, which fifty share.
+        weights = spark.range(size).selectExpr("id", "explode(sequence(-2, 19)) AS place")
+        weights = weights.where("place < 0 OR pmod(hash(id, place), 3) = 0 OR place = id % 20").selectExpr(
+            "id",
+            "IF(place < 0, place, id DIV 50 * 20 + place) AS feature",
+            "IF(place < 0, 0.2D, 1 + pmod(hash(place, id), 100) / 100D) AS weight",
+            "true AS shared",
+        )
+        assert neighbors.best_neighbors(sparse.unit_vectors(weights), 5).count() == 5 * size
+    small, large = filtered
+    assert large.crowded.count() <= 10 and large.meetings <= 12 * small.meetings
+
+
 def test_vectors_that_span_several_rows_give_the_same_similarities(spark, made_up, monkeypatch):
     monkeypatch.setattr(sparse, "FEATURES_PER_ROW", 4)
     assert_good_neighbors(discovery.related_listings(spark, made_up), made_up)
