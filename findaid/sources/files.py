@@ -67,6 +67,12 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
         raise FileExistsError(path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, so that it means the same in a catalog."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 class ScratchFolder:
     """A folder made here and now, under a new name inside `parent`. It goes when the application ends, or sooner."""
 

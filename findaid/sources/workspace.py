@@ -45,10 +45,23 @@ def checkpoint(rows: DataFrame, *partition_by: str) -> DataFrame:
     Unlike `DataFrame.checkpoint`, a table lets later steps skip columns and plan on its real size, where
     estimates would compound from one iteration of a loop to the next. It lasts until the application ends.
     """
-    spark = rows.sparkSession
+    return _stored(rows, _new_step(rows.sparkSession), *partition_by)
+
+
+def bucketed_checkpoint(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """`checkpoint` in buckets, so that a loop can join or group the rows by `key` without shuffling them again."""
+    spark, name = rows.sparkSession, f"findaid_{uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=files.qualified(spark, f"{_new_step(spark)}/rows"))
+    # The plan keeps the bucketing, and the files of an external table outlast its name.
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+def _new_step(spark: SparkSession) -> str:
     folder = spark.sparkContext.getLocalProperty(_STEPS_FOLDER)
-    path = f"{folder}/{uuid4().hex}" if folder else files.ScratchFolder(spark, shared_folder(spark)).path
-    return _stored(rows, path, *partition_by)
+    return f"{folder}/{uuid4().hex}" if folder else files.ScratchFolder(spark, shared_folder(spark)).path
 
 
 def _stored(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
