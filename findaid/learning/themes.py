@@ -2,6 +2,8 @@
 
 The centroids are a table with a row per term, so the vocabulary may be of any size. A listing is compared with its own
 theme as that would be without it; otherwise its rare words would tie it to whichever theme it starts in.
+
+The vectors are stored once, in buckets by id. An iteration stores only `(id, theme, fit)` and the centroids.
 """
 
 import math
@@ -11,10 +13,12 @@ from pyspark.sql import functions as F
 
 from findaid.operators.ordering import top_k
 from findaid.operators.relational import broadcast_below_limit, first_per_key, lookup, with_columns_once
-from findaid.sources.workspace import Iterations, checkpoint
+from findaid.sources.workspace import Iterations, bucketed_checkpoint, checkpoint_with
 
 # Training ends when an iteration adds less than this share to the cohesion: the summed lengths of the themes' sums.
 TOLERANCE = 2e-3
+# About the most weights in one bucket of vectors.
+BUCKET_WEIGHTS = 2_000_000
 
 
 def train(weights: DataFrame, themes: int) -> tuple[DataFrame, DataFrame]:
@@ -22,16 +26,18 @@ def train(weights: DataFrame, themes: int) -> tuple[DataFrame, DataFrame]:
 
     Equal vectors share a theme, and no theme is empty unless there are fewer different vectors than themes.
     """
-    listings = checkpoint(_unit_vectors(weights))
-    state = first_per_key(listings, ["id"], ["url"], copies="count(*)")
-    state = state.selectExpr("id", "entries", "copies", f"int(pmod(id, {themes})) AS theme", "0D AS fit")
+    listings, size = checkpoint_with(_unit_vectors(weights), weights="coalesce(sum(size(entries)), 0)")
+    buckets = max(math.ceil(size["weights"] / BUCKET_WEIGHTS), weights.sparkSession.sparkContext.defaultParallelism)
+    vectors = first_per_key(listings, ["id"], ["url"], copies="count(*)").drop("url")
+    vectors = bucketed_checkpoint(vectors, "id", buckets)
+    state = vectors.selectExpr("id", f"int(pmod(id, {themes})) AS theme", "0D AS fit")
     states, centers, cohesion = Iterations(weights.sparkSession), Iterations(weights.sparkSession), 0.0
     while True:
         state = _without_empty_themes(state, themes, states)
-        sums, lengths = _theme_sums(state, themes, centers)
+        sums, lengths = _theme_sums(vectors.join(state, "id"), themes, centers)
         if sum(lengths) <= (1 + TOLERANCE) * cohesion:
             break
-        state, cohesion = _reassigned(state, sums, lengths), sum(lengths)
+        state, cohesion = _reassigned(vectors, state, sums, lengths), sum(lengths)
     centroids = sums.selectExpr("posexplode(sums) AS (theme, total)", "term").where("total > 0")
     centroids = centroids.select("theme", "term", (F.col("total") / F.lit(lengths)[F.col("theme")]).alias("weight"))
     return lookup(listings.select("id", "url"), state.select("id", "theme"), ["id"]).drop("id"), centroids
@@ -84,10 +90,11 @@ def _theme_sums(state: DataFrame, themes: int, centers: Iterations) -> tuple[Dat
     return broadcast_below_limit(sums, found["bytes"]), list(found["lengths"])
 
 
-def _reassigned(state: DataFrame, sums: DataFrame, lengths: list[float]) -> DataFrame:
+def _reassigned(vectors: DataFrame, state: DataFrame, sums: DataFrame, lengths: list[float]) -> DataFrame:
     each = ", ".join(f"sum(weight * sums[{theme}])" for theme in range(len(lengths)))
-    postings = lookup(state.selectExpr("id", "inline(entries)"), sums, ["term"], "inner")
-    products = postings.groupBy("id").agg(F.expr(f"array({each}) AS products")).withColumn("lengths", F.lit(lengths))
+    postings = lookup(vectors.selectExpr("id", "copies", "inline(entries)"), sums, ["term"], "inner")
+    products = postings.groupBy("id").agg(F.expr(f"array({each}) AS products"), F.expr("max(copies) AS copies"))
+    products = products.withColumn("lengths", F.lit(lengths))
     # A vector that is alone in its theme stays there.
     rest = "lengths[other] * lengths[other] - 2 * copies * product + double(copies) * copies"
     cosines = f"""transform(products, (product, other) -> CASE
@@ -96,4 +103,4 @@ def _reassigned(state: DataFrame, sums: DataFrame, lengths: list[float]) -> Data
         ELSE greatest(product - copies, 0) / sqrt({rest}) + 1e-9 END)"""
     compared = with_columns_once(state.join(products, "id"), cosines=F.expr(cosines))
     nearest = "int(array_position(cosines, array_max(cosines))) - 1 AS theme"
-    return compared.selectExpr("id", "entries", "copies", nearest, "array_max(cosines) AS fit")
+    return compared.selectExpr("id", nearest, "array_max(cosines) AS fit")

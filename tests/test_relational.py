@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from findaid.operators import relational
 from findaid.operators.ordering import OrderedGroups, ranked, top_k, with_offsets
+from findaid.sources.workspace import bucketed_checkpoint
 from tests.support import configured, physical_plan, rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -100,3 +101,11 @@ def test_offsets_and_running_xors_equal_those_of_one_window(spark):
         running = OrderedGroups.of(numbered, ["part"], ["serial"]).with_running_xor(a="serial", b="size + 1").rows
     xors = {"a": F.bit_xor("serial").over(in_order), "b": F.bit_xor(F.col("size") + 1).over(in_order)}
     assert rows(running) == rows(numbered.withColumns(xors))
+
+
+def test_a_bucketed_checkpoint_is_grouped_without_a_shuffle_and_leaves_no_table(spark):
+    stored = bucketed_checkpoint(spark.range(100).selectExpr("id % 5 AS key"), "key", 3)
+    counts = stored.groupBy("key").count()
+    assert rows(counts) == [(key, 20) for key in range(5)]
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert spark.catalog.listTables(pattern="findaid_*") == []
