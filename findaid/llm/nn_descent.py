@@ -3,7 +3,9 @@
 A neighbor of a neighbor is likely a neighbor. In each round, every node is the hub of a meeting of its neighbors and
 of a sample of the nodes that have it as a neighbor. The meeting is joined with its members' vectors, members are
 proposed to each other, and each node keeps the best of its old neighbors and its proposals. Meetings are of bounded
-size however popular a node is, so a round is linear in the number of nodes.
+size however popular a node is, so a round is linear in the number of nodes. A link is fresh in the round after it was
+found. Two members are proposed only if one came by a fresh link, and a meeting without any isn't held, so rounds get
+cheaper as the graph settles.
 
 The first meetings gather nodes that point the same way, which saves the rounds that a random graph spends on finding
 any near nodes at all. Only those meetings are drawn from vectors rounded to a byte per component: distances are
@@ -25,7 +27,7 @@ from findaid.llm.batches import as_lists, byte_strings, flat_lists, places_in_ru
 from findaid.llm.vectors import as_matrix, cosine_distances
 from findaid.operators.ordering import top_k
 from findaid.operators.relational import broadcast_below_limit, lookup
-from findaid.sources.workspace import Iterations, checkpoint, release_shuffles
+from findaid.sources.workspace import Iterations, checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -37,13 +39,15 @@ _PENDING_PROPOSALS = 2**19
 _DIRECTIONS = 128
 # The most that a cell's number and count take in a broadcast.
 _CELL_BYTES = 64
+# Reverse links are drawn by this many different lots; more would only add to the shuffle.
+_LOTS = 256
 # About the least distance that unit vectors in single precision can show.
 _RESOLUTION = 1e-15
-_LISTS = "node BIGINT, neighbors ARRAY<BIGINT>, distances ARRAY<FLOAT>"
+_LISTS = "node BIGINT, neighbors ARRAY<BIGINT>, distances ARRAY<FLOAT>, fresh ARRAY<BOOLEAN>"
 
 
 def neighbor_lists(nodes: DataFrame, size: int, dimensions: int, degree: int, tolerance: float) -> DataFrame:
-    """`(node, neighbors, distances)`, nearest first, for `size` unit `nodes (node, vector)` with hashes for ids.
+    """`(node, neighbors, distances, fresh)`, nearest first, for `size` unit `nodes (node, vector)`, numbered randomly.
 
     Rounds go on until one shortens the geometric mean of the cosine distances by less than the share `tolerance`. In
     that mean, progress inside a tight crowd counts as much as progress elsewhere.
@@ -61,21 +65,22 @@ def neighbor_lists(nodes: DataFrame, size: int, dimensions: int, degree: int, to
 
     measured = partial(broadcast_below_limit, measured_bytes=size * (4 * dimensions + 64))
     stored = checkpoint(nodes.select("node", coded("vector").alias("code"), packed("vector").alias("unit")))
-    units, meetings = stored.drop("code"), first_meetings(stored.drop("unit"), size, degree)
-    lists = units.selectExpr("node", "array_repeat(0L, 0) AS neighbors", "array_repeat(0F, 0) AS distances")
+    units = stored.drop("code")
+    meetings = first_meetings(stored.drop("unit"), size, degree).withColumn("fresh", F.lit(True))
+    empty = (f"array_repeat({zero}, 0) AS {name}" for zero, name in [("0L", "neighbors"), ("0F", "distances")])
+    lists = units.selectExpr("node", *empty)
     rounds, distance = Iterations(nodes.sparkSession), np.inf
     for number in count(1):
         members = units.join(measured(lists.selectExpr("node", f"get(distances, {degree - 1}) AS worst")), "node")
         improved = _improved(lists, lookup(meetings, measured(members), ["node"], "inner"), degree)
         total = f"sum(aggregate(distances, 0D, (total, distance) -> total + ln(distance + {_RESOLUTION})))"
-        lists, found = rounds.advance(improved, sum=total, n="sum(size(distances))")
+        fresh = "coalesce(sum(size(array_remove(fresh, false))), 0)"
+        lists, found = rounds.advance(improved, sum=total, n="sum(size(distances))", fresh=fresh)
         before, distance = distance, math.exp(found["sum"] / found["n"]) if found["n"] else 0.0
-        logger.info("Round %d of NN-descent: mean distance %.4g", number, distance)
-        release_shuffles(nodes.sparkSession)
+        logger.info("Round %d of NN-descent: %d fresh links, mean distance %.4g", number, found["fresh"], distance)
         if distance <= 0 or before - distance < tolerance * distance:
             return lists
-        around = surroundings(lists, degree, number)
-        meetings = around.selectExpr("node AS hub", "explode(array_append(links, node)) AS node")
+        meetings = next_meetings(lists, degree, number)
 
 
 def first_meetings(codes: DataFrame, size: int, degree: int) -> DataFrame:
@@ -107,36 +112,57 @@ def first_meetings(codes: DataFrame, size: int, degree: int) -> DataFrame:
     return near.union(codes.selectExpr(f"pmod(xxhash64(node), {groups}) AS hub", "node")).repartition("hub")
 
 
+def next_meetings(lists: DataFrame, degree: int, seed: int) -> DataFrame:
+    """`(hub, node, fresh)`: every node that has a fresh link, with its surroundings."""
+    around = surroundings(lists, degree, seed).where("fresh > 0")
+    seated = around.selectExpr("node AS hub", "fresh", "posexplode(array_append(links, node)) AS (seat, node)")
+    return seated.selectExpr("hub", "node", "seat < fresh AS fresh")
+
+
 def surroundings(lists: DataFrame, degree: int, seed: int = 0) -> DataFrame:
-    """`(node, links)`: each node's neighbors, and up to `degree` random ones of the nodes whose neighbor it is."""
-    edges = lists.selectExpr("node AS source", "explode(neighbors) AS node")
-    edges = edges.withColumn("lot", F.hash("source", "node", F.lit(seed)))
-    sampled = top_k(edges, ["lot", "source"], degree, per=["node"])
-    reverse = sampled.groupBy("node").agg(F.collect_list("source").alias("sources"))
-    both = lists.join(reverse, "node", "left")
-    return both.selectExpr("node", "array_union(neighbors, coalesce(sources, array())) AS links")
+    """`(node, links, fresh)`: each node's neighbors, and up to `degree` random ones of the nodes whose neighbor it is.
+
+    The first `fresh` of the links are fresh in all directions in which they are here.
+    """
+    edges = lists.selectExpr("node AS source", "inline(arrays_zip(neighbors, fresh)) AS (node, fresh)")
+    edges = edges.withColumn("lot", F.pmod(F.hash("source", "node", F.lit(seed)), F.lit(_LOTS)))
+    sampled = top_k(edges, ["lot", "source"], degree, per=["node"]).groupBy("node")
+    old = F.expr("collect_list(IF(fresh, NULL, source)) AS old")
+    reverse = sampled.agg(F.collect_list("source").alias("sources"), old)
+    both = lists.join(reverse, "node", "left").selectExpr(
+        "node",
+        "array_union(neighbors, coalesce(sources, array())) AS links",
+        "array_union(filter(neighbors, (_, at) -> NOT fresh[at]), coalesce(old, array())) AS old",
+    )
+    return both.selectExpr("node", "concat(array_except(links, old), old) AS links", "size(links) - size(old) AS fresh")
 
 
 def _improved(lists: DataFrame, meetings: DataFrame, degree: int) -> DataFrame:
-    """One round, from `meetings (hub, node, unit, worst)`."""
+    """One round, from `meetings (hub, node, fresh, unit, worst)`."""
+
+    def combined(proposals: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        nodes, neighbors, distances = map(np.concatenate, zip(*proposals, strict=True))
+        return _best_lists(nodes, neighbors, distances, np.ones(len(nodes), bool), degree)
 
     def proposed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for batch in whole_groups(batches, "hub"):
             pending.append(_local_join(batch))
             if sum(len(part[0]) for part in pending) >= _PENDING_PROPOSALS:
-                yield _best_lists(*map(np.concatenate, zip(*pending, strict=True)), degree)
+                yield combined(pending)
                 pending = []
         if pending:
-            yield _best_lists(*map(np.concatenate, zip(*pending, strict=True)), degree)
+            yield combined(pending)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "node"):
             lengths, neighbors = flat_lists(batch["neighbors"])
             nodes = np.repeat(batch["node"].to_numpy(), lengths)
-            yield _best_lists(nodes, neighbors, flat_lists(batch["distances"])[1], degree)
+            distances, fresh = (flat_lists(batch[name])[1] for name in ("distances", "fresh"))
+            yield _best_lists(nodes, neighbors, distances, fresh, degree)
 
-    return _by_key(_by_key(meetings, "hub", proposed).union(lists), "node", merged)
+    known = lists.withColumn("fresh", F.expr("array_repeat(false, size(neighbors))"))
+    return _by_key(_by_key(meetings, "hub", proposed).union(known), "node", merged)
 
 
 def _by_key(rows: DataFrame, key: str, function: Callable) -> DataFrame:
@@ -148,7 +174,7 @@ def _decoded(codes: pa.Array, kind: type) -> np.ndarray:
 
 
 def _local_join(meetings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each member of some whole meetings, the nearest others there that beat its worst neighbor."""
+    """For each member of some whole meetings, the nearest others there that it hasn't met and that beat its worst."""
     hubs, nodes = meetings["hub"].to_numpy(), meetings["node"].to_numpy()
     units = _decoded(meetings["unit"], np.float32)
     tables, seats = np.cumsum(run_starts(hubs)) - 1, places_in_runs(hubs)
@@ -159,6 +185,9 @@ def _local_join(meetings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nd
     seated[tables, seats], halves[tables, seats] = units, np.einsum("ij,ij->i", units, units, dtype=float) / 2
     apart = (halves[:, None] - seated @ seated.swapaxes(1, 2))[tables, seats]
     apart[np.arange(len(nodes)), seats] = np.inf
+    old = np.zeros(shape, bool)
+    old[tables, seats] = ~meetings["fresh"].to_numpy(zero_copy_only=False)
+    np.putmask(apart, old[tables] & old[tables, seats, None], np.inf)
 
     nearest = np.argpartition(apart, PROPOSALS - 1, axis=1)[:, :PROPOSALS]
     apart = np.take_along_axis(apart, nearest, axis=1) + halves[tables, seats, None]
@@ -168,15 +197,17 @@ def _local_join(meetings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nd
     return nodes[rows], nodes[others], cosine_distances(units[rows], units[others])
 
 
-def _best_lists(nodes: np.ndarray, neighbors: np.ndarray, distances: np.ndarray, degree: int) -> pa.RecordBatch:
-    """Each node's `degree` nearest different neighbors among some edges."""
+def _best_lists(
+    nodes: np.ndarray, neighbors: np.ndarray, distances: np.ndarray, fresh: np.ndarray, degree: int
+) -> pa.RecordBatch:
+    """Each node's `degree` nearest different neighbors among some edges. One is fresh if all its copies are."""
     # One sort key holds the node, the distance's exponent and leading digits, and bits of the neighbor to break ties.
     numbers = pa.array(nodes).dictionary_encode().indices.to_numpy().astype(np.int64)
     leading = distances.view(np.int32).astype(np.int64) >> 10
-    order = np.argsort(numbers << 42 | leading << 21 | neighbors & (2**21 - 1))
+    order = np.argsort(numbers << 42 | leading << 21 | (neighbors & (2**20 - 1)) << 1 | fresh)
     order = order[run_starts(nodes[order]) | run_starts(neighbors[order])]
     order = order[places_in_runs(nodes[order]) < degree]
     firsts = np.flatnonzero(run_starts(nodes[order]))
     lengths = np.diff(firsts, append=len(order))
-    columns = [nodes[order[firsts]], as_lists(lengths, neighbors[order]), as_lists(lengths, distances[order])]
-    return pa.record_batch(columns, ["node", "neighbors", "cosines"])
+    lists = (as_lists(lengths, values[order]) for values in (neighbors, distances, fresh))
+    return pa.record_batch([nodes[order[firsts]], *lists], ["node", "neighbors", "distances", "fresh"])
