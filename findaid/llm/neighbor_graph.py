@@ -1,8 +1,6 @@
 """Approximate nearest neighbors by cosine: greedy search in a graph that NN-descent builds.
 
-A query keeps a beam of the nearest nodes that it has seen. Each step follows the links of all nodes that are new in
-the beam, and the search ends when none is. A graph of a measured, small size is sent to the queries. A larger one stays
-a table, and each step is a join. Both take the same steps.
+A graph of a measured, small size is sent to the queries, and the queries are sent to the shards of a larger one.
 
 With a fixed beam, recall falls as an index grows. So the beam can be sized on a few queries against brute force. If
 no beam is enough, the search is exact.
@@ -20,16 +18,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from findaid.llm.batches import distinct, flat_lists, offsets_of, ranges
 from findaid.llm.exact_search import quantized, top_inner_products
+from findaid.llm.graph_walk import Shard, ShardedGraph, walk_in_tasks
 from findaid.llm.nn_descent import neighbor_lists, surroundings
 from findaid.llm.vectors import as_matrix, cosine_distances, one_per_id
 from findaid.llm.workers import kept_by_workers
-from findaid.operators.ordering import top_k
+from findaid.operators.ordering import ranked, top_k
 from findaid.operators.relational import lookup
 from findaid.sources import files
 from findaid.sources.exports import write_table
-from findaid.sources.workspace import Iterations, checkpoint, checkpoint_with
+from findaid.sources.workspace import checkpoint, checkpoint_with
 
 logger = logging.getLogger(__name__)
 
@@ -57,7 +55,8 @@ _REACHED = "query_id BIGINT, node BIGINT, distance FLOAT"
 class NeighborGraph:
     """Equal vectors are one node, so a crowd of copies neither fills a list nor traps a search.
 
-    `rows` is `(vec_id, vector, node)`, and `nodes` is `(node, unit, links)` for `size` nodes.
+    `rows` is `(key, vec_id, vector, node)`, where `key` is a hash of the vector, and `nodes` is `(node, unit, links)`.
+    Nodes are numbered from 1 to `size` in the order of their keys, which is random and keeps links small in a shuffle.
     """
 
     rows: DataFrame
@@ -73,7 +72,8 @@ class NeighborGraph:
         Zero vectors take no part, an id counts once, shorter vectors are filled up with zeros, and other columns are
         ignored.
         """
-        rows = checkpoint(_with_nodes(vectors))
+        rows = checkpoint(_with_keys(vectors))
+        rows = lookup(rows, checkpoint(ranked(rows.select("key").distinct(), ["key"], name="node")), ["key"], "inner")
         nodes = rows.groupBy("node").agg(F.first("vector").alias("vector")).select("node", _unit().alias("vector"))
         nodes, found = checkpoint_with(nodes, size="count(*)", dimensions="coalesce(max(size(vector)), 1)")
         links = surroundings(neighbor_lists(nodes, found["size"], found["dimensions"], degree, tolerance), degree)
@@ -148,26 +148,38 @@ class NeighborGraph:
 
         The truth is an exact search over all rows, for any number of queries.
         """
-        sides = (_with_nodes(queries), self.rows)
+        sides = (_with_keys(queries), self.rows)
         asked, offered = (quantized(side.select("vec_id", _unit().alias("vector")), _UNIT_STEPS) for side in sides)
         truth = top_inner_products(asked, offered, k).groupBy("query_id")
         truth = truth.agg(F.expr("count(*) AS wanted"), F.expr(f"min(score) / {_UNIT_STEPS**2} - {_TIE} AS least"))
         found = truth.join(self.search(queries, k, beam), "query_id", "left").groupBy("query_id")
         return found.agg(F.expr("count_if(score >= least) / max(wanted) AS recall"))
 
+    def visits(self, queries: DataFrame, beam: int = BEAM) -> DataFrame:
+        """`(query_id, visits)`: how many nodes the search looks up for each query, which is what a beam costs."""
+        return self._beams(self._asked(queries), beam).selectExpr("query_id", "size(visited) AS visits")
+
     def _asked(self, queries: DataFrame) -> DataFrame:
-        """`(query_id, vector, aim, node, starts)`. A query whose vector is in the graph starts at its own node too."""
-        asked = _with_nodes(queries).select(F.col("vec_id").alias("query_id"), "vector", _unit().alias("aim"), "node")
-        return asked.withColumn("starts", F.array_union(F.lit(self._entries).cast("ARRAY<BIGINT>"), F.array("node")))
+        """`(query_id, vector, aim, node, starts)`. A query whose vector is in the graph starts at its own node too.
 
-    @cached_property
-    def _entries(self) -> list[int]:
-        return [row.node for row in self.nodes.select("node").orderBy("node").take(ENTRY_POINTS)]
+        Any other vector has a negative number of its own for a node.
+        """
+        placed = lookup(_with_keys(queries), self.rows.select("key", "node").distinct(), ["key"])
+        node = F.expr("coalesce(node, key | shiftleft(1L, 63)) AS node")
+        asked = placed.select(F.col("vec_id").alias("query_id"), "vector", _unit().alias("aim"), node)
+        return asked.withColumn("starts", F.expr(f"array_union(sequence(1L, {ENTRY_POINTS}L), array(node))"))
+
+    @property
+    def _bytes(self) -> int:
+        return self.size * (4 * self.dimensions + 16 * self.degree + 16)
 
     @cached_property
     def _sent(self) -> Broadcast:
-        arrays = _Arrays.of(self.nodes.toArrow().sort_by("node"), self.dimensions)
-        return kept_by_workers(self.nodes.sparkSession, arrays)
+        return kept_by_workers(self.nodes.sparkSession, Shard.of(self.nodes.toArrow(), self.dimensions))
+
+    @cached_property
+    def _sharded(self) -> ShardedGraph:
+        return ShardedGraph.of(self.nodes, self._bytes, self.dimensions)
 
     def _scan(self, audited: DataFrame, wanted: int) -> DataFrame:
         """For a bounded number of queries, the `wanted` nearest of each batch of nodes, by brute force."""
@@ -198,84 +210,17 @@ class NeighborGraph:
 
     def _walk(self, asked: DataFrame, beam: int, wanted: int, sent_bytes: int = SENT_GRAPH_BYTES) -> DataFrame:
         """`(query_id, node, distance)`: the `wanted` nearest nodes that each query reaches."""
-        fits = self.size * (4 * self.dimensions + 16 * self.degree + 16) <= sent_bytes
-        walk = self._walk_in_tasks if fits else self._walk_by_joins
-        return walk(asked.select("query_id", "aim", "starts"), max(beam, wanted), wanted)
+        nearest = f"inline(slice(arrays_zip(nodes, distances), 1, {wanted})) AS (node, distance)"
+        return self._beams(asked, max(beam, wanted), sent_bytes).selectExpr("query_id", nearest)
 
-    def _walk_in_tasks(self, asked: DataFrame, beam: int, wanted: int) -> DataFrame:
-        graph = self._sent
+    def _beams(self, asked: DataFrame, width: int, sent_bytes: int = SENT_GRAPH_BYTES) -> DataFrame:
+        asked, fits = asked.select("query_id", "aim", "starts"), self._bytes <= sent_bytes
+        return walk_in_tasks(self._sent, asked, width) if fits else self._sharded.walk(asked, width)
 
-        def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                aims = as_matrix(batch["aim"], graph.value.units.shape[1])
-                starts = batch["starts"].to_numpy(zero_copy_only=False)
-                found = [graph.value.walk(aim, own, beam, wanted) for aim, own in zip(aims, starts, strict=True)]
-                query_ids = np.repeat(batch["query_id"].to_numpy(), [len(nodes) for nodes, _ in found])
-                nodes, distance = map(np.concatenate, zip(*found, strict=True))
-                yield pa.record_batch({"query_id": query_ids, "node": nodes, "distance": distance})
-
-        return asked.repartition(asked.sparkSession.sparkContext.defaultParallelism).mapInArrow(walked, _REACHED)
-
-    def _walk_by_joins(self, asked: DataFrame, beam: int, wanted: int) -> DataFrame:
-        dimensions = self.dimensions
-
-        @F.arrow_udf("FLOAT")
-        def distance(units: pa.Array, aims: pa.Array) -> pa.Array:
-            return pa.array(cosine_distances(as_matrix(units, dimensions), as_matrix(aims, dimensions)))
-
-        steps, beams = Iterations(asked.sparkSession), None
-        seen = asked.selectExpr("query_id", "explode(starts) AS node")
-        while True:
-            seen = lookup(seen, self.nodes.select("node", "unit"), ["node"], "inner")
-            seen = seen.join(asked.drop("starts"), "query_id")
-            seen = seen.select("query_id", "node", distance("unit", "aim").alias("distance"), F.lit(True).alias("new"))
-            if beams is not None:
-                seen = seen.union(beams.selectExpr("query_id", "node", "distance", "false"))
-            nearest = top_k(seen, ["distance", "node"], beam, per=["query_id"])
-            beams, found = steps.advance(nearest, new="count_if(new)")
-            if not found["new"]:
-                return beams.where(f"rank <= {wanted}").select("query_id", "node", "distance")
-            seen = lookup(beams.where("new"), self.nodes.select("node", "links"), ["node"], "inner")
-            seen = seen.selectExpr("query_id", "explode(links) AS node").distinct()
-            seen = seen.join(beams, ["query_id", "node"], "left_anti")
-
-
-@dataclass(frozen=True)
-class _Arrays:
-    """A graph in memory. Nodes are numbered in ascending order of their ids."""
-
-    ids: np.ndarray
-    units: np.ndarray
-    offsets: np.ndarray
-    links: np.ndarray
 
-    @classmethod
-    def of(cls, nodes: pa.Table, dimensions: int) -> Self:
-        ids, (lengths, links) = nodes["node"].to_numpy(), flat_lists(nodes["links"])
-        units = as_matrix(nodes["unit"], dimensions)
-        return cls(ids, units, offsets_of(lengths), ids.searchsorted(links).astype(np.int32))
-
-    def walk(self, aim: np.ndarray, starts: np.ndarray, width: int, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and the distances of the `wanted` nearest nodes in the final beam."""
-        places = self.ids.searchsorted(starts)
-        seen = places[places < self.ids.searchsorted(starts, "right")]
-        visited = np.zeros(len(self.ids), bool)
-        beam, distance = np.empty(0, np.int64), np.empty(0, np.float32)
-        while len(seen):
-            visited[seen] = True
-            known = len(beam)
-            beam, distance = np.append(beam, seen), np.append(distance, cosine_distances(self.units[seen], aim))
-            order = np.lexsort((beam, distance))[:width]
-            beam, distance = beam[order], distance[order]
-            new = beam[order >= known]
-            seen = self.links[ranges(self.offsets[new], self.offsets[new + 1] - self.offsets[new])]
-            seen = distinct(seen[~visited[seen]])
-        return self.ids[beam[:wanted]], distance[:wanted]
-
-
-def _with_nodes(vectors: DataFrame) -> DataFrame:
+def _with_keys(vectors: DataFrame) -> DataFrame:
     measurable = vectors.where(_dot("vector", "vector").between(5e-324, 1e308))
-    return one_per_id(measurable).withColumn("node", F.xxhash64("vector"))
+    return one_per_id(measurable).withColumn("key", F.xxhash64("vector"))
 
 
 def _dot(left: str, right: str) -> Column:

@@ -6,9 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from findaid.llm import exact_search, jobs
+from findaid.llm import exact_search, graph_walk, jobs
 from findaid.llm.neighbor_graph import NeighborGraph
-from findaid.llm.nn_descent import first_meetings
+from findaid.llm.nn_descent import first_meetings, next_meetings
 from findaid.llm.vectors import finite_vectors
 from tests.llm.corpus import arrow_table, frame, with_clashing, write_corpus
 from tests.support import assert_matches_sql, rows
@@ -95,6 +95,12 @@ def test_first_meetings_stay_small_in_a_crowd_and_leave_no_outlier_alone(spark):
     assert {node for members in meetings if len(members) > 1 for node in members} == set(range(3_000))
 
 
+def test_only_nodes_with_a_fresh_link_hold_a_meeting(spark):
+    lists = [(1, [2, 3], [False, True]), (2, [1], [True]), (3, [4], [False]), (4, [3], [False])]
+    meetings = next_meetings(frame(spark, lists, "node BIGINT, neighbors ARRAY<BIGINT>, fresh ARRAY<BOOLEAN>"), 2, 1)
+    assert rows(meetings) == [(1, 1, False), (1, 2, False), (1, 3, True), (3, 1, True), (3, 3, False), (3, 4, False)]
+
+
 @pytest.fixture(scope="module")
 def cloud(spark):
     """Random directions, with a crowd of copies and a tight cluster, and their graph."""
@@ -131,6 +137,19 @@ def test_a_graph_too_large_to_send_gives_the_same_answers_to_new_queries(spark,
     assert np.mean([other in np.argsort(units @ aims[query - 10_000])[-5:] for query, _, other, _ in sent]) >= 0.9
 
 
+def test_shards_that_many_queries_ask_are_copied_and_give_the_same_answers(cloud, monkeypatch):
+    _, vectors, graph = cloud
+    monkeypatch.setattr(graph_walk, "SHARD_QUERIES", 30)
+    queries = vectors.where("vec_id % 100 = 0")
+    assert rows(graph.search(queries, 1, beam=6, sent_bytes=0)) == rows(graph.search(queries, 1, beam=6))
+
+
+def test_a_search_looks_up_a_small_share_of_the_nodes(cloud):
+    _, vectors, graph = cloud
+    visits = graph.visits(vectors.where("vec_id % 20 = 0"), beam=24)
+    assert visits.selectExpr("avg(visits)").first()[0] < graph.size / 4
+
+
 def test_measured_recall_equals_that_by_brute_force(spark, cloud):
     units, vectors, graph = cloud
     thinned = replace(graph, nodes=graph.nodes.selectExpr("node", "unit", "slice(links, 3, 1) AS links"))
