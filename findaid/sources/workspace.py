@@ -1,6 +1,5 @@
 """The shared folder for intermediate results, which outlive any executor."""
 
-import gc
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -135,9 +134,3 @@ class GrowingTable:
 
 def _steps_parent(spark: SparkSession) -> str:
     return spark.sparkContext.getLocalProperty(_STEPS_FOLDER) or shared_folder(spark)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of finished steps now, which it does when their plans are garbage-collected."""
-    gc.collect()
-    spark._jvm.System.gc()
