@@ -73,8 +73,8 @@ def nearest_neighbors(vectors: Vectors, k: int, min_quality: float = 0.92) -> Da
 def best_neighbors(vectors: Vectors, k: int, found: DataFrame | None = None) -> DataFrame:
     """`(id, neighbor, rank, similarity)`: the `k` highest positive cosines of each vector; ties go to the smaller id.
 
-    The `k`-th of the neighbors `found` so far, or in one round, is the floor for a prefix filter. Vectors that the filter
-    doesn't help, because even their rare features are common, are compared with all others in tiles.
+    The `k`-th of the neighbors `found` so far, or in one round, is the floor for a prefix filter. Vectors that the
+    filter doesn't help, because even their rare features are common, are compared with all others in tiles.
     """
     size = vectors.leads.count()
     if size <= PRUNED_ABOVE:

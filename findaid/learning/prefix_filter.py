@@ -1,9 +1,9 @@
 """The pairs of sparse unit vectors that can reach a known similarity, found without meeting all others.
 
 A vector whose neighbors must reach some floor leaves out its most common features, as many as can't add up to that
-floor with any partner. Every true neighbor then shares one of its other, rarer features (Bayardo et al., "Scaling Up All
-Pairs Similarity Search", 2007). What the features left out can still add to a pair is bounded by the lengths that both
-vectors have left (Anastasiu and Karypis, "L2Knng", 2015), which rules out most of the partners that are met.
+floor with any partner. Every true neighbor then shares one of its other, rarer features (Bayardo et al., "Scaling Up
+All Pairs Similarity Search", 2007). What the features left out can still add to a pair is bounded by the lengths that
+both vectors have left (Anastasiu and Karypis, "L2Knng", 2015), which rules out most of the partners that are met.
 """
 
 from dataclasses import dataclass
