@@ -1,6 +1,6 @@
 """Texts, words and lists inside a task, as flat arrays with offsets instead of one Python object per value."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 from typing import Self
@@ -124,6 +124,22 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
     yield from rest
 
 
+def folded_groups(
+    batches: Iterable[pa.RecordBatch], fold: Callable[[pa.RecordBatch], pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row for each group of sorted rows. A group may be of any size, since only one row waits for the next batch.
+
+    `fold` reduces each group of a batch to at most one row of the same columns, and keeps the groups in order.
+    """
+    rest = []
+    for batch in filter(len, batches):
+        rows = fold(pa.concat_batches([*rest, batch])).cast(batch.schema)
+        if len(rows) > 1:
+            yield rows[:-1]
+        rest = [rows[-1:]] if len(rows) else []
+    yield from rest
+
+
 def as_tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows one by one, for work that has no form on arrays."""
     for batch in batches:

@@ -23,9 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findaid.llm.batches import as_lists, byte_strings, flat_lists, places_in_runs, run_starts, whole_groups
+from findaid.llm.batches import as_lists, flat_lists, folded_groups, places_in_runs, run_starts, scrambled, whole_groups
 from findaid.llm.vectors import as_matrix, cosine_distances
-from findaid.operators.ordering import top_k
 from findaid.operators.relational import broadcast_below_limit, lookup
 from findaid.sources.workspace import Iterations, checkpoint
 
@@ -39,11 +38,12 @@ _PENDING_PROPOSALS = 2**19
 _DIRECTIONS = 128
 # The most that a cell's number and count take in a broadcast.
 _CELL_BYTES = 64
-# Reverse links are drawn by this many different lots; more would only add to the shuffle.
-_LOTS = 256
+# A link travels as one number: that of the node it leads to, above these flags.
+_REVERSE, _FRESH, _FLAG_BITS = 1, 2, 2
 # About the least distance that unit vectors in single precision can show.
 _RESOLUTION = 1e-15
 _LISTS = "node BIGINT, neighbors ARRAY<BIGINT>, distances ARRAY<FLOAT>, fresh ARRAY<BOOLEAN>"
+_SURROUNDINGS = "node BIGINT, links ARRAY<BIGINT>, fresh ARRAY<BOOLEAN>"
 
 
 def neighbor_lists(nodes: DataFrame, size: int, dimensions: int, degree: int, tolerance: float) -> DataFrame:
@@ -114,27 +114,47 @@ def first_meetings(codes: DataFrame, size: int, degree: int) -> DataFrame:
 
 def next_meetings(lists: DataFrame, degree: int, seed: int) -> DataFrame:
     """`(hub, node, fresh)`: every node that has a fresh link, with its surroundings."""
-    around = surroundings(lists, degree, seed).where("fresh > 0")
-    seated = around.selectExpr("node AS hub", "fresh", "posexplode(array_append(links, node)) AS (seat, node)")
-    return seated.selectExpr("hub", "node", "seat < fresh AS fresh")
+    around = surroundings(lists, degree, seed).where("array_contains(fresh, true)").withColumnRenamed("node", "hub")
+    members = "inline(arrays_zip(array_append(links, hub), array_append(fresh, false))) AS (node, fresh)"
+    return around.repartition("hub").selectExpr("hub", members)
 
 
 def surroundings(lists: DataFrame, degree: int, seed: int = 0) -> DataFrame:
-    """`(node, links, fresh)`: each node's neighbors, and up to `degree` random ones of the nodes whose neighbor it is.
+    """`(node, links, fresh)`: a node's `degree` neighbors, and up to as many random nodes whose neighbor it is.
 
-    The first `fresh` of the links are fresh in all directions in which they are here.
+    A link is fresh if it is so in all directions in which it is here. A node without links has no row. Every batch and
+    every merge passes on only the winners of the draw, so one node may be the neighbor of any share of the others.
     """
-    edges = lists.selectExpr("node AS source", "inline(arrays_zip(neighbors, fresh)) AS (node, fresh)")
-    edges = edges.withColumn("lot", F.pmod(F.hash("source", "node", F.lit(seed)), F.lit(_LOTS)))
-    sampled = top_k(edges, ["lot", "source"], degree, per=["node"]).groupBy("node")
-    old = F.expr("collect_list(IF(fresh, NULL, source)) AS old")
-    reverse = sampled.agg(F.collect_list("source").alias("sources"), old)
-    both = lists.join(reverse, "node", "left").selectExpr(
-        "node",
-        "array_union(neighbors, coalesce(sources, array())) AS links",
-        "array_union(filter(neighbors, (_, at) -> NOT fresh[at]), coalesce(old, array())) AS old",
-    )
-    return both.selectExpr("node", "concat(array_except(links, old), old) AS links", "size(links) - size(old) AS fresh")
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            nodes, neighbors, fresh = _edges(batch)
+            forward = neighbors << _FLAG_BITS | fresh * _FRESH
+            backward = nodes << _FLAG_BITS | fresh * _FRESH | _REVERSE
+            yield _drawn(np.append(nodes, neighbors), np.append(forward, backward), degree, seed)
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in folded_groups(batches, lambda rows: _drawn(*_edges(rows), degree, seed)):
+            yield _each_link_once(*_edges(batch))
+
+    links = lists.select("node", "neighbors", "fresh").mapInArrow(both_ways, "node BIGINT, links ARRAY<BIGINT>")
+    return _by_key(links, "node", merged, _SURROUNDINGS)
+
+
+def _drawn(nodes: np.ndarray, links: np.ndarray, degree: int, seed: int) -> pa.RecordBatch:
+    """Each node's flagged `links`, at most `degree` in each direction. A link draws the same lot wherever it is."""
+    lots = scrambled(scrambled((nodes + seed).view(np.uint64)) + (links >> _FLAG_BITS).view(np.uint64))
+    sides = nodes << 1 | links & _REVERSE
+    order = np.argsort(lots)
+    order = order[np.argsort(sides[order], kind="stable")]
+    return _lists_by_node(order[places_in_runs(sides[order]) < degree], nodes, links=links)
+
+
+def _each_link_once(nodes: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
+    """Unpack flagged links that are grouped by node. Of a link and its reverse, an old one stays."""
+    order, others = np.lexsort((links, nodes)), links >> _FLAG_BITS
+    kept = np.sort(order[run_starts(nodes[order]) | run_starts(others[order])])
+    return _lists_by_node(kept, nodes, links=others, fresh=links & _FRESH > 0)
 
 
 def _improved(lists: DataFrame, meetings: DataFrame, degree: int) -> DataFrame:
@@ -155,22 +175,34 @@ def _improved(lists: DataFrame, meetings: DataFrame, degree: int) -> DataFrame:
             yield combined(pending)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "node"):
-            lengths, neighbors = flat_lists(batch["neighbors"])
-            nodes = np.repeat(batch["node"].to_numpy(), lengths)
-            distances, fresh = (flat_lists(batch[name])[1] for name in ("distances", "fresh"))
-            yield _best_lists(nodes, neighbors, distances, fresh, degree)
+        return folded_groups(batches, lambda rows: _best_lists(*_edges(rows), degree))
 
     known = lists.withColumn("fresh", F.expr("array_repeat(false, size(neighbors))"))
     return _by_key(_by_key(meetings, "hub", proposed).union(known), "node", merged)
 
 
-def _by_key(rows: DataFrame, key: str, function: Callable) -> DataFrame:
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(function, _LISTS)
+def _by_key(rows: DataFrame, key: str, function: Callable, schema: str = _LISTS) -> DataFrame:
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(function, schema)
+
+
+def _edges(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Rows of a node and some equally long lists, as flat arrays with one entry for each place in the lists."""
+    lengths, values = zip(*map(flat_lists, rows.columns[1:]), strict=True)
+    return np.repeat(rows["node"].to_numpy(), lengths[0]), *values
+
+
+def _lists_by_node(chosen: np.ndarray, nodes: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """The reverse of `_edges`, for the entries at the places `chosen`, which are grouped by node."""
+    firsts = np.flatnonzero(run_starts(nodes[chosen]))
+    lengths = np.diff(firsts, append=len(chosen))
+    lists = {name: as_lists(lengths, values[chosen]) for name, values in columns.items()}
+    return pa.record_batch({"node": nodes[chosen[firsts]], **lists})
 
 
 def _decoded(codes: pa.Array, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(byte_strings(codes)), kind).reshape(len(codes), -1).astype(np.float32, copy=False)
+    width = len(codes[0].as_py())
+    values = np.frombuffer(codes.cast(pa.binary(width)).buffers()[1][: len(codes) * width], kind)
+    return values.reshape(len(codes), -1).astype(np.float32, copy=False)
 
 
 def _local_join(meetings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -207,7 +239,4 @@ def _best_lists(
     order = np.argsort(numbers << 42 | leading << 21 | (neighbors & (2**20 - 1)) << 1 | fresh)
     order = order[run_starts(nodes[order]) | run_starts(neighbors[order])]
     order = order[places_in_runs(nodes[order]) < degree]
-    firsts = np.flatnonzero(run_starts(nodes[order]))
-    lengths = np.diff(firsts, append=len(order))
-    lists = (as_lists(lengths, values[order]) for values in (neighbors, distances, fresh))
-    return pa.record_batch([nodes[order[firsts]], *lists], ["node", "neighbors", "distances", "fresh"])
+    return _lists_by_node(order, nodes, neighbors=neighbors, distances=distances, fresh=fresh)

@@ -4,11 +4,13 @@ from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from findaid.llm import exact_search, graph_walk, jobs
+from findaid.llm.batches import folded_groups
 from findaid.llm.neighbor_graph import NeighborGraph
-from findaid.llm.nn_descent import first_meetings, next_meetings
+from findaid.llm.nn_descent import first_meetings, next_meetings, surroundings
 from findaid.llm.vectors import finite_vectors
 from tests.llm.corpus import arrow_table, frame, with_clashing, write_corpus
 from tests.support import assert_matches_sql, rows
@@ -101,6 +103,30 @@ def test_only_nodes_with_a_fresh_link_hold_a_meeting(spark):
     assert rows(meetings) == [(1, 1, False), (1, 2, False), (1, 3, True), (3, 1, True), (3, 3, False), (3, 4, False)]
 
 
+def test_a_neighbor_of_all_gets_the_same_few_reverse_links_however_the_lists_are_split(spark):
+    lists = [(node, [0, node % 600 + 1], [node % 2 == 0, False]) for node in range(1, 601)] + [(601, [], [])]
+    table = frame(spark, lists, "node BIGINT, neighbors ARRAY<BIGINT>, fresh ARRAY<BOOLEAN>")
+    (_, links, fresh), *others = found = rows(surroundings(table.repartition(7), 4))
+    assert len(set(links)) == 4 and list(fresh) == [link % 2 == 0 for link in links]
+    assert [set(row[1]) for row in others] == [{0, node % 600 + 1, (node - 2) % 600 + 1} for node in range(1, 601)]
+    assert rows(surroundings(table.coalesce(1), 4)) == found
+    assert rows(surroundings(table, 4, seed=1))[0] != found[0]
+
+
+def test_a_group_is_folded_without_holding_more_than_a_batch():
+    keys, held = [1, *[2] * 100, 3, 3, 4], []
+
+    def summed(batch):
+        held.append(len(batch))
+        groups, firsts = np.unique(batch["key"].to_numpy(), return_index=True)
+        return pa.record_batch({"key": groups, "total": np.add.reduceat(batch["total"].to_numpy(), firsts)})
+
+    batches = pa.table({"key": keys, "total": [1] * len(keys)}).to_batches(max_chunksize=6)
+    folded = pa.Table.from_batches(folded_groups(batches, summed))
+    assert folded.to_pydict() == {"key": [1, 2, 3, 4], "total": [1, 100, 2, 1]}
+    assert max(held) == 7
+
+
 @pytest.fixture(scope="module")
 def cloud(spark):
     """Random directions, with a crowd of copies and a tight cluster, and their graph."""
