@@ -33,6 +33,8 @@ logger = logging.getLogger(__name__)
 # How many members of one meeting are proposed to each member.
 PROPOSALS = 6
 
+# About how much of the meetings, with their members' vectors, one task takes.
+_TASK_BYTES = 128 * 2**20
 _PENDING_PROPOSALS = 2**19
 # The most random directions that a vector chooses among at once.
 _DIRECTIONS = 128
@@ -63,16 +65,20 @@ def neighbor_lists(nodes: DataFrame, size: int, dimensions: int, degree: int, to
     def packed(vectors: pa.Array) -> pa.Array:
         return pa.array([unit.tobytes() for unit in as_matrix(vectors, dimensions).astype(np.float32)], pa.binary())
 
-    measured = partial(broadcast_below_limit, measured_bytes=size * (4 * dimensions + 64))
+    member_bytes, cores = size * (4 * dimensions + 64), nodes.sparkSession.sparkContext.defaultParallelism
+    measured = partial(broadcast_below_limit, measured_bytes=member_bytes)
+    # Adaptive execution would size the tasks by the bare links, which are a hundredth of what they work on.
+    tasks = max(cores, math.ceil(2 * degree * member_bytes / _TASK_BYTES))
     stored = checkpoint(nodes.select("node", coded("vector").alias("code"), packed("vector").alias("unit")))
     units = stored.drop("code")
-    meetings = first_meetings(stored.drop("unit"), size, degree).withColumn("fresh", F.lit(True))
+    meetings = first_meetings(stored.drop("unit"), size, degree).repartition(tasks, "hub")
+    meetings = meetings.withColumn("fresh", F.lit(True))
     empty = (f"array_repeat({zero}, 0) AS {name}" for zero, name in [("0L", "neighbors"), ("0F", "distances")])
     lists = units.selectExpr("node", *empty)
     rounds, distance = Iterations(nodes.sparkSession), np.inf
     for number in count(1):
         members = units.join(measured(lists.selectExpr("node", f"get(distances, {degree - 1}) AS worst")), "node")
-        improved = _improved(lists, lookup(meetings, measured(members), ["node"], "inner"), degree)
+        improved = _improved(lists, with_members(meetings, measured(members), tasks), degree)
         total = f"sum(aggregate(distances, 0D, (total, distance) -> total + ln(distance + {_RESOLUTION})))"
         fresh = "coalesce(sum(size(array_remove(fresh, false))), 0)"
         lists, found = rounds.advance(improved, sum=total, n="sum(size(distances))", fresh=fresh)
@@ -80,7 +86,7 @@ def neighbor_lists(nodes: DataFrame, size: int, dimensions: int, degree: int, to
         logger.info("Round %d of NN-descent: %d fresh links, mean distance %.4g", number, found["fresh"], distance)
         if distance <= 0 or before - distance < tolerance * distance:
             return lists
-        meetings = next_meetings(lists, degree, number)
+        meetings = next_meetings(lists, degree, number, tasks)
 
 
 def first_meetings(codes: DataFrame, size: int, degree: int) -> DataFrame:
@@ -108,15 +114,22 @@ def first_meetings(codes: DataFrame, size: int, degree: int) -> DataFrame:
     parts = placed.groupBy("cell").agg(F.expr(f"ceil(count(*) / {seats}) AS parts")).where("parts > 1")
     placed = lookup(placed, broadcast_below_limit(parts, _CELL_BYTES * draws * width**levels), ["cell"])
     near = placed.selectExpr("xxhash64(cell, pmod(xxhash64(node, cell), coalesce(parts, 1))) AS hub", "node")
-    # Where the codes are broadcast, they join the meetings after this shuffle and never go through one.
-    return near.union(codes.selectExpr(f"pmod(xxhash64(node), {groups}) AS hub", "node")).repartition("hub")
+    return near.union(codes.selectExpr(f"pmod(xxhash64(node), {groups}) AS hub", "node"))
 
 
-def next_meetings(lists: DataFrame, degree: int, seed: int) -> DataFrame:
-    """`(hub, node, fresh)`: every node that has a fresh link, with its surroundings."""
+def next_meetings(lists: DataFrame, degree: int, seed: int, tasks: int = 1) -> DataFrame:
+    """`(hub, node, fresh)`: every node that has a fresh link, with its surroundings, dealt by hub to `tasks`."""
     around = surroundings(lists, degree, seed).where("array_contains(fresh, true)").withColumnRenamed("node", "hub")
     members = "inline(arrays_zip(array_append(links, hub), array_append(fresh, false))) AS (node, fresh)"
-    return around.repartition("hub").selectExpr("hub", members)
+    return around.repartition(tasks, "hub").selectExpr("hub", members)
+
+
+def with_members(meetings: DataFrame, members: DataFrame, tasks: int) -> DataFrame:
+    """Meetings with the columns of their `members (node, ...)`, each whole in one of `tasks` and sorted by hub.
+
+    If they are dealt that way already and the members are broadcast, no vector is shuffled.
+    """
+    return lookup(meetings, members, ["node"], "inner").repartition(tasks, "hub").sortWithinPartitions("hub")
 
 
 def surroundings(lists: DataFrame, degree: int, seed: int = 0) -> DataFrame:
@@ -138,7 +151,7 @@ def surroundings(lists: DataFrame, degree: int, seed: int = 0) -> DataFrame:
             yield _each_link_once(*_edges(batch))
 
     links = lists.select("node", "neighbors", "fresh").mapInArrow(both_ways, "node BIGINT, links ARRAY<BIGINT>")
-    return _by_key(links, "node", merged, _SURROUNDINGS)
+    return _by_node(links, merged, _SURROUNDINGS)
 
 
 def _drawn(nodes: np.ndarray, links: np.ndarray, degree: int, seed: int) -> pa.RecordBatch:
@@ -158,7 +171,7 @@ def _each_link_once(nodes: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
 
 
 def _improved(lists: DataFrame, meetings: DataFrame, degree: int) -> DataFrame:
-    """One round, from `meetings (hub, node, fresh, unit, worst)`."""
+    """One round, from `meetings (hub, node, fresh, unit, worst)` as `with_members` gives them."""
 
     def combined(proposals: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         nodes, neighbors, distances = map(np.concatenate, zip(*proposals, strict=True))
@@ -178,11 +191,11 @@ def _improved(lists: DataFrame, meetings: DataFrame, degree: int) -> DataFrame:
         return folded_groups(batches, lambda rows: _best_lists(*_edges(rows), degree))
 
     known = lists.withColumn("fresh", F.expr("array_repeat(false, size(neighbors))"))
-    return _by_key(_by_key(meetings, "hub", proposed).union(known), "node", merged)
+    return _by_node(meetings.mapInArrow(proposed, _LISTS).union(known), merged, _LISTS)
 
 
-def _by_key(rows: DataFrame, key: str, function: Callable, schema: str = _LISTS) -> DataFrame:
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(function, schema)
+def _by_node(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(function, schema)
 
 
 def _edges(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:

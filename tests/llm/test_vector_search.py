@@ -10,7 +10,7 @@ import pytest
 from findaid.llm import exact_search, graph_walk, jobs
 from findaid.llm.batches import folded_groups
 from findaid.llm.neighbor_graph import NeighborGraph
-from findaid.llm.nn_descent import first_meetings, next_meetings, surroundings
+from findaid.llm.nn_descent import first_meetings, next_meetings, surroundings, with_members
 from findaid.llm.vectors import finite_vectors
 from tests.llm.corpus import arrow_table, frame, with_clashing, write_corpus
 from tests.support import assert_matches_sql, rows
@@ -103,6 +103,18 @@ def test_only_nodes_with_a_fresh_link_hold_a_meeting(spark):
     assert rows(meetings) == [(1, 1, False), (1, 2, False), (1, 3, True), (3, 1, True), (3, 3, False), (3, 4, False)]
 
 
+def test_meetings_fill_all_their_tasks_and_broadcast_vectors_are_not_shuffled(spark):
+    lists = spark.range(300).selectExpr("id AS node", "array((id + 1) % 300) AS neighbors", "array(true) AS fresh")
+    members = spark.range(300).selectExpr("id AS node", "binary(string(id)) AS unit").hint("broadcast")
+    seated = with_members(next_meetings(lists, 2, 1, tasks=5), members, tasks=5)
+    sizes = seated.mapInArrow(lambda batches: iter([pa.record_batch({"n": [sum(map(len, batches))]})]), "n BIGINT")
+    found = [row.n for row in sizes.collect()]
+    assert len(found) == 5 and min(found) > 0 and sum(found) == 3 * 300
+    final_plan = sizes._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange hashpartitioning(hub") == 1
+    assert final_plan.index("BroadcastHashJoin") < final_plan.index("Exchange hashpartitioning(hub")
+
+
 def test_a_neighbor_of_all_gets_the_same_few_reverse_links_however_the_lists_are_split(spark):
     lists = [(node, [0, node % 600 + 1], [node % 2 == 0, False]) for node in range(1, 601)] + [(601, [], [])]
     table = frame(spark, lists, "node BIGINT, neighbors ARRAY<BIGINT>, fresh ARRAY<BOOLEAN>")
