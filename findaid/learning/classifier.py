@@ -1,9 +1,9 @@
 """Telling real assistive technology from listings that only present themselves as such."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from findaid.search.analyzer import Analyzer
 
 # Clues are hashed into this many buckets for each clue of the examples, so that few share a weight.
 BUCKETS_PER_CLUE = 8
+# Each step of the optimizer broadcasts a weight per bucket, and the driver keeps some twenty such vectors.
+MAX_BUCKETS = 2**20
 # The optimizer runs until its steps gain less than this.
 TOLERANCE = 1e-6
 # How far a clue's weight is expected to stray from zero before any verdict is seen.
@@ -34,21 +36,33 @@ def with_clues(listings: DataFrame) -> DataFrame:
     return listings.withColumn("clues", F.concat(terms, tags))
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to `clues` and `label`, with a Gaussian prior on the weights."""
+def train(examples: DataFrame, max_buckets: int = MAX_BUCKETS) -> PipelineModel:
+    """Fit a logistic regression to `clues` and `label`, with a Gaussian prior on the weights.
+
+    The model has at most `max_buckets` weights. No clue is left out of a vocabulary that crowds them. Each is then
+    hashed twice (Weinberger et al., 2009), so two clues that share one weight can still be told apart by the other.
+    """
     # One clueless example of each class keeps the fit defined when the verdicts are few or all alike.
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("array() AS clues", "double(id) AS target")
     rows = examples.selectExpr("clues", "double(label) AS target").unionByName(prior)
     penalty = 1 / (PRIOR_VARIANCE * rows.count())
     vocabulary = rows.selectExpr("explode_outer(clues)").distinct().count()
     stages = [
-        HashingTF(inputCol="clues", outputCol="present", numFeatures=BUCKETS_PER_CLUE * vocabulary, binary=True),
+        *_hashing(BUCKETS_PER_CLUE * vocabulary, max_buckets),
         Normalizer(inputCol="present", outputCol="features"),
         LogisticRegression(labelCol="target", regParam=penalty, standardization=False, tol=TOLERANCE, maxIter=2**30),
     ]
     return Pipeline(stages=stages).fit(rows)
 
 
+def _hashing(buckets: int, max_buckets: int) -> list[Transformer]:
+    if buckets <= max_buckets:
+        return [HashingTF(inputCol="clues", outputCol="present", numFeatures=buckets, binary=True)]
+    twice = "SELECT *, concat(clues, transform(clues, clue -> concat('~', clue))) AS clues_twice FROM __THIS__"
+    hashed = HashingTF(inputCol="clues_twice", outputCol="present", numFeatures=max_buckets, binary=True)
+    return [SQLTransformer(statement=twice), hashed]
+
+
 def score(model: PipelineModel, listings: DataFrame) -> DataFrame:
     """Add to listings `with_clues` the `probability` of being assistive, and whether that is `predicted`."""
     scored = model.transform(listings).select(*listings.columns, vector_to_array("probability")[1].alias("probability"))

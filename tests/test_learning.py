@@ -311,6 +311,15 @@ def test_no_theme_stays_empty_while_another_holds_different_listings(spark, tmp_
     assert rows(themes.select("theme", "theme_size").distinct(), "theme_size") == [(1,)] * 11 + [(3,)]
 
 
+def test_a_vocabulary_beyond_the_bound_shares_weights_and_is_still_learned(spark, tmp_path):
+    clues = "array(concat('telling', id % 6), concat('rare', id), concat('rarer', id)) AS clues"
+    examples = spark.range(3_000, numPartitions=2).selectExpr("id", "id % 2 = 0 AS label", clues)
+    classifier.train(examples.where("id < 2400"), max_buckets=512).save(f"{tmp_path}/model")
+    model = PipelineModel.load(f"{tmp_path}/model")
+    assert model.stages[-1].numFeatures == 512
+    assert classifier.quality(classifier.score(model, examples.where("id >= 2400")))["accuracy"] >= 0.95
+
+
 def test_the_classifier_is_trained_until_it_converges(spark, made_up):
     labeled = classifier.with_verdicts(*(read_table(spark, made_up, name) for name in ("listings", "listing_labels")))
     model = classifier.train(checkpoint(classifier.with_clues(labeled.where("subset = 'train'"))))
