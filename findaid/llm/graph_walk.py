@@ -1,208 +1,113 @@
-"""Greedy search in a neighbor graph `(node, unit, links)`, for queries `(query_id, aim, starts)`.
+"""Greedy search in a neighbor graph `(node, unit, links)`, for queries `(query_id, aim, node)`.
 
 A query keeps a beam of the nearest nodes that it has measured. Each step follows the links of the nearest few whose
 links it hasn't followed yet, and the walk ends when there are none. No node is measured twice.
 
-A small graph is sent to the queries. A large one is stored in shards, which are never shuffled again: each step sends a
-query to the shards that hold its next nodes, and only the nodes that enter its beam come back. Both take the same
-steps.
+A small graph is sent to the queries. A large one consists of shards of bounded size that no link leaves, and every
+query walks each of them. Either way a walk begins and ends in one task, which holds one beam at a time and passes on
+only its nearest few nodes.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from findaid.llm.batches import as_lists, distinct, flat_lists, offsets_of, ranges, run_starts, whole_groups
-from findaid.llm.vectors import as_matrix, cosine_distances
-from findaid.operators.relational import broadcast_if_small
-from findaid.sources.workspace import Iterations, bucketed_checkpoint
+from findaid.llm.batches import distinct, flat_lists, offsets_of, ranges
+from findaid.llm.vectors import as_matrix, cosine_distances, in_shard_copies
 
 # A step follows the links of this share of a full beam.
 FOLLOWED_SHARE = 1 / 6
-# About the size of a shard, and the most queries that one task answers from it in a step.
-SHARD_BYTES = 16 * 2**20
-SHARD_QUERIES = 100_000
+# About the most queries that walk one copy of a shard.
+SHARD_QUERIES = 2_000
 
-_WALKS_PER_BATCH = 256
-_BEAMS = "query_id BIGINT, nodes ARRAY<BIGINT>, distances ARRAY<FLOAT>, degrees ARRAY<BIGINT>, links ARRAY<BIGINT>"
-_WALKS = f"{_BEAMS}, visited ARRAY<BIGINT>, upcoming ARRAY<BIGINT>, aim ARRAY<FLOAT>"
+_FOUND = pa.schema(
+    {"query_id": pa.int64(), "nodes": pa.list_(pa.int64()), "distances": pa.list_(pa.float32()), "visits": pa.int32()}
+)
 
 
-class Beam(NamedTuple):
-    """Measured nodes, with the `links` that are still to be followed: `degrees[i]` of them for node `i`."""
-
-    nodes: np.ndarray
-    distances: np.ndarray
-    degrees: np.ndarray
-    links: np.ndarray
-
-    def stepped(self, visited: np.ndarray, width: int) -> tuple["Beam", np.ndarray]:
-        """The `width` nearest nodes, and the nodes not yet `visited` that the links of the very nearest lead to."""
-        kept = np.lexsort((self.nodes, self.distances))[:width]
-        degrees, upcoming = self.degrees[kept], visited[:0]
-        links = self.links[ranges(offsets_of(self.degrees)[kept], degrees)]
-        while len(links) and not len(upcoming):
-            followed = np.flatnonzero(degrees)[: math.ceil(FOLLOWED_SHARE * width)]
-            reached, links = np.split(links, [degrees[followed].sum()])
-            upcoming, degrees[followed] = np.setdiff1d(distinct(reached), visited, assume_unique=True), 0
-        return Beam(self.nodes[kept], self.distances[kept], degrees, links), upcoming
+@dataclass(frozen=True)
+class Walk:
+    """A beam of `width` nodes, of which `wanted` are returned.
 
+    It starts at a shard's first `entry_points` nodes, and at the query's own node if that is there.
+    """
 
-_WALK_LISTS = (*Beam._fields, "visited", "upcoming", "aim")
+    entry_points: int
+    width: int
+    wanted: int
 
 
 @dataclass(frozen=True)
 class Shard:
-    """Some or all nodes of a graph in memory, in ascending order of their `ids`."""
+    """Nodes in memory, in ascending order of their `ids`. `links` lead to places in that order."""
 
     ids: np.ndarray
     units: np.ndarray
+    degrees: np.ndarray
     offsets: np.ndarray
     links: np.ndarray
 
     @classmethod
     def of(cls, nodes: pa.Table, dimensions: int) -> Self:
-        """From rows `(node, unit, links)` in any order."""
+        """From rows `(node, unit, links)` in any order, whose links all lead to one of them."""
         nodes = nodes.sort_by("node")
-        degrees, links = flat_lists(nodes["links"])
-        return cls(nodes["node"].to_numpy(), as_matrix(nodes["unit"], dimensions), offsets_of(degrees), links)
-
-    def measured(self, aim: np.ndarray, nodes: np.ndarray, width: int, worst: float = np.inf) -> Beam:
-        """Of those `nodes` that are here, the `width` nearest to `aim` that are no farther than `worst`."""
-        places = self.ids.searchsorted(nodes)
-        places = places[places < self.ids.searchsorted(nodes, "right")]
-        distances = cosine_distances(self.units[places], aim)
-        near = np.flatnonzero(distances <= worst)
-        near = near[np.lexsort((places[near], distances[near]))[:width]]
-        starts, stops = self.offsets[places[near]], self.offsets[places[near] + 1]
-        return Beam(self.ids[places[near]], distances[near], stops - starts, self.links[ranges(starts, stops - starts)])
-
-
-def walk_in_tasks(graph: Broadcast, queries: DataFrame, width: int) -> DataFrame:
-    """`(query_id, nodes, distances, visited)`: each query's final beam in a `graph` that is one `Shard`."""
-
-    def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        ids, (degrees, links) = nodes["node"].to_numpy(), flat_lists(nodes["links"])
+        return cls(ids, as_matrix(nodes["unit"], dimensions), degrees, offsets_of(degrees), ids.searchsorted(links))
+
+    def search(self, queries: pa.Table | pa.RecordBatch, walk: Walk) -> pa.Table:
+        """`(query_id, nodes, distances, visits)`: the nearest nodes that each query reaches, and how many it saw."""
+        found, aims = [], as_matrix(queries["aim"], self.units.shape[1])
+        entries = np.arange(min(walk.entry_points, len(self.ids)))
+        for query_id, aim, node in zip(queries["query_id"].to_pylist(), aims, queries["node"].to_numpy(), strict=True):
+            own = np.arange(self.ids.searchsorted(node), self.ids.searchsorted(node, "right"))
+            beam, distances, visits = self._walked(aim, distinct(np.append(entries, own)), walk.width)
+            nearest = {"nodes": self.ids[beam[: walk.wanted]], "distances": distances[: walk.wanted].copy()}
+            found.append({"query_id": query_id, **nearest, "visits": visits})
+        return pa.Table.from_pylist(found, _FOUND)
+
+    def _walked(self, aim: np.ndarray, upcoming: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, int]:
+        visited, followed = np.zeros(len(self.ids), bool), self.degrees == 0
+        beam, distances = upcoming[:0], np.empty(0, np.float32)
+        while len(upcoming):
+            visited[upcoming] = True
+            measured = cosine_distances(self.units.take(upcoming, axis=0), aim)
+            near = measured <= (distances[-1] if len(beam) == width else np.inf)
+            beam, distances = np.append(beam, upcoming[near]), np.append(distances, measured[near])
+            kept = np.lexsort((beam, distances))[:width]
+            beam, distances, upcoming = beam[kept], distances[kept], upcoming[:0]
+            while not len(upcoming) and len(nearest := beam[~followed[beam]][: math.ceil(FOLLOWED_SHARE * width)]):
+                followed[nearest] = True
+                reached = self.links[ranges(self.offsets[nearest], self.degrees[nearest])]
+                upcoming = distinct(reached[~visited[reached]])
+        return beam, distances, np.count_nonzero(visited)
+
+
+def walk_in_tasks(graph: Broadcast, queries: DataFrame, walk: Walk) -> DataFrame:
+    """`Shard.search` for all queries, in a `graph` that is one `Shard`."""
+
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            shard, query_ids = graph.value, batch["query_id"].to_numpy()
-            aims = as_matrix(batch["aim"], shard.units.shape[1])
-            for query_id, aim, visited in zip(query_ids, aims, _arrays(batch["starts"]), strict=True):
-                beam, upcoming = shard.measured(aim, visited, width).stepped(visited, width)
-                while len(upcoming):
-                    worst = beam.distances[-1] if len(beam.nodes) == width else np.inf
-                    joined = Beam(*map(np.append, beam, shard.measured(aim, upcoming, width, worst)))
-                    visited = np.append(visited, upcoming)
-                    beam, upcoming = joined.stepped(visited, width)
-                yield query_id, *beam, visited, upcoming, aim
+            yield from graph.value.search(batch, walk).to_batches()
 
     spread = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism)
-    walks = spread.mapInArrow(lambda batches: _batches(walked(batches)), _WALKS)
-    return walks.select("query_id", "nodes", "distances", "visited")
+    return spread.mapInArrow(searched, from_arrow_schema(_FOUND))
 
 
-@dataclass(frozen=True)
-class ShardedGraph:
-    """`nodes (shard, node, unit, links)`, stored by `shard`: the remainder of `node` by `count`."""
+def walk_in_shards(nodes: DataFrame, shards: int, dimensions: int, queries: DataFrame, walk: Walk) -> DataFrame:
+    """`Shard.search` for all queries in each of the `shards`, which are copied for every block of queries."""
 
-    nodes: DataFrame
-    count: int
-    dimensions: int
+    def searched(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return Shard.of(shard, dimensions).search(block, walk) if len(block) and len(shard) else _FOUND.empty_table()
 
-    @classmethod
-    def of(cls, nodes: DataFrame, size_bytes: int, dimensions: int) -> Self:
-        """Store a graph of about `size_bytes`."""
-        count = max(math.ceil(size_bytes / SHARD_BYTES), nodes.sparkSession.sparkContext.defaultParallelism)
-        placed = nodes.selectExpr(f"pmod(node, {count}) AS shard", "node", "unit", "links")
-        return cls(bucketed_checkpoint(placed, "shard", count), count, dimensions)
-
-    def walk(self, queries: DataFrame, width: int) -> DataFrame:
-        """What `walk_in_tasks` gives, in one job per step."""
-
-        def stepped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for batch in whole_groups(batches, "query_id"):
-                query_ids = batch["query_id"].to_numpy()
-                firsts = np.flatnonzero(run_starts(query_ids))
-                gathered = (_arrays(batch[name], firsts) for name in _WALK_LISTS)
-                for query_id, *beam, visited, measured, aim in zip(query_ids[firsts], *gathered, strict=True):
-                    visited = np.append(visited, measured)
-                    beam, upcoming = Beam(*beam).stepped(visited, width)
-                    yield query_id, *beam, visited, upcoming, aim
-
-        spark = queries.sparkSession
-        started = queries.selectExpr("query_id", "aim", "starts AS upcoming")
-        walks = spark.createDataFrame([], _WALKS).limit(0).unionByName(started, allowMissingColumns=True)
-        steps, walking = Iterations(spark), queries.count()
-        while walking:
-            going, ended = walks.where("size(upcoming) > 0"), walks.where("size(upcoming) = 0")
-            both = going.unionByName(self.answers(going, walking, width), allowMissingColumns=True)
-            both = both.repartition("query_id").sortWithinPartitions("query_id")
-            moved = both.mapInArrow(lambda batches: _batches(stepped(batches)), _WALKS)
-            walks, found = steps.advance(moved.union(ended), walking="count_if(size(upcoming) > 0)")
-            walking = found["walking"]
-        return walks.select("query_id", "nodes", "distances", "visited")
-
-    def answers(self, walks: DataFrame, walking: int, width: int) -> DataFrame:
-        """A `Beam` from each shard that holds `upcoming` nodes of one of the `walks`, of which there are `walking`.
-
-        A shard that too many of them ask, as those around the entry points are, is copied to several tasks.
-        """
-        count, dimensions = self.count, self.dimensions
-
-        def answered(asked: pa.Table, nodes: pa.Table) -> pa.Table:
-            shard, worsts = Shard.of(nodes, dimensions), asked["worst"].fill_null(np.inf).to_numpy()
-            each = zip(as_matrix(asked["aim"], dimensions), _arrays(asked["upcoming"]), worsts, strict=True)
-            beams = [shard.measured(aim, upcoming, width, worst) for aim, upcoming, worst in each]
-            nothing = shard.measured(np.zeros(dimensions, np.float32), shard.ids[:0], width)
-            lists = (_lists(column)[1:] for column in zip(nothing, *beams, strict=True))
-            return pa.table([asked["query_id"], *lists], ["query_id", *Beam._fields])
-
-        def met(asked: DataFrame, nodes: DataFrame, *keys: str) -> DataFrame:
-            return asked.groupBy(*keys).cogroup(nodes.groupBy(*keys)).applyInArrow(answered, _BEAMS)
-
-        asking = walks.selectExpr("query_id", "aim", f"get(distances, {width - 1}) AS worst", "upcoming")
-        schema = "query_id BIGINT, aim ARRAY<FLOAT>, worst FLOAT, upcoming ARRAY<BIGINT>, shard BIGINT"
-        requests = asking.mapInArrow(lambda batches: (_by_shard(some, count) for some in filter(len, batches)), schema)
-        if walking <= SHARD_QUERIES:
-            return met(requests, self.nodes, "shard").where("size(nodes) > 0")
-        loads = requests.groupBy("shard").agg(F.expr(f"ceil(count(*) / {SHARD_QUERIES}) AS copies"))
-        busy = broadcast_if_small(loads.where("copies > 1"))
-        dealt = requests.join(busy, "shard").withColumn("copy", F.expr("pmod(xxhash64(query_id), copies)"))
-        copied = self.nodes.join(busy, "shard")
-        copied = copied.selectExpr(*self.nodes.columns, "explode(sequence(0, copies - 1)) AS copy")
-        calm = met(requests.join(busy, "shard", "left_anti"), self.nodes, "shard")
-        return calm.union(met(dealt.drop("copies"), copied, "shard", "copy")).where("size(nodes) > 0")
-
-
-def _by_shard(walks: pa.RecordBatch, count: int) -> pa.RecordBatch:
-    """Each row once for every shard that holds some of its `upcoming` nodes, with just those."""
-    lengths, nodes = flat_lists(walks["upcoming"])
-    keys = np.repeat(np.arange(len(walks)) * count, lengths) + nodes % count
-    order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(run_starts(keys[order]))
-    rows, shards = np.divmod(keys[order[firsts]], count)
-    requests = walks.drop_columns("upcoming").take(rows)
-    requests = requests.append_column("upcoming", as_lists(np.diff(firsts, append=len(order)), nodes[order]))
-    return requests.append_column("shard", pa.array(shards))
-
-
-def _arrays(lists: pa.Array | pa.ChunkedArray, firsts: np.ndarray | slice = slice(-1)) -> list[np.ndarray]:
-    """The values of each list, or of each run of lists that begins at one of `firsts`."""
-    lengths, values = flat_lists(lists)
-    return np.split(values, offsets_of(lengths)[firsts])[1:]
-
-
-def _lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
-    return as_lists(np.array([len(array) for array in arrays]), np.concatenate(arrays))
-
-
-def _batches(walks: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(walks, _WALKS_PER_BATCH)):
-        query_ids, *lists = zip(*some, strict=True)
-        yield pa.record_batch([np.array(query_ids), *map(_lists, lists)], ["query_id", *_WALK_LISTS])
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    copies = math.ceil(max(queries.count() / SHARD_QUERIES, cores / shards))
+    visits = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    return in_shard_copies(visits, "query_id", nodes, shards, copies).applyInArrow(searched, from_arrow_schema(_FOUND))

@@ -1,12 +1,14 @@
 """Approximate nearest neighbors by cosine: greedy search in a graph that NN-descent builds.
 
-A graph of a measured, small size is sent to the queries, and the queries are sent to the shards of a larger one.
+A graph of a measured, small size is sent to the queries. More vectors than that are dealt at random into shards of that
+size, each with a graph of its own; every query walks all of them, and keeps the nearest that any gives.
 
 With a fixed beam, recall falls as an index grows. So the beam can be sized on a few queries against brute force. If
 no beam is enough, the search is exact.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.llm.exact_search import quantized, top_inner_products
-from findaid.llm.graph_walk import Shard, ShardedGraph, walk_in_tasks
+from findaid.llm.graph_walk import Shard, Walk, walk_in_shards, walk_in_tasks
 from findaid.llm.nn_descent import neighbor_lists, surroundings
 from findaid.llm.vectors import as_matrix, cosine_distances, one_per_id
 from findaid.llm.workers import kept_by_workers
@@ -35,9 +37,12 @@ DEGREE = 24
 TOLERANCE = 0.02
 BEAM = 384
 ENTRY_POINTS = 64
+# In most shards a query has no node of its own to start from. It gets this many entry points for each place in its
+# beam, so that a wider one also finds clusters into which no link leads.
+SHARD_ENTRY_POINTS = 8
 # From this width on, a beam is sized to reach this recall on at most this many queries.
 NARROWEST_BEAM, TARGET_RECALL, AUDITED_QUERIES = 24, 0.95, 200
-# The largest graph, with its vectors, that is sent to the queries.
+# The largest graph, with its vectors, that is sent to the queries, and the size of the shards of a larger one.
 SENT_GRAPH_BYTES = 48 * 2**20
 
 # The beam is ordered in single precision, so this many times `k` nodes are scored again exactly.
@@ -57,6 +62,7 @@ class NeighborGraph:
 
     `rows` is `(key, vec_id, vector, node)`, where `key` is a hash of the vector, and `nodes` is `(node, unit, links)`.
     Nodes are numbered from 1 to `size` in the order of their keys, which is random and keeps links small in a shuffle.
+    Links join only nodes that have the same remainder by `shards`.
     """
 
     rows: DataFrame
@@ -64,9 +70,12 @@ class NeighborGraph:
     size: int
     dimensions: int
     degree: int
+    shards: int = 1
 
     @classmethod
-    def build(cls, vectors: DataFrame, degree: int = DEGREE, tolerance: float = TOLERANCE) -> Self:
+    def build(
+        cls, vectors: DataFrame, degree: int = DEGREE, tolerance: float = TOLERANCE, shard_bytes: int = SENT_GRAPH_BYTES
+    ) -> Self:
         """Index all of finite `vectors (vec_id, vector)`.
 
         Zero vectors take no part, an id counts once, shorter vectors are filled up with zeros, and other columns are
@@ -76,16 +85,18 @@ class NeighborGraph:
         rows = lookup(rows, checkpoint(ranked(rows.select("key").distinct(), ["key"], name="node")), ["key"], "inner")
         nodes = rows.groupBy("node").agg(F.first("vector").alias("vector")).select("node", _unit().alias("vector"))
         nodes, found = checkpoint_with(nodes, size="count(*)", dimensions="coalesce(max(size(vector)), 1)")
-        links = surroundings(neighbor_lists(nodes, found["size"], found["dimensions"], degree, tolerance), degree)
+        size, dimensions = found["size"], found["dimensions"]
+        shards = max(1, math.ceil(_graph_bytes(size, dimensions, degree) / shard_bytes))
+        links = surroundings(neighbor_lists(nodes, size, dimensions, degree, tolerance, shards), degree)
         linked = nodes.join(links, "node", "left")
         linked = linked.selectExpr("node", "vector AS unit", "coalesce(links, array()) AS links")
-        return cls(rows, checkpoint(linked), found["size"], found["dimensions"], degree)
+        return cls(rows, checkpoint(linked), size, dimensions, degree, shards)
 
     def save(self, folder: str) -> None:
         """Store the index, for queries in other sessions."""
         write_table(self.rows, folder, "rows")
         write_table(self.nodes, folder, "nodes")
-        shape = {"size": self.size, "dimensions": self.dimensions, "degree": self.degree}
+        shape = {"size": self.size, "dimensions": self.dimensions, "degree": self.degree, "shards": self.shards}
         files.write_json(self.rows.sparkSession, f"{folder}/graph.json", shape)
 
     @classmethod
@@ -157,30 +168,26 @@ class NeighborGraph:
 
     def visits(self, queries: DataFrame, beam: int = BEAM) -> DataFrame:
         """`(query_id, visits)`: how many nodes the search looks up for each query, which is what a beam costs."""
-        return self._beams(self._asked(queries), beam).selectExpr("query_id", "size(visited) AS visits")
+        walks = self._walks(self._asked(queries), beam, wanted=0)
+        return walks.groupBy("query_id").agg(F.expr("int(sum(visits)) AS visits"))
 
     def _asked(self, queries: DataFrame) -> DataFrame:
-        """`(query_id, vector, aim, node, starts)`. A query whose vector is in the graph starts at its own node too.
+        """`(query_id, vector, aim, node)`. A query whose vector is in the graph has that node, and starts there too.
 
         Any other vector has a negative number of its own for a node.
         """
         placed = lookup(_with_keys(queries), self.rows.select("key", "node").distinct(), ["key"])
         node = F.expr("coalesce(node, key | shiftleft(1L, 63)) AS node")
-        asked = placed.select(F.col("vec_id").alias("query_id"), "vector", _unit().alias("aim"), node)
-        return asked.withColumn("starts", F.expr(f"array_union(sequence(1L, {ENTRY_POINTS}L), array(node))"))
+        return placed.select(F.col("vec_id").alias("query_id"), "vector", _unit().alias("aim"), node)
 
     @property
     def _bytes(self) -> int:
-        return self.size * (4 * self.dimensions + 16 * self.degree + 16)
+        return _graph_bytes(self.size, self.dimensions, self.degree)
 
     @cached_property
     def _sent(self) -> Broadcast:
         return kept_by_workers(self.nodes.sparkSession, Shard.of(self.nodes.toArrow(), self.dimensions))
 
-    @cached_property
-    def _sharded(self) -> ShardedGraph:
-        return ShardedGraph.of(self.nodes, self._bytes, self.dimensions)
-
     def _scan(self, audited: DataFrame, wanted: int) -> DataFrame:
         """For a bounded number of queries, the `wanted` nearest of each batch of nodes, by brute force."""
         asked = audited.select("query_id", "aim").toArrow()
@@ -210,12 +217,23 @@ class NeighborGraph:
 
     def _walk(self, asked: DataFrame, beam: int, wanted: int, sent_bytes: int = SENT_GRAPH_BYTES) -> DataFrame:
         """`(query_id, node, distance)`: the `wanted` nearest nodes that each query reaches."""
-        nearest = f"inline(slice(arrays_zip(nodes, distances), 1, {wanted})) AS (node, distance)"
-        return self._beams(asked, max(beam, wanted), sent_bytes).selectExpr("query_id", nearest)
-
-    def _beams(self, asked: DataFrame, width: int, sent_bytes: int = SENT_GRAPH_BYTES) -> DataFrame:
-        asked, fits = asked.select("query_id", "aim", "starts"), self._bytes <= sent_bytes
-        return walk_in_tasks(self._sent, asked, width) if fits else self._sharded.walk(asked, width)
+        walks = self._walks(asked, max(beam, wanted), wanted, sent_bytes)
+        reached = walks.selectExpr("query_id", "inline(arrays_zip(nodes, distances)) AS (node, distance)")
+        if self.shards == 1:
+            return reached
+        return top_k(reached, ["distance", "node"], wanted, per=["query_id"]).drop("rank")
+
+    def _walks(self, asked: DataFrame, width: int, wanted: int, sent_bytes: int = SENT_GRAPH_BYTES) -> DataFrame:
+        """`(query_id, nodes, distances, visits)` for each query and shard."""
+        asked = asked.select("query_id", "aim", "node")
+        walk = Walk(ENTRY_POINTS if self.shards == 1 else max(ENTRY_POINTS, SHARD_ENTRY_POINTS * width), width, wanted)
+        if self.shards == 1 and self._bytes <= sent_bytes:
+            return walk_in_tasks(self._sent, asked, walk)
+        return walk_in_shards(self.nodes, self.shards, self.dimensions, asked, walk)
+
+
+def _graph_bytes(size: int, dimensions: int, degree: int) -> int:
+    return size * (4 * dimensions + 16 * degree + 16)
 
 
 def _with_keys(vectors: DataFrame) -> DataFrame:

@@ -10,21 +10,27 @@ cheaper as the graph settles.
 The first meetings gather nodes that point the same way, which saves the rounds that a random graph spends on finding
 any near nodes at all. Only those meetings are drawn from vectors rounded to a byte per component: distances are
 those of the vectors themselves, so the members of a crowd of almost equal vectors can be told apart.
+
+Many nodes are dealt into shards, and meet only those of their own. A task then gets a shard's vectors once, instead of
+one for every seat at its meetings, and a search can walk a shard without leaving its task.
 """
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from findaid.llm.batches import as_lists, flat_lists, folded_groups, places_in_runs, run_starts, scrambled, whole_groups
-from findaid.llm.vectors import as_matrix, cosine_distances
+from findaid.llm.vectors import as_matrix, cosine_distances, in_shard_copies
 from findaid.operators.relational import broadcast_below_limit, lookup
 from findaid.sources.workspace import Iterations, checkpoint
 
@@ -36,6 +42,7 @@ PROPOSALS = 6
 # About how much of the meetings, with their members' vectors, one task takes.
 _TASK_BYTES = 128 * 2**20
 _PENDING_PROPOSALS = 2**19
+_SEATS_PER_BATCH = 4_096
 # The most random directions that a vector chooses among at once.
 _DIRECTIONS = 128
 # The most that a cell's number and count take in a broadcast.
@@ -48,11 +55,14 @@ _LISTS = "node BIGINT, neighbors ARRAY<BIGINT>, distances ARRAY<FLOAT>, fresh AR
 _SURROUNDINGS = "node BIGINT, links ARRAY<BIGINT>, fresh ARRAY<BOOLEAN>"
 
 
-def neighbor_lists(nodes: DataFrame, size: int, dimensions: int, degree: int, tolerance: float) -> DataFrame:
+def neighbor_lists(
+    nodes: DataFrame, size: int, dimensions: int, degree: int, tolerance: float, shards: int = 1
+) -> DataFrame:
     """`(node, neighbors, distances, fresh)`, nearest first, for `size` unit `nodes (node, vector)`, numbered randomly.
 
     Rounds go on until one shortens the geometric mean of the cosine distances by less than the share `tolerance`. In
-    that mean, progress inside a tight crowd counts as much as progress elsewhere.
+    that mean, progress inside a tight crowd counts as much as progress elsewhere. Neighbors have the same remainder by
+    `shards`.
     """
 
     @F.arrow_udf("BINARY")
@@ -71,14 +81,20 @@ def neighbor_lists(nodes: DataFrame, size: int, dimensions: int, degree: int, to
     tasks = max(cores, math.ceil(2 * degree * member_bytes / _TASK_BYTES))
     stored = checkpoint(nodes.select("node", coded("vector").alias("code"), packed("vector").alias("unit")))
     units = stored.drop("code")
-    meetings = first_meetings(stored.drop("unit"), size, degree).repartition(tasks, "hub")
-    meetings = meetings.withColumn("fresh", F.lit(True))
+    meetings = first_meetings(stored.drop("unit"), size, degree, shards).withColumn("fresh", F.lit(True))
+    if shards == 1:
+        meetings = meetings.repartition(tasks, "hub")
     empty = (f"array_repeat({zero}, 0) AS {name}" for zero, name in [("0L", "neighbors"), ("0F", "distances")])
     lists = units.selectExpr("node", *empty)
     rounds, distance = Iterations(nodes.sparkSession), np.inf
     for number in count(1):
-        members = units.join(measured(lists.selectExpr("node", f"get(distances, {degree - 1}) AS worst")), "node")
-        improved = _improved(lists, with_members(meetings, measured(members), tasks), degree)
+        worst = lists.selectExpr("node", f"get(distances, {degree - 1}) AS worst")
+        if shards == 1:
+            seated = with_members(meetings, measured(units.join(measured(worst), "node")), tasks)
+            proposals = seated.mapInArrow(partial(_proposed, degree=degree), _LISTS)
+        else:
+            proposals = _proposed_in_shards(meetings, units.join(worst, "node"), degree, shards, tasks)
+        improved = _improved(lists, proposals, degree)
         total = f"sum(aggregate(distances, 0D, (total, distance) -> total + ln(distance + {_RESOLUTION})))"
         fresh = "coalesce(sum(size(array_remove(fresh, false))), 0)"
         lists, found = rounds.advance(improved, sum=total, n="sum(size(distances))", fresh=fresh)
@@ -89,14 +105,15 @@ def neighbor_lists(nodes: DataFrame, size: int, dimensions: int, degree: int, to
         meetings = next_meetings(lists, degree, number, tasks)
 
 
-def first_meetings(codes: DataFrame, size: int, degree: int) -> DataFrame:
+def first_meetings(codes: DataFrame, size: int, degree: int, shards: int = 1) -> DataFrame:
     """`(hub, node)`: several meetings of about `2 * degree` members at most, for each of `size` `codes (node, code)`.
 
     Each draw cuts the sphere into cells, by the nearest of some random directions, and a crowded cell is split by hash.
-    One more meeting is random, so that a node that is alone in all its cells gets neighbors too.
+    One more meeting is random, so that a node that is alone in all its cells gets neighbors too. Each of the `shards`
+    has cells and meetings of its own.
     """
     seats, draws = 2 * degree, max(1, degree // 2)
-    groups = max(1, size // seats)
+    groups, shard = max(1, size // shards // seats), f"pmod(node, {shards})"
     levels = max(1, math.ceil(math.log(groups, _DIRECTIONS)))
     width = round(groups ** (1 / levels))
 
@@ -111,10 +128,11 @@ def first_meetings(codes: DataFrame, size: int, degree: int) -> DataFrame:
         return as_lists(np.full(len(matrix), draws), numbers.ravel())
 
     placed = checkpoint(codes.select("node", cells("code").alias("cells"))).selectExpr("node", "explode(cells) AS cell")
+    placed = placed.withColumn("cell", F.expr(f"cell * {shards} + {shard}"))
     parts = placed.groupBy("cell").agg(F.expr(f"ceil(count(*) / {seats}) AS parts")).where("parts > 1")
-    placed = lookup(placed, broadcast_below_limit(parts, _CELL_BYTES * draws * width**levels), ["cell"])
+    placed = lookup(placed, broadcast_below_limit(parts, _CELL_BYTES * shards * draws * width**levels), ["cell"])
     near = placed.selectExpr("xxhash64(cell, pmod(xxhash64(node, cell), coalesce(parts, 1))) AS hub", "node")
-    return near.union(codes.selectExpr(f"pmod(xxhash64(node), {groups}) AS hub", "node"))
+    return near.union(codes.selectExpr(f"pmod(xxhash64(node), {groups}) * {shards} + {shard} AS hub", "node"))
 
 
 def next_meetings(lists: DataFrame, degree: int, seed: int, tasks: int = 1) -> DataFrame:
@@ -170,28 +188,51 @@ def _each_link_once(nodes: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
     return _lists_by_node(kept, nodes, links=others, fresh=links & _FRESH > 0)
 
 
-def _improved(lists: DataFrame, meetings: DataFrame, degree: int) -> DataFrame:
-    """One round, from `meetings (hub, node, fresh, unit, worst)` as `with_members` gives them."""
+def _proposed(seats: Iterable[pa.RecordBatch], degree: int) -> Iterator[pa.RecordBatch]:
+    """Lists of proposals from `seats (hub, node, fresh, unit, worst)` that are sorted by hub."""
 
     def combined(proposals: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         nodes, neighbors, distances = map(np.concatenate, zip(*proposals, strict=True))
         return _best_lists(nodes, neighbors, distances, np.ones(len(nodes), bool), degree)
 
-    def proposed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in whole_groups(batches, "hub"):
-            pending.append(_local_join(batch))
-            if sum(len(part[0]) for part in pending) >= _PENDING_PROPOSALS:
-                yield combined(pending)
-                pending = []
-        if pending:
+    pending = []
+    for batch in whole_groups(seats, "hub"):
+        pending.append(_local_join(batch))
+        if sum(len(part[0]) for part in pending) >= _PENDING_PROPOSALS:
             yield combined(pending)
+            pending = []
+    if pending:
+        yield combined(pending)
+
+
+def _proposed_in_shards(meetings: DataFrame, members: DataFrame, degree: int, shards: int, tasks: int) -> DataFrame:
+    """`_proposed` in about so many `tasks`, each of which seats some meetings from a copy of their shard's members."""
+    schema = to_arrow_schema(StructType.fromDDL(_LISTS))
+
+    def held(seats: pa.Table, shard: pa.Table) -> pa.Table:
+        seats, known = seats.sort_by("hub"), {name: shard[name].combine_chunks() for name in ("unit", "worst")}
+        seats = seats.append_column("place", pc.index_in(seats["node"], shard["node"].combine_chunks()))
+
+        def seated(batch: pa.RecordBatch) -> pa.RecordBatch:
+            for name, values in known.items():
+                batch = batch.append_column(name, values.take(batch["place"]))
+            return batch
+
+        proposals = _proposed(map(seated, seats.to_batches(_SEATS_PER_BATCH)), degree)
+        return pa.Table.from_batches((batch.cast(schema) for batch in proposals), schema)
+
+    placed = meetings.withColumn("shard", F.pmod("node", F.lit(shards)))
+    return in_shard_copies(placed, "hub", members, shards, math.ceil(tasks / shards)).applyInArrow(held, _LISTS)
+
+
+def _improved(lists: DataFrame, proposals: DataFrame, degree: int) -> DataFrame:
+    """The best of each node's neighbors and of its lists of `proposals`."""
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return folded_groups(batches, lambda rows: _best_lists(*_edges(rows), degree))
 
     known = lists.withColumn("fresh", F.expr("array_repeat(false, size(neighbors))"))
-    return _by_node(meetings.mapInArrow(proposed, _LISTS).union(known), merged, _LISTS)
+    return _by_node(proposals.union(known), merged, _LISTS)
 
 
 def _by_node(rows: DataFrame, function: Callable, schema: str) -> DataFrame:

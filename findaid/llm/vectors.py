@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from findaid.llm.batches import flat_lists
@@ -19,6 +19,18 @@ def one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
+def in_shard_copies(work: DataFrame, key: str, nodes: DataFrame, shards: int, copies: int) -> PandasCogroupedOps:
+    """Deal each shard's `work (shard, ...)` by `key` to `copies` tasks, each of which gets all that shard's `nodes`.
+
+    A node's shard is the remainder of `node` by `shards`.
+    """
+    dealt = work.withColumn("task", F.expr(f"int(shard * {copies} + pmod(xxhash64({key}), {copies}))")).drop("shard")
+    first = f"int(pmod(node, {shards})) * {copies}"
+    copied = nodes.withColumn("task", F.explode(F.expr(f"sequence({first}, {first} + {copies - 1})")))
+    left, right = (side.repartitionById(shards * copies, "task").groupBy("task") for side in (dealt, copied))
+    return left.cogroup(right)
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """Lists as the rows of a matrix. Shorter ones are filled up with zeros, and longer ones cut."""
     lengths, values = flat_lists(lists)

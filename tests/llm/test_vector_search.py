@@ -182,6 +182,29 @@ def test_shards_that_many_queries_ask_are_copied_and_give_the_same_answers(cloud
     assert rows(graph.search(queries, 1, beam=6, sent_bytes=0)) == rows(graph.search(queries, 1, beam=6))
 
 
+def test_a_large_graph_is_built_and_walked_in_shards_that_no_link_leaves(spark, cloud, tmp_path):
+    units, vectors, whole = cloud
+    NeighborGraph.build(vectors, shard_bytes=600_000).save(str(tmp_path))
+    graph, queries = NeighborGraph.load(spark, str(tmp_path)), vectors.where("vec_id % 20 = 0")
+    assert graph.shards == 3
+    assert graph.nodes.where("size(links) > 0 AND forall(links, link -> link % 3 = node % 3)").count() == whole.size
+
+    found = rows(graph.search(queries, 5, beam=24))
+    assert [row[:2] for row in found] == [(query, rank) for query in range(0, 4_000, 20) for rank in range(1, 6)]
+    assert [row[3] for row in found] == pytest.approx([units[row[0]] @ units[row[2]] for row in found], abs=1e-12)
+    fifth = {query: np.sort(units @ units[query])[-6] for query in range(0, 4_000, 20)}
+    assert np.mean([score >= fifth[query] - 1e-12 for query, _, _, score in found]) >= 0.95
+
+
+def test_what_a_walk_passes_on_does_not_grow_with_its_beam():
+    ring = [(node, [math.cos(node / 200), math.sin(node / 200)], [node % 500 + 1]) for node in range(1, 501)]
+    shard = graph_walk.Shard.of(arrow_table(ring, "node BIGINT, unit ARRAY<FLOAT>, links ARRAY<BIGINT>"), 2)
+    query = arrow_table([(7, [-1.0, 0.0], -1)], "query_id BIGINT, aim ARRAY<FLOAT>, node BIGINT")
+    narrow, wide = (shard.search(query, graph_walk.Walk(1, width, wanted=3)) for width in (3, 300))
+    assert narrow["nodes"].to_pylist() == wide["nodes"].to_pylist() == [[500, 499, 498]]
+    assert wide.nbytes == narrow.nbytes < 100
+
+
 def test_a_search_looks_up_a_small_share_of_the_nodes(cloud):
     _, vectors, graph = cloud
     visits = graph.visits(vectors.where("vec_id % 20 = 0"), beam=24)
