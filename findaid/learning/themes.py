@@ -3,21 +3,25 @@
 The centroids are a table with a row per term, so the vocabulary may be of any size. A listing is compared with its own
 theme as that would be without it; otherwise its rare words would tie it to whichever theme it starts in.
 
-The vectors are stored once, in buckets by id. An iteration stores only `(id, theme, fit)` and the centroids.
+The vectors are stored once, in blocks of bounded size. An iteration shuffles to each block the themes of its vectors
+and the centroids' rows for its terms, so neither the vectors move nor the centroids pass through the driver.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from findaid.operators.ordering import top_k
-from findaid.operators.relational import broadcast_below_limit, first_per_key, lookup, with_columns_once
-from findaid.sources.workspace import Iterations, bucketed_checkpoint, checkpoint_with
+from findaid.operators.relational import first_per_key, lookup, with_columns_once
+from findaid.sources.workspace import Iterations, bucketed_checkpoint, checkpoint, checkpoint_with
 
 # Training ends when an iteration adds less than this share to the cohesion: the summed lengths of the themes' sums.
 TOLERANCE = 2e-3
-# About the most weights in one bucket of vectors.
+# About the most weights in one block of vectors.
 BUCKET_WEIGHTS = 2_000_000
 
 
@@ -29,15 +33,16 @@ def train(weights: DataFrame, themes: int) -> tuple[DataFrame, DataFrame]:
     listings, size = checkpoint_with(_unit_vectors(weights), weights="coalesce(sum(size(entries)), 0)")
     buckets = max(math.ceil(size["weights"] / BUCKET_WEIGHTS), weights.sparkSession.sparkContext.defaultParallelism)
     vectors = first_per_key(listings, ["id"], ["url"], copies="count(*)").drop("url")
-    vectors = bucketed_checkpoint(vectors, "id", buckets)
-    state = vectors.selectExpr("id", f"int(pmod(id, {themes})) AS theme", "0D AS fit")
+    vectors = bucketed_checkpoint(vectors.withColumn("block", F.expr(f"pmod(hash(id), {buckets})")), "block", buckets)
+    vocabularies = checkpoint(vectors.selectExpr("block", "explode(entries.term) AS term").distinct())
+    state = vectors.selectExpr("id", "block", f"int(pmod(id, {themes})) AS theme", "0D AS fit")
     states, centers, cohesion = Iterations(weights.sparkSession), Iterations(weights.sparkSession), 0.0
     while True:
         state = _without_empty_themes(state, themes, states)
-        sums, lengths = _theme_sums(vectors.join(state, "id"), themes, centers)
+        sums, lengths = _theme_sums(vectors, state, themes, centers)
         if sum(lengths) <= (1 + TOLERANCE) * cohesion:
             break
-        state, cohesion = _reassigned(vectors, state, sums, lengths), sum(lengths)
+        state, cohesion = _reassigned(state, _products(vectors, vocabularies, sums, themes), lengths), sum(lengths)
     centroids = sums.selectExpr("posexplode(sums) AS (theme, total)", "term").where("total > 0")
     centroids = centroids.select("theme", "term", (F.col("total") / F.lit(lengths)[F.col("theme")]).alias("weight"))
     return lookup(listings.select("id", "url"), state.select("id", "theme"), ["id"]).drop("id"), centroids
@@ -80,20 +85,58 @@ def _without_empty_themes(state: DataFrame, themes: int, states: Iterations) ->
         state = state.withColumns({"theme": F.coalesce(moved, "theme"), "fit": F.nvl2(moved, F.lit(math.inf), "fit")})
 
 
-def _theme_sums(state: DataFrame, themes: int, centers: Iterations) -> tuple[DataFrame, list[float]]:
+def _theme_sums(
+    vectors: DataFrame, state: DataFrame, themes: int, centers: Iterations
+) -> tuple[DataFrame, list[float]]:
     """`(term, sums)` with the term's summed weight in each theme, and the length of each theme's sum."""
-    each = ", ".join(f"sum(IF(theme = {theme}, copies * weight, 0))" for theme in range(themes))
-    sums = state.selectExpr("theme", "copies", "inline(entries)").groupBy("term").agg(F.expr(f"array({each}) AS sums"))
+
+    def summed(block: pa.Table, chosen: pa.Table) -> pa.Table:
+        owners, terms, weights = _entries(block)
+        own = chosen["theme"].take(pc.index_in(block["id"], chosen["id"].combine_chunks())).to_numpy()
+        coded = terms.dictionary_encode()
+        cells = coded.indices.to_numpy().astype(np.int64) * themes + own[owners]
+        totals = np.bincount(cells, block["copies"].to_numpy()[owners] * weights, len(coded.dictionary) * themes)
+        return pa.table({"term": coded.dictionary, "sums": _as_lists(totals, themes)})
+
+    parts = _by_block(vectors, state.drop("fit")).applyInArrow(summed, "term STRING, sums ARRAY<DOUBLE>")
+    each = ", ".join(f"sum(sums[{theme}])" for theme in range(themes))
+    sums = parts.groupBy("term").agg(F.expr(f"array({each}) AS sums"))
     lengths = ", ".join(f"sqrt(coalesce(sum(sums[{theme}] * sums[{theme}]), 0))" for theme in range(themes))
-    size = f"coalesce(sum(octet_length(term) + {8 * themes + 48}), 0)"
-    sums, found = centers.advance(sums, lengths=f"array({lengths})", bytes=size)
-    return broadcast_below_limit(sums, found["bytes"]), list(found["lengths"])
+    sums, found = centers.advance(sums, lengths=f"array({lengths})")
+    return sums, list(found["lengths"])
+
+
+def _products(vectors: DataFrame, vocabularies: DataFrame, sums: DataFrame, themes: int) -> DataFrame:
+    """`(id, copies, products)` of each vector with every theme's sum. `vocabularies` are the blocks' terms."""
+
+    def multiplied(block: pa.Table, pulls: pa.Table) -> pa.Table:
+        owners, terms, weights = _entries(block)
+        places = pc.index_in(terms, pulls["term"].combine_chunks()).to_numpy()
+        by_theme = pc.list_flatten(pulls["sums"]).to_numpy().reshape(-1, themes).T.copy()
+        products = np.column_stack([np.bincount(owners, weights * pull[places], len(block)) for pull in by_theme])
+        return block.select(["id", "copies"]).append_column("products", _as_lists(products.ravel(), themes))
+
+    # Left to itself, Spark would broadcast a small side anew in every iteration.
+    wanted = vocabularies.join(sums.hint("merge"), "term")
+    return _by_block(vectors, wanted).applyInArrow(multiplied, "id BIGINT, copies BIGINT, products ARRAY<DOUBLE>")
+
+
+def _by_block(vectors: DataFrame, others: DataFrame) -> PandasCogroupedOps:
+    return vectors.groupBy("block").cogroup(others.groupBy("block"))
+
+
+def _entries(block: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The row, term and weight of every entry of some vectors."""
+    entries = block["entries"].combine_chunks()
+    terms, weights = entries.flatten().flatten()
+    return entries.value_parent_indices().to_numpy(), terms, weights.to_numpy()
+
+
+def _as_lists(values: np.ndarray, length: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length, dtype=np.int32), values)
 
 
-def _reassigned(vectors: DataFrame, state: DataFrame, sums: DataFrame, lengths: list[float]) -> DataFrame:
-    each = ", ".join(f"sum(weight * sums[{theme}])" for theme in range(len(lengths)))
-    postings = lookup(vectors.selectExpr("id", "copies", "inline(entries)"), sums, ["term"], "inner")
-    products = postings.groupBy("id").agg(F.expr(f"array({each}) AS products"), F.expr("max(copies) AS copies"))
+def _reassigned(state: DataFrame, products: DataFrame, lengths: list[float]) -> DataFrame:
     products = products.withColumn("lengths", F.lit(lengths))
     # A vector that is alone in its theme stays there.
     rest = "lengths[other] * lengths[other] - 2 * copies * product + double(copies) * copies"
@@ -101,6 +144,6 @@ def _reassigned(vectors: DataFrame, state: DataFrame, sums: DataFrame, lengths:
         WHEN other != theme THEN coalesce(try_divide(product, lengths[other]), 0)
         WHEN {rest} < 0.5 THEN 2
         ELSE greatest(product - copies, 0) / sqrt({rest}) + 1e-9 END)"""
-    compared = with_columns_once(state.join(products, "id"), cosines=F.expr(cosines))
+    compared = with_columns_once(state.join(products.hint("merge"), "id"), cosines=F.expr(cosines))
     nearest = "int(array_position(cosines, array_max(cosines))) - 1 AS theme"
-    return compared.selectExpr("id", nearest, "array_max(cosines) AS fit")
+    return compared.selectExpr("id", "block", nearest, "array_max(cosines) AS fit")
