@@ -78,6 +78,19 @@ def porter_stem(token: Column | str) -> Column:
     return stems(token)
 
 
+def porter_stems(tokens: Column | str) -> Column:
+    """The stems of a list of lower-case tokens, in order. A null list has none."""
+
+    @F.arrow_udf("array<string>")
+    def stem_lists(documents: pa.Array) -> pa.Array:
+        words = pc.list_flatten(documents).dictionary_encode()
+        stems = pa.array([stem(word) for word in words.dictionary.to_pylist()], pa.string()).take(words.indices)
+        ends = np.cumsum(pc.list_value_length(documents).fill_null(0).to_numpy())
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), stems)
+
+    return stem_lists(tokens)
+
+
 def term_counts(tokens: Column | str, stop_words: Collection[str] = (), stemming: bool = True) -> Column:
     """A token list as a list of (term, tf) structs: stop words dropped, the rest stemmed and counted."""
     stopped = frozenset(stop_words)

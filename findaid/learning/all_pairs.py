@@ -1,11 +1,13 @@
 """The true nearest neighbors of all sparse unit vectors.
 
-The vectors are dealt into blocks of bounded size, and every two blocks meet once, in a tile. The number of tiles grows
-with the square of the blocks, but no tile grows, however common a feature is.
+The vectors are dealt into blocks of bounded size, and every two blocks are multiplied once. Blocks travel in bands, and
+every two bands meet in a tile, so a vector is shuffled once per band and not once per block. The number of tiles grows
+with the square of the bands, but a tile has a bounded size, however common a feature is.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 from typing import Self
 
 import numpy as np
@@ -20,6 +22,8 @@ from findaid.operators.relational import lookup
 # About the most vectors, and the most weights, in one block.
 BLOCK_VECTORS = 2_500
 BLOCK_WEIGHTS = 500_000
+# The most blocks in a band. A task holds two bands, and the products of two blocks.
+BAND_BLOCKS = 8
 
 # A feature that this share of a tile's pairs have in common is cheaper to multiply as a dense column.
 _DENSE_SHARE = 0.002
@@ -38,29 +42,35 @@ def true_neighbors(parts: DataFrame, k: int, asking: DataFrame | None = None) ->
     marked = parts.select("*", asks) if asking is None else lookup(parts, asking.select("id", asks), ["id"])
     sizes = marked.groupBy("asks").agg(F.count_distinct("id"), F.sum(F.size("vector"))).collect()
     needed = {asked: math.ceil(max(ids / BLOCK_VECTORS, weights / BLOCK_WEIGHTS)) for asked, ids, weights in sizes}
-    askers, silent = needed.get(True, 1), needed.get(None, 0)
-    blocks = askers + silent
-
-    block = f"IF(asks, pmod(xxhash64(id), {askers}), {askers} + pmod(xxhash64(id), {max(silent, 1)})) AS block"
-    dealt = marked.selectExpr("id", "map_keys(vector) AS features", "map_values(vector) AS weights", block)
-    others = f"sequence(0, IF(block < {askers}, {blocks}, {askers}) - 1)"
-    tiles = f"transform({others}, other -> least(block, other) * {blocks} + greatest(block, other))"
-    # A tile costs far more than its bytes suggest, so the partitions are counted here and not merged by size.
-    partitions = askers * (askers + 1) // 2 + askers * silent
-    tiled = dealt.withColumn("tile", F.explode(F.expr(tiles))).repartition(partitions, "tile")
+    asking_blocks, silent_blocks = needed.get(True, 1), needed.get(None, 0)
+    # So many bands make about two tiles for each core.
+    fewest = math.ceil(2 * math.sqrt(parts.sparkSession.sparkContext.defaultParallelism))
+    askers, silent = (min(n, max(math.ceil(n / BAND_BLOCKS), fewest)) for n in (asking_blocks, silent_blocks))
+    bands = askers + silent
+
+    block = f"int(pmod(xxhash64(id), IF(asks, {asking_blocks}, {max(silent_blocks, 1)})))"
+    band = f"IF(asks, {block} % {askers}, {askers} + {block} % {max(silent, 1)})"
+    dealt = marked.selectExpr(
+        "id", "map_keys(vector) AS features", "map_values(vector) AS weights", f"{block} AS block", f"{band} AS band"
+    )
+    others = f"sequence(0, IF(band < {askers}, {bands}, {askers}) - 1)"
+    tiles = f"transform({others}, other -> least(band, other) * {bands} + greatest(band, other))"
+    # A tile costs far more than its bytes suggest, so each has a partition of its own, which isn't merged by size.
+    tiled = dealt.withColumn("tile", F.explode(F.expr(tiles))).repartitionById(askers * bands, "tile")
 
     def searched(tile: pa.Table) -> pa.Table:
-        first, second = divmod(tile["tile"][0].as_py(), blocks)
-        sides = {number: _Block.of(tile.filter(pc.equal(tile["block"], number))) for number in {first, second}}
-        left, right = sides[first], sides[second]
-        if not len(left.ids) or not len(right.ids):
-            return pa.table({"id": left.ids[:0], "neighbor": left.ids[:0], "similarity": np.empty(0)})
-        similarities = _products(left, right)
-        if left is right:
-            np.fill_diagonal(similarities, 0)
-        if left is right or second >= askers:
-            return _nearest(left, right, similarities, k)
-        return pa.concat_tables([_nearest(left, right, similarities, k), _nearest(right, left, similarities.T, k)])
+        first, second = divmod(tile["tile"][0].as_py(), bands)
+        own = _blocks_of(tile, first)
+        pairs = combinations_with_replacement(own, 2) if first == second else product(own, _blocks_of(tile, second))
+        found = [pa.table({"id": tile["id"][:0], "neighbor": tile["id"][:0], "similarity": np.empty(0)})]
+        for left, right in pairs:
+            similarities = _products(left, right)
+            if left is right:
+                np.fill_diagonal(similarities, 0)
+            found.append(_nearest(left, right, similarities, k))
+            if left is not right and second < askers:
+                found.append(_nearest(right, left, similarities.T, k))
+        return pa.concat_tables(found)
 
     kind = parts.schema["id"].dataType.simpleString()
     found = tiled.groupBy("tile").applyInArrow(searched, f"id {kind}, neighbor {kind}, similarity DOUBLE")
@@ -92,6 +102,11 @@ class _Block:
         return matrix
 
 
+def _blocks_of(tile: pa.Table, band: int) -> list[_Block]:
+    inside, blocks = tile["band"].to_numpy() == band, tile["block"].to_numpy()
+    return [_Block.of(tile.filter(inside & (blocks == block))) for block in np.unique(blocks[inside])]
+
+
 def _products(left: _Block, right: _Block) -> np.ndarray:
     """The product of every left vector with every right one, over all their features."""
     coded = pa.array(np.concatenate([left.features, right.features])).dictionary_encode()

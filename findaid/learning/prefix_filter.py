@@ -38,10 +38,9 @@ def candidates(parts: DataFrame, floors: DataFrame, most_meetings: float) -> Can
 
     A vector that would still meet others more than `most_meetings` times is crowded, and left to the caller.
     """
-    entries = parts.selectExpr("id", "explode(vector) AS (feature, weight)")
-    features = entries.groupBy("feature").agg(F.expr("count(*) - 1 AS others"), F.expr("max(weight) AS heaviest"))
+    entries = _entries(parts)
     long = checkpoint(entries.groupBy("id").count().where(f"count > {ORDERED_FEATURES}").select("id"))
-    shared = lookup(entries.join(long, "id", "left_anti"), features.where("others > 0"), ["feature"], "inner")
+    shared = lookup(entries.join(long, "id", "left_anti"), _shared_features(entries), ["feature"], "inner")
 
     plans = _split(lookup(shared, floors, ["id"])).withColumn("crowded", F.col("meetings") > most_meetings)
     plans, work = checkpoint_with(plans, meetings="coalesce(sum(IF(crowded, 0, meetings)), 0)")
@@ -49,6 +48,22 @@ def candidates(parts: DataFrame, floors: DataFrame, most_meetings: float) -> Can
     return Candidates(_within_reach(plans.where("NOT crowded"), entries), crowded, work["meetings"])
 
 
+def crowded_share(parts: DataFrame, sample: DataFrame, floors: DataFrame, most_meetings: float) -> float:
+    """The share of a `sample (id)` that would meet others more than `most_meetings` times. No pair is formed."""
+    shared = lookup(_entries(parts.join(sample, "id")), _shared_features(_entries(parts)), ["feature"], "inner")
+    plans = _split(lookup(shared, floors, ["id"]))
+    return plans.select(F.avg((F.col("meetings") > most_meetings).cast("int"))).first()[0] or 0.0
+
+
+def _entries(parts: DataFrame) -> DataFrame:
+    return parts.selectExpr("id", "explode(vector) AS (feature, weight)")
+
+
+def _shared_features(entries: DataFrame) -> DataFrame:
+    features = entries.groupBy("feature").agg(F.expr("count(*) - 1 AS others"), F.expr("max(weight) AS heaviest"))
+    return features.where("others > 0")
+
+
 def _split(shared: DataFrame) -> DataFrame:
     """Per `id`: the `probes` to join on, their `meetings`, and the `length` and the `most` of the features left out."""
     so_far = "OVER (PARTITION BY id ORDER BY others DESC, feature ROWS UNBOUNDED PRECEDING)"
