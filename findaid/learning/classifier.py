@@ -1,11 +1,18 @@
 """Telling real assistive technology from listings that only present themselves as such."""
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from base64 import b64decode, b64encode
+from typing import Self
+
+import numpy as np
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.functions.lists import tag_set
@@ -14,13 +21,51 @@ from findaid.search.analyzer import Analyzer
 
 # Clues are hashed into this many buckets for each clue of the examples, so that few share a weight.
 BUCKETS_PER_CLUE = 8
-# Each step of the optimizer broadcasts a weight per bucket, and the driver keeps some twenty such vectors.
+# Each step of the optimizer sends a number per used bucket to the driver and back, and it keeps some twenty steps.
 MAX_BUCKETS = 2**20
 # The optimizer runs until its steps gain less than this.
 TOLERANCE = 1e-6
 # How far a clue's weight is expected to stray from zero before any verdict is seen.
 PRIOR_VARIANCE = 5.0
 
+# About the mean of p * (1 - p) over the examples, which is how much each bends the loss.
+_CURVATURE = 0.15
+_BALLAST_VALUE = 1e9
+
+
+class UsedBuckets(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Narrows the sparse vectors `normalized` to `features`: just the buckets that some example has a clue in.
+
+    The weight of any other bucket would stay zero, so the fit is the same without sending those zeros in every step.
+    """
+
+    bitmap = Param(Params._dummy(), "bitmap", "a bit for each bucket, set if it is used, in base64")
+
+    @classmethod
+    def of(cls, examples: DataFrame) -> Self:
+        """The buckets that `examples` use. Without any, the first stands in, since a fit needs a feature."""
+        buckets = examples.select(F.explode(F.unwrap_udt("normalized")["indices"])).distinct().toArrow()[0]
+        used = np.bincount(buckets.to_numpy() if len(buckets) else [0]) > 0
+        stage = cls()
+        stage.set(stage.bitmap, b64encode(np.packbits(used)).decode())
+        return stage
+
+    def buckets(self) -> np.ndarray:
+        """The bucket of each feature, ascending."""
+        bits = np.unpackbits(np.frombuffer(b64decode(self.getOrDefault(self.bitmap)), np.uint8))
+        return np.flatnonzero(bits).astype(np.int32)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        used = self.buckets()
+
+        @F.udf(VectorUDT(), useArrow=False)
+        def narrowed(vector):
+            places = used.searchsorted(vector.indices)
+            known = used.take(places, mode="clip") == vector.indices
+            return SparseVector(len(used), places[known], vector.values[known])
+
+        return dataset.withColumn("features", narrowed("normalized"))
+
 
 def with_verdicts(listings: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the `label` of each listing's newest decided verdict, and its `subset`: train, test or unlabeled."""
@@ -47,12 +92,27 @@ def train(examples: DataFrame, max_buckets: int = MAX_BUCKETS) -> PipelineModel:
     rows = examples.selectExpr("clues", "double(label) AS target").unionByName(prior)
     penalty = 1 / (PRIOR_VARIANCE * rows.count())
     vocabulary = rows.selectExpr("explode_outer(clues)").distinct().count()
-    stages = [
-        *_hashing(BUCKETS_PER_CLUE * vocabulary, max_buckets),
-        Normalizer(inputCol="present", outputCol="features"),
-        LogisticRegression(labelCol="target", regParam=penalty, standardization=False, tol=TOLERANCE, maxIter=2**30),
-    ]
-    return Pipeline(stages=stages).fit(rows)
+    stages = _hashing(BUCKETS_PER_CLUE * vocabulary, max_buckets)
+    stages.append(Normalizer(inputCol="present", outputCol="normalized"))
+    used = UsedBuckets.of(PipelineModel(stages).transform(rows))
+    rows = PipelineModel([*stages, used]).transform(rows).selectExpr("features", "target", "1D AS weight")
+    regression = LogisticRegression(
+        labelCol="target", weightCol="weight", regParam=penalty, standardization=False, tol=TOLERANCE, maxIter=2**30
+    )
+    fitted = regression.fit(rows.unionByName(_ballast(rows.sparkSession, len(used.buckets()))))
+    return PipelineModel([*stages, used, fitted])
+
+
+def _ballast(spark: SparkSession, features: int) -> DataFrame:
+    """A row that leads the optimizer to the same optimum in far fewer steps.
+
+    Spark scales each feature by its deviation, which overlooks that the prior holds a rare clue's weight much more
+    tightly than its examples do. This row adds the prior's part to every variance: a diagonal preconditioner. Variance
+    grows with the square of its values and loss only in proportion, so it can be too light to move the optimum.
+    """
+    values = array_to_vector(F.array_repeat(F.lit(_BALLAST_VALUE), F.col("id").cast("int"))).alias("features")
+    weight = F.lit(1 / (PRIOR_VARIANCE * _CURVATURE * _BALLAST_VALUE**2)).alias("weight")
+    return spark.range(features, features + 1, numPartitions=1).select(values, F.lit(0.0).alias("target"), weight)
 
 
 def _hashing(buckets: int, max_buckets: int) -> list[Transformer]:

@@ -320,6 +320,24 @@ def test_a_vocabulary_beyond_the_bound_shares_weights_and_is_still_learned(spark
     assert classifier.quality(classifier.score(model, examples.where("id >= 2400")))["accuracy"] >= 0.95
 
 
+def test_the_optimum_is_reached_in_few_steps_that_send_only_used_buckets(spark, tmp_path):
+    rare = "transform(sequence(0, IF(id % 10 = 0, id, 1)), n -> concat('rare', id, '-', n))"
+    clues = f"concat(array(concat('telling', id % 6), concat('idle', id % 11)), {rare}) AS clues"
+    examples = spark.range(330, numPartitions=1).selectExpr("id", "(id % 2 = 0) != (id % 7 = 0) AS label", clues)
+    fitted = classifier.train(examples.where("id < 300"))
+    assert fitted.stages[-1].numFeatures <= examples.selectExpr("explode(clues)").distinct().count()
+    assert fitted.stages[-1].summary.totalIterations <= 40
+
+    fitted.save(f"{tmp_path}/model")
+    model = PipelineModel.load(f"{tmp_path}/model")
+    scored = rows(model.transform(examples), "id", "label", "normalized", "probability")
+    labels, scores = np.array([row[1] for row in scored]), np.array([row[3][1] for row in scored])
+    all_buckets, errors = np.array([row[2].toArray() for row in scored]), (labels - scores)[:300]
+    # At the optimum, the pull of the errors on every bucket's weight equals that of the prior.
+    margins = all_buckets @ (classifier.PRIOR_VARIANCE * errors @ all_buckets[:300]) + fitted.stages[-1].intercept
+    assert scores == pytest.approx(1 / (1 + np.exp(-margins)), abs=1e-3)
+
+
 def test_the_classifier_is_trained_until_it_converges(spark, made_up):
     labeled = classifier.with_verdicts(*(read_table(spark, made_up, name) for name in ("listings", "listing_labels")))
     model = classifier.train(checkpoint(classifier.with_clues(labeled.where("subset = 'train'"))))
