@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findaid.functions.text import porter_stem
+from findaid.functions.text import porter_stems
 from findaid.operators.relational import lookup, with_columns_once
+from findaid.operators.sizing import sized
 from findaid.search.index import TextIndex
 from findaid.sources.workspace import checkpoint, checkpoint_with
 
@@ -20,17 +21,23 @@ FEATURES_PER_ROW = 20_000
 # The heaviest features of a vector, under which candidates for its neighbors are sought.
 LEADS = 32
 
+# About what a weight takes in memory while its vector is gathered.
+_GATHERED_BYTES = 256
+
 
 @dataclass(frozen=True)
 class Vectors:
     """Vectors of length 1.
 
     `parts` is `(id, part, vector)`, with a map from feature hash to weight; a feature is in the same part of every
-    vector. `leads` is `(id, leads)`: the heaviest features that some other vector has too, heaviest first.
+    vector. `leads` is `(id, leads)`: the heaviest features that some other vector has too, heaviest first. There are
+    `count` vectors, with so many `weights` in all.
     """
 
     parts: DataFrame
     leads: DataFrame
+    count: int
+    weights: int
 
 
 def tfidf_weights(index: TextIndex) -> DataFrame:
@@ -42,11 +49,11 @@ def tfidf_weights(index: TextIndex) -> DataFrame:
 
 def unit_vectors(weights: DataFrame) -> Vectors:
     """Gather `(id, feature, weight, shared)` rows, where `shared` says that some other id has the feature too."""
-    weights = checkpoint(weights.withColumn("feature", F.xxhash64("feature")))
+    weights, size = checkpoint_with(weights.withColumn("feature", F.xxhash64("feature")), rows="count(*)")
     norms = weights.groupBy("id").agg(F.expr("sqrt(sum(weight * weight)) AS norm"), F.expr("count(*) AS features"))
-    norms, longest = checkpoint_with(norms, features="coalesce(max(features), 1)")
-    part = F.expr(f"pmod(feature, {math.ceil(longest['features'] / FEATURES_PER_ROW)}) AS part")
-    entries = lookup(weights, norms, ["id"]).groupBy("id", part)
+    norms, found = checkpoint_with(norms, longest="coalesce(max(features), 1)", vectors="count(*)")
+    part = F.expr(f"pmod(feature, {math.ceil(found['longest'] / FEATURES_PER_ROW)}) AS part")
+    entries = lookup(sized(weights, ["id"], size["rows"] * _GATHERED_BYTES), norms, ["id"]).groupBy("id", part)
     gathered = "sort_array(collect_list(struct(weight / norm AS weight, feature, shared)), false) AS entries"
     leads = f"transform(slice(filter(entries, e -> e.shared), 1, {LEADS}), e -> struct(e.weight, e.feature)) AS leads"
     vector = "map_from_arrays(entries.feature, entries.weight) AS vector"
@@ -54,7 +61,7 @@ def unit_vectors(weights: DataFrame) -> Vectors:
     heaviest = f"slice(sort_array(flatten(collect_list(leads)), false), 1, {LEADS})"
     leads = parts.where("size(leads) > 0").groupBy("id")
     leads = leads.agg(F.expr(f"transform({heaviest}, e -> struct(e.feature, e.weight)) AS leads"))
-    return Vectors(parts.drop("leads"), checkpoint(leads))
+    return Vectors(parts.drop("leads"), checkpoint(leads), found["vectors"], size["rows"])
 
 
 def listing_vectors(index: TextIndex) -> Vectors:
@@ -68,13 +75,13 @@ def word_vectors(texts: DataFrame) -> Vectors:
     A context weighs its t-score (Church et al., "Using Statistics in Lexical Analysis", 1991). Unlike mutual
     information, that doesn't let one chance meeting with a rare word outweigh steady company.
     """
-    words = texts.selectExpr("tokens", "posexplode(tokens) AS (place, word)")
-    near = words.selectExpr("word", f"explode(slice(tokens, place + 2, {CONTEXT_WINDOW})) AS other")
-    stemmed = with_columns_once(near.groupBy("word", "other").count(), a=porter_stem("word"), b=porter_stem("other"))
-    both_ways = stemmed.where("a != b").selectExpr("stack(2, a, b, b, a) AS (id, feature)", "count")
-    meetings, corpus = checkpoint_with(
-        both_ways.groupBy("id", "feature").agg(F.expr("sum(count) AS met")), total="coalesce(sum(met), 0)"
-    )
+    stemmed = with_columns_once(texts, stems=porter_stems("tokens"))
+    words = stemmed.selectExpr("stems", "posexplode(stems) AS (place, word)")
+    near = words.selectExpr("word", f"explode(slice(stems, place + 2, {CONTEXT_WINDOW})) AS other")
+    # A pair is counted once for both its directions, which halves the shuffle.
+    pairs = near.where("word != other").selectExpr("least(word, other) AS a", "greatest(word, other) AS b")
+    both_ways = pairs.groupBy("a", "b").count().selectExpr("stack(2, a, b, b, a) AS (id, feature)", "count AS met")
+    meetings, corpus = checkpoint_with(both_ways, total="coalesce(sum(met), 0)")
     totals = checkpoint(meetings.groupBy("id").agg(F.expr("double(sum(met)) AS total")))
     for side in ("id", "feature"):
         meetings = lookup(meetings, totals.toDF(side, f"{side}_total"), [side], "inner")

@@ -33,5 +33,6 @@ def test_a_vector_is_shuffled_once_per_band_of_blocks(dense, monkeypatch):
 def test_vectors_that_no_filter_helps_go_to_the_tiles_without_a_shortlist(dense, monkeypatch):
     vectors, expected = dense
     monkeypatch.setattr(neighbors, "PRUNED_ABOVE", 0)
+    monkeypatch.setattr(neighbors, "TRIED_ABOVE", 0)
     monkeypatch.setattr(neighbors, "_compared", lambda *_: pytest.fail("Vectors were shuffled to single pairs."))
     assert rows(neighbors.best_neighbors(vectors, 3), "id", "rank", "neighbor") == expected
