@@ -65,12 +65,14 @@ class Connection:
     """The way to the providers.
 
     `connect` opens one client per lane. A provider without a policy gets a lane of its own under the default one.
-    `prepare` may add a column `context` to the requests, which reaches the client but not the log.
+    `prepare` may add a column `context` to the requests, which reaches the client but not the log. A connection
+    whose requests cost nothing to repeat can do without waves, and is then prepared once for all of them.
     """
 
     connect: Callable[[], Client]
     policies: Mapping[str, Policy] = field(default_factory=dict)
     prepare: Callable[[DataFrame], DataFrame] | None = None
+    in_waves: bool = True
 
     def policy(self, provider: str) -> Policy:
         """The policy that holds for a provider."""
@@ -163,7 +165,7 @@ def fetch_into_log(requests: DataFrame, connection: Connection, log_path: str, l
         raise ValueError(f"A crawl can have at most {MAX_PROVIDERS} providers.")
     policies = {provider: connection.policy(provider) for provider in sorted(plan["providers"])}
     columns = StructType.fromDDL(SCHEMAS["responses"]).names
-    for wave in _waves(requests, plan["size"], policies):
+    for wave in _waves(requests, plan["size"], policies, connection.in_waves):
         attempts = send_requests(connection.prepare(wave) if connection.prepare else wave, connection.connect, policies)
         numbered = ranked(attempts, ["provider", "request_key", "attempt"]).withColumn("seq", F.col("rank") + last_seq)
         numbered, written = observed(numbered.select(columns), last_seq="max(seq)")
@@ -172,9 +174,9 @@ def fetch_into_log(requests: DataFrame, connection: Connection, log_path: str, l
     return last_seq
 
 
-def _waves(requests: DataFrame, size: int, policies: Mapping[str, Policy]) -> list[DataFrame]:
+def _waves(requests: DataFrame, size: int, policies: Mapping[str, Policy], in_waves: bool) -> list[DataFrame]:
     """Each provider's requests by key, cut to what its own lanes can take. Each wave is a folder of its own."""
-    if size <= REQUESTS_PER_WAVE:
+    if size <= REQUESTS_PER_WAVE or not in_waves:
         return [requests] if size else []
     per_wave = _by_provider({name: policy.lanes * REQUESTS_PER_WAVE for name, policy in policies.items()})
     numbered = ranked(requests, ["request_key"], per=["provider"])

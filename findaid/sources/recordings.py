@@ -1,6 +1,7 @@
 """Answering requests offline from what the providers were recorded to say, to rehearse a crawl.
 
-Recordings can be as large as the log, so they are joined to the requests instead of being loaded into a client.
+Recordings can be as large as the log, so they are joined to the requests instead of being loaded into a client. They
+are read once for all requests of a round, and those that it doesn't ask for are dropped before any shuffle.
 """
 
 from collections import defaultdict
@@ -10,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findaid.operators.ordering import top_k
+from findaid.operators.relational import likely_among
 from findaid.sources.fetcher import Answer, Client, Connection, Policy, Request
 from findaid.sources.responses import REQUEST
 from findaid.sources.tables import read_table
 
 _NOT_FOUND = {"status_code": 404, "body": None}
+_ON_PATTERNS = "provider = 'patterns' AND kind = 'detail'"
+_PATTERN_IDS = "split(substring_index(request_key, '=', -1), '[+]')"
 
 
 def replay(spark: SparkSession, data_dir: str) -> Connection:
@@ -26,20 +30,24 @@ def replay(spark: SparkSession, data_dir: str) -> Connection:
     policy = Policy(lanes=spark.sparkContext.defaultParallelism, pause=0, first_backoff=0)
 
     def with_tries(requests: DataFrame) -> DataFrame:
-        answers = read_table(spark, data_dir, "recorded_answers").join(requests, REQUEST, "left_semi")
-        answers = answers.unionByName(_pattern_answers(requests, read_table(spark, data_dir, "recorded_patterns")))
+        totals = "count(*)", "collect_set(provider)", f"sum(size({_PATTERN_IDS})) FILTER (WHERE {_ON_PATTERNS})"
+        count, providers, ids = requests.selectExpr(*totals).first()
+        answers = read_table(spark, data_dir, "recorded_answers").where(F.col("provider").isin(providers))
+        answers = likely_among(answers, requests.select(*REQUEST), count)
+        if ids:
+            patterns = read_table(spark, data_dir, "recorded_patterns")
+            answers = answers.unionByName(_pattern_answers(requests, patterns, ids))
         tries = top_k(answers, ["answer_id"], policy.max_attempts, per=REQUEST).groupBy(*REQUEST)
         tries = tries.agg(F.expr("sort_array(collect_list(struct(rank, status_code, body))) AS context"))
         return requests.join(tries, REQUEST, "left")
 
-    return Connection(_replaying_client, defaultdict(lambda: policy), with_tries)
+    return Connection(_replaying_client, defaultdict(lambda: policy), with_tries, in_waves=False)
 
 
-def _pattern_answers(requests: DataFrame, patterns: DataFrame) -> DataFrame:
-    asked = requests.where("provider = 'patterns' AND kind = 'detail'").selectExpr(
-        *REQUEST, "posexplode(split(substring_index(request_key, '=', -1), '[+]')) AS (place, id)"
-    )
-    records = asked.withColumn("pattern_id", F.col("id").try_cast("bigint")).join(patterns, "pattern_id", "left")
+def _pattern_answers(requests: DataFrame, patterns: DataFrame, ids: int) -> DataFrame:
+    asked = requests.where(_ON_PATTERNS).selectExpr(*REQUEST, f"posexplode({_PATTERN_IDS}) AS (place, id)")
+    asked = asked.withColumn("pattern_id", F.col("id").try_cast("bigint"))
+    records = asked.join(likely_among(patterns, asked.select("pattern_id"), ids), "pattern_id", "left")
     entries = """sort_array(collect_list(struct(place, concat('"', id, '":', record) AS entry))).entry"""
     body = F.concat(F.lit('{"patterns":{'), F.array_join(F.expr(entries), ","), F.lit("}}"))
     answers = records.groupBy(*REQUEST).agg(body.alias("body"))
