@@ -10,6 +10,7 @@ from findaid.operators import providers
 from findaid.operators.providers import ARRIVAL
 from findaid.operators.relational import first_per_key, lookup, stack
 from findaid.sources.endpoints import PATTERN_DETAIL, PATTERN_SEARCH, REPO_SEARCH, THING_DETAIL
+from findaid.sources.responses import from_provider
 from findaid.sources.workspace import checkpoint
 
 # What a listing says about its URL.
@@ -55,8 +56,8 @@ LISTINGS = {"repos": repo_listings, "things": thing_listings, "patterns": patter
 def stack_listings(current: DataFrame) -> DataFrame:
     """The listings of all providers before de-duplication; `STACK_ORDER` gives their place in the stack."""
     stacked = stack(
-        listings(current).selectExpr("*", f"'{provider}' AS provider", f"{rank} AS provider_rank")
-        for rank, (provider, listings) in enumerate(LISTINGS.items())
+        listings(from_provider(current, name)).selectExpr("*", f"'{name}' AS provider", f"{rank} AS provider_rank")
+        for rank, (name, listings) in enumerate(LISTINGS.items())
     )
     return stacked.select(*STACK_ORDER, "url", *VALUES)
 

@@ -8,7 +8,7 @@ from findaid.operators.ordering import Order, ranked, top_k
 from findaid.operators.providers import ARRIVAL, pattern_details, pattern_hits, thing_hits
 from findaid.operators.relational import explode_range, first_per_key, lookup, stack
 from findaid.sources.endpoints import PATTERN_DETAIL, PATTERN_SEARCH, REPO_SEARCH, THING_DETAIL, THING_SEARCH
-from findaid.sources.responses import REQUEST, pages_of
+from findaid.sources.responses import REQUEST, from_provider, pages_of
 
 THINGS_PER_PAGE = 30
 DEFAULT_REPO_PAGES = 20
@@ -127,14 +127,20 @@ def missing_thing_details(current: DataFrame) -> DataFrame:
     return requests.where("details = 0").drop("details")
 
 
-def pending_requests(facets: DataFrame, current: DataFrame, per_page: int = THINGS_PER_PAGE) -> DataFrame:
+def pending_requests(
+    facets: DataFrame, current: DataFrame, per_page: int = THINGS_PER_PAGE, undetailed: DataFrame | None = None
+) -> DataFrame:
     """Every request of all providers that has no usable answer yet, with all that a fetcher needs but credentials.
 
     A request that is named several times has the earliest of its stages and the least of its saved searches.
+    A caller who has the `undetailed_patterns` of `current` at hand can give them, so that they aren't sought again.
     """
+    repos, patterns, things = (from_provider(current, provider) for provider in ("repos", "patterns", "things"))
+    if undetailed is None:
+        undetailed = undetailed_patterns(patterns)
     first = first_pages(facets.withColumn("params", without_credentials("params")))
     following = following_requests(
-        current, next_cursors(facets, current), thing_pages(facets, current, per_page), undetailed_patterns(current)
+        current, next_cursors(facets, repos), thing_pages(facets, things, per_page), undetailed
     )
     landed = current.selectExpr(*REQUEST, "'landed' AS stage")
     return each_request_once(stack([landed, first.selectExpr("*", "'first_page' AS stage"), following]))
@@ -146,9 +152,9 @@ def following_requests(
     """Every mention of a later page or a detail. The `undetailed` patterns, if given, are batched by ascending id."""
     mentions = [
         _staged(cursors, "repos", "next_page", "facet", "base_url AS url", "next_cursor AS after_cursor"),
-        _staged(later_pattern_pages(current), "patterns", "next_page", "facet"),
+        _staged(later_pattern_pages(from_provider(current, "patterns")), "patterns", "next_page", "facet"),
         _staged(pages_of_things, "things", "next_page", "facet"),
-        _staged(missing_thing_details(current), "things", "detail"),
+        _staged(missing_thing_details(from_provider(current, "things")), "things", "detail"),
     ]
     if undetailed is not None:
         batches = detail_requests(with_batch(undetailed, ["pattern_id"], PATTERNS_PER_REQUEST))

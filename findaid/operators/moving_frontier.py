@@ -6,7 +6,7 @@ therefore follow from one of its own answers. Of the earlier ones, just some key
 | `entry` | `key` | Keeps the crawl from |
 | --- | --- | --- |
 | `request` | a request that has landed or was sent, or the address of a thing's detail | sending it again |
-| `repo_page` | the facet of a repository page, with its `after_cursor` | looping, or passing the page limit |
+| `repo_page` | the facet of a repository page, with its two cursors | looping, or passing the page limit |
 | `pattern_id` | a pattern that has a detail | asking for it again |
 """
 
@@ -18,63 +18,76 @@ from findaid.operators import frontier
 from findaid.operators.providers import pattern_details, pattern_hits
 from findaid.operators.relational import ROW_BYTES, broadcast_below_limit, stack
 from findaid.sources.endpoints import REPO_SEARCH, THING_DETAIL
-from findaid.sources.responses import REQUEST, pages_of
-from findaid.sources.workspace import GrowingTable, Iterations, checkpoint_with
+from findaid.sources.responses import REQUEST, from_provider, pages_of
+from findaid.sources.workspace import GrowingTable, Iterations, checkpoint_with, observed
 
 
 class MovingFrontier:
-    """`requests` are those to send next. At first they are the `pending_requests` of the `current` responses."""
+    """`requests` are those to send next. At first they are the `pending_requests` of the `current` responses.
+
+    `undetailed` are the `undetailed_patterns` of all answers so far. Both are stored, and last until the next round.
+    """
 
     def __init__(self, facets: DataFrame, current: DataFrame, per_page: int = frontier.THINGS_PER_PAGE):
         self._facets, self._per_page = facets, per_page
         self._plans, self._backlogs = Iterations(facets.sparkSession), Iterations(facets.sparkSession)
-        self.requests, _ = self._plans.advance(frontier.pending_requests(facets, current, per_page))
-        self._undetailed, _ = self._backlogs.advance(frontier.undetailed_patterns(current))
-        self._ledger = GrowingTable(_entries(current, current), "entry")
+        self.undetailed, _ = self._backlogs.advance(frontier.undetailed_patterns(from_provider(current, "patterns")))
+        self.requests, _ = self._plans.advance(frontier.pending_requests(facets, current, per_page, self.undetailed))
+        self._ledger = GrowingTable(_entries(current, current), "entry", "provider")
 
     def advance(self, answers: DataFrame) -> None:
         """Go on after all `requests` were sent. `answers` are the usable ones, decoded, and are read several times.
 
         The new `requests` are the `pending_requests` of all answers so far, less those that any round has sent.
         """
-        news = answers.selectExpr("provider = 'patterns' AS on_patterns", "IF(provider = 'repos', facet, NULL)")
-        on_patterns, facet_bytes = news.selectExpr("any(on_patterns)", ROW_BYTES).first()
-
-        pages = pages_of(answers, REPO_SEARCH).select("facet", "after_cursor", "next_cursor")
-        earlier = self._listed("repo_page", pages.selectExpr("facet AS key"), facet_bytes)
-        cursors = frontier.unfollowed_cursors(self._facets, stack([pages, earlier.withColumnRenamed("key", "facet")]))
-        pages_of_things = frontier.thing_pages(self._facets, answers, self._per_page, answered_only=True)
-
-        self._ledger.append(_entries(self.requests, answers))
+        entries, news = observed(
+            _entries(self.requests, answers),
+            on_patterns="any(provider = 'patterns')",
+            facet_bytes="coalesce(sum(IF(entry = 'repo_page', octet_length(to_json(struct(key))), 0)), 0)",
+        )
+        self._ledger.append(entries)
+
+        searches = pages_of(from_provider(answers, "repos"), REPO_SEARCH).selectExpr("facet AS key")
+        pages = self._listed("repo_page", ["repos"], searches, news.get["facet_bytes"])
+        cursors = frontier.unfollowed_cursors(self._facets, pages.withColumnRenamed("key", "facet"))
+        things = from_provider(answers, "things")
+        pages_of_things = frontier.thing_pages(self._facets, things, self._per_page, answered_only=True)
         # Without news of patterns, their batches would be those that were just sent.
-        undetailed = self._still_undetailed(answers) if on_patterns else None
+        undetailed = self._still_undetailed(from_provider(answers, "patterns")) if news.get["on_patterns"] else None
 
         mentions = frontier.following_requests(answers, cursors, pages_of_things, undetailed)
-        named, size = self._plans.advance(frontier.each_request_once(mentions), bytes=ROW_BYTES)
-        done = self._listed("request", named.selectExpr("provider", "request_key AS key"), size["bytes"])
-        self.requests = named.join(done.selectExpr("provider", "key AS request_key"), REQUEST, "left_anti")
+        named = frontier.each_request_once(mentions)
+        named, found = checkpoint_with(named, bytes=ROW_BYTES, providers="collect_set(provider)")
+        keys = named.selectExpr("provider", "request_key AS key")
+        done = self._listed("request", found["providers"], keys, found["bytes"])
+        unsent = named.join(done.selectExpr("provider", "key AS request_key"), REQUEST, "left_anti")
+        self.requests, _ = self._plans.advance(unsent)
 
     def _still_undetailed(self, answers: DataFrame) -> DataFrame:
         """Patterns that a provider withholds stay in the backlog, and are batched anew with those found later."""
-        found = stack([self._undetailed, pattern_hits(answers)]).selectExpr("pattern_id", "string(pattern_id) AS key")
+        found = stack([self.undetailed, pattern_hits(answers)]).selectExpr("pattern_id", "string(pattern_id) AS key")
         found, size = checkpoint_with(found.distinct(), bytes=ROW_BYTES)
-        detailed = self._listed("pattern_id", found.select("key"), size["bytes"])
-        self._undetailed, _ = self._backlogs.advance(found.join(detailed, "key", "left_anti").select("pattern_id"))
-        return self._undetailed
+        detailed = self._listed("pattern_id", ["patterns"], found.select("key"), size["bytes"])
+        self.undetailed, _ = self._backlogs.advance(found.join(detailed, "key", "left_anti").select("pattern_id"))
+        return self.undetailed
 
-    def _listed(self, entry: str, keys: DataFrame, key_bytes: int) -> DataFrame:
-        """The ledger's entries so far of one kind for some keys. If those are few, the ledger isn't shuffled."""
-        entries = self._ledger.rows.where(F.col("entry") == entry)
+    def _listed(self, entry: str, providers: list[str], keys: DataFrame, key_bytes: int) -> DataFrame:
+        """Some providers' entries so far of one kind for some keys. If those are few, the ledger isn't shuffled."""
+        entries = self._ledger.rows.where((F.col("entry") == entry) & F.col("provider").isin(providers))
         return entries.join(broadcast_below_limit(keys, key_bytes), keys.columns, "left_semi")
 
 
 def _entries(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    addresses = pages_of(answers, THING_DETAIL).select("provider", strip_query("request_url").alias("request_key"))
-    done = requests.select(*REQUEST).unionByName(addresses)
+    """What the ledger keeps of some requests and of the answers to them."""
+    repos = pages_of(from_provider(answers, "repos"), REPO_SEARCH)
+    patterns = pattern_details(from_provider(answers, "patterns"), "provider")
+    things = pages_of(from_provider(answers, "things"), THING_DETAIL).withColumn("key", strip_query("request_url"))
     return stack(
         [
-            done.selectExpr("'request' AS entry", "provider", "request_key AS key"),
-            pages_of(answers, REPO_SEARCH).selectExpr("'repo_page' AS entry", "facet AS key", "after_cursor"),
-            pattern_details(answers).selectExpr("'pattern_id' AS entry", "string(pattern_id) AS key"),
+            requests.selectExpr("'request' AS entry", "provider", "request_key AS key"),
+            # An address that equals its request's key is listed already.
+            things.where("NOT key <=> request_key").selectExpr("'request' AS entry", "provider", "key"),
+            repos.selectExpr("'repo_page' AS entry", "provider", "facet AS key", "after_cursor", "next_cursor"),
+            patterns.selectExpr("'pattern_id' AS entry", "provider", "string(pattern_id) AS key"),
         ]
     )

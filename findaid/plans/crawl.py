@@ -159,7 +159,7 @@ def crawl_to_catalog(
     after, _ = together(
         spark,
         lambda: publish_decoded(current, set_aside.rows, folder),
-        lambda: write_table(unanswered(), folder, "unanswered"),
+        lambda: write_table(unanswered(plan.undetailed), folder, "unanswered"),
     )
     before = catalog.crawled_catalog(catalog.stack_listings(given))
     compared = catalog.merge_catalogs(before, after).where("action != 'kept'")

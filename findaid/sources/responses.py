@@ -34,7 +34,7 @@ from findaid.operators.relational import (
 )
 from findaid.sources.endpoints import Endpoint
 from findaid.sources.tables import read_table
-from findaid.sources.workspace import checkpoint, checkpoint_with
+from findaid.sources.workspace import checkpoint, checkpoint_with, observed
 
 REQUEST = ["provider", "request_key"]
 # From this many answers per request on, picking the newest before decoding is cheaper than decoding all.
@@ -81,6 +81,11 @@ def from_endpoint(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:
     return responses.where(_any_of(endpoints))
 
 
+def from_provider(responses: DataFrame, provider: str) -> DataFrame:
+    """One provider's rows. Of a table that is stored by provider, only these are read."""
+    return responses.where(F.col("provider") == provider)
+
+
 def landed_responses(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:
     """The endpoints' usable responses, decoded, with all refetches and copies. Nothing is shuffled."""
     return _usable_part(_decode(from_endpoint(responses, *endpoints), endpoints))
@@ -119,15 +124,20 @@ def landed_and_broken(responses: DataFrame, *endpoints: Endpoint) -> tuple[DataF
 
 
 def current_and_broken(responses: DataFrame, *endpoints: Endpoint) -> tuple[DataFrame, DataFrame]:
-    """`current_responses`, and their misfits together with all the endpoints' broken responses, computed now."""
+    """`current_responses`, and their misfits together with all the endpoints' broken responses, computed now.
+
+    A log that is decoded whole is stored by provider, so a step that filters on one doesn't read the others.
+    """
     rows, answers, requests = _contenders(responses, endpoints)
     if answers > requests * ANSWERS_WORTH_PICKING:
         decoded = _newest_first(rows, answers, endpoints, all_broken=True)
         return _usable_part(decoded), _flaws_in(_flawed_part(decoded), endpoints)
     keyed = _decode(rows, endpoints).selectExpr("*", "IF(usable, NULL, seq) AS broken_seq")
     decoded = last_per_key(keyed, [*REQUEST, "broken_seq"], ["seq"]).drop("broken_seq")
-    decoded, found = checkpoint_with(decoded, misfits=_WITH_MISFITS)
-    return _usable_part(decoded), _flaws_in(_flawed_part(decoded), endpoints, found["misfits"] > 0)
+    decoded, found = observed(decoded, misfits=_WITH_MISFITS)
+    # The aggregation leaves its rows in order of provider, so these folders take no further sort.
+    decoded = checkpoint(decoded, "provider").select(*decoded.columns)
+    return _usable_part(decoded), _flaws_in(_flawed_part(decoded), endpoints, found.get["misfits"] > 0)
 
 
 def flaws(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:

@@ -6,7 +6,7 @@ from findaid.operators import frontier
 from findaid.operators.moving_frontier import MovingFrontier
 from findaid.sources.responses import landed_and_broken
 from findaid.sources.tables import read_table
-from tests.support import response, rows, write_tables
+from tests.support import response, rows, scanned_rows, write_tables
 
 PLANNED = ["provider", "request_key", "kind", "stage", "url", "facet", "after_cursor"]
 
@@ -57,6 +57,7 @@ def test_every_round_names_what_a_full_plan_would_without_reading_older_answers(
         everything = rows(frontier.pending_requests(facets, decoded(log, "all")), *PLANNED)
         expected = [request for request in everything if request[:2] not in sent]
         assert rows(moving.requests, *PLANNED) == expected
+        assert rows(moving.undetailed) == rows(frontier.undetailed_patterns(decoded(log, "patterns")))
         if not expected:
             break
         known, rounds = len(log), rounds + 1
@@ -68,3 +69,24 @@ def test_every_round_names_what_a_full_plan_would_without_reading_older_answers(
         answers, over = used_up(decoded(log[known:], "new"))
         moving.advance(answers)
     assert rounds == 4 and ("things", "t/3") in sent and ("things", "t/4") not in sent
+
+
+def test_next_requests_are_stored_and_odd_addresses_neither_repeat_nor_hide_one(spark, tmp_path):
+    def decoded(name, log):
+        table = read_table(spark, write_tables(tmp_path / name, responses=log), "responses")
+        return landed_and_broken(table, *frontier.PLAN_INPUT)[0]
+
+    searches = [{"facet": "grips", "provider": "things", "base_url": "t"}]
+    facets = read_table(spark, write_tables(tmp_path, crawl_facets=searches), "crawl_facets")
+    addresses = enumerate([("t/1", "t/1"), ("other key", "t/2?v=1"), ("t/3", None), (None, "t/7")])
+    known = [response(seq, "things detail", {}, request_key=key, url=url) for seq, (key, url) in addresses]
+    moving = MovingFrontier(facets, decoded("known", known * 2))
+
+    hits = [{"id": n, "url": f"t/{n}"} for n in (1, 2, 3, 4, 4, 7)] + [{"id": 5}, {"url": "t/6"}, None]
+    moving.advance(decoded("new", [response(9, "things search", {"hits": hits}, request_key="t")]))
+    assert [request.request_key for request in moving.requests.collect()] == ["t/4"]
+    assert scanned_rows(moving.requests) == 1
+
+    for _ in range(2):
+        moving.advance(decoded("none", []))
+        assert rows(moving.requests) == []

@@ -2,11 +2,12 @@
 
 import pytest
 
-from findaid.operators import providers
+from findaid.operators import catalog, providers
 from findaid.plans import crawl, keyword_search, reports, web_search
 from findaid.plans.providers import flatten_pattern_hits, flatten_thing_hits
-from findaid.sources.responses import read_current
-from tests.support import configured, physical_plan, response, rows, shuffled_rows, write_tables
+from findaid.sources.responses import current_and_broken, read_current
+from findaid.sources.tables import read_table
+from tests.support import configured, physical_plan, response, rows, scanned_rows, shuffled_rows, write_tables
 
 
 def test_hits_and_details_share_one_filtered_scan(spark, tmp_path, odd_rows):
@@ -27,6 +28,15 @@ def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, odd_data, job)
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_the_listings_of_one_provider_read_no_pages_of_another(spark, tmp_path):
+    log = [response(n, "things detail", {"id": n, "public_url": f"t/{n}"}) for n in range(100)]
+    log.append(response(100, "repos search", {"data": {"search": {"edges": [{"node": {"url": "r/a"}}]}}}))
+    responses = read_table(spark, write_tables(tmp_path, responses=log), "responses")
+    stacked = catalog.stack_listings(current_and_broken(responses, *catalog.LISTING_INPUT)[0])
+    assert len(stacked.collect()) == len(log)
+    assert scanned_rows(stacked) == len(log)
+
+
 def test_reports_read_only_their_columns(spark, odd_data):
     assert "ReadSchema: struct<url:string>" in physical_plan(reports.host_counts(spark, odd_data))
 
