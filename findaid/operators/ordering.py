Snapshots: choose whole records once, on their ids

Symptom: snapshot_all_fields scanned the response log five times and chose its records twice.
Evidence: 759,070 of the 1,041,878 rows read came from the log. Each provider had its own pass for ids, pattern searches were decoded again to repeat the choice on the full texts, and numbering ran the stages beneath it twice.
Fix: One pass finds the ids and flaws of both providers. Records are chosen there, in one aggregation, and each provider's pass for texts keeps just those. Both readings in the numbering now share their shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 857 -> 701 s, shuffle 0.91 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.01 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 136 -> 75 MB; at 6 GB of input CPU 2813 -> 2052 s, shuffle 5.42 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 24.72 -> 11.97 GB, longest task 42 -> 31 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 802 -> 645 s, shuffle 0.90 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.01 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 136 -> 75 MB.

@@ -29,11 +29,13 @@ def with_offsets(rows: DataFrame, per: Sequence[str], number: str, size: str, na
     `number` is a serial number, unique in its group. So fixed ranges of it are slices of bounded size, and unlike
     `OrderedGroups` this needs no sample and no checkpoint. `rows` is read twice.
     """
-    sliced = rows.withColumns({"_group": F.struct(*per), "_slice": F.shiftright(number, _SLICE_BITS)})
+    # A nullable join key would add a filter to just one reading of `rows`, and the two could share no shuffle.
+    sliced = rows.withColumns({"_group": F.struct(*per), "_slice": F.struct(F.shiftright(number, _SLICE_BITS))})
     totals = sliced.groupBy("_group", "_slice").agg(F.expr(f"sum({size}) AS _total"))
     carries = totals.selectExpr("_group", "_slice", f"coalesce(sum(_total) {_EARLIER_SLICES}, 0) AS _carry")
     carried = sliced.withColumn("_place", F.col(number)).join(carries, ["_group", "_slice"])
-    return carried.select(*rows.columns, F.expr(f"_carry + coalesce(sum({size}) {_EARLIER_IN_SLICE}, 0)").alias(name))
+    offset = F.expr(f"_carry + coalesce(sum({size}) {_EARLIER_IN_SLICE}, 0)")
+    return carried.select(*rows.columns, offset.alias(name)).where(F.col(number).isNotNull())
 
 
 def top_k(rows: DataFrame, order: Order, k: int, per: Sequence[str] = ()) -> DataFrame:

@@ -23,7 +23,14 @@ from findaid.operators.relational import last_per_key, stack
 from findaid.session import together
 from findaid.sources import files, snapshots
 from findaid.sources.endpoints import PATTERN_DETAIL, PATTERN_SEARCH, REPO_SEARCH, THING_SEARCH, Endpoint
-from findaid.sources.responses import answered, from_endpoint, landed_and_broken, landed_responses, without_copies
+from findaid.sources.responses import (
+    answered,
+    from_endpoint,
+    from_provider,
+    landed_and_broken,
+    landed_responses,
+    without_copies,
+)
 from findaid.sources.store import Store, Table
 from findaid.sources.tables import SCHEMAS, read_table, table_path
 from findaid.sources.workspace import checkpoint, output_folder
@@ -82,18 +89,20 @@ def snapshot_all_fields(
     A record is kept as JSON text, so a field that is new or changes its type needs no change of schema.
     """
     run = _Run.start(spark, data_dir, target, day)
+    ids, broken = run.ids_and_flaws(_PATTERN_HITS, whole.PATTERNS, whole.THINGS)
+    patterns = _found_that_day(whole.whole_records(ids, whole.PATTERNS, _snapshot_date()), ids, "item_id")
+    things = whole.whole_records(ids, whole.THINGS, _snapshot_date())
 
-    def patterns(landed: DataFrame) -> DataFrame:
-        details = whole.whole_records(landed, whole.PATTERNS, _snapshot_date(), "provider")
-        return _found_that_day(details, landed, "item_id")
+    def publish(name: str, endpoint: Endpoint, places: DataFrame) -> DataFrame:
+        def rows_of(landed: DataFrame) -> DataFrame:
+            return whole.whole_records(without_copies(landed), endpoint, _snapshot_date(), "provider")
 
-    def things(landed: DataFrame) -> DataFrame:
-        return whole.whole_records(without_copies(landed), whole.THINGS, _snapshot_date(), "provider")
+        return run.publish(name, rows_of, endpoint, outline=_Outline(places, from_provider(broken, endpoint.provider)))
 
     stored = together(
         spark,
-        lambda: run.publish("pattern_records", patterns, _PATTERN_HITS, whole.PATTERNS),
-        lambda: run.publish("thing_records", things, whole.THINGS),
+        lambda: publish("pattern_records", whole.PATTERNS, patterns),
+        lambda: publish("thing_records", whole.THINGS, things),
     )
     fields = whole.record_fields(stack(stored))
     values = ["json_type", "text_value", "number_value", "nested_json"]
@@ -155,8 +164,11 @@ def _repo_rows(landed: DataFrame) -> DataFrame:
 def _found_that_day(details: DataFrame, landed: DataFrame, id_column: str) -> DataFrame:
     """Each day's newest detail of the patterns that a search showed on that day."""
     key = ["snapshot_date", id_column]
-    shown = providers.pattern_hits(landed, _snapshot_date()).select("snapshot_date", "pattern_id").distinct()
-    return last_per_key(details, key, ARRIVAL).join(shown.toDF(*key), key)
+    hits = providers.pattern_hits(landed, _snapshot_date()).where("snapshot_date IS NOT NULL")
+    shown = hits.selectExpr("snapshot_date", f"pattern_id AS {id_column}", "true AS shown")
+    # A hit has no place in `ARRIVAL` here, so it comes last only if its pattern has no detail.
+    newest = last_per_key(stack([details, shown]), key, ARRIVAL, shown="any(shown)")
+    return newest.where("shown AND pos IS NOT NULL").select(*key, *details.drop(*key).columns)
 
 
 def _thing_rows(landed: DataFrame) -> DataFrame:
@@ -190,6 +202,14 @@ def _backfill(landed: DataFrame, path: str) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Outline:
+    """What the first reading of the log tells of a snapshot: the `places` of its records, and what is `broken`."""
+
+    places: DataFrame
+    broken: DataFrame
+
+
 @dataclass(frozen=True)
 class _Run:
     """One run of a snapshot job: its part of the log, its target folder, and its day if it has just one."""
@@ -203,23 +223,37 @@ class _Run:
         log = read_table(spark, data_dir, "responses")
         return cls(log.where(on_utc_date("fetched_at", day)) if day else log, output_folder(spark, target), day)
 
-    def publish(self, name: str, rows_of: Callable[[DataFrame], DataFrame], *endpoints: Endpoint) -> DataFrame:
+    def ids_and_flaws(self, *endpoints: Endpoint) -> tuple[DataFrame, DataFrame]:
+        """`landed_and_broken` responses of which just the ids are kept, computed now."""
+        outlines = (endpoint.outline(*sorted(_IDENTIFYING & endpoint.fields.keys())) for endpoint in endpoints)
+        return landed_and_broken(self.responses, *outlines)
+
+    def publish(
+        self,
+        name: str,
+        rows_of: Callable[[DataFrame], DataFrame],
+        *endpoints: Endpoint,
+        outline: _Outline | None = None,
+    ) -> DataFrame:
         """Replace the run's days of a snapshot table and of its flaws, and return all days now stored.
 
         `rows_of` picks the records from the endpoints' decoded responses. A first reading of the log keeps just their
         ids and the flaws. With the ids counted, a second one takes the texts straight to the snapshot.
+
+        Snapshots that share their first reading each bring their `outline`. Only the records at its places are kept.
         """
         spark, path, aside = self.responses.sparkSession, table_path(self.folder, name), f"{self.folder}/broken/{name}"
         days = self._days() if files.exists(spark, path) or files.exists(spark, aside) else []
-        outlines = (endpoint.outline(*sorted(_IDENTIFYING & endpoint.fields.keys())) for endpoint in endpoints)
-        ids, broken = landed_and_broken(self.responses, *outlines)
+        if outline is None:
+            ids, flaws = self.ids_and_flaws(*endpoints)
+            outline = _Outline(rows_of(ids), flaws)
 
         def write_rows() -> StructType:
-            numbered = snapshots.numbered(rows_of(landed_responses(self.responses, *endpoints)), rows_of(ids))
+            numbered = snapshots.numbered(rows_of(landed_responses(self.responses, *endpoints)), outline.places)
             snapshots.write_days(numbered, path, days)
             return numbered.schema
 
-        broken = snapshots.by_day(broken.select("*", _snapshot_date()))
+        broken = snapshots.by_day(outline.broken.select("*", _snapshot_date()))
         schema, _ = together(spark, write_rows, lambda: snapshots.write_days(broken, aside, days))
         return snapshots.read_days(spark, path, schema)
 

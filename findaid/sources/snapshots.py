@@ -40,7 +40,7 @@ def by_day(rows: DataFrame) -> DataFrame:
 def numbered(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Records laid out by day, with a `row_id` that rises by day, then by response and then by position in it.
 
-    `places` are the same records, with at least `snapshot_date`, `seq` and `pos`. A record's rank is the number of
+    `places` are the records to keep, with at least `snapshot_date`, `seq` and `pos`. A record's rank is the number of
     records in the day's earlier responses, which is a prefix sum over one small row per response, plus its rank in its
     own. So `rows` are read once, and are neither sorted nor stored on the way.
 
@@ -51,7 +51,8 @@ def numbered(rows: DataFrame, places: DataFrame) -> DataFrame:
     rank = "_offset + array_position(_positions, pos)"
     within = f"IF({rank} < {ROWS_PER_DAY}, {rank}, raise_error('A snapshot has more rows than its day has ids.'))"
     row_id = F.expr(f"unix_date(snapshot_date) * {ROWS_PER_DAY} + {within} AS row_id")
-    return by_day(rows.join(offsets.hint("shuffle_hash"), "seq").select(*rows.columns, row_id))
+    kept = rows.join(offsets.hint("shuffle_hash"), "seq").where("array_contains(_positions, pos)")
+    return by_day(kept.select(*rows.columns, row_id))
 
 
 def write_filled_columns(rows: DataFrame, path: str) -> list[date]:

@@ -3,6 +3,7 @@ from datetime import date
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from findaid.operators import relational
 from findaid.plans import history, keyword_search, snapshots
@@ -114,6 +115,36 @@ def test_undeclared_and_retyped_fields_are_kept(spark, tmp_path):
     ]
 
 
+def test_whole_records_are_chosen_in_one_reading_and_written_in_one_per_provider(spark, tmp_path, monkeypatch):
+    scans, write = [], DataFrameWriter.parquet
+
+    def counting_scans(writer, *arguments, **options):
+        plan = writer._df._jdf.queryExecution().optimizedPlan().toString()
+        scans.extend(line for line in plan.splitlines() if "Relation [" in line and "status_code" in line)
+        write(writer, *arguments, **options)
+
+    # Misfits, cut-off bodies and missing values are made up for the test.
+    log = [
+        response(1, "patterns search", {"patterns": [{"id": 7}, {"id": 8}, {"id": 7}, {}, None]}),
+        response(2, "patterns detail", {"patterns": {"7": {"id": 7}, "8": {"id": 8}, "9": {"id": 9}}}),
+        response(3, "patterns detail", {"patterns": {"a": {"id": 7}, "b": None, "c": {"id": 7}, "d": {}}}),
+        response(4, "patterns detail", {"patterns": {"8": {"id": 8}}}, 24),
+        response(5, "patterns search", "{"),
+        response(6, "things search", {"hits": [{"id": 1}, "gone", {"id": 1}]}),
+        response(7, "things search", None),
+        response(None, "things search", {"hits": [{"id": 2}]}, 24),
+    ]
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting_scans)
+    fields = snapshots.snapshot_all_fields(spark, write_tables(tmp_path, responses=log * 2), str(tmp_path))
+
+    assert rows(fields, "seq", "pos", "item_id") == [(2, 1, 8), (3, 2, 7), (6, 0, 1), (6, 2, 1)]
+    for name, flaws in [("pattern_records", [(5, None)]), ("thing_records", [(6, "$.hits[1]"), (7, None)])]:
+        assert rows(spark.read.parquet(f"{tmp_path}/broken/{name}"), "seq", "path") == flaws
+        stored = spark.read.parquet(f"{tmp_path}/{name}.parquet")
+        assert [row[-1] % ROWS_PER_DAY for row in rows(stored, "seq", "pos", "row_id")] == [1, 2]
+    assert len(scans) == 3
+
+
 def test_reading_a_day_touches_no_other(spark, odd_data, tmp_path):
     snapshots.snapshot_day_read(spark, odd_data, str(tmp_path))
     day = read_day(spark, f"{tmp_path}/repo_snapshot_archive", DAYS[1], SCHEMAS["repo_snapshots"])
