@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from findaid.llm.batches import places_in_runs, text_chunks, text_runs
+from findaid.llm.batches import offsets_of, owners_of, places_in_runs, text_chunks, text_runs
 from findaid.llm.columns import unused_name
 from findaid.llm.letter_grams import WINDOW, GramCounts, gram_counts
 from findaid.llm.workers import kept_by_workers, per_text
@@ -31,6 +31,9 @@ LANGUAGE_SIZE, TEXT_SIZE = 1_000, 300
 # All profiles go to every executor, so their n-grams are bounded: by default, enough for 5,000 languages.
 MAX_GRAMS = 5_000_000
 
+# A task adds up at most this many partial counts at once.
+_HELD_COUNTS = WINDOW // 2
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -88,6 +91,27 @@ class LanguageProfiles:
 
 
 def _counts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighboring windows share most n-grams, so their counts are added up before Spark gets them row by row."""
+    held = []
+    for counts in _counts_by_window(batches):
+        if sum(map(len, held)) + len(counts) > _HELD_COUNTS:
+            yield from _added_up(held)
+            held = []
+        if len(counts) > _HELD_COUNTS // 2:
+            yield counts
+        elif len(counts):
+            held.append(counts)
+    yield from _added_up(held)
+
+
+def _added_up(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    if len(counts) < 2:
+        return counts
+    sums = pa.Table.from_batches(counts).group_by(["lang", "gram"], use_threads=False).aggregate([("uses", "sum")])
+    return pa.table({"lang": sums["lang"], "gram": sums["gram"], "uses": sums["uses_sum"]}).to_batches()
+
+
+def _counts_by_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         # Texts of one language share most n-grams, so windows that hold just one give the fewest rows.
         for chunk in text_chunks([batch.sort_by("lang")]):
@@ -114,15 +138,17 @@ def _nearest(texts: pa.Array, profiles: dict[str, pa.Array], size: int, text_siz
 
 def _text_profiles(texts: pa.Array, text_size: int) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
     """The entries of all texts' profiles: the number of the text, the n-gram and its rank from 0."""
-    found = _summed(gram_counts(texts, np.arange(len(texts))))
-    by_code_point = pc.sort_indices(found.grams).to_numpy().astype(np.int64)
+    found = _summed(gram_counts(texts, np.arange(len(texts)))).by_code_point()
     counts, grams = found.counts.max(initial=0) + 1, max(len(found.grams), 1)
     # One integer sorts by text, falling count and n-gram.
-    keys = (found.owners * counts + counts - 1 - found.counts) * grams + np.argsort(by_code_point)[found.codes]
-    ranks = places_in_runs(found.owners)
-    leading = ranks < text_size
-    codes = by_code_point[np.sort(keys)[leading] % grams]
-    return found.owners[leading], pa.DictionaryArray.from_arrays(codes, found.grams), ranks[leading]
+    keys = np.sort((found.owners * counts + counts - 1 - found.counts) * grams + found.codes)
+    entries, spelt = np.bincount(found.owners, minlength=len(texts)), found.grams
+    del found
+    owners = owners_of(entries.clip(max=max(text_size, 0)))
+    ranks = places_in_runs(owners)
+    codes = keys[offsets_of(entries)[owners] + ranks] % grams
+    # Only the n-grams that made it into a profile are left to look up in each language.
+    return owners, spelt.take(codes).dictionary_encode(), ranks
 
 
 def _summed(parts: Iterator[GramCounts]) -> GramCounts:

@@ -7,25 +7,25 @@ all its parts of one to `LONGEST` characters, except `_` alone. So "To!" has t,
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from findaid.llm.batches import byte_strings, offsets_of
+from findaid.llm.batches import byte_strings, offsets_of, run_starts
 
 LONGEST = 5
 # Texts are read this many characters at a time, however long a text or a word is.
 WINDOW = 2**19
 
 _EDGE = ord("_")
-_POINT_BITS = 21
 
 
 @dataclass(frozen=True)
 class GramCounts:
-    """Entry `i` says that `owners[i]` has the n-gram `grams[codes[i]]`, `counts[i]` times. Owners ascend."""
+    """Entry `i` says that `owners[i]` has the n-gram `grams[codes[i]]`, `counts[i]` times."""
 
     owners: np.ndarray
     codes: np.ndarray
@@ -39,6 +39,13 @@ class GramCounts:
         counts = np.bincount(entries, np.concatenate([self.counts, other.counts])).astype(np.int64)
         return type(self)(keys >> 32, keys.astype(np.int32), counts, coded.dictionary)
 
+    def by_code_point(self) -> Self:
+        """The same counts with ascending `grams`, as those of a single window are already."""
+        if not pc.any(pc.greater(self.grams[:-1], self.grams[1:])).as_py():
+            return self
+        order = pc.sort_indices(self.grams).to_numpy()
+        return type(self)(self.owners, np.argsort(order)[self.codes], self.counts, self.grams.take(order))
+
 
 def gram_counts(texts: pa.Array, owners: np.ndarray) -> Iterator[GramCounts]:
     """Partial counts, a window at a time, that add up to those of each owner's whole texts. A null text is empty."""
@@ -60,36 +67,79 @@ def folded(text: str) -> np.ndarray:
 
 
 def _window_counts(points: np.ndarray, owner_at: np.ndarray) -> GramCounts:
-    """Count the n-grams that start where `owner_at` has an owner."""
-    numbered = list(_numbered_grams(points, len(owner_at)))
-    grams = pa.concat_arrays([spelt for _, _, spelt in numbered])
+    """Count the n-grams that start where `owner_at` has an owner.
+
+    Only the longest n-gram of each start is counted in the text; the others are its prefixes. In sorted order, those
+    with the same prefix stand together, so the counts of each size are sums over runs of the next longer one.
+    """
+    longest, prefixes, grams = _numbered_grams(points, len(owner_at))
+    sizes = pc.if_else(pc.equal(grams, chr(_EDGE)), 0, pc.utf8_length(grams)).to_numpy()
     bits = len(grams).bit_length()
     # The narrower the keys, the faster they sort.
-    owner_keys = (owner_at << bits).astype(np.min_scalar_type(-(owner_at.max(initial=0) + 1 << bits)))
-    firsts = offsets_of([len(spelt) for _, _, spelt in numbered]).tolist()
-    keys = [owner_keys[starts] + codes + first for (starts, codes, _), first in zip(numbered, firsts, strict=False)]
-    entries, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return GramCounts((entries >> bits).astype(np.int64), entries & (1 << bits) - 1, counts, grams)
-
-
-def _numbered_grams(points: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
-    """For each size: where n-grams start within `length`, their numbers, and what each number spells.
-
-    An n-gram is numbered as a shorter one and one more character, so only different n-grams are ever spelt out.
+    keys = (owner_at.astype(np.min_scalar_type(-(owner_at.max(initial=0) + 1 << bits))) << bits) + longest
+    keys.sort()
+    offsets = np.flatnonzero(run_starts(keys)).astype(np.int32)
+    keys, found = keys.take(offsets), []
+    owners, longest = (keys >> bits).astype(np.int32), (keys & (1 << bits) - 1).astype(np.int32)
+    for size in range(LONGEST, 0, -1):
+        codes = prefixes[size - 1].take(longest)
+        firsts = np.flatnonzero(run_starts(owners) | run_starts(codes))
+        owners, longest, offsets, codes = owners[firsts], longest[firsts], offsets[firsts], codes[firsts]
+        whole = np.flatnonzero(sizes.take(codes) == size)
+        found.append((owners[whole], codes[whole], np.diff(offsets, append=np.int32(len(owner_at)))[whole]))
+    owners, codes, counts = map(np.concatenate, zip(*found, strict=True))
+    return GramCounts(owners.astype(np.int64), codes, counts.astype(np.int64), grams)
+
+
+def _numbered_grams(points: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The number of the longest n-gram at each start within `length`, in code point order, and their `_prefixes`."""
+    in_use = np.zeros(max(points.max(), _EDGE) + 1, bool)
+    in_use[points] = in_use[_EDGE] = True
+    alphabet = pa.array(["", *map(chr, np.flatnonzero(in_use))])
+    places = np.cumsum(in_use, dtype=np.min_scalar_type(len(alphabet)))
+    letters = _longest_grams(places.take(points), places[_EDGE], length)
+    different, longest = _different_grams(letters, len(alphabet))
+    return longest, *_prefixes(different, alphabet)
+
+
+def _different_grams(letters: np.ndarray, alphabet_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different columns of `_longest_grams` in sorted order, and the place of every column among those.
+
+    An n-gram is numbered as a shorter one and one more letter. Only large alphabets need renumbering on the way.
+    """
+    numbers = letters[0].astype(np.int64)
+    for row in letters[1:]:
+        if numbers.max(initial=0) >= np.iinfo(np.int64).max // alphabet_size:
+            numbers = pa.array(numbers).dictionary_encode().indices.to_numpy().astype(np.int64)
+        numbers *= alphabet_size
+        numbers += row
+    coded = pa.array(numbers).dictionary_encode()
+    numbers, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int32)
+    examples[numbers] = np.arange(len(numbers), dtype=np.int32)
+    different = letters.take(examples, axis=1)
+    order, ranks = np.lexsort(different[::-1]), np.empty_like(examples)
+    ranks[order] = np.arange(len(order))
+    return different.take(order, axis=1), ranks.take(numbers)
+
+
+def _longest_grams(letters: np.ndarray, edge: int, length: int) -> np.ndarray:
+    """A column for each start within `length`: the letters of its longest n-gram, and 0 after the end of the word."""
+    rows = np.stack([letters[place : place + length] for place in range(LONGEST)])
+    rows[1] *= (rows[0] != edge) | (rows[1] != edge)
+    for before, row in pairwise(rows[1:]):
+        row *= (before != edge) & (before != 0)
+    return rows
+
+
+def _prefixes(letters: np.ndarray, alphabet: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Number and spell the prefixes of different, sorted `_longest_grams`.
+
+    The first `n` letters of column `i`, or all if it has fewer, are `grams[codes[n - 1, i]]`, and `grams` ascend.
     """
-    starts, codes, spelt = np.arange(length), np.zeros(length, np.int64), pa.array([""])
-    for size in range(1, LONGEST + 1):
-        added = points[size - 1 :][starts]
-        coded = pa.array(np.left_shift(codes, _POINT_BITS, dtype=np.int64) | added).dictionary_encode()
-        stems, last = np.divmod(coded.dictionary.to_numpy(), 1 << _POINT_BITS)
-        alphabet = pa.array(last).dictionary_encode()
-        characters = pa.array(map(chr, alphabet.dictionary.to_pylist()), pa.string()).take(alphabet.indices)
-        codes, spelt = coded.indices.to_numpy(), pc.binary_join_element_wise(spelt.take(stems), characters, "")
-
-        unfinished = np.flatnonzero(added != _EDGE)
-        if size == 1:
-            yield starts[unfinished], codes[unfinished], spelt
-            unfinished = np.flatnonzero((added != _EDGE) | (points[1 : length + 1] != _EDGE))
-        else:
-            yield starts, codes, spelt
-        starts, codes = starts[unfinished], codes[unfinished]
+    is_new = np.column_stack(list(accumulate(map(run_starts, letters), np.logical_or)))
+    is_gram = is_new & (letters.T > 0)
+    numbers = np.cumsum(is_gram, dtype=np.int32).reshape(is_gram.shape) - 1
+    codes = np.maximum.accumulate(numbers * is_new).T
+    columns, lasts = np.divmod(np.flatnonzero(is_gram), LONGEST)
+    characters = (alphabet.take(row[columns] * (place <= lasts)) for place, row in enumerate(letters))
+    return codes, pc.binary_join_element_wise(*characters, "")

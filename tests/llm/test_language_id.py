@@ -65,6 +65,34 @@ def test_windows_of_any_size_count_every_n_gram_once(texts, window):
     assert sorted(entries) == sorted(expected)
 
 
+@pytest.mark.parametrize("window", [5_000, letter_grams.WINDOW])
+def test_profiles_are_exact_for_an_alphabet_of_thousands_of_letters(monkeypatch, window):
+    monkeypatch.setattr(letter_grams, "WINDOW", window)
+    letters = [chr(0x4E00 + number) for number in range(9_000)]
+    texts = ["".join(letters), None, "", "_ 1", "".join(Random(5).choices([*letters[-3:], " "], k=2_000))] * 2
+    owners, grams, ranks = language_id._text_profiles(pa.array(texts), 300)
+    profiles = [plain_profile(plain_counts(text), 300) for text in texts]
+    expected = [(owner, *entry) for owner, profile in enumerate(profiles) for entry in enumerate(profile)]
+    assert list(zip(owners.tolist(), ranks.tolist(), grams.to_pylist(), strict=True)) == expected
+
+
+def counted_by_one_task(texts: list[str | None], batches: int) -> list[dict]:
+    batch = pa.record_batch({"lang": ["north"] * len(texts), "text": texts})
+    return [row for counts in language_id._counts_by_language(iter([batch] * batches)) for row in counts.to_pylist()]
+
+
+def test_a_task_adds_up_its_windows_before_it_hands_them_on():
+    found = counted_by_one_task(["The thing", None, "", "12"], batches=20)
+    assert sorted((row["gram"], row["uses"]) for row in found) == sorted(plain_counts("The thing " * 20).items())
+
+
+@pytest.mark.parametrize("held", [1, 100])
+def test_a_task_loses_no_count_when_it_can_hold_only_a_few(monkeypatch, held):
+    monkeypatch.setattr(language_id, "_HELD_COUNTS", held)
+    found = counted_by_one_task(["The thing"], batches=20)
+    assert sum((Counter({row["gram"]: row["uses"]}) for row in found), Counter()) == plain_counts("The thing " * 20)
+
+
 def test_profiles_and_distances_equal_plain_counting(spark, tmp_path):
     chance = Random(2)
     texts = [(written_in(lang, chance, chance.randint(1, 40)), lang) for lang in [*LANGUAGES] * 12]
