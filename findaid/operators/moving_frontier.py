@@ -33,7 +33,7 @@ class MovingFrontier:
         self._plans, self._backlogs = Iterations(facets.sparkSession), Iterations(facets.sparkSession)
         self.undetailed, _ = self._backlogs.advance(frontier.undetailed_patterns(from_provider(current, "patterns")))
         self.requests, _ = self._plans.advance(frontier.pending_requests(facets, current, per_page, self.undetailed))
-        self._ledger = GrowingTable(_entries(current, current), "entry", "provider")
+        self._ledger = GrowingTable(_entries(current, current).drop("kind"), "entry", "provider")
 
     def advance(self, answers: DataFrame) -> None:
         """Go on after all `requests` were sent. `answers` are the usable ones, decoded, and are read several times.
@@ -43,9 +43,10 @@ class MovingFrontier:
         entries, news = observed(
             _entries(self.requests, answers),
             on_patterns="any(provider = 'patterns')",
+            pattern_searches="any(provider = 'patterns' AND kind = 'search')",
             facet_bytes="coalesce(sum(IF(entry = 'repo_page', octet_length(to_json(struct(key))), 0)), 0)",
         )
-        self._ledger.append(entries)
+        self._ledger.append(entries.drop("kind"))
 
         searches = pages_of(from_provider(answers, "repos"), REPO_SEARCH).selectExpr("facet AS key")
         pages = self._listed("repo_page", ["repos"], searches, news.get["facet_bytes"])
@@ -53,7 +54,8 @@ class MovingFrontier:
         things = from_provider(answers, "things")
         pages_of_things = frontier.thing_pages(self._facets, things, self._per_page, answered_only=True)
         # Without news of patterns, their batches would be those that were just sent.
-        undetailed = self._still_undetailed(from_provider(answers, "patterns")) if news.get["on_patterns"] else None
+        patterns, searched = from_provider(answers, "patterns"), news.get["pattern_searches"]
+        undetailed = self._still_undetailed(patterns, searched) if news.get["on_patterns"] else None
 
         mentions = frontier.following_requests(answers, cursors, pages_of_things, undetailed)
         named = frontier.each_request_once(mentions)
@@ -63,12 +65,20 @@ class MovingFrontier:
         unsent = named.join(done.selectExpr("provider", "key AS request_key"), REQUEST, "left_anti")
         self.requests, _ = self._plans.advance(unsent)
 
-    def _still_undetailed(self, answers: DataFrame) -> DataFrame:
-        """Patterns that a provider withholds stay in the backlog, and are batched anew with those found later."""
-        found = stack([self.undetailed, pattern_hits(answers)]).selectExpr("pattern_id", "string(pattern_id) AS key")
-        found, size = checkpoint_with(found.distinct(), bytes=ROW_BYTES)
-        detailed = self._listed("pattern_id", ["patterns"], found.select("key"), size["bytes"])
-        self.undetailed, _ = self._backlogs.advance(found.join(detailed, "key", "left_anti").select("pattern_id"))
+    def _still_undetailed(self, answers: DataFrame, searched: bool) -> DataFrame:
+        """Patterns that a provider withholds stay in the backlog, and are batched anew with those found later.
+
+        No pattern in the backlog has an earlier detail, so only a round that `searched` for more needs the ledger.
+        """
+        if searched:
+            found = stack([self.undetailed, pattern_hits(answers)]).select("pattern_id").distinct()
+            found, size = checkpoint_with(found.selectExpr("*", "string(pattern_id) AS key"), bytes=ROW_BYTES)
+            detailed = self._listed("pattern_id", ["patterns"], found.select("key"), size["bytes"])
+            backlog = found.join(detailed, "key", "left_anti")
+        else:
+            detailed = pattern_details(answers).select("pattern_id")
+            backlog = self.undetailed.join(detailed, "pattern_id", "left_anti")
+        self.undetailed, _ = self._backlogs.advance(backlog.select("pattern_id"))
         return self.undetailed
 
     def _listed(self, entry: str, providers: list[str], keys: DataFrame, key_bytes: int) -> DataFrame:
@@ -78,13 +88,13 @@ class MovingFrontier:
 
 
 def _entries(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    """What the ledger keeps of some requests and of the answers to them."""
+    """What the ledger keeps of some requests and of the answers to them, and the `kind` of each request."""
     repos = pages_of(from_provider(answers, "repos"), REPO_SEARCH)
     patterns = pattern_details(from_provider(answers, "patterns"), "provider")
     things = pages_of(from_provider(answers, "things"), THING_DETAIL).withColumn("key", strip_query("request_url"))
     return stack(
         [
-            requests.selectExpr("'request' AS entry", "provider", "request_key AS key"),
+            requests.selectExpr("'request' AS entry", "provider", "request_key AS key", "kind"),
             # An address that equals its request's key is listed already.
             things.where("NOT key <=> request_key").selectExpr("'request' AS entry", "provider", "key"),
             repos.selectExpr("'repo_page' AS entry", "provider", "facet AS key", "after_cursor", "next_cursor"),

@@ -137,8 +137,10 @@ def crawl_to_catalog(
     folder = output_folder(spark, target)
     log, endpoints = _whole_log(spark, data_dir, folder), with_columns_of(*frontier.PLAN_INPUT, *PUBLISH_INPUT)
     connection, last_seq = _connection(spark, data_dir, connect, policies), _last_seq(log)
+    resumed = _is_continued(spark, data_dir, folder)
+    last_given = _last_seq(read_table(spark, data_dir, "responses")) if resumed else last_seq
     current, broken = current_and_broken(log, *endpoints)
-    given = current.where(F.col("seq") <= _last_seq(read_table(spark, data_dir, "responses")))
+    given = current.where(F.col("seq") <= last_given)
     plan = MovingFrontier(read_table(spark, data_dir, "crawl_facets"), current, per_page)
     gathered, set_aside = GrowingTable(current.limit(0)), GrowingTable(broken)
     while True:
@@ -223,11 +225,15 @@ def _pending(log: DataFrame, data_dir: str, per_page: int) -> DataFrame:
 
 def _whole_log(spark: SparkSession, data_dir: str, log_dir: str) -> DataFrame:
     """The data folder's log, and its continuation in `log_dir` if there is one."""
-    log, path = read_table(spark, data_dir, "responses"), table_path(log_dir, "responses")
-    continued = path != table_path(data_dir, "responses") and files.exists(spark, path)
+    log, continued = read_table(spark, data_dir, "responses"), _is_continued(spark, data_dir, log_dir)
     return log.unionByName(read_table(spark, log_dir, "responses")) if continued else log
 
 
+def _is_continued(spark: SparkSession, data_dir: str, log_dir: str) -> bool:
+    path = table_path(log_dir, "responses")
+    return path != table_path(data_dir, "responses") and files.exists(spark, path)
+
+
 def _last_seq(log: DataFrame) -> int:
     return log.selectExpr("coalesce(max(seq), 0)").first()[0]
 

@@ -1,4 +1,5 @@
 import json
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
@@ -155,8 +156,10 @@ def test_a_replayed_crawl_runs_to_its_end_and_a_second_sends_only_what_never_lan
     hat = "https://www.patterns.example/library/hat"
     catalog = [(hat, "updated", "Warm"), ("new", "added", None), ("old", "unchanged", None)]
     landed = []
-    for _ in range(2):
-        crawled = crawl.crawl_to_catalog(spark, data_dir, str(tmp_path), per_page=2)
+    for logs in (1, 2):
+        with patch.object(crawl, "_last_seq", wraps=crawl._last_seq) as last_seq:
+            crawled = crawl.crawl_to_catalog(spark, data_dir, str(tmp_path), per_page=2)
+        assert last_seq.call_count == logs
         assert rows(crawled, "url", "change", "description") == catalog
         log = read_table(spark, str(tmp_path), "responses")
         landed.append(rows(log.where("request_key NOT IN ('t/2', 't/3')")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from findaid.operators import frontier
 from findaid.operators.moving_frontier import MovingFrontier
 from findaid.sources.responses import landed_and_broken
-from findaid.sources.tables import read_table
+from findaid.sources.tables import SCHEMAS, read_table
 from tests.support import response, rows, scanned_rows, write_tables
 
 PLANNED = ["provider", "request_key", "kind", "stage", "url", "facet", "after_cursor"]
@@ -90,3 +90,27 @@ def test_next_requests_are_stored_and_odd_addresses_neither_repeat_nor_hide_one(
     for _ in range(2):
         moving.advance(decoded("none", []))
         assert rows(moving.requests) == []
+
+
+def test_a_round_of_pattern_details_settles_the_backlog_without_the_ledger(spark, tmp_path, monkeypatch):
+    def decoded(name, log):
+        table = read_table(spark, write_tables(tmp_path / name, responses=log * 2), "responses")
+        return landed_and_broken(table, *frontier.PLAN_INPUT)[0]
+
+    def noting_entries(self, entry, *arguments):
+        looked_up.append(entry)
+        return listed(self, entry, *arguments)
+
+    looked_up, listed = [], MovingFrontier._listed
+    monkeypatch.setattr(MovingFrontier, "_listed", noting_entries)
+    facets = spark.createDataFrame([], SCHEMAS["crawl_facets"])
+    # Repeated and missing ids are made up for the test.
+    hits = response(1, "patterns search", {"patterns": [{"id": n} for n in (1, 2, 2, 3, 4, None)] + [None]})
+    known = response(2, "patterns detail", {"patterns": {"1": {"id": 1}}})
+    moving = MovingFrontier(facets, decoded("known", [hits, known]))
+
+    details = {"a": {"id": 2}, "b": {"id": 2}, "c": {"id": 9}, "d": {}, "e": None}
+    moving.advance(decoded("new", [response(3, "patterns detail", {"patterns": details})]))
+    assert rows(moving.undetailed) == [(3,), (4,)]
+    assert [key.partition("=")[2] for (key,) in rows(moving.requests, "request_key")] == ["3+4"]
+    assert looked_up == ["repo_page", "request"]
