Snapshots: read the response log once for whole records

Symptom: snapshot_all_fields scanned the whole log three times, passing over the bodies of all other endpoints each time.
Evidence: on the 0.01 GB input, each scan read 14,859 rows to use at most 3,543; the three made 44,577 of the job's 78,377 rows read.
Fix: store the answers of the three endpoints once, and take ids, flaws and texts from those. The days that a rerun replaces still come from the whole log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 857 -> 701 s, shuffle 0.91 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.01 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 136 -> 75 MB; at 6 GB of input CPU 2813 -> 2052 s, shuffle 5.42 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 24.72 -> 11.97 GB, longest task 42 -> 31 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 802 -> 645 s, shuffle 0.90 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.01 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 136 -> 75 MB.

@@ -5,7 +5,7 @@ history jobs.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 from typing import Self
@@ -88,8 +88,9 @@ def snapshot_all_fields(
 
     A record is kept as JSON text, so a field that is new or changes its type needs no change of schema.
     """
-    run = _Run.start(spark, data_dir, target, day)
-    ids, broken = run.ids_and_flaws(_PATTERN_HITS, whole.PATTERNS, whole.THINGS)
+    endpoints = _PATTERN_HITS, whole.PATTERNS, whole.THINGS
+    run = _Run.start(spark, data_dir, target, day).with_answers_stored(*endpoints)
+    ids, broken = run.ids_and_flaws(*endpoints)
     patterns = _found_that_day(whole.whole_records(ids, whole.PATTERNS, _snapshot_date()), ids, "item_id")
     things = whole.whole_records(ids, whole.THINGS, _snapshot_date())
 
@@ -212,8 +213,9 @@ class _Outline:
 
 @dataclass(frozen=True)
 class _Run:
-    """One run of a snapshot job: its part of the log, its target folder, and its day if it has just one."""
+    """One run of a snapshot job: its part of the log, the `responses` of it to decode, its folder, and its one day."""
 
+    log: DataFrame
     responses: DataFrame
     folder: str
     day: date | None
@@ -221,7 +223,12 @@ class _Run:
     @classmethod
     def start(cls, spark: SparkSession, data_dir: str, target: str | None, day: date | None) -> Self:
         log = read_table(spark, data_dir, "responses")
-        return cls(log.where(on_utc_date("fetched_at", day)) if day else log, output_folder(spark, target), day)
+        log = log.where(on_utc_date("fetched_at", day)) if day else log
+        return cls(log, log, output_folder(spark, target), day)
+
+    def with_answers_stored(self, *endpoints: Endpoint) -> Self:
+        """Pick the endpoints' answers out of the log now, so that later readings pass over no other bodies."""
+        return replace(self, responses=checkpoint(answered(from_endpoint(self.log, *endpoints))))
 
     def ids_and_flaws(self, *endpoints: Endpoint) -> tuple[DataFrame, DataFrame]:
         """`landed_and_broken` responses of which just the ids are kept, computed now."""
@@ -258,4 +265,4 @@ class _Run:
         return snapshots.read_days(spark, path, schema)
 
     def _days(self) -> list[date]:
-        return [self.day] if self.day else snapshots.snapshot_dates(self.responses.select(_snapshot_date()))
+        return [self.day] if self.day else snapshots.snapshot_dates(self.log.select(_snapshot_date()))

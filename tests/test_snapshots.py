@@ -116,11 +116,12 @@ def test_undeclared_and_retyped_fields_are_kept(spark, tmp_path):
 
 
 def test_whole_records_are_chosen_in_one_reading_and_written_in_one_per_provider(spark, tmp_path, monkeypatch):
-    scans, write = [], DataFrameWriter.parquet
+    scans, log_readings, write = [], [], DataFrameWriter.parquet
 
     def counting_scans(writer, *arguments, **options):
         plan = writer._df._jdf.queryExecution().optimizedPlan().toString()
         scans.extend(line for line in plan.splitlines() if "Relation [" in line and "status_code" in line)
+        log_readings.extend(path for path in writer._df.inputFiles() if "/responses.parquet" in path)
         write(writer, *arguments, **options)
 
     # Misfits, cut-off bodies and missing values are made up for the test.
@@ -142,7 +143,8 @@ def test_whole_records_are_chosen_in_one_reading_and_written_in_one_per_provider
         assert rows(spark.read.parquet(f"{tmp_path}/broken/{name}"), "seq", "path") == flaws
         stored = spark.read.parquet(f"{tmp_path}/{name}.parquet")
         assert [row[-1] % ROWS_PER_DAY for row in rows(stored, "seq", "pos", "row_id")] == [1, 2]
-    assert len(scans) == 3
+    assert len(log_readings) == 1
+    assert len(scans) - len(log_readings) == 3
 
 
 def test_reading_a_day_touches_no_other(spark, odd_data, tmp_path):
