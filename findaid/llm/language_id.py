@@ -116,9 +116,26 @@ def _counts_by_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         # Texts of one language share most n-grams, so windows that hold just one give the fewest rows.
         for chunk in text_chunks([batch.sort_by("lang")]):
             languages = chunk["lang"].dictionary_encode()
-            for part in gram_counts(chunk["text"], languages.indices.to_numpy()):
-                names = languages.dictionary.take(part.owners)
-                yield pa.record_batch({"lang": names, "gram": part.grams.take(part.codes), "uses": part.counts})
+            texts, owners, repeats = _words_by_frequency(chunk["text"], languages.indices)
+            for part in gram_counts(texts, np.arange(len(texts))):
+                uses = part.counts * repeats[part.owners]
+                entries = pa.table({"owner": owners[part.owners], "code": part.codes, "uses": uses})
+                sums = entries.group_by(["owner", "code"], use_threads=False).aggregate([("uses", "sum")])
+                names, grams = languages.dictionary.take(sums["owner"]), part.grams.take(sums["code"])
+                yield from pa.table({"lang": names, "gram": grams, "uses": sums["uses_sum"]}).to_batches()
+
+
+def _words_by_frequency(texts: pa.Array, owners: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Each owner's different words, joined into one text per frequency, with each such text's owner and frequency.
+
+    No n-gram spans white space, so a word need only be cut into n-grams once, however often it is used.
+    """
+    parts = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    words = pa.table({"owner": owners.take(parts.value_parent_indices()), "word": parts.flatten()})
+    counted = words.group_by(["owner", "word"], use_threads=False).aggregate([([], "count_all")])
+    lists = counted.group_by(["owner", "count_all"], use_threads=False).aggregate([("word", "list")]).sort_by("owner")
+    joined = pc.binary_join(lists["word_list"], " ").combine_chunks()
+    return joined, lists["owner"].to_numpy(), lists["count_all"].to_numpy()
 
 
 def _nearest(texts: pa.Array, profiles: dict[str, pa.Array], size: int, text_size: int) -> pa.StructArray:
@@ -148,7 +165,8 @@ def _text_profiles(texts: pa.Array, text_size: int) -> tuple[np.ndarray, pa.Dict
     ranks = places_in_runs(owners)
     codes = keys[offsets_of(entries)[owners] + ranks] % grams
     # Only the n-grams that made it into a profile are left to look up in each language.
-    return owners, spelt.take(codes).dictionary_encode(), ranks
+    kept = pa.array(codes).dictionary_encode()
+    return owners, pa.DictionaryArray.from_arrays(kept.indices, spelt.take(kept.dictionary)), ranks
 
 
 def _summed(parts: Iterator[GramCounts]) -> GramCounts:
